@@ -1,0 +1,32 @@
+"""Errors that a job raises when it refuses its input. Stored tables are unchanged after any of them."""
+
+from pyspark.sql import DataFrame
+
+
+class StudyError(Exception):
+    """Base class of the library's errors."""
+
+
+class SchemaError(StudyError):
+    """Columns were named that do not exist, or the wrong number of them."""
+
+
+class ConstraintError(StudyError):
+    """A change would break a key, a link to a parent table or an id format.
+
+    `violations` lists what is wrong and `rows` is what was refused. The message holds neither, since keys
+    may be personal data.
+    """
+
+    def __init__(self, rule: str, violations: DataFrame, rows: DataFrame):
+        super().__init__(f"the rows break {rule}")
+        self.violations = violations
+        self.rows = rows
+
+
+class TableError(StudyError):
+    """A table is absent, is already there, or was changed by another writer."""
+
+
+class TooManyRowsError(StudyError):
+    """Metadata that must fit in memory turned out larger than its bound."""

@@ -1,0 +1,62 @@
+"""Strict date parsing, elapsed time and ages. Study times are wall-clock times without a zone."""
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import matches
+
+RECENT_DAYS = 60
+"""An assessment at most this many days from a visit still describes the subject at that visit."""
+
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
+
+
+def local_time(moment: datetime) -> Column:
+    """A wall-clock literal. `lit` would read a datetime in the machine's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def parse_day(text: Column) -> Column:
+    """A real day written yyyy-MM-dd; null for anything else."""
+    return F.when(matches(text, _DAY), text.try_cast("date"))
+
+
+def parse_time(text: Column) -> Column:
+    """A real time written yyyy-MM-dd HH:mm with optional seconds; null for anything else."""
+    return F.when(matches(text, f"{_DAY} {_TIME_OF_DAY}"), text.try_cast("timestamp_ntz"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from one time to another, negative if `end` is earlier. A date is its midnight."""
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(20, 6)")
+
+
+def whole_days_apart(one: Column, other: Column) -> Column:
+    """The distance between two dates or times in days, rounded down."""
+    return F.floor(F.abs(seconds_between(one, other)) / 86_400).cast("int")
+
+
+def is_recent(offset_days: Column, within: int = RECENT_DAYS) -> Column:
+    """Whether an offset is at most `within` days either way; false without an offset."""
+    return F.coalesce(F.abs(offset_days) <= within, F.lit(False))
+
+
+def completed_years(born: Column, on: Column) -> Column:
+    """Age in completed years. Someone born on 29 February turns a year older on 1 March in common years."""
+
+    def as_number(day: Column) -> Column:
+        return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+    return ((as_number(on) - as_number(born)) / 10_000).cast("int")
+
+
+def rounded_years(born: Column, on: Column) -> Column:
+    """Age as whole calendar months / 12 + remaining days / 365, rounded half to even."""
+    started = (F.year(on) - F.year(born)) * 12 + F.month(on) - F.month(born)
+    direction = F.when(on >= born, 1).otherwise(-1)
+    unfinished = F.datediff(on, F.add_months(born, started)) * direction < 0
+    months = started - direction * unfinished.cast("int")
+    return F.rint(months / 12 + F.datediff(on, F.add_months(born, months)) / 365).cast("int")

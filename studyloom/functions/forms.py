@@ -1,0 +1,31 @@
+"""Expressions over stored forms: event names, completion status and item scores."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import ColumnOrName, quoted
+from studyloom.scales import HIGHEST_SCORE
+
+COMPLETE = 2
+"""The status of a form that was filled in and signed off."""
+
+_VISIT_EVENT = r"v([0-9]+)_arm_([0-9]+)"
+
+
+def visit_numbers(event_name: ColumnOrName) -> list[Column]:
+    """Columns `sequence_num` and `study_arm` from an event name like `v2_arm_1`; null for other events."""
+    return [
+        F.regexp_extract(event_name, _VISIT_EVENT, group).try_cast("int").alias(name)
+        for group, name in enumerate(("sequence_num", "study_arm"), start=1)
+    ]
+
+
+def is_complete(status: ColumnOrName) -> Column:
+    """Whether a form is complete; never null."""
+    return F.equal_null(status, F.lit(COMPLETE))
+
+
+def score(item: str, divisor: int = 1) -> Column:
+    """An item's score in points; null where it was not rated."""
+    points = quoted(item) if divisor == 1 else f"{quoted(item)} / {divisor}"
+    return F.expr(f"CASE WHEN {quoted(item)} <= {HIGHEST_SCORE} THEN {points} END")

@@ -1,0 +1,37 @@
+"""File and directory names as the recording logs and the ledger write them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import ColumnOrName
+
+# Endings of the video files, which are too large to hash.
+VIDEO_ENDINGS = (".bag", ".avi")
+
+
+def base_name(path: ColumnOrName) -> Column:
+    """The text after the last slash, or all of it."""
+    return F.substring_index(path, "/", -1)
+
+
+def with_trailing_slash(directory: ColumnOrName) -> Column:
+    """The directory ending in a slash, as the ledger writes it."""
+    return F.concat(directory, F.when(F.endswith(directory, F.lit("/")), "").otherwise("/"))
+
+
+def without_trailing_slash(directory: ColumnOrName) -> Column:
+    """The directory without one final slash, as a disk scan writes it."""
+    return F.left(directory, F.length(directory) - F.endswith(directory, F.lit("/")).cast("int"))
+
+
+def is_video(path: ColumnOrName) -> Column:
+    """Whether the file is a video, going by its name."""
+    found = F.lit(False)
+    for ending in VIDEO_ENDINGS:
+        found = found | F.endswith(path, F.lit(ending))
+    return found
+
+
+def in_session_folder(name: ColumnOrName) -> Column:
+    """`<subject>_<day>_rest` as `<subject>_<day>/<subject>_<day>_rest`."""
+    return F.concat(F.substring_index(name, "_", 2), F.lit("/"), name)

@@ -1,0 +1,54 @@
+"""Exact text tests and edits, and quoting for generated SQL."""
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+WHITE_SPACE = " \t\r\n"
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, so that dots and spaces in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def name_list(names: Iterable[str]) -> str:
+    """Column names as a SQL list."""
+    return ", ".join(map(quoted, names))
+
+
+def sql_text(text: str) -> str:
+    """A Python string as a SQL literal. `${` is broken up, since Spark would take it for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text fits the pattern. Unlike with `$`, a final line feed does not slip through."""
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
+def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
+    """Whether the text holds any of the parts, taken literally."""
+    found = F.lit(False)
+    for part in parts:
+        found = found | F.contains(text, F.lit(part))
+    return found
+
+
+def trim_white_space(text: ColumnOrName) -> Column:
+    """The text without spaces, tabs and line breaks at either end."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def without_suffix(text: ColumnOrName, suffix: str) -> Column:
+    """The text without one trailing `suffix`."""
+    return F.regexp_replace(text, re.escape(suffix) + r"\z", "")

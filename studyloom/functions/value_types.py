@@ -1,0 +1,50 @@
+"""Which texts fit which database type, and how they become Spark values."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import parse_day, parse_time
+from studyloom.functions.text import matches
+
+CHECKBOX_TYPE = "smallint[]"
+INTEGER_TYPES = ("smallint", "integer", "bigint")
+
+INTEGER_TEXT = r"-?[0-9]+"
+DECIMAL_TEXT = r"-?[0-9]+(?:\.[0-9]+)?"
+WHOLE_NUMBER_TEXT = r"-?[0-9]+(?:\.0+)?"
+"""Exports often write the code 3 as `3.0`."""
+
+
+def spark_type(database_type: str) -> str:
+    """The Spark type that holds a database type."""
+    if database_type == "text" or database_type.startswith("varchar"):
+        return "string"
+    renamed = {"double precision": "double", "timestamp": "timestamp_ntz", CHECKBOX_TYPE: "array<smallint>"}
+    return renamed.get(database_type, database_type)
+
+
+def whole_number(text: Column, integer_type: str) -> Column:
+    """`3` or `3.0` as an integer; null for other text and out of range. No digits are lost to a double."""
+    return F.when(matches(text, WHOLE_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast(integer_type))
+
+
+def fits(text: Column, database_type: Column) -> Column:
+    """Whether a non-null text is a value of the database type named in the same row."""
+    longest = F.regexp_extract(database_type, r"^varchar\(([0-9]+)\)", 1).try_cast("int")
+    tests = {name: whole_number(text, name).isNotNull() for name in INTEGER_TYPES} | {
+        "double precision": matches(text, DECIMAL_TEXT),
+        "boolean": text.isin("0", "1"),
+        "date": parse_day(text).isNotNull(),
+        "timestamp": parse_time(text).isNotNull(),
+    }
+    verdict = F.when(database_type.startswith("varchar"), F.length(text) <= longest)
+    for name, test in tests.items():
+        verdict = verdict.when(database_type == name, test)
+    return verdict.otherwise(True)
+
+
+def typed_sql(text_sql: str, database_type: str) -> str:
+    """SQL that converts a text which fits the database type."""
+    if database_type in INTEGER_TYPES:
+        text_sql = f"substring_index({text_sql}, '.', 1)"
+    return f"try_cast({text_sql} AS {spark_type(database_type)})"

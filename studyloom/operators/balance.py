@@ -1,0 +1,60 @@
+"""Giving every item to the bin that is emptiest at its turn, without taking the items one at a time."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.operators.ordering import number_rows
+from studyloom.session import collect_metadata
+
+SEARCH_BLOCKS = 4_096
+
+
+def fill_emptiest(items: DataFrame, key: str, size: str, loads: Mapping[str, int], name: str) -> DataFrame:
+    """Add the column `name`: the bin of each item, for bins that already hold `loads`.
+
+    The items go from small to large. Among bins whose loads differ by less than the next item, the emptiest
+    then becomes the fullest, so they simply take turns. The order changes only when they have caught up with
+    a fuller bin, which then joins in. It is enough to find those few moments.
+    """
+    if not loads:
+        raise ValueError("there must be at least one bin")
+    ranked = number_rows(items, [size, key], "_rank", first=0)
+    total = ranked.count()
+    loads = dict(loads)
+    waiting = sorted(loads, key=lambda bin_name: (loads[bin_name], bin_name))
+    turns, start, chosen = [], 0, F.lit(None).cast("string")
+    while waiting and start < total:
+        turns = sorted([*turns, waiting.pop(0)], key=lambda bin_name: (loads[bin_name], bin_name))
+        receiver = F.lit(turns)[F.pmod(F.col("_rank") - start, len(turns)).cast("int")]
+        chosen = F.when(F.col("_rank") >= start, receiver).otherwise(chosen)
+        if waiting:
+            dealt = ranked.select("_rank", F.col(size).alias("size"), receiver.alias("bin"))
+            start = _deal_until(dealt, start, total, turns, loads, loads[waiting[0]])
+    return ranked.withColumn(name, chosen).drop("_rank")
+
+
+def _deal_until(dealt: DataFrame, start: int, stop: int, bins: Sequence[str], loads: dict[str, int], level: int) -> int:
+    """The first rank at which all the bins hold more than `level`; `loads` is advanced to that rank.
+
+    The search sums the remaining ranks in blocks, skips whole blocks and looks closer at one.
+    """
+    while start < stop:
+        width = -((start - stop) // SEARCH_BLOCKS)
+        sums = (
+            dealt.where(F.col("_rank").between(start, stop - 1))
+            .groupBy(F.expr(f"(_rank - {start}) DIV {width}").alias("block"))
+            .agg(*(F.sum(F.when(F.col("bin") == name, F.col("size")).otherwise(0)) for name in bins))
+        )
+        for _, *added in sorted(collect_metadata(sums, "blocks")):
+            after = {name: loads[name] + size for name, size in zip(bins, added)}
+            passed = min(after.values()) > level
+            if passed and width > 1:
+                stop = min(stop, start + width)
+                break
+            loads.update(after)
+            start += width
+            if passed:
+                return start
+    return stop

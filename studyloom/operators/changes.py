@@ -1,0 +1,110 @@
+"""Upserts, updates and deletes. Each takes a table and returns the table as it is afterwards.
+
+A batch acts as if its rows were applied one after another along an integer `order` column. As in SQL, a key
+that holds a null never conflicts.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType
+
+from studyloom.functions.text import all_present, name_list, quoted
+from studyloom.operators.constraints import require_columns
+
+Defaults = Mapping[str, Any]
+
+
+def as_rows_of(table: DataFrame, batch: DataFrame, order: str | None, defaults: Defaults | None = None) -> DataFrame:
+    """The batch with exactly the table's columns and types, followed by its `order` column if it has one.
+
+    Columns that the table lacks are refused. Omitted columns get their default or null; a supplied null
+    stays null. Maps and structs go into a text column as JSON.
+    """
+    require_columns(table, (name for name in batch.columns if name != order))
+    supplied = {column.name: column.dataType for column in batch.schema}
+
+    def value(column: StructField) -> Column:
+        if column.name not in supplied:
+            return F.lit((defaults or {}).get(column.name)).cast(column.dataType)
+        if isinstance(supplied[column.name], MapType | StructType) and column.dataType == StringType():
+            return F.to_json(quoted(column.name))
+        return F.expr(f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})")
+
+    extra = [order] if order and order not in table.columns else []
+    return batch.select(*(value(column).alias(column.name) for column in table.schema), *extra)
+
+
+def columns_to_update(table: DataFrame, batch: DataFrame, update: Sequence[str] | None) -> list[str]:
+    """The columns that a conflicting row overwrites: those named, or else all that the batch supplies."""
+    if update is None:
+        return [name for name in batch.columns if name in table.columns]
+    require_columns(table, update)
+    return list(update)
+
+
+def upsert(
+    table: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: str,
+    update: Sequence[str] | None = None,
+    defaults: Defaults | None = None,
+) -> DataFrame:
+    """Insert rows with a new key and let the others overwrite the `update` columns, also with nulls.
+
+    `key` may be any unique key, and `update` may include the primary key. Only two rows of a key matter,
+    and both are found by aggregation: the first, which inserts, and the last, which overwrites.
+    """
+    require_columns(table, key)
+    update = columns_to_update(table, batch, update)
+    rows = as_rows_of(table, batch, order, defaults)
+    whole_row = f"struct({name_list(table.columns)})"
+    apart = F.when(~all_present(key), F.col(order)).alias("_apart")
+    ends = rows.groupBy(*map(quoted, key), apart).agg(
+        F.expr(f"min_by({whole_row}, {quoted(order)}) AS _first"),
+        F.expr(f"max_by(struct({name_list(update)}), {quoted(order)}) AS _last"),
+    )
+
+    def outcome(name: str) -> str:
+        column = quoted(name)
+        if name in update:
+            return f"IF(_last IS NULL, _stored.{column}, _last.{column}) AS {column}"
+        return f"IF(_stored IS NULL, _first.{column}, _stored.{column}) AS {column}"
+
+    stored = table.where(all_present(key)).selectExpr(*map(quoted, key), f"{whole_row} AS _stored")
+    merged = stored.join(ends.where("_apart IS NULL"), list(key), "full").selectExpr(*map(outcome, table.columns))
+    keyless = ends.where("_apart IS NOT NULL").select("_first.*")
+    return merged.unionByName(keyless).unionByName(table.where(~all_present(key)))
+
+
+def update_rows(table: DataFrame, changes: DataFrame, key: str, match: str | None = None) -> DataFrame:
+    """Set the columns that `changes` holds in the rows it names; the added column `updated` marks them.
+
+    `changes` has one row per value of the table's `key`, given in its column `match` (by default `key`).
+    With another `match` column, the key itself can be changed.
+    """
+    match = match or key
+    columns = [name for name in changes.columns if name != match]
+    require_columns(table, [key, *columns])
+    types = dict(table.dtypes)
+    joined = table.join(
+        changes.selectExpr(f"{quoted(match)} AS {quoted(key)}", f"struct({name_list(columns)}) AS _new"), key, "left"
+    )
+
+    def outcome(name: str) -> str:
+        column = quoted(name)
+        if name not in columns:
+            return column
+        return f"IF(_new IS NULL, {column}, CAST(_new.{column} AS {types[name]})) AS {column}"
+
+    return joined.selectExpr(*map(outcome, table.columns), "_new IS NOT NULL AS updated")
+
+
+def delete_rows(table: DataFrame, condition: Column | str | None = None) -> DataFrame:
+    """Remove the rows for which the condition is true; unknown is not true. No condition removes all."""
+    if condition is None:
+        return table.limit(0)
+    return table.where(~F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False)))

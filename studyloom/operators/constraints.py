@@ -1,0 +1,51 @@
+"""The checks that a relational database would make: columns, keys, links to parents and id formats."""
+
+import re
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.errors import ConstraintError, SchemaError
+from studyloom.functions.text import all_present, matches, quoted
+
+
+def require_columns(table: DataFrame, names: Iterable[str]) -> None:
+    """Raise unless the table has every named column, spelled exactly so."""
+    unknown = [name for name in names if name not in table.columns]
+    if unknown:
+        raise SchemaError(f"unknown columns {unknown}; the table has {table.columns}")
+
+
+def require_none(violations: DataFrame, rule: str, rows: DataFrame) -> None:
+    """Raise if the rows have any violation of the rule."""
+    if not violations.isEmpty():
+        raise ConstraintError(rule, violations, rows)
+
+
+def broken_keys(rows: DataFrame, key: Sequence[str], primary: bool = True) -> DataFrame:
+    """The offending values of a key, each with its `problem` and `row_count`.
+
+    A repeated value is a 'duplicate'. A value that holds a null is a 'null' problem in a primary key, and
+    no problem in a unique key, however often it occurs.
+    """
+    whole = all_present(key)
+    counts = (rows if primary else rows.where(whole)).groupBy(*map(quoted, key)).agg(F.count("*").alias("row_count"))
+    problem = F.when(~whole, "null").when(F.col("row_count") > 1, "duplicate")
+    return counts.select(*map(quoted, key), problem.alias("problem"), "row_count").where("problem IS NOT NULL")
+
+
+def require_key(rows: DataFrame, key: Sequence[str], primary: bool = True) -> None:
+    """Raise unless the columns are a key of the rows."""
+    require_none(broken_keys(rows, key, primary), f"the key ({', '.join(key)})", rows)
+
+
+def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The non-null values of a column that the parent's column of that name lacks, with their `row_count`."""
+    counts = child.where(all_present([column])).groupBy(quoted(column)).agg(F.count("*").alias("row_count"))
+    return counts.join(parent, column, "left_anti")
+
+
+def malformed_ids(rows: DataFrame, column: str, prefix: str) -> DataFrame:
+    """The rows whose id is not the prefix followed by ASCII digits. A null id passes."""
+    return rows.where(~matches(quoted(column), re.escape(prefix) + "[0-9]+"))

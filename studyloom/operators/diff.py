@@ -1,0 +1,31 @@
+"""Differences between two states of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import name_list, quoted, sql_text
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key that differs: `change_type` ('added', 'removed' or 'changed') and `changed_columns`.
+
+    Only `columns` are compared, after casting the new values to the old types; null equals only null. The
+    list of changed columns is sorted, and empty for a key that is on one side only.
+    """
+    types = dict(old.dtypes)
+    cast = ", ".join(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in columns)
+    both = old.selectExpr(*map(quoted, key), f"struct({name_list(columns)}) AS old").join(
+        new.selectExpr(*map(quoted, key), f"struct({cast}) AS new"), list(key), "full"
+    )
+    differing = ", ".join(
+        f"IF(old.{quoted(name)} <=> new.{quoted(name)}, NULL, {sql_text(name)})" for name in sorted(columns)
+    )
+    return both.select(
+        *map(quoted, key),
+        F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type"),
+        F.expr(
+            f"filter(array({differing}), name -> name IS NOT NULL AND old IS NOT NULL AND new IS NOT NULL)"
+        ).alias("changed_columns"),
+    ).where("change_type <> 'changed' OR size(changed_columns) > 0")

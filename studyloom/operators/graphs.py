@@ -1,0 +1,63 @@
+"""Chains and connected groups of any length, in a number of passes that grows with its logarithm."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.operators.joins import lookup
+from studyloom.sources.scratch import materialize
+
+JUMPS_PER_PASS = 3
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """Follow `node -> target` links, one per node, to a target that has no link of its own.
+
+    Returns `node`, that final `target` and the number of `steps`; both are null for a node that leads into a
+    circle. In each pass every node adopts what its target has found so far, which multiplies the distance
+    covered. While any chain is unfinished, its node nearest the end arrives in the next pass, so a pass in
+    which none arrives leaves only circles.
+    """
+    walks = materialize(links.selectExpr("node", "target", "1L AS steps", "false AS arrived"))
+    underway, before = walks.count(), None
+    while underway not in (0, before):
+        onward = walks.selectExpr("node AS target", "struct(target, steps, arrived) AS onward")
+        moving = walks.where("NOT arrived")
+        for _ in range(JUMPS_PER_PASS):
+            moving = lookup(moving, onward, ["target"]).selectExpr(
+                "node",
+                "coalesce(onward.target, target) AS target",
+                "steps + coalesce(onward.steps, 0) AS steps",
+                "coalesce(onward.arrived, true) AS arrived",
+            )
+        walks = materialize(walks.where("arrived").unionByName(moving))
+        underway, before = walks.where("NOT arrived").count(), underway
+    return walks.selectExpr("node", "IF(arrived, target, NULL) AS target", "IF(arrived, steps, NULL) AS steps")
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Group the ends of undirected `node - target` links; returns `node` and `root`, its group's least node.
+
+    Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014). Each step is an aggregation and a lookup, so the
+    neighbours of a node are never gathered, and the number of edges never grows.
+    """
+    edges = materialize(_downward(links, "node", "target"))
+    while not _only_stars(edges):
+        least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+        edges = lookup(edges, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low")
+
+        least = edges.groupBy("high").agg(F.min("low").alias("least"))
+        moved = lookup(edges, least, ["high"]).selectExpr("IF(low = least, high, low) AS other", "least")
+        edges = materialize(_downward(moved, "other", "least"))
+    return edges.selectExpr("high AS node", "low AS root")
+
+
+def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    ends = f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    return links.where(f"{one} <> {other}").selectExpr(*ends).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lesser)")
+    return ends.groupBy("node").agg(F.expr("any(has_lesser) AND count(*) > 1 AS loose")).where("loose").isEmpty()

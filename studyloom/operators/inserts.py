@@ -1,0 +1,102 @@
+"""Inserts into a table with several unique keys. The batch acts in the order of an integer column."""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import quoted, sql_text
+from studyloom.operators.joins import lookup, union_all, with_match, without_match
+from studyloom.sources.scratch import materialize
+
+Keys = Mapping[str, Sequence[str]]
+
+ROWS_SETTLED_IN_ORDER = 200_000
+
+
+def conflicts(table: DataFrame, batch: DataFrame, keys: Keys, order: str) -> DataFrame:
+    """Why a plain insert would fail: one row per batch row (`order`) and `key_name` that it violates.
+
+    `conflict_with` is 'stored' if the table holds the value, otherwise 'batch' if an earlier row does.
+    """
+    claims = _claims(batch, keys, order)
+    holders = (
+        claims.unionByName(_claims(table, keys, None))
+        .groupBy("key_name", "key_value")
+        .agg(F.expr("any(place IS NULL) AS is_stored"), F.min("place").alias("earliest"))
+    )
+    return (
+        lookup(claims, holders, ["key_name", "key_value"], "inner")
+        .where("is_stored OR earliest < place")
+        .selectExpr(f"place AS {quoted(order)}", "key_name", "IF(is_stored, 'stored', 'batch') AS conflict_with")
+    )
+
+
+def rows_without_conflict(
+    table: DataFrame, batch: DataFrame, keys: Keys, order: str, block_rows: int = ROWS_SETTLED_IN_ORDER
+) -> DataFrame:
+    """The batch rows that go in when each is skipped if the table, at that moment, holds one of its keys.
+
+    A skipped row blocks nothing, so whether a row goes in can depend on a chain of earlier ones. Each pass
+    accepts, all at once, the rows that are first in line for every one of their keys, and discards the rows
+    that these block. A long chain would shrink by only two rows a pass; after such a slow pass the earliest
+    `block_rows` rows, which depend on no others, are settled one by one in a task.
+    """
+    key_columns = sorted({name for key in keys.values() for name in key})
+    any_null = " OR ".join(f"{quoted(name)} IS NULL" for name in key_columns)
+    repeats_merged = batch.groupBy(
+        *map(quoted, key_columns), F.expr(f"IF({any_null}, {quoted(order)}, NULL) AS _apart")
+    ).agg(F.min(quoted(order)).alias("_place"))
+    for key in keys.values():
+        repeats_merged = without_match(repeats_merged, table, key)
+
+    waiting = materialize(repeats_merged.selectExpr("CAST(_place AS bigint) AS place", f"{_claim_list(keys)} AS claims"))
+    accepted = [waiting.select("place").limit(0)]
+    count, slow = waiting.count(), False
+    while count:
+        winners = materialize(_settle_earliest(waiting, block_rows) if slow else _first_in_line(waiting))
+        accepted.append(winners)
+        claims = waiting.selectExpr("place", "explode(claims) AS claim")
+        blocked = with_match(claims, claims.join(winners, "place", "left_semi"), ["claim"]).select("place")
+        waiting = materialize(waiting.join(blocked.union(winners), "place", "left_anti"))
+        before, count = count, waiting.count()
+        slow = not slow and 2 * count > before
+    return batch.join(union_all(accepted).withColumnRenamed("place", order), order, "left_semi")
+
+
+def _claim_list(keys: Keys) -> str:
+    """SQL for the key values that a row would occupy. A value that holds a null occupies nothing."""
+    claims = []
+    for name, key in keys.items():
+        is_whole = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in key)
+        texts = ", ".join(f"CAST({quoted(column)} AS string)" for column in key)
+        claims.append(f"IF({is_whole}, struct({sql_text(name)} AS key_name, array({texts}) AS key_value), NULL)")
+    return f"array_compact(array({', '.join(claims)}))"
+
+
+def _claims(rows: DataFrame, keys: Keys, order: str | None) -> DataFrame:
+    place = quoted(order) if order else "NULL"
+    return rows.selectExpr(f"CAST({place} AS bigint) AS place", f"inline({_claim_list(keys)})")
+
+
+def _first_in_line(waiting: DataFrame) -> DataFrame:
+    claims = waiting.selectExpr("place", "size(claims) AS needed", "explode(claims) AS claim")
+    heads = claims.groupBy("claim").agg(F.min("place").alias("place"), F.min_by("needed", "place").alias("needed"))
+    leading = heads.groupBy("place", "needed").count().where("count = needed")
+    return leading.select("place").union(waiting.where("size(claims) = 0").select("place"))
+
+
+def _settle_earliest(waiting: DataFrame, block_rows: int) -> DataFrame:
+    def settle(batches: Iterator) -> Iterator:
+        taken = set()
+        for rows in batches:
+            goes_in = []
+            for listed in rows["claims"].to_pylist():
+                claims = {(claim["key_name"], *claim["key_value"]) for claim in listed}
+                goes_in.append(taken.isdisjoint(claims))
+                if goes_in[-1]:
+                    taken |= claims
+            yield rows.select(["place"]).filter(goes_in)
+
+    earliest = waiting.orderBy("place").limit(block_rows).coalesce(1).sortWithinPartitions("place")
+    return earliest.mapInArrow(settle, "place bigint")

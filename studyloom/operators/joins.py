@@ -1,0 +1,81 @@
+"""Equi-joins for keys that may hold a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import name_list, quoted
+from studyloom.sources.scratch import materialize
+
+ROWS_PER_CELL = 1_000_000
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a table with one row per key, in a form that Spark can split at a hot key.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle.
+    A side that was just grouped or joined on the same key is not shuffled again, so the hot key would stay
+    in one task. Joining on the key's hash as well gives both sides a shuffle of their own, and lets the sort
+    compare numbers instead of paths with long common beginnings. A small side is still broadcast.
+    """
+    key_hash = F.expr(f"xxhash64({', '.join(f'CAST({quoted(name)} AS string)' for name in key)})")
+    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
+
+
+def with_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`, each once."""
+    return _by_presence(rows, other, key, "left_semi")
+
+
+def without_match(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `other`. A key that holds a null never occurs."""
+    return _by_presence(rows, other, key, "left_anti")
+
+
+def _by_presence(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = other.selectExpr(*map(quoted, key)).distinct()
+    return lookup(rows, keys, key, how).selectExpr(*map(quoted, rows.columns))
+
+
+def salted_join(sides: Sequence[DataFrame], key: str, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+    """Inner join of two or more sides on a key that may repeat in all of them. Each side is read twice.
+
+    Such a key can be small going in and huge coming out, which adaptive execution cannot see. The result of
+    a key with more than `rows_per_cell` combinations is therefore cut into a grid with one axis per side.
+    Each side's rows are dealt along its own axis and copied along the others, and the cells are spread over
+    all tasks. The rows of other keys are not copied.
+    """
+    axes = range(len(sides))
+    counts = (
+        union_all(side.selectExpr(key, f"{axis} AS axis") for axis, side in enumerate(sides))
+        .groupBy(key)
+        .agg(*(F.expr(f"count_if(axis = {axis}) AS rows_{axis}") for axis in axes))
+    )
+    cell_edge = rows_per_cell ** (1 / len(sides))
+    grids = counts.where(f"1D * {' * '.join(f'rows_{axis}' for axis in axes)} > {rows_per_cell}").selectExpr(
+        key, *(f"ceil(rows_{axis} / {cell_edge}D) AS _salts_{axis}" for axis in axes)
+    )
+    if grids.isEmpty():
+        return reduce(lambda rows, side: rows.join(side, key), sides)
+
+    grids = materialize(grids)
+    cell = [key, *(f"_salt_{axis}" for axis in axes)]
+    tasks = int(grids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(own_axis: int, side: DataFrame) -> DataFrame:
+        placed = lookup(side, grids, [key])
+        for axis in axes:
+            salts = f"coalesce(_salts_{axis}, 1)"
+            dealt, copied = f"pmod(xxhash64({name_list(side.columns)}), {salts})", f"explode(sequence(0L, {salts} - 1))"
+            placed = placed.withColumn(f"_salt_{axis}", F.expr(dealt if axis == own_axis else copied))
+        return placed.drop(*grids.columns[1:]).repartition(tasks, *cell)
+
+    return reduce(lambda rows, side: rows.join(side, cell), map(spread, axes, sides)).drop(*cell[1:])

@@ -1,0 +1,66 @@
+"""Nearest-in-time matching without pairing every day with every record."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import all_present, name_list
+from studyloom.operators.joins import union_all
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Records to match: `time` is a date or wall-clock column; of equally near ones the least `ties` wins."""
+
+    rows: DataFrame
+    time: str
+    ties: str
+
+
+def nearest_rows(
+    days: DataFrame, key: str, day: str, timelines: Mapping[str, Timeline], keep: Sequence[str] = ()
+) -> DataFrame:
+    """For each distinct key and day, the record of each timeline nearest to the day's opening midnight.
+
+    The result has the key, the day and one struct column per timeline holding the record's other columns,
+    null if the key has no dated record there. Rows of `days` with a null key or day give no row. `keep`
+    names columns of `days` to pass on, which must not vary within a key and day.
+
+    All timelines are first reduced to the earliest and the latest record of each calendar day. However many
+    records a key has, the window that then looks back and ahead sees at most one row per day.
+    """
+    parts = [days.where(all_present([key, day])).selectExpr(key, day, *keep, "true AS _wanted")]
+    day_ends, neighbours, choices = [], [], []
+    in_order = f"IGNORE NULLS OVER (PARTITION BY {key} ORDER BY {day})"
+
+    for name, line in timelines.items():
+
+        def rank(record: str, distance: str) -> str:
+            offset = f"(CAST({record}.{line.time} AS timestamp_ntz) - CAST({day} AS timestamp_ntz))"
+            return f"struct({distance.format(offset)} AS distance, {record}.{line.ties} AS tie)"
+
+        others = name_list(column for column in line.rows.columns if column != key)
+        parts.append(
+            line.rows.where(all_present([key, line.time])).selectExpr(
+                key, f"CAST({line.time} AS date) AS {day}", f"struct({others}) AS {name}"
+            )
+        )
+        present = f"FILTER (WHERE {name} IS NOT NULL)"
+        earliest = latest = f"{name}_earliest"
+        day_ends.append(f"min_by({name}, {rank(name, '{}')}) {present} AS {earliest}")
+        if dict(line.rows.dtypes)[line.time] != "date":
+            latest = f"{name}_latest"
+            day_ends.append(f"min_by({name}, {rank(name, '-{}')}) {present} AS {latest}")
+
+        before, after = f"{name}_before", f"{name}_after"
+        neighbours.append(f"lag({latest}) {in_order} AS {before}")
+        neighbours.append(f"coalesce({earliest}, lead({earliest}) {in_order}) AS {after}")
+        before_wins = f"{before} IS NOT NULL AND {rank(before, '-{}')} < {rank(after, '{}')}"
+        choices.append(f"IF({after} IS NULL OR ({before_wins}), {before}, {after}) AS {name}")
+
+    passed_on = [F.max(name).alias(name) for name in (*keep, "_wanted")]
+    calendar = union_all(parts).groupBy(key, day).agg(*passed_on, *map(F.expr, day_ends))
+    wanted = calendar.selectExpr(key, day, *keep, "_wanted", *neighbours).where("_wanted")
+    return wanted.selectExpr(key, day, *keep, *choices)

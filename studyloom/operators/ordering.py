@@ -1,0 +1,74 @@
+"""Row numbers and previous rows, without a window over a whole table or a whole key."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import ColumnOrName, name_list, quoted
+from studyloom.operators.joins import union_all
+from studyloom.session import collect_metadata
+from studyloom.sources.scratch import materialize
+
+BLOCK_BITS = 20
+
+
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, first: int = 1) -> DataFrame:
+    """Add a gapless bigint column that counts from `first` along `order`, which should identify the rows.
+
+    Every task sorts and numbers one range of the order; only the sizes of the ranges are fetched, to shift
+    each range's numbers. The ranges are written first, so a lost executor cannot change a number.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    extents = collect_metadata(ranges.groupBy("_range").agg(F.min("_place"), F.count("*")), "partitions")
+    shifts = [0] * (max((extent[0] for extent in extents), default=0) + 1)
+    for index, start, size in sorted(extents):
+        shifts[index] = first - start
+        first += size
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
+    return ranges.withColumn(name, F.expr(f"_place + {shift}")).drop("_range", "_place")
+
+
+def next_id(rows: DataFrame, column: ColumnOrName) -> int:
+    """One more than the greatest value of an integer column; 1 if there is none."""
+    return (rows.agg(F.max(column)).first()[0] or 0) + 1
+
+
+def id_span(rows: DataFrame, column: str) -> int:
+    """The distance from the least to the greatest value of an integer column."""
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return 0 if least is None else greatest - least
+
+
+def with_previous(rows: DataFrame, key: Sequence[str], order: str, columns: Sequence[str], span: int) -> DataFrame:
+    """Add the struct `previous`: `columns` of the row just before in the same key, null for a key's first.
+
+    `order` is an integer column that does not repeat within a key, and `span` is its `id_span` or more.
+
+    The order's range is cut into blocks. Rows inside a block find their neighbour there; only the first and
+    last row of each block move on to a coarser block, and finally to the whole key. No window holds more
+    than 2 ** (BLOCK_BITS + 1) rows, however the rows are spread over keys and ids.
+    """
+    bits = span.bit_length()
+    levels = max(2, math.ceil(bits / BLOCK_BITS))
+    neighbour = F.lag(F.expr(f"struct({name_list(columns)})"))
+    settled = []
+    for level in range(1, levels):
+        block = F.shiftright(F.col(order).cast("bigint"), level * math.ceil(bits / levels))
+        within = Window.partitionBy(*map(quoted, key), "_block").orderBy(order)
+        inside = F.lag(order).over(within).isNotNull() & F.lead(order).over(within).isNotNull()
+        rows = _fill_previous(rows.withColumn("_block", block), neighbour.over(within))
+        rows = rows.withColumn("_inside", inside)
+        settled.append(rows.where("_inside"))
+        rows = rows.where("NOT _inside")
+    whole_key = Window.partitionBy(*map(quoted, key)).orderBy(order)
+    return union_all([*settled, _fill_previous(rows, neighbour.over(whole_key))]).drop("_block", "_inside")
+
+
+def _fill_previous(rows: DataFrame, neighbour: Column) -> DataFrame:
+    return rows.withColumn("previous", F.coalesce("previous", neighbour) if "previous" in rows.columns else neighbour)

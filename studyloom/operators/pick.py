@@ -1,0 +1,26 @@
+"""One row per key, chosen by aggregation, so that every task reduces its rows before the shuffle."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import ColumnOrName, name_list, quoted
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """The row of each key that is least by `order`, where null is less than any value."""
+    return _pick(rows, key, order, F.min_by)
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """The row of each key that is greatest by `order`. Nulls lose; put `isnull(c)` first to let them win."""
+    return _pick(rows, key, order, F.max_by)
+
+
+def _pick(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], choose: Callable[..., Column]
+) -> DataFrame:
+    others = F.expr(f"struct({name_list(name for name in rows.columns if name not in key)})")
+    chosen = rows.groupBy(*map(quoted, key)).agg(choose(others, F.struct(*order)).alias("_row"))
+    return chosen.selectExpr(*(quoted(name) if name in key else f"_row.{quoted(name)}" for name in rows.columns))

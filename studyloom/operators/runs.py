@@ -1,0 +1,30 @@
+"""Runs of activity: spans of one key that follow each other without a long pause."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import seconds_between
+
+
+def merge_runs(spans: DataFrame, key: str, start: str, end: str, counts: Sequence[str], pause_seconds: int) -> DataFrame:
+    """Merge the spans of a key that overlap or are at most `pause_seconds` apart, adding up their `counts`.
+
+    An event is a span that ends where it starts, and runs can be merged again with later events. Spans that
+    start in the same slot of one pause's length belong together whatever else happens, so they are summed
+    first: the window sees at most one row per slot, however busy the key is.
+    """
+    totals = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in counts)]
+    slot = F.floor(seconds_between(F.lit("1970-01-01"), F.col(start)) / pause_seconds)
+    slots = spans.groupBy(key, slot.alias("_slot")).agg(*totals)
+
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slots.withColumn("_after_pause", seconds_between(reached, F.col(start)) > pause_seconds)
+        .withColumn("_run", F.count_if("_after_pause").over(in_order))
+        .groupBy(key, "_run")
+        .agg(*totals)
+        .drop("_run")
+    )

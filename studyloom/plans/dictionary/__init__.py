@@ -1,0 +1 @@
+"""The data dictionary: choices, annotations, form schemas and the stored, enriched dictionary."""

@@ -1,0 +1,87 @@
+"""Dictionary exports and the parts of a field's definition: its choices and its annotation."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import WHITE_SPACE, sql_text, trim_white_space
+
+MAIN_PROJECT = "main"
+CHOICE_TYPES = ("radio", "checkbox", "dropdown")
+CHOICE_TEXT = "select_choices_or_calculations"
+
+# These questions of the main project offer the half step 2.5, which the dictionary leaves without a label.
+HALF_STEP_FIELDS = tuple(f"prom_ataxia_{number}" for number in range(54, 64))
+HALF_STEP_PATCH = ("2.5,", "2.5, Sometimes+Often")
+
+
+def current_fields(dictionary: DataFrame) -> DataFrame:
+    """The rows of each project's latest export."""
+    latest = F.max("exported_at").over(Window.partitionBy("project"))
+    return dictionary.withColumn("_latest", latest).where("exported_at = _latest").drop("_latest")
+
+
+def _entries(text: str) -> str:
+    return f"transform(split({text}, '[|]'), entry -> btrim(entry, {sql_text(WHITE_SPACE)}))"
+
+
+def with_choices(fields: DataFrame) -> DataFrame:
+    """Parse `1, Yes | 2, No` into the map `choices`, and flag `has_bad_choice` if that loses anything.
+
+    An entry is split at its first ', ', so labels may hold commas; of a repeated code the last label counts.
+    """
+    needs_patch = (F.col("project") == MAIN_PROJECT) & F.col("field_name").isin(*HALF_STEP_FIELDS)
+    patched = F.when(needs_patch, F.replace(CHOICE_TEXT, *map(F.lit, HALF_STEP_PATCH))).otherwise(F.col(CHOICE_TEXT))
+    code, label = "substring_index(entry, ', ', 1)", "substr(entry, instr(entry, ', ') + 2)"
+    choices = f"""aggregate(
+        filter(_entries, entry -> contains(entry, ', ')),
+        CAST(map() AS map<string, string>),
+        (earlier, entry) -> map_concat(map_filter(earlier, (code, label) -> code <> {code}), map({code}, {label})))"""
+    has_bad_choice = "coalesce(exists(_entries, entry -> NOT contains(entry, ', ')), true)"
+    return (
+        fields.withColumn("_entries", patched)
+        .withColumn("_entries", F.expr(_entries("_entries")))
+        .withColumns({"choices": F.expr(choices), "has_bad_choice": F.expr(has_bad_choice)})
+        .drop("_entries")
+    )
+
+
+def offers_choices() -> Column:
+    """Whether the field is of a type that is answered with codes."""
+    return F.col("field_type").isin(*CHOICE_TYPES)
+
+
+def code_book(fields: DataFrame) -> DataFrame:
+    """One row per coded field and code, plus one `malformed` row for a field with a bad or absent choice."""
+    listed = "transform(map_entries(choices), choice -> struct(choice.key AS code, choice.value AS label))"
+    marker = "filter(array(CAST(NULL AS struct<code string, label string>)), marker -> has_bad_choice)"
+    return (
+        with_choices(fields.where(offers_choices()))
+        .selectExpr("project", "field_name", f"explode(concat(coalesce({listed}, array()), {marker})) AS choice")
+        .selectExpr("project", "field_name", "choice.code", "choice.label", "choice IS NULL AS malformed")
+    )
+
+
+def with_annotation(fields: DataFrame) -> DataFrame:
+    """Parse annotations like `FOI-gait | T-extras | @HIDDEN`, whose `@` tags are for the survey server.
+
+    Adds `tags` (the key-value entries, in order), `bad_entries` (those without exactly one hyphen) and
+    `error`, a message that is empty unless the last entry is bad. All three are null without an annotation.
+    """
+    is_pair = "size(split({}, '-')) = 2".format
+    entries = f"filter({_entries('field_annotation')}, entry -> entry <> '' AND NOT startswith(entry, '@'))"
+    as_tag = "struct(substring_index(entry, '-', 1) AS key, substring_index(entry, '-', -1) AS value)"
+    one_line = F.regexp_replace(trim_white_space("field_annotation"), f"[{WHITE_SPACE}]+", " ")
+    ends_badly = F.expr(f"size(_entries) > 0 AND NOT {is_pair('try_element_at(_entries, -1)')}")
+    parsed = {
+        "tags": F.expr(f"transform(filter(_entries, entry -> {is_pair('entry')}), entry -> {as_tag})"),
+        "bad_entries": F.expr(f"filter(_entries, entry -> NOT {is_pair('entry')})"),
+        "error": F.when(ends_badly, F.concat(F.lit("field_annotation reads: "), one_line)).when(
+            F.isnotnull("field_annotation"), ""
+        ),
+    }
+    return fields.withColumn("_entries", F.expr(entries)).withColumns(parsed).drop("_entries")
+
+
+def tag_values(key: str) -> Column:
+    """The values that a parsed annotation gives for a key, in order."""
+    return F.expr(f"filter(tags, tag -> tag.key = {sql_text(key)}).value")

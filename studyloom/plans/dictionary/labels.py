@@ -1,0 +1,47 @@
+"""Decoding the codes that stored forms hold."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import ColumnOrName, sql_text
+from studyloom.operators.pick import last_per_key
+from studyloom.plans.dictionary.fields import CHOICE_TEXT, MAIN_PROJECT, with_choices
+from studyloom.session import collect_metadata
+
+Overrides = Mapping[int, ColumnOrName | None]
+"""Codes that stand for a free-text column, or for no answer at all, instead of their label."""
+
+
+class Labels:
+    """The labels of some fields, each from the newest export of the main project that holds the field.
+
+    The labels travel with the plan as constants, so decoding needs no join and works inside lists.
+    """
+
+    def __init__(self, dictionary: DataFrame, fields: Iterable[str]):
+        self._labels = {field: {} for field in fields}
+        wanted = dictionary.where((F.col("project") == MAIN_PROJECT) & F.col("field_name").isin(*self._labels))
+        exports = wanted.select("project", "field_name", "exported_at", CHOICE_TEXT)
+        newest = with_choices(last_per_key(exports, ["field_name"], "exported_at"))
+        for field, code, label in collect_metadata(newest.select("field_name", F.explode("choices")), "labels"):
+            self._labels[field][code] = label
+
+    def of(self, field: str, code: ColumnOrName | None = None, overrides: Overrides | None = None) -> Column:
+        """The label of a code, by default of the column named like the field; null if null or unlisted."""
+        code = _column(field if code is None else code)
+        entries = ", ".join(sql_text(text) for entry in self._labels[field].items() for text in entry)
+        label = F.try_element_at(F.expr(f"CAST(map({entries}) AS map<string, string>)"), code.cast("string"))
+        for special, text in (overrides or {}).items():
+            label = F.when(code == special, None if text is None else _column(text)).otherwise(label)
+        return label
+
+    def of_list(self, field: str, codes: ColumnOrName | None = None, overrides: Overrides | None = None) -> Column:
+        """The labels of a list of codes, in order and with nulls kept; a null list gives an empty one."""
+        labels = F.transform(field if codes is None else codes, lambda code: self.of(field, code, overrides))
+        return F.coalesce(labels, F.array())
+
+
+def _column(column: ColumnOrName) -> Column:
+    return F.col(column) if isinstance(column, str) else column

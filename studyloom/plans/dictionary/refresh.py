@@ -1,0 +1,95 @@
+"""Keeping the stored dictionary: what every field asks and offers, including fields that were retired."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from studyloom.operators.diff import changed_rows
+from studyloom.operators.joins import union_all
+from studyloom.operators.pick import last_per_key
+from studyloom.plans.dictionary.fields import CHOICE_TEXT, offers_choices, tag_values, with_annotation, with_choices
+from studyloom.plans.dictionary.schemas import has_unknown_type
+from studyloom.session import run_together
+from studyloom.sources.csv_files import write_csv
+from studyloom.sources.warehouse import Warehouse
+
+STORED_DICTIONARY = "rc_data_dictionary"
+STORED_PROJECTS = ("main", "satellite")
+
+
+def enrich(exports: DataFrame) -> DataFrame:
+    """Turn raw export rows into stored ones, with the choices as a JSON object.
+
+    The questions of a matrix only make sense under its heading ("In the past week..."), which the export
+    gives on the first of them alone; it is put in front of each.
+    """
+    label = F.btrim("field_label", F.lit("\n"))
+    matrix = Window.partitionBy("project", "exported_at", "matrix_group_name").orderBy("field_order", "field_name")
+    heading = F.last(F.btrim("section_header", F.lit("\n")), ignorenulls=True).over(matrix)
+    prefix = F.coalesce(F.when(F.isnotnull("matrix_group_name"), heading), F.lit(""))
+    is_description = F.equal_null("field_type", F.lit("descriptive"))
+    return with_choices(with_annotation(exports)).select(
+        "project",
+        "field_name",
+        "form_name",
+        F.coalesce(F.try_element_at(tag_values("T"), F.lit(-1)), "form_name").alias("database_table_name"),
+        F.when(is_description, label).alias("form_description"),
+        tag_values("FOI").alias("feature_of_interest"),
+        F.when(~is_description, F.concat(prefix, label)).alias("question"),
+        F.when(offers_choices() & (F.size("choices") > 0), F.to_json("choices")).alias("response_array"),
+        F.col("exported_at").alias("last_updated"),
+    )
+
+
+def field_problems(exports: DataFrame) -> DataFrame:
+    """One row per exported field and `problem`, with the offending text as `detail`."""
+    problems = """stack(3,
+        'unknown_field_type', has_unknown_type, field_type,
+        'malformed_choices', offers_choices AND has_bad_choice, {choices},
+        'malformed_annotation', size(bad_entries) > 0, field_annotation) AS (problem, found, detail)"""
+    return (
+        with_choices(with_annotation(exports))
+        .withColumns({"has_unknown_type": has_unknown_type(), "offers_choices": offers_choices()})
+        .selectExpr("project", "exported_at", "field_name", problems.format(choices=CHOICE_TEXT))
+        .where("found")
+        .drop("found")
+    )
+
+
+def refresh_dictionary(store: Warehouse, projects: Sequence[str] = STORED_PROJECTS) -> DataFrame:
+    """Upsert the projects' exports into the stored dictionary and return it.
+
+    A field keeps the state of the newest export that held it, so neither a rerun nor a late old export
+    changes anything. Also publishes both forms of the exports as CSV, and the table `dictionary_problems`.
+    """
+    exports = store.read("data_dictionary").where(F.col("project").isin(*projects))
+    enriched = enrich(exports)
+    states = [enriched.withColumn("_incoming", F.lit(True))]
+    if store.exists(STORED_DICTIONARY):
+        states.append(store.read(STORED_DICTIONARY))
+    merged = last_per_key(union_all(states), ["project", "field_name"], "last_updated", "_incoming")
+    flat = enriched.withColumn("feature_of_interest", F.to_json("feature_of_interest"))
+    return run_together(
+        store.spark,
+        lambda: store.replace(STORED_DICTIONARY, merged.drop("_incoming")),
+        lambda: store.replace("dictionary_problems", field_problems(exports)),
+        lambda: store.export("raw_dictionary_csv", lambda folder: write_csv(exports, folder)),
+        lambda: store.export("enriched_dictionary_csv", lambda folder: write_csv(flat, folder)),
+    )[0]
+
+
+def export_changes(exports: DataFrame) -> DataFrame:
+    """The fields that each export 'added', 'retired' or 'changed' against the project's export before it."""
+    in_order = Window.partitionBy("project").orderBy("exported_at")
+    successions = (
+        exports.select("project", "exported_at")
+        .distinct()
+        .withColumn("earlier_export", F.lag("exported_at").over(in_order))
+        .where("earlier_export IS NOT NULL")
+    )
+    later = exports.join(successions, ["project", "exported_at"])
+    earlier = exports.withColumnRenamed("exported_at", "earlier_export").join(successions, ["project", "earlier_export"])
+    key = ["project", "exported_at", "field_name"]
+    compared = [name for name in exports.columns if name not in (*key, "field_order")]
+    return changed_rows(earlier, later, key, compared).replace("removed", "retired", "change_type")

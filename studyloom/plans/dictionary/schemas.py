@@ -1,0 +1,99 @@
+"""The table that each survey form becomes: its columns, their order and their database types."""
+
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import sql_text
+from studyloom.functions.value_types import CHECKBOX_TYPE
+from studyloom.session import collect_metadata
+
+log = logging.getLogger(__name__)
+
+SUBJECT_FORM = "subject"
+"""The form that feeds the subject table instead of a table of its own."""
+
+VALIDATION = "text_validation_type_or_show_slider_number"
+
+# The database type of each field type, and of a text field by its validation.
+TYPE_OF_FIELD = {
+    "calc": "double precision",
+    "checkbox": CHECKBOX_TYPE,
+    "dropdown": "smallint",
+    "radio": "smallint",
+    "slider": "smallint",
+    "notes": "text",
+    "yesno": "boolean",
+    "file": "varchar(255)",
+    "text": "text",
+}
+TYPE_OF_VALIDATION = {
+    "date_mdy": "date",
+    "datetime_mdy": "timestamp",
+    "datetime_seconds_mdy": "timestamp",
+    "datetime_seconds_ymd": "timestamp",
+    "email": "varchar(255)",
+    "mrn_6d": "integer",
+    "number": "bigint",
+    "phone": "varchar(15)",
+}
+
+# The columns that every form's table has besides its fields and its status.
+BOOKKEEPING_COLUMNS = {
+    "subject_id": "varchar(255)",
+    "redcap_repeat_instance": "integer",
+    "redcap_event_name": "varchar(255)",
+    "redcap_repeat_instrument": "varchar(255)",
+}
+
+
+def database_type() -> Column:
+    """The field's database type; null for fields that hold no answer or are of an unknown type."""
+
+    def mapped(column: str, types: dict[str, str]) -> str:
+        cases = " ".join(f"WHEN {sql_text(name)} THEN {sql_text(mapped)}" for name, mapped in types.items())
+        return f"CASE {column} {cases} END"
+
+    validated = f"IF(field_type = 'text', {mapped(VALIDATION, TYPE_OF_VALIDATION)}, NULL)"
+    return F.expr(f"coalesce({validated}, {mapped('field_type', TYPE_OF_FIELD)})")
+
+
+def has_unknown_type() -> Column:
+    """Whether the field's type is neither mapped to a database type nor that of a mere description."""
+    return ~F.coalesce(F.col("field_type").isin(*TYPE_OF_FIELD, "descriptive"), F.lit(False))
+
+
+def warn_of_unknown_types(fields: DataFrame) -> None:
+    """Log the fields that get no column because their type is unknown."""
+    unknown = fields.where(has_unknown_type()).select("field_name", "project", "field_type")
+    for field in collect_metadata(unknown, "fields of unknown type"):
+        log.warning("field %s of project %s has the unknown type %r and gets no column", *field)
+
+
+def form_columns(fields: DataFrame) -> DataFrame:
+    """One row per project, form and column: plain fields, then bookkeeping and status, then checkboxes."""
+    typed = fields.withColumn("database_type", database_type()).where(
+        (F.col("form_name") != SUBJECT_FORM) & F.isnotnull("database_type")
+    )
+    answers = typed.selectExpr(
+        "project",
+        "form_name",
+        f"IF(database_type = {sql_text(CHECKBOX_TYPE)}, 3, 1) AS part",
+        "field_order",
+        "field_name",
+        "database_type",
+    )
+    fixed = [(sql_text(name), kind) for name, kind in BOOKKEEPING_COLUMNS.items()]
+    fixed.append(("form_name || '_complete'", "integer"))
+    listed = ", ".join(f"{place}, {name}, {sql_text(kind)}" for place, (name, kind) in enumerate(fixed))
+    bookkeeping = typed.select("project", "form_name").distinct().selectExpr(
+        "*", "2 AS part", f"stack({len(fixed)}, {listed}) AS (field_order, field_name, database_type)"
+    )
+    return answers.unionByName(bookkeeping).selectExpr(
+        "project",
+        "form_name",
+        "row_number() OVER (PARTITION BY project, form_name ORDER BY part, field_order, field_name) AS position",
+        "field_name AS column_name",
+        "database_type",
+    )

@@ -1,0 +1 @@
+"""The file ledger: registering, archiving and deleting sensor files, and audits of the disks."""

@@ -1,0 +1,108 @@
+"""Is everything safe? Checks of the archive copies, and of the ledger against the disks."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import seconds_between
+from studyloom.functions.paths import base_name, is_video
+from studyloom.functions.text import contains_any
+from studyloom.operators.joins import lookup
+from studyloom.plans.ledger.storage import PLACE, STUDY_STORAGE, UNTRACKED, Storage, disk_places, fingerprint, place_of
+
+
+def verify_copies(disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """A `verdict` for each session file and each of its archive copies, or 'absent' if it has none.
+
+    Videos are compared by size and time, other files by SHA-1. The scan is read once; a file's group holds at
+    most one row per volume.
+    """
+    video = is_video("file_name")
+    state = F.struct("volume", "size_bytes", "modified_at", F.when(~video, F.sha1("file_bytes")).alias("sha1"))
+    files = (
+        disk.where(storage.is_session_file() | storage.is_archived())
+        .select("folder", "file_name", storage.is_archived().alias("is_copy"), state.alias("state"))
+        .groupBy("folder", "file_name")
+        .agg(
+            F.expr("any_value(state) FILTER (WHERE NOT is_copy) AS source"),
+            F.expr("collect_list(state) FILTER (WHERE is_copy) AS copies"),
+        )
+    )
+    same_video = F.expr("source.size_bytes = copy.size_bytes AND source.modified_at = copy.modified_at")
+    same = F.when(video, same_video).otherwise(F.expr("source.sha1 = copy.sha1"))
+    return (
+        files.where("source IS NOT NULL")
+        .withColumn("copy", F.explode_outer("copies"))
+        .withColumn("verdict", F.when(F.isnull("copy"), "absent").when(same, "match").otherwise("mismatch"))
+        .selectExpr(
+            "folder",
+            "file_name",
+            "copy.volume AS archive_volume",
+            "source.sha1 AS source_sha1",
+            "copy.sha1 AS copy_sha1",
+            "verdict",
+        )
+    )
+
+
+def backup_status(disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """Per session folder, the files that have no good archive copy: their number, size and oldest time."""
+    versions = (
+        disk.where(storage.is_session_file() | storage.is_archived())
+        .select("folder", "file_name", fingerprint(), "size_bytes", "modified_at", storage.is_archived().alias("is_copy"))
+        .groupBy("folder", "file_name", "fingerprint")
+        .agg(
+            F.expr("any(is_copy) AS has_copy"),
+            *(F.expr(f"max({name}) FILTER (WHERE NOT is_copy) AS {name}") for name in ("size_bytes", "modified_at")),
+        )
+    )
+    exposed = "FILTER (WHERE NOT has_copy OR fingerprint IS NULL)"
+    return (
+        versions.where("size_bytes IS NOT NULL")
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("files"),
+            F.expr(f"count(*) {exposed} AS unprotected_files"),
+            F.expr(f"coalesce(sum(size_bytes) {exposed}, 0) AS unprotected_bytes"),
+            F.expr(f"min(modified_at) {exposed} AS oldest_unprotected"),
+        )
+    )
+
+
+def reconcile(ledger: DataFrame, disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """The places where ledger and disk disagree: a file is 'lost', was 'not_deleted' after all, or is 'unlogged'."""
+    logged = (
+        ledger.where("dest_dirname IS NOT NULL AND fname IS NOT NULL")
+        .withColumns(place_of("dest_dirname", "fname"))
+        .groupBy(*PLACE)
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            F.expr("any(is_deleted IS NOT TRUE AND is_finished IS NOT FALSE) AS is_expected"),
+            F.expr("every(is_deleted IS TRUE) AS is_deleted"),
+        )
+    )
+    tracked = (F.col("folder") != storage.dump_folder) & ~contains_any("file_name", UNTRACKED)
+    problem = """CASE WHEN is_tracked IS NULL THEN IF(is_expected, 'lost', NULL)
+        WHEN is_deleted THEN 'not_deleted'
+        WHEN is_tracked AND ledger_rows IS NULL THEN 'unlogged' END"""
+    return (
+        logged.join(disk_places(disk, "size_bytes", tracked.alias("is_tracked")), PLACE, "full")
+        .selectExpr(*PLACE, f"{problem} AS problem", "coalesce(ledger_rows, 0) AS ledger_rows", "size_bytes")
+        .where("problem IS NOT NULL")
+    )
+
+
+def copy_delays(ledger: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """Per archive volume, approximate percentiles of the seconds from first registration to verified copy."""
+    timed = ledger.where("time_verified IS NOT NULL").withColumn("file_name", base_name("fname"))
+    registered = timed.where("src_dirname IS NULL").groupBy("file_name").agg(F.min("time_verified").alias("registered_at"))
+    volume = F.coalesce(*(F.when(F.col("dest_dirname").startswith(name + "/"), name) for name in storage.archives))
+    copies = timed.withColumn("archive_volume", volume).where(
+        "src_dirname IS NOT NULL AND is_finished AND archive_volume IS NOT NULL"
+    )
+    return (
+        lookup(copies, registered, ["file_name"], "inner")
+        .withColumn("delay", F.floor(seconds_between(F.col("registered_at"), F.col("time_verified"))).cast("bigint"))
+        .groupBy("archive_volume")
+        .agg(F.count("*").alias("copies"), F.expr("percentile_approx(delay, array(0.5, 0.9, 0.99)) AS cuts"))
+        .selectExpr("archive_volume", "copies", "cuts[0] AS p50_seconds", "cuts[1] AS p90_seconds", "cuts[2] AS p99_seconds")
+    )

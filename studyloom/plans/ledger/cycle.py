@@ -1,0 +1,50 @@
+"""The nightly cycle: register, copy, delete."""
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.operators.constraints import require_key
+from studyloom.operators.ordering import next_id
+from studyloom.plans.ledger.deletion import STUDY_RETENTION, Retention, free_primary_storage
+from studyloom.plans.ledger.register import register_files
+from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, Storage
+from studyloom.plans.ledger.transfers import prepare_copies
+from studyloom.sources.warehouse import Warehouse
+
+
+def run_file_cycle(
+    store: Warehouse,
+    now: datetime,
+    fill_level: float,
+    storage: Storage = STUDY_STORAGE,
+    retention: Retention = STUDY_RETENTION,
+    ledger_name: str = LEDGER,
+) -> DataFrame:
+    """Run the three stages, each on the ledger that the one before left, and return the final ledger.
+
+    A stage commits its ledger together with a note that it is done, so a stopped cycle is resumed by calling
+    again with the same `now`. `stored_operation_id` is null in the rows that the cycle added.
+    """
+    # The copy stage is the last to add rows and writes the whole ledger, so all ids are checked there.
+    unique_ids = partial(require_key, key=["operation_id"])
+    stages = {
+        "register": partial(register_files, store, now, storage),
+        "copy": partial(prepare_copies, store, now, check=unique_ids),
+        "delete": partial(free_primary_storage, store, now, fill_level, storage, retention),
+    }
+    progress = store.version(ledger_name).properties.get("cycle", {})
+    if progress.get("now") != now.isoformat():
+        first_new_id = next_id(store.read(ledger_name), "operation_id") if store.exists(ledger_name) else 1
+        progress = {"now": now.isoformat(), "first_new_id": first_new_id, "done": []}
+
+    for name, stage in stages.items():
+        if name not in progress["done"]:
+            progress = progress | {"done": [*progress["done"], name]}
+            stage(ledger_name=ledger_name, properties={"cycle": progress})
+
+    operation_id = F.col("operation_id")
+    was_stored = operation_id < progress["first_new_id"]
+    return store.read(ledger_name).withColumn("stored_operation_id", F.when(was_stored, operation_id))

@@ -1,0 +1,100 @@
+"""Freeing primary storage of files that have long had a verified archive copy."""
+
+import logging
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import local_time
+from studyloom.functions.paths import base_name
+from studyloom.functions.text import contains_any
+from studyloom.operators.changes import update_rows
+from studyloom.operators.joins import lookup, with_match
+from studyloom.plans.ledger.storage import LEDGER, PLACE, STUDY_STORAGE, Storage, disk_places, place_of
+from studyloom.sources.warehouse import Properties, Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Retention:
+    """When files may go: the disk is this full, and both the file and its copy are older than this."""
+
+    fill_threshold: float = 0.85
+    registered_for: timedelta = timedelta(days=60)
+    archived_for: timedelta = timedelta(days=45)
+
+
+STUDY_RETENTION = Retention()
+
+
+def deletion_candidates(
+    ledger: DataFrame, disk: DataFrame, now: datetime, storage: Storage, retention: Retention
+) -> DataFrame:
+    """The old registrations that have an old, verified archive copy, each with the `outcome` of a last check.
+
+    A file that is no longer there is 'not_found'. One whose directory merely mentions primary storage, like
+    that of a mirror, is 'check_failed'. The others are to 'delete'.
+    """
+    primary = storage.primary + "/"
+    in_place = ledger.where("NOT is_deleted")
+    verified = F.col("time_verified")
+    safe_copies = in_place.where("src_dirname IS NOT NULL AND is_finished").where(
+        contains_any("dest_dirname", [volume + "/" for volume in storage.archives])
+        & (verified < local_time(now - retention.archived_for))
+    )
+    old = in_place.where("is_finished IS NULL").where(
+        contains_any("dest_dirname", [primary]) & (verified < local_time(now - retention.registered_for))
+    )
+    candidates = with_match(
+        old.withColumns(place_of("dest_dirname", "fname")),
+        safe_copies.select(base_name("fname").alias("file_name")),
+        ["file_name"],
+    )
+    outcome = (
+        F.when(F.isnull("on_disk"), "not_found")
+        .when(F.col("dest_dirname").startswith(primary), "delete")
+        .otherwise("check_failed")
+    )
+    return lookup(candidates, disk_places(disk, F.lit(True).alias("on_disk")), PLACE).select(
+        "operation_id",
+        "dest_dirname",
+        F.col("file_name").alias("base_name"),
+        outcome.alias("outcome"),
+    )
+
+
+def free_primary_storage(
+    store: Warehouse,
+    now: datetime,
+    fill_level: float,
+    storage: Storage = STUDY_STORAGE,
+    retention: Retention = STUDY_RETENTION,
+    dry_run: bool = False,
+    ledger_name: str = LEDGER,
+    properties: Properties | None = None,
+) -> DataFrame:
+    """List the files to remove in `files_to_delete` and mark them deleted in the ledger.
+
+    Returns the `deletion_candidates`, also stored under that name, with each row's `is_deleted` afterwards.
+    Below the threshold there are none. A dry run writes the candidates and nothing else.
+    """
+    if not storage.archives:
+        raise ValueError("no file is safe to delete without at least one archive volume")
+    ledger = store.read(ledger_name)
+    candidates = deletion_candidates(ledger, store.read("disk_files"), now, storage, retention).withColumn(
+        "is_deleted", (F.col("outcome") == "delete") & F.lit(not dry_run)
+    )
+    if fill_level < retention.fill_threshold:
+        log.info("primary storage is %.0f%% full, which is below the threshold", 100 * fill_level)
+        return candidates.limit(0)
+
+    candidates = store.replace("deletion_candidates", candidates)
+    if not dry_run:
+        doomed = candidates.where("is_deleted")
+        store.replace("files_to_delete", doomed.withColumns(place_of("dest_dirname", "base_name")).select(*PLACE).distinct())
+        marked = update_rows(ledger, doomed.select("operation_id", "is_deleted"), "operation_id")
+        store.replace(ledger_name, marked.drop("updated"), properties=properties)
+    return candidates

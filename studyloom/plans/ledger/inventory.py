@@ -1,0 +1,20 @@
+"""Taking stock of a volume's session folders."""
+
+from pyspark.sql import DataFrame
+
+from studyloom.functions.paths import VIDEO_ENDINGS
+from studyloom.plans.ledger.storage import STUDY_STORAGE, Storage
+from studyloom.sources.folder_scan import scan_folders
+from studyloom.sources.warehouse import Warehouse
+
+
+def take_inventory(
+    store: Warehouse,
+    root: str,
+    target: str = "session_manifest",
+    hash_videos: bool = True,
+    storage: Storage = STUDY_STORAGE,
+) -> DataFrame:
+    """Scan the session folders under `root`, but not the dump, and store their manifest as `target`."""
+    unhashed = () if hash_videos else VIDEO_ENDINGS
+    return store.replace(target, scan_folders(store.spark, root, [storage.dump_folder], unhashed))

@@ -1,0 +1,86 @@
+"""Registering the sensor files that have arrived on primary storage."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import local_time
+from studyloom.functions.paths import base_name
+from studyloom.functions.text import contains_any
+from studyloom.operators.changes import as_rows_of
+from studyloom.operators.joins import lookup, with_match, without_match
+from studyloom.operators.ordering import next_id, number_rows
+from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, UNTRACKED_WHEN_LOGGED, Storage
+from studyloom.session import collect_metadata, run_together
+from studyloom.sources.catalog import LOG_FILE, empty_table
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Properties, Warehouse
+
+LEDGER_PLACE = ["dest_dirname", "fname"]
+SESSION_PLACE = ["folder", "file_name"]
+
+
+def possible_places(sensors: DataFrame, files: DataFrame, storage: Storage) -> DataFrame:
+    """Each logged path (`fname`) with every `folder` that it might start with, and its place there.
+
+    "Starts with a folder's name" is no equi-join. But folder names come in very few lengths, so each path is
+    cut to those lengths, and the pieces can be joined to the folders of `files` by equality.
+    """
+    found = collect_metadata(files.select(F.length("folder")).distinct(), "lengths of folder names")
+    lengths = f"CAST(array({', '.join(str(row[0]) for row in sorted(found))}) AS array<int>)"
+    return (
+        sensors.selectExpr("log_sensor_file_id", "explode(sensor_file_path) AS fname")
+        .selectExpr("*", f"explode({lengths}) AS folder_length")
+        .where("folder_length <= length(fname)")
+        .selectExpr("log_sensor_file_id", "fname", "left(fname, folder_length) AS folder")
+        .withColumns({"file_name": base_name("fname"), "dest_dirname": storage.ledger_directory()})
+    )
+
+
+def unregistered_paths(sensors: DataFrame, ledger: DataFrame, disk: DataFrame, storage: Storage) -> DataFrame:
+    """The logged paths of session folders that the ledger does not have there, and if each is `on_disk`.
+
+    The sensors of one device log the same paths; a path goes under the least sensor row that names it.
+    """
+    files = disk.where(storage.is_session_file()).selectExpr(*SESSION_PLACE, "true AS on_disk")
+    logged = with_match(possible_places(sensors, files, storage), files, ["folder"])
+    return (
+        lookup(without_match(logged, ledger, LEDGER_PLACE), files, SESSION_PLACE)
+        .groupBy(*LEDGER_PLACE)
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.expr("any(on_disk) IS TRUE AS on_disk"))
+    )
+
+
+def absent_files(unregistered: DataFrame) -> DataFrame:
+    """Of the `unregistered_paths`, those that should be on disk and are not."""
+    expected = ~contains_any("fname", UNTRACKED_WHEN_LOGGED)
+    return unregistered.where(expected & ~F.col("on_disk")).drop("on_disk")
+
+
+def register_files(
+    store: Warehouse,
+    now: datetime,
+    storage: Storage = STUDY_STORAGE,
+    ledger_name: str = LEDGER,
+    properties: Properties | None = None,
+) -> DataFrame:
+    """Append a registration for each logged file that is on primary storage and new; returns these rows.
+
+    The ledger is created if need be and is not rewritten. Logged files that never arrived are listed in
+    `absent_sensor_files`. `properties` are committed together with the ledger.
+    """
+    ledger = store.read(ledger_name) if store.exists(ledger_name) else empty_table(store.spark, LOG_FILE.schema)
+    sensors, disk = store.read("log_sensor_file"), store.read("disk_files")
+    unregistered, first_id = run_together(
+        store.spark,
+        lambda: materialize(unregistered_paths(sensors, ledger, disk, storage)),
+        lambda: next_id(ledger, "operation_id"),
+    )
+    numbered, _ = run_together(
+        store.spark,
+        lambda: number_rows(unregistered.where("on_disk").drop("on_disk"), LEDGER_PLACE, "operation_id", first_id),
+        lambda: store.replace("absent_sensor_files", absent_files(unregistered)),
+    )
+    rows = numbered.withColumns({"time_verified": local_time(now), "is_deleted": F.lit(False)})
+    return store.append(ledger_name, as_rows_of(ledger, rows, None), properties=properties)

@@ -1,0 +1,34 @@
+"""Bringing old ledger rows to the present way of writing paths."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.paths import in_session_folder, with_trailing_slash
+from studyloom.plans.ledger.storage import LEDGER
+from studyloom.sources.warehouse import Warehouse
+
+# Files with these endings are named differently, so their session cannot be read from the name.
+UNPREFIXED_ENDINGS = (".json", ".asc")
+
+
+def restyle_paths(ledger: DataFrame) -> DataFrame:
+    """End the directories of copy rows in a slash and put registered names in their session folder.
+
+    Adds `changed`. Rows that already have the present style stay as they are.
+    """
+    is_copy = F.isnotnull("src_dirname")
+    fname = F.col("fname")
+    lacks_folder = ~is_copy & ~fname.contains("/") & fname.contains("_")
+    for ending in UNPREFIXED_ENDINGS:
+        lacks_folder = lacks_folder & ~fname.endswith(ending)
+    restyled = {
+        "src_dirname": with_trailing_slash("src_dirname"),
+        "dest_dirname": F.when(is_copy, with_trailing_slash("dest_dirname")).otherwise(F.col("dest_dirname")),
+        "fname": F.when(lacks_folder, in_session_folder(fname)).otherwise(fname),
+    }
+    return ledger.withColumns(restyled | {"changed": F.array(*restyled) != F.array(*restyled.values())})
+
+
+def repair_ledger(store: Warehouse, ledger_name: str = LEDGER) -> DataFrame:
+    """Rewrite the ledger with `restyle_paths`, and return it with `changed`."""
+    return store.replace(ledger_name, restyle_paths(store.read(ledger_name)), audit=["changed"])

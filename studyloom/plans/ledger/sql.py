@@ -1,0 +1,225 @@
+"""The ledger results, stated in DuckDB SQL."""
+
+NOW = "TIMESTAMP '2025-01-15 00:00:00'"
+SESSION_FILES = "SELECT * FROM disk_files WHERE volume = '/nas' AND folder <> 'old'"
+ARCHIVED_FILES = "SELECT * FROM disk_files WHERE volume IN ('/archive/a', '/archive/b', '/archive/c', '/archive/d')"
+
+PLACED_FILES = "SELECT *, unnest([volume || '/' || folder, volume || '/' || folder || '/']) AS directory FROM disk_files"
+"""Each file under both spellings of its directory."""
+
+LOGGED_PATHS = "SELECT log_sensor_file_id, log_task_id, unnest(sensor_file_path) AS fname FROM log_sensor_file"
+
+
+def base_name(path: str) -> str:
+    """SQL for the text after a path's last slash."""
+    return f"string_split({path}, '/')[-1]"
+
+
+_IS_VIDEO = "(ends_with(a.file_name, '.bag') OR ends_with(a.file_name, '.avi'))"
+_SAME_FILE = f"""CASE WHEN {_IS_VIDEO} THEN a.size_bytes = b.size_bytes AND a.modified_at = b.modified_at
+    ELSE a.file_bytes = b.file_bytes END"""
+
+
+def _matching(transfers: str) -> str:
+    return f"""
+    SELECT t.* FROM ({transfers}) t
+    JOIN ({PLACED_FILES}) a ON a.directory = t.src_dirname AND a.file_name = {base_name("t.fname")}
+    JOIN ({PLACED_FILES}) b ON b.directory = t.dest_dirname AND b.file_name = a.file_name
+    WHERE {_SAME_FILE}
+    """
+
+
+UNREGISTERED_PATHS = f"""
+SELECT p.* EXCLUDE (folder), size_bytes, modified_at
+FROM (
+    SELECT '/nas/' || folder || '/' AS dest_dirname, fname, folder, min(log_sensor_file_id) AS log_sensor_file_id
+    FROM ({LOGGED_PATHS}) JOIN (SELECT DISTINCT folder FROM ({SESSION_FILES})) ON starts_with(fname, folder)
+    GROUP BY ALL
+) p
+ANTI JOIN log_file USING (dest_dirname, fname)
+LEFT JOIN ({SESSION_FILES}) f ON f.folder = p.folder AND f.file_name = {base_name("fname")}
+"""
+
+ABSENT_SENSOR_FILES = f"""
+SELECT dest_dirname, fname, log_sensor_file_id FROM ({UNREGISTERED_PATHS})
+WHERE size_bytes IS NULL AND NOT regexp_matches(fname, 'xdf|txt|csv|jittered')
+"""
+
+REGISTER_NEW_FILES = f"""
+SELECT (SELECT coalesce(max(operation_id), 0) FROM log_file) + row_number() OVER (ORDER BY dest_dirname, fname)
+        AS operation_id,
+    log_sensor_file_id, NULL::VARCHAR AS src_dirname, dest_dirname, fname, {NOW} AS time_verified,
+    NULL::VARCHAR AS rsync_operation, false AS is_deleted, NULL::BOOLEAN AS is_finished
+FROM ({UNREGISTERED_PATHS}) WHERE size_bytes IS NOT NULL
+"""
+
+RESOLVE_LISTED_FILES = f"""
+SELECT line_id, operation, fname, log_sensor_file_id, CASE
+    WHEN operation IS NULL THEN 'malformed'
+    WHEN log_sensor_file_id IS NOT NULL THEN 'resolved'
+    WHEN regexp_matches(fname, 'xdf|txt|csv|jittered|asc|log') THEN 'untracked'
+    ELSE 'unresolved' END AS outcome
+FROM (
+    SELECT line_id, CASE WHEN len(pieces) >= 4 THEN pieces[1] END AS operation,
+        CASE WHEN len(pieces) >= 4 THEN array_to_string(pieces[2:-3], ' ') END AS fname
+    FROM (SELECT *, string_split(line_text, ' ') AS pieces FROM transfer_listing WHERE starts_with(line_text, '>f'))
+)
+LEFT JOIN (
+    SELECT fname, min(log_sensor_file_id) AS log_sensor_file_id
+    FROM ({LOGGED_PATHS}) JOIN log_task USING (log_task_id) WHERE task_id IS NOT NULL GROUP BY fname
+) USING (fname)
+"""
+
+
+def _settled(ledger: str) -> str:
+    still_open = f"SELECT * FROM {ledger} WHERE is_finished = false"
+    return f"""
+    SELECT l.* REPLACE (CASE WHEN m.fname IS NULL THEN l.time_verified ELSE {NOW} END AS time_verified,
+        m.fname IS NOT NULL AS is_finished)
+    FROM ({still_open}) l LEFT JOIN ({_matching(still_open)}) m USING (operation_id)
+    """
+
+
+CLOSE_FINISHED_TRANSFERS = f"SELECT operation_id, fname, time_verified, is_finished FROM ({_settled('log_file')})"
+
+
+def _copy_actions(ledger: str) -> str:
+    return f"""
+    WITH settled AS ({_settled(ledger)}),
+    finished AS (SELECT * FROM (FROM {ledger} UNION ALL FROM settled) WHERE is_finished),
+    listed AS (
+        SELECT *, (SELECT count(*) FROM finished WHERE fname = line.fname) AS copies
+        FROM (
+            SELECT DISTINCT ON (fname) * FROM ({RESOLVE_LISTED_FILES}) JOIN transfer_listing USING (line_id)
+            WHERE outcome = 'resolved' ORDER BY line_id
+        ) line
+    ),
+    reopened AS (
+        SELECT * REPLACE (false AS is_finished) FROM finished WHERE fname IN (
+            SELECT fname FROM listed ANTI JOIN ({_matching("FROM listed")}) USING (line_id) WHERE copies = 1)
+    )
+    SELECT *, CASE WHEN is_finished THEN 'close' ELSE 'drop' END AS action
+    FROM settled ANTI JOIN reopened USING (operation_id)
+    UNION ALL
+    SELECT *, 'reopen' FROM reopened
+    UNION ALL
+    SELECT (SELECT coalesce(max(operation_id), 0) FROM {ledger}) + row_number() OVER (ORDER BY line_id),
+        log_sensor_file_id, regexp_replace(src_dirname, '/?$', '/'), regexp_replace(dest_dirname, '/?$', '/'),
+        fname, NULL, operation, false, false, 'insert'
+    FROM listed WHERE copies <> 1
+    """
+
+
+COPY_SESSIONS = _copy_actions("log_file")
+
+
+def _deletions(ledger: str) -> str:
+    return f"""
+    SELECT operation_id, dest_dirname, {base_name("fname")} AS base_name, CASE
+        WHEN f.file_name IS NULL THEN 'not_found'
+        WHEN NOT starts_with(dest_dirname, '/nas/') THEN 'check_failed'
+        ELSE 'delete' END AS outcome, outcome = 'delete' AS is_deleted
+    FROM {ledger} l LEFT JOIN ({PLACED_FILES}) f ON directory = dest_dirname AND file_name = {base_name("fname")}
+    WHERE contains(dest_dirname, '/nas/') AND is_finished IS NULL AND NOT l.is_deleted
+        AND time_verified < {NOW} - INTERVAL 60 DAY
+        AND {base_name("fname")} IN (
+            SELECT {base_name("fname")} FROM {ledger}
+            WHERE regexp_matches(dest_dirname, '/archive/[abcd]/') AND src_dirname IS NOT NULL AND is_finished
+                AND NOT is_deleted AND time_verified < {NOW} - INTERVAL 45 DAY)
+    """
+
+
+DELETE_COPIED_FILES = _deletions("log_file")
+
+NIGHTLY_FILE_CYCLE = f"""
+WITH registered AS MATERIALIZED (FROM log_file UNION ALL ({REGISTER_NEW_FILES})),
+actions AS MATERIALIZED ({_copy_actions("registered")}),
+copied AS MATERIALIZED (
+    SELECT * FROM registered ANTI JOIN actions USING (operation_id)
+    UNION ALL SELECT * EXCLUDE (action) FROM actions WHERE action <> 'drop'
+)
+SELECT c.* REPLACE (coalesce(d.is_deleted, c.is_deleted) AS is_deleted), stored.operation_id AS stored_operation_id
+FROM copied c LEFT JOIN ({_deletions("copied")}) d USING (operation_id) LEFT JOIN log_file stored USING (operation_id)
+"""
+
+REPAIR_LEDGER_PATHS = """
+SELECT r.*, r.src_dirname IS DISTINCT FROM l.src_dirname OR r.dest_dirname IS DISTINCT FROM l.dest_dirname
+    OR r.fname IS DISTINCT FROM l.fname AS changed
+FROM (
+    SELECT operation_id, regexp_replace(src_dirname, '/?$', '/') AS src_dirname,
+        regexp_replace(dest_dirname, '/?$', '/') AS dest_dirname, fname
+    FROM log_file WHERE src_dirname IS NOT NULL
+    UNION ALL
+    SELECT operation_id, src_dirname, dest_dirname, CASE
+        WHEN contains(fname, '/') OR NOT contains(fname, '_') OR fname LIKE '%.json' OR fname LIKE '%.asc' THEN fname
+        ELSE split_part(fname, '_', 1) || '_' || split_part(fname, '_', 2) || '/' || fname END
+    FROM log_file WHERE src_dirname IS NULL
+) r JOIN log_file l USING (operation_id)
+"""
+
+COPY_VERIFICATION = f"""
+SELECT folder, file_name, b.volume AS archive_volume,
+    CASE WHEN NOT {_IS_VIDEO} THEN sha1(a.file_bytes) END AS source_sha1,
+    CASE WHEN NOT {_IS_VIDEO} THEN sha1(b.file_bytes) END AS copy_sha1,
+    CASE WHEN b.volume IS NULL THEN 'absent' WHEN {_SAME_FILE} THEN 'match' ELSE 'mismatch' END AS verdict
+FROM ({SESSION_FILES}) a LEFT JOIN ({ARCHIVED_FILES}) b USING (folder, file_name)
+"""
+
+SESSION_BACKUP_STATUS = f"""
+SELECT folder, count(*) AS files, count(*) FILTER (exposed) AS unprotected_files,
+    CAST(coalesce(sum(size_bytes) FILTER (exposed), 0) AS BIGINT) AS unprotected_bytes,
+    min(modified_at) FILTER (exposed) AS oldest_unprotected
+FROM (
+    SELECT folder, file_name, a.size_bytes, a.modified_at, NOT coalesce(bool_or({_SAME_FILE}), false) AS exposed
+    FROM ({SESSION_FILES}) a LEFT JOIN ({ARCHIVED_FILES}) b USING (folder, file_name) GROUP BY ALL
+)
+GROUP BY folder
+"""
+
+LEDGER_DISK_AUDIT = f"""
+SELECT * FROM (
+    SELECT dirname, file_name, CASE
+        WHEN size_bytes IS NULL AND live > 0 THEN 'lost'
+        WHEN size_bytes IS NOT NULL AND deleted = logged THEN 'not_deleted'
+        WHEN logged IS NULL AND folder <> 'old' AND NOT regexp_matches(file_name, 'xdf|txt|csv|jittered|asc|log')
+            THEN 'unlogged' END AS problem,
+        coalesce(logged, 0) AS ledger_rows, size_bytes
+    FROM (
+        SELECT regexp_replace(dest_dirname, '/$', '') AS dirname, {base_name("fname")} AS file_name, count(*) AS logged,
+            count(*) FILTER (is_deleted) AS deleted,
+            count(*) FILTER (NOT coalesce(is_deleted, false) AND coalesce(is_finished, true)) AS live
+        FROM log_file WHERE dest_dirname IS NOT NULL AND fname IS NOT NULL GROUP BY ALL
+    )
+    FULL JOIN (SELECT volume || '/' || folder AS dirname, * FROM disk_files) USING (dirname, file_name)
+) WHERE problem IS NOT NULL
+"""
+
+STORAGE_GROWTH = f"""
+SELECT *, CAST(sum(added_bytes) OVER (PARTITION BY volume ORDER BY month_start) AS BIGINT) AS total_bytes
+FROM (
+    SELECT volume, CAST(date_trunc('month', modified_at) AS DATE) AS month_start, count(*) AS files,
+        count(DISTINCT folder) AS folders, CAST(sum(size_bytes) AS BIGINT) AS added_bytes,
+        CAST(coalesce(sum(size_bytes) FILTER ({_IS_VIDEO}), 0) AS BIGINT) AS video_bytes
+    FROM disk_files a GROUP BY ALL
+)
+"""
+
+SESSION_FOLDERS = f"""
+SELECT folder, CAST(sum(size_bytes) AS BIGINT) AS folder_bytes,
+    (SELECT min(volume) FROM ({ARCHIVED_FILES}) WHERE folder = s.folder) AS archive_volume
+FROM ({SESSION_FILES}) s GROUP BY folder
+"""
+
+ARCHIVE_LOADS = f"SELECT volume, CAST(sum(size_bytes) AS BIGINT) AS used_bytes FROM ({ARCHIVED_FILES}) GROUP BY volume"
+
+COPY_DELAYS = f"""
+SELECT left(dest_dirname, 10) AS archive_volume,
+    list(CAST(floor((epoch_us(time_verified) - epoch_us(registered_at)) / 1e6) AS BIGINT)) AS delays
+FROM log_file JOIN (
+    SELECT {base_name("fname")} AS name, min(time_verified) AS registered_at
+    FROM log_file WHERE src_dirname IS NULL GROUP BY ALL
+) ON name = {base_name("fname")}
+WHERE src_dirname IS NOT NULL AND is_finished AND regexp_matches(dest_dirname, '^/archive/[abcd]/')
+    AND time_verified IS NOT NULL AND registered_at IS NOT NULL
+GROUP BY ALL
+"""

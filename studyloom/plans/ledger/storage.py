@@ -1,0 +1,78 @@
+"""The disks, and how a path in a log is found on them.
+
+A *registration* is a ledger row without a source: a file was seen on primary storage. A *copy row* records a
+transfer, and is unfinished until the copy has been verified. The ledger jobs only keep these books and write
+lists of what to copy or delete; they never move or remove a file.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.paths import base_name, is_video, without_trailing_slash
+from studyloom.functions.text import ColumnOrName
+from studyloom.operators.joins import lookup
+
+LEDGER = "log_file"
+PLACE = ["dirname", "file_name"]
+
+# Parts of the names of files that the sensor log does not track, whose absence from it is no fault.
+UNTRACKED_WHEN_LOGGED = ("xdf", "txt", "csv", "jittered")
+UNTRACKED = (*UNTRACKED_WHEN_LOGGED, "asc", "log")
+
+
+@dataclass(frozen=True)
+class Storage:
+    """The volumes, without trailing slashes. Each holds session folders and perhaps a dump of other data."""
+
+    primary: str = "/nas"
+    archives: tuple[str, ...] = ("/archive/a", "/archive/b", "/archive/c", "/archive/d")
+    dump_folder: str = "old"
+
+    def is_session_file(self) -> Column:
+        """Whether a scanned file is in a session folder on primary storage."""
+        return (F.col("volume") == self.primary) & (F.col("folder") != self.dump_folder)
+
+    def is_archived(self) -> Column:
+        """Whether a scanned file is on an archive volume."""
+        return F.col("volume").isin(*self.archives)
+
+    def ledger_directory(self) -> Column:
+        """How the ledger writes the row's `folder` on primary storage."""
+        return F.concat(F.lit(self.primary + "/"), "folder", F.lit("/"))
+
+
+STUDY_STORAGE = Storage()
+
+
+def place_of(directory: ColumnOrName, path: ColumnOrName) -> dict[str, Column]:
+    """The place at which a logged path should lie in a directory: only its base name counts."""
+    return {"dirname": without_trailing_slash(directory), "file_name": base_name(path)}
+
+
+def disk_places(disk: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The place of each scanned file, with further columns."""
+    return disk.select(F.concat_ws("/", "volume", "folder").alias("dirname"), "file_name", *columns)
+
+
+def fingerprint() -> Column:
+    """What two scanned files share if one is a good copy of the other; null for an unreadable file.
+
+    Videos are huge and are never edited, so size and time will do; other files go by content. Only this
+    short text is ever shuffled, never the content.
+    """
+    size_and_time = F.expr("size_bytes || ' ' || CAST(modified_at AS string)")
+    return F.when(is_video("file_name"), size_and_time).otherwise(F.sha2("file_bytes", 256)).alias("fingerprint")
+
+
+def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
+    """Add `matches`: whether `fname` lies in both `src_dirname` and `dest_dirname` as one and the same file."""
+    wanted = transfers.selectExpr("explode(array(src_dirname, dest_dirname)) AS directory", "fname")
+    places = wanted.withColumns(place_of("directory", "fname")).select(*PLACE).distinct()
+    files = lookup(disk_places(disk, fingerprint()), places, PLACE, "inner")
+    compared = transfers
+    for end in ("src", "dest"):
+        compared = lookup(compared.withColumns(place_of(f"{end}_dirname", "fname")), files, PLACE)
+        compared = compared.withColumnRenamed("fingerprint", f"{end}_fingerprint")
+    return compared.selectExpr(*transfers.columns, "(src_fingerprint = dest_fingerprint) IS TRUE AS matches")

@@ -1,0 +1,137 @@
+"""The bookkeeping of the archive copy, before and after the copy tool runs."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import local_time
+from studyloom.functions.paths import with_trailing_slash
+from studyloom.functions.text import contains_any
+from studyloom.operators.changes import as_rows_of
+from studyloom.operators.joins import lookup, union_all, with_match
+from studyloom.operators.ordering import next_id, number_rows
+from studyloom.operators.pick import first_per_key
+from studyloom.plans.ledger.storage import LEDGER, UNTRACKED, compare_ends
+from studyloom.session import run_together
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Check, Properties, Warehouse
+
+IS_OPEN = "is_finished IS FALSE"
+
+
+def parse_listing(listing: DataFrame) -> DataFrame:
+    """The lines that send a file, split into `operation` and `fname`; both are null if a line is cut off.
+
+    A line reads `<operation> <path> <day> <time>`, and the path may hold spaces.
+    """
+    pieces = listing.where("startswith(line_text, '>f')").withColumn("pieces", F.split("line_text", " "))
+    return pieces.selectExpr(
+        "line_id",
+        "src_dirname",
+        "dest_dirname",
+        "IF(size(pieces) >= 4, pieces[0], NULL) AS operation",
+        "IF(size(pieces) >= 4, array_join(slice(pieces, 2, size(pieces) - 3), ' '), NULL) AS fname",
+    )
+
+
+def resolve_listing(listing: DataFrame, sensors: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Tie each listed file to the least sensor row that logged it in a completed task, and tell the `outcome`."""
+    recorded = with_match(sensors, tasks.where("task_id IS NOT NULL"), ["log_task_id"])
+    lines = parse_listing(listing)
+    owners = (
+        with_match(recorded.selectExpr("log_sensor_file_id", "explode(sensor_file_path) AS fname"), lines, ["fname"])
+        .groupBy("fname")
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+    )
+    outcome = (
+        F.when(F.isnull("fname"), "malformed")
+        .when(F.isnotnull("log_sensor_file_id"), "resolved")
+        .when(contains_any("fname", UNTRACKED), "untracked")
+        .otherwise("unresolved")
+    )
+    return lookup(lines, owners, ["fname"]).withColumn("outcome", outcome)
+
+
+def _close_matching(compared: DataFrame, now: datetime) -> DataFrame:
+    verified = F.when(F.col("matches"), local_time(now)).otherwise(F.col("time_verified"))
+    return compared.withColumns({"time_verified": verified, "is_finished": F.col("matches")})
+
+
+def close_transfers(store: Warehouse, now: datetime, ledger_name: str = LEDGER) -> DataFrame:
+    """After a copy, mark the open transfers whose two ends match as finished. Returns all that were open."""
+    ledger = store.read(ledger_name)
+    settled = _close_matching(compare_ends(materialize(ledger.where(IS_OPEN)), store.read("disk_files")), now)
+    rows = union_all([ledger.where(f"NOT ({IS_OPEN})"), settled])
+    return store.replace(ledger_name, rows, audit=["matches"]).where("matches IS NOT NULL").drop("matches")
+
+
+def copy_actions(ledger: DataFrame, resolved: DataFrame, disk: DataFrame, now: datetime) -> DataFrame:
+    """The ledger rows that preparing a copy touches, in their final state, each with its `action`.
+
+    First the transfers that a stopped run left open are settled: 'close' if the copy is good, else 'drop'.
+    Then each resolved file is taken from its first line. If exactly one finished row has it, the file was
+    copied before, and that row is set to 'reopen' if the file has been edited since. Any other file gets a
+    new open row ('insert'). Both steps share one pass over the disks.
+    """
+    spark, columns = ledger.sparkSession, ledger.columns
+    listed = first_per_key(resolved.where("outcome = 'resolved'").drop("outcome"), ["fname"], "line_id")
+    transfers = union_all([ledger.where(IS_OPEN), listed.withColumnRenamed("operation", "rsync_operation")])
+    compared, first_id = run_together(
+        spark, lambda: materialize(compare_ends(materialize(transfers), disk)), lambda: next_id(ledger, "operation_id")
+    )
+    settled = _close_matching(compared.where("line_id IS NULL"), now).select(*columns)
+    listed = compared.where("line_id IS NOT NULL")
+
+    finished = with_match(ledger.unionByName(settled).where("is_finished"), listed, ["fname"])
+    earlier = finished.groupBy("fname").agg(
+        F.count("*").alias("copies"), F.max_by(F.struct(*columns), "operation_id").alias("copy")
+    )
+    planned = materialize(listed.join(earlier.where("copies = 1"), "fname", "left").where("copy IS NULL OR NOT matches"))
+    reopened = planned.where("copy IS NOT NULL").select("copy.*").withColumn("is_finished", F.lit(False))
+    inserted = number_rows(planned.where("copy IS NULL").drop("copy"), ["line_id"], "operation_id", first_id).select(
+        "operation_id",
+        "log_sensor_file_id",
+        *(with_trailing_slash(name).alias(name) for name in ("src_dirname", "dest_dirname")),
+        "fname",
+        "rsync_operation",
+        *(F.lit(False).alias(flag) for flag in ("is_deleted", "is_finished")),
+    )
+    return union_all(
+        [
+            settled.join(reopened, "operation_id", "left_anti").selectExpr("*", "IF(is_finished, 'close', 'drop') AS action"),
+            reopened.withColumn("action", F.lit("reopen")),
+            as_rows_of(ledger, inserted, None).withColumn("action", F.lit("insert")),
+        ]
+    )
+
+
+def prepare_copies(
+    store: Warehouse,
+    now: datetime,
+    listing_name: str = "transfer_listing",
+    ledger_name: str = LEDGER,
+    check: Check | None = None,
+    properties: Properties | None = None,
+) -> DataFrame:
+    """Apply the `copy_actions` for the copy tool's trial listing to the ledger, and return them.
+
+    `files_to_copy`, `dropped_transfers` and `unresolved_files` are written first and the ledger last, so a
+    stopped run can simply be repeated.
+    """
+    ledger = store.read(ledger_name)
+    resolved = materialize(resolve_listing(*map(store.read, (listing_name, "log_sensor_file", "log_task"))))
+    actions, _ = run_together(
+        store.spark,
+        lambda: materialize(copy_actions(ledger, resolved, store.read("disk_files"), now)),
+        lambda: store.replace("unresolved_files", resolved.where("outcome IN ('unresolved', 'malformed')")),
+    )
+    to_copy = actions.where("action IN ('insert', 'reopen')").select("operation_id", "src_dirname", "dest_dirname", "fname")
+    run_together(
+        store.spark,
+        lambda: store.replace("files_to_copy", to_copy),
+        lambda: store.replace("dropped_transfers", actions.where("action = 'drop'").drop("action")),
+    )
+    rows = ledger.join(actions, "operation_id", "left_anti").unionByName(actions.where("action <> 'drop'").drop("action"))
+    store.replace(ledger_name, rows, check=check, properties=properties)
+    return actions

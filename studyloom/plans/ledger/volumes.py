@@ -1,0 +1,60 @@
+"""Planning the archive volumes."""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from studyloom.errors import StudyError
+from studyloom.functions.paths import is_video
+from studyloom.operators.balance import fill_emptiest
+from studyloom.plans.ledger.storage import STUDY_STORAGE, Storage
+from studyloom.session import collect_metadata, run_together
+from studyloom.sources.scratch import materialize
+
+
+def volumes_with_room(free_bytes: Mapping[str, int], reserve_bytes: int, keep_spare: int = 0) -> list[str]:
+    """The volumes with more than the reserve free. Raises unless there are more than `keep_spare` of them."""
+    roomy = sorted(volume for volume, free in free_bytes.items() if free > reserve_bytes)
+    if len(roomy) <= keep_spare:
+        raise StudyError(f"only {len(roomy)} archive volumes have room; add volumes before copying more")
+    return roomy
+
+
+def assign_volumes(
+    disk: DataFrame, storage: Storage = STUDY_STORAGE, open_volumes: Collection[str] | None = None
+) -> DataFrame:
+    """The archive volume of every session folder.
+
+    A session that has been copied stays where it is. Each new one goes to the volume, among `open_volumes`
+    (by default all), that is emptiest at its turn.
+    """
+    open_volumes = storage.archives if open_volumes is None else open_volumes
+    folders = disk.groupBy("folder").agg(
+        F.sum(F.when(storage.is_session_file(), F.col("size_bytes"))).alias("folder_bytes"),
+        F.min(F.when(storage.is_archived(), F.col("volume"))).alias("archive_volume"),
+    )
+    used = disk.where(F.col("volume").isin(*open_volumes)).groupBy("volume").agg(F.sum("size_bytes"))
+    sessions, loads = run_together(
+        disk.sparkSession,
+        lambda: materialize(folders.where("folder_bytes IS NOT NULL").withColumn("is_new", F.isnull("archive_volume"))),
+        lambda: dict.fromkeys(open_volumes, 0) | dict(collect_metadata(used, "volumes")),
+    )
+    assigned = fill_emptiest(sessions.where("is_new"), "folder", "folder_bytes", loads, "archive_volume")
+    return sessions.where("NOT is_new").unionByName(assigned).select("folder", "folder_bytes", "is_new", "archive_volume")
+
+
+def monthly_use(disk: DataFrame) -> DataFrame:
+    """Per volume and month of last change: files, folders and bytes added, and the running total of bytes."""
+    folders = disk.groupBy("volume", F.trunc(F.col("modified_at").cast("date"), "month").alias("month_start"), "folder").agg(
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("added_bytes"),
+        F.sum(F.when(is_video("file_name"), F.col("size_bytes")).otherwise(0)).alias("video_bytes"),
+    )
+    months = folders.groupBy("volume", "month_start").agg(
+        F.sum("files").alias("files"),
+        F.count("*").alias("folders"),
+        F.sum("added_bytes").alias("added_bytes"),
+        F.sum("video_bytes").alias("video_bytes"),
+    )
+    return months.withColumn("total_bytes", F.sum("added_bytes").over(Window.partitionBy("volume").orderBy("month_start")))

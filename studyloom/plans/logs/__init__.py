@@ -1,0 +1 @@
+"""Repairs of and reports on the session, task and sensor logs."""

@@ -1,0 +1,76 @@
+"""The sensor log: path repair, one row per recording, and how much each device is used."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import local_time
+from studyloom.functions.paths import in_session_folder
+from studyloom.operators.joins import lookup
+from studyloom.sources.warehouse import Warehouse
+
+STARTS_WITH_SESSION = r"\A[0-9]+_[0-9-]+_"
+
+SKETCH_BITS = 15
+"""Distinct counts use 2 ** 15 registers, for a standard error of about 0.6%."""
+
+
+def restore_folders(sensors: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Put bare file names back in their session folder, in the recordings from `start` to before `end`.
+
+    Adds `changed`. Names that do not begin with a subject and a day are left alone.
+    """
+    during_fault = (F.col("file_start_time") >= local_time(start)) & (F.col("file_end_time") < local_time(end))
+    repaired = F.transform(
+        "sensor_file_path",
+        lambda path: F.when(~path.contains("/") & path.rlike(STARTS_WITH_SESSION), in_session_folder(path)).otherwise(path),
+    )
+    paths = F.when(during_fault, repaired).otherwise(F.col("sensor_file_path"))
+    return sensors.withColumns({"sensor_file_path": paths, "changed": ~F.equal_null(paths, "sensor_file_path")})
+
+
+def repair_paths(store: Warehouse, start: datetime, end: datetime) -> DataFrame:
+    """Rewrite the sensor log with `restore_folders`, and return it with `changed`."""
+    return store.replace("log_sensor_file", restore_folders(store.read("log_sensor_file"), start, end), audit=["changed"])
+
+
+def one_row_per_recording(sensors: DataFrame) -> DataFrame:
+    """The first sensor row of each list of files, with the number of `sensor_rows` that repeat the list.
+
+    A device's sensors all write to the same files, so counting sensor rows overstates what was recorded.
+    """
+    first = "struct(log_sensor_file_id, log_task_id, device_id, file_start_time, file_end_time)"
+    return (
+        sensors.where("size(sensor_file_path) > 0")
+        .groupBy("sensor_file_path")
+        .agg(F.expr(f"min_by({first}, log_sensor_file_id) AS first"), F.count("*").alias("sensor_rows"))
+        .select("first.*", "sensor_file_path", "sensor_rows")
+    )
+
+
+def device_use(sensors: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per device and quarter, and per device for 'all' time: sensor rows, and estimated subjects and files.
+
+    Only fixed-size sketches are shuffled, and those of the quarters are merged to give the overall figures.
+    """
+    owners = tasks.where("subject_id IS NOT NULL").select("log_task_id", "subject_id")
+    rows = lookup(sensors.where("file_start_time IS NOT NULL"), owners, ["log_task_id"], "inner").selectExpr(
+        "device_id",
+        "year(file_start_time) || '-Q' || quarter(file_start_time) AS quarter",
+        "subject_id",
+        "posexplode_outer(sensor_file_path) AS (place, path)",
+    )
+    quarters = rows.groupBy("device_id", "quarter").agg(
+        F.expr("count_if(place IS NULL OR place = 0) AS sensor_rows"),
+        F.hll_sketch_agg("subject_id", SKETCH_BITS).alias("subjects"),
+        F.hll_sketch_agg("path", SKETCH_BITS).alias("files"),
+    )
+    return (
+        quarters.withColumn("period", F.expr("explode(array(quarter, 'all'))"))
+        .groupBy("device_id", "period")
+        .agg(
+            F.sum("sensor_rows").alias("sensor_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("subjects", "files")),
+        )
+    )

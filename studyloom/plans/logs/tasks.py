@@ -1,0 +1,107 @@
+"""Repairs of the task log: sessions that were never logged, wrong subjects, and unrecorded files."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.paths import base_name
+from studyloom.operators.changes import as_rows_of, update_rows
+from studyloom.operators.joins import lookup
+from studyloom.operators.ordering import next_id, number_rows
+from studyloom.plans.ledger.storage import STUDY_STORAGE, Storage
+from studyloom.plans.tables.stored import StoredTable
+from studyloom.sources.warehouse import Warehouse
+
+TASK_START = "get(date_times, 0)"
+CLINIC_APPLICATION = "recorder"
+
+# The kinds of task that write result files, as named in their stimulus id; the first that is named counts.
+KINDS_WITH_RESULTS = ("DSC", "MOT")
+
+
+def sessions_for_orphans(tasks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each task without a session, beside a new session for its subject and day, numbered after the last."""
+    day = ["subject_id", "session_date"]
+    orphans = (
+        tasks.where("log_session_id IS NULL")
+        .selectExpr("log_task_id", "subject_id", f"CAST({TASK_START} AS date) AS session_date")
+        .dropna(subset=day)
+    )
+    new_sessions = number_rows(orphans.select(*day).distinct(), day, "log_session_id", next_id(sessions, "log_session_id"))
+    return lookup(orphans, new_sessions, day, "inner").select(
+        "log_task_id", "log_session_id", *day, F.lit(CLINIC_APPLICATION).alias("application_id")
+    )
+
+
+def backfill(store: Warehouse) -> DataFrame:
+    """Create the sessions that were never logged and attach their tasks; returns `sessions_for_orphans`.
+
+    Two tables change, one after the other. The plan is therefore stored first, as `backfilled_tasks`, and
+    each table notes the plan it has taken in. A run that finds only the sessions done finishes that plan.
+    """
+
+    def plan_id(table: str) -> str | None:
+        return store.version(table).properties.get("backfill")
+
+    sessions, tasks = store.read("log_session"), store.read("log_task")
+    if plan_id("log_session") == plan_id("log_task"):
+        note = {"backfill": uuid.uuid4().hex}
+        plan = store.replace("backfilled_tasks", sessions_for_orphans(tasks, sessions), properties=note)
+        store.append("log_session", as_rows_of(sessions, plan.drop("log_task_id").distinct(), None), properties=note)
+
+    plan = store.read("backfilled_tasks")
+    attached = update_rows(tasks, plan.select("log_task_id", "log_session_id"), "log_task_id")
+    store.replace("log_task", attached.drop("updated"), properties={"backfill": plan_id("backfilled_tasks")})
+    return plan
+
+
+def correct_subjects(store: Warehouse) -> DataFrame:
+    """Give each task the subject of its session, where that is known. Returns the tasks with `updated`."""
+    tasks = StoredTable(store, "log_task")
+    owners = store.read("log_session").where("subject_id IS NOT NULL").select("log_session_id", "subject_id")
+    logged = tasks.scan().selectExpr("log_task_id", "log_session_id", "subject_id AS logged_subject")
+    wrong = lookup(logged, owners, ["log_session_id"], "inner").where("NOT logged_subject <=> subject_id")
+    return tasks.update(wrong.select("log_task_id", "subject_id"))
+
+
+def with_found_files(tasks: DataFrame, disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """Fill in each task's notes file and pair of result files where these exist; adds `changed`.
+
+    The names follow from the task's subject, start and stimulus. Results count only as a complete pair.
+    """
+    kinds = " ".join(f"WHEN contains(stimulus_id, '{kind}') THEN '{kind}'" for kind in KINDS_WITH_RESULTS)
+    start = f"CAST({TASK_START} AS string)"
+    clock = rf"regexp_replace(substr({start}, 12, 8), '(..):(..):(..)', '$1h-$2m-$3s')"
+    named = tasks.selectExpr(
+        "log_task_id",
+        f"subject_id || '_' || left({start}, 10) AS folder",
+        "'-' || stimulus_id || '-notes.txt' AS notes",
+        f"'_' || {clock} || '_' || CASE {kinds} END AS run",
+    )
+    endings = "stack(3, 'notes', notes, 'results', run || '_results.csv', 'outcomes', run || '_outcomes.csv')"
+    expected = (
+        named.selectExpr("log_task_id", "folder", f"{endings} AS (role, ending)")
+        .selectExpr("log_task_id", "folder", "role", "folder || '/' || folder || ending AS path")
+        .withColumn("file_name", base_name("path"))
+    )
+    on_primary = disk.where(F.col("volume") == storage.primary).select("folder", "file_name")
+    found = (
+        lookup(expected, on_primary, ["folder", "file_name"], "inner")
+        .groupBy("log_task_id")
+        .agg(*(F.expr(f"max(path) FILTER (WHERE role = '{role}') AS _{role}") for role in ("notes", "results", "outcomes")))
+    )
+    notes = F.coalesce("_notes", "task_notes_file")
+    outputs = F.expr("IF(_results IS NULL OR _outcomes IS NULL, task_output_files, array(_results, _outcomes))")
+    changed = ~(F.equal_null(notes, "task_notes_file") & F.equal_null(outputs, "task_output_files"))
+    return (
+        tasks.join(found, "log_task_id", "left")
+        .withColumns({"task_notes_file": notes, "task_output_files": outputs, "changed": changed})
+        .select(*tasks.columns, "changed")
+    )
+
+
+def attach_files(store: Warehouse, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """Rewrite the task log `with_found_files`, and return it with `changed`."""
+    attached = with_found_files(store.read("log_task"), store.read("disk_files"), storage)
+    return store.replace("log_task", attached, audit=["changed"])

@@ -1,0 +1 @@
+"""Models learnt from ratings and questionnaires."""

@@ -1,0 +1,74 @@
+"""Telling controls, ataxia and parkinsonism apart from rating items, to flag diagnoses worth a second look."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.operators.joins import lookup
+from studyloom.plans.models.linear import HELD_OUT, LinearScore, load_scores, save_scores
+from studyloom.plans.research.cohorts import subject_diseases
+from studyloom.plans.views.forms import SUBJECT
+from studyloom.scales import ALL_ITEMS, HIGHEST_SCORE
+from studyloom.session import collect_metadata
+from studyloom.sources.catalog import FORM_KEY
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+GROUPS = ("ataxia", "control", "parkinsonian")
+MODEL = "diagnosis_group_model"
+FEATURES = (*ALL_ITEMS, *(f"{item}_rated" for item in ALL_ITEMS))
+
+
+def _features() -> Column:
+    """Each item's score, 0 if unknown, and then whether it is known, so that unknown is not taken for normal."""
+    items = f"array({', '.join(ALL_ITEMS)})"
+    scores, rated = (f"transform({items}, item -> IF(item <= {HIGHEST_SCORE}, {v}, 0D))" for v in ("item", "1D"))
+    return F.expr(f"concat({scores}, {rated})")
+
+
+def labelled_ratings(ratings: DataFrame, diseases: DataFrame) -> DataFrame:
+    """The ratings with any rated item, of subjects whose diseases fall in exactly one of the groups."""
+    groups = (
+        diseases.selectExpr(*SUBJECT, "explode(subgroups) AS subgroup")
+        .where(F.col("subgroup").isin(*GROUPS))
+        .groupBy(*SUBJECT)
+        .agg(F.min("subgroup").alias("actual_group"), F.max("subgroup").alias("last_group"))
+        .where("actual_group = last_group")
+    )
+    rated = ratings.where(f"least({', '.join(ALL_ITEMS)}) <= {HIGHEST_SCORE}")
+    return lookup(rated, groups, SUBJECT, "inner").selectExpr(*FORM_KEY, f"{HELD_OUT} AS held_out", "actual_group", *ALL_ITEMS)
+
+
+def fit_groups(training: DataFrame) -> list[LinearScore]:
+    """Fit a multinomial logistic regression. With fewer than two groups there is nothing to tell apart."""
+    seen = sorted(row[0] for row in collect_metadata(training.select("actual_group").distinct(), "groups"))
+    if len(seen) < 2:
+        return [LinearScore((seen or GROUPS)[0], 0.0, [0.0] * len(FEATURES))]
+    examples = training.select(
+        (F.array_position(F.lit(seen), F.col("actual_group")) - 1).alias("label"),
+        array_to_vector(_features()).alias("features"),
+    )
+    model = LogisticRegression(family="multinomial", regParam=0.1, maxIter=25, tol=1e-4).fit(examples)
+    return list(map(LinearScore.fitted, seen, model.interceptVector, model.coefficientMatrix.toArray()))
+
+
+def predict_groups(store: Warehouse, ratings: DataFrame) -> DataFrame:
+    """Add `predicted_group` to rows that have the rating items, by the stored model."""
+    ranked = [F.struct(score.of("_features").alias("score"), F.lit(score.outcome).alias("name")) for score in load_scores(store, MODEL)]
+    best = F.array_max(F.array(*ranked))["name"]
+    return ratings.withColumn("_features", _features()).withColumn("predicted_group", best).drop("_features")
+
+
+def train_group_model(store: Warehouse) -> DataFrame:
+    """Train and store the model, and return its prediction for every labelled rating.
+
+    `diagnosis_group_quality` gets the number of held-out ratings per actual and predicted group.
+    """
+    diseases = subject_diseases(*map(store.read, ("study_forms", "disease_categories", "data_dictionary")))
+    rows = materialize(labelled_ratings(store.read("rating_scales"), diseases))
+    save_scores(store, MODEL, fit_groups(rows.where("NOT held_out")), FEATURES)
+    predicted = store.replace("diagnosis_group_predictions", predict_groups(store, rows).drop(*ALL_ITEMS))
+    confusion = predicted.where("held_out").groupBy("actual_group", "predicted_group").agg(F.count("*").alias("ratings"))
+    store.replace("diagnosis_group_quality", confusion)
+    return predicted

@@ -1,0 +1,53 @@
+"""Linear models kept as plain tables, so that they can be read, versioned and applied without training."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from studyloom.session import collect_metadata
+from studyloom.sources.warehouse import Warehouse
+
+HELD_OUT = "right(subject_id, 1) IN ('0', '5')"
+"""A fifth of the subjects are kept from training, with all their visits, to measure a model honestly."""
+
+WEIGHT_DIGITS = 7
+"""Sums over partitions differ in their last digits from run to run; weights are stored without those."""
+
+
+def double_array(values: Sequence[float]) -> str:
+    """Numbers as a SQL array literal."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
+@dataclass(frozen=True)
+class LinearScore:
+    """The score of one outcome: `intercept` plus the features times their `weights`."""
+
+    outcome: str
+    intercept: float
+    weights: Sequence[float]
+
+    @classmethod
+    def fitted(cls, outcome: str, intercept: float, weights: Sequence[float]) -> "LinearScore":
+        """A score from the coefficients of a trained model."""
+        return cls(outcome, round(float(intercept), WEIGHT_DIGITS), [round(float(w), WEIGHT_DIGITS) for w in weights])
+
+    def of(self, features: str) -> Column:
+        """The score of an array column of features."""
+        products = f"zip_with({features}, {double_array(self.weights)}, (feature, weight) -> feature * weight)"
+        return F.expr(f"aggregate({products}, {float(self.intercept)!r}D, (total, product) -> total + product)")
+
+
+def save_scores(store: Warehouse, name: str, scores: Sequence[LinearScore], features: Sequence[str]) -> None:
+    """Store a model as a table with one row per outcome, naming the features for its readers."""
+    rows = [asdict(score) | {"features": list(features)} for score in scores]
+    store.replace(name, store.spark.createDataFrame(pa.Table.from_pylist(rows)))
+
+
+def load_scores(store: Warehouse, name: str) -> list[LinearScore]:
+    """Read a stored model."""
+    rows = collect_metadata(store.read(name).select("outcome", "intercept", "weights"), "outcomes")
+    return [LinearScore(*row) for row in sorted(rows)]

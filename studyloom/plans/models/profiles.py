@@ -1,0 +1,86 @@
+"""Motor profiles: clusters of ratings by their twelve SARA items."""
+
+import math
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.plans.models.linear import double_array
+from studyloom.plans.views.forms import of_real_subjects
+from studyloom.plans.views.ratings import was_performed
+from studyloom.scales import HIGHEST_SCORE, SARA
+from studyloom.session import collect_metadata
+from studyloom.sources.catalog import FORM_KEY
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+Point = Sequence[float]
+
+POINTS_PER_TASK = 250_000
+SEED = 1
+
+
+def complete_ratings(ratings: DataFrame, forms: DataFrame) -> DataFrame:
+    """The real subjects' SARA ratings in which every item was rated."""
+    all_rated = " AND ".join(f"{item} <= {HIGHEST_SCORE}" for item in SARA.items)
+    return of_real_subjects(ratings.where(was_performed(SARA)).where(all_rated).select(*FORM_KEY, *SARA.items), forms)
+
+
+def _squared_distance(point_sql: str) -> str:
+    return " + ".join(f"pow({item} - {point_sql}[{place}], 2)" for place, item in enumerate(SARA.items))
+
+
+def _distances(centres: Sequence[Point]) -> str:
+    return f"array({', '.join(_squared_distance(double_array(centre)) for centre in centres)})"
+
+
+def _nearest(centres: Sequence[Point]) -> Column:
+    return F.expr(f"array_min(transform({_distances(centres)}, (distance, place) -> struct(distance, place))).place")
+
+
+def _cluster_means(points: DataFrame, centres: Sequence[Point]) -> dict[int, Point]:
+    """The mean of the ratings nearest to each centre that has any. The sums are integers, hence exact."""
+    means = [F.expr(f"sum({item} * weight) / sum(weight)") for item in SARA.items]
+    return {place: mean for place, *mean in collect_metadata(points.groupBy(_nearest(centres)).agg(*means), "clusters")}
+
+
+def fit_profiles(ratings: DataFrame, profiles: int) -> list[tuple[Point, Point]]:
+    """The centre and the mean of each profile, from mildest to most severe.
+
+    k-means runs on the distinct points, weighted. They are laid out by their values alone, so the seeded
+    start does not depend on how the input was ordered or split. Should a cluster end up empty, the point
+    farthest from all centres founds a new one.
+    """
+    points = materialize(ratings.groupBy(*SARA.items).agg(F.count("*").alias("weight")))
+    distinct = points.count()
+    if not distinct:
+        return []
+    laid_out = points.repartition(math.ceil(distinct / POINTS_PER_TASK), *SARA.items).sortWithinPartitions(*SARA.items)
+    examples = laid_out.select("weight", array_to_vector(F.array(*SARA.items)).alias("features"))
+    centres = KMeans(k=profiles, seed=SEED, weightCol="weight", tol=0.01).fit(examples).clusterCenters()
+    while len(means := _cluster_means(points, centres)) < min(profiles, distinct):
+        farthest = f"max(struct(array_min({_distances(centres)}), array({', '.join(SARA.items)}) AS point)).point"
+        centres.append(points.selectExpr(farthest).first()[0])
+    return sorted(((centres[place], mean) for place, mean in means.items()), key=lambda pair: (sum(pair[1]), pair[1]))
+
+
+def cluster_ratings(store: Warehouse, profiles: int = 4) -> DataFrame:
+    """Each complete rating with its `profile` and its squared distance to that profile's mean.
+
+    The means are stored in `motor_profiles`.
+    """
+    ratings = complete_ratings(store.read("rating_scales"), store.read("study_forms"))
+    fitted = fit_profiles(ratings, profiles)
+    columns = pa.schema({"profile": pa.int32()} | dict.fromkeys(SARA.items, pa.float64()))
+    rows = [dict(zip(columns.names, (number, *mean))) for number, (_, mean) in enumerate(fitted, start=1)]
+    store.replace("motor_profiles", store.spark.createDataFrame(pa.Table.from_pylist(rows, columns)))
+    if not fitted:
+        return ratings.selectExpr(*FORM_KEY, "0 AS profile", "0D AS squared_distance")
+    centres, means = zip(*fitted)
+    return ratings.withColumn("profile", _nearest(centres) + 1).selectExpr(
+        *FORM_KEY, "profile", f"element_at({_distances(means)}, profile) AS squared_distance"
+    )

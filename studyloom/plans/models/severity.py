@@ -1,0 +1,79 @@
+"""Estimating the clinician's ataxia score from the patient's own answers, for visits without a rating."""
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.plans.models.linear import HELD_OUT, LinearScore, load_scores, save_scores
+from studyloom.plans.surveys.projects import HALF_STEP
+from studyloom.plans.views.forms import of_real_subjects
+from studyloom.sources.catalog import FORM_KEY
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+QUESTIONS = 70
+HIGHEST_ANSWER = 4
+MODEL = "severity_model"
+FEATURES = (*(f"answer_{number}" for number in range(1, QUESTIONS + 1)), "nothing_answered")
+
+PRIOR_ROWS = 100
+"""The ridge penalty weighs as much as this many rows: it steadies a small study and fades in a large one."""
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """An unknown answer is taken to be like the patient's others, as is usual in scoring such a form."""
+    points = f"""transform(answers, answer -> CASE WHEN answer = {HALF_STEP.new} THEN {HALF_STEP.old}D
+        WHEN answer BETWEEN 0 AND {HIGHEST_ANSWER} THEN answer END)"""
+    mean = "try_divide(aggregate(_points, 0D, (total, p) -> total + coalesce(p, 0)), size(array_compact(_points)))"
+    filled = f"transform(sequence(0, {QUESTIONS - 1}), place -> coalesce(get(_points, place), _mean, 0D))"
+    return (
+        rows.withColumn("_points", F.expr(points))
+        .withColumn("_mean", F.expr(mean))
+        .withColumn("_features", F.expr(f"array_append({filled}, IF(_mean IS NULL, 1D, 0D))"))
+        .drop("_points", "_mean")
+    )
+
+
+def self_reports(forms: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The real subjects' answered self-reports, with the `sara_total` of the same event if it was rated."""
+    answered = forms.where("prom.answers IS NOT NULL").selectExpr(*FORM_KEY, f"{HELD_OUT} AS held_out", "prom.answers")
+    return of_real_subjects(answered, forms).join(ratings.select(*FORM_KEY, "sara_total"), list(FORM_KEY), "left")
+
+
+def fit_severity(training: DataFrame) -> LinearScore:
+    """Fit a ridge regression in one pass. Without any spread in the totals, their mean is the best guess."""
+    count, mean, spread = training.agg(F.count("*"), F.avg("sara_total"), F.stddev_pop("sara_total")).first()
+    if not spread:
+        return LinearScore.fitted("sara_total", mean or 0, [0] * len(FEATURES))
+    examples = _with_features(training).select("sara_total", array_to_vector(F.col("_features")).alias("features"))
+    model = LinearRegression(labelCol="sara_total", solver="normal", regParam=spread * PRIOR_ROWS / count).fit(examples)
+    return LinearScore.fitted("sara_total", model.intercept, model.coefficients)
+
+
+def predict_severity(store: Warehouse, reports: DataFrame) -> DataFrame:
+    """Add `predicted_sara_total` to rows that have `answers`, by the stored model."""
+    (score,) = load_scores(store, MODEL)
+    return _with_features(reports).withColumn("predicted_sara_total", score.of("_features")).drop("_features")
+
+
+def train_severity_model(store: Warehouse) -> DataFrame:
+    """Train and store the model, and return its estimate for every self-report.
+
+    `severity_quality` gets the root mean squared error on the training and on the held-out subjects, beside
+    the spread of their totals, which is the error of the best constant guess.
+    """
+    rows = materialize(self_reports(store.read("study_forms"), store.read("rating_scales")))
+    save_scores(store, MODEL, [fit_severity(rows.where("NOT held_out AND sara_total IS NOT NULL"))], FEATURES)
+    predicted = store.replace("severity_predictions", predict_severity(store, rows).drop("answers"))
+    quality = (
+        predicted.where("sara_total IS NOT NULL")
+        .groupBy("held_out")
+        .agg(
+            F.count("*").alias("reports"),
+            F.expr("sqrt(avg(pow(predicted_sara_total - sara_total, 2))) AS error"),
+            F.stddev_pop("sara_total").alias("spread"),
+        )
+    )
+    store.replace("severity_quality", quality)
+    return predicted

@@ -1,0 +1 @@
+"""Research tables: the wide clinical table, cohorts, rating quality and score norms."""

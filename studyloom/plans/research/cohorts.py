@@ -1,0 +1,105 @@
+"""Cohorts: the real subjects whose latest diagnosis falls under chosen disease categories."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.operators.joins import lookup
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.clinical import LATEST_DATED, OTHER_DIAGNOSES, diagnoses
+from studyloom.plans.views.forms import IS_REAL_BASELINE, SUBJECT
+from studyloom.sources.catalog import FORM_KEY
+
+RULES = ("and", "or")
+
+
+@dataclass(frozen=True)
+class Cohort:
+    """A choice of diseases, by short name or, without any, by tags.
+
+    A disease must have all ('and') or any ('or') of the wanted subgroups, and likewise of the phenotypes. An
+    empty list sets no condition, but a cohort that wants nothing at all is empty.
+    """
+
+    name: str
+    subgroups: Sequence[str] = ()
+    subgroup_rule: str = "and"
+    phenotypes: Sequence[str] = ()
+    phenotype_rule: str = "and"
+    short_names: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        for rule in (self.subgroup_rule, self.phenotype_rule):
+            if rule not in RULES:
+                raise ValueError(f"cohort {self.name}: a rule must be one of {RULES}, not {rule!r}")
+
+    def includes_disease(self) -> Column:
+        """Whether a row of the disease categories belongs to the cohort."""
+        if self.short_names:
+            return F.col("short_name").isin(*self.short_names)
+        return (
+            F.lit(bool(self.subgroups or self.phenotypes))
+            & _has_tags("subgroups", self.subgroups, self.subgroup_rule)
+            & _has_tags("phenotypes", self.phenotypes, self.phenotype_rule)
+        )
+
+
+def _has_tags(column: str, wanted: Sequence[str], rule: str) -> Column:
+    if not wanted:
+        return F.lit(True)
+    return F.array_size(F.array_intersect(column, F.lit(list(wanted)))) >= (len(set(wanted)) if rule == "and" else 1)
+
+
+def parse_cohorts(configuration: str) -> list[Cohort]:
+    """Read cohorts from a JSON list of objects with the fields of `Cohort`."""
+    return [Cohort(**fields) for fields in json.loads(configuration)]
+
+
+def standard_cohorts() -> list[Cohort]:
+    """The two cohorts that the study compares, from `cohorts.json` beside this module."""
+    return parse_cohorts(resources.files(__package__).joinpath("cohorts.json").read_text())
+
+
+def subject_diseases(forms: DataFrame, categories: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per real subject and categorized disease on their latest clinical form, with its category."""
+    labels = Labels(dictionary, ["primary_diagnosis"])
+    fields = ", ".join(f"clinical.{field}" for field in ("primary_diagnosis", *OTHER_DIAGNOSES.values()))
+    rows = forms.selectExpr(
+        *FORM_KEY,
+        f"{IS_REAL_BASELINE} AS is_real",
+        "clinical IS NOT NULL AS is_clinical",
+        "clinical.date_enrolled",
+        f"struct({fields}) AS diagnosis",
+    )
+    latest = rows.groupBy(*SUBJECT).agg(
+        F.expr("any(is_real) AS is_real"),
+        F.expr(f"max_by(diagnosis, {LATEST_DATED}) FILTER (WHERE is_clinical) AS diagnosis"),
+    )
+    return (
+        latest.where("is_real")
+        .select(*SUBJECT, "diagnosis.*")
+        .select(*SUBJECT, F.explode(F.array_distinct(diagnoses(labels))).alias("disease"))
+        .join(categories, "disease")
+    )
+
+
+def subject_subgroups(diseases: DataFrame) -> DataFrame:
+    """One row per subject of `subject_diseases` and `subgroup` that any of their diseases is in."""
+    return diseases.selectExpr(*SUBJECT, "explode(subgroups) AS subgroup").where("subgroup IS NOT NULL").distinct()
+
+
+def cohort_members(diseases: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
+    """One row per cohort, subject and disease that puts them in it. All cohorts are found in one pass."""
+    names = F.array(*(F.when(cohort.includes_disease(), cohort.name) for cohort in cohorts)).cast("array<string>")
+    return diseases.select(F.explode(F.array_compact(names)).alias("cohort"), *SUBJECT, "disease", "short_name")
+
+
+def member_sessions(members: DataFrame, sessions: DataFrame, application: str) -> DataFrame:
+    """The members' sessions that were recorded by one application, with their diseases' short names."""
+    named = members.groupBy(*SUBJECT).agg(F.sort_array(F.collect_set("short_name")).alias("short_names"))
+    recorded = sessions.where(F.col("application_id") == application)
+    return lookup(recorded, named, SUBJECT, "inner").select("log_session_id", *SUBJECT, "session_date", "short_names")

@@ -1,0 +1,77 @@
+"""What analysts take from a cohort: its progression, its recordings, and norms for the questionnaires."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import is_recent
+from studyloom.functions.forms import COMPLETE
+from studyloom.operators.joins import lookup, with_match
+from studyloom.operators.nearest import Timeline, nearest_rows
+from studyloom.plans.logs.tasks import TASK_START
+from studyloom.plans.views.forms import EVENT, SUBJECT, of_real_subjects
+from studyloom.plans.views.ratings import was_performed
+from studyloom.scales import SARA
+from studyloom.sources.catalog import FORM_KEY, QUESTIONNAIRES
+
+DAYS_PER_YEAR = 365.25
+
+
+def progression_by_subgroup(ratings: DataFrame, subgroups: DataFrame) -> DataFrame:
+    """Per subgroup, the mean of its subjects' least-squares slopes of the SARA total, in points a year.
+
+    Every subject weighs the same, and needs ratings on at least two days.
+    """
+    slopes = (
+        ratings.where(was_performed(SARA))
+        .where("visit_date IS NOT NULL AND sara_total IS NOT NULL")
+        .groupBy(*SUBJECT)
+        .agg(
+            F.count("*").alias("ratings"),
+            F.expr("min(visit_date) < max(visit_date) AS has_slope"),
+            F.expr(f"regr_slope(sara_total, unix_date(visit_date)) * {DAYS_PER_YEAR}D AS slope"),
+        )
+        .where("has_slope")
+    )
+    return (
+        slopes.join(subgroups, SUBJECT)
+        .groupBy("subgroup")
+        .agg(F.count("*").alias("subject_count"), F.sum("ratings").alias("rating_count"), F.avg("slope").alias("mean_slope"))
+    )
+
+
+def member_recordings(
+    members: DataFrame, tasks: DataFrame, sensors: DataFrame, ledger: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """The files of the members' completed tasks, with their latest archive copy and a recent SARA total."""
+    completed = tasks.where(f"task_id IS NOT NULL AND {TASK_START} IS NOT NULL").selectExpr(
+        "log_task_id", *SUBJECT, "task_id", f"CAST({TASK_START} AS date) AS task_date"
+    )
+    rated = ratings.where("sara_total IS NOT NULL").select(*FORM_KEY, "visit_date", "sara_total")
+    nearest = nearest_rows(completed, "subject_id", "task_date", {"rating": Timeline(rated, "visit_date", EVENT)})
+    recent_total = F.when(is_recent(F.datediff("task_date", "rating.visit_date")), F.col("rating.sara_total"))
+    days = with_match(nearest.select(*SUBJECT, "task_date", recent_total.alias("sara_total")), members, SUBJECT)
+
+    paths = sensors.selectExpr("log_task_id", "explode(sensor_file_path) AS file_path").dropna().distinct()
+    files = lookup(paths, lookup(completed, days, [*SUBJECT, "task_date"], "inner"), ["log_task_id"], "inner")
+    archived = (
+        ledger.where("src_dirname IS NOT NULL AND is_finished AND NOT is_deleted")
+        .groupBy(F.col("fname").alias("file_path"))
+        .agg(F.max_by("dest_dirname", "operation_id").alias("archive_dirname"))
+    )
+    return lookup(files, archived, ["file_path"]).select(
+        "log_task_id", "file_path", *SUBJECT, "task_id", "task_date", "archive_dirname", "sara_total"
+    )
+
+
+def score_norms(forms: DataFrame, subjects: DataFrame, band_years: int = 10) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of real subjects' completed totals, per form and age band."""
+    each_form = ", ".join(f"'{form}', {form}.complete, year({form}.end_time), {form}.total" for form in QUESTIONNAIRES)
+    totals = forms.selectExpr(*SUBJECT, f"stack({len(QUESTIONNAIRES)}, {each_form}) AS (form, complete, year, total)")
+    usable = totals.where(f"complete = {COMPLETE} AND year IS NOT NULL AND total IS NOT NULL")
+    births = of_real_subjects(subjects.selectExpr(*SUBJECT, "year(date_of_birth_subject) AS birth_year"), forms)
+    return (
+        lookup(usable, births, SUBJECT, "inner")
+        .groupBy("form", F.expr(f"year - birth_year - pmod(year - birth_year, {band_years}) AS age_band"))
+        .agg(F.count("*").alias("responses"), F.expr("percentile_approx(total, array(0.1, 0.5, 0.9)) AS cuts"))
+        .selectExpr("form", "age_band", "responses", "cuts[0] AS p10", "cuts[1] AS p50", "cuts[2] AS p90")
+    )

@@ -1,0 +1,67 @@
+"""How far the clinician ratings can be trusted."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.operators.joins import lookup
+from studyloom.plans.views.forms import SUBJECT, of_real_subjects
+from studyloom.scales import ALL_ITEMS, HIGHEST_SCORE, SCALES
+from studyloom.sources.catalog import FORM_KEY
+
+TOTAL_TOLERANCE = 0.001
+
+
+def wrong_totals(ratings: DataFrame) -> DataFrame:
+    """The performed scales whose entered total is absent or is not the sum of the rated items."""
+    totals = []
+    for scale in SCALES:
+        if scale.has_total:
+            points = " + ".join(f"IF({item} <= {HIGHEST_SCORE}, {item}, 0)" for item in scale.items)
+            rated = " + ".join(f"IF({item} <= {HIGHEST_SCORE}, 1, 0)" for item in scale.items)
+            performed = f"array_contains(assessments_performed, {scale.code})"
+            totals.append(f"'{scale.name}', {scale.name}_total, ({points}) / {scale.divisor}, {rated}, {performed}")
+    columns = "scale, entered_total, computed_total, rated_items, performed"
+    return (
+        ratings.selectExpr(*FORM_KEY, f"stack({len(totals)}, {', '.join(totals)}) AS ({columns})")
+        .where(f"performed AND (entered_total IS NULL OR abs(entered_total - computed_total) > {TOTAL_TOLERANCE})")
+        .drop("performed")
+    )
+
+
+def item_agreement(ratings: DataFrame, forms: DataFrame) -> DataFrame:
+    """Per item, how well any two ratings of one real subject on one day agree.
+
+    The pairs are counted, not formed. With a day's ratings tallied by score, the n ratings of one score make
+    n(n-1)/2 equal pairs, and their distance to all lower ones follows from the count and sum of those.
+    """
+    day = [*SUBJECT, "visit_date"]
+    dated = ratings.where("visit_date IS NOT NULL")
+    rated_twice = of_real_subjects(dated.groupBy(*day).count().where("count > 1"), forms)
+    scores = dated.selectExpr(*day, f"array({', '.join(ALL_ITEMS)}) AS scores")
+    tallies = (
+        lookup(scores, rated_twice, day, "inner")
+        .selectExpr(*day, "posexplode(scores) AS (place, score)")
+        .where(f"score <= {HIGHEST_SCORE}")
+        .groupBy(*day, "place", "score")
+        .agg(F.count("*").alias("n"))
+    )
+    up_to_here = f"OVER (PARTITION BY {', '.join(day)}, place ORDER BY score)"
+    pairs = tallies.selectExpr(
+        "place",
+        "n * (n - 1) DIV 2 AS equal",
+        f"n * (sum(n) {up_to_here} - n) AS unequal",
+        f"CAST(n AS double) * (score * sum(n) {up_to_here} - sum(n * score) {up_to_here}) AS distance",
+    )
+    names = ", ".join(f"'{item}'" for item in ALL_ITEMS)
+    divisors = ", ".join(str(scale.divisor) for scale in SCALES for _ in scale.items)
+    return (
+        pairs.groupBy("place")
+        .agg(F.expr("sum(equal + unequal) AS pairs"), F.expr("sum(equal) AS equal_pairs"), F.expr("sum(distance) AS distance"))
+        .where("pairs > 0")
+        .selectExpr(
+            f"array({names})[place] AS item",
+            "pairs",
+            "equal_pairs",
+            f"distance / pairs / array({divisors})[place] AS mean_abs_difference",
+        )
+    )

@@ -1,0 +1,167 @@
+"""The wide research table: one row per patient and session day, with the nearest of each assessment."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import rounded_years, whole_days_apart
+from studyloom.operators.constraints import require_key
+from studyloom.operators.joins import union_all
+from studyloom.operators.nearest import Timeline, nearest_rows
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.clinical import LATEST_DATED, OTHER_DIAGNOSES
+from studyloom.plans.views.forms import EVENT, IS_REAL_BASELINE, SUBJECT, form_rows
+from studyloom.plans.views.publish import view_labels
+from studyloom.session import run_together
+from studyloom.sources.catalog import FORM_KEY, QUESTIONNAIRES
+from studyloom.sources.warehouse import Warehouse
+
+WIDE_KEY = ("patient_id", "session_date")
+RATINGS = "rating_scales"
+
+
+@dataclass(frozen=True)
+class Assessment:
+    """What the wide table takes from a form: `<name>_gap_days`, and `values` as (field, column, type).
+
+    The form is matched by the first of its `times` that any of the patient's rows has.
+    """
+
+    name: str
+    form: str
+    values: Sequence[tuple[str, str, str]]
+    times: Sequence[str] = ("end_time",)
+
+
+def questionnaire(form: str) -> Assessment:
+    """The total and the answers of a self-report form."""
+    return Assessment(form, form, [("total", f"{form}_total", "double"), ("answers", f"{form}_answers", "array<smallint>")])
+
+
+SCALE_TOTALS = Assessment(
+    "scales",
+    RATINGS,
+    [(total, total, "double") for total in ("bars_total", "sara_total", "updrs_total")],
+    times=("visit_date", "end_time"),
+)
+ASSESSMENTS = (SCALE_TOTALS, *map(questionnaire, QUESTIONNAIRES))
+
+
+def wide_rows(
+    sessions: DataFrame,
+    subjects: DataFrame,
+    forms: DataFrame,
+    ratings: DataFrame,
+    labels: Labels,
+    assessments: Sequence[Assessment] = ASSESSMENTS,
+) -> DataFrame:
+    """Each real patient's session days with demographics, diagnosis and the nearest of each assessment.
+
+    A patient without a demographic form gets the key columns only; any other without a clinical form is left
+    out. `missing_forms` tells which.
+    """
+    first_diagnosis = labels.of("primary_diagnosis", F.get("primary_diagnosis", 0), OTHER_DIAGNOSES).alias("diagnosis")
+    clinical = form_rows(forms, "clinical").select(*FORM_KEY, "end_time", "year_primary_diagnosis", first_diagnosis)
+    timelines = {"clinical": Timeline(clinical, "end_time", EVENT)}
+    born, session_date = F.col("date_of_birth_subject"), F.col("session_date")
+    columns = [
+        rounded_years(born, session_date).alias("age_at_session"),
+        labels.of("gender_current", "demographic.gender_current").alias("gender"),
+        *(labels.of(field, f"demographic.{field}").alias(field) for field in ("primary_language", "first_language")),
+        rounded_years(born, F.col("clinical.year_primary_diagnosis")).alias("age_at_diagnosis"),
+        "clinical.diagnosis",
+        "latest_diagnosis",
+    ]
+    for assessment in assessments:
+        rows = ratings if assessment.form == RATINGS else form_rows(forms, assessment.form)
+        values = [f"CAST({field} AS {kind}) AS {column}" for field, column, kind in assessment.values]
+        choices = [f"{assessment.name}_by_{time}" for time in assessment.times]
+        for choice, time in zip(choices, assessment.times):
+            dated = rows.selectExpr(*FORM_KEY, f"CAST({time} AS timestamp_ntz) AS taken", *values)
+            timelines[choice] = Timeline(dated, "taken", EVENT)
+        match = f"coalesce({', '.join(choices)})"
+        columns.append(whole_days_apart(session_date, F.expr(f"{match}.taken")).alias(f"{assessment.name}_gap_days"))
+        columns += [F.expr(f"{match}.{column} AS {column}") for _, column, _ in assessment.values]
+
+    return (
+        nearest_rows(sessions, "subject_id", "session_date", timelines)
+        .join(_patients(forms, first_diagnosis), SUBJECT)
+        .join(subjects.select(*SUBJECT, "date_of_birth_subject"), SUBJECT, "left")
+        .withColumns(
+            {
+                name: F.expr(f"IF(has_demographic, {name}, NULL)")
+                for name in (*timelines, "date_of_birth_subject", "latest_diagnosis")
+            }
+        )
+        .select(F.col("subject_id").alias("patient_id"), "session_date", *columns)
+    )
+
+
+def _patients(forms: DataFrame, first_diagnosis: Column) -> DataFrame:
+    """The patients of the wide table with their demographics at the first visit and their latest diagnosis."""
+    described = "struct(demographic.gender_current, demographic.primary_language, demographic.first_language)"
+    at_first_visit = f"startswith({EVENT}, 'enrollment_') OR startswith({EVENT}, 'v1_')"
+    rows = forms.selectExpr(
+        *FORM_KEY,
+        f"{IS_REAL_BASELINE} AS is_real",
+        f"IF(demographic IS NULL, NULL, {described}) AS demographic",
+        "clinical IS NOT NULL AS is_clinical",
+        *(f"clinical.{field}" for field in ("date_enrolled", "primary_diagnosis", *OTHER_DIAGNOSES.values())),
+    ).select("*", first_diagnosis)
+    facts = (
+        "any(is_real) AS is_real",
+        "any(is_clinical) AS has_clinical",
+        "count(demographic) > 0 AS has_demographic",
+        f"""IF(count(demographic) = 1, max(demographic),
+            min_by(demographic, {EVENT}) FILTER (WHERE demographic IS NOT NULL AND ({at_first_visit}))
+        ) AS demographic""",
+        f"max_by(diagnosis, {LATEST_DATED}) FILTER (WHERE is_clinical) AS latest_diagnosis",
+    )
+    return rows.groupBy(*SUBJECT).agg(*map(F.expr, facts)).where("is_real AND (has_clinical OR NOT has_demographic)")
+
+
+def missing_forms(
+    sessions: DataFrame, forms: DataFrame, ratings: DataFrame, assessments: Sequence[Assessment] = ASSESSMENTS
+) -> DataFrame:
+    """The forms of which a real patient with sessions has no row at all, and the number of those sessions.
+
+    Without a demographic form, or else a clinical one, the wide table looks no further, so only that is listed.
+    """
+    assessed = [assessment.form for assessment in assessments]
+    stored = ["demographic", "clinical", *(form for form in assessed if form != RATINGS)]
+    signs = union_all(
+        [
+            forms.selectExpr(*SUBJECT, f"{IS_REAL_BASELINE} AS is_real", *(f"{f} IS NOT NULL AS {f}" for f in stored)),
+            ratings.selectExpr(*SUBJECT, f"true AS {RATINGS}"),
+            sessions.selectExpr(*SUBJECT, "true AS is_session"),
+        ]
+    )
+    patients = signs.groupBy(*SUBJECT).agg(
+        F.count("is_session").alias("sessions"),
+        *(F.expr(f"any({sign}) IS TRUE AS {sign}") for sign in ("is_real", RATINGS, *stored)),
+    )
+    absent = ", ".join(f"IF({form}, NULL, '{form}')" for form in assessed)
+    lacking = f"""CASE WHEN NOT demographic THEN array('demographic') WHEN NOT clinical THEN array('clinical')
+        ELSE array_compact(CAST(array({absent}) AS array<string>)) END"""
+    return patients.where("is_real AND sessions > 0").selectExpr(
+        "subject_id AS patient_id", f"explode({lacking}) AS form", "sessions"
+    )
+
+
+def build_wide_table(
+    store: Warehouse, target: str = "clinical_wide", assessments: Sequence[Assessment] = ASSESSMENTS
+) -> DataFrame:
+    """Replace the wide table and return it. Patients who lack a form are listed in `<target>_missing_forms`."""
+    sessions, subjects, forms, ratings = map(store.read, ("log_session", "subjects", "study_forms", RATINGS))
+
+    def build() -> DataFrame:
+        rows = wide_rows(sessions, subjects, forms, ratings, view_labels(store.read("data_dictionary")), assessments)
+        return store.replace(target, rows, check=partial(require_key, key=WIDE_KEY))
+
+    def report() -> None:
+        store.replace(f"{target}_missing_forms", missing_forms(sessions, forms, ratings, assessments))
+
+    return run_together(store.spark, build, report)[0]

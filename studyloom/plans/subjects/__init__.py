@@ -1,0 +1 @@
+"""Subject records: loading, renames and duplicates."""

@@ -1,0 +1,55 @@
+"""Rows of the subject report, read as rows of the subject table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import answer, answer_sql
+from studyloom.functions.dates import parse_day
+from studyloom.functions.forms import COMPLETE
+from studyloom.functions.text import all_present
+from studyloom.plans.dictionary.schemas import SUBJECT_FORM
+from studyloom.plans.surveys.responses import usable_rows
+from studyloom.sources.catalog import IDENTITY
+
+SUBJECT_COLUMNS = (
+    "subject_id",
+    "redcap_event_name",
+    "first_name_birth",
+    "middle_name_birth",
+    "last_name_birth",
+    "date_of_birth_subject",
+    "country_of_birth",
+    "gender_at_birth",
+    "birthplace",
+    "old_subject_id",
+)
+
+# The table's columns that the report calls by another name.
+REPORT_NAMES = {"subject_id": "record_id", "date_of_birth_subject": "date_of_birth", "old_subject_id": "old_record_id"}
+
+
+def subject_rows(export: DataFrame) -> DataFrame:
+    """Every usable row of the subject report, old or new, in any project.
+
+    Beside the table's columns it has `row_id`, `project`, `completed` (signed off and given an end time) and
+    `report_columns`, the keys of its payload.
+    """
+    answers = {name: answer(REPORT_NAMES.get(name, name)) for name in SUBJECT_COLUMNS}
+    values = answers | {
+        "subject_id": F.col("record_id"),
+        "redcap_event_name": F.col("redcap_event_name"),
+        "date_of_birth_subject": parse_day(answers["date_of_birth_subject"]),
+    }
+    completed = f"answers['subject_complete'] <=> '{COMPLETE}' AND {answer_sql('end_time_subject')} IS NOT NULL"
+    return usable_rows(export.where(F.col("report") == SUBJECT_FORM)).select(
+        "row_id",
+        "project",
+        *(value.alias(name) for name, value in values.items()),
+        F.expr(completed).alias("completed"),
+        F.map_keys("answers").alias("report_columns"),
+    )
+
+
+def subject_entries(export: DataFrame) -> DataFrame:
+    """The subject rows that say who the subject is: both names and a real day of birth."""
+    return subject_rows(export).where(all_present(IDENTITY))

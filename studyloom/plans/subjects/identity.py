@@ -1,0 +1,51 @@
+"""Which record ids belong to one person: chains of renames, and repeated sign-ups."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import answer_sql
+from studyloom.operators.graphs import connected_groups, follow_chains
+from studyloom.operators.joins import lookup, with_match
+from studyloom.plans.subjects.entries import subject_entries
+from studyloom.plans.surveys.responses import usable_rows
+from studyloom.sources.scratch import materialize
+
+
+def id_lineage(entries: DataFrame) -> DataFrame:
+    """For every former id, the id in use now and the number of renames; neither if they run in a circle."""
+    successors = (
+        entries.where("old_subject_id <> subject_id")
+        .groupBy(F.col("old_subject_id").alias("node"))
+        .agg(F.max_by("subject_id", "row_id").alias("target"))
+    )
+    return follow_chains(successors).selectExpr(
+        "node AS old_id", "target AS current_id", "CAST(steps AS int) AS renames", "target IS NULL AS circular"
+    )
+
+
+def same_person_groups(export: DataFrame) -> DataFrame:
+    """Each record with the least id and the size of its group: records linked by identity or e-mail address.
+
+    Names and addresses are compared in lower case without outer spaces. Records that share a trait are each
+    linked to the least of them, which connects them as well as all their pairs would.
+    """
+    identities = subject_entries(export).selectExpr(
+        "subject_id AS node",
+        "true AS is_identity",
+        """to_json(array(lower(trim(first_name_birth)), lower(trim(last_name_birth)),
+            CAST(date_of_birth_subject AS string))) AS trait""",
+    )
+    addresses = usable_rows(export.where("report = 'contact'")).selectExpr(
+        "record_id AS node", "false AS is_identity", f"lower(trim({answer_sql('contact_email')})) AS trait"
+    )
+    traits = materialize(identities.union(addresses.where("trait <> ''")).distinct())
+    records = traits.where("is_identity").select("node").distinct()
+
+    held = with_match(traits, records, ["node"])
+    least_holders = held.groupBy("is_identity", "trait").agg(F.min("node").alias("target"), F.count("*").alias("holders"))
+    links = lookup(held, least_holders.where("holders > 1"), ["is_identity", "trait"], "inner")
+    members = connected_groups(links)
+
+    sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
+    grouped = records.join(members, "node", "left").selectExpr("node AS record_id", "coalesce(root, node) AS group_id")
+    return lookup(grouped, sizes, ["group_id"]).selectExpr("record_id", "group_id", "coalesce(others, 0) + 1 AS group_size")

@@ -1,0 +1,115 @@
+"""Bringing the subject table up to date with the subject report."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.text import all_present, without_suffix
+from studyloom.operators.changes import update_rows, upsert
+from studyloom.operators.constraints import broken_keys
+from studyloom.operators.diff import changed_rows
+from studyloom.operators.joins import lookup, with_match
+from studyloom.operators.pick import last_per_key
+from studyloom.plans.subjects.entries import REPORT_NAMES, SUBJECT_COLUMNS, subject_entries, subject_rows
+from studyloom.session import run_together
+from studyloom.sources.catalog import IDENTITY, SUBJECTS, empty_table
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Target:
+    """A subject table and the projects that feed it (None for all)."""
+
+    table: str
+    projects: Sequence[str] | None = None
+
+
+TARGETS = (Target("subjects"), Target("satellite_subjects", ["satellite"]))
+
+
+def incoming_subjects(entries: DataFrame) -> DataFrame:
+    """The newest entry of each record, if it is completed and the record has not been renamed since."""
+    newest = last_per_key(entries.select("row_id", "completed", *SUBJECT_COLUMNS), ["subject_id"], "row_id")
+    retired = entries.groupBy(F.col("old_subject_id").alias("subject_id")).agg(F.max("row_id").alias("retired_at"))
+    return (
+        newest.join(retired, "subject_id", "left")
+        .where("completed AND (retired_at IS NULL OR retired_at <= row_id)")
+        .select("row_id", *SUBJECT_COLUMNS)
+    )
+
+
+def rename_subjects(subjects: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Give stored subjects the new id of an incoming row that has their identity and names their id as old.
+
+    A rename that was carried over before, or whose new id is taken, is passed over. No row is added.
+    """
+    stored = subjects.selectExpr("subject_id AS old_subject_id", "old_subject_id AS recorded_old_id", *IDENTITY)
+    proposed = incoming.select("row_id", "subject_id", "old_subject_id", *IDENTITY)
+    valid = (
+        lookup(proposed, stored, ["old_subject_id", *IDENTITY], "inner")
+        .where("NOT old_subject_id <=> recorded_old_id")
+        .join(subjects, "subject_id", "left_anti")
+    )
+    renames = valid.groupBy("old_subject_id").agg(F.max_by("subject_id", "row_id").alias("subject_id"))
+    renames = renames.withColumn("present_id", F.col("old_subject_id"))
+    return update_rows(subjects, renames, "subject_id", match="present_id").drop("updated")
+
+
+def merge_subjects(subjects: DataFrame, entries: DataFrame) -> DataFrame:
+    """The subject table after a load. Renaming comes first, or a renamed subject would be inserted again."""
+    incoming = incoming_subjects(entries)
+    return upsert(rename_subjects(subjects, incoming), incoming.drop("old_subject_id"), ["subject_id"], "row_id")
+
+
+def shared_identities(subjects: DataFrame) -> DataFrame:
+    """The subjects whose names and day of birth are also those of another id."""
+    return with_match(subjects.select("subject_id", *IDENTITY), broken_keys(subjects, IDENTITY, primary=False), IDENTITY)
+
+
+def load_subjects(store: Warehouse, targets: Sequence[Target] = TARGETS) -> dict[str, DataFrame]:
+    """Load the subject report into each target table, creating it if need be; returns the tables by name.
+
+    Rows without names or a real day of birth go to `subject_quarantine`. An identity that ends up under
+    several ids is kept, and listed in `<table>_shared_identities` for a person to settle.
+    """
+    rows = materialize(subject_rows(store.read("survey_export")).drop("report_columns"))
+    reason = "IF(first_name_birth IS NULL OR last_name_birth IS NULL, 'a name is missing', 'no valid day of birth')"
+    refused = rows.where(~all_present(IDENTITY)).selectExpr("row_id", "project", "subject_id", f"{reason} AS reason")
+
+    def load(target: Target) -> DataFrame:
+        entries = rows.where(all_present(IDENTITY))
+        if target.projects is not None:
+            entries = entries.where(F.col("project").isin(*target.projects))
+        stored = store.read(target.table) if store.exists(target.table) else empty_table(store.spark, SUBJECTS.schema)
+        written = store.replace(target.table, merge_subjects(stored, entries))
+        store.replace(f"{target.table}_shared_identities", shared_identities(written))
+        return written
+
+    _, *tables = run_together(
+        store.spark,
+        lambda: store.replace("subject_quarantine", refused),
+        *(partial(load, target) for target in targets),
+    )
+    return {target.table: table for target, table in zip(targets, tables)}
+
+
+def compare_with_export(store: Warehouse, table: str = "subjects") -> DataFrame:
+    """The subjects whose newest entry is 'new' to the table or has 'changed', and in which columns.
+
+    Dates are not compared, and the gender codes `1` and `1.0` are equal. Report columns that the table has
+    no place for are listed in `<table>_extra_columns`.
+    """
+    stored = store.read(table)
+    newest = materialize(last_per_key(subject_entries(store.read("survey_export")), ["subject_id"], "row_id"))
+    known = [REPORT_NAMES.get(name, name) for name in stored.columns]
+    extra = newest.selectExpr("explode(report_columns) AS column_name").where(~F.col("column_name").isin(*known))
+    store.replace(f"{table}_extra_columns", extra.distinct())
+
+    old, new = (rows.withColumn("gender_at_birth", without_suffix("gender_at_birth", ".0")) for rows in (stored, newest))
+    compared = [name for name, kind in stored.dtypes if name in SUBJECT_COLUMNS[1:] and kind != "date"]
+    differences = changed_rows(old, new, ["subject_id"], compared)
+    return differences.where("change_type <> 'removed'").replace("added", "new", "change_type")

@@ -1,0 +1,153 @@
+"""The subject results, stated in DuckDB SQL."""
+
+from studyloom.plans.surveys.sql import USABLE_ROWS, answer, real_day
+
+_DESCRIPTIVE = """redcap_event_name, first_name_birth, middle_name_birth, last_name_birth, date_of_birth_subject,
+    country_of_birth, gender_at_birth"""
+_COLUMNS = f"subject_id, {_DESCRIPTIVE}, birthplace, old_subject_id"
+_IDENTITY = "first_name_birth, last_name_birth, date_of_birth_subject"
+
+SUBJECT_ENTRIES = f"""
+SELECT * FROM (
+    SELECT row_id, record_id AS subject_id, redcap_event_name,
+        {answer("first_name_birth")} AS first_name_birth,
+        {answer("middle_name_birth")} AS middle_name_birth,
+        {answer("last_name_birth")} AS last_name_birth,
+        {real_day("answers['date_of_birth']")} AS date_of_birth_subject,
+        {answer("country_of_birth")} AS country_of_birth,
+        {answer("gender_at_birth")} AS gender_at_birth,
+        {answer("birthplace")} AS birthplace,
+        {answer("old_record_id")} AS old_subject_id,
+        answers['subject_complete'] = '2' AND {answer("end_time_subject")} IS NOT NULL AS completed
+    FROM ({USABLE_ROWS}) WHERE report = 'subject'
+) WHERE first_name_birth IS NOT NULL AND last_name_birth IS NOT NULL AND date_of_birth_subject IS NOT NULL
+"""
+
+_WITH_ENTRIES = f"""
+WITH RECURSIVE entries AS MATERIALIZED ({SUBJECT_ENTRIES}),
+newest AS (SELECT * FROM entries QUALIFY row_id = max(row_id) OVER (PARTITION BY subject_id))
+"""
+
+SUBJECT_LOAD = f"""{_WITH_ENTRIES},
+incoming AS (
+    SELECT * FROM newest n
+    WHERE completed AND NOT EXISTS (SELECT 1 FROM entries WHERE old_subject_id = n.subject_id AND row_id > n.row_id)
+),
+renames AS (
+    SELECT s.subject_id, arg_max(i.subject_id, row_id) AS new_id
+    FROM subjects s JOIN incoming i USING ({_IDENTITY})
+    WHERE i.old_subject_id = s.subject_id AND i.old_subject_id IS DISTINCT FROM s.old_subject_id
+        AND i.subject_id NOT IN (SELECT subject_id FROM subjects)
+    GROUP BY s.subject_id
+),
+renamed AS (
+    SELECT coalesce(new_id, subject_id) AS subject_id, {_DESCRIPTIVE}, birthplace,
+        CASE WHEN new_id IS NULL THEN old_subject_id ELSE subject_id END AS old_subject_id
+    FROM subjects LEFT JOIN renames USING (subject_id)
+)
+SELECT * FROM renamed ANTI JOIN incoming USING (subject_id)
+UNION ALL
+SELECT subject_id, {_DESCRIPTIVE}, birthplace, (SELECT old_subject_id FROM renamed WHERE subject_id = i.subject_id)
+FROM incoming i
+"""
+
+_COMPARED = "birthplace country_of_birth first_name_birth last_name_birth middle_name_birth old_subject_id redcap_event_name"
+_DIFFERING = ", ".join(f"CASE WHEN n.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in _COMPARED.split())
+
+SUBJECT_EXPORT_DIFF = rf"""{_WITH_ENTRIES}
+SELECT subject_id, 'new' AS change_type, CAST([] AS VARCHAR[]) AS changed_columns
+FROM newest ANTI JOIN subjects USING (subject_id)
+UNION ALL
+SELECT subject_id, 'changed', list_sort(list_filter([{_DIFFERING},
+    CASE WHEN regexp_replace(n.gender_at_birth, '\.0$', '') IS DISTINCT FROM regexp_replace(s.gender_at_birth, '\.0$', '')
+        THEN 'gender_at_birth' END], lambda name: name IS NOT NULL)) AS changed_columns
+FROM newest n JOIN subjects s USING (subject_id)
+WHERE len(changed_columns) > 0
+"""
+
+SUBJECT_ID_LINEAGE = f"""{_WITH_ENTRIES},
+successors AS MATERIALIZED (
+    SELECT old_subject_id AS old_id, arg_max(subject_id, row_id) AS new_id
+    FROM entries WHERE old_subject_id <> subject_id GROUP BY old_subject_id
+),
+back_from_the_end AS (
+    SELECT old_id, new_id AS current_id, 1 AS renames FROM successors WHERE new_id NOT IN (SELECT old_id FROM successors)
+    UNION ALL
+    SELECT s.old_id, b.current_id, renames + 1 FROM back_from_the_end b JOIN successors s ON s.new_id = b.old_id
+)
+SELECT old_id, current_id, renames, current_id IS NULL AS circular
+FROM successors LEFT JOIN back_from_the_end USING (old_id)
+"""
+
+DUPLICATE_SUBJECT_GROUPS = f"""{_WITH_ENTRIES},
+traits AS MATERIALIZED (
+    SELECT subject_id AS record_id,
+        [lower(trim(first_name_birth, ' ')), lower(trim(last_name_birth, ' ')), date_of_birth_subject::VARCHAR] AS trait
+    FROM entries
+    UNION
+    SELECT record_id, [lower(trim(answers['contact_email'], ' '))] FROM ({USABLE_ROWS})
+    WHERE report = 'contact' AND trim({answer("contact_email")}, ' ') <> ''
+        AND record_id IN (SELECT subject_id FROM entries)
+),
+reachable AS (
+    SELECT record_id, record_id AS other FROM traits
+    UNION
+    SELECT r.record_id, b.record_id FROM reachable r JOIN traits a ON a.record_id = r.other JOIN traits b USING (trait)
+)
+SELECT record_id, min(other) AS group_id, count(*) AS group_size FROM reachable GROUP BY record_id
+"""
+
+
+def _violations(key_name: str, key: str) -> str:
+    return f"""
+    SELECT row_id, '{key_name}' AS key_name, subject_id, CASE WHEN stored THEN 'stored' ELSE 'batch' END AS conflict_with
+    FROM entries LEFT JOIN (SELECT DISTINCT {key}, true AS stored FROM subjects) USING ({key})
+    QUALIFY stored OR row_id > min(row_id) OVER (PARTITION BY {key})
+    """
+
+
+INSERT_STRICT = f"""{_WITH_ENTRIES}
+{_violations("subject_id", "subject_id")} UNION ALL {_violations("identity", _IDENTITY)}
+"""
+
+UPSERT_BY_KEY = f"""{_WITH_ENTRIES}
+SELECT * FROM subjects ANTI JOIN newest USING (subject_id)
+UNION ALL
+SELECT subject_id, {_DESCRIPTIVE}, s.birthplace, s.old_subject_id
+FROM newest LEFT JOIN (SELECT subject_id, birthplace, old_subject_id FROM subjects) s USING (subject_id)
+"""
+
+_STORED_THEN_BATCH = f"SELECT NULL AS row_id, {_COLUMNS} FROM subjects UNION ALL SELECT row_id, {_COLUMNS} FROM entries"
+
+UPSERT_BY_IDENTITY = f"""{_WITH_ENTRIES},
+merged AS (
+    SELECT last_value(subject_id) OVER history AS subject_id, {_DESCRIPTIVE}, birthplace,
+        last_value(old_subject_id) OVER history AS old_subject_id
+    FROM ({_STORED_THEN_BATCH})
+    WINDOW history AS (
+        PARTITION BY {_IDENTITY} ORDER BY row_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    QUALIFY row_number() OVER history = 1
+)
+SELECT *, count(*) OVER (PARTITION BY subject_id) > 1 AS key_clash FROM merged
+"""
+
+_IS_ACCEPTED = """(present.last_name_birth = incoming.last_name_birth
+    OR present.date_of_birth_subject = incoming.date_of_birth_subject)"""
+
+UPSERT_CONDITIONAL = f"""{_WITH_ENTRIES},
+steps AS MATERIALIZED (
+    SELECT subject_id, row_id, struct_pack({_COLUMNS}) AS incoming,
+        row_number() OVER (PARTITION BY subject_id ORDER BY row_id NULLS FIRST) AS step
+    FROM ({_STORED_THEN_BATCH})
+),
+states AS (
+    SELECT subject_id, step, incoming AS present, CAST(row_id IS NOT NULL AS BIGINT) AS applied, 0::BIGINT AS refused
+    FROM steps WHERE step = 1
+    UNION ALL
+    SELECT n.subject_id, n.step, CASE WHEN {_IS_ACCEPTED} THEN incoming ELSE present END,
+        applied + CAST({_IS_ACCEPTED} AS BIGINT), refused + CAST(NOT {_IS_ACCEPTED} AS BIGINT)
+    FROM states s JOIN steps n ON n.subject_id = s.subject_id AND n.step = s.step + 1
+)
+SELECT present.*, applied, refused
+FROM (SELECT * FROM states QUALIFY step = max(step) OVER (PARTITION BY subject_id))
+"""

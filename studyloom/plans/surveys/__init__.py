@@ -1,0 +1 @@
+"""Survey responses: validation, typed tables, profiles and the audit trail."""

@@ -1,0 +1,35 @@
+"""Follow-up of subjects who fall often."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import answer
+from studyloom.functions.text import matches
+from studyloom.operators.joins import salted_join
+from studyloom.plans.surveys.responses import responses
+from studyloom.sources.scratch import materialize
+
+CONTACT_FIELDS = ("contact_first_name", "contact_last_name", "contact_email")
+FALL_COUNT_TEXT = r"[0-9]+(?:\.[0-9]+)?"
+
+
+def contacts_of_fallers(export: DataFrame, project: str, at_least: float = 2) -> DataFrame:
+    """Each contact form of a subject beside each of their falls forms that reports `at_least` falls."""
+    reported = answer("n_falls_6_mo")
+    fall_count = F.when(matches(reported, FALL_COUNT_TEXT), reported.try_cast("double")).alias("n_falls_6_mo")
+    forms = materialize(
+        responses(
+            export.where((F.col("project") == project) & F.col("report").isin("contact", "falls")),
+            fall_count,
+            *(answer(name).alias(name) for name in CONTACT_FIELDS),
+        )
+    )
+    contacts = forms.where("report = 'contact'")
+    falls = forms.where((F.col("report") == "falls") & (F.col("n_falls_6_mo") >= at_least))
+    sides = [
+        contacts.selectExpr("record_id", "redcap_event_name AS contact_event", *CONTACT_FIELDS),
+        falls.selectExpr("record_id", "redcap_event_name AS falls_event", "n_falls_6_mo"),
+    ]
+    return salted_join(sides, "record_id").select(
+        "record_id", "contact_event", "falls_event", *CONTACT_FIELDS, "n_falls_6_mo"
+    )

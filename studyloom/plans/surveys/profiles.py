@@ -1,0 +1,124 @@
+"""What the reports hold: inferred column types, answer counts and the trail of edits."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import BOX_SEPARATOR, MISSING_TEXTS, parse_payload, status_key, unless_missing
+from studyloom.functions.forms import COMPLETE
+from studyloom.functions.text import matches, without_suffix
+from studyloom.functions.value_types import DECIMAL_TEXT, INTEGER_TEXT
+from studyloom.operators.joins import lookup
+from studyloom.operators.ordering import id_span, with_previous
+from studyloom.plans.dictionary.fields import code_book, current_fields, offers_choices, with_choices
+from studyloom.plans.surveys.responses import RESPONSE_KEY, responses, usable_rows
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+
+def infer_columns(export: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each report column's type as its filled values suggest it, with its question, field type and choices.
+
+    Columns named `date...` are taken for times. A question that starts with `<` is HTML and is left empty.
+    """
+    value = F.col("value")
+    narrowest = (
+        F.when(value.isNull() | value.isin(*MISSING_TEXTS), None)
+        .when(matches(value, INTEGER_TEXT), 1)
+        .when(matches(value, DECIMAL_TEXT), 2)
+        .otherwise(3)
+    )
+    columns = (
+        responses(export)
+        .selectExpr("project", "report", "explode(answers) AS (column_name, value)")
+        .withColumn("width", narrowest)
+        .groupBy("project", "report", "column_name")
+        .agg(F.max("width").alias("width"), F.count("width").alias("filled"))
+    )
+    fields = with_choices(current_fields(dictionary)).withColumnRenamed("field_name", "column_name")
+    return columns.join(fields, ["project", "column_name"], "left").selectExpr(
+        "project",
+        "report",
+        "column_name",
+        """CASE WHEN startswith(column_name, 'date') THEN 'datetime' WHEN width = 1 THEN 'integer'
+            WHEN width = 2 THEN 'float' ELSE 'string' END AS inferred_type""",
+        "filled",
+        "IF(NOT startswith(field_label, '<'), field_label, '') AS question",
+        "coalesce(field_type, '') AS field_type",
+        "coalesce(choices, map()) AS choices",
+    )
+
+
+def publish_report_schemas(store: Warehouse) -> DataFrame:
+    """Store the inferred columns as `report_columns`, and export them as the JSON that `load_csv` reads."""
+    columns = store.replace("report_columns", infer_columns(store.read("survey_export"), store.read("data_dictionary")))
+    schemas = columns.selectExpr(
+        "project || '_' || report AS table",
+        "column_name AS name",
+        "inferred_type AS type",
+        "'NULLABLE' AS mode",
+        "choices",
+        "question",
+        "field_type",
+    )
+    store.export("report_schemas_json", schemas.write.json)
+    return columns
+
+
+def code_counts(export: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """How many responses gave each code of each coded field, and their share of those that gave any."""
+    fields = current_fields(dictionary)
+    field = ["project", "report", "field_name"]
+    box_field = f"substring_index(key, '{BOX_SEPARATOR}', 1)"
+    box_code = f"substr(key, instr(key, '{BOX_SEPARATOR}') + {len(BOX_SEPARATOR)})"
+    # A response may tick several boxes of a field; only the first counts it among those that answered.
+    readings = f"""inline(concat(
+        transform(map_entries(answers),
+            entry -> struct(entry.key AS field_name, false AS is_box, entry.value AS given, true AS is_first)),
+        transform(ticked, (key, place) -> struct(
+            ticked_fields[place] AS field_name, true AS is_box, {box_code} AS given,
+            array_position(ticked_fields, ticked_fields[place]) = place + 1 AS is_first))))"""
+    ticked = f"map_keys(map_filter(answers, (key, value) -> value = '1' AND contains(key, '{BOX_SEPARATOR}')))"
+    coded = fields.where(offers_choices()).selectExpr("project", "field_name", "field_type = 'checkbox' AS is_box")
+    counts = materialize(
+        responses(export)
+        .withColumn("ticked", F.expr(ticked))
+        .withColumn("ticked_fields", F.expr(f"transform(ticked, key -> {box_field})"))
+        .selectExpr("project", "report", readings)
+        .where(F.col("is_box") | ~F.col("given").isin(*MISSING_TEXTS))
+        .join(coded, ["project", "field_name", "is_box"], "left_semi")
+        .groupBy(*field, F.when(F.col("is_box"), F.col("given")).otherwise(without_suffix("given", ".0")).alias("code"))
+        .agg(F.count("*").alias("responses"), F.count_if("is_first").alias("first_answers"))
+    )
+    answered = counts.groupBy(*field).agg(F.sum("first_answers").alias("answered"))
+    return (
+        lookup(counts, answered, field)
+        .join(code_book(fields), ["project", "field_name", "code"], "left")
+        .selectExpr(*field, "code", "label", "responses", "responses / answered AS share")
+    )
+
+
+def changed_answers(export: DataFrame) -> DataFrame:
+    """Every value that differs between a usable row and the usable row before it of the same response."""
+    fetches = usable_rows(export).select(*RESPONSE_KEY, "row_id", "payload")
+    edits = with_previous(fetches, RESPONSE_KEY, "row_id", ["payload"], id_span(export, "row_id")).where(
+        "payload <> previous.payload"
+    )
+    both = edits.select(
+        "row_id",
+        *RESPONSE_KEY,
+        parse_payload(F.col("previous.payload")).alias("old"),
+        parse_payload(F.col("payload")).alias("new"),
+    )
+    return (
+        both.withColumn("was_complete", F.try_element_at("old", status_key()).eqNullSafe(str(COMPLETE)))
+        .withColumn("column_name", F.expr("explode(array_union(map_keys(old), map_keys(new)))"))
+        .select(
+            "row_id",
+            "column_name",
+            *RESPONSE_KEY,
+            unless_missing(F.expr("old[column_name]")).alias("old_value"),
+            unless_missing(F.expr("new[column_name]")).alias("new_value"),
+            "was_complete",
+        )
+        .where("NOT old_value <=> new_value")
+    )

@@ -1,0 +1,36 @@
+"""The survey projects and how their reports become tables."""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Recode:
+    """In one report, the answer `old` is stored as `new` under every key that starts with `key_prefix`."""
+
+    report: str
+    key_prefix: str
+    old: str
+    new: str
+
+
+@dataclass(frozen=True)
+class Project:
+    """The loading rules of a survey project."""
+
+    name: str
+    table_prefix: str = "rc_"
+    completed_only: bool = False
+    """Load only completed responses, and skip reports that have no status."""
+    single_form: bool = False
+    """A report holds the fields of all forms, instead of those of the form it is named after."""
+    recodes: tuple[Recode, ...] = ()
+
+
+# Codes are whole numbers, so the half step between answers 2 and 3 is stored as 23.
+HALF_STEP = Recode("prom_ataxia", "prom_ataxia_", "2.5", "23")
+
+MAIN = Project("main", completed_only=True, recodes=(HALF_STEP,))
+SATELLITE = Project("satellite")
+WEARABLES = Project("wearables", table_prefix="wear_", single_form=True)
+
+PROJECTS = (MAIN, SATELLITE, WEARABLES)

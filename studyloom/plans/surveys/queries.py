@@ -1,0 +1,94 @@
+"""Survey jobs and reports, run on a folder of tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from studyloom.functions.value_types import spark_type, typed_sql
+from studyloom.plans.surveys.falls import contacts_of_fallers
+from studyloom.plans.surveys.profiles import changed_answers, code_counts, publish_report_schemas
+from studyloom.plans.surveys.projects import MAIN, SATELLITE, WEARABLES
+from studyloom.plans.surveys.refresh import refresh_project, table_cells
+from studyloom.plans.surveys.responses import responses
+from studyloom.plans.surveys.validation import ReportSchemas
+from studyloom.sources.catalog import empty_table, read_table, read_tables
+from studyloom.sources.warehouse import Warehouse
+
+# The columns of the wearables table that analysts rely on, with their database types.
+WEARABLES_COLUMNS = {
+    "subject_id": "text",
+    "redcap_event_name": "text",
+    "redcap_repeat_instance": "integer",
+    "redcap_repeat_instrument": "text",
+    "date_shipped": "date",
+    "strap_size": "smallint",
+    "days_worn": "bigint",
+    "mean_hours_worn": "double precision",
+    "comfort": "smallint",
+    "charged_boolean": "boolean",
+    "diary_notes": "text",
+    "end_time_diary": "timestamp",
+    "worn_on": "smallint[]",
+}
+
+
+def survey_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the main study's tables from its completed responses; returns their filled cells."""
+    return table_cells(spark, refresh_project(Warehouse.trial(spark, data_dir), MAIN).tables)
+
+
+def satellite_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the second study's tables, unfinished responses included; returns their filled cells."""
+    return table_cells(spark, refresh_project(Warehouse.trial(spark, data_dir), SATELLITE).tables)
+
+
+def wearables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the wearables study's table; returns it in a fixed shape, whatever its dictionary drifts to."""
+    written = refresh_project(Warehouse.trial(spark, data_dir), WEARABLES, ["remote_behavior"]).tables
+    table = written.get("wear_remote_behavior") or empty_table(spark, "subject_id string")
+    stored_types = dict(table.dtypes)
+
+    def fixed(name: str, database_type: str) -> str:
+        if name not in stored_types:
+            return f"CAST(NULL AS {spark_type(database_type)})"
+        if stored_types[name] == "string":
+            return typed_sql(name, database_type)
+        return f"try_cast({name} AS {spark_type(database_type)})"
+
+    return table.selectExpr(*(f"{fixed(name, kind)} AS {name}" for name, kind in WEARABLES_COLUMNS.items()))
+
+
+def unknown_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report columns that the dictionary lacks; a refresh refuses these reports."""
+    export, dictionary = read_tables(spark, data_dir, "survey_export", "data_dictionary")
+    return ReportSchemas(dictionary).unknown_columns(responses(export))
+
+
+def invalid_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that do not fit their field's type; a refresh quarantines these responses."""
+    export, dictionary = read_tables(spark, data_dir, "survey_export", "data_dictionary")
+    return ReportSchemas(dictionary).invalid_values(responses(export))
+
+
+def report_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each form's schema that its report delivers: known columns, their type and response count."""
+    export, dictionary = read_tables(spark, data_dir, "survey_export", "data_dictionary")
+    return ReportSchemas(dictionary).column_counts(responses(export)).where("database_type IS NOT NULL")
+
+
+def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report column's type as inferred from its content, described from the dictionary."""
+    return publish_report_schemas(Warehouse.trial(spark, data_dir)).drop("choices")
+
+
+def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each code of each coded question was given, including codes that the dictionary lacks."""
+    return code_counts(*read_tables(spark, data_dir, "survey_export", "data_dictionary"))
+
+
+def answer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of survey edits, and whether each was made to a response already marked complete."""
+    return changed_answers(read_table(spark, data_dir, "survey_export"))
+
+
+def frequent_faller_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact details of the main study's subjects who reported two or more falls in six months."""
+    return contacts_of_fallers(read_table(spark, data_dir, "survey_export"), MAIN.name)

@@ -1,0 +1,172 @@
+"""The full refresh of a project's survey tables: validate, type and fold each report, and replace its table."""
+
+import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import answer_sql, status, status_key, ticked_boxes
+from studyloom.functions.forms import COMPLETE
+from studyloom.functions.text import quoted, sql_text
+from studyloom.functions.value_types import CHECKBOX_TYPE, typed_sql
+from studyloom.operators.constraints import require_key
+from studyloom.operators.joins import union_all
+from studyloom.operators.pick import last_per_key
+from studyloom.plans.dictionary.schemas import SUBJECT_FORM
+from studyloom.plans.surveys.projects import Project
+from studyloom.plans.surveys.responses import RESPONSE_KEY, parsed_rows
+from studyloom.plans.surveys.validation import ALL_FORMS, ReportSchemas
+from studyloom.session import collect_metadata, run_together
+from studyloom.sources.catalog import FORM_KEY, empty_table
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+CELL_VALUES = {
+    "number_value": "double",
+    "time_value": "timestamp_ntz",
+    "text_value": "string",
+    "codes": "array<smallint>",
+}
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """What a refresh did: the tables it wrote, by name, and why it left out the other reports."""
+
+    tables: dict[str, DataFrame]
+    skipped: dict[str, str]
+
+
+def refresh_project(store: Warehouse, project: Project, reports: Sequence[str] | None = None) -> Refresh:
+    """Replace the table of each of the project's reports (by default all) with its current responses.
+
+    A report with a column that the dictionary lacks is refused, because loading it would lose answers; the
+    columns are listed in `<project>_unknown_columns` and the old table stays. Unusable rows and responses
+    with an ill-typed answer go to `<project>_quarantine`. The export is parsed once for all reports.
+    """
+    export = store.read("survey_export").where((F.col("project") == project.name) & (F.col("report") != SUBJECT_FORM))
+    if reports is not None:
+        export = export.where(F.col("report").isin(*reports))
+    schemas = ReportSchemas(store.read("data_dictionary").where(F.col("project") == project.name), [project])
+
+    staged, forms = run_together(store.spark, lambda: _stage(export), lambda: _column_types(schemas))
+    current = staged.where("fault IS NULL")
+    invalid, has_status, refused = run_together(
+        store.spark,
+        lambda: _quarantine(store, project, staged, schemas.invalid_values(current)),
+        lambda: _reports_with_status_flag(current),
+        lambda: _refuse_reports(store, project, schemas.unknown_columns(current)),
+    )
+
+    skipped = {report: "it has no responses" for report in reports or () if report not in has_status}
+    loadable = {}
+    for report in sorted(has_status):
+        columns = forms.get(ALL_FORMS if project.single_form else report)
+        if report in refused or not columns:
+            skipped[report] = "it has columns that the dictionary lacks"
+        elif project.completed_only and not has_status[report]:
+            skipped[report] = "it has no status column"
+        else:
+            loadable[report] = columns
+    for report, reason in skipped.items():
+        log.warning("report %s of project %s is not loaded: %s", report, project.name, reason)
+
+    accepted = current.where(status() == str(COMPLETE)) if project.completed_only else current
+
+    def load(report: str) -> tuple[str, DataFrame]:
+        rows = accepted.where(F.col("report") == report).join(invalid, "row_id", "left_anti")
+        table = typed_table(rows, project, report, loadable[report])
+        name = project.table_prefix + report
+        return name, store.replace(name, table, check=partial(require_key, key=FORM_KEY))
+
+    return Refresh(dict(run_together(store.spark, *(partial(load, report) for report in loadable))), skipped)
+
+
+def typed_table(rows: DataFrame, project: Project, report: str, column_types: Mapping[str, str]) -> DataFrame:
+    """Valid responses of one report as a table with the given database types. Absent columns are null."""
+
+    def value(name: str, database_type: str) -> Column:
+        if name in FORM_KEY:
+            return F.col("record_id" if name == "subject_id" else name).alias(name)
+        if database_type == CHECKBOX_TYPE:
+            return ticked_boxes(name).alias(name)
+        text = answer_sql(name)
+        for recode in project.recodes:
+            if recode.report == report and name.startswith(recode.key_prefix):
+                text = f"IF({text} = {sql_text(recode.old)}, {sql_text(recode.new)}, {text})"
+        return F.expr(f"{typed_sql(text, database_type)} AS {quoted(name)}")
+
+    return rows.select(*(value(name, database_type) for name, database_type in column_types.items()))
+
+
+def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Survey tables of any shape as one long table, with a row for each filled cell outside the key."""
+    values = ", ".join(f"{name} {kind}" for name, kind in CELL_VALUES.items())
+    parts = [
+        empty_table(
+            spark, f"table_name string, subject_id string, redcap_event_name string, column_name string, {values}"
+        )
+    ]
+    holders = {kind: name for name, kind in CELL_VALUES.items()} | {"date": "time_value"}
+    for table_name, table in tables.items():
+        by_holder = defaultdict(list)
+        for name, kind in table.dtypes:
+            if name not in FORM_KEY:
+                by_holder[holders.get(kind, "number_value")].append(name)
+        for holder, names in by_holder.items():
+            cells = ", ".join(f"CAST({quoted(name)} AS {CELL_VALUES[holder]})" for name in names)
+            parts.append(
+                table.selectExpr(*FORM_KEY, f"posexplode(array({cells})) AS (place, {holder})")
+                .where(f"{holder} IS NOT NULL")
+                .selectExpr(
+                    f"{sql_text(table_name)} AS table_name",
+                    *FORM_KEY,
+                    f"array({', '.join(map(sql_text, names))})[place] AS column_name",
+                    holder,
+                )
+            )
+    return union_all(parts)
+
+
+def _stage(export: DataFrame) -> DataFrame:
+    """The responses and, beside them, every unusable row with its payload."""
+    rows = parsed_rows(export).selectExpr(
+        *RESPONSE_KEY,
+        "row_id",
+        "fault",
+        "IF(fault IS NULL, answers, NULL) AS answers",
+        "IF(fault IS NULL, NULL, payload) AS payload",
+        "IF(fault IS NULL, NULL, row_id) AS _apart",
+    )
+    return materialize(last_per_key(rows, [*RESPONSE_KEY, "_apart"], "row_id").drop("_apart"))
+
+
+def _column_types(schemas: ReportSchemas) -> dict[str, dict[str, str]]:
+    forms = defaultdict(dict)
+    for column in sorted(collect_metadata(schemas.columns, "dictionary fields"), key=lambda row: row.position):
+        forms[column.form_name][column.column_name] = column.database_type
+    return forms
+
+
+def _reports_with_status_flag(current: DataFrame) -> dict[str, bool]:
+    has_status = F.bool_or(F.array_contains(F.map_keys("answers"), status_key()))
+    return dict(collect_metadata(current.groupBy("report").agg(has_status), "reports"))
+
+
+def _refuse_reports(store: Warehouse, project: Project, unknown_columns: DataFrame) -> set[str]:
+    listed = store.replace(f"{project.name}_unknown_columns", unknown_columns)
+    return {row.report for row in collect_metadata(listed.select("report").distinct(), "reports")}
+
+
+def _quarantine(store: Warehouse, project: Project, staged: DataFrame, invalid: DataFrame) -> DataFrame:
+    """Write the rows that are kept out, each with a reason, and return the ids of the ill-typed ones."""
+    unusable = staged.where("fault IS NOT NULL").selectExpr("row_id", "report", "fault AS reason", "payload AS raw_value")
+    ill_typed = invalid.selectExpr("row_id", "report", "'not a ' || database_type AS reason", "raw_value", "column_name")
+    written = store.replace(f"{project.name}_quarantine", union_all([unusable, ill_typed]))
+    return written.where("column_name IS NOT NULL").select("row_id")

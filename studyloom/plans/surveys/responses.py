@@ -1,0 +1,41 @@
+"""From fetched report rows to responses. A response is fetched again after each edit; the newest row counts."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import parse_payload
+from studyloom.functions.text import ColumnOrName
+from studyloom.operators.pick import last_per_key
+
+RESPONSE_KEY = ("project", "report", "record_id", "redcap_event_name")
+
+_IS_IDENTIFIED = "record_id IS NOT NULL AND redcap_event_name IS NOT NULL"
+
+
+def parsed_rows(export: DataFrame) -> DataFrame:
+    """All rows, with the payload as the map `answers` and, for a row that cannot be used, its `fault`."""
+    fault = f"""CASE
+        WHEN NOT ({_IS_IDENTIFIED}) THEN 'no record or event'
+        WHEN answers IS NULL THEN 'payload is not a whole JSON object'
+        WHEN map_contains_key(answers, 'error') THEN 'the server answered with an error' END"""
+    # A filter is not pushed through a generator, so the payload is parsed once instead of once per use.
+    answers = F.explode(F.array(parse_payload(F.col("payload"))))
+    return export.withColumn("answers", answers).withColumn("fault", F.expr(fault))
+
+
+def usable_rows(export: DataFrame) -> DataFrame:
+    """The rows without a fault, old and new, with their `answers`."""
+    return parsed_rows(export.where(_IS_IDENTIFIED)).where("fault IS NULL").drop("fault")
+
+
+def newest(rows: DataFrame) -> DataFrame:
+    """The row with the greatest row_id of each response."""
+    return last_per_key(rows, RESPONSE_KEY, "row_id")
+
+
+def responses(export: DataFrame, *values: ColumnOrName) -> DataFrame:
+    """The newest usable row of each response: its key, row_id and `values` (by default all `answers`).
+
+    Values are taken from the payload before the shuffle, so ask only for those needed.
+    """
+    return newest(usable_rows(export).select(*RESPONSE_KEY, "row_id", *(values or ["answers"])))

@@ -1,0 +1,76 @@
+"""Checking responses against the dictionary before they are loaded."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import BOX_SEPARATOR, MISSING_TEXTS, status_key
+from studyloom.functions.value_types import fits
+from studyloom.operators.pick import first_per_key
+from studyloom.plans.dictionary.fields import current_fields
+from studyloom.plans.dictionary.schemas import SUBJECT_FORM, form_columns
+from studyloom.plans.surveys.projects import PROJECTS, Project
+
+ALL_FORMS = "*"
+"""The name of the one form of a project whose reports span all its forms."""
+
+
+class ReportSchemas:
+    """The columns that the current dictionaries allow in each report."""
+
+    def __init__(self, dictionary: DataFrame, projects: Sequence[Project] = PROJECTS):
+        self._projects = projects
+        self._spans_forms = F.col("project").isin([project.name for project in projects if project.single_form])
+        fields = current_fields(dictionary).withColumn("form_name", self._form(F.col("form_name")))
+        self.columns = first_per_key(form_columns(fields), ["project", "form_name", "column_name"], "position")
+
+    def column_counts(self, responses: DataFrame) -> DataFrame:
+        """Per report and column, the number of `responses` that hold it, and its type if it is known."""
+        names = f"array_distinct(transform(map_keys(answers), key -> substring_index(key, '{BOX_SEPARATOR}', 1)))"
+        counts = (
+            responses.where(F.col("report") != SUBJECT_FORM)
+            .selectExpr("project", "report", f"explode({names}) AS column_name")
+            .groupBy("project", "report", "column_name")
+            .agg(F.count("*").alias("responses"))
+        )
+        return self._with_type(counts, "left")
+
+    def unknown_columns(self, responses: DataFrame) -> DataFrame:
+        """The columns of each report that its form does not have, and how many responses hold them."""
+        return self.column_counts(responses).where("database_type IS NULL").drop("database_type")
+
+    def invalid_values(self, responses: DataFrame) -> DataFrame:
+        """The answers that are not a value of their column's type, with the row they stand in."""
+        answers = responses.where(F.col("report") != SUBJECT_FORM).selectExpr(
+            "row_id", "project", "report", "explode(answers) AS (column_name, raw_value)"
+        )
+        checked = answers.where(~F.col("raw_value").isin(*MISSING_TEXTS) & ~self._is_recoded())
+        return (
+            self._with_type(checked, "inner")
+            .where(~fits(F.col("raw_value"), F.col("database_type")))
+            .select("row_id", "column_name", "project", "report", "database_type", "raw_value")
+        )
+
+    def _form(self, name: Column) -> Column:
+        return F.when(self._spans_forms, ALL_FORMS).otherwise(name)
+
+    def _with_type(self, rows: DataFrame, how: str) -> DataFrame:
+        form = self._form(F.col("report"))
+        name = F.col("column_name")
+        known_as = F.when(self._spans_forms & (name == status_key()), f"{ALL_FORMS}_complete").otherwise(name)
+        types = self.columns.selectExpr("project", "form_name AS _form", "column_name AS _name", "database_type")
+        joined = rows.withColumns({"_form": form, "_name": known_as}).join(types, ["project", "_form", "_name"], how)
+        return joined.select(*rows.columns, "database_type")
+
+    def _is_recoded(self) -> Column:
+        found = F.lit(False)
+        for project in self._projects:
+            for recode in project.recodes:
+                found = found | (
+                    (F.col("raw_value") == recode.old)
+                    & (F.col("project") == project.name)
+                    & (F.col("report") == recode.report)
+                    & F.col("column_name").startswith(recode.key_prefix)
+                )
+        return found

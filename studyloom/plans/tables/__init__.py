@@ -1,0 +1 @@
+"""General work on stored tables: scans, row and column changes, copies, CSV loads and integrity checks."""

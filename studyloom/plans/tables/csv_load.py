@@ -1,0 +1,91 @@
+"""Loading CSV files into warehouse tables under a JSON schema.
+
+The schema is a file or folder of JSON lines, one per column::
+
+    {"table": "falls", "name": "n_falls", "type": "float", "mode": "NULLABLE", "pattern": "[0-9.]+"}
+
+`mode` may also be REQUIRED, and the optional `pattern` narrows the texts that are accepted.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from studyloom.errors import SchemaError, TableError
+from studyloom.functions.dates import parse_day, parse_time
+from studyloom.functions.text import matches, name_list, quoted
+from studyloom.functions.value_types import DECIMAL_TEXT, whole_number
+from studyloom.operators.changes import as_rows_of
+from studyloom.session import collect_metadata
+from studyloom.sources.csv_files import read_csv_text
+from studyloom.sources.warehouse import Warehouse
+
+OPERATIONS = ("create", "append", "delete")
+
+# How a text becomes a value of each schema type; null where it is not one. Nothing is trimmed.
+PARSERS: dict[str, Callable[[Column], Column]] = {
+    "string": lambda text: text,
+    "integer": lambda text: whole_number(text, "bigint"),
+    "float": lambda text: F.when(matches(text, DECIMAL_TEXT), text.try_cast("double")),
+    "boolean": lambda text: F.when(text.isin("0", "1"), text == "1"),
+    "date": parse_day,
+    "datetime": lambda text: F.coalesce(parse_time(text), parse_day(text).cast("timestamp_ntz")),
+}
+
+
+def read_schema(spark: SparkSession, schema_path: str, table: str) -> dict[str, Row]:
+    """The declared columns of one table, by name."""
+    declared = spark.read.schema("table string, name string, type string, mode string, pattern string")
+    lines = declared.json(schema_path, mode="FAILFAST").where(F.col("table") == table)
+    columns = {column.name: column for column in collect_metadata(lines, "schema columns")}
+    if not columns:
+        raise TableError(f"the schema has no table {table}")
+    unknown = sorted(name for name, column in columns.items() if column.type not in PARSERS)
+    if unknown:
+        raise SchemaError(f"columns {unknown} are of none of the types {list(PARSERS)}")
+    return columns
+
+
+def load_csv(store: Warehouse, operation: str, table: str, source: str | None, schema_path: str) -> None:
+    """Create a table from CSV files, append files to it, or delete it.
+
+    Columns are matched by header name, in any order. A row with a value that does not fit is not loaded but
+    listed in `<table>_rejected`, which always describes the latest load.
+    """
+    if operation not in OPERATIONS:
+        raise ValueError(f"the operation must be one of {OPERATIONS}, not {operation!r}")
+    columns = read_schema(store.spark, schema_path, table)
+    if operation == "delete":
+        store.drop(table)
+        return
+    if source is None:
+        raise ValueError(f"{operation} needs a source")
+    if store.exists(table) != (operation == "append"):
+        raise TableError(f"table {table} {'already exists' if operation == 'create' else 'does not exist'}")
+
+    accepted, rejected = _parse(read_csv_text(store.spark, source), columns)
+    store.replace(f"{table}_rejected", rejected)
+    if operation == "create":
+        store.create(table, accepted)
+    else:
+        store.append(table, as_rows_of(store.read(table), accepted, None))
+
+
+def _parse(texts: DataFrame, columns: dict[str, Row]) -> tuple[DataFrame, DataFrame]:
+    unknown = [name for name in texts.columns if name not in columns]
+    if unknown:
+        raise SchemaError(f"the header has columns that the schema lacks: {unknown}")
+    values, faults = [], []
+    for name in texts.columns:
+        column, text = columns[name], F.nullif(quoted(name), F.lit(""))
+        value = PARSERS[column.type](text)
+        if column.pattern:
+            value = F.when(matches(text, column.pattern), value)
+        values.append(value.alias(name))
+        faults.append(F.when(value.isNull() & (text.isNotNull() | F.lit(column.mode == "REQUIRED")), name))
+    checked = texts.withColumn("_faults", F.array_compact(F.array(*faults)))
+    rejected = checked.where("size(_faults) > 0").selectExpr(
+        "_faults AS bad_columns", f"to_json(struct({name_list(texts.columns)})) AS raw_row"
+    )
+    return checked.where("size(_faults) = 0").select(*values), rejected

@@ -1,0 +1,38 @@
+"""Handing tables to people and other systems: a user's SQL, and copies that are all text."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from studyloom.errors import SchemaError
+from studyloom.functions.text import quoted, sql_text
+from studyloom.sources.warehouse import Warehouse
+
+TEXT_COLUMN_WIDTH = 255
+
+
+def run_sql(store: Warehouse, query: str, column_names: Sequence[str] | None = None) -> DataFrame:
+    """Run a Spark SQL query in which the warehouse's tables go by their names, and rename its columns."""
+    words = set(re.findall(r"\w+", query.lower()))
+    for name in store.names():
+        if name.lower() in words:
+            store.read(name).createOrReplaceTempView(name)
+    result = store.spark.sql(query)
+    if column_names is None:
+        return result
+    if len(column_names) != len(result.columns):
+        raise SchemaError(f"{len(column_names)} names were given for {len(result.columns)} columns")
+    return result.toDF(*column_names)
+
+
+def store_as_text(store: Warehouse, rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    """Write rows as the table `name` with every column as text, nulls kept, and return it.
+
+    Nothing is cut off. Values that would not fit a varchar(255) are listed by `key` in `<name>_long_values`.
+    """
+    written = store.replace(name, rows.selectExpr(*(f"CAST({c} AS string) AS {c}" for c in map(quoted, rows.columns))))
+    lengths = ", ".join(f"{sql_text(column)}, length({quoted(column)})" for column in rows.columns)
+    cells = written.selectExpr(*map(quoted, key), f"stack({len(rows.columns)}, {lengths}) AS (column_name, characters)")
+    store.replace(f"{name}_long_values", cells.where(f"characters > {TEXT_COLUMN_WIDTH}"))
+    return written

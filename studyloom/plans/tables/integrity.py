@@ -1,0 +1,67 @@
+"""Audits of the rules that the stored tables should keep."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from studyloom.functions.text import quoted, sql_text
+from studyloom.operators.constraints import broken_keys, malformed_ids, orphans
+from studyloom.operators.joins import union_all
+from studyloom.sources.catalog import TableSpec
+from studyloom.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class ProposedKey:
+    """A pair of columns that is meant to become a primary or unique key."""
+
+    name: str
+    table: str
+    columns: tuple[str, str]
+    primary: bool
+
+
+PROPOSED_KEYS = (
+    ProposedKey("session_day", "log_session", ("subject_id", "session_date"), primary=True),
+    ProposedKey("ledger_place", "log_file", ("dest_dirname", "fname"), primary=False),
+)
+
+
+def audit_keys(store: Warehouse, keys: Iterable[ProposedKey] = PROPOSED_KEYS) -> DataFrame:
+    """The values that stand in the way of each proposed key."""
+    return union_all(
+        broken_keys(store.read(key.table), key.columns, key.primary).selectExpr(
+            f"{sql_text(key.name)} AS key_name",
+            f"CAST({quoted(key.columns[0])} AS string) AS first_value",
+            f"CAST({quoted(key.columns[1])} AS string) AS second_value",
+            "problem",
+            "row_count",
+        )
+        for key in keys
+    )
+
+
+def audit_links(store: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
+    """The values of each declared link that point to no row of the parent table."""
+    return union_all(
+        orphans(store.read(spec.name), column, store.read(parent)).selectExpr(
+            f"{sql_text(spec.name)} AS child_table",
+            f"{sql_text(column)} AS child_column",
+            f"CAST({quoted(column)} AS string) AS orphan_value",
+            "row_count",
+        )
+        for spec in specs
+        for column, parent in spec.parents.items()
+    )
+
+
+def audit_ids(store: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
+    """The ids that are not their table's prefix followed by digits."""
+    return union_all(
+        malformed_ids(store.read(spec.name), spec.primary_key[0], spec.id_prefix).selectExpr(
+            f"{sql_text(spec.name)} AS table_name", f"{quoted(spec.primary_key[0])} AS bad_id"
+        )
+        for spec in specs
+        if spec.id_prefix is not None
+    )

@@ -1,0 +1,169 @@
+"""Row and column changes on a warehouse table. Each change takes effect whole or not at all."""
+
+from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.errors import SchemaError
+from studyloom.functions.text import ColumnOrName, all_present, quoted
+from studyloom.operators import changes
+from studyloom.operators.conditional import Condition, upsert_where
+from studyloom.operators.constraints import malformed_ids, orphans, require_columns, require_key, require_none
+from studyloom.operators.inserts import conflicts, rows_without_conflict
+from studyloom.operators.ordering import next_id, number_rows
+from studyloom.sources.catalog import TABLES, TableSpec, empty_table
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+
+
+def with_serial_key(rows: DataFrame, order: Sequence[ColumnOrName], name: str, prefix: str, first: int = 1) -> DataFrame:
+    """Add a key made of `prefix` and a gapless number that counts along `order`: SUBJ1, SUBJ2, ..."""
+    return number_rows(rows, order, name, first).withColumn(name, F.concat(F.lit(prefix), quoted(name)))
+
+
+class StoredTable:
+    """A table of a warehouse together with its rules, from `create` or from the study's catalog.
+
+    A change always guards the keys it works with. With `enforce_all` it must also leave every unique key,
+    parent link and id format intact, which a table that already holds faulty rows cannot do.
+
+    A batch is a DataFrame of some of the table's columns and an integer `order` column that says in which
+    order its rows act. A batch that omits a one-column primary key gets the next serial ids.
+    """
+
+    def __init__(self, store: Warehouse, name: str, enforce_all: bool = False):
+        self.store, self.name, self.enforce_all = store, name, enforce_all
+        declared = store.version(name).properties.get("spec")
+        self.spec = TableSpec(**declared) if declared else TABLES.get(name, TableSpec(name, "", ()))
+
+    @classmethod
+    def create(cls, store: Warehouse, spec: TableSpec) -> "StoredTable":
+        """Create an empty table that remembers its rules."""
+        empty = empty_table(store.spark, spec.schema)
+        require_columns(empty, [*(name for key in spec.keys.values() for name in key), *spec.parents])
+        store.create(spec.name, empty, properties={"spec": asdict(spec)})
+        return cls(store, spec.name, enforce_all=True)
+
+    def scan(self, columns: Sequence[str] | None = None, where: Column | str | None = None) -> DataFrame:
+        """Read some columns under a condition. Both reach the Parquet scan."""
+        rows = self.store.read(self.name)
+        if where is not None:
+            rows = rows.where(where)
+        if columns is None:
+            return rows
+        require_columns(rows, columns)
+        return rows.selectExpr(*map(quoted, columns))
+
+    def try_insert(self, batch: DataFrame, order: str) -> DataFrame:
+        """Insert the whole batch unless a row conflicts with any key. Returns the `conflicts`."""
+        rows = self._as_rows(batch, order)
+        found = materialize(conflicts(self.scan(), rows, self.spec.keys, order))
+        if found.isEmpty():
+            self._append(rows)
+        return found
+
+    def insert(self, batch: DataFrame, order: str) -> None:
+        """Insert the whole batch, or raise `ConstraintError` and insert nothing."""
+        require_none(self.try_insert(batch, order), f"a key of {self.name}", batch)
+
+    def insert_new(self, batch: DataFrame, order: str) -> DataFrame:
+        """Insert the rows that conflict with no key at their turn, and return them."""
+        return self._append(rows_without_conflict(self.scan(), self._as_rows(batch, order), self.spec.keys, order))
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        order: str,
+        key: Sequence[str] | None = None,
+        update: Sequence[str] | None = None,
+        where: Condition | None = None,
+    ) -> DataFrame:
+        """Insert rows with a new `key` (by default the primary key) and overwrite `update` in the others.
+
+        Returns the new table; under a condition `where`, with each key's `applied` and `refused` counts.
+        """
+        table, key = self.scan(), list(key or self.spec.primary_key)
+        update = changes.columns_to_update(table, batch, update)
+        batch = self._with_ids(batch, order)
+        key_may_change = set(key) != set(self.spec.primary_key)
+        if where is None:
+            return self._replace(changes.upsert(table, batch, key, order, update, self._defaults()), key_may_change)
+        merged = upsert_where(table, batch, key, order, where, update, self._defaults())
+        return self._replace(merged, key_may_change, audit=["applied", "refused"])
+
+    def update(self, new_values: DataFrame, match: str | None = None) -> DataFrame:
+        """Set columns of the rows named by primary key; see `update_rows`. Returns the table with `updated`."""
+        if len(self.spec.primary_key) != 1:
+            raise SchemaError(f"{self.name} has no one-column primary key; use upsert")
+        key = self.spec.primary_key[0]
+        updated = changes.update_rows(self.scan(), new_values, key, match)
+        return self._replace(updated, key_may_change=True, audit=["updated"])
+
+    def delete(self, where: Column | str | None = None) -> DataFrame:
+        """Delete the rows for which the condition is true, or all rows. Returns those that remain."""
+        return self.store.replace(self.name, changes.delete_rows(self.scan(), where))
+
+    def add_column(self, name: str, data_type: str) -> None:
+        """Add a column that is null in all stored rows."""
+        rows = self.scan()
+        if name.lower() in map(str.lower, rows.columns):
+            raise SchemaError(f"{self.name} already has a column {name}")
+        self.store.replace(self.name, rows.withColumn(name, F.lit(None).cast(data_type)))
+
+    def drop_column(self, name: str) -> None:
+        """Remove a column with its values and its default. Columns of a key cannot be removed."""
+        rows = self.scan()
+        require_columns(rows, [name])
+        if name in self.spec.parents or any(name in key for key in self.spec.keys.values()):
+            raise SchemaError(f"{name} is part of a key of {self.name}")
+        defaults = {column: value for column, value in self._defaults().items() if column != name}
+        self.store.replace(self.name, rows.drop(name), properties={"defaults": defaults})
+
+    def set_default(self, name: str, value: str | float | bool | None) -> None:
+        """Give later batches that omit the column this value. Stored and supplied nulls stay null."""
+        require_columns(self.scan(), [name])
+        self.store.set_properties(self.name, {"defaults": self._defaults() | {name: value}})
+
+    def copy_to(self, name: str) -> DataFrame:
+        """Write an independent copy, with the same rules and defaults, under a name that is not taken."""
+        properties = {"spec": asdict(self.spec) | {"name": name}, "defaults": self._defaults()}
+        return self.store.create(name, self.scan(), properties=properties)
+
+    def _defaults(self) -> dict[str, Any]:
+        return self.store.version(self.name).properties.get("defaults", {})
+
+    def _as_rows(self, batch: DataFrame, order: str) -> DataFrame:
+        return changes.as_rows_of(self.scan(), self._with_ids(batch, order), order, self._defaults())
+
+    def _with_ids(self, batch: DataFrame, order: str) -> DataFrame:
+        if len(self.spec.primary_key) != 1 or self.spec.primary_key[0] in batch.columns:
+            return batch
+        key, prefix = self.spec.primary_key[0], self.spec.id_prefix or ""
+        number = F.expr(f"try_cast(substr({quoted(key)}, {len(prefix) + 1}) AS bigint)")
+        return with_serial_key(batch, [order], key, prefix, next_id(self.scan(), number))
+
+    def _append(self, rows: DataFrame) -> DataFrame:
+        columns = map(quoted, self.scan().columns)
+        return self.store.append(self.name, rows.selectExpr(*columns), check=self._check)
+
+    def _replace(self, rows: DataFrame, key_may_change: bool, audit: Sequence[str] = ()) -> DataFrame:
+        return self.store.replace(self.name, rows, check=partial(self._check, key_may_change=key_may_change), audit=audit)
+
+    def _check(self, rows: DataFrame, key_may_change: bool = False) -> None:
+        spec = self.spec
+        if spec.primary_key and (key_may_change or self.enforce_all):
+            require_key(rows, spec.primary_key)
+        elif spec.primary_key:
+            require_none(rows.where(~all_present(spec.primary_key)), "the primary key with a null", rows)
+        if not self.enforce_all:
+            return
+        for key in spec.unique_keys.values():
+            require_key(rows, key, primary=False)
+        for column, parent in spec.parents.items():
+            require_none(orphans(rows, column, self.store.read(parent)), f"the link of {column} to {parent}", rows)
+        if spec.id_prefix is not None:
+            require_none(malformed_ids(rows, spec.primary_key[0], spec.id_prefix), "the id format", rows)

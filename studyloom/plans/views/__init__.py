@@ -1,0 +1 @@
+"""The analytic views over the stored forms and ratings."""

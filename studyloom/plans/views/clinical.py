@@ -1,0 +1,53 @@
+"""Clinical forms with decoded diagnoses."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.forms import is_complete, visit_numbers
+from studyloom.operators.joins import lookup
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.forms import EVENT, SUBJECT, form_rows
+from studyloom.sources.catalog import FORM_KEY
+
+CLINICAL_FIELDS = ("primary_diagnosis", "neurologist")
+
+CONTROL_CODE = 0
+
+# The codes that mean "other", and the field that then holds the answer.
+OTHER_DIAGNOSES = {5: "other_dementia", 13: "other_neuropathy", 23: "other_ataxia", 24: "other_primary_diagnosis"}
+OTHER_NEUROLOGIST = {99: "other_neurologist"}
+
+LATEST_DATED = f"struct(date_enrolled, {EVENT})"
+"""Orders a subject's clinical forms so that the one enrolled last is greatest and undated ones are least."""
+
+LATEST_ENTERED = f"struct(date_enrolled IS NULL, date_enrolled, {EVENT})"
+"""The same, but an undated form counts as the latest. The views' `latest_diagnosis_ids` go by this order."""
+
+
+def diagnoses(labels: Labels, codes: str = "primary_diagnosis") -> Column:
+    """The names of a list of diagnosis codes; "other" codes take the free texts of the same row."""
+    return labels.of_list("primary_diagnosis", codes, OTHER_DIAGNOSES)
+
+
+def clean_clinical(forms: DataFrame, labels: Labels) -> DataFrame:
+    """Every clinical form decoded, with the diagnosis codes of the subject's latest form beside its own."""
+    rows = form_rows(forms, "clinical")
+    latest = rows.groupBy(*SUBJECT).agg(F.expr(f"max_by(primary_diagnosis, {LATEST_ENTERED}) AS latest_diagnosis_ids"))
+    return lookup(rows, latest, SUBJECT).select(
+        *FORM_KEY,
+        *visit_numbers(EVENT),
+        is_complete("complete").alias("complete"),
+        "date_enrolled",
+        "end_time",
+        labels.of("neurologist", overrides=OTHER_NEUROLOGIST).alias("neurologist"),
+        F.col("primary_diagnosis").alias("diagnosis_ids"),
+        diagnoses(labels).alias("diagnoses"),
+        "latest_diagnosis_ids",
+        diagnoses(labels, "latest_diagnosis_ids").alias("latest_diagnoses"),
+        "year_primary_diagnosis",
+        "age_symptom_onset",
+        "secondary_diagnosis",
+        "diagnosis_notes",
+        F.array_contains("drug_trial_past_or_present", 1).alias("drug_trial_present"),
+        F.array_contains("drug_trial_past_or_present", 2).alias("drug_trial_past"),
+    )

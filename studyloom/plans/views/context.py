@@ -1,0 +1,142 @@
+"""What was known about a subject at each recorded session."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.dates import completed_years, is_recent
+from studyloom.operators.joins import lookup, union_all
+from studyloom.operators.nearest import Timeline, nearest_rows
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.clinical import CONTROL_CODE, diagnoses
+from studyloom.plans.views.demographics import birth_facts
+from studyloom.plans.views.forms import EVENT, SUBJECT, form_rows
+from studyloom.plans.views.ratings import scale_columns
+from studyloom.scales import BARS, SARA, UPDRS
+from studyloom.sources.catalog import FORM_KEY, QUESTIONNAIRES
+
+DATED_FORMS = ("demographic", "clinical", *QUESTIONNAIRES)
+
+
+def visits_in_context(
+    subjects: DataFrame, sessions: DataFrame, forms: DataFrame, ratings: DataFrame, labels: Labels
+) -> DataFrame:
+    """Each recorded visit with the demographics, diagnosis, rating and self-report nearest to it in time.
+
+    A recorded visit is a day on which a known subject has both a session and a scheduled visit. It gives one
+    row, under the day's first session id, however many sessions, consents or equally near forms there are;
+    of these the least event name is taken. Every match comes with its day, its offset (visit minus form) and
+    whether it is recent. Demographics count only for subjects with a baseline and a consent.
+    """
+    visit = [*SUBJECT, "visit_date"]
+    recorded = (
+        union_all(
+            [
+                sessions.selectExpr(*SUBJECT, "session_date AS visit_date", "log_session_id"),
+                form_rows(forms, "visit").selectExpr(*visit, "true AS scheduled"),
+            ]
+        )
+        .groupBy(*visit)
+        .agg(F.min("log_session_id").alias("log_session_id"), F.max("scheduled").alias("scheduled"))
+        .where("scheduled AND log_session_id IS NOT NULL")
+    )
+
+    def timeline(rows: DataFrame, day: str, *values: Column | str) -> Timeline:
+        return Timeline(rows.select(*FORM_KEY, F.expr(f"CAST({day} AS date) AS day"), *values), "day", EVENT)
+
+    scores = [column for scale in (BARS, UPDRS, SARA) for column in (*scale_columns(scale), f"{scale.name}_total")]
+    timelines = {
+        "demographic": timeline(form_rows(forms, "demographic"), "end_time", "handedness"),
+        "clinical": timeline(
+            form_rows(forms, "clinical"), "date_enrolled", "primary_diagnosis", diagnoses(labels).alias("diagnoses")
+        ),
+        "scales": timeline(ratings, "end_time", F.struct(*scores).alias("scores")),
+        "prom": timeline(form_rows(forms, "prom"), "end_time", "answers", "total"),
+    }
+    matched = (
+        nearest_rows(recorded, "subject_id", "visit_date", timelines, keep=["log_session_id"])
+        .join(_enrolment(forms), SUBJECT)
+        .join(birth_facts(subjects), SUBJECT)
+        .withColumn("demographic", F.expr("IF(consented AND baseline IS NOT NULL, demographic, NULL)"))
+    )
+
+    def closeness(name: str) -> list[Column]:
+        offset = F.expr(f"datediff(visit_date, {name}.day)")
+        day = F.expr(f"{name}.day AS {name}_date")
+        return [day, offset.alias(f"{name}_offset_days"), is_recent(offset).alias(f"recent_{name}")]
+
+    handedness = labels.of("handedness", "demographic.handedness")
+    left_arm, right_arm = (F.col(f"scales.scores.bars_finger_nose_{side}") for side in ("left", "right"))
+    return matched.select(
+        *SUBJECT,
+        "log_session_id",
+        "visit_date",
+        F.expr("coalesce(baseline.test_subject_boolean, true) AS test_subject_boolean"),
+        *(column for name in timelines for column in closeness(name)),
+        completed_years(F.col("date_of_birth"), F.col("visit_date")).alias("age"),
+        F.expr("CASE gender_at_birth WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE '?' END AS gender_at_birth"),
+        handedness.alias("handedness"),
+        F.expr("clinical.primary_diagnosis AS diagnosis_ids"),
+        "clinical.diagnoses",
+        F.expr(f"array_contains(clinical.primary_diagnosis, {CONTROL_CODE}) IS TRUE AS is_control"),
+        F.expr("left(baseline.adult_remote_id, length(baseline.adult_remote_id) - length('.0')) AS remote_id"),
+        F.when(handedness == "Left", left_arm).otherwise(right_arm).alias("bars_dominant_arm"),
+        "scales.scores.*",
+        F.expr("prom.answers AS prom_answers"),
+        F.expr("prom.total AS prom_total"),
+    )
+
+
+def _enrolment(forms: DataFrame) -> DataFrame:
+    baseline = "IF(baseline IS NULL, NULL, struct(baseline.test_subject_boolean, baseline.adult_remote_id))"
+    return (
+        forms.selectExpr(*FORM_KEY, f"{baseline} AS baseline", "consent IS NOT NULL AS consented")
+        .groupBy(*SUBJECT)
+        .agg(
+            F.expr(f"min_by(baseline, {EVENT}) FILTER (WHERE baseline IS NOT NULL) AS baseline"),
+            F.expr("any(consented) AS consented"),
+        )
+    )
+
+
+def nearest_forms(sessions: DataFrame, forms: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per dated session and kind of form: whether the subject has one, the nearest, and if it is recent."""
+    sources = {form: form_rows(forms, form) for form in DATED_FORMS} | {"rating_scales": ratings}
+    timelines = {
+        form: Timeline(rows.selectExpr(*FORM_KEY, "CAST(end_time AS date) AS day"), "day", EVENT)
+        for form, rows in sources.items()
+    }
+    matches = nearest_rows(sessions, "subject_id", "session_date", timelines)
+    each_form = ", ".join(f"'{form}', {form}" for form in timelines)
+    offset = F.expr("datediff(session_date, match.day)")
+    return (
+        lookup(sessions, matches, [*SUBJECT, "session_date"], "inner")
+        .selectExpr("log_session_id", "session_date", f"stack({len(timelines)}, {each_form}) AS (form, match)")
+        .select(
+            "log_session_id",
+            "form",
+            F.expr("IF(match IS NULL, 0, 1) AS present"),
+            F.expr(f"match.{EVENT} AS matched_event"),
+            offset.alias("offset_days"),
+            is_recent(offset).alias("recent"),
+        )
+    )
+
+
+def unmatched_days(sessions: DataFrame, forms: DataFrame) -> DataFrame:
+    """The days with only a session or only a scheduled visit, each with the nearest day of the other kind."""
+    days = {
+        "session": sessions.selectExpr(*SUBJECT, "session_date AS on_date"),
+        "visit": form_rows(forms, "visit").selectExpr(*SUBJECT, "visit_date AS on_date"),
+    }
+    timelines = {side: Timeline(rows, "on_date", "on_date") for side, rows in days.items()}
+    return (
+        nearest_rows(union_all(days.values()), "subject_id", "on_date", timelines)
+        .where("NOT session.on_date <=> visit.on_date")
+        .selectExpr(
+            *SUBJECT,
+            "on_date",
+            "IF(session.on_date = on_date, 'session_without_visit', 'visit_without_session') AS problem",
+            "IF(session.on_date = on_date, visit.on_date, session.on_date) AS nearest_date",
+        )
+        .withColumn("offset_days", F.datediff("on_date", "nearest_date"))
+    )

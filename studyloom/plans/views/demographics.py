@@ -1,0 +1,109 @@
+"""Demographic forms together with baseline, consent and subject data."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.forms import is_complete, visit_numbers
+from studyloom.functions.value_types import whole_number
+from studyloom.operators.joins import lookup, salted_join, union_all, without_match
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.forms import EVENT, SUBJECT, form_rows
+from studyloom.sources.catalog import FORM_KEY
+
+# The coded fields. Per field, the code for "prefer not to say" (None) or for "other" (the free-text field).
+SPECIAL_CODES = {
+    "gender_current": {7: None},
+    "gender_at_birth": {},
+    "handedness": {},
+    "race": {7: None},
+    "ancestry": {12: None},
+    "ethnicity": {3: None},
+    "health_history": {},
+    "smartphone_ease_of_usage": {},
+    "primary_language": {11: "primary_language_other"},
+    "first_language": {11: "first_language_other"},
+    "education": {},
+    "employment": {},
+    "marital_status": {},
+    "recruitment_mechanism": {9: "recruitment_mechanism_other"},
+}
+DEMOGRAPHIC_FIELDS = tuple(SPECIAL_CODES)
+LIST_FIELDS = ("race", "ancestry", "health_history")
+
+
+def birth_facts(subjects: DataFrame) -> DataFrame:
+    """Each subject's `date_of_birth`, and `gender_at_birth` as a number: the table has both `1` and `1.0`."""
+    return subjects.select(
+        *SUBJECT,
+        F.col("date_of_birth_subject").alias("date_of_birth"),
+        whole_number(F.col("gender_at_birth"), "int").alias("gender_at_birth"),
+    )
+
+
+def clean_demographics(forms: DataFrame, subjects: DataFrame, labels: Labels) -> DataFrame:
+    """One decoded row for each combination of a subject's baseline, consent and demographic forms.
+
+    A baseline whose subject lacks a consent or a demographic form still counts, but stays anonymous: its row
+    has only the test flag, race and ethnicity.
+    """
+    baselines = form_rows(forms, "baseline").withColumnRenamed(EVENT, "baseline_event").drop("adult_remote_id")
+    consents = form_rows(forms, "consent").selectExpr(
+        *SUBJECT, f"{EVENT} AS consent_event", "subject_age_first_contact AS age_first_contact"
+    )
+    combined = salted_join([form_rows(forms, "demographic"), consents, baselines], "subject_id")
+
+    has_both = (
+        forms.selectExpr(*SUBJECT, "demographic IS NOT NULL AS answered", "consent IS NOT NULL AS consented")
+        .groupBy(*SUBJECT)
+        .agg(F.expr("any(answered) AND any(consented) AS has_both"))
+        .where("has_both")
+    )
+    anonymous = without_match(baselines, has_both, SUBJECT).drop(*SUBJECT)
+
+    def decoded(field: str) -> Column:
+        decode = labels.of_list if field in LIST_FIELDS else labels.of
+        return decode(field, overrides=SPECIAL_CODES[field]).alias("gender" if field == "gender_current" else field)
+
+    return union_all([lookup(combined, birth_facts(subjects), SUBJECT), anonymous]).select(
+        *FORM_KEY,
+        *visit_numbers(F.expr(f"replace({EVENT}, 'enrollment', 'v1')")),
+        is_complete("complete").alias("complete"),
+        "test_subject_boolean",
+        "end_time",
+        "age_first_contact",
+        "date_of_birth",
+        *map(decoded, DEMOGRAPHIC_FIELDS),
+    )
+
+
+def with_enrolment_facts(forms: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each demographic form, once, with facts from the first baseline, the consent in force and the subject.
+
+    Without a baseline the subject is taken for a test subject. A lone consent counts whatever its flag; of
+    several, only one that is marked as current.
+    """
+    facts = (
+        forms.where("baseline IS NOT NULL OR consent IS NOT NULL")
+        .selectExpr(
+            *FORM_KEY,
+            "IF(baseline IS NULL, NULL, struct(baseline.test_subject_boolean, baseline.adult_remote_id)) AS baseline",
+            "consent",
+        )
+        .groupBy(*SUBJECT)
+        .agg(
+            F.expr(f"min_by(baseline, {EVENT}) FILTER (WHERE baseline IS NOT NULL) AS baseline"),
+            F.expr(
+                f"""IF(count(consent) = 1, max(consent.subject_age_first_contact),
+                min_by(consent.subject_age_first_contact, {EVENT}) FILTER (WHERE consent.current_instance = 1)
+                ) AS age_first_contact"""
+            ),
+        )
+        .join(birth_facts(subjects), SUBJECT, "full")
+    )
+    return lookup(forms.where("demographic IS NOT NULL").select(*FORM_KEY), facts, SUBJECT).selectExpr(
+        *FORM_KEY,
+        "IF(baseline IS NULL, true, baseline.test_subject_boolean) AS test_subject_boolean",
+        "IF(baseline IS NULL, '', baseline.adult_remote_id) AS adult_remote_id",
+        "age_first_contact",
+        "date_of_birth",
+    )

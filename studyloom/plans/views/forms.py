@@ -1,0 +1,22 @@
+"""Reading single forms out of `study_forms`, which keeps nine of them side by side as struct columns."""
+
+from pyspark.sql import DataFrame
+
+from studyloom.operators.joins import with_match
+from studyloom.sources.catalog import FORM_KEY
+
+SUBJECT = ["subject_id"]
+EVENT = "redcap_event_name"
+
+IS_REAL_BASELINE = "NOT baseline.test_subject_boolean"
+"""A subject is real, rather than made up to test the equipment, if any of its baseline forms says so."""
+
+
+def form_rows(forms: DataFrame, form: str) -> DataFrame:
+    """The rows in which a form was filled in, with its fields as columns."""
+    return forms.where(f"{form} IS NOT NULL").selectExpr(*FORM_KEY, f"{form}.*")
+
+
+def of_real_subjects(rows: DataFrame, forms: DataFrame) -> DataFrame:
+    """The rows whose subject is real. Several baseline forms do not repeat a row."""
+    return with_match(rows, forms.where(IS_REAL_BASELINE), SUBJECT)

@@ -1,0 +1,62 @@
+"""Publishing the analytic views, so that analysts can query them by name in Spark SQL."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from studyloom.operators.joins import union_all
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.clinical import CLINICAL_FIELDS, clean_clinical
+from studyloom.plans.views.context import visits_in_context
+from studyloom.plans.views.demographics import DEMOGRAPHIC_FIELDS, clean_demographics
+from studyloom.plans.views.ratings import RATING_FIELDS, clean_ratings, scale_ratings
+from studyloom.plans.views.visits import clean_visits, summarize_subjects
+from studyloom.scales import SCALES
+from studyloom.sources.warehouse import Warehouse
+
+
+def view_labels(dictionary: DataFrame) -> Labels:
+    """The labels of all fields that the views decode."""
+    return Labels(dictionary, (*RATING_FIELDS, *CLINICAL_FIELDS, *DEMOGRAPHIC_FIELDS))
+
+
+def define_views(store: Warehouse) -> dict[str, DataFrame]:
+    """All views by name: first the cleaned forms, then those that build on them."""
+    subjects, sessions, forms, ratings = map(store.read, ("subjects", "log_session", "study_forms", "rating_scales"))
+    labels = view_labels(store.read("data_dictionary"))
+    return {
+        "visit_dates_clean": clean_visits(forms),
+        "rating_scales_clean": clean_ratings(ratings, labels),
+        "clinical_clean": clean_clinical(forms, labels),
+        "demographic_clean": clean_demographics(forms, subjects, labels),
+        "longitudinal_summary": summarize_subjects(forms, labels),
+        **{f"scale_{scale.name}": scale_ratings(ratings, labels, scale) for scale in SCALES},
+        "visit_context": visits_in_context(subjects, sessions, forms, ratings, labels),
+    }
+
+
+def publish_views(store: Warehouse) -> list[str]:
+    """Drop the views, last first, and publish them again in the session. Returns their names in order.
+
+    A view holds the table versions and labels of the moment it was published, so run this after a refresh.
+    Nothing is dropped until all the new definitions have been made.
+    """
+    views = define_views(store)
+    for name in reversed(views):
+        store.spark.catalog.dropTempView(name)
+    for name, view in views.items():
+        view.createTempView(name)
+    return list(views)
+
+
+def view_sizes(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The position of each published view, its number of rows and its number of subjects."""
+    subjects = union_all(
+        spark.table(name).selectExpr(f"{position} AS position", "subject_id") for position, name in enumerate(names, 1)
+    )
+    sizes = subjects.groupBy("position").agg(F.count("*").alias("rows"), F.count_distinct("subject_id").alias("ids"))
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(names)))
+    return (
+        listed.selectExpr("col AS view_name", "pos + 1 AS position")
+        .join(sizes, "position", "left")
+        .selectExpr("view_name", "position", "coalesce(rows, 0) AS row_count", "coalesce(ids, 0) AS subject_count")
+    )

@@ -1,0 +1,53 @@
+"""Clinician ratings with cleaned item scores."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.forms import is_complete, score, visit_numbers
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.forms import EVENT
+from studyloom.scales import SCALES, UPDRS, Scale
+from studyloom.sources.catalog import FORM_KEY
+
+RATING_FIELDS = ("rater",)
+OTHER_RATER = {4: "other_rater"}
+
+UPDRS_FINDINGS = ("updrs_dyskinesia_boolean AS updrs_dyskinesia", "updrs_dyskinesia_interfere", "levodopa_minutes")
+
+
+def was_performed(scale: Scale) -> Column:
+    """Whether the rater marked the scale as performed; null if the list of scales cannot tell."""
+    return F.array_contains("assessments_performed", scale.code)
+
+
+def scale_columns(scale: Scale) -> list[Column]:
+    """A scale's item scores in points under their clean names, and its further findings."""
+    scores = [score(item, scale.divisor).alias(name) for item, name in zip(scale.items, scale.clean_items)]
+    return scores + [F.expr(finding) for finding in UPDRS_FINDINGS if scale == UPDRS]
+
+
+def clean_ratings(ratings: DataFrame, labels: Labels) -> DataFrame:
+    """Every rating with all five scales: whether each was performed, its scores, and its total as entered."""
+    columns = _occasion(labels)
+    for scale in SCALES:
+        columns += [was_performed(scale).alias(f"{scale.name}_performed"), *scale_columns(scale)]
+        columns += [f"{scale.name}_total"] if scale.has_total else []
+    return ratings.select(*columns)
+
+
+def scale_ratings(ratings: DataFrame, labels: Labels, scale: Scale) -> DataFrame:
+    """The ratings at which one scale was performed, with its scores. No other item is read."""
+    return ratings.where(was_performed(scale)).select(*_occasion(labels), *scale_columns(scale))
+
+
+def _occasion(labels: Labels) -> list[Column | str]:
+    return [
+        *FORM_KEY,
+        *visit_numbers(EVENT),
+        is_complete("complete").alias("complete"),
+        "visit_date",
+        "end_time",
+        F.expr("in_person = 1 AS in_person"),
+        labels.of("rater", overrides=OTHER_RATER).alias("rater_name"),
+        "rater_comments",
+    ]

@@ -1,0 +1,73 @@
+"""Scheduled visits, and one summary row per subject."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.forms import is_complete, visit_numbers
+from studyloom.plans.dictionary.labels import Labels
+from studyloom.plans.views.clinical import LATEST_DATED, LATEST_ENTERED, OTHER_DIAGNOSES, diagnoses
+from studyloom.plans.views.demographics import SPECIAL_CODES
+from studyloom.plans.views.forms import EVENT, IS_REAL_BASELINE, SUBJECT, form_rows
+from studyloom.sources.catalog import FORM_KEY
+
+
+def clean_visits(forms: DataFrame) -> DataFrame:
+    """Every scheduled visit with its number, study arm and completion flag."""
+    return form_rows(forms, "visit").select(
+        *FORM_KEY, *visit_numbers(EVENT), is_complete("complete").alias("complete"), "visit_date", "visit_time"
+    )
+
+
+def visit_spans(forms: DataFrame) -> DataFrame:
+    """Per subject with a visit: the number of visits, dated or not, and the span of the dated ones."""
+    return form_rows(forms, "visit").groupBy(*SUBJECT).agg(F.count("*").alias("num_visits"), *_span())
+
+
+def summarize_subjects(forms: DataFrame, labels: Labels) -> DataFrame:
+    """Per real subject with a visit: the span of visits, the latest diagnosis and the latest demographics.
+
+    Gender and age are given only for subjects with both a demographic form and a consent. All five forms lie
+    in one table, so this is a single aggregation without a join.
+    """
+    notes = ", ".join(f"clinical.{name}" for name in (*OTHER_DIAGNOSES.values(), "secondary_diagnosis", "diagnosis_notes"))
+    rows = forms.selectExpr(
+        *FORM_KEY,
+        f"{IS_REAL_BASELINE} AS is_real",
+        *(f"{form} IS NOT NULL AS is_{form}" for form in ("visit", "consent", "demographic", "clinical")),
+        "visit.visit_date",
+        "consent.subject_age_first_contact",
+        "demographic.end_time",
+        "demographic.gender_current",
+        "clinical.date_enrolled",
+        "clinical.primary_diagnosis",
+        f"struct({notes}) AS notes",
+    )
+    facts = (
+        "any(is_real) AS is_real",
+        "count_if(is_visit) AS num_visits",
+        "any(is_demographic) AND any(is_consent) AS is_described",
+        "min(subject_age_first_contact) AS age_first_contact",
+        f"max_by(gender_current, struct(end_time, {EVENT})) FILTER (WHERE is_demographic) AS gender_current",
+        f"max_by(primary_diagnosis, {LATEST_ENTERED}) FILTER (WHERE is_clinical) AS latest_diagnosis_ids",
+        f"max_by(notes, {LATEST_DATED}) FILTER (WHERE is_clinical) AS notes",
+    )
+    subjects = rows.groupBy(*SUBJECT).agg(*map(F.expr, facts), *_span()).where("is_real AND num_visits > 0")
+    gender = labels.of("gender_current", overrides=SPECIAL_CODES["gender_current"])
+    return subjects.select("*", "notes.*").select(
+        *SUBJECT,
+        "num_visits",
+        "first_visit",
+        "last_visit",
+        "total_days",
+        F.expr("IF(is_described, age_first_contact, NULL) AS age_first_contact"),
+        F.when(F.col("is_described"), gender).alias("gender"),
+        "latest_diagnosis_ids",
+        F.when(F.isnotnull("notes"), diagnoses(labels, "latest_diagnosis_ids")).alias("latest_diagnoses"),
+        "secondary_diagnosis",
+        "diagnosis_notes",
+    )
+
+
+def _span() -> list[Column]:
+    first, last = F.min("visit_date"), F.max("visit_date")
+    return [first.alias("first_visit"), last.alias("last_visit"), F.datediff(last, first).alias("total_days")]

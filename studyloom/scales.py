@@ -1,0 +1,80 @@
+"""The five clinician rating scales and their items."""
+
+import re
+from dataclasses import dataclass
+
+HIGHEST_SCORE = 95
+"""Stored item values above this say why an item was not rated; they are not scores."""
+
+
+@dataclass(frozen=True)
+class Scale:
+    """A rating scale: its code in `assessments_performed`, its items and how they are stored."""
+
+    name: str
+    code: int
+    item_names: str
+    divisor: int = 1
+    has_total: bool = False
+
+    @property
+    def items(self) -> list[str]:
+        """Stored column names, in the order of the paper form."""
+        return [f"{self.name}_{item}" for item in self.item_names.split()]
+
+    @property
+    def clean_items(self) -> list[str]:
+        """Column names in the views: the stored ones without their item number."""
+        return [re.sub(r"_[0-9]+[a-z]?$", "", item) for item in self.items]
+
+
+# The items of each scale as the rating form names them; most end in their number on the form.
+BARS = Scale(
+    "bars",
+    1,
+    "gait heel_shin_right heel_shin_left finger_nose_right finger_nose_left speech oculomotor",
+    divisor=10,
+    has_total=True,
+)
+SARA = Scale(
+    "sara",
+    2,
+    """gait_1 stance_2 sitting_3 speech_disturbance_4 finger_chase_right_5 finger_chase_left_5
+    finger_nose_right_6 finger_nose_left_6 alternating_hand_movements_right_7
+    alternating_hand_movements_left_7 heel_shin_right_8 heel_shin_left_8""",
+    has_total=True,
+)
+MICARS = Scale(
+    "micars",
+    4,
+    """rebound_right_16 rebound_left_16 overshoot_arms_right_17 overshoot_arms_left_17 spiral_18
+    dysarthria_fluency_of_speech_19 dysarthria_clarity_of_speech_20 dysarthria_alternating_syllables_21
+    nystagmus_23 abnormalities_ocular_pursuit_24 dysmetria_saccade_25 saccadic_intrusions_26""",
+)
+UPDRS = Scale(
+    "updrs",
+    3,
+    """speech_1 facial_expressions_2 rigidity_neck_3 rigidity_rue_3 rigidity_lue_3 rigidity_rle_3
+    rigidity_lle_3 finger_tapping_right_4 finger_tapping_left_4 hand_movements_right_5 hand_movements_left_5
+    pronation_supination_right_6 pronation_supination_left_6 toe_tapping_right_7 toe_tapping_left_7
+    leg_agility_right_8 leg_agility_left_8 arising_from_chair_9 gait_10 gait_freeze_11 postural_stability_12
+    posture_13 global_spontaneity_of_movement_14 postural_tremor_right_15 postural_tremor_left_15
+    kinetic_tremor_right_16 kinetic_tremor_left_16 rest_tremor_rue_17 rest_tremor_lue_17 rest_tremor_rle_17
+    rest_tremor_lle_17 rest_tremor_lip_jaw_17 tremor_constancy_of_rest_tremor_18""",
+    has_total=True,
+)
+UHDRS = Scale(
+    "uhdrs",
+    5,
+    """pursuit_horizontal_1a pursuit_vertical_1b saccade_initation_horizontal_2a
+    saccade_initation_vertical_2b saccade_velocity_horizontal_3a saccade_velocity_vertical_3b dysarthria_4
+    tongue_protrusion_5 finger_taps_right_6a finger_taps_left_6b pronate_supinate_hands_right_7a
+    pronate_supinate_hands_left_7b luria rigidity_arms_right_9a rigidity_arms_left_9b bradykinesia_body
+    maximal_dystonia_trunk_11a maximal_dystonia_rue_11b maximal_dystonia_lue_11c maximal_dystonia_rle_11d
+    maximal_dystonia_lle_11e maximal_chorea_face_12a maximal_chorea_bol_12b maximal_chorea_trunk_12c
+    maximal_chorea_rue_12d maximal_chorea_lue_12e maximal_chorea_rle_12f maximal_chorea_lle_12g gait_13
+    tandem_walking_14 tandem_retropulsion_pull_test_15 diagnosis_confidence_level_17""",
+)
+
+SCALES = (BARS, SARA, MICARS, UPDRS, UHDRS)
+ALL_ITEMS = [item for scale in SCALES for item in scale.items]

@@ -1,0 +1,47 @@
+"""Session set-up and two small helpers for running Spark actions."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from studyloom.errors import TooManyRowsError
+
+# Results do not depend on these settings; speed does.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+METADATA_ROW_LIMIT = 200_000
+CONCURRENT_ACTIONS = 8
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Without `master`, spark-submit's choice stands."""
+    builder = SparkSession.builder.appName("studyloom").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def collect_metadata(rows: DataFrame, what: str, limit: int = METADATA_ROW_LIMIT) -> list[Row]:
+    """Fetch rows that describe the data (schemas, code books, totals), failing rather than truncating."""
+    fetched = rows.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise TooManyRowsError(f"more than {limit} {what}")
+    return fetched
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that a short one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, the error is raised after the others have ended.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [action.result() for action in started]

@@ -1,0 +1,174 @@
+"""The study's tables: columns, keys, links between them and id formats."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from studyloom.scales import ALL_ITEMS
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """What a table holds and the rules it should keep. Spark enforces none; the jobs check them."""
+
+    name: str
+    schema: str
+    primary_key: tuple[str, ...]
+    unique_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    parents: Mapping[str, str] = field(default_factory=dict)
+    """Column -> the table whose column of the same name it points to."""
+    id_prefix: str | None = None
+    """If set, the primary key is this text followed by digits."""
+
+    @property
+    def keys(self) -> dict[str, tuple[str, ...]]:
+        """Every unique key by name; the primary key is named after its columns."""
+        primary = {"_".join(self.primary_key): self.primary_key} if self.primary_key else {}
+        return primary | dict(self.unique_keys)
+
+
+FORM_KEY = ("subject_id", "redcap_event_name")
+IDENTITY = ("first_name_birth", "last_name_birth", "date_of_birth_subject")
+QUESTIONNAIRES = ("prom", "speech", "fatigue", "anxiety")
+
+_QUESTIONNAIRE = "struct<complete int, end_time timestamp_ntz, answers array<smallint>, total double>"
+
+DATA_DICTIONARY = TableSpec(
+    "data_dictionary",
+    """field_name string, project string, exported_at timestamp_ntz, field_order int, form_name string,
+    section_header string, field_type string, field_label string, select_choices_or_calculations string,
+    text_validation_type_or_show_slider_number string, required_field string, matrix_group_name string,
+    field_annotation string""",
+    ("project", "exported_at", "field_name"),
+)
+DISEASE_CATEGORIES = TableSpec(
+    "disease_categories",
+    "disease string, short_name string, subgroups array<string>, phenotypes array<string>",
+    ("disease",),
+)
+SURVEY_EXPORT = TableSpec(
+    "survey_export",
+    """row_id bigint, fetched_at timestamp_ntz, project string, report string, record_id string,
+    redcap_event_name string, payload string""",
+    ("row_id",),
+)
+SUBJECTS = TableSpec(
+    "subjects",
+    """subject_id string, redcap_event_name string, first_name_birth string, middle_name_birth string,
+    last_name_birth string, date_of_birth_subject date, country_of_birth string, gender_at_birth string,
+    birthplace string, old_subject_id string""",
+    ("subject_id",),
+    unique_keys={"identity": IDENTITY},
+    id_prefix="",
+)
+STUDY_FORMS = TableSpec(
+    "study_forms",
+    f"""subject_id string, redcap_event_name string,
+    visit struct<complete int, visit_date date, visit_time string>,
+    baseline struct<test_subject_boolean boolean, race array<smallint>, ethnicity smallint,
+        adult_remote_id string>,
+    consent struct<subject_age_first_contact double, current_instance smallint>,
+    demographic struct<complete int, end_time timestamp_ntz, gender_current smallint, handedness smallint,
+        smartphone_ease_of_usage smallint, primary_language smallint, first_language smallint,
+        education smallint, employment smallint, marital_status smallint, recruitment_mechanism smallint,
+        ancestry array<smallint>, health_history array<smallint>, primary_language_other string,
+        first_language_other string, recruitment_mechanism_other string>,
+    clinical struct<complete int, date_enrolled date, end_time timestamp_ntz, neurologist smallint,
+        other_neurologist string, primary_diagnosis array<smallint>, other_dementia string,
+        other_neuropathy string, other_ataxia string, other_primary_diagnosis string,
+        year_primary_diagnosis date, age_symptom_onset double, secondary_diagnosis string,
+        diagnosis_notes string, drug_trial_past_or_present array<smallint>>,
+    {", ".join(f"{form} {_QUESTIONNAIRE}" for form in QUESTIONNAIRES)}""",
+    FORM_KEY,
+    parents={"subject_id": "subjects"},
+)
+RATING_SCALES = TableSpec(
+    "rating_scales",
+    f"""subject_id string, redcap_event_name string, complete int, visit_date date, end_time timestamp_ntz,
+    in_person smallint, rater smallint, other_rater string, rater_comments string,
+    assessments_performed array<smallint>, {", ".join(f"{item} smallint" for item in ALL_ITEMS)},
+    bars_total double, sara_total double, updrs_total double, updrs_dyskinesia_boolean boolean,
+    updrs_dyskinesia_interfere boolean, levodopa_minutes bigint""",
+    FORM_KEY,
+)
+LOG_SESSION = TableSpec(
+    "log_session",
+    "log_session_id bigint, subject_id string, session_date date, application_id string",
+    ("log_session_id",),
+    parents={"subject_id": "subjects"},
+)
+LOG_TASK = TableSpec(
+    "log_task",
+    """log_task_id string, log_session_id bigint, subject_id string, task_id string, stimulus_id string,
+    date_times array<timestamp_ntz>, task_notes_file string, task_output_files array<string>""",
+    ("log_task_id",),
+    parents={"subject_id": "subjects", "log_session_id": "log_session"},
+    id_prefix="task_log_",
+)
+LOG_SENSOR_FILE = TableSpec(
+    "log_sensor_file",
+    """log_sensor_file_id string, log_task_id string, device_id string, sensor_id string,
+    file_start_time timestamp_ntz, file_end_time timestamp_ntz, true_temporal_resolution double,
+    sensor_file_path array<string>""",
+    ("log_sensor_file_id",),
+    parents={"log_task_id": "log_task"},
+    id_prefix="sens_log_",
+)
+LOG_FILE = TableSpec(
+    "log_file",
+    """operation_id bigint, log_sensor_file_id string, src_dirname string, dest_dirname string, fname string,
+    time_verified timestamp_ntz, rsync_operation string, is_deleted boolean, is_finished boolean""",
+    ("operation_id",),
+    parents={"log_sensor_file_id": "log_sensor_file"},
+)
+DISK_FILES = TableSpec(
+    "disk_files",
+    """folder string, volume string, file_name string, size_bytes bigint, modified_at timestamp_ntz,
+    file_bytes binary""",
+    ("folder", "volume", "file_name"),
+)
+TRANSFER_LISTING = TableSpec(
+    "transfer_listing",
+    "line_id bigint, src_dirname string, dest_dirname string, line_text string",
+    ("line_id",),
+)
+
+TABLES = {
+    spec.name: spec
+    for spec in (
+        DATA_DICTIONARY,
+        DISEASE_CATEGORIES,
+        SURVEY_EXPORT,
+        SUBJECTS,
+        STUDY_FORMS,
+        RATING_SCALES,
+        LOG_SESSION,
+        LOG_TASK,
+        LOG_SENSOR_FILE,
+        LOG_FILE,
+        DISK_FILES,
+        TRANSFER_LISTING,
+    )
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of a data folder. Declared tables need no job to discover their schema."""
+    reader = spark.read.schema(TABLES[name].schema) if name in TABLES else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a data folder, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)

@@ -1,0 +1,60 @@
+"""Single files and folders on whatever file system the session can reach (HDFS, object store, mount)."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on a Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        child = object.__new__(SharedPath)
+        child._spark, child._system, child._path = self._spark, self._system, self._path.suffix("/" + name)
+        return child
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._path)
+
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder fit a glob pattern."""
+        return len(self._system.globStatus((self / pattern)._path) or ())
+
+    def names(self) -> list[str]:
+        """The names of this folder's entries, sorted; none if the folder is absent."""
+        return sorted(entry.getPath().getName() for entry in self._system.globStatus((self / "*")._path) or ())
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> bool:
+        """Create a small file that appears whole or not at all. False if the name is already taken."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self.exists() and self._system.rename(draft, self._path)
+
+    def new_temporary_folder(self, label: str) -> "SharedPath":
+        """Make a folder with a fresh name below this one. It is removed when the application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._path)
+        self._system.deleteOnExit(folder._path)
+        return folder

@@ -1,0 +1,114 @@
+"""Scanning a tree of session folders on the executors.
+
+Spark's `binaryFile` source will not do for an inventory: it passes over empty files and names that start
+with `.` or `_`, holds the whole listing in one process, and cannot read a file above 2 GB.
+"""
+
+import hashlib
+import itertools
+import os
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from studyloom.operators.joins import union_all
+from studyloom.sources.scratch import materialize
+
+ENTRIES_PER_BATCH = 10_000
+BYTES_PER_READ = 1 << 20
+
+
+def list_files(spark: SparkSession, root: str, skip: Sequence[str] = ()) -> DataFrame:
+    """The `path` below `root` of every file in its folders, except the top-level folders named in `skip`.
+
+    `root` is a path mounted on every executor, or a URI that Arrow can open. The tree is listed level by
+    level, each level spread over all tasks. Links to folders are not followed.
+    """
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(root)
+
+        def entries(folder: str) -> Iterator[dict]:
+            if isinstance(system, fs.LocalFileSystem):
+                # Unlike Arrow's listing, this one streams and does not stat every file of a huge folder.
+                with os.scandir(f"{base}/{folder}") as listing:
+                    for entry in listing:
+                        if entry.is_dir(follow_symlinks=False) or entry.is_file():
+                            yield {"path": folder + entry.name, "is_folder": entry.is_dir()}
+            else:
+                for info in system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
+                    yield {"path": folder + info.base_name, "is_folder": not info.is_file}
+
+        found = (entry for batch in batches for folder in batch["folder"].to_pylist() for entry in entries(folder))
+        while chunk := list(itertools.islice(found, ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)
+
+    def list_level(folders: DataFrame) -> DataFrame:
+        return materialize(folders.mapInArrow(list_folders, "path string, is_folder boolean"))
+
+    level = list_level(spark.range(1, numPartitions=1).select(F.lit("").alias("folder")))
+    level = level.where(F.col("is_folder") & ~F.col("path").isin(*skip))
+    files = [level.limit(0)]
+    while not level.where("is_folder").isEmpty():
+        level = list_level(_spread(level.where("is_folder")).selectExpr("path || '/' AS folder"))
+        files.append(level.where("NOT is_folder"))
+    return union_all(files).select("path")
+
+
+def scan_folders(spark: SparkSession, root: str, skip: Sequence[str] = (), unhashed: Sequence[str] = ()) -> DataFrame:
+    """A manifest of the tree: `folder`, `file_name` below it, `size_bytes`, `modified_at` (UTC) and `sha1`.
+
+    Files are dealt to tasks one by one, not by folder, and are hashed in pieces. `sha1` is null for names
+    with an ending in `unhashed` and for unreadable files. A file that vanishes during the scan is left out.
+    """
+    unhashed = tuple(unhashed)
+    manifest = pa.schema(
+        {"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "sha1": pa.string()}
+    )
+
+    def describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(root)
+
+        def digest(info: fs.FileInfo) -> str | None:
+            content = hashlib.sha1()
+            try:
+                with system.open_input_stream(info.path, compression=None) as stream:
+                    while piece := stream.read(min(info.size + 1, BYTES_PER_READ)):
+                        content.update(piece)
+            except (PermissionError, FileNotFoundError):
+                return None
+            return content.hexdigest()
+
+        for batch in batches:
+            paths = batch["path"].to_pylist()
+            rows = [
+                {
+                    "path": path,
+                    "size_bytes": info.size,
+                    "modified_at": datetime(1970, 1, 1) + timedelta(microseconds=info.mtime_ns // 1000),
+                    "sha1": None if path.endswith(unhashed) else digest(info),
+                }
+                for path, info in zip(paths, system.get_file_info([f"{base}/{path}" for path in paths]))
+                if info.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(rows, manifest)
+
+    described = _spread(list_files(spark, root, skip)).mapInArrow(
+        describe_files, "path string, size_bytes bigint, modified_at timestamp_ntz, sha1 string"
+    )
+    return described.selectExpr(
+        "substring_index(path, '/', 1) AS folder",
+        "substr(path, instr(path, '/') + 1) AS file_name",
+        "size_bytes",
+        "modified_at",
+        "sha1",
+    )
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """A fixed number of tasks: a path is a few bytes but stands for slow work, so size is no guide."""
+    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")

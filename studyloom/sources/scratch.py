@@ -1,0 +1,43 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from studyloom.errors import StudyError
+from studyloom.sources.files import SharedPath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise StudyError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+@functools.cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    return str(SharedPath(spark, parent).new_temporary_folder("studyloom"))
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused location that every executor can reach and that lasts until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from a written copy.
+
+    This cuts the lineage and pins values that a retry could change. Unlike with `checkpoint()`, later steps
+    read only the columns they need, and the planner knows the true size when it weighs a broadcast.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

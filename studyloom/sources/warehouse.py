@@ -1,0 +1,178 @@
+"""Parquet tables that change all or nothing.
+
+Overwriting a Parquet folder destroys the old table before the new one is complete. Here every write goes to
+a new folder, and the table changes when a small numbered JSON file naming its folders appears::
+
+    <root>/<table>/data-<id>/part-*.parquet
+    <root>/<table>/_versions/3.json
+
+A stopped job therefore leaves the old table readable. Nothing is overwritten or removed. Each table should
+have one writer at a time.
+"""
+
+import json
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from studyloom.errors import SchemaError, TableError
+from studyloom.sources.catalog import read_table, table_path
+from studyloom.sources.files import SharedPath
+from studyloom.sources.scratch import scratch_path
+
+Check = Callable[[DataFrame], None]
+Properties = Mapping[str, Any]
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. Without folders, the table does not exist."""
+
+    number: int = 0
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+    properties: dict = field(default_factory=dict)
+    """Notes that change together with the rows, such as how far a job has come. Later versions keep them."""
+
+
+class Warehouse:
+    """Tables under `root`. One that was never written here is read from the data folder `source`."""
+
+    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
+        self.spark = spark
+        self.root = SharedPath(spark, str(root))
+        self._source = source and str(SharedPath(spark, str(source)))
+
+    @classmethod
+    def trial(cls, spark: SparkSession, source: str | None = None) -> "Warehouse":
+        """A warehouse in scratch space, for seeing what a job would make of a data folder."""
+        return cls(spark, scratch_path(spark, "warehouse"), source)
+
+    def version(self, name: str) -> Version:
+        """The table's present state."""
+        versions = self._home(name) / "_versions"
+        number = versions.count("*.json")
+        if number:
+            return Version(**json.loads((versions / f"{number}.json").read_text()))
+        if self._source and SharedPath(self.spark, table_path(self._source, name)).exists():
+            return Version(folders=[table_path(self._source, name)])
+        return Version()
+
+    def exists(self, name: str) -> bool:
+        """Whether the table can be read."""
+        return bool(self.version(name).folders)
+
+    def names(self) -> list[str]:
+        """All tables and exports, sorted."""
+        given = SharedPath(self.spark, self._source).names() if self._source else []
+        found = {entry.removesuffix(".parquet") for entry in given if entry.endswith(".parquet")}
+        written = {name for name in self.root.names() if not name.startswith("_")}
+        return sorted((found - written) | {name for name in written if self.exists(name)})
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now. The result stays valid, and the same, when the table changes later."""
+        version = self.version(name)
+        if version.folders and version.number == 0:
+            return read_table(self.spark, self._source, name)
+        if version.schema is None:
+            raise TableError(f"there is no table {name}")
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*version.folders)
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        check: Check | None = None,
+        properties: Properties | None = None,
+        audit: Sequence[str] = (),
+    ) -> DataFrame:
+        """Make `rows` the whole table and return them as read back.
+
+        `check` sees the written rows before anyone else and may raise to call the change off. `audit`
+        columns say what the change did to each row: they are returned, but are not columns of the table.
+        """
+        before = self.version(name)
+        folder, written = self._write(name, rows, check)
+        self._commit(name, before, [folder], written.drop(*audit).schema, properties)
+        return written
+
+    def create(self, name: str, rows: DataFrame, *, properties: Properties | None = None) -> DataFrame:
+        """Like `replace`, but refuse a table that exists."""
+        if self.exists(name):
+            raise TableError(f"table {name} already exists")
+        return self.replace(name, rows, properties=properties)
+
+    def append(
+        self, name: str, rows: DataFrame, *, check: Check | None = None, properties: Properties | None = None
+    ) -> DataFrame:
+        """Add rows without rewriting the stored ones, creating the table if need be. Returns the new rows."""
+        before = self.version(name)
+        if before.folders:
+            stored = self.read(name).schema
+            if sorted(rows.dtypes) != sorted((column.name, column.dataType.simpleString()) for column in stored):
+                raise SchemaError(f"{name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+            rows = rows.to(stored)
+        folder, written = self._write(name, rows, check)
+        self._commit(name, before, [*before.folders, folder], written.schema, properties)
+        return written
+
+    def set_properties(self, name: str, properties: Properties) -> None:
+        """Change a table's notes and nothing else."""
+        before = self.version(name)
+        self._commit(name, before, before.folders, self.read(name).schema, properties)
+
+    def drop(self, name: str) -> None:
+        """Make the table absent, if it is not already. Its files stay; see `unused_folders`."""
+        before = self.version(name)
+        if before.folders:
+            self._commit(name, Version(before.number), [], None, None)
+
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Publish files of another format: `write` fills the new folder it is given, which is returned."""
+        before = self.version(name)
+        folder = self._new_folder(name)
+        write(folder)
+        self._commit(name, before, [folder], None, None)
+        return folder
+
+    def unused_folders(self, name: str) -> list[str]:
+        """Folders of earlier versions and stopped runs. They may be removed once no job is using them."""
+        home = self._home(name)
+        folders = {str(home / entry) for entry in home.names() if entry.startswith("data-")}
+        return sorted(folders - set(self.version(name).folders))
+
+    def _home(self, name: str) -> SharedPath:
+        if not re.fullmatch(r"[^\W_][\w .-]*", name):
+            raise TableError(f"{name!r} cannot be the name of a table")
+        return self.root / name
+
+    def _new_folder(self, name: str) -> str:
+        return str(self._home(name) / f"data-{uuid.uuid4().hex}")
+
+    def _write(self, name: str, rows: DataFrame, check: Check | None) -> tuple[str, DataFrame]:
+        folder = self._new_folder(name)
+        rows.write.parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        if check:
+            check(written)
+        return folder, written
+
+    def _commit(
+        self,
+        name: str,
+        before: Version,
+        folders: Sequence[str],
+        schema: StructType | None,
+        properties: Properties | None,
+    ) -> None:
+        after = Version(
+            before.number + 1, folders, schema and schema.jsonValue(), before.properties | dict(properties or {})
+        )
+        if not (self._home(name) / "_versions" / f"{after.number}.json").publish_text(json.dumps(asdict(after))):
+            raise TableError(f"table {name} was changed by another writer")

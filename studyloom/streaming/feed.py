@@ -1,0 +1,63 @@
+"""Following a folder into which Parquet files are dropped."""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from studyloom.sources.catalog import TableSpec, read_table, table_path
+from studyloom.sources.files import SharedPath
+from studyloom.sources.scratch import scratch_path
+from studyloom.sources.warehouse import Warehouse
+
+REPLAY_BATCHES = 3
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A drop folder and how to follow it.
+
+    It is polled at once and then every `poll_seconds`, for `time_limit` seconds or for good. With
+    `poll_seconds=None`, the files that are there are worked off and the job ends.
+    """
+
+    folder: str
+    poll_seconds: float | None = 60
+    time_limit: float | None = None
+    files_per_batch: int = 1_000
+
+    def rows(self, spark: SparkSession, table: TableSpec) -> DataFrame:
+        """The folder as a stream with a table's declared schema."""
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+
+    def run(self, store: Warehouse, job: str, stream: DataFrame, take_batch: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch and its number to `take_batch`, resuming where the job of that name last stopped.
+
+        The position is kept in the warehouse, beside the tables it belongs to. The batch that was under way at
+        a stop comes again under the same number.
+        """
+        writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", str(store.root / "_streams" / job))
+        if self.poll_seconds is None:
+            query = writer.trigger(availableNow=True).start()
+        else:
+            query = writer.trigger(processingTime=f"{round(1000 * self.poll_seconds)} milliseconds").start()
+        try:
+            query.awaitTermination(self.time_limit)
+        finally:
+            query.stop()
+
+
+def replay(spark: SparkSession, data_dir: str, table: TableSpec, batches: int = REPLAY_BATCHES) -> Feed:
+    """A feed that plays a stored table back in batches, for building a stream's tables from history.
+
+    A table of several files is read where it lies. A batch cannot be less than a file, so one that is kept in
+    a single file is first split into several in scratch space.
+    """
+    folder = table_path(data_dir, table.name)
+    if SharedPath(spark, folder).count("*.parquet") < 2:
+        rows = read_table(spark, data_dir, table.name)
+        folder = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    files = SharedPath(spark, folder).count("*.parquet")
+    return Feed(folder, poll_seconds=None, files_per_batch=math.ceil(files / batches))

@@ -1,0 +1,91 @@
+"""Following the disks and the ledger."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.paths import base_name
+from studyloom.operators.joins import lookup, union_all, with_match, without_match
+from studyloom.operators.pick import last_per_key
+from studyloom.plans.ledger.register import LEDGER_PLACE, SESSION_PLACE, possible_places
+from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, Storage
+from studyloom.sources.catalog import DISK_FILES, LOG_FILE
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+from studyloom.streaming.feed import Feed
+from studyloom.streaming.merging import MergingTable, append_once
+
+REGISTRATIONS = "file_registrations"
+
+
+def follow_disk(store: Warehouse, feed: Feed, storage: Storage = STUDY_STORAGE) -> None:
+    """Append each logged path to `file_registrations` when its file shows up in a scan of primary storage.
+
+    Paths that the ledger has for that directory are passed over, and so is a file that is scanned again.
+    """
+
+    def take_batch(scanned: DataFrame, batch_id: int) -> None:
+        files = last_per_key(scanned, SESSION_PLACE, "modified_at", "size_bytes")
+        found = (
+            lookup(possible_places(store.read("log_sensor_file"), scanned, storage), files, SESSION_PLACE, "inner")
+            .groupBy(*LEDGER_PLACE, "size_bytes", "modified_at")
+            .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+        )
+        known = union_all(store.read(name).select(*LEDGER_PLACE) for name in (LEDGER, REGISTRATIONS) if store.exists(name))
+        known_here = with_match(
+            known.withColumn("file_name", base_name("fname")),
+            scanned.withColumn("dest_dirname", storage.ledger_directory()),
+            ["dest_dirname", "file_name"],
+        )
+        new = without_match(found, known_here, LEDGER_PLACE)
+        append_once(store, REGISTRATIONS, new.select(*LEDGER_PLACE, "log_sensor_file_id", "size_bytes", "modified_at"), batch_id)
+
+    scans = feed.rows(store.spark, DISK_FILES).where(storage.is_session_file())
+    feed.run(store, REGISTRATIONS, scans.select(*SESSION_PLACE, "size_bytes", "modified_at"), take_batch)
+
+
+def backlog_table(store: Warehouse) -> MergingTable:
+    """Per directory: its `registered` files, those `waiting` for a verified copy, and the `batch` that says so."""
+    return MergingTable(store, "copy_backlog", lambda rows: last_per_key(rows, ["dest_dirname"], "batch"))
+
+
+def follow_ledger(store: Warehouse, feed: Feed) -> None:
+    """Keep the `backlog_table` current. A file's copy may be logged before or long after its registration.
+
+    What is known of each file is kept in `copy_backlog_files`: its earliest registration per directory, and a
+    row without directory once it has a verified copy. A batch recounts only the directories it bears on.
+    """
+    facts = MergingTable(store, "copy_backlog_files", _earliest_per_file)
+    backlog = backlog_table(store)
+
+    def take_batch(rows: DataFrame, batch_id: int) -> None:
+        arrived = facts.upsert(rows, batch_id)
+        registered, copied = (facts.unmerged().where(f"dest_dirname IS {test}") for test in ("NOT NULL", "NULL"))
+        touched = materialize(with_match(registered, arrived, ["file_name"]).select("dest_dirname").distinct())
+        files = _earliest_per_file(with_match(registered, touched, ["dest_dirname"]))
+        safe = copied.selectExpr("file_name", "true AS is_copied").distinct()
+        counts = (
+            lookup(files, safe, ["file_name"])
+            .groupBy("dest_dirname")
+            .agg(
+                F.count("*").alias("registered"),
+                F.expr("count_if(is_copied IS NULL) AS waiting"),
+                F.expr("min(registered_at) FILTER (WHERE is_copied IS NULL) AS oldest_waiting"),
+            )
+        )
+        backlog.upsert(counts.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        facts.compact_if_due()
+        backlog.compact_if_due()
+
+    is_registration = "src_dirname IS NULL AND dest_dirname IS NOT NULL"
+    is_verified_copy = "src_dirname IS NOT NULL AND is_finished AND NOT is_deleted"
+    events = feed.rows(store.spark, LOG_FILE).where(f"fname IS NOT NULL AND ({is_registration} OR {is_verified_copy})")
+    stream = events.select(
+        base_name("fname").alias("file_name"),
+        F.expr("IF(src_dirname IS NULL, dest_dirname, NULL) AS dest_dirname"),
+        F.expr("IF(src_dirname IS NULL, time_verified, NULL) AS registered_at"),
+    )
+    feed.run(store, "copy_backlog", stream, take_batch)
+
+
+def _earliest_per_file(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("file_name", "dest_dirname").agg(F.min("registered_at").alias("registered_at"))

@@ -1,0 +1,55 @@
+"""Tables that a stream upserts into."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from studyloom.sources.warehouse import Warehouse
+
+BATCHES_BETWEEN_COMPACTIONS = 256
+
+
+def has_batch(store: Warehouse, table: str, batch_id: int) -> bool:
+    """Whether a table has taken in a batch. The number is committed with the rows, so none counts twice."""
+    return store.version(table).properties.get("batch", -1) >= batch_id
+
+
+def append_once(store: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch's rows unless that was done before a stop, and return them."""
+    return rows if has_batch(store, table, batch_id) else store.append(table, rows, properties={"batch": batch_id})
+
+
+class MergingTable:
+    """A table that takes upserts at the cost of the batch, not of the table.
+
+    `merge` reduces rows to one per key, and must give the same result however its input is ordered or was
+    merged before. An upsert then only has to append the merged batch; readers merge what has accumulated,
+    and now and then the result is written back. No watermark is involved, so no row is ever too late.
+    """
+
+    def __init__(self, store: Warehouse, name: str, merge: Callable[[DataFrame], DataFrame]):
+        self.store, self.name, self.merge = store, name, merge
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch, once, and return its merged rows."""
+        return append_once(self.store, self.name, self.merge(rows), batch_id)
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows as they are, for narrowing them down before they are merged."""
+        return self.store.read(self.name)
+
+    def read(self) -> DataFrame:
+        """The table with one row per key."""
+        return self.merge(self.unmerged()) if self._parts() > 1 else self.unmerged()
+
+    def compact(self, above: int = 1) -> None:
+        """Write the merged table back if it is in more than `above` parts."""
+        if self._parts() > above:
+            self.store.replace(self.name, self.read())
+
+    def compact_if_due(self) -> None:
+        """Keep the number of parts bounded. Call this when all of a batch's work is done."""
+        self.compact(above=BATCHES_BETWEEN_COMPACTIONS)
+
+    def _parts(self) -> int:
+        return len(self.store.version(self.name).folders)

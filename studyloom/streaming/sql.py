@@ -1,0 +1,41 @@
+"""What each stream must arrive at, whatever the order and batching of its input, stated in DuckDB SQL."""
+
+from studyloom.plans.ledger.sql import UNREGISTERED_PATHS, base_name
+from studyloom.plans.surveys.sql import RESPONSES, given
+
+STREAM_SURVEY_UPSERT = f"""
+SELECT project, report, record_id, redcap_event_name, row_id, fetched_at, payload FROM ({RESPONSES})
+"""
+
+STREAM_FORM_COMPLETION = f"""
+SELECT project, report, count(*) AS responses, count(*) FILTER (status = '2') AS completed,
+    count(*) FILTER (status <> '2') AS unfinished, count(*) - count(status) AS no_status,
+    max(fetched_at) AS last_fetched_at
+FROM (SELECT *, {given("answers[report || '_complete']")} AS status FROM ({RESPONSES}))
+GROUP BY project, report
+"""
+
+STREAM_FILE_REGISTRATION = f"SELECT * FROM ({UNREGISTERED_PATHS}) WHERE size_bytes IS NOT NULL"
+
+STREAM_COPY_BACKLOG = f"""
+WITH ledger AS (SELECT *, {base_name("fname")} AS name FROM log_file WHERE fname IS NOT NULL)
+SELECT dest_dirname, count(DISTINCT name) AS registered, count(DISTINCT name) FILTER (waits) AS waiting,
+    min(time_verified) FILTER (waits) AS oldest_waiting
+FROM (
+    SELECT *, name NOT IN (SELECT name FROM ledger WHERE src_dirname IS NOT NULL AND is_finished AND NOT is_deleted) AS waits
+    FROM ledger WHERE src_dirname IS NULL AND dest_dirname IS NOT NULL
+)
+GROUP BY dest_dirname
+"""
+
+STREAM_RECORDING_RUNS = """
+WITH tasks AS (
+    SELECT subject_id, task_id, date_times[1] AS start,
+        start > lag(start) OVER (PARTITION BY subject_id ORDER BY start) + INTERVAL 30 MINUTE AS after_pause
+    FROM log_task WHERE subject_id IS NOT NULL AND date_times[1] IS NOT NULL
+)
+SELECT subject_id, min(start) AS first_start, max(start) AS last_start, count(*) AS tasks,
+    count(*) - count(task_id) AS cancelled_tasks
+FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY subject_id ORDER BY start) AS run FROM tasks)
+GROUP BY subject_id, run
+"""

@@ -1,0 +1,108 @@
+"""Following the survey server's reports."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.functions.answers import status
+from studyloom.functions.forms import COMPLETE
+from studyloom.operators.joins import union_all, with_match
+from studyloom.plans.surveys.responses import RESPONSE_KEY, newest, parsed_rows, usable_rows
+from studyloom.session import run_together
+from studyloom.sources.catalog import SURVEY_EXPORT
+from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
+from studyloom.streaming.feed import Feed
+from studyloom.streaming.merging import MergingTable, append_once, has_batch
+
+REPORT = ["project", "report"]
+COMPLETION_COUNTS = {
+    "responses": "true",
+    "completed": f"status = '{COMPLETE}'",
+    "unfinished": f"status <> '{COMPLETE}'",
+    "no_status": "status IS NULL",
+}
+
+
+def response_table(store: Warehouse) -> MergingTable:
+    """The newest usable row of each response. Read it through this while `follow_responses` is running."""
+    return MergingTable(store, "responses", newest)
+
+
+def follow_responses(store: Warehouse, feed: Feed) -> None:
+    """Upsert fetched report rows into `responses`, where a late older row never replaces a newer one.
+
+    Unusable rows are appended to `responses_quarantine`. When the job ends, the table is left compacted.
+    """
+    responses = response_table(store)
+
+    def take_batch(rows: DataFrame, batch_id: int) -> None:
+        usable = rows.where("fault IS NULL").select(*RESPONSE_KEY, "row_id", "fetched_at", "payload")
+        run_together(
+            store.spark,
+            lambda: responses.upsert(usable, batch_id),
+            lambda: append_once(store, "responses_quarantine", rows.where("fault IS NOT NULL"), batch_id),
+        )
+        responses.compact_if_due()
+
+    feed.run(store, "responses", parsed_rows(feed.rows(store.spark, SURVEY_EXPORT)).drop("answers"), take_batch)
+    responses.compact()
+
+
+def follow_completion(store: Warehouse, feed: Feed) -> None:
+    """Keep `form_completion` current: per report, how many responses are completed, unfinished or without status.
+
+    Each batch takes the earlier state of the responses it touches out of the figures and puts the new one in.
+    """
+    states = MergingTable(store, "response_states", newest)
+
+    def take_batch(rows: DataFrame, batch_id: int) -> None:
+        if has_batch(store, "form_completion", batch_id):
+            return
+        arrived = states.upsert(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if store.exists("form_completion"):
+            figures = _advance(store.read("form_completion"), states, arrived, batch_id)
+        else:
+            figures = _count(states.read())
+        store.replace("form_completion", figures, properties={"batch": batch_id})
+        states.compact_if_due()
+
+    usable = usable_rows(feed.rows(store.spark, SURVEY_EXPORT))
+    stream = usable.select(*RESPONSE_KEY, "row_id", "fetched_at", status().alias("status"))
+    feed.run(store, "form_completion", stream, take_batch)
+
+
+def _count(states: DataFrame) -> DataFrame:
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in COMPLETION_COUNTS.items())
+    return states.groupBy(*REPORT).agg(*counts, F.max("fetched_at").alias("last_fetched_at"))
+
+
+def _advance(figures: DataFrame, states: MergingTable, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The figures after a batch, from the figures before it and the responses it touched."""
+    state = "max_by(struct(status, fetched_at), row_id)"
+    moves = (
+        with_match(states.unmerged(), arrived, RESPONSE_KEY)
+        .groupBy(*RESPONSE_KEY)
+        .agg(F.expr(f"{state} FILTER (WHERE batch < {batch_id}) AS old"), F.expr(f"{state} AS new"))
+        .selectExpr(*REPORT, "stack(2, -1L, old, 1L, new) AS (sign, state)")
+        .where("state IS NOT NULL")
+        .select(*REPORT, "sign", "state.*")
+        .selectExpr(
+            *REPORT,
+            *(f"IF({test}, sign, 0) AS {name}" for name, test in COMPLETION_COUNTS.items()),
+            "IF(sign > 0, fetched_at, NULL) AS time_in",
+            "IF(sign < 0, fetched_at, NULL) AS time_out",
+        )
+    )
+    advanced = materialize(
+        union_all([figures, moves])
+        .groupBy(*REPORT)
+        .agg(
+            *(F.sum(name).alias(name) for name in COMPLETION_COUNTS),
+            F.expr("greatest(max(last_fetched_at), max(time_in)) AS last_fetched_at"),
+            F.expr("(max(time_out) = max(last_fetched_at) AND max(time_in) < max(time_out)) IS TRUE AS lost_latest"),
+        )
+    )
+    # A maximum cannot be taken back. In the rare report whose latest fetch gave way to an earlier one, count anew.
+    stale = advanced.where("lost_latest")
+    sound = advanced.where("NOT lost_latest").drop("lost_latest")
+    return sound if stale.isEmpty() else sound.unionByName(_count(newest(with_match(states.unmerged(), stale, REPORT))))

@@ -1,0 +1,49 @@
+"""Following the task log."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from studyloom.operators.runs import merge_runs
+from studyloom.plans.logs.tasks import TASK_START
+from studyloom.sources.catalog import LOG_TASK
+from studyloom.sources.warehouse import Warehouse
+from studyloom.streaming.feed import Feed
+from studyloom.streaming.merging import MergingTable
+
+LONGEST_PAUSE_SECONDS = 30 * 60
+
+
+def run_table(store: Warehouse) -> MergingTable:
+    """The runs of each subject's tasks in which no two neighbouring starts are more than half an hour apart."""
+    merge = partial(
+        merge_runs,
+        key="subject_id",
+        start="first_start",
+        end="last_start",
+        counts=["tasks", "cancelled_tasks"],
+        pause_seconds=LONGEST_PAUSE_SECONDS,
+    )
+    return MergingTable(store, "recording_runs", merge)
+
+
+def follow_tasks(store: Warehouse, feed: Feed) -> None:
+    """Keep the `run_table` current, whatever sessions were logged. A late task may join two runs into one.
+
+    Spark's session windows would need a watermark, which drops late tasks, and give a subject to one task.
+    """
+    runs = run_table(store)
+
+    def take_batch(tasks: DataFrame, batch_id: int) -> None:
+        runs.upsert(tasks, batch_id)
+        runs.compact_if_due()
+
+    started = feed.rows(store.spark, LOG_TASK).where(f"subject_id IS NOT NULL AND {TASK_START} IS NOT NULL")
+    stream = started.selectExpr(
+        "subject_id",
+        f"{TASK_START} AS first_start",
+        f"{TASK_START} AS last_start",
+        "1L AS tasks",
+        "IF(task_id IS NULL, 1L, 0L) AS cancelled_tasks",
+    )
+    feed.run(store, "recording_runs", stream, take_batch)
