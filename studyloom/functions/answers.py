@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studyloom.functions.text import sql_text
+from studyloom.functions.text import ColumnOrName, contains_any, sql_text
 
 # What the export writes for a question that was not answered.
 MISSING_TEXTS = ("", "None", "nan")
@@ -14,15 +14,27 @@ BOX_SEPARATOR = "___"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_payload(payload: Column) -> Column:
-    """The payload as a map; null unless the whole text is one JSON object.
+def is_json_object(payload: ColumnOrName) -> Column:
+    """Whether the whole text is one JSON object; never null. Its values are skipped, not built.
 
-    `from_json` ignores whatever follows the first value. Parsed as the head of a two-element array, text
-    with anything after the object no longer passes.
+    `from_json` ignores whatever follows the first value. So the text is read as the head of an array, and must
+    be followed at once by an end mark that it cannot have supplied itself.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    return F.get(F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0])), 0)
+    end_mark = F.xxhash64(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"_end_of_payload":'), end_mark.cast("string"), F.lit("}]"))
+    values = F.from_json(wrapped, "array<struct<_end_of_payload: bigint>>", _STRICT_JSON)
+    expected = (F.struct(mark.alias("_end_of_payload")) for mark in (F.lit(None).cast("bigint"), end_mark))
+    return F.equal_null(values, F.array(*expected))
+
+
+def reports_error(payload: ColumnOrName) -> Column:
+    """Whether a JSON object has the key `error`. Only a text that could spell that key is looked into."""
+    return contains_any(payload, ["error", "\\u00"]) & F.array_contains(F.json_object_keys(payload), "error")
+
+
+def parse_payload(payload: ColumnOrName) -> Column:
+    """A JSON object as a map of texts."""
+    return F.from_json(payload, "map<string,string>")
 
 
 def unless_missing(text: Column) -> Column:
@@ -30,10 +42,14 @@ def unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
+def unless_missing_sql(text: str) -> str:
+    """`unless_missing` as SQL."""
+    return f"CASE WHEN {text} NOT IN ({', '.join(map(sql_text, MISSING_TEXTS))}) THEN {text} END"
+
+
 def answer_sql(key: str) -> str:
-    """SQL for the answer under a key, null if missing. Forms have hundreds of columns; text builds faster."""
-    value = f"answers[{sql_text(key)}]"
-    return f"CASE WHEN {value} NOT IN ({', '.join(map(sql_text, MISSING_TEXTS))}) THEN {value} END"
+    """SQL for the answer under a key, null if missing."""
+    return unless_missing_sql(f"answers[{sql_text(key)}]")
 
 
 def answer(key: str) -> Column:

@@ -15,7 +15,7 @@ _VISIT_EVENT = r"v([0-9]+)_arm_([0-9]+)"
 def visit_numbers(event_name: ColumnOrName) -> list[Column]:
     """Columns `sequence_num` and `study_arm` from an event name like `v2_arm_1`; null for other events."""
     return [
-        F.regexp_extract(event_name, _VISIT_EVENT, group).try_cast("int").alias(name)
+        F.nullif(F.regexp_extract(event_name, _VISIT_EVENT, group), F.lit("")).try_cast("int").alias(name)
         for group, name in enumerate(("sequence_num", "study_arm"), start=1)
     ]
 

@@ -61,7 +61,8 @@ def rows_without_conflict(
         waiting = materialize(waiting.join(blocked.union(winners), "place", "left_anti"))
         before, count = count, waiting.count()
         slow = not slow and 2 * count > before
-    return batch.join(union_all(accepted).withColumnRenamed("place", order), order, "left_semi")
+    going_in = union_all(accepted).withColumnRenamed("place", order)
+    return batch.join(going_in, order, "left_semi").selectExpr(*map(quoted, batch.columns))
 
 
 def _claim_list(keys: Keys) -> str:

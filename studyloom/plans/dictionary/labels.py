@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.text import ColumnOrName, sql_text
-from studyloom.operators.pick import last_per_key
-from studyloom.plans.dictionary.fields import CHOICE_TEXT, MAIN_PROJECT, with_choices
+from studyloom.plans.dictionary.fields import MAIN_PROJECT, with_choices
 from studyloom.session import collect_metadata
 
 Overrides = Mapping[int, ColumnOrName | None]
@@ -23,10 +22,9 @@ class Labels:
     def __init__(self, dictionary: DataFrame, fields: Iterable[str]):
         self._labels = {field: {} for field in fields}
         wanted = dictionary.where((F.col("project") == MAIN_PROJECT) & F.col("field_name").isin(*self._labels))
-        exports = wanted.select("project", "field_name", "exported_at", CHOICE_TEXT)
-        newest = with_choices(last_per_key(exports, ["field_name"], "exported_at"))
-        for field, code, label in collect_metadata(newest.select("field_name", F.explode("choices")), "labels"):
-            self._labels[field][code] = label
+        exports = with_choices(wanted).select("exported_at", "field_name", "choices")
+        for _, field, labels in sorted(collect_metadata(exports, "exported fields"), key=lambda row: row.exported_at):
+            self._labels[field] = labels or {}
 
     def of(self, field: str, code: ColumnOrName | None = None, overrides: Overrides | None = None) -> Column:
         """The label of a code, by default of the column named like the field; null if null or unlisted."""

@@ -1,4 +1,4 @@
-"""Dictionary jobs and reports, run on a folder of tables."""
+"""Dictionary jobs and reports with the study's standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,46 +6,46 @@ from pyspark.sql import functions as F
 from studyloom.plans.dictionary.fields import code_book, current_fields, with_annotation
 from studyloom.plans.dictionary.refresh import export_changes, field_problems, refresh_dictionary
 from studyloom.plans.dictionary.schemas import form_columns, warn_of_unknown_types
-from studyloom.sources.catalog import read_table
+from studyloom.sources.catalog import Source, read_table
 from studyloom.sources.warehouse import Warehouse
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_fields(read_table(spark, data_dir, "data_dictionary"))
+def _current(spark: SparkSession, source: Source) -> DataFrame:
+    return current_fields(read_table(spark, source, "data_dictionary"))
 
 
-def dictionary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """The stored dictionary after loading every export, with the choices as sorted `code=label` texts."""
-    stored = refresh_dictionary(Warehouse.trial(spark, data_dir))
+    stored = refresh_dictionary(Warehouse.trial(spark, source))
     choices = "map_entries(from_json(response_array, 'map<string,string>'))"
     return stored.withColumn(
         "response_array", F.expr(f"sort_array(transform({choices}, choice -> choice.key || '=' || choice.value))")
     )
 
 
-def form_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_schemas(spark: SparkSession, source: Source) -> DataFrame:
     """The columns and database types of each form's table under the current dictionaries."""
-    fields = _current(spark, data_dir)
+    fields = _current(spark, source)
     warn_of_unknown_types(fields)
     return form_columns(fields)
 
 
-def choice_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def choice_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The code book of the current dictionaries, with a marker for each field whose choices are malformed."""
-    return code_book(_current(spark, data_dir))
+    return code_book(_current(spark, source))
 
 
-def annotation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotation_errors(spark: SparkSession, source: Source) -> DataFrame:
     """The current fields whose annotation has entries that cannot be read as key-value."""
-    annotated = with_annotation(_current(spark, data_dir))
+    annotated = with_annotation(_current(spark, source))
     return annotated.where("size(bad_entries) > 0").select("project", "field_name", "bad_entries", "error")
 
 
-def dictionary_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_problems(spark: SparkSession, source: Source) -> DataFrame:
     """Unknown field types, malformed choices and malformed annotations in every export, to see when they began."""
-    return field_problems(read_table(spark, data_dir, "data_dictionary"))
+    return field_problems(read_table(spark, source, "data_dictionary"))
 
 
-def dictionary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Schema drift: the fields added, retired or changed from each export to the next."""
-    return export_changes(read_table(spark, data_dir, "data_dictionary"))
+    return export_changes(read_table(spark, source, "data_dictionary"))

@@ -7,7 +7,16 @@ from studyloom.functions.dates import seconds_between
 from studyloom.functions.paths import base_name, is_video
 from studyloom.functions.text import contains_any
 from studyloom.operators.joins import lookup
-from studyloom.plans.ledger.storage import PLACE, STUDY_STORAGE, UNTRACKED, Storage, disk_places, fingerprint, place_of
+from studyloom.plans.ledger.storage import (
+    PLACE,
+    STUDY_STORAGE,
+    UNTRACKED,
+    Storage,
+    content_hash,
+    disk_places,
+    fingerprint,
+    place_of,
+)
 
 
 def verify_copies(disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
@@ -17,7 +26,7 @@ def verify_copies(disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFram
     most one row per volume.
     """
     video = is_video("file_name")
-    state = F.struct("volume", "size_bytes", "modified_at", F.when(~video, F.sha1("file_bytes")).alias("sha1"))
+    state = F.struct("volume", "size_bytes", "modified_at", F.when(~video, content_hash(disk)).alias("sha1"))
     files = (
         disk.where(storage.is_session_file() | storage.is_archived())
         .select("folder", "file_name", storage.is_archived().alias("is_copy"), state.alias("state"))
@@ -48,7 +57,7 @@ def backup_status(disk: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFram
     """Per session folder, the files that have no good archive copy: their number, size and oldest time."""
     versions = (
         disk.where(storage.is_session_file() | storage.is_archived())
-        .select("folder", "file_name", fingerprint(), "size_bytes", "modified_at", storage.is_archived().alias("is_copy"))
+        .select("*", fingerprint(disk), storage.is_archived().alias("is_copy"))
         .groupBy("folder", "file_name", "fingerprint")
         .agg(
             F.expr("any(is_copy) AS has_copy"),

@@ -58,7 +58,8 @@ def deletion_candidates(
         .when(F.col("dest_dirname").startswith(primary), "delete")
         .otherwise("check_failed")
     )
-    return lookup(candidates, disk_places(disk, F.lit(True).alias("on_disk")), PLACE).select(
+    files = disk_places(disk, F.lit(True).alias("on_disk")).where(F.expr("dirname || '/'").contains(primary))
+    return lookup(candidates, files, PLACE).select(
         "operation_id",
         "dest_dirname",
         F.col("file_name").alias("base_name"),

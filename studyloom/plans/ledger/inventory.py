@@ -1,20 +1,26 @@
-"""Taking stock of a volume's session folders."""
+"""Taking stock of the disks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studyloom.functions.paths import VIDEO_ENDINGS
+from studyloom.operators.joins import union_all
 from studyloom.plans.ledger.storage import STUDY_STORAGE, Storage
 from studyloom.sources.folder_scan import scan_folders
 from studyloom.sources.warehouse import Warehouse
 
 
 def take_inventory(
-    store: Warehouse,
-    root: str,
-    target: str = "session_manifest",
-    hash_videos: bool = True,
-    storage: Storage = STUDY_STORAGE,
+    store: Warehouse, root: str, target: str = "session_manifest", dump_folder: str = STUDY_STORAGE.dump_folder
 ) -> DataFrame:
-    """Scan the session folders under `root`, but not the dump, and store their manifest as `target`."""
-    unhashed = () if hash_videos else VIDEO_ENDINGS
-    return store.replace(target, scan_folders(store.spark, root, [storage.dump_folder], unhashed))
+    """Hash every file in the session folders under `root`, and store the manifest as `target`."""
+    return store.replace(target, scan_folders(store.spark, root, skip=[dump_folder]))
+
+
+def scan_disks(store: Warehouse, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """Replace `disk_files`, which the ledger jobs go by, with a fresh scan of all volumes. Videos are not read."""
+    volumes = (
+        scan_folders(store.spark, volume, unhashed=VIDEO_ENDINGS).withColumn("volume", F.lit(volume))
+        for volume in (storage.primary, *storage.archives)
+    )
+    return store.replace("disk_files", union_all(volumes))

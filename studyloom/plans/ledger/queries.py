@@ -1,4 +1,4 @@
-"""Ledger jobs and reports, run on a folder of tables as of the night after the study closed."""
+"""Ledger jobs and reports with the study's standard settings, as of the night after the study closed."""
 
 from datetime import datetime
 
@@ -11,8 +11,8 @@ from studyloom.plans.ledger.register import absent_files, register_files, unregi
 from studyloom.plans.ledger.repair import repair_ledger
 from studyloom.plans.ledger.storage import STUDY_STORAGE
 from studyloom.plans.ledger.transfers import close_transfers, prepare_copies, resolve_listing
-from studyloom.plans.ledger.volumes import assign_volumes, monthly_use
-from studyloom.sources.catalog import read_table, read_tables
+from studyloom.plans.ledger.volumes import assign_volumes, files_to_send, monthly_use
+from studyloom.sources.catalog import Source, read_table, read_tables
 from studyloom.sources.warehouse import Warehouse
 
 AS_OF = datetime(2025, 1, 15)
@@ -20,75 +20,81 @@ FILL_LEVEL = 0.9
 """How full primary storage was at that time."""
 
 
-def register_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_new_files(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger rows appended for sensor files that have appeared on primary storage."""
-    return register_files(Warehouse.trial(spark, data_dir), AS_OF)
+    return register_files(Warehouse.trial(spark, source), AS_OF)
 
 
-def absent_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def absent_sensor_files(spark: SparkSession, source: Source) -> DataFrame:
     """The sensor files that were logged but are neither on primary storage nor in the ledger."""
-    tables = read_tables(spark, data_dir, "log_sensor_file", "log_file", "disk_files")
+    tables = read_tables(spark, source, "log_sensor_file", "log_file", "disk_files")
     return absent_files(unregistered_paths(*tables, STUDY_STORAGE))
 
 
-def resolve_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_listed_files(spark: SparkSession, source: Source) -> DataFrame:
     """Each file of the copy tool's listing, tied to the sensor row of a completed task if there is one."""
-    resolved = resolve_listing(*read_tables(spark, data_dir, "transfer_listing", "log_sensor_file", "log_task"))
+    resolved = resolve_listing(*read_tables(spark, source, "transfer_listing", "log_sensor_file", "log_task"))
     return resolved.select("line_id", "operation", "fname", "log_sensor_file_id", "outcome")
 
 
-def copy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger rows closed, dropped, reopened or inserted in preparing the archive copy."""
-    return prepare_copies(Warehouse.trial(spark, data_dir), AS_OF)
+    return prepare_copies(Warehouse.trial(spark, source), AS_OF)
 
 
-def close_finished_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_finished_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """The open transfers after marking those with a good copy as finished."""
-    settled = close_transfers(Warehouse.trial(spark, data_dir), AS_OF)
+    settled = close_transfers(Warehouse.trial(spark, source), AS_OF)
     return settled.select("operation_id", "fname", "time_verified", "is_finished")
 
 
-def delete_copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_copied_files(spark: SparkSession, source: Source) -> DataFrame:
     """The old, safely archived files on primary storage, and whether each was marked deleted."""
-    return free_primary_storage(Warehouse.trial(spark, data_dir), AS_OF, FILL_LEVEL)
+    return free_primary_storage(Warehouse.trial(spark, source), AS_OF, FILL_LEVEL)
 
 
-def nightly_file_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_file_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """The whole ledger after registering, preparing the copy and deleting."""
-    return run_file_cycle(Warehouse.trial(spark, data_dir), AS_OF, FILL_LEVEL)
+    return run_file_cycle(Warehouse.trial(spark, source), AS_OF, FILL_LEVEL)
 
 
-def repair_ledger_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_ledger_paths(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger's paths after bringing old rows to the present style."""
-    repaired = repair_ledger(Warehouse.trial(spark, data_dir))
+    repaired = repair_ledger(Warehouse.trial(spark, source))
     return repaired.select("operation_id", "src_dirname", "dest_dirname", "fname", "changed")
 
 
-def assign_archive_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_archive_volumes(spark: SparkSession, source: Source) -> DataFrame:
     """An archive volume for every session folder, filling the emptiest volumes first."""
-    return assign_volumes(read_table(spark, data_dir, "disk_files"))
+    return assign_volumes(read_table(spark, source, "disk_files"))
 
 
-def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_transfers(spark: SparkSession, source: Source) -> DataFrame:
+    """The files that the next archive copy has to send, and to which volume."""
+    disk = read_table(spark, source, "disk_files")
+    return files_to_send(disk, assign_volumes(disk))
+
+
+def storage_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Disk use per volume and month, for planning new volumes."""
-    return monthly_use(read_table(spark, data_dir, "disk_files"))
+    return monthly_use(read_table(spark, source, "disk_files"))
 
 
-def copy_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_verification(spark: SparkSession, source: Source) -> DataFrame:
     """Every file on primary storage compared with each of its archive copies."""
-    return verify_copies(read_table(spark, data_dir, "disk_files"))
+    return verify_copies(read_table(spark, source, "disk_files"))
 
 
-def session_backup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_backup_status(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each session on primary storage still has no good archive copy."""
-    return backup_status(read_table(spark, data_dir, "disk_files"))
+    return backup_status(read_table(spark, source, "disk_files"))
 
 
-def ledger_disk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_disk_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The files that are lost, not really deleted, or unknown to the ledger."""
-    return reconcile(*read_tables(spark, data_dir, "log_file", "disk_files"))
+    return reconcile(*read_tables(spark, source, "log_file", "disk_files"))
 
 
-def approx_copy_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_copy_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of the time that files wait for their verified copy, per archive volume."""
-    return copy_delays(read_table(spark, data_dir, "log_file"))
+    return copy_delays(read_table(spark, source, "log_file"))

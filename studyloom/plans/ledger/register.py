@@ -9,15 +9,23 @@ from studyloom.functions.dates import local_time
 from studyloom.functions.paths import base_name
 from studyloom.functions.text import contains_any
 from studyloom.operators.changes import as_rows_of
-from studyloom.operators.joins import lookup, with_match, without_match
+from studyloom.operators.joins import lookup
 from studyloom.operators.ordering import next_id, number_rows
-from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, UNTRACKED_WHEN_LOGGED, Storage
+from studyloom.plans.ledger.storage import (
+    LEDGER,
+    PLACE,
+    STUDY_STORAGE,
+    UNTRACKED_WHEN_LOGGED,
+    Storage,
+    disk_places,
+    place_of,
+)
 from studyloom.session import collect_metadata, run_together
 from studyloom.sources.catalog import LOG_FILE, empty_table
 from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Properties, Warehouse
 
-LEDGER_PLACE = ["dest_dirname", "fname"]
+LEDGER_PLACE = ["fname", "dest_dirname"]
 SESSION_PLACE = ["folder", "file_name"]
 
 
@@ -43,19 +51,25 @@ def unregistered_paths(sensors: DataFrame, ledger: DataFrame, disk: DataFrame, s
 
     The sensors of one device log the same paths; a path goes under the least sensor row that names it.
     """
-    files = disk.where(storage.is_session_file()).selectExpr(*SESSION_PLACE, "true AS on_disk")
-    logged = with_match(possible_places(sensors, files, storage), files, ["folder"])
-    return (
-        lookup(without_match(logged, ledger, LEDGER_PLACE), files, SESSION_PLACE)
+    files = disk.where(storage.is_session_file())
+    folders = materialize(files.select("folder").distinct())
+    logged = (
+        lookup(possible_places(sensors, folders, storage), folders, ["folder"], "left_semi")
         .groupBy(*LEDGER_PLACE)
-        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.expr("any(on_disk) IS TRUE AS on_disk"))
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+    )
+    on_primary = ledger.where(F.col("dest_dirname").startswith(storage.primary))
+    new = logged.join(on_primary.select(*LEDGER_PLACE).distinct().withColumn("known", F.lit(True)), LEDGER_PLACE, "left")
+    placed = new.where("known IS NULL").withColumns(place_of("dest_dirname", "fname"))
+    return lookup(placed, disk_places(files, F.lit(True).alias("on_disk")), PLACE).selectExpr(
+        *LEDGER_PLACE, "log_sensor_file_id", "on_disk IS TRUE AS on_disk"
     )
 
 
 def absent_files(unregistered: DataFrame) -> DataFrame:
     """Of the `unregistered_paths`, those that should be on disk and are not."""
     expected = ~contains_any("fname", UNTRACKED_WHEN_LOGGED)
-    return unregistered.where(expected & ~F.col("on_disk")).drop("on_disk")
+    return unregistered.where(expected & ~F.col("on_disk")).select("dest_dirname", "fname", "log_sensor_file_id")
 
 
 def register_files(

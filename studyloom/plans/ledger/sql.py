@@ -46,7 +46,7 @@ WHERE size_bytes IS NULL AND NOT regexp_matches(fname, 'xdf|txt|csv|jittered')
 """
 
 REGISTER_NEW_FILES = f"""
-SELECT (SELECT coalesce(max(operation_id), 0) FROM log_file) + row_number() OVER (ORDER BY dest_dirname, fname)
+SELECT (SELECT coalesce(max(operation_id), 0) FROM log_file) + row_number() OVER (ORDER BY fname, dest_dirname)
         AS operation_id,
     log_sensor_file_id, NULL::VARCHAR AS src_dirname, dest_dirname, fname, {NOW} AS time_verified,
     NULL::VARCHAR AS rsync_operation, false AS is_deleted, NULL::BOOLEAN AS is_finished

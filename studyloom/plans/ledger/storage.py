@@ -56,21 +56,27 @@ def disk_places(disk: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return disk.select(F.concat_ws("/", "volume", "folder").alias("dirname"), "file_name", *columns)
 
 
-def fingerprint() -> Column:
+def content_hash(disk: DataFrame) -> Column:
+    """A scanned file's SHA-1, from a scan that holds either that (`sha1`) or the content (`file_bytes`)."""
+    return F.col("sha1") if "sha1" in disk.columns else F.sha1("file_bytes")
+
+
+def fingerprint(disk: DataFrame) -> Column:
     """What two scanned files share if one is a good copy of the other; null for an unreadable file.
 
     Videos are huge and are never edited, so size and time will do; other files go by content. Only this
     short text is ever shuffled, never the content.
     """
     size_and_time = F.expr("size_bytes || ' ' || CAST(modified_at AS string)")
-    return F.when(is_video("file_name"), size_and_time).otherwise(F.sha2("file_bytes", 256)).alias("fingerprint")
+    content = F.sha2("file_bytes", 256) if "file_bytes" in disk.columns else content_hash(disk)
+    return F.when(is_video("file_name"), size_and_time).otherwise(content).alias("fingerprint")
 
 
 def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
     """Add `matches`: whether `fname` lies in both `src_dirname` and `dest_dirname` as one and the same file."""
     wanted = transfers.selectExpr("explode(array(src_dirname, dest_dirname)) AS directory", "fname")
     places = wanted.withColumns(place_of("directory", "fname")).select(*PLACE).distinct()
-    files = lookup(disk_places(disk, fingerprint()), places, PLACE, "inner")
+    files = lookup(disk_places(disk, fingerprint(disk)), places, PLACE, "inner")
     compared = transfers
     for end in ("src", "dest"):
         compared = lookup(compared.withColumns(place_of(f"{end}_dirname", "fname")), files, PLACE)

@@ -1,16 +1,21 @@
 """Planning the archive volumes."""
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.errors import StudyError
 from studyloom.functions.paths import is_video
+from studyloom.functions.text import sql_text
 from studyloom.operators.balance import fill_emptiest
+from studyloom.operators.joins import lookup
+from studyloom.operators.ordering import number_rows
 from studyloom.plans.ledger.storage import STUDY_STORAGE, Storage
 from studyloom.session import collect_metadata, run_together
 from studyloom.sources.scratch import materialize
+from studyloom.sources.warehouse import Warehouse
 
 
 def volumes_with_room(free_bytes: Mapping[str, int], reserve_bytes: int, keep_spare: int = 0) -> list[str]:
@@ -44,6 +49,40 @@ def assign_volumes(
     return sessions.where("NOT is_new").unionByName(assigned).select("folder", "folder_bytes", "is_new", "archive_volume")
 
 
+def files_to_send(disk: DataFrame, assigned: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
+    """The session files that their `assigned` volume lacks (`is_new`) or holds with another size or time.
+
+    This is the copy tool's own quick check, made for all sessions at once from the scan.
+    """
+    state = F.struct("size_bytes", "modified_at")
+    sources = disk.where(storage.is_session_file()).select("folder", "file_name", "size_bytes", state.alias("source"))
+    copies = disk.where(storage.is_archived()).select(
+        "folder", "file_name", F.col("volume").alias("archive_volume"), state.alias("copy")
+    )
+    bound_for = lookup(sources, assigned.select("folder", "archive_volume"), ["folder"], "inner")
+    return (
+        bound_for.join(copies, ["folder", "file_name", "archive_volume"], "left")
+        .where("NOT source <=> copy")
+        .selectExpr("folder", "file_name", "archive_volume", "size_bytes", "copy IS NULL AS is_new")
+    )
+
+
+def list_transfers(
+    store: Warehouse, now: datetime, storage: Storage = STUDY_STORAGE, open_volumes: Collection[str] | None = None
+) -> DataFrame:
+    """Store `archive_volumes` and, in place of one trial run of the copy tool per session, `transfer_listing`."""
+    disk = store.read("disk_files")
+    assigned = store.replace("archive_volumes", assign_volumes(disk, storage, open_volumes))
+    operation = "IF(is_new, '>f+++++++++', '>f.st......')"
+    lines = number_rows(files_to_send(disk, assigned, storage), ["folder", "file_name"], "line_id").selectExpr(
+        "line_id",
+        f"{sql_text(storage.primary)} || '/' || folder AS src_dirname",
+        "archive_volume || '/' || folder AS dest_dirname",
+        f"{operation} || ' ' || folder || '/' || file_name || ' {now:%Y/%m/%d %H:%M:%S}' AS line_text",
+    )
+    return store.replace("transfer_listing", lines)
+
+
 def monthly_use(disk: DataFrame) -> DataFrame:
     """Per volume and month of last change: files, folders and bytes added, and the running total of bytes."""
     folders = disk.groupBy("volume", F.trunc(F.col("modified_at").cast("date"), "month").alias("month_start"), "folder").agg(

@@ -1,4 +1,4 @@
-"""Repairs of and reports on the recording logs, run on a folder of tables."""
+"""Repairs of and reports on the recording logs with the study's standard settings."""
 
 from datetime import datetime
 
@@ -6,41 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.plans.logs.sensors import device_use, one_row_per_recording, repair_paths
 from studyloom.plans.logs.tasks import attach_files, backfill, correct_subjects
-from studyloom.sources.catalog import read_table, read_tables
+from studyloom.sources.catalog import Source, read_table, read_tables
 from studyloom.sources.warehouse import Warehouse
 
 FOLDER_FAULT = (datetime(2024, 7, 1), datetime(2024, 7, 3))
 """The two days on which the recorder logged paths without their session folder."""
 
 
-def backfill_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """The tasks that had no session, each with the session that was created for it."""
-    return backfill(Warehouse.trial(spark, data_dir))
+    return backfill(Warehouse.trial(spark, source))
 
 
-def update_task_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_task_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """The task log after setting each task's subject from its session."""
-    tasks = correct_subjects(Warehouse.trial(spark, data_dir))
+    tasks = correct_subjects(Warehouse.trial(spark, source))
     return tasks.select("log_task_id", "log_session_id", "subject_id", "task_id", "updated")
 
 
-def attach_task_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_task_files(spark: SparkSession, source: Source) -> DataFrame:
     """Each task's notes and result files after looking for them on primary storage."""
-    tasks = attach_files(Warehouse.trial(spark, data_dir))
+    tasks = attach_files(Warehouse.trial(spark, source))
     return tasks.select("log_task_id", "task_notes_file", "task_output_files", "changed")
 
 
-def repair_sensor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_sensor_paths(spark: SparkSession, source: Source) -> DataFrame:
     """The sensor paths after repairing those that were logged without their session folder."""
-    sensors = repair_paths(Warehouse.trial(spark, data_dir), *FOLDER_FAULT)
+    sensors = repair_paths(Warehouse.trial(spark, source), *FOLDER_FAULT)
     return sensors.select("log_sensor_file_id", "sensor_file_path", "changed")
 
 
-def device_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_recordings(spark: SparkSession, source: Source) -> DataFrame:
     """The sensor log with one row per recording instead of one per sensor."""
-    return one_row_per_recording(read_table(spark, data_dir, "log_sensor_file"))
+    return one_row_per_recording(read_table(spark, source, "log_sensor_file"))
 
 
-def approx_subjects_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_subjects_per_device(spark: SparkSession, source: Source) -> DataFrame:
     """About how many subjects and files each device recorded, per quarter and overall."""
-    return device_use(*read_tables(spark, data_dir, "log_sensor_file", "log_task"))
+    return device_use(*read_tables(spark, source, "log_sensor_file", "log_task"))

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.operators.joins import lookup
-from studyloom.plans.models.linear import HELD_OUT, LinearScore, load_scores, save_scores
+from studyloom.plans.models.linear import HELD_OUT, LinearScore, as_examples, load_scores, save_scores
 from studyloom.plans.research.cohorts import subject_diseases
 from studyloom.plans.views.forms import SUBJECT
 from studyloom.scales import ALL_ITEMS, HIGHEST_SCORE
 from studyloom.session import collect_metadata
 from studyloom.sources.catalog import FORM_KEY
-from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
 GROUPS = ("ataxia", "control", "parkinsonian")
@@ -66,7 +65,7 @@ def train_group_model(store: Warehouse) -> DataFrame:
     `diagnosis_group_quality` gets the number of held-out ratings per actual and predicted group.
     """
     diseases = subject_diseases(*map(store.read, ("study_forms", "disease_categories", "data_dictionary")))
-    rows = materialize(labelled_ratings(store.read("rating_scales"), diseases))
+    rows = as_examples(labelled_ratings(store.read("rating_scales"), diseases))
     save_scores(store, MODEL, fit_groups(rows.where("NOT held_out")), FEATURES)
     predicted = store.replace("diagnosis_group_predictions", predict_groups(store, rows).drop(*ALL_ITEMS))
     confusion = predicted.where("held_out").groupBy("actual_group", "predicted_group").agg(F.count("*").alias("ratings"))

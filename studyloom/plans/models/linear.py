@@ -4,19 +4,30 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.session import collect_metadata
+from studyloom.sources.catalog import FORM_KEY
+from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
 HELD_OUT = "right(subject_id, 1) IN ('0', '5')"
 """A fifth of the subjects are kept from training, with all their visits, to measure a model honestly."""
 
+EXAMPLES_PER_TASK = 2_000
+
 WEIGHT_DIGITS = 7
 """Sums over partitions differ in their last digits from run to run; weights are stored without those."""
 
 
+def as_examples(rows: DataFrame) -> DataFrame:
+    """Rows that training and scoring will both read. Each is small but costly, so they go by count, not size."""
+    rows = materialize(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // EXAMPLES_PER_TASK)
+    return rows.repartition(tasks, *FORM_KEY) if tasks > rows.rdd.getNumPartitions() else rows
+
+
 def double_array(values: Sequence[float]) -> str:
     """Numbers as a SQL array literal."""
     return f"array({', '.join(f'{float(value)!r}D' for value in values)})"

@@ -59,9 +59,13 @@ def fit_profiles(ratings: DataFrame, profiles: int) -> list[tuple[Point, Point]]
     distinct = points.count()
     if not distinct:
         return []
-    laid_out = points.repartition(math.ceil(distinct / POINTS_PER_TASK), *SARA.items).sortWithinPartitions(*SARA.items)
-    examples = laid_out.select("weight", array_to_vector(F.array(*SARA.items)).alias("features"))
-    centres = KMeans(k=profiles, seed=SEED, weightCol="weight", tol=0.01).fit(examples).clusterCenters()
+    if distinct <= profiles:
+        centres = [tuple(point) for point in collect_metadata(points.drop("weight"), "points")]
+    else:
+        laid_out = points.repartition(math.ceil(distinct / POINTS_PER_TASK), *SARA.items)
+        examples = laid_out.sortWithinPartitions(*SARA.items).withColumn("features", array_to_vector(F.array(*SARA.items)))
+        k_means = KMeans(k=profiles, initSteps=profiles + 1, seed=SEED, weightCol="weight", tol=0.01)
+        centres = k_means.fit(examples).clusterCenters()
     while len(means := _cluster_means(points, centres)) < min(profiles, distinct):
         farthest = f"max(struct(array_min({_distances(centres)}), array({', '.join(SARA.items)}) AS point)).point"
         centres.append(points.selectExpr(farthest).first()[0])

@@ -1,23 +1,24 @@
-"""Model training, run on a folder of tables."""
+"""Model training with the study's standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.plans.models.diagnosis import train_group_model
 from studyloom.plans.models.profiles import cluster_ratings
 from studyloom.plans.models.severity import train_severity_model
+from studyloom.sources.catalog import Source
 from studyloom.sources.warehouse import Warehouse
 
 
-def learn_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_diagnosis_group(spark: SparkSession, source: Source) -> DataFrame:
     """Each rating's diagnosis group as recorded and as predicted from its items."""
-    return train_group_model(Warehouse.trial(spark, data_dir))
+    return train_group_model(Warehouse.trial(spark, source))
 
 
-def learn_severity_from_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_severity_from_survey(spark: SparkSession, source: Source) -> DataFrame:
     """The ataxia score estimated from each self-report, beside the clinician's where there is one."""
-    return train_severity_model(Warehouse.trial(spark, data_dir))
+    return train_severity_model(Warehouse.trial(spark, source))
 
 
-def learn_motor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_motor_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each complete SARA rating in one of four motor profiles, numbered from mild to severe."""
-    return cluster_ratings(Warehouse.trial(spark, data_dir))
+    return cluster_ratings(Warehouse.trial(spark, source))

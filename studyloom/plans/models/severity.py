@@ -5,11 +5,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.plans.models.linear import HELD_OUT, LinearScore, load_scores, save_scores
+from studyloom.plans.models.linear import HELD_OUT, LinearScore, as_examples, load_scores, save_scores
 from studyloom.plans.surveys.projects import HALF_STEP
 from studyloom.plans.views.forms import of_real_subjects
 from studyloom.sources.catalog import FORM_KEY
-from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
 QUESTIONS = 70
@@ -63,7 +62,7 @@ def train_severity_model(store: Warehouse) -> DataFrame:
     `severity_quality` gets the root mean squared error on the training and on the held-out subjects, beside
     the spread of their totals, which is the error of the best constant guess.
     """
-    rows = materialize(self_reports(store.read("study_forms"), store.read("rating_scales")))
+    rows = as_examples(self_reports(store.read("study_forms"), store.read("rating_scales")))
     save_scores(store, MODEL, [fit_severity(rows.where("NOT held_out AND sara_total IS NOT NULL"))], FEATURES)
     predicted = store.replace("severity_predictions", predict_severity(store, rows).drop("answers"))
     quality = (

@@ -1,4 +1,4 @@
-"""Research tables and reports, run on a folder of tables."""
+"""Research tables and reports with the study's standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,58 +14,58 @@ from studyloom.plans.research.cohorts import (
 from studyloom.plans.research.outcomes import member_recordings, progression_by_subgroup, score_norms
 from studyloom.plans.research.rating_quality import item_agreement, wrong_totals
 from studyloom.plans.research.wide import build_wide_table, missing_forms
-from studyloom.sources.catalog import read_table, read_tables
+from studyloom.sources.catalog import Source, read_table, read_tables
 from studyloom.sources.warehouse import Warehouse
 
 
-def _diseases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subject_diseases(*read_tables(spark, data_dir, "study_forms", "disease_categories", "data_dictionary"))
+def _diseases(spark: SparkSession, source: Source) -> DataFrame:
+    return subject_diseases(*read_tables(spark, source, "study_forms", "disease_categories", "data_dictionary"))
 
 
-def clinical_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_wide(spark: SparkSession, source: Source) -> DataFrame:
     """The wide research table: one row per patient and session day."""
-    return build_wide_table(Warehouse.trial(spark, data_dir))
+    return build_wide_table(Warehouse.trial(spark, source))
 
 
-def missing_forms_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_forms_report(spark: SparkSession, source: Source) -> DataFrame:
     """The forms that patients with sessions lack altogether, which explains the wide table's gaps."""
-    return missing_forms(*read_tables(spark, data_dir, "log_session", "study_forms", "rating_scales"))
+    return missing_forms(*read_tables(spark, source, "log_session", "study_forms", "rating_scales"))
 
 
-def cohort_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_pair(spark: SparkSession, source: Source) -> DataFrame:
     """The members of the study's two standard cohorts, side by side."""
-    return cohort_members(_diseases(spark, data_dir), standard_cohorts())
+    return cohort_members(_diseases(spark, source), standard_cohorts())
 
 
-def cohort_by_short_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_short_name(spark: SparkSession, source: Source) -> DataFrame:
     """The clinic sessions of the subjects diagnosed ATX2 and of the controls."""
-    members = cohort_members(_diseases(spark, data_dir), [Cohort("atx2_and_controls", short_names=["ATX2", "CTL1"])])
-    return member_sessions(members, read_table(spark, data_dir, "log_session"), CLINIC_APPLICATION)
+    members = cohort_members(_diseases(spark, source), [Cohort("atx2_and_controls", short_names=["ATX2", "CTL1"])])
+    return member_sessions(members, read_table(spark, source, "log_session"), CLINIC_APPLICATION)
 
 
-def cohort_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_progression(spark: SparkSession, source: Source) -> DataFrame:
     """How fast the ataxia score rises per year in each disease subgroup."""
-    subgroups = subject_subgroups(_diseases(spark, data_dir))
-    return progression_by_subgroup(read_table(spark, data_dir, "rating_scales"), subgroups)
+    subgroups = subject_subgroups(_diseases(spark, source))
+    return progression_by_subgroup(read_table(spark, source, "rating_scales"), subgroups)
 
 
-def cohort_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_recordings(spark: SparkSession, source: Source) -> DataFrame:
     """The ataxia cohort's sensor files, where they are archived, and the rating nearest in time."""
-    members = cohort_members(_diseases(spark, data_dir), [Cohort("ataxia", subgroups=["ataxia"])])
-    tables = read_tables(spark, data_dir, "log_task", "log_sensor_file", "log_file", "rating_scales")
+    members = cohort_members(_diseases(spark, source), [Cohort("ataxia", subgroups=["ataxia"])])
+    tables = read_tables(spark, source, "log_task", "log_sensor_file", "log_file", "rating_scales")
     return member_recordings(members, *tables)
 
 
-def approx_score_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_norms(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of each questionnaire total by ten-year age band."""
-    return score_norms(*read_tables(spark, data_dir, "study_forms", "subjects"))
+    return score_norms(*read_tables(spark, source, "study_forms", "subjects"))
 
 
-def scale_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_total_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The ratings whose entered total disagrees with their items."""
-    return wrong_totals(read_table(spark, data_dir, "rating_scales"))
+    return wrong_totals(read_table(spark, source, "rating_scales"))
 
 
-def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def rater_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Item by item, how well two ratings of one subject on one day agree."""
-    return item_agreement(*read_tables(spark, data_dir, "rating_scales", "study_forms"))
+    return item_agreement(*read_tables(spark, source, "rating_scales", "study_forms"))

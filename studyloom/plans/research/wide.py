@@ -13,7 +13,7 @@ from studyloom.operators.joins import union_all
 from studyloom.operators.nearest import Timeline, nearest_rows
 from studyloom.plans.dictionary.labels import Labels
 from studyloom.plans.views.clinical import LATEST_DATED, OTHER_DIAGNOSES
-from studyloom.plans.views.forms import EVENT, IS_REAL_BASELINE, SUBJECT, form_rows
+from studyloom.plans.views.forms import EVENT, IS_REAL_BASELINE, SUBJECT, form_rows, is_filled
 from studyloom.plans.views.publish import view_labels
 from studyloom.session import run_together
 from studyloom.sources.catalog import FORM_KEY, QUESTIONNAIRES
@@ -132,9 +132,10 @@ def missing_forms(
     """
     assessed = [assessment.form for assessment in assessments]
     stored = ["demographic", "clinical", *(form for form in assessed if form != RATINGS)]
+    filled = (f"{is_filled(form)} AS {form}" for form in stored)
     signs = union_all(
         [
-            forms.selectExpr(*SUBJECT, f"{IS_REAL_BASELINE} AS is_real", *(f"{f} IS NOT NULL AS {f}" for f in stored)),
+            forms.selectExpr(*SUBJECT, f"{IS_REAL_BASELINE} AS is_real", *filled),
             ratings.selectExpr(*SUBJECT, f"true AS {RATINGS}"),
             sessions.selectExpr(*SUBJECT, "true AS is_session"),
         ]

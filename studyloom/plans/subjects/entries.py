@@ -8,7 +8,7 @@ from studyloom.functions.dates import parse_day
 from studyloom.functions.forms import COMPLETE
 from studyloom.functions.text import all_present
 from studyloom.plans.dictionary.schemas import SUBJECT_FORM
-from studyloom.plans.surveys.responses import usable_rows
+from studyloom.plans.surveys.responses import usable_rows, with_answers
 from studyloom.sources.catalog import IDENTITY
 
 SUBJECT_COLUMNS = (
@@ -41,7 +41,7 @@ def subject_rows(export: DataFrame) -> DataFrame:
         "date_of_birth_subject": parse_day(answers["date_of_birth_subject"]),
     }
     completed = f"answers['subject_complete'] <=> '{COMPLETE}' AND {answer_sql('end_time_subject')} IS NOT NULL"
-    return usable_rows(export.where(F.col("report") == SUBJECT_FORM)).select(
+    return with_answers(usable_rows(export.where(F.col("report") == SUBJECT_FORM))).select(
         "row_id",
         "project",
         *(value.alias(name) for name, value in values.items()),

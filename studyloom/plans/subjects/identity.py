@@ -7,7 +7,7 @@ from studyloom.functions.answers import answer_sql
 from studyloom.operators.graphs import connected_groups, follow_chains
 from studyloom.operators.joins import lookup, with_match
 from studyloom.plans.subjects.entries import subject_entries
-from studyloom.plans.surveys.responses import usable_rows
+from studyloom.plans.surveys.responses import usable_rows, with_answers
 from studyloom.sources.scratch import materialize
 
 
@@ -35,7 +35,7 @@ def same_person_groups(export: DataFrame) -> DataFrame:
         """to_json(array(lower(trim(first_name_birth)), lower(trim(last_name_birth)),
             CAST(date_of_birth_subject AS string))) AS trait""",
     )
-    addresses = usable_rows(export.where("report = 'contact'")).selectExpr(
+    addresses = with_answers(usable_rows(export.where("report = 'contact'"))).selectExpr(
         "record_id AS node", "false AS is_identity", f"lower(trim({answer_sql('contact_email')})) AS trait"
     )
     traits = materialize(identities.union(addresses.where("trait <> ''")).distinct())

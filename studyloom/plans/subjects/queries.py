@@ -1,4 +1,4 @@
-"""Subject jobs and reports, run on a folder of tables."""
+"""Subject jobs and reports with the study's standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,60 +10,60 @@ from studyloom.plans.subjects.entries import SUBJECT_COLUMNS, subject_entries
 from studyloom.plans.subjects.identity import id_lineage, same_person_groups
 from studyloom.plans.subjects.load import compare_with_export, load_subjects
 from studyloom.plans.tables.stored import StoredTable
-from studyloom.sources.catalog import IDENTITY, read_table
+from studyloom.sources.catalog import IDENTITY, Source, read_table
 from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
 
-def _table_and_batch(spark: SparkSession, data_dir: str) -> tuple[StoredTable, DataFrame]:
-    store = Warehouse.trial(spark, data_dir)
+def _table_and_batch(spark: SparkSession, source: Source) -> tuple[StoredTable, DataFrame]:
+    store = Warehouse.trial(spark, source)
     return StoredTable(store, "subjects"), subject_entries(store.read("survey_export")).select("row_id", *SUBJECT_COLUMNS)
 
 
-def subject_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_load(spark: SparkSession, source: Source) -> DataFrame:
     """The subject table after carrying over changes of id and upserting the completed subject records."""
-    return load_subjects(Warehouse.trial(spark, data_dir))["subjects"]
+    return load_subjects(Warehouse.trial(spark, source))["subjects"]
 
 
-def subject_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_export_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The subjects that are new or changed in the export, to look over before a load."""
-    return compare_with_export(Warehouse.trial(spark, data_dir))
+    return compare_with_export(Warehouse.trial(spark, source))
 
 
-def subject_id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_id_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """The id now in use for every id that was renamed."""
-    return id_lineage(subject_entries(read_table(spark, data_dir, "survey_export")))
+    return id_lineage(subject_entries(read_table(spark, source, "survey_export")))
 
 
-def duplicate_subject_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_subject_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of record ids that belong to one person."""
-    return same_person_groups(read_table(spark, data_dir, "survey_export"))
+    return same_person_groups(read_table(spark, source, "survey_export"))
 
 
-def insert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Insert all subject entries or none; returns the entries and keys that stand in the way."""
-    subjects, batch = _table_and_batch(spark, data_dir)
+    subjects, batch = _table_and_batch(spark, source)
     batch = materialize(batch)
     found = subjects.try_insert(batch, "row_id")
     return found.join(batch, "row_id").select("row_id", "key_name", "subject_id", "conflict_with")
 
 
-def insert_skip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_skip_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The subject table after inserting, in order, each entry whose id and identity are both still free."""
-    subjects, batch = _table_and_batch(spark, data_dir)
+    subjects, batch = _table_and_batch(spark, source)
     subjects.insert_new(materialize(batch), "row_id")
     return subjects.scan()
 
 
-def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_by_key(spark: SparkSession, source: Source) -> DataFrame:
     """The subject table after upserting the entries on subject id, leaving birthplace and old id as stored."""
-    subjects, batch = _table_and_batch(spark, data_dir)
+    subjects, batch = _table_and_batch(spark, source)
     return subjects.upsert(batch.drop("birthplace", "old_subject_id"), "row_id")
 
 
-def upsert_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_by_identity(spark: SparkSession, source: Source) -> DataFrame:
     """The subject table with each identity under its latest id. It is stored only if no id has a `key_clash`."""
-    subjects, batch = _table_and_batch(spark, data_dir)
+    subjects, batch = _table_and_batch(spark, source)
     try:
         merged = subjects.upsert(batch, "row_id", key=IDENTITY, update=["subject_id", "old_subject_id"])
     except ConstraintError as refusal:
@@ -72,7 +72,7 @@ def upsert_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.selectExpr(*SUBJECT_COLUMNS, "problem IS NOT NULL AS key_clash")
 
 
-def upsert_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_conditional(spark: SparkSession, source: Source) -> DataFrame:
     """The subject table after an upsert that refuses an entry changing both last name and day of birth."""
-    subjects, batch = _table_and_batch(spark, data_dir)
+    subjects, batch = _table_and_batch(spark, source)
     return subjects.upsert(batch, "row_id", where=AnyEqual(["last_name_birth", "date_of_birth_subject"]))

@@ -1,0 +1,46 @@
+"""Taking in a report that was exported from the survey server as CSV."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studyloom.errors import SchemaError
+from studyloom.functions.dates import local_time
+from studyloom.functions.text import name_list
+from studyloom.operators.constraints import require_columns
+from studyloom.operators.ordering import next_id, number_rows
+from studyloom.sources.csv_files import read_csv_text
+from studyloom.sources.warehouse import Warehouse
+
+EXPORT = "survey_export"
+ROW_KEY = ("record_id", "redcap_event_name")
+
+
+def import_report(store: Warehouse, project: str, report: str, source: str, fetched_at: datetime) -> DataFrame:
+    """Append the rows of a report's CSV files to `survey_export` as its newest rows, and return them.
+
+    Answers stay text, exactly as written, until a refresh types them by the dictionary. Rows keep the order of
+    their files' names and lines. A file in which the server reports an error is refused.
+    """
+    texts = read_csv_text(store.spark, source)
+    if "error" in texts.columns:
+        raise SchemaError(f"the export of report {report} holds an error message instead of responses")
+    require_columns(texts, ROW_KEY)
+    answers = [name for name in texts.columns if name not in ROW_KEY]
+    lines = texts.select(
+        *(F.nullif(name, F.lit("")).alias(name) for name in ROW_KEY),
+        F.to_json(F.expr(f"struct({name_list(answers)})"), {"ignoreNullFields": "false"}).alias("payload"),
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    first_id = next_id(store.read(EXPORT), "row_id") if store.exists(EXPORT) else 1
+    rows = number_rows(lines, ["file", "line"], "row_id", first_id).select(
+        "row_id",
+        local_time(fetched_at).alias("fetched_at"),
+        F.lit(project).alias("project"),
+        F.lit(report).alias("report"),
+        *ROW_KEY,
+        "payload",
+    )
+    return store.append(EXPORT, rows)

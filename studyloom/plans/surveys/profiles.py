@@ -10,7 +10,7 @@ from studyloom.functions.value_types import DECIMAL_TEXT, INTEGER_TEXT
 from studyloom.operators.joins import lookup
 from studyloom.operators.ordering import id_span, with_previous
 from studyloom.plans.dictionary.fields import code_book, current_fields, offers_choices, with_choices
-from studyloom.plans.surveys.responses import RESPONSE_KEY, responses, usable_rows
+from studyloom.plans.surveys.responses import RESPONSE_KEY, responses, usable_rows, with_answers
 from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def infer_columns(export: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     columns = (
         responses(export)
-        .selectExpr("project", "report", "explode(answers) AS (column_name, value)")
+        .select("project", "report", F.explode(parse_payload("payload")).alias("column_name", "value"))
         .withColumn("width", narrowest)
         .groupBy("project", "report", "column_name")
         .agg(F.max("width").alias("width"), F.count("width").alias("filled"))
@@ -80,7 +80,7 @@ def code_counts(export: DataFrame, dictionary: DataFrame) -> DataFrame:
     ticked = f"map_keys(map_filter(answers, (key, value) -> value = '1' AND contains(key, '{BOX_SEPARATOR}')))"
     coded = fields.where(offers_choices()).selectExpr("project", "field_name", "field_type = 'checkbox' AS is_box")
     counts = materialize(
-        responses(export)
+        with_answers(responses(export))
         .withColumn("ticked", F.expr(ticked))
         .withColumn("ticked_fields", F.expr(f"transform(ticked, key -> {box_field})"))
         .selectExpr("project", "report", readings)
@@ -106,8 +106,8 @@ def changed_answers(export: DataFrame) -> DataFrame:
     both = edits.select(
         "row_id",
         *RESPONSE_KEY,
-        parse_payload(F.col("previous.payload")).alias("old"),
-        parse_payload(F.col("payload")).alias("new"),
+        parse_payload("previous.payload").alias("old"),
+        parse_payload("payload").alias("new"),
     )
     return (
         both.withColumn("was_complete", F.try_element_at("old", status_key()).eqNullSafe(str(COMPLETE)))

@@ -1,4 +1,4 @@
-"""Survey jobs and reports, run on a folder of tables."""
+"""Survey jobs and reports with the study's standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from studyloom.plans.surveys.projects import MAIN, SATELLITE, WEARABLES
 from studyloom.plans.surveys.refresh import refresh_project, table_cells
 from studyloom.plans.surveys.responses import responses
 from studyloom.plans.surveys.validation import ReportSchemas
-from studyloom.sources.catalog import empty_table, read_table, read_tables
+from studyloom.sources.catalog import Source, empty_table, read_table, read_tables
 from studyloom.sources.warehouse import Warehouse
 
 # The columns of the wearables table that analysts rely on, with their database types.
@@ -30,19 +30,19 @@ WEARABLES_COLUMNS = {
 }
 
 
-def survey_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Refresh the main study's tables from its completed responses; returns their filled cells."""
-    return table_cells(spark, refresh_project(Warehouse.trial(spark, data_dir), MAIN).tables)
+    return table_cells(spark, refresh_project(Warehouse.trial(spark, source), MAIN).tables)
 
 
-def satellite_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def satellite_study_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Refresh the second study's tables, unfinished responses included; returns their filled cells."""
-    return table_cells(spark, refresh_project(Warehouse.trial(spark, data_dir), SATELLITE).tables)
+    return table_cells(spark, refresh_project(Warehouse.trial(spark, source), SATELLITE).tables)
 
 
-def wearables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def wearables_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Refresh the wearables study's table; returns it in a fixed shape, whatever its dictionary drifts to."""
-    written = refresh_project(Warehouse.trial(spark, data_dir), WEARABLES, ["remote_behavior"]).tables
+    written = refresh_project(Warehouse.trial(spark, source), WEARABLES, ["remote_behavior"]).tables
     table = written.get("wear_remote_behavior") or empty_table(spark, "subject_id string")
     stored_types = dict(table.dtypes)
 
@@ -56,39 +56,39 @@ def wearables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.selectExpr(*(f"{fixed(name, kind)} AS {name}" for name, kind in WEARABLES_COLUMNS.items()))
 
 
-def unknown_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_report_columns(spark: SparkSession, source: Source) -> DataFrame:
     """The report columns that the dictionary lacks; a refresh refuses these reports."""
-    export, dictionary = read_tables(spark, data_dir, "survey_export", "data_dictionary")
+    export, dictionary = read_tables(spark, source, "survey_export", "data_dictionary")
     return ReportSchemas(dictionary).unknown_columns(responses(export))
 
 
-def invalid_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The answers that do not fit their field's type; a refresh quarantines these responses."""
-    export, dictionary = read_tables(spark, data_dir, "survey_export", "data_dictionary")
+    export, dictionary = read_tables(spark, source, "survey_export", "data_dictionary")
     return ReportSchemas(dictionary).invalid_values(responses(export))
 
 
-def report_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_column_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The part of each form's schema that its report delivers: known columns, their type and response count."""
-    export, dictionary = read_tables(spark, data_dir, "survey_export", "data_dictionary")
+    export, dictionary = read_tables(spark, source, "survey_export", "data_dictionary")
     return ReportSchemas(dictionary).column_counts(responses(export)).where("database_type IS NOT NULL")
 
 
-def infer_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_report_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Each report column's type as inferred from its content, described from the dictionary."""
-    return publish_report_schemas(Warehouse.trial(spark, data_dir)).drop("choices")
+    return publish_report_schemas(Warehouse.trial(spark, source)).drop("choices")
 
 
-def answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """How often each code of each coded question was given, including codes that the dictionary lacks."""
-    return code_counts(*read_tables(spark, data_dir, "survey_export", "data_dictionary"))
+    return code_counts(*read_tables(spark, source, "survey_export", "data_dictionary"))
 
 
-def answer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """The audit trail of survey edits, and whether each was made to a response already marked complete."""
-    return changed_answers(read_table(spark, data_dir, "survey_export"))
+    return changed_answers(read_table(spark, source, "survey_export"))
 
 
-def frequent_faller_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_faller_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Contact details of the main study's subjects who reported two or more falls in six months."""
-    return contacts_of_fallers(read_table(spark, data_dir, "survey_export"), MAIN.name)
+    return contacts_of_fallers(read_table(spark, source, "survey_export"), MAIN.name)

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.functions.answers import answer_sql, status, status_key, ticked_boxes
+from studyloom.functions.answers import status_key, ticked_boxes, unless_missing_sql
 from studyloom.functions.forms import COMPLETE
 from studyloom.functions.text import quoted, sql_text
 from studyloom.functions.value_types import CHECKBOX_TYPE, typed_sql
@@ -18,7 +18,7 @@ from studyloom.operators.joins import union_all
 from studyloom.operators.pick import last_per_key
 from studyloom.plans.dictionary.schemas import SUBJECT_FORM
 from studyloom.plans.surveys.projects import Project
-from studyloom.plans.surveys.responses import RESPONSE_KEY, parsed_rows
+from studyloom.plans.surveys.responses import RESPONSE_KEY, fault, parsed_once, with_answers
 from studyloom.plans.surveys.validation import ALL_FORMS, ReportSchemas
 from studyloom.session import collect_metadata, run_together
 from studyloom.sources.catalog import FORM_KEY, empty_table
@@ -46,9 +46,9 @@ class Refresh:
 def refresh_project(store: Warehouse, project: Project, reports: Sequence[str] | None = None) -> Refresh:
     """Replace the table of each of the project's reports (by default all) with its current responses.
 
-    A report with a column that the dictionary lacks is refused, because loading it would lose answers; the
-    columns are listed in `<project>_unknown_columns` and the old table stays. Unusable rows and responses
-    with an ill-typed answer go to `<project>_quarantine`. The export is parsed once for all reports.
+    A report with a column that the dictionary lacks is refused, because loading it would lose answers; its old
+    table stays, and `<project>_report_columns` shows the column without a type. Unusable rows and responses
+    with an ill-typed answer go to `<project>_quarantine`. The export is read and shuffled once for all reports.
     """
     export = store.read("survey_export").where((F.col("project") == project.name) & (F.col("report") != SUBJECT_FORM))
     if reports is not None:
@@ -57,30 +57,28 @@ def refresh_project(store: Warehouse, project: Project, reports: Sequence[str] |
 
     staged, forms = run_together(store.spark, lambda: _stage(export), lambda: _column_types(schemas))
     current = staged.where("fault IS NULL")
-    invalid, has_status, refused = run_together(
+    invalid, found = run_together(
         store.spark,
         lambda: _quarantine(store, project, staged, schemas.invalid_values(current)),
-        lambda: _reports_with_status_flag(current),
-        lambda: _refuse_reports(store, project, schemas.unknown_columns(current)),
+        lambda: _inspect_reports(store, project, current, schemas),
     )
 
-    skipped = {report: "it has no responses" for report in reports or () if report not in has_status}
+    skipped = {report: "it has no responses" for report in reports or () if report not in found}
     loadable = {}
-    for report in sorted(has_status):
+    for report, facts in sorted(found.items()):
         columns = forms.get(ALL_FORMS if project.single_form else report)
-        if report in refused or not columns:
-            skipped[report] = "it has columns that the dictionary lacks"
-        elif project.completed_only and not has_status[report]:
+        if facts.has_unknown_column or not columns:
+            skipped[report] = "the dictionary lacks some of its columns"
+        elif project.completed_only and not facts.has_status:
             skipped[report] = "it has no status column"
         else:
-            loadable[report] = columns
+            status = {f"{ALL_FORMS}_complete": f"{report}_complete"}
+            loadable[report] = {status.get(name, name): kind for name, kind in columns.items()}
     for report, reason in skipped.items():
         log.warning("report %s of project %s is not loaded: %s", report, project.name, reason)
 
-    accepted = current.where(status() == str(COMPLETE)) if project.completed_only else current
-
     def load(report: str) -> tuple[str, DataFrame]:
-        rows = accepted.where(F.col("report") == report).join(invalid, "row_id", "left_anti")
+        rows = current.where(F.col("report") == report).join(invalid, "row_id", "left_anti")
         table = typed_table(rows, project, report, loadable[report])
         name = project.table_prefix + report
         return name, store.replace(name, table, check=partial(require_key, key=FORM_KEY))
@@ -89,20 +87,41 @@ def refresh_project(store: Warehouse, project: Project, reports: Sequence[str] |
 
 
 def typed_table(rows: DataFrame, project: Project, report: str, column_types: Mapping[str, str]) -> DataFrame:
-    """Valid responses of one report as a table with the given database types. Absent columns are null."""
+    """The table that the project makes of a report's valid responses. Columns that they lack are null.
 
-    def value(name: str, database_type: str) -> Column:
-        if name in FORM_KEY:
-            return F.col("record_id" if name == "subject_id" else name).alias(name)
+    A form can have hundreds of columns. Those that convert alike are converted as one array, which keeps the
+    generated code small enough to be compiled.
+    """
+    columns = {"subject_id": F.expr("record_id AS subject_id"), "redcap_event_name": "redcap_event_name"}
+    alike = defaultdict(list)
+    for name, database_type in column_types.items():
         if database_type == CHECKBOX_TYPE:
-            return ticked_boxes(name).alias(name)
-        text = answer_sql(name)
-        for recode in project.recodes:
-            if recode.report == report and name.startswith(recode.key_prefix):
-                text = f"IF({text} = {sql_text(recode.old)}, {sql_text(recode.new)}, {text})"
-        return F.expr(f"{typed_sql(text, database_type)} AS {quoted(name)}")
-
-    return rows.select(*(value(name, database_type) for name, database_type in column_types.items()))
+            columns.setdefault(name, ticked_boxes(name).alias(name))
+        elif name not in columns:
+            alike[_conversion(project, report, name, database_type)].append(quoted(name))
+
+    texts = ", ".join(f"{name} string" for names in alike.values() for name in names)
+    rows = parsed_once(rows, "texts", F.from_json("payload", texts))
+    if project.completed_only:
+        rows = rows.where(f"texts.{quoted(report + '_complete')} = '{COMPLETE}'")
+    if CHECKBOX_TYPE in column_types.values():
+        rows = with_answers(rows)
+
+    arrays, elements = {}, {}
+    for group, (conversion, names) in enumerate(alike.items()):
+        values = ", ".join(f"texts.{name}" for name in names)
+        arrays[f"group_{group}"] = F.expr(f"transform(array({values}), text -> {conversion})")
+        elements |= {name: F.expr(f"get(group_{group}, {place}) AS {name}") for place, name in enumerate(names)}
+    return rows.withColumns(arrays).select(*(columns.get(name, elements.get(quoted(name))) for name in column_types))
+
+
+def _conversion(project: Project, report: str, column: str, database_type: str) -> str:
+    """SQL that turns a column's `text` into its value."""
+    text = unless_missing_sql("text")
+    for recode in project.recodes:
+        if recode.report == report and column.startswith(recode.key_prefix):
+            text = f"IF(text = {sql_text(recode.old)}, {sql_text(recode.new)}, {text})"
+    return typed_sql(text, database_type)
 
 
 def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,15 +154,9 @@ def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
 
 
 def _stage(export: DataFrame) -> DataFrame:
-    """The responses and, beside them, every unusable row with its payload."""
-    rows = parsed_rows(export).selectExpr(
-        *RESPONSE_KEY,
-        "row_id",
-        "fault",
-        "IF(fault IS NULL, answers, NULL) AS answers",
-        "IF(fault IS NULL, NULL, payload) AS payload",
-        "IF(fault IS NULL, NULL, row_id) AS _apart",
-    )
+    """The responses and, beside them, every unusable row with its `fault`."""
+    rows = export.drop("fetched_at").withColumn("fault", fault())
+    rows = rows.withColumn("_apart", F.expr("IF(fault IS NULL, NULL, row_id)"))
     return materialize(last_per_key(rows, [*RESPONSE_KEY, "_apart"], "row_id").drop("_apart"))
 
 
@@ -154,14 +167,18 @@ def _column_types(schemas: ReportSchemas) -> dict[str, dict[str, str]]:
     return forms
 
 
-def _reports_with_status_flag(current: DataFrame) -> dict[str, bool]:
-    has_status = F.bool_or(F.array_contains(F.map_keys("answers"), status_key()))
-    return dict(collect_metadata(current.groupBy("report").agg(has_status), "reports"))
-
-
-def _refuse_reports(store: Warehouse, project: Project, unknown_columns: DataFrame) -> set[str]:
-    listed = store.replace(f"{project.name}_unknown_columns", unknown_columns)
-    return {row.report for row in collect_metadata(listed.select("report").distinct(), "reports")}
+def _inspect_reports(store: Warehouse, project: Project, current: DataFrame, schemas: ReportSchemas) -> dict[str, Row]:
+    """Write the columns that the reports hold, and tell of each report if it `has_status` or `has_unknown_column`."""
+    columns = store.replace(f"{project.name}_report_columns", schemas.column_counts(current))
+    facts = (
+        union_all([columns, current.select("report")])
+        .groupBy("report")
+        .agg(
+            F.bool_or(F.col("column_name") == status_key()).alias("has_status"),
+            F.expr("count(column_name) > count(database_type) AS has_unknown_column"),
+        )
+    )
+    return {row.report: row for row in collect_metadata(facts, "reports")}
 
 
 def _quarantine(store: Warehouse, project: Project, staged: DataFrame, invalid: DataFrame) -> DataFrame:

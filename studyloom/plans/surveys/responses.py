@@ -1,31 +1,36 @@
 """From fetched report rows to responses. A response is fetched again after each edit; the newest row counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.functions.answers import parse_payload
-from studyloom.functions.text import ColumnOrName
+from studyloom.functions.answers import is_json_object, parse_payload, reports_error
 from studyloom.operators.pick import last_per_key
 
 RESPONSE_KEY = ("project", "report", "record_id", "redcap_event_name")
 
-_IS_IDENTIFIED = "record_id IS NOT NULL AND redcap_event_name IS NOT NULL"
 
-
-def parsed_rows(export: DataFrame) -> DataFrame:
-    """All rows, with the payload as the map `answers` and, for a row that cannot be used, its `fault`."""
-    fault = f"""CASE
-        WHEN NOT ({_IS_IDENTIFIED}) THEN 'no record or event'
-        WHEN answers IS NULL THEN 'payload is not a whole JSON object'
-        WHEN map_contains_key(answers, 'error') THEN 'the server answered with an error' END"""
-    # A filter is not pushed through a generator, so the payload is parsed once instead of once per use.
-    answers = F.explode(F.array(parse_payload(F.col("payload"))))
-    return export.withColumn("answers", answers).withColumn("fault", F.expr(fault))
+def fault() -> Column:
+    """Why an export row cannot be used; null if it can."""
+    return (
+        F.when(F.expr("record_id IS NULL OR redcap_event_name IS NULL"), "no record or event")
+        .when(~is_json_object("payload"), "payload is not a whole JSON object")
+        .when(reports_error("payload"), "the server answered with an error")
+    )
 
 
 def usable_rows(export: DataFrame) -> DataFrame:
-    """The rows without a fault, old and new, with their `answers`."""
-    return parsed_rows(export.where(_IS_IDENTIFIED)).where("fault IS NULL").drop("fault")
+    """The rows without a fault, old and new."""
+    return export.where(fault().isNull())
+
+
+def parsed_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a parsed column behind a generator. Otherwise each filter on it is pushed down with a parse of its own."""
+    return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
+def with_answers(rows: DataFrame) -> DataFrame:
+    """Add the payload of usable rows as the map `answers`."""
+    return parsed_once(rows, "answers", parse_payload("payload"))
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -33,9 +38,11 @@ def newest(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, RESPONSE_KEY, "row_id")
 
 
-def responses(export: DataFrame, *values: ColumnOrName) -> DataFrame:
-    """The newest usable row of each response: its key, row_id and `values` (by default all `answers`).
+def responses(export: DataFrame, *values: Column) -> DataFrame:
+    """The newest usable row of each response: its key, its row_id and its payload.
 
-    Values are taken from the payload before the shuffle, so ask only for those needed.
+    Given `values`, expressions over `answers`, those are returned instead of the payload, which then need not
+    be shuffled.
     """
-    return newest(usable_rows(export).select(*RESPONSE_KEY, "row_id", *(values or ["answers"])))
+    rows = with_answers(usable_rows(export)) if values else usable_rows(export)
+    return newest(rows.select(*RESPONSE_KEY, "row_id", *(values or ["payload"])))

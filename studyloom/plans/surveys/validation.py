@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.functions.answers import BOX_SEPARATOR, MISSING_TEXTS, status_key
+from studyloom.functions.answers import BOX_SEPARATOR, MISSING_TEXTS, parse_payload, status_key
 from studyloom.functions.value_types import fits
 from studyloom.operators.pick import first_per_key
 from studyloom.plans.dictionary.fields import current_fields
@@ -27,10 +27,10 @@ class ReportSchemas:
 
     def column_counts(self, responses: DataFrame) -> DataFrame:
         """Per report and column, the number of `responses` that hold it, and its type if it is known."""
-        names = f"array_distinct(transform(map_keys(answers), key -> substring_index(key, '{BOX_SEPARATOR}', 1)))"
+        names = f"transform(json_object_keys(payload), key -> substring_index(key, '{BOX_SEPARATOR}', 1))"
         counts = (
             responses.where(F.col("report") != SUBJECT_FORM)
-            .selectExpr("project", "report", f"explode({names}) AS column_name")
+            .selectExpr("project", "report", f"explode(array_distinct({names})) AS column_name")
             .groupBy("project", "report", "column_name")
             .agg(F.count("*").alias("responses"))
         )
@@ -42,8 +42,8 @@ class ReportSchemas:
 
     def invalid_values(self, responses: DataFrame) -> DataFrame:
         """The answers that are not a value of their column's type, with the row they stand in."""
-        answers = responses.where(F.col("report") != SUBJECT_FORM).selectExpr(
-            "row_id", "project", "report", "explode(answers) AS (column_name, raw_value)"
+        answers = responses.where(F.col("report") != SUBJECT_FORM).select(
+            "row_id", "project", "report", F.explode(parse_payload("payload")).alias("column_name", "raw_value")
         )
         checked = answers.where(~F.col("raw_value").isin(*MISSING_TEXTS) & ~self._is_recoded())
         return (

@@ -1,4 +1,4 @@
-"""Table maintenance and integrity reports, run on a folder of tables."""
+"""Table maintenance and integrity reports with the study's standard settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from studyloom.plans.tables.exchange import run_sql, store_as_text
 from studyloom.plans.tables.integrity import audit_ids, audit_keys, audit_links
 from studyloom.plans.tables.stored import StoredTable, with_serial_key
 from studyloom.session import run_together
-from studyloom.sources.catalog import LOG_FILE, TABLES, read_table
+from studyloom.sources.catalog import LOG_FILE, TABLES, Source, read_table
 from studyloom.sources.warehouse import Warehouse
 
 TASKS_PER_MONTH = """
@@ -22,42 +22,42 @@ GROUP BY 1, 2
 """
 
 
-def table_scan_where(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_scan_where(spark: SparkSession, source: Source) -> DataFrame:
     """The eye tracker recordings that started in 2024."""
-    return StoredTable(Warehouse.trial(spark, data_dir), "log_sensor_file").scan(
+    return StoredTable(Warehouse.trial(spark, source), "log_sensor_file").scan(
         ["log_sensor_file_id", "log_task_id", "file_start_time", "sensor_file_path"],
         """device_id = 'eye_tracker'
         AND file_start_time >= TIMESTAMP_NTZ '2024-01-01' AND file_start_time < TIMESTAMP_NTZ '2025-01-01'""",
     )
 
 
-def named_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_sql_report(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions, tasks and cancelled tasks per application and month, from a SQL text with named columns."""
     names = ["application", "month_start", "sessions", "tasks", "cancelled_tasks"]
-    return run_sql(Warehouse.trial(spark, data_dir), TASKS_PER_MONTH, names)
+    return run_sql(Warehouse.trial(spark, source), TASKS_PER_MONTH, names)
 
 
-def purge_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_ledger_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger after deleting the rows of files that were removed from primary storage and predate 2024."""
-    return StoredTable(Warehouse.trial(spark, data_dir), "log_file").delete(
+    return StoredTable(Warehouse.trial(spark, source), "log_file").delete(
         "is_deleted AND startswith(dest_dirname, '/nas/') AND time_verified < TIMESTAMP_NTZ '2024-01-01'"
     )
 
 
-def ledger_backup_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_backup_copy(spark: SparkSession, source: Source) -> DataFrame:
     """An independent copy of the ledger, as is taken before a trial run."""
-    return StoredTable(Warehouse.trial(spark, data_dir), "log_file").copy_to("log_file_copy")
+    return StoredTable(Warehouse.trial(spark, source), "log_file").copy_to("log_file_copy")
 
 
-def export_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_as_text(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger written with every column as text, for a system that takes nothing else."""
-    store = Warehouse.trial(spark, data_dir)
+    store = Warehouse.trial(spark, source)
     return store_as_text(store, store.read("log_file"), "log_file_text", LOG_FILE.primary_key)
 
 
-def assign_serial_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_serial_keys(spark: SparkSession, source: Source) -> DataFrame:
     """A new key SUBJ1, SUBJ2, ... for every subject, in the numeric order of the present ids."""
-    ids = read_table(spark, data_dir, "subjects").select("subject_id")
+    ids = read_table(spark, source, "subjects").select("subject_id")
     keyed = with_serial_key(ids, [F.length("subject_id"), "subject_id"], "serial_key", "SUBJ")
     run_together(
         spark,
@@ -67,16 +67,16 @@ def assign_serial_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The values that break one session per subject and day, or one ledger row per destination and path."""
-    return audit_keys(Warehouse.trial(spark, data_dir))
+    return audit_keys(Warehouse.trial(spark, source))
 
 
-def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """The subject, session, task and sensor ids that are used in one table but unknown to their own."""
-    return audit_links(Warehouse.trial(spark, data_dir), TABLES.values())
+    return audit_links(Warehouse.trial(spark, source), TABLES.values())
 
 
-def id_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_format_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The subject, task and sensor ids that are not their prefix followed by digits."""
-    return audit_ids(Warehouse.trial(spark, data_dir), TABLES.values())
+    return audit_ids(Warehouse.trial(spark, source), TABLES.values())

@@ -7,7 +7,7 @@ from studyloom.functions.forms import is_complete, visit_numbers
 from studyloom.functions.value_types import whole_number
 from studyloom.operators.joins import lookup, salted_join, union_all, without_match
 from studyloom.plans.dictionary.labels import Labels
-from studyloom.plans.views.forms import EVENT, SUBJECT, form_rows
+from studyloom.plans.views.forms import EVENT, SUBJECT, form_rows, is_filled
 from studyloom.sources.catalog import FORM_KEY
 
 # The coded fields. Per field, the code for "prefer not to say" (None) or for "other" (the free-text field).
@@ -53,7 +53,7 @@ def clean_demographics(forms: DataFrame, subjects: DataFrame, labels: Labels) ->
     combined = salted_join([form_rows(forms, "demographic"), consents, baselines], "subject_id")
 
     has_both = (
-        forms.selectExpr(*SUBJECT, "demographic IS NOT NULL AS answered", "consent IS NOT NULL AS consented")
+        forms.selectExpr(*SUBJECT, f"{is_filled('demographic')} AS answered", f"{is_filled('consent')} AS consented")
         .groupBy(*SUBJECT)
         .agg(F.expr("any(answered) AND any(consented) AS has_both"))
         .where("has_both")
@@ -100,7 +100,7 @@ def with_enrolment_facts(forms: DataFrame, subjects: DataFrame) -> DataFrame:
         )
         .join(birth_facts(subjects), SUBJECT, "full")
     )
-    return lookup(forms.where("demographic IS NOT NULL").select(*FORM_KEY), facts, SUBJECT).selectExpr(
+    return lookup(form_rows(forms, "demographic").select(*FORM_KEY), facts, SUBJECT).selectExpr(
         *FORM_KEY,
         "IF(baseline IS NULL, true, baseline.test_subject_boolean) AS test_subject_boolean",
         "IF(baseline IS NULL, '', baseline.adult_remote_id) AS adult_remote_id",

@@ -12,9 +12,18 @@ IS_REAL_BASELINE = "NOT baseline.test_subject_boolean"
 """A subject is real, rather than made up to test the equipment, if any of its baseline forms says so."""
 
 
+def is_filled(form: str) -> str:
+    """SQL for whether a row has the form.
+
+    The second test never changes the answer. Without the use of one field, Spark would read all of them.
+    """
+    field = {"baseline": "ethnicity", "consent": "current_instance"}.get(form, "complete")
+    return f"({form} IS NOT NULL OR {form}.{field} <=> 0)"
+
+
 def form_rows(forms: DataFrame, form: str) -> DataFrame:
     """The rows in which a form was filled in, with its fields as columns."""
-    return forms.where(f"{form} IS NOT NULL").selectExpr(*FORM_KEY, f"{form}.*")
+    return forms.where(is_filled(form)).selectExpr(*FORM_KEY, f"{form}.*")
 
 
 def of_real_subjects(rows: DataFrame, forms: DataFrame) -> DataFrame:

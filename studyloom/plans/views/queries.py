@@ -1,4 +1,4 @@
-"""The analytic views, read from a folder of tables."""
+"""The analytic views of the study."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,94 +10,94 @@ from studyloom.plans.views.publish import publish_views, view_labels, view_sizes
 from studyloom.plans.views.ratings import clean_ratings, scale_ratings
 from studyloom.plans.views.visits import clean_visits, summarize_subjects, visit_spans
 from studyloom.scales import BARS, MICARS, SARA, UHDRS, UPDRS, Scale
-from studyloom.sources.catalog import read_table, read_tables
+from studyloom.sources.catalog import Source, read_table, read_tables
 from studyloom.sources.warehouse import Warehouse
 
 
-def _labels(spark: SparkSession, data_dir: str) -> Labels:
-    return view_labels(read_table(spark, data_dir, "data_dictionary"))
+def _labels(spark: SparkSession, source: Source) -> Labels:
+    return view_labels(read_table(spark, source, "data_dictionary"))
 
 
-def _scale(spark: SparkSession, data_dir: str, scale: Scale) -> DataFrame:
-    return scale_ratings(read_table(spark, data_dir, "rating_scales"), _labels(spark, data_dir), scale)
+def _scale(spark: SparkSession, source: Source, scale: Scale) -> DataFrame:
+    return scale_ratings(read_table(spark, source, "rating_scales"), _labels(spark, source), scale)
 
 
-def visit_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_context(spark: SparkSession, source: Source) -> DataFrame:
     """Each recorded visit with the nearest demographics, diagnosis, clinician rating and self-report."""
-    tables = read_tables(spark, data_dir, "subjects", "log_session", "study_forms", "rating_scales")
-    return visits_in_context(*tables, _labels(spark, data_dir))
+    tables = read_tables(spark, source, "subjects", "log_session", "study_forms", "rating_scales")
+    return visits_in_context(*tables, _labels(spark, source))
 
 
-def visit_dates_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_dates_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Scheduled visits with visit number, study arm and completion flag."""
-    return clean_visits(read_table(spark, data_dir, "study_forms"))
+    return clean_visits(read_table(spark, source, "study_forms"))
 
 
-def visit_span_all_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_span_all_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """The number and span of visits of every subject, test subjects included."""
-    return visit_spans(read_table(spark, data_dir, "study_forms"))
+    return visit_spans(read_table(spark, source, "study_forms"))
 
 
-def longitudinal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def longitudinal_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row per real subject: span of visits, latest diagnosis and latest demographics."""
-    return summarize_subjects(read_table(spark, data_dir, "study_forms"), _labels(spark, data_dir))
+    return summarize_subjects(read_table(spark, source, "study_forms"), _labels(spark, source))
 
 
-def clinical_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Clinical forms with decoded diagnoses, the subject's latest diagnosis and drug-trial flags."""
-    return clean_clinical(read_table(spark, data_dir, "study_forms"), _labels(spark, data_dir))
+    return clean_clinical(read_table(spark, source, "study_forms"), _labels(spark, source))
 
 
-def demographic_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Demographics joined to consent, baseline and subject data, decoded and without declined answers."""
-    return clean_demographics(*read_tables(spark, data_dir, "study_forms", "subjects"), _labels(spark, data_dir))
+    return clean_demographics(*read_tables(spark, source, "study_forms", "subjects"), _labels(spark, source))
 
 
-def demographic_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """Each demographic form, never repeated, with the test flag, remote id, age at contact and day of birth."""
-    return with_enrolment_facts(*read_tables(spark, data_dir, "study_forms", "subjects"))
+    return with_enrolment_facts(*read_tables(spark, source, "study_forms", "subjects"))
 
 
-def rating_scales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_scales_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Every clinician rating with the cleaned scores of all five scales."""
-    return clean_ratings(read_table(spark, data_dir, "rating_scales"), _labels(spark, data_dir))
+    return clean_ratings(read_table(spark, source, "rating_scales"), _labels(spark, source))
 
 
-def scale_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Ratings on the brief ataxia rating scale."""
-    return _scale(spark, data_dir, BARS)
+    return _scale(spark, source, BARS)
 
 
-def scale_sara(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_sara(spark: SparkSession, source: Source) -> DataFrame:
     """Ratings on the scale for the assessment and rating of ataxia."""
-    return _scale(spark, data_dir, SARA)
+    return _scale(spark, source, SARA)
 
 
-def scale_micars(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_micars(spark: SparkSession, source: Source) -> DataFrame:
     """Ratings on the modified cooperative ataxia rating scale."""
-    return _scale(spark, data_dir, MICARS)
+    return _scale(spark, source, MICARS)
 
 
-def scale_updrs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_updrs(spark: SparkSession, source: Source) -> DataFrame:
     """Ratings on the parkinsonism motor scale."""
-    return _scale(spark, data_dir, UPDRS)
+    return _scale(spark, source, UPDRS)
 
 
-def scale_uhdrs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_uhdrs(spark: SparkSession, source: Source) -> DataFrame:
     """Ratings on the chorea motor scale."""
-    return _scale(spark, data_dir, UHDRS)
+    return _scale(spark, source, UHDRS)
 
 
-def nearest_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_assessments(spark: SparkSession, source: Source) -> DataFrame:
     """For every session and kind of form, the nearest form and whether it is recent."""
-    return nearest_forms(*read_tables(spark, data_dir, "log_session", "study_forms", "rating_scales"))
+    return nearest_forms(*read_tables(spark, source, "log_session", "study_forms", "rating_scales"))
 
 
-def session_visit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_visit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions without a scheduled visit and visits without a session, which `visit_context` leaves out."""
-    return unmatched_days(*read_tables(spark, data_dir, "log_session", "study_forms"))
+    return unmatched_days(*read_tables(spark, source, "log_session", "study_forms"))
 
 
-def views_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_rebuild(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the eleven views in the session; returns the size of each."""
-    return view_sizes(spark, publish_views(Warehouse.trial(spark, data_dir)))
+    return view_sizes(spark, publish_views(Warehouse.trial(spark, source)))

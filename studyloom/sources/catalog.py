@@ -2,11 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from os import PathLike
+from typing import TYPE_CHECKING, Union
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.scales import ALL_ITEMS
 
+if TYPE_CHECKING:
+    from studyloom.sources.warehouse import Warehouse
+
+Source = Union[str, PathLike, "Warehouse"]
+"""Where tables are read from: a data folder that holds `<table>.parquet`, or a warehouse."""
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -153,20 +161,22 @@ TABLES = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_folder: str | PathLike, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder. Declared tables need no job to discover their schema."""
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read a table. Declared tables need no job to discover their schema."""
+    if not isinstance(source, str | PathLike):
+        return source.read(name)
     reader = spark.read.schema(TABLES[name].schema) if name in TABLES else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(source, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables of a data folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order named."""
+    return [read_table(spark, source, name) for name in names]
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -14,14 +14,15 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studyloom.errors import SchemaError, TableError
-from studyloom.sources.catalog import read_table, table_path
+from studyloom.sources.catalog import Source, read_table, table_path
 from studyloom.sources.files import SharedPath
 from studyloom.sources.scratch import scratch_path
 
@@ -41,47 +42,52 @@ class Version:
 
 
 class Warehouse:
-    """Tables under `root`. One that was never written here is read from the data folder `source`."""
+    """Tables under `root`. A table that was never written here is read from `source`, which is never changed."""
 
-    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | PathLike, source: Source | None = None):
         self.spark = spark
         self.root = SharedPath(spark, str(root))
-        self._source = source and str(SharedPath(spark, str(source)))
+        self._source = str(SharedPath(spark, str(source))) if isinstance(source, str | PathLike) else source
 
     @classmethod
-    def trial(cls, spark: SparkSession, source: str | None = None) -> "Warehouse":
-        """A warehouse in scratch space, for seeing what a job would make of a data folder."""
+    def trial(cls, spark: SparkSession, source: Source | None = None) -> "Warehouse":
+        """A warehouse in scratch space, for seeing what a job would make of a data folder or a live warehouse."""
         return cls(spark, scratch_path(spark, "warehouse"), source)
 
     def version(self, name: str) -> Version:
-        """The table's present state."""
+        """The table's present state; number 0 is the one in the source."""
         versions = self._home(name) / "_versions"
         number = versions.count("*.json")
         if number:
             return Version(**json.loads((versions / f"{number}.json").read_text()))
+        if isinstance(self._source, Warehouse):
+            return replace(self._source.version(name), number=0)
         if self._source and SharedPath(self.spark, table_path(self._source, name)).exists():
             return Version(folders=[table_path(self._source, name)])
         return Version()
 
     def exists(self, name: str) -> bool:
-        """Whether the table can be read."""
+        """Whether there is such a table or export."""
         return bool(self.version(name).folders)
 
     def names(self) -> list[str]:
         """All tables and exports, sorted."""
-        given = SharedPath(self.spark, self._source).names() if self._source else []
-        found = {entry.removesuffix(".parquet") for entry in given if entry.endswith(".parquet")}
-        written = {name for name in self.root.names() if not name.startswith("_")}
-        return sorted((found - written) | {name for name in written if self.exists(name)})
+        found = {name for name in self.root.names() if not name.startswith("_")}
+        if isinstance(self._source, Warehouse):
+            found.update(self._source.names())
+        elif self._source:
+            entries = SharedPath(self.spark, self._source).names()
+            found.update(entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet"))
+        return sorted(filter(self.exists, found))
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The result stays valid, and the same, when the table changes later."""
         version = self.version(name)
+        if version.schema:
+            return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*version.folders)
         if version.folders and version.number == 0:
             return read_table(self.spark, self._source, name)
-        if version.schema is None:
-            raise TableError(f"there is no table {name}")
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*version.folders)
+        raise TableError(f"there is no table {name}")
 
     def replace(
         self,

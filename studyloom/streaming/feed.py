@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyloom.sources.catalog import TableSpec, read_table, table_path
+from studyloom.sources.catalog import TableSpec
 from studyloom.sources.files import SharedPath
 from studyloom.sources.scratch import scratch_path
 from studyloom.sources.warehouse import Warehouse
@@ -48,16 +48,16 @@ class Feed:
             query.stop()
 
 
-def replay(spark: SparkSession, data_dir: str, table: TableSpec, batches: int = REPLAY_BATCHES) -> Feed:
+def replay(store: Warehouse, table: str, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed that plays a stored table back in batches, for building a stream's tables from history.
 
-    A table of several files is read where it lies. A batch cannot be less than a file, so one that is kept in
-    a single file is first split into several in scratch space.
+    A table that is one folder of several files is read where it lies. A batch cannot be less than a file, so
+    any other is first laid out as such a folder in scratch space.
     """
-    folder = table_path(data_dir, table.name)
-    if SharedPath(spark, folder).count("*.parquet") < 2:
-        rows = read_table(spark, data_dir, table.name)
-        folder = scratch_path(spark, "replay")
+    rows = store.read(table)
+    folder, *others = store.version(table).folders
+    if others or SharedPath(store.spark, folder).count("*.parquet") < 2:
+        folder = scratch_path(store.spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = SharedPath(spark, folder).count("*.parquet")
+    files = SharedPath(store.spark, folder).count("*.parquet")
     return Feed(folder, poll_seconds=None, files_per_batch=math.ceil(files / batches))

@@ -37,7 +37,8 @@ def follow_disk(store: Warehouse, feed: Feed, storage: Storage = STUDY_STORAGE)
             ["dest_dirname", "file_name"],
         )
         new = without_match(found, known_here, LEDGER_PLACE)
-        append_once(store, REGISTRATIONS, new.select(*LEDGER_PLACE, "log_sensor_file_id", "size_bytes", "modified_at"), batch_id)
+        rows = new.select("dest_dirname", "fname", "log_sensor_file_id", "size_bytes", "modified_at")
+        append_once(store, REGISTRATIONS, rows, batch_id)
 
     scans = feed.rows(store.spark, DISK_FILES).where(storage.is_session_file())
     feed.run(store, REGISTRATIONS, scans.select(*SESSION_PLACE, "size_bytes", "modified_at"), take_batch)

@@ -1,8 +1,8 @@
-"""The streaming jobs, each fed with the history in a folder of tables and run to its end."""
+"""The streaming jobs, each fed with a stored table's history and run to its end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studyloom.sources.catalog import DISK_FILES, LOG_FILE, LOG_TASK, SURVEY_EXPORT
+from studyloom.sources.catalog import Source
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.feed import replay
 from studyloom.streaming.files import REGISTRATIONS, backlog_table, follow_disk, follow_ledger
@@ -10,36 +10,36 @@ from studyloom.streaming.surveys import follow_completion, follow_responses, res
 from studyloom.streaming.tasks import follow_tasks, run_table
 
 
-def stream_survey_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_survey_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The response table after upserting every fetched report row."""
-    store = Warehouse.trial(spark, data_dir)
-    follow_responses(store, replay(spark, data_dir, SURVEY_EXPORT))
+    store = Warehouse.trial(spark, source)
+    follow_responses(store, replay(store, "survey_export"))
     return response_table(store).read()
 
 
-def stream_form_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_form_completion(spark: SparkSession, source: Source) -> DataFrame:
     """The completion figures per report after following every fetched report row."""
-    store = Warehouse.trial(spark, data_dir)
-    follow_completion(store, replay(spark, data_dir, SURVEY_EXPORT))
+    store = Warehouse.trial(spark, source)
+    follow_completion(store, replay(store, "survey_export"))
     return store.read("form_completion")
 
 
-def stream_file_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_registration(spark: SparkSession, source: Source) -> DataFrame:
     """The sensor files registered while following the scan of the disks."""
-    store = Warehouse.trial(spark, data_dir)
-    follow_disk(store, replay(spark, data_dir, DISK_FILES))
+    store = Warehouse.trial(spark, source)
+    follow_disk(store, replay(store, "disk_files"))
     return store.read(REGISTRATIONS)
 
 
-def stream_copy_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_copy_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Per session directory, the files still waiting for a verified copy after following the ledger."""
-    store = Warehouse.trial(spark, data_dir)
-    follow_ledger(store, replay(spark, data_dir, LOG_FILE))
+    store = Warehouse.trial(spark, source)
+    follow_ledger(store, replay(store, "log_file"))
     return backlog_table(store).read().drop("batch")
 
 
-def stream_recording_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recording_runs(spark: SparkSession, source: Source) -> DataFrame:
     """The sessions rebuilt from the task log as runs of tasks without a long pause."""
-    store = Warehouse.trial(spark, data_dir)
-    follow_tasks(store, replay(spark, data_dir, LOG_TASK))
+    store = Warehouse.trial(spark, source)
+    follow_tasks(store, replay(store, "log_task"))
     return run_table(store).read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.answers import status
 from studyloom.functions.forms import COMPLETE
 from studyloom.operators.joins import union_all, with_match
-from studyloom.plans.surveys.responses import RESPONSE_KEY, newest, parsed_rows, usable_rows
+from studyloom.plans.surveys.responses import RESPONSE_KEY, fault, newest, usable_rows, with_answers
 from studyloom.session import run_together
 from studyloom.sources.catalog import SURVEY_EXPORT
 from studyloom.sources.scratch import materialize
@@ -44,7 +44,7 @@ def follow_responses(store: Warehouse, feed: Feed) -> None:
         )
         responses.compact_if_due()
 
-    feed.run(store, "responses", parsed_rows(feed.rows(store.spark, SURVEY_EXPORT)).drop("answers"), take_batch)
+    feed.run(store, "responses", feed.rows(store.spark, SURVEY_EXPORT).withColumn("fault", fault()), take_batch)
     responses.compact()
 
 
@@ -66,7 +66,7 @@ def follow_completion(store: Warehouse, feed: Feed) -> None:
         store.replace("form_completion", figures, properties={"batch": batch_id})
         states.compact_if_due()
 
-    usable = usable_rows(feed.rows(store.spark, SURVEY_EXPORT))
+    usable = with_answers(usable_rows(feed.rows(store.spark, SURVEY_EXPORT)))
     stream = usable.select(*RESPONSE_KEY, "row_id", "fetched_at", status().alias("status"))
     feed.run(store, "form_completion", stream, take_batch)
 

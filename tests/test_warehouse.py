@@ -1,0 +1,98 @@
+"""Tables change all or nothing, and scratch space is where the cluster says."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from studyloom.errors import SchemaError, StudyError, TableError, TooManyRowsError
+from studyloom.session import collect_metadata, run_together
+from studyloom.sources.catalog import TABLES, read_table, table_path
+from studyloom.sources.scratch import materialize, shared_folder
+from studyloom.sources.warehouse import Warehouse
+from tests.support import bag, stopped_before_commit
+
+
+def test_declared_schemas_are_those_of_the_files(spark, small_study):
+    for name in TABLES:
+        assert read_table(spark, small_study, name).dtypes == spark.read.parquet(table_path(small_study, name)).dtypes
+
+
+def test_a_table_can_be_replaced_by_a_function_of_itself(spark, store):
+    first = store.create("numbers", spark.range(3))
+    store.replace("numbers", store.read("numbers").selectExpr("id * 10 AS id"))
+    store.append("numbers", spark.range(7, 8))
+    assert bag(store.read("numbers")) == bag([(0,), (10,), (20,), (7,)])
+    assert first.count() == 3
+    assert len(store.unused_folders("numbers")) == 1
+
+
+def test_failed_changes_leave_the_old_table(spark, store):
+    store.create("numbers", spark.range(3), properties={"note": 1})
+    with pytest.raises(Exception, match="halfway"):
+        store.replace("numbers", spark.range(9).selectExpr("IF(id = 8, raise_error('halfway'), id) AS id"))
+    with pytest.raises(ZeroDivisionError):
+        store.append("numbers", spark.range(9), check=lambda rows: 1 / 0)
+    with stopped_before_commit("numbers"):
+        store.replace("numbers", spark.range(9), properties={"note": 2})
+    with pytest.raises(SchemaError):
+        store.append("numbers", spark.range(9).selectExpr("CAST(id AS string) AS id"))
+    assert store.read("numbers").count() == 3
+    assert store.version("numbers").properties == {"note": 1}
+
+
+def test_a_second_writer_is_noticed(spark, store):
+    with pytest.raises(TableError, match="another writer"):
+        store.replace("numbers", spark.range(1), check=lambda rows: store.replace("numbers", spark.range(2)))
+    assert store.read("numbers").count() == 2
+
+
+def test_create_drop_and_names(spark, study_store):
+    given = set(study_store.names())
+    assert given >= set(TABLES)
+    with pytest.raises(TableError, match="already exists"):
+        study_store.create("subjects", spark.range(1))
+    study_store.drop("subjects")
+    study_store.drop("never_there")
+    study_store.create("numbers", spark.range(1))
+    assert set(study_store.names()) == given - {"subjects"} | {"numbers"}
+    with pytest.raises(TableError, match="no table"):
+        study_store.read("subjects")
+
+
+@pytest.mark.parametrize("name", ["../outside", "a/b", "_streams", "", "a*"])
+def test_names_cannot_reach_outside_their_folder(spark, store, name):
+    with pytest.raises(TableError):
+        store.replace(name, spark.range(1))
+
+
+def test_a_trial_sees_the_live_warehouse_and_leaves_it_alone(spark, study_store):
+    study_store.create("numbers", spark.range(3))
+    trial = Warehouse.trial(spark, study_store)
+    trial.append("numbers", spark.range(2))
+    assert (trial.read("numbers").count(), study_store.read("numbers").count()) == (5, 3)
+    assert trial.read("subjects").count() == study_store.read("subjects").count()
+
+
+def test_intermediate_results_go_to_the_checkpoint_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
+    assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(StudyError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_metadata_is_never_cut_short(spark):
+    assert len(collect_metadata(spark.range(5), "rows", limit=5)) == 5
+    with pytest.raises(TooManyRowsError):
+        collect_metadata(spark.range(6), "rows", limit=5)
+
+
+def test_actions_run_together_keep_their_order_and_errors(spark):
+    assert run_together(spark, spark.range(9).count, lambda: "second") == [9, "second"]
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, spark.range(9).count, lambda: 1 / 0)
