@@ -26,7 +26,7 @@ from studyloom.plans.surveys.projects import PROJECTS
 from studyloom.plans.surveys.refresh import refresh_project
 from studyloom.plans.tables.csv_load import OPERATIONS, load_csv
 from studyloom.plans.tables.exchange import run_sql
-from studyloom.plans.views.publish import publish_views
+from studyloom.plans.views.publish import in_reading_order, publish_views
 from studyloom.session import build_session
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.feed import Feed
@@ -267,10 +267,16 @@ def _sql(store: Warehouse, args: Arguments) -> None:
     _deliver(store, run_sql(store, args.text, args.names), args.target)
 
 
-@command("query", option("name", choices=standard_queries(), metavar="name"), TARGET)
+@command(
+    "query",
+    option("name", choices=standard_queries(), metavar="name"),
+    option("--by-subject", action="store_true", help="sort by subject number, day and event"),
+    TARGET,
+)
 def _query(store: Warehouse, args: Arguments) -> None:
     """Run a standard query. One that stands for a job is a trial: the warehouse stays as it is."""
-    _deliver(store, standard_queries()[args.name](store.spark, store), args.target)
+    result = standard_queries()[args.name](store.spark, store)
+    _deliver(store, in_reading_order(result) if args.by_subject else result, args.target)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from studyloom.functions.text import all_present, name_list, quoted
 from studyloom.operators.changes import Defaults, as_rows_of, columns_to_update
 from studyloom.operators.graphs import follow_chains
-from studyloom.operators.joins import lookup, union_all
+from studyloom.operators.joins import lookup, union_all, with_match, without_match
 from studyloom.operators.ordering import id_span, number_rows, with_previous
 from studyloom.sources.scratch import materialize
 
 Condition = Callable[[Column, Column], Column]
 """Takes the present and the incoming row as structs. Unknown counts as false."""
 
+Overwrite = Callable[[Column, Column], Column]
+"""Takes the same two rows and gives the row that stands afterwards."""
+
 ROWS_PER_FOLD = 5_000
 
 
@@ -44,47 +47,48 @@ def upsert_where(
     """Like `upsert`, under a condition. Adds the numbers of each key's `applied` and `refused` batch rows.
 
     A key's history (its stored row, then its batch rows) is folded in one step if it has at most
-    `rows_per_fold` rows. A longer one is never gathered: under `AnyEqual` it is solved in parallel as a
-    chain, and under any other condition, which has to be taken step by step, it is folded block by block.
+    `rows_per_fold` batch rows. A longer one is never gathered: under `AnyEqual` it is solved in parallel as
+    a chain, and under any other condition, which has to be taken step by step, it is folded block by block.
     """
     update = columns_to_update(table, batch, update)
-    whole_row = f"struct({name_list(table.columns)}) AS row"
-    rows = as_rows_of(table, batch, order, defaults)
-    steps = materialize(
-        union_all(
-            part.select(
-                F.when(all_present(key), F.struct(*map(quoted, key))).alias("key"),
-                F.expr(f"CAST({place} AS bigint) AS place"),
-                F.expr(f"{incoming}L AS applied"),
-                F.expr(whole_row),
-            )
-            for part, place, incoming in ((table, "NULL", 0), (rows, quoted(order), 1))
+    overwrite = partial(_overwrite, columns=table.columns, update=update)
+
+    def as_steps(rows: DataFrame, place: str, applied: int) -> DataFrame:
+        return rows.select(
+            F.when(all_present(key), F.struct(*map(quoted, key))).alias("key"),
+            F.expr(f"CAST({place} AS bigint) AS place"),
+            F.expr(f"{applied}L AS applied"),
+            F.expr(f"struct({name_list(table.columns)}) AS row"),
         )
-    )
-    keyed = steps.where("key IS NOT NULL")
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("length"), F.sum("applied").alias("incoming"))
-    long_keys = sizes.where(F.col("length") > rows_per_fold)
 
-    def overwrite(present: Column, incoming: Column) -> Column:
-        if set(update) == set(table.columns):
-            return incoming
-        return F.struct(*((incoming if name in update else present)[name].alias(name) for name in table.columns))
+    stored = as_steps(table, "NULL", applied=0)
+    incoming = materialize(as_steps(as_rows_of(table, batch, order, defaults), quoted(order), applied=1))
+    uncontested = without_match(stored, incoming, ["key"]).union(incoming.where("key IS NULL"))
+    outcomes = [uncontested.withColumn("incoming", F.col("applied"))]
 
-    outcomes = [steps.where("key IS NULL").withColumn("incoming", F.col("applied"))]
+    keyed = incoming.where("key IS NOT NULL")
+    steps = with_match(stored, keyed, ["key"]).union(keyed)
+    long_keys = keyed.groupBy("key").agg(F.count("*").alias("incoming")).where(F.col("incoming") > rows_per_fold)
     if not long_keys.isEmpty():
         long_keys = materialize(long_keys)
-        history = number_rows(lookup(keyed, long_keys, ["key"], "left_semi"), ["key", "place"], "step")
+        history = number_rows(lookup(steps, long_keys, ["key"], "left_semi"), ["key", "place"], "step")
         if isinstance(condition, AnyEqual) and set(condition.columns) <= set(update):
             solved = _follow_accepted_rows(history, condition.columns, overwrite)
         else:
             solved = _fold_in_blocks(history, condition, overwrite, rows_per_fold)
         outcomes.append(solved.join(long_keys, "key"))
-        keyed = lookup(keyed, long_keys, ["key"], "left_anti")
-    outcomes.append(_fold(keyed, condition, overwrite))
+        steps = lookup(steps, long_keys, ["key"], "left_anti")
+    outcomes.append(_fold(steps, condition, overwrite))
     return union_all(part.selectExpr("row.*", "applied", "incoming - applied AS refused") for part in outcomes)
 
 
-def _fold(steps: DataFrame, condition: Condition, overwrite: Condition) -> DataFrame:
+def _overwrite(present: Column, incoming: Column, columns: Sequence[str], update: Sequence[str]) -> Column:
+    if set(update) == set(columns):
+        return incoming
+    return F.struct(*((incoming if name in update else present)[name].alias(name) for name in columns))
+
+
+def _fold(steps: DataFrame, condition: Condition, overwrite: Overwrite) -> DataFrame:
     """Run through each key's steps in order, starting from the first."""
 
     def state(row: Column, applied: Column) -> Column:
@@ -102,7 +106,8 @@ def _fold(steps: DataFrame, condition: Condition, overwrite: Condition) -> DataF
     return histories.select("key", "incoming", F.inline(F.array(end)))
 
 
-def _fold_in_blocks(history: DataFrame, condition: Condition, overwrite: Condition, block_rows: int) -> DataFrame:
+def _fold_in_blocks(history: DataFrame, condition: Condition, overwrite: Overwrite, block_rows: int) -> DataFrame:
+    """Fold the first block of every key, then the second onto the outcome of the first, and so on."""
     starts = history.groupBy("key").agg(F.min("step").alias("start"))
     blocks = materialize(lookup(history, starts, ["key"]).selectExpr("*", f"(step - start) DIV {block_rows} AS block"))
     states = blocks.select("key", "row", "applied").limit(0)
@@ -112,17 +117,21 @@ def _fold_in_blocks(history: DataFrame, condition: Condition, overwrite: Conditi
     return states
 
 
-def _follow_accepted_rows(history: DataFrame, columns: Sequence[str], overwrite: Condition) -> DataFrame:
+def _follow_accepted_rows(history: DataFrame, columns: Sequence[str], overwrite: Overwrite) -> DataFrame:
     """Once a row stands, the next one accepted is the nearest later row that shares a value with it."""
     shared = ", ".join(f"{index}, CAST(row.{quoted(name)} AS string)" for index, name in enumerate(columns))
-    values = history.selectExpr("key", "step", "-step AS backwards", f"stack({len(columns)}, {shared}) AS (field, value)")
+    values = history.selectExpr(
+        "key", "step", "-step AS backwards", f"stack({len(columns)}, {shared}) AS (field, value)"
+    )
     later = with_previous(
         values.where("value IS NOT NULL"), ["key", "field", "value"], "backwards", ["step"], id_span(history, "step")
     )
     links = later.where("previous IS NOT NULL").groupBy(F.col("step").alias("node"))
     ends = follow_chains(links.agg(F.min("previous.step").alias("target")))
 
-    starts = history.groupBy("key").agg(F.min("step").alias("node"), F.expr("min_by(struct(row, applied), step) AS start"))
+    starts = history.groupBy("key").agg(
+        F.min("step").alias("node"), F.expr("min_by(struct(row, applied), step) AS start")
+    )
     walked = starts.join(ends, "node", "left").selectExpr("key", "start", "steps", "coalesce(target, node) AS step")
     return walked.join(history.select("step", "row"), "step").select(
         "key",

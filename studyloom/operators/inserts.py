@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.text import quoted, sql_text
 from studyloom.operators.joins import lookup, union_all, with_match, without_match
+from studyloom.operators.ordering import number_rows
 from studyloom.sources.scratch import materialize
 
 Keys = Mapping[str, Sequence[str]]
@@ -44,13 +45,14 @@ def rows_without_conflict(
     """
     key_columns = sorted({name for key in keys.values() for name in key})
     any_null = " OR ".join(f"{quoted(name)} IS NULL" for name in key_columns)
-    repeats_merged = batch.groupBy(
+    first_of_repeats = batch.groupBy(
         *map(quoted, key_columns), F.expr(f"IF({any_null}, {quoted(order)}, NULL) AS _apart")
     ).agg(F.min(quoted(order)).alias("_place"))
     for key in keys.values():
-        repeats_merged = without_match(repeats_merged, table, key)
+        first_of_repeats = without_match(first_of_repeats, table, key)
 
-    waiting = materialize(repeats_merged.selectExpr("CAST(_place AS bigint) AS place", f"{_claim_list(keys)} AS claims"))
+    places = "CAST(_place AS bigint) AS place"
+    waiting = materialize(first_of_repeats.selectExpr(places, f"{_claim_list(keys)} AS claims"))
     accepted = [waiting.select("place").limit(0)]
     count, slow = waiting.count(), False
     while count:
@@ -99,5 +101,5 @@ def _settle_earliest(waiting: DataFrame, block_rows: int) -> DataFrame:
                     taken |= claims
             yield rows.select(["place"]).filter(goes_in)
 
-    earliest = waiting.orderBy("place").limit(block_rows).coalesce(1).sortWithinPartitions("place")
-    return earliest.mapInArrow(settle, "place bigint")
+    earliest = number_rows(waiting, ["place"], "turn").where(F.col("turn") <= block_rows)
+    return earliest.repartition(1).sortWithinPartitions("place").mapInArrow(settle, "place bigint")

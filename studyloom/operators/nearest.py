@@ -31,36 +31,59 @@ def nearest_rows(
     All timelines are first reduced to the earliest and the latest record of each calendar day. However many
     records a key has, the window that then looks back and ahead sees at most one row per day.
     """
-    parts = [days.where(all_present([key, day])).selectExpr(key, day, *keep, "true AS _wanted")]
-    day_ends, neighbours, choices = [], [], []
-    in_order = f"IGNORE NULLS OVER (PARTITION BY {key} ORDER BY {day})"
+    wanted = days.where(all_present([key, day])).selectExpr(key, day, *keep, "true AS _wanted")
+    matches = [_Match(name, timeline, key, day) for name, timeline in timelines.items()]
+    passed_on = [F.max(name).alias(name) for name in (*keep, "_wanted")]
+    return (
+        union_all([wanted, *(match.records() for match in matches)])
+        .groupBy(key, day)
+        .agg(*passed_on, *(F.expr(end) for match in matches for end in match.ends_of_day()))
+        .selectExpr(key, day, *keep, "_wanted", *(side for match in matches for side in match.neighbours()))
+        .where("_wanted")
+        .selectExpr(key, day, *keep, *(match.nearer_neighbour() for match in matches))
+    )
+
 
-    for name, line in timelines.items():
+class _Match:
+    """The steps of matching one timeline, whose records travel in struct columns named after it."""
 
-        def rank(record: str, distance: str) -> str:
-            offset = f"(CAST({record}.{line.time} AS timestamp_ntz) - CAST({day} AS timestamp_ntz))"
-            return f"struct({distance.format(offset)} AS distance, {record}.{line.ties} AS tie)"
+    def __init__(self, name: str, timeline: Timeline, key: str, day: str):
+        self._name, self._timeline, self._key, self._day = name, timeline, key, day
+        has_time_of_day = dict(timeline.rows.dtypes)[timeline.time] != "date"
+        self._earliest = f"{name}_earliest"
+        self._latest = f"{name}_latest" if has_time_of_day else self._earliest
 
-        others = name_list(column for column in line.rows.columns if column != key)
-        parts.append(
-            line.rows.where(all_present([key, line.time])).selectExpr(
-                key, f"CAST({line.time} AS date) AS {day}", f"struct({others}) AS {name}"
-            )
+    def records(self) -> DataFrame:
+        """The dated records, each under its key and calendar day."""
+        rows, time = self._timeline.rows, self._timeline.time
+        others = name_list(column for column in rows.columns if column != self._key)
+        return rows.where(all_present([self._key, time])).selectExpr(
+            self._key, f"CAST({time} AS date) AS {self._day}", f"struct({others}) AS {self._name}"
         )
-        present = f"FILTER (WHERE {name} IS NOT NULL)"
-        earliest = latest = f"{name}_earliest"
-        day_ends.append(f"min_by({name}, {rank(name, '{}')}) {present} AS {earliest}")
-        if dict(line.rows.dtypes)[line.time] != "date":
-            latest = f"{name}_latest"
-            day_ends.append(f"min_by({name}, {rank(name, '-{}')}) {present} AS {latest}")
-
-        before, after = f"{name}_before", f"{name}_after"
-        neighbours.append(f"lag({latest}) {in_order} AS {before}")
-        neighbours.append(f"coalesce({earliest}, lead({earliest}) {in_order}) AS {after}")
-        before_wins = f"{before} IS NOT NULL AND {rank(before, '-{}')} < {rank(after, '{}')}"
-        choices.append(f"IF({after} IS NULL OR ({before_wins}), {before}, {after}) AS {name}")
 
-    passed_on = [F.max(name).alias(name) for name in (*keep, "_wanted")]
-    calendar = union_all(parts).groupBy(key, day).agg(*passed_on, *map(F.expr, day_ends))
-    wanted = calendar.selectExpr(key, day, *keep, "_wanted", *neighbours).where("_wanted")
-    return wanted.selectExpr(key, day, *keep, *choices)
+    def ends_of_day(self) -> list[str]:
+        """Aggregates for a day's earliest and latest record, which are the same where there is no time of day."""
+        signs = {self._latest: "-", self._earliest: "+"}
+        return [
+            f"min_by({self._name}, {self._rank(self._name, sign)}) FILTER (WHERE {self._name} IS NOT NULL) AS {end}"
+            for end, sign in signs.items()
+        ]
+
+    def neighbours(self) -> list[str]:
+        """Window expressions for the last record before a day's midnight and the first at or after it."""
+        calendar = f"IGNORE NULLS OVER (PARTITION BY {self._key} ORDER BY {self._day})"
+        return [
+            f"lag({self._latest}) {calendar} AS {self._name}_before",
+            f"coalesce({self._earliest}, lead({self._earliest}) {calendar}) AS {self._name}_after",
+        ]
+
+    def nearer_neighbour(self) -> str:
+        """The choice between the two `neighbours`."""
+        before, after = f"{self._name}_before", f"{self._name}_after"
+        before_wins = f"{before} IS NOT NULL AND {self._rank(before, '-')} < {self._rank(after, '+')}"
+        return f"IF({after} IS NULL OR ({before_wins}), {before}, {after}) AS {self._name}"
+
+    def _rank(self, record: str, sign: str) -> str:
+        """Orders records by their time after (+) or before (-) the day's midnight, and then by `ties`."""
+        offset = f"CAST({record}.{self._timeline.time} AS timestamp_ntz) - CAST({self._day} AS timestamp_ntz)"
+        return f"struct({sign}({offset}) AS distance, {record}.{self._timeline.ties} AS tie)"

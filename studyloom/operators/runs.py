@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from studyloom.functions.dates import seconds_between
 
 
-def merge_runs(spans: DataFrame, key: str, start: str, end: str, counts: Sequence[str], pause_seconds: int) -> DataFrame:
+def merge_runs(
+    spans: DataFrame, key: str, start: str, end: str, counts: Sequence[str], pause_seconds: int
+) -> DataFrame:
     """Merge the spans of a key that overlap or are at most `pause_seconds` apart, adding up their `counts`.
 
     An event is a span that ends where it starts, and runs can be merged again with later events. Spans that

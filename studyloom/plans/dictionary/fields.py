@@ -15,7 +15,7 @@ HALF_STEP_PATCH = ("2.5,", "2.5, Sometimes+Often")
 
 
 def current_fields(dictionary: DataFrame) -> DataFrame:
-    """The rows of each project's latest export."""
+    """The rows of each project's latest export. A dictionary is metadata: it does not grow with the study."""
     latest = F.max("exported_at").over(Window.partitionBy("project"))
     return dictionary.withColumn("_latest", latest).where("exported_at = _latest").drop("_latest")
 

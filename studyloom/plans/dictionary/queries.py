@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.plans.dictionary.fields import code_book, current_fields, with_annotation
-from studyloom.plans.dictionary.refresh import export_changes, field_problems, refresh_dictionary
+from studyloom.plans.dictionary.refresh import export_changes, refresh_dictionary
 from studyloom.plans.dictionary.schemas import form_columns, warn_of_unknown_types
 from studyloom.sources.catalog import Source, read_table
 from studyloom.sources.warehouse import Warehouse
@@ -41,11 +41,6 @@ def annotation_errors(spark: SparkSession, source: Source) -> DataFrame:
     return annotated.where("size(bad_entries) > 0").select("project", "field_name", "bad_entries", "error")
 
 
-def dictionary_problems(spark: SparkSession, source: Source) -> DataFrame:
-    """Unknown field types, malformed choices and malformed annotations in every export, to see when they began."""
-    return field_problems(read_table(spark, source, "data_dictionary"))
-
-
 def dictionary_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Schema drift: the fields added, retired or changed from each export to the next."""
     return export_changes(read_table(spark, source, "data_dictionary"))

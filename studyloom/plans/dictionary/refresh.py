@@ -85,11 +85,11 @@ def export_changes(exports: DataFrame) -> DataFrame:
     successions = (
         exports.select("project", "exported_at")
         .distinct()
-        .withColumn("earlier_export", F.lag("exported_at").over(in_order))
-        .where("earlier_export IS NOT NULL")
+        .withColumn("predecessor", F.lag("exported_at").over(in_order))
+        .where("predecessor IS NOT NULL")
     )
     later = exports.join(successions, ["project", "exported_at"])
-    earlier = exports.withColumnRenamed("exported_at", "earlier_export").join(successions, ["project", "earlier_export"])
+    earlier = exports.withColumnRenamed("exported_at", "predecessor").join(successions, ["project", "predecessor"])
     key = ["project", "exported_at", "field_name"]
     compared = [name for name in exports.columns if name not in (*key, "field_order")]
     return changed_rows(earlier, later, key, compared).replace("removed", "retired", "change_type")

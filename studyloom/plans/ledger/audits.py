@@ -103,7 +103,8 @@ def reconcile(ledger: DataFrame, disk: DataFrame, storage: Storage = STUDY_STORA
 def copy_delays(ledger: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
     """Per archive volume, approximate percentiles of the seconds from first registration to verified copy."""
     timed = ledger.where("time_verified IS NOT NULL").withColumn("file_name", base_name("fname"))
-    registered = timed.where("src_dirname IS NULL").groupBy("file_name").agg(F.min("time_verified").alias("registered_at"))
+    registrations = timed.where("src_dirname IS NULL")
+    registered = registrations.groupBy("file_name").agg(F.min("time_verified").alias("registered_at"))
     volume = F.coalesce(*(F.when(F.col("dest_dirname").startswith(name + "/"), name) for name in storage.archives))
     copies = timed.withColumn("archive_volume", volume).where(
         "src_dirname IS NOT NULL AND is_finished AND archive_volume IS NOT NULL"
@@ -113,5 +114,6 @@ def copy_delays(ledger: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFram
         .withColumn("delay", F.floor(seconds_between(F.col("registered_at"), F.col("time_verified"))).cast("bigint"))
         .groupBy("archive_volume")
         .agg(F.count("*").alias("copies"), F.expr("percentile_approx(delay, array(0.5, 0.9, 0.99)) AS cuts"))
-        .selectExpr("archive_volume", "copies", "cuts[0] AS p50_seconds", "cuts[1] AS p90_seconds", "cuts[2] AS p99_seconds")
+        .selectExpr("*", "cuts[0] AS p50_seconds", "cuts[1] AS p90_seconds", "cuts[2] AS p99_seconds")
+        .drop("cuts")
     )

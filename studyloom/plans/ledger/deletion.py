@@ -95,7 +95,8 @@ def free_primary_storage(
     candidates = store.replace("deletion_candidates", candidates)
     if not dry_run:
         doomed = candidates.where("is_deleted")
-        store.replace("files_to_delete", doomed.withColumns(place_of("dest_dirname", "base_name")).select(*PLACE).distinct())
+        places = doomed.withColumns(place_of("dest_dirname", "base_name")).select(*PLACE)
+        store.replace("files_to_delete", places.distinct())
         marked = update_rows(ledger, doomed.select("operation_id", "is_deleted"), "operation_id")
         store.replace(ledger_name, marked.drop("updated"), properties=properties)
     return candidates

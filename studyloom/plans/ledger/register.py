@@ -58,9 +58,8 @@ def unregistered_paths(sensors: DataFrame, ledger: DataFrame, disk: DataFrame, s
         .groupBy(*LEDGER_PLACE)
         .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
     )
-    on_primary = ledger.where(F.col("dest_dirname").startswith(storage.primary))
-    new = logged.join(on_primary.select(*LEDGER_PLACE).distinct().withColumn("known", F.lit(True)), LEDGER_PLACE, "left")
-    placed = new.where("known IS NULL").withColumns(place_of("dest_dirname", "fname"))
+    known = ledger.where(F.col("dest_dirname").startswith(storage.primary)).select(*LEDGER_PLACE).distinct()
+    placed = logged.join(known, LEDGER_PLACE, "left_anti").withColumns(place_of("dest_dirname", "fname"))
     return lookup(placed, disk_places(files, F.lit(True).alias("on_disk")), PLACE).selectExpr(
         *LEDGER_PLACE, "log_sensor_file_id", "on_disk IS TRUE AS on_disk"
     )

@@ -4,8 +4,8 @@ NOW = "TIMESTAMP '2025-01-15 00:00:00'"
 SESSION_FILES = "SELECT * FROM disk_files WHERE volume = '/nas' AND folder <> 'old'"
 ARCHIVED_FILES = "SELECT * FROM disk_files WHERE volume IN ('/archive/a', '/archive/b', '/archive/c', '/archive/d')"
 
-PLACED_FILES = "SELECT *, unnest([volume || '/' || folder, volume || '/' || folder || '/']) AS directory FROM disk_files"
-"""Each file under both spellings of its directory."""
+# Each file under both spellings of its directory.
+PLACED_FILES = "SELECT *, volume || '/' || folder || unnest(['', '/']) AS directory FROM disk_files"
 
 LOGGED_PATHS = "SELECT log_sensor_file_id, log_task_id, unnest(sensor_file_path) AS fname FROM log_sensor_file"
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from studyloom.functions.dates import local_time
 from studyloom.functions.paths import with_trailing_slash
 from studyloom.functions.text import contains_any
-from studyloom.operators.changes import as_rows_of
 from studyloom.operators.joins import lookup, union_all, with_match
 from studyloom.operators.ordering import next_id, number_rows
-from studyloom.operators.pick import first_per_key
+from studyloom.operators.pick import first_per_key, last_per_key
 from studyloom.plans.ledger.storage import LEDGER, UNTRACKED, compare_ends
 from studyloom.session import run_together
 from studyloom.sources.scratch import materialize
@@ -74,35 +73,42 @@ def copy_actions(ledger: DataFrame, resolved: DataFrame, disk: DataFrame, now: d
     copied before, and that row is set to 'reopen' if the file has been edited since. Any other file gets a
     new open row ('insert'). Both steps share one pass over the disks.
     """
-    spark, columns = ledger.sparkSession, ledger.columns
     listed = first_per_key(resolved.where("outcome = 'resolved'").drop("outcome"), ["fname"], "line_id")
     transfers = union_all([ledger.where(IS_OPEN), listed.withColumnRenamed("operation", "rsync_operation")])
     compared, first_id = run_together(
-        spark, lambda: materialize(compare_ends(materialize(transfers), disk)), lambda: next_id(ledger, "operation_id")
+        ledger.sparkSession,
+        lambda: materialize(compare_ends(materialize(transfers), disk)),
+        lambda: next_id(ledger, "operation_id"),
     )
-    settled = _close_matching(compared.where("line_id IS NULL"), now).select(*columns)
-    listed = compared.where("line_id IS NOT NULL")
-
-    finished = with_match(ledger.unionByName(settled).where("is_finished"), listed, ["fname"])
-    earlier = finished.groupBy("fname").agg(
-        F.count("*").alias("copies"), F.max_by(F.struct(*columns), "operation_id").alias("copy")
-    )
-    planned = materialize(listed.join(earlier.where("copies = 1"), "fname", "left").where("copy IS NULL OR NOT matches"))
-    reopened = planned.where("copy IS NOT NULL").select("copy.*").withColumn("is_finished", F.lit(False))
-    inserted = number_rows(planned.where("copy IS NULL").drop("copy"), ["line_id"], "operation_id", first_id).select(
-        "operation_id",
-        "log_sensor_file_id",
-        *(with_trailing_slash(name).alias(name) for name in ("src_dirname", "dest_dirname")),
-        "fname",
-        "rsync_operation",
-        *(F.lit(False).alias(flag) for flag in ("is_deleted", "is_finished")),
+    settled = _close_matching(compared.where("line_id IS NULL"), now).select(*ledger.columns)
+    proposals = [
+        settled.selectExpr("*", "IF(is_finished, 'close', 'drop') AS action"),
+        _reopen_or_insert(compared.where("line_id IS NOT NULL"), ledger.unionByName(settled).where("is_finished")),
+    ]
+    actions = last_per_key(union_all(proposals), ["operation_id", "line_id"], F.col("action") == "reopen")
+    # Only the new rows lack an id, so they sort first and take the first numbers.
+    numbered = number_rows(actions, ["operation_id", "line_id"], "new_id", first_id)
+    return numbered.withColumn("operation_id", F.coalesce("operation_id", "new_id")).select(*ledger.columns, "action")
+
+
+def _reopen_or_insert(listed: DataFrame, finished: DataFrame) -> DataFrame:
+    """The open ledger row that each listed file needs, if any. A new row has its `line_id` instead of an id."""
+    whole_row = F.struct(*finished.columns)
+    copied_once = (
+        with_match(finished, listed, ["fname"])
+        .groupBy("fname")
+        .agg(F.count("*").alias("copies"), F.max_by(whole_row, "operation_id").alias("copy"))
+        .where("copies = 1")
     )
-    return union_all(
-        [
-            settled.join(reopened, "operation_id", "left_anti").selectExpr("*", "IF(is_finished, 'close', 'drop') AS action"),
-            reopened.withColumn("action", F.lit("reopen")),
-            as_rows_of(ledger, inserted, None).withColumn("action", F.lit("insert")),
-        ]
+    directories = {name: with_trailing_slash(name) for name in ("src_dirname", "dest_dirname")}
+    return (
+        listed.withColumns(directories | {"is_deleted": F.lit(False)})
+        .join(copied_once, "fname", "left")
+        .where("copy IS NULL OR NOT matches")
+        .withColumn("row", F.coalesce("copy", whole_row))
+        .withColumn("action", F.expr("IF(copy IS NULL, 'insert', 'reopen')"))
+        .selectExpr("row.*", "action", "IF(copy IS NULL, line_id, NULL) AS line_id")
+        .withColumn("is_finished", F.lit(False))
     )
 
 
@@ -123,15 +129,16 @@ def prepare_copies(
     resolved = materialize(resolve_listing(*map(store.read, (listing_name, "log_sensor_file", "log_task"))))
     actions, _ = run_together(
         store.spark,
-        lambda: materialize(copy_actions(ledger, resolved, store.read("disk_files"), now)),
+        lambda: copy_actions(ledger, resolved, store.read("disk_files"), now),
         lambda: store.replace("unresolved_files", resolved.where("outcome IN ('unresolved', 'malformed')")),
     )
-    to_copy = actions.where("action IN ('insert', 'reopen')").select("operation_id", "src_dirname", "dest_dirname", "fname")
+    to_copy = actions.where("action IN ('insert', 'reopen')")
     run_together(
         store.spark,
-        lambda: store.replace("files_to_copy", to_copy),
+        lambda: store.replace("files_to_copy", to_copy.select("operation_id", "src_dirname", "dest_dirname", "fname")),
         lambda: store.replace("dropped_transfers", actions.where("action = 'drop'").drop("action")),
     )
-    rows = ledger.join(actions, "operation_id", "left_anti").unionByName(actions.where("action <> 'drop'").drop("action"))
-    store.replace(ledger_name, rows, check=check, properties=properties)
+    untouched = ledger.join(actions, "operation_id", "left_anti")
+    touched = actions.where("action <> 'drop'").drop("action")
+    store.replace(ledger_name, untouched.unionByName(touched), check=check, properties=properties)
     return actions

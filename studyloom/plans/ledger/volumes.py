@@ -46,7 +46,8 @@ def assign_volumes(
         lambda: dict.fromkeys(open_volumes, 0) | dict(collect_metadata(used, "volumes")),
     )
     assigned = fill_emptiest(sessions.where("is_new"), "folder", "folder_bytes", loads, "archive_volume")
-    return sessions.where("NOT is_new").unionByName(assigned).select("folder", "folder_bytes", "is_new", "archive_volume")
+    kept = sessions.where("NOT is_new")
+    return kept.unionByName(assigned).select("folder", "folder_bytes", "is_new", "archive_volume")
 
 
 def files_to_send(disk: DataFrame, assigned: DataFrame, storage: Storage = STUDY_STORAGE) -> DataFrame:
@@ -85,7 +86,8 @@ def list_transfers(
 
 def monthly_use(disk: DataFrame) -> DataFrame:
     """Per volume and month of last change: files, folders and bytes added, and the running total of bytes."""
-    folders = disk.groupBy("volume", F.trunc(F.col("modified_at").cast("date"), "month").alias("month_start"), "folder").agg(
+    month_start = F.trunc(F.col("modified_at").cast("date"), "month").alias("month_start")
+    folders = disk.groupBy("volume", month_start, "folder").agg(
         F.count("*").alias("files"),
         F.sum("size_bytes").alias("added_bytes"),
         F.sum(F.when(is_video("file_name"), F.col("size_bytes")).otherwise(0)).alias("video_bytes"),
@@ -96,4 +98,5 @@ def monthly_use(disk: DataFrame) -> DataFrame:
         F.sum("added_bytes").alias("added_bytes"),
         F.sum("video_bytes").alias("video_bytes"),
     )
-    return months.withColumn("total_bytes", F.sum("added_bytes").over(Window.partitionBy("volume").orderBy("month_start")))
+    so_far = Window.partitionBy("volume").orderBy("month_start")
+    return months.withColumn("total_bytes", F.sum("added_bytes").over(so_far))

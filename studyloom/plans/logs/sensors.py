@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.dates import local_time
@@ -21,18 +21,19 @@ def restore_folders(sensors: DataFrame, start: datetime, end: datetime) -> DataF
 
     Adds `changed`. Names that do not begin with a subject and a day are left alone.
     """
+
+    def repaired(path: Column) -> Column:
+        return F.when(~path.contains("/") & path.rlike(STARTS_WITH_SESSION), in_session_folder(path)).otherwise(path)
+
     during_fault = (F.col("file_start_time") >= local_time(start)) & (F.col("file_end_time") < local_time(end))
-    repaired = F.transform(
-        "sensor_file_path",
-        lambda path: F.when(~path.contains("/") & path.rlike(STARTS_WITH_SESSION), in_session_folder(path)).otherwise(path),
-    )
-    paths = F.when(during_fault, repaired).otherwise(F.col("sensor_file_path"))
+    paths = F.when(during_fault, F.transform("sensor_file_path", repaired)).otherwise(F.col("sensor_file_path"))
     return sensors.withColumns({"sensor_file_path": paths, "changed": ~F.equal_null(paths, "sensor_file_path")})
 
 
 def repair_paths(store: Warehouse, start: datetime, end: datetime) -> DataFrame:
     """Rewrite the sensor log with `restore_folders`, and return it with `changed`."""
-    return store.replace("log_sensor_file", restore_folders(store.read("log_sensor_file"), start, end), audit=["changed"])
+    restored = restore_folders(store.read("log_sensor_file"), start, end)
+    return store.replace("log_sensor_file", restored, audit=["changed"])
 
 
 def one_row_per_recording(sensors: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def sessions_for_orphans(tasks: DataFrame, sessions: DataFrame) -> DataFrame:
         .selectExpr("log_task_id", "subject_id", f"CAST({TASK_START} AS date) AS session_date")
         .dropna(subset=day)
     )
-    new_sessions = number_rows(orphans.select(*day).distinct(), day, "log_session_id", next_id(sessions, "log_session_id"))
+    first_id = next_id(sessions, "log_session_id")
+    new_sessions = number_rows(orphans.select(*day).distinct(), day, "log_session_id", first_id)
     return lookup(orphans, new_sessions, day, "inner").select(
         "log_task_id", "log_session_id", *day, F.lit(CLINIC_APPLICATION).alias("application_id")
     )
@@ -72,16 +73,17 @@ def with_found_files(tasks: DataFrame, disk: DataFrame, storage: Storage = STUDY
     """
     kinds = " ".join(f"WHEN contains(stimulus_id, '{kind}') THEN '{kind}'" for kind in KINDS_WITH_RESULTS)
     start = f"CAST({TASK_START} AS string)"
-    clock = rf"regexp_replace(substr({start}, 12, 8), '(..):(..):(..)', '$1h-$2m-$3s')"
+    clock = f"regexp_replace(substr({start}, 12, 8), '(..):(..):(..)', '$1h-$2m-$3s')"
     named = tasks.selectExpr(
         "log_task_id",
         f"subject_id || '_' || left({start}, 10) AS folder",
         "'-' || stimulus_id || '-notes.txt' AS notes",
         f"'_' || {clock} || '_' || CASE {kinds} END AS run",
     )
-    endings = "stack(3, 'notes', notes, 'results', run || '_results.csv', 'outcomes', run || '_outcomes.csv')"
+    endings = {"notes": "notes", "results": "run || '_results.csv'", "outcomes": "run || '_outcomes.csv'"}
+    each_role = ", ".join(f"'{role}', {ending}" for role, ending in endings.items())
     expected = (
-        named.selectExpr("log_task_id", "folder", f"{endings} AS (role, ending)")
+        named.selectExpr("log_task_id", "folder", f"stack({len(endings)}, {each_role}) AS (role, ending)")
         .selectExpr("log_task_id", "folder", "role", "folder || '/' || folder || ending AS path")
         .withColumn("file_name", base_name("path"))
     )
@@ -89,7 +91,7 @@ def with_found_files(tasks: DataFrame, disk: DataFrame, storage: Storage = STUDY
     found = (
         lookup(expected, on_primary, ["folder", "file_name"], "inner")
         .groupBy("log_task_id")
-        .agg(*(F.expr(f"max(path) FILTER (WHERE role = '{role}') AS _{role}") for role in ("notes", "results", "outcomes")))
+        .agg(*(F.expr(f"max(path) FILTER (WHERE role = '{role}') AS _{role}") for role in endings))
     )
     notes = F.coalesce("_notes", "task_notes_file")
     outputs = F.expr("IF(_results IS NULL OR _outcomes IS NULL, task_output_files, array(_results, _outcomes))")

@@ -36,7 +36,9 @@ def labelled_ratings(ratings: DataFrame, diseases: DataFrame) -> DataFrame:
         .where("actual_group = last_group")
     )
     rated = ratings.where(f"least({', '.join(ALL_ITEMS)}) <= {HIGHEST_SCORE}")
-    return lookup(rated, groups, SUBJECT, "inner").selectExpr(*FORM_KEY, f"{HELD_OUT} AS held_out", "actual_group", *ALL_ITEMS)
+    return lookup(rated, groups, SUBJECT, "inner").selectExpr(
+        *FORM_KEY, f"{HELD_OUT} AS held_out", "actual_group", *ALL_ITEMS
+    )
 
 
 def fit_groups(training: DataFrame) -> list[LinearScore]:
@@ -54,7 +56,8 @@ def fit_groups(training: DataFrame) -> list[LinearScore]:
 
 def predict_groups(store: Warehouse, ratings: DataFrame) -> DataFrame:
     """Add `predicted_group` to rows that have the rating items, by the stored model."""
-    ranked = [F.struct(score.of("_features").alias("score"), F.lit(score.outcome).alias("name")) for score in load_scores(store, MODEL)]
+    scores = load_scores(store, MODEL)
+    ranked = [F.struct(score.of("_features").alias("score"), F.lit(score.outcome).alias("name")) for score in scores]
     best = F.array_max(F.array(*ranked))["name"]
     return ratings.withColumn("_features", _features()).withColumn("predicted_group", best).drop("_features")
 
@@ -68,6 +71,6 @@ def train_group_model(store: Warehouse) -> DataFrame:
     rows = as_examples(labelled_ratings(store.read("rating_scales"), diseases))
     save_scores(store, MODEL, fit_groups(rows.where("NOT held_out")), FEATURES)
     predicted = store.replace("diagnosis_group_predictions", predict_groups(store, rows).drop(*ALL_ITEMS))
-    confusion = predicted.where("held_out").groupBy("actual_group", "predicted_group").agg(F.count("*").alias("ratings"))
-    store.replace("diagnosis_group_quality", confusion)
+    confusion = predicted.where("held_out").groupBy("actual_group", "predicted_group")
+    store.replace("diagnosis_group_quality", confusion.agg(F.count("*").alias("ratings")))
     return predicted

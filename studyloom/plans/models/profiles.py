@@ -63,7 +63,8 @@ def fit_profiles(ratings: DataFrame, profiles: int) -> list[tuple[Point, Point]]
         centres = [tuple(point) for point in collect_metadata(points.drop("weight"), "points")]
     else:
         laid_out = points.repartition(math.ceil(distinct / POINTS_PER_TASK), *SARA.items)
-        examples = laid_out.sortWithinPartitions(*SARA.items).withColumn("features", array_to_vector(F.array(*SARA.items)))
+        features = array_to_vector(F.array(*SARA.items))
+        examples = laid_out.sortWithinPartitions(*SARA.items).withColumn("features", features)
         k_means = KMeans(k=profiles, initSteps=profiles + 1, seed=SEED, weightCol="weight", tol=0.01)
         centres = k_means.fit(examples).clusterCenters()
     while len(means := _cluster_means(points, centres)) < min(profiles, distinct):

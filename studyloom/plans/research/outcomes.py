@@ -35,7 +35,11 @@ def progression_by_subgroup(ratings: DataFrame, subgroups: DataFrame) -> DataFra
     return (
         slopes.join(subgroups, SUBJECT)
         .groupBy("subgroup")
-        .agg(F.count("*").alias("subject_count"), F.sum("ratings").alias("rating_count"), F.avg("slope").alias("mean_slope"))
+        .agg(
+            F.count("*").alias("subject_count"),
+            F.sum("ratings").alias("rating_count"),
+            F.avg("slope").alias("mean_slope"),
+        )
     )
 
 

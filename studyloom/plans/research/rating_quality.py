@@ -56,7 +56,11 @@ def item_agreement(ratings: DataFrame, forms: DataFrame) -> DataFrame:
     divisors = ", ".join(str(scale.divisor) for scale in SCALES for _ in scale.items)
     return (
         pairs.groupBy("place")
-        .agg(F.expr("sum(equal + unequal) AS pairs"), F.expr("sum(equal) AS equal_pairs"), F.expr("sum(distance) AS distance"))
+        .agg(
+            F.expr("sum(equal + unequal) AS pairs"),
+            F.sum("equal").alias("equal_pairs"),
+            F.sum("distance").alias("distance"),
+        )
         .where("pairs > 0")
         .selectExpr(
             f"array({names})[place] AS item",

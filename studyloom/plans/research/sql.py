@@ -5,7 +5,9 @@ from studyloom.scales import ALL_ITEMS, BARS, SARA, UPDRS
 
 _QUESTIONNAIRES = ("prom", "speech", "fatigue", "anxiety")
 
-_DIAGNOSED = f"SELECT * EXCLUDE (book), {diagnosis_names('primary_diagnosis')} AS names FROM ({with_book(form('clinical'))})"
+_DIAGNOSED = f"""
+SELECT * EXCLUDE (book), {diagnosis_names("primary_diagnosis")} AS names FROM ({with_book(form("clinical"))})
+"""
 _LATEST_DIAGNOSED = f"""
 SELECT DISTINCT ON (subject_id) subject_id, names FROM ({_DIAGNOSED})
 ORDER BY date_enrolled DESC NULLS LAST, redcap_event_name DESC
@@ -51,7 +53,8 @@ SELECT *,
         WHERE fname = file_path AND src_dirname IS NOT NULL AND is_finished AND NOT is_deleted
         ORDER BY operation_id DESC LIMIT 1) AS archive_dirname,
     (SELECT arg_min(sara_total, (abs(visit_date - task_date), redcap_event_name)) FROM rating_scales r
-        WHERE r.subject_id = f.subject_id AND sara_total IS NOT NULL AND abs(visit_date - task_date) <= 60) AS sara_total
+        WHERE r.subject_id = f.subject_id AND sara_total IS NOT NULL AND abs(visit_date - task_date) <= 60
+    ) AS sara_total
 FROM (
     SELECT DISTINCT log_task_id, unnest(sensor_file_path) AS file_path, subject_id, task_id,
         CAST(date_times[1] AS DATE) AS task_date
@@ -62,8 +65,8 @@ WHERE file_path IS NOT NULL AND task_id IS NOT NULL AND task_date IS NOT NULL
 """
 
 QUESTIONNAIRE_TOTALS_BY_AGE = " UNION ALL ".join(
-    f"""SELECT '{name}' AS form, CAST(floor((year(end_time) - year(date_of_birth_subject)) / 10) * 10 AS INT) AS age_band,
-        list(total) AS totals
+    f"""SELECT '{name}' AS form,
+        CAST(floor((year(end_time) - year(date_of_birth_subject)) / 10) * 10 AS INT) AS age_band, list(total) AS totals
     FROM ({form(name)}) JOIN subjects USING (subject_id) JOIN ({REAL_SUBJECTS}) USING (subject_id)
     WHERE complete = 2 AND total IS NOT NULL AND end_time IS NOT NULL GROUP BY ALL"""
     for name in _QUESTIONNAIRES
@@ -103,7 +106,8 @@ SELECT subject_id AS patient_id, form, sessions
 FROM (
     SELECT *, unnest(['demographic', 'clinical', 'rating_scales', 'prom', 'speech', 'fatigue', 'anxiety']) AS form,
         unnest([1, 2, 3, 3, 3, 3, 3]) AS stage
-    FROM (SELECT subject_id, count(*) AS sessions FROM log_session JOIN ({REAL_SUBJECTS}) USING (subject_id) GROUP BY ALL)
+    FROM (SELECT subject_id, count(*) AS sessions FROM log_session GROUP BY ALL)
+    JOIN ({REAL_SUBJECTS}) USING (subject_id)
 )
 ANTI JOIN ({_FORMS_HELD} UNION SELECT subject_id, 'rating_scales' FROM rating_scales) USING (subject_id, form)
 QUALIFY stage = min(stage) OVER (PARTITION BY subject_id)

@@ -38,7 +38,8 @@ class Assessment:
 
 def questionnaire(form: str) -> Assessment:
     """The total and the answers of a self-report form."""
-    return Assessment(form, form, [("total", f"{form}_total", "double"), ("answers", f"{form}_answers", "array<smallint>")])
+    values = [("total", f"{form}_total", "double"), ("answers", f"{form}_answers", "array<smallint>")]
+    return Assessment(form, form, values)
 
 
 SCALE_TOTALS = Assessment(

@@ -42,10 +42,10 @@ def same_person_groups(export: DataFrame) -> DataFrame:
     records = traits.where("is_identity").select("node").distinct()
 
     held = with_match(traits, records, ["node"])
-    least_holders = held.groupBy("is_identity", "trait").agg(F.min("node").alias("target"), F.count("*").alias("holders"))
-    links = lookup(held, least_holders.where("holders > 1"), ["is_identity", "trait"], "inner")
-    members = connected_groups(links)
+    trait = ["is_identity", "trait"]
+    shared = held.groupBy(*trait).agg(F.min("node").alias("target"), F.count("*").alias("holders")).where("holders > 1")
+    members = connected_groups(lookup(held, shared, trait, "inner"))
 
-    sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
+    sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))
     grouped = records.join(members, "node", "left").selectExpr("node AS record_id", "coalesce(root, node) AS group_id")
-    return lookup(grouped, sizes, ["group_id"]).selectExpr("record_id", "group_id", "coalesce(others, 0) + 1 AS group_size")
+    return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1}).select("record_id", "group_id", "group_size")

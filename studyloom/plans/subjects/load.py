@@ -67,7 +67,8 @@ def merge_subjects(subjects: DataFrame, entries: DataFrame) -> DataFrame:
 
 def shared_identities(subjects: DataFrame) -> DataFrame:
     """The subjects whose names and day of birth are also those of another id."""
-    return with_match(subjects.select("subject_id", *IDENTITY), broken_keys(subjects, IDENTITY, primary=False), IDENTITY)
+    repeated = broken_keys(subjects, IDENTITY, primary=False)
+    return with_match(subjects.select("subject_id", *IDENTITY), repeated, IDENTITY)
 
 
 def load_subjects(store: Warehouse, targets: Sequence[Target] = TARGETS) -> dict[str, DataFrame]:
@@ -109,7 +110,8 @@ def compare_with_export(store: Warehouse, table: str = "subjects") -> DataFrame:
     extra = newest.selectExpr("explode(report_columns) AS column_name").where(~F.col("column_name").isin(*known))
     store.replace(f"{table}_extra_columns", extra.distinct())
 
-    old, new = (rows.withColumn("gender_at_birth", without_suffix("gender_at_birth", ".0")) for rows in (stored, newest))
+    gender_code = without_suffix("gender_at_birth", ".0")
+    old, new = (rows.withColumn("gender_at_birth", gender_code) for rows in (stored, newest))
     compared = [name for name, kind in stored.dtypes if name in SUBJECT_COLUMNS[1:] and kind != "date"]
     differences = changed_rows(old, new, ["subject_id"], compared)
     return differences.where("change_type <> 'removed'").replace("added", "new", "change_type")

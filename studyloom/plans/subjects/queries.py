@@ -17,7 +17,8 @@ from studyloom.sources.warehouse import Warehouse
 
 def _table_and_batch(spark: SparkSession, source: Source) -> tuple[StoredTable, DataFrame]:
     store = Warehouse.trial(spark, source)
-    return StoredTable(store, "subjects"), subject_entries(store.read("survey_export")).select("row_id", *SUBJECT_COLUMNS)
+    batch = subject_entries(store.read("survey_export")).select("row_id", *SUBJECT_COLUMNS)
+    return StoredTable(store, "subjects"), batch
 
 
 def subject_load(spark: SparkSession, source: Source) -> DataFrame:

@@ -51,7 +51,8 @@ SELECT subject_id, {_DESCRIPTIVE}, birthplace, (SELECT old_subject_id FROM renam
 FROM incoming i
 """
 
-_COMPARED = "birthplace country_of_birth first_name_birth last_name_birth middle_name_birth old_subject_id redcap_event_name"
+_COMPARED = """birthplace country_of_birth first_name_birth last_name_birth middle_name_birth old_subject_id
+    redcap_event_name"""
 _DIFFERING = ", ".join(f"CASE WHEN n.{name} IS DISTINCT FROM s.{name} THEN '{name}' END" for name in _COMPARED.split())
 
 SUBJECT_EXPORT_DIFF = rf"""{_WITH_ENTRIES}
@@ -59,8 +60,9 @@ SELECT subject_id, 'new' AS change_type, CAST([] AS VARCHAR[]) AS changed_column
 FROM newest ANTI JOIN subjects USING (subject_id)
 UNION ALL
 SELECT subject_id, 'changed', list_sort(list_filter([{_DIFFERING},
-    CASE WHEN regexp_replace(n.gender_at_birth, '\.0$', '') IS DISTINCT FROM regexp_replace(s.gender_at_birth, '\.0$', '')
-        THEN 'gender_at_birth' END], lambda name: name IS NOT NULL)) AS changed_columns
+    CASE WHEN regexp_replace(n.gender_at_birth, '\.0$', '')
+        IS DISTINCT FROM regexp_replace(s.gender_at_birth, '\.0$', '') THEN 'gender_at_birth' END
+    ], lambda name: name IS NOT NULL)) AS changed_columns
 FROM newest n JOIN subjects s USING (subject_id)
 WHERE len(changed_columns) > 0
 """
@@ -71,7 +73,8 @@ successors AS MATERIALIZED (
     FROM entries WHERE old_subject_id <> subject_id GROUP BY old_subject_id
 ),
 back_from_the_end AS (
-    SELECT old_id, new_id AS current_id, 1 AS renames FROM successors WHERE new_id NOT IN (SELECT old_id FROM successors)
+    SELECT old_id, new_id AS current_id, 1 AS renames
+    FROM successors WHERE new_id NOT IN (SELECT old_id FROM successors)
     UNION ALL
     SELECT s.old_id, b.current_id, renames + 1 FROM back_from_the_end b JOIN successors s ON s.new_id = b.old_id
 )
@@ -100,7 +103,8 @@ SELECT record_id, min(other) AS group_id, count(*) AS group_size FROM reachable
 
 def _violations(key_name: str, key: str) -> str:
     return f"""
-    SELECT row_id, '{key_name}' AS key_name, subject_id, CASE WHEN stored THEN 'stored' ELSE 'batch' END AS conflict_with
+    SELECT row_id, '{key_name}' AS key_name, subject_id,
+        CASE WHEN stored THEN 'stored' ELSE 'batch' END AS conflict_with
     FROM entries LEFT JOIN (SELECT DISTINCT {key}, true AS stored FROM subjects) USING ({key})
     QUALIFY stored OR row_id > min(row_id) OVER (PARTITION BY {key})
     """

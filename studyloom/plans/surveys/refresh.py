@@ -183,7 +183,11 @@ def _inspect_reports(store: Warehouse, project: Project, current: DataFrame, sch
 
 def _quarantine(store: Warehouse, project: Project, staged: DataFrame, invalid: DataFrame) -> DataFrame:
     """Write the rows that are kept out, each with a reason, and return the ids of the ill-typed ones."""
-    unusable = staged.where("fault IS NOT NULL").selectExpr("row_id", "report", "fault AS reason", "payload AS raw_value")
-    ill_typed = invalid.selectExpr("row_id", "report", "'not a ' || database_type AS reason", "raw_value", "column_name")
+    unusable = staged.where("fault IS NOT NULL").selectExpr(
+        "row_id", "report", "fault AS reason", "payload AS raw_value"
+    )
+    ill_typed = invalid.selectExpr(
+        "row_id", "report", "'not a ' || database_type AS reason", "raw_value", "column_name"
+    )
     written = store.replace(f"{project.name}_quarantine", union_all([unusable, ill_typed]))
     return written.where("column_name IS NOT NULL").select("row_id")

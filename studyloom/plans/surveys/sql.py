@@ -174,8 +174,8 @@ SELECT * FROM (
     FROM (
         SELECT *, unnest(list_distinct(map_keys(earlier) || map_keys(answers))) AS column_name
         FROM (
-            SELECT *,
-                lag(answers) OVER (PARTITION BY project, report, record_id, redcap_event_name ORDER BY row_id) AS earlier
+            SELECT *, lag(answers) OVER (
+                PARTITION BY project, report, record_id, redcap_event_name ORDER BY row_id) AS earlier
             FROM ({USABLE_ROWS})
         ) WHERE earlier IS NOT NULL
     )

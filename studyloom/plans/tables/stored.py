@@ -20,7 +20,9 @@ from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
 
-def with_serial_key(rows: DataFrame, order: Sequence[ColumnOrName], name: str, prefix: str, first: int = 1) -> DataFrame:
+def with_serial_key(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, prefix: str, first: int = 1
+) -> DataFrame:
     """Add a key made of `prefix` and a gapless number that counts along `order`: SUBJ1, SUBJ2, ..."""
     return number_rows(rows, order, name, first).withColumn(name, F.concat(F.lit(prefix), quoted(name)))
 
@@ -151,7 +153,8 @@ class StoredTable:
         return self.store.append(self.name, rows.selectExpr(*columns), check=self._check)
 
     def _replace(self, rows: DataFrame, key_may_change: bool, audit: Sequence[str] = ()) -> DataFrame:
-        return self.store.replace(self.name, rows, check=partial(self._check, key_may_change=key_may_change), audit=audit)
+        check = partial(self._check, key_may_change=key_may_change)
+        return self.store.replace(self.name, rows, check=check, audit=audit)
 
     def _check(self, rows: DataFrame, key_may_change: bool = False) -> None:
         spec = self.spec

@@ -40,11 +40,11 @@ def birth_facts(subjects: DataFrame) -> DataFrame:
     )
 
 
-def clean_demographics(forms: DataFrame, subjects: DataFrame, labels: Labels) -> DataFrame:
+def clean_demographics(forms: DataFrame, subjects: DataFrame, labels: Labels, keep_anonymous: bool = True) -> DataFrame:
     """One decoded row for each combination of a subject's baseline, consent and demographic forms.
 
     A baseline whose subject lacks a consent or a demographic form still counts, but stays anonymous: its row
-    has only the test flag, race and ethnicity.
+    has only the test flag, race and ethnicity. Such rows are left out unless `keep_anonymous`.
     """
     baselines = form_rows(forms, "baseline").withColumnRenamed(EVENT, "baseline_event").drop("adult_remote_id")
     consents = form_rows(forms, "consent").selectExpr(
@@ -58,7 +58,7 @@ def clean_demographics(forms: DataFrame, subjects: DataFrame, labels: Labels) ->
         .agg(F.expr("any(answered) AND any(consented) AS has_both"))
         .where("has_both")
     )
-    anonymous = without_match(baselines, has_both, SUBJECT).drop(*SUBJECT)
+    anonymous = without_match(baselines, has_both, SUBJECT).drop(*SUBJECT).where(F.lit(keep_anonymous))
 
     def decoded(field: str) -> Column:
         decode = labels.of_list if field in LIST_FIELDS else labels.of

@@ -1,9 +1,13 @@
-"""Reading single forms out of `study_forms`, which keeps nine of them side by side as struct columns."""
+"""The table `study_forms`, which keeps nine forms side by side as struct columns."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from studyloom.operators.joins import with_match
-from studyloom.sources.catalog import FORM_KEY
+from studyloom.operators.constraints import require_columns
+from studyloom.operators.joins import union_all, with_match
+from studyloom.sources.catalog import FORM_KEY, STUDY_FORMS, empty_table
 
 SUBJECT = ["subject_id"]
 EVENT = "redcap_event_name"
@@ -26,6 +30,23 @@ def form_rows(forms: DataFrame, form: str) -> DataFrame:
     return forms.where(is_filled(form)).selectExpr(*FORM_KEY, f"{form}.*")
 
 
+def side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Build `study_forms` from one table per form, such as a survey refresh writes.
+
+    Fields are taken from the columns of the same name; those that a table lacks, and forms without a table,
+    are null. With all forms of an event in one row, the views need no joins between them.
+    """
+    shape = empty_table(next(iter(tables.values())).sparkSession, STUDY_FORMS.schema)
+    require_columns(shape, tables)
+    parts = [shape]
+    for form, table in tables.items():
+        kind = shape.schema[form].dataType
+        fields = ", ".join(name if name in table.columns else "NULL" for name in kind.names)
+        parts.append(table.selectExpr(*FORM_KEY, f"CAST(struct({fields}) AS {kind.simpleString()}) AS {form}"))
+    forms = (F.first(form, ignorenulls=True).alias(form) for form in shape.columns if form not in FORM_KEY)
+    return union_all(parts).groupBy(*FORM_KEY).agg(*forms)
+
+
 def of_real_subjects(rows: DataFrame, forms: DataFrame) -> DataFrame:
     """The rows whose subject is real. Several baseline forms do not repeat a row."""
     return with_match(rows, forms.where(IS_REAL_BASELINE), SUBJECT)

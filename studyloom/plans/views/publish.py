@@ -1,5 +1,7 @@
 """Publishing the analytic views, so that analysts can query them by name in Spark SQL."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from studyloom.plans.views.demographics import DEMOGRAPHIC_FIELDS, clean_demogra
 from studyloom.plans.views.ratings import RATING_FIELDS, clean_ratings, scale_ratings
 from studyloom.plans.views.visits import clean_visits, summarize_subjects
 from studyloom.scales import SCALES
+from studyloom.session import run_together
 from studyloom.sources.warehouse import Warehouse
 
 
@@ -23,15 +26,22 @@ def define_views(store: Warehouse) -> dict[str, DataFrame]:
     """All views by name: first the cleaned forms, then those that build on them."""
     subjects, sessions, forms, ratings = map(store.read, ("subjects", "log_session", "study_forms", "rating_scales"))
     labels = view_labels(store.read("data_dictionary"))
-    return {
-        "visit_dates_clean": clean_visits(forms),
-        "rating_scales_clean": clean_ratings(ratings, labels),
-        "clinical_clean": clean_clinical(forms, labels),
-        "demographic_clean": clean_demographics(forms, subjects, labels),
-        "longitudinal_summary": summarize_subjects(forms, labels),
-        **{f"scale_{scale.name}": scale_ratings(ratings, labels, scale) for scale in SCALES},
-        "visit_context": visits_in_context(subjects, sessions, forms, ratings, labels),
+    definitions = {
+        "visit_dates_clean": partial(clean_visits, forms),
+        "rating_scales_clean": partial(clean_ratings, ratings, labels),
+        "clinical_clean": partial(clean_clinical, forms, labels),
+        "demographic_clean": partial(clean_demographics, forms, subjects, labels),
+        "longitudinal_summary": partial(summarize_subjects, forms, labels),
+        **{f"scale_{scale.name}": partial(scale_ratings, ratings, labels, scale) for scale in SCALES},
+        "visit_context": partial(visits_in_context, subjects, sessions, forms, ratings, labels),
     }
+    return dict(zip(definitions, run_together(store.spark, *definitions.values())))
+
+
+def in_reading_order(view: DataFrame) -> DataFrame:
+    """A view sorted by subject number and then by day and event. Sorting costs a shuffle, so do it last."""
+    within_subject = [name for name in ("visit_date", "redcap_event_name") if name in view.columns]
+    return view.orderBy(*map(F.asc_nulls_last, [F.col("subject_id").try_cast("bigint"), "subject_id", *within_subject]))
 
 
 def publish_views(store: Warehouse) -> list[str]:

@@ -103,7 +103,9 @@ FROM (
 ) c
 """
 
-_GENDER_CODE = r"CASE WHEN regexp_full_match(gender_at_birth, '-?[0-9]+(\.0+)?') THEN try_cast(gender_at_birth AS INT) END"
+_GENDER_CODE = r"""
+CASE WHEN regexp_full_match(gender_at_birth, '-?[0-9]+(\.0+)?') THEN try_cast(gender_at_birth AS INT) END
+"""
 
 _DEMOGRAPHIC_ROWS = f"""
 SELECT paired.*, test_subject_boolean, race, ethnicity, date_of_birth_subject, {_GENDER_CODE} AS gender_code

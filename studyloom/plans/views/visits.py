@@ -29,7 +29,8 @@ def summarize_subjects(forms: DataFrame, labels: Labels) -> DataFrame:
     Gender and age are given only for subjects with both a demographic form and a consent. All five forms lie
     in one table, so this is a single aggregation without a join.
     """
-    notes = ", ".join(f"clinical.{name}" for name in (*OTHER_DIAGNOSES.values(), "secondary_diagnosis", "diagnosis_notes"))
+    texts = (*OTHER_DIAGNOSES.values(), "secondary_diagnosis", "diagnosis_notes")
+    notes = ", ".join(f"clinical.{name}" for name in texts)
     rows = forms.selectExpr(
         *FORM_KEY,
         f"{IS_REAL_BASELINE} AS is_real",

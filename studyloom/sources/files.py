@@ -1,6 +1,9 @@
 """Single files and folders on whatever file system the session can reach (HDFS, object store, mount)."""
 
+import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,14 +12,13 @@ class SharedPath:
     """A path on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
 
     def __truediv__(self, name: str) -> "SharedPath":
-        child = object.__new__(SharedPath)
-        child._spark, child._system, child._path = self._spark, self._system, self._path.suffix("/" + name)
+        child = copy.copy(self)
+        child._path = self._path.suffix("/" + name)
         return child
 
     def __str__(self) -> str:
@@ -52,9 +54,22 @@ class SharedPath:
             stream.close()
         return not self.exists() and self._system.rename(draft, self._path)
 
-    def new_temporary_folder(self, label: str) -> "SharedPath":
+    def folder_until_exit(self, label: str) -> "SharedPath":
         """Make a folder with a fresh name below this one. It is removed when the application ends."""
+        folder = self._new_folder(label)
+        self._system.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def folder_for_block(self, label: str) -> Iterator["SharedPath"]:
+        """Make a folder with a fresh name below this one, and remove it after the `with` block."""
+        folder = self._new_folder(label)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)
+
+    def _new_folder(self, label: str) -> "SharedPath":
         folder = self / f"{label}-{uuid.uuid4().hex}"
         self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
         return folder

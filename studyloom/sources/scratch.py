@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from studyloom.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -22,14 +25,23 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return str(SharedPath(spark, parent).new_temporary_folder("studyloom"))
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        _application_folders[key] = str(SharedPath(spark, parent).folder_until_exit("studyloom"))
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused location that every executor can reach and that lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows into a new Parquet folder and continue from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and pins values that a retry could change. Unlike with `checkpoint()`, later steps
     read only the columns they need, and the planner knows the true size when it weighs a broadcast.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that a job that runs for months leaves nothing behind."""
+    spark = rows.sparkSession
+    with SharedPath(spark, _application_folder(spark)).folder_for_block("step") as folder:
+        yield write_and_read(rows, str(folder / "rows"))

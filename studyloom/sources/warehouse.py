@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from studyloom.errors import SchemaError, TableError
 from studyloom.sources.catalog import Source, read_table, table_path
 from studyloom.sources.files import SharedPath
-from studyloom.sources.scratch import scratch_path
+from studyloom.sources.scratch import scratch_path, write_and_read
 
 Check = Callable[[DataFrame], None]
 Properties = Mapping[str, Any]
@@ -163,8 +163,7 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, check: Check | None) -> tuple[str, DataFrame]:
         folder = self._new_folder(name)
-        rows.write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
+        written = write_and_read(rows, folder)
         if check:
             check(written)
         return folder, written

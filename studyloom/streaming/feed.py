@@ -1,16 +1,19 @@
 """Following a folder into which Parquet files are dropped."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyloom.errors import TableError
 from studyloom.sources.catalog import TableSpec
 from studyloom.sources.files import SharedPath
 from studyloom.sources.scratch import scratch_path
 from studyloom.sources.warehouse import Warehouse
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 REPLAY_BATCHES = 3
 
 
@@ -29,15 +32,19 @@ class Feed:
 
     def rows(self, spark: SparkSession, table: TableSpec) -> DataFrame:
         """The folder as a stream with a table's declared schema."""
-        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
-    def run(self, store: Warehouse, job: str, stream: DataFrame, take_batch: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch and its number to `take_batch`, resuming where the job of that name last stopped.
+    def run(self, store: Warehouse, tables: Sequence[str], stream: DataFrame, take_batch: BatchHandler) -> None:
+        """Hand each batch and its number to `take_batch`, which keeps `tables`, resuming after the last one.
 
-        The position is kept in the warehouse, beside the tables it belongs to. The batch that was under way at
-        a stop comes again under the same number.
+        The position is kept in the warehouse under the first table's name. The batch that was under way at a
+        stop comes again under the same number.
         """
-        writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", str(store.root / "_streams" / job))
+        position = store.root / "_streams" / tables[0]
+        if not position.exists():
+            _start_afresh(store, tables)
+        writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", str(position))
         if self.poll_seconds is None:
             query = writer.trigger(availableNow=True).start()
         else:
@@ -48,6 +55,14 @@ class Feed:
             query.stop()
 
 
+def _start_afresh(store: Warehouse, tables: Sequence[str]) -> None:
+    """A new stream counts its batches from zero, so it cannot go on with tables that another one filled."""
+    for name in filter(store.exists, tables):
+        if store.version(name).number:
+            raise TableError(f"table {name} has no stream position; drop it to rebuild it from the feed")
+        store.drop(name)
+
+
 def replay(store: Warehouse, table: str, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed that plays a stored table back in batches, for building a stream's tables from history.
 

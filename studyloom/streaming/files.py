@@ -8,8 +8,8 @@ from studyloom.operators.joins import lookup, union_all, with_match, without_mat
 from studyloom.operators.pick import last_per_key
 from studyloom.plans.ledger.register import LEDGER_PLACE, SESSION_PLACE, possible_places
 from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, Storage
-from studyloom.sources.catalog import DISK_FILES, LOG_FILE
-from studyloom.sources.scratch import materialize
+from studyloom.sources.catalog import DISK_FILES, LOG_FILE, empty_table
+from studyloom.sources.scratch import materialized
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.feed import Feed
 from studyloom.streaming.merging import MergingTable, append_once
@@ -24,24 +24,29 @@ def follow_disk(store: Warehouse, feed: Feed, storage: Storage = STUDY_STORAGE)
     """
 
     def take_batch(scanned: DataFrame, batch_id: int) -> None:
-        files = last_per_key(scanned, SESSION_PLACE, "modified_at", "size_bytes")
-        found = (
-            lookup(possible_places(store.read("log_sensor_file"), scanned, storage), files, SESSION_PLACE, "inner")
-            .groupBy(*LEDGER_PLACE, "size_bytes", "modified_at")
-            .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
-        )
-        known = union_all(store.read(name).select(*LEDGER_PLACE) for name in (LEDGER, REGISTRATIONS) if store.exists(name))
-        known_here = with_match(
-            known.withColumn("file_name", base_name("fname")),
-            scanned.withColumn("dest_dirname", storage.ledger_directory()),
-            ["dest_dirname", "file_name"],
-        )
-        new = without_match(found, known_here, LEDGER_PLACE)
-        rows = new.select("dest_dirname", "fname", "log_sensor_file_id", "size_bytes", "modified_at")
-        append_once(store, REGISTRATIONS, rows, batch_id)
+        books = [store.read(name) for name in (LEDGER, REGISTRATIONS) if store.exists(name)]
+        known = union_all([empty_table(store.spark, LOG_FILE.schema), *books])
+        append_once(store, REGISTRATIONS, _new_paths(scanned, store.read("log_sensor_file"), known, storage), batch_id)
 
     scans = feed.rows(store.spark, DISK_FILES).where(storage.is_session_file())
-    feed.run(store, REGISTRATIONS, scans.select(*SESSION_PLACE, "size_bytes", "modified_at"), take_batch)
+    feed.run(store, [REGISTRATIONS], scans.select(*SESSION_PLACE, "size_bytes", "modified_at"), take_batch)
+
+
+def _new_paths(scanned: DataFrame, sensors: DataFrame, known: DataFrame, storage: Storage) -> DataFrame:
+    """Both large tables are first narrowed to the scanned files, so a small batch shuffles neither of them."""
+    files = last_per_key(scanned, SESSION_PLACE, "modified_at", "size_bytes")
+    logged = (
+        lookup(possible_places(sensors, scanned, storage), files, SESSION_PLACE, "inner")
+        .groupBy(*LEDGER_PLACE, "size_bytes", "modified_at")
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+    )
+    known_here = with_match(
+        known.withColumn("file_name", base_name("fname")),
+        scanned.withColumn("dest_dirname", storage.ledger_directory()),
+        ["dest_dirname", "file_name"],
+    )
+    new = without_match(logged, known_here, LEDGER_PLACE)
+    return new.select("dest_dirname", "fname", "log_sensor_file_id", "size_bytes", "modified_at")
 
 
 def backlog_table(store: Warehouse) -> MergingTable:
@@ -60,20 +65,10 @@ def follow_ledger(store: Warehouse, feed: Feed) -> None:
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         arrived = facts.upsert(rows, batch_id)
-        registered, copied = (facts.unmerged().where(f"dest_dirname IS {test}") for test in ("NOT NULL", "NULL"))
-        touched = materialize(with_match(registered, arrived, ["file_name"]).select("dest_dirname").distinct())
-        files = _earliest_per_file(with_match(registered, touched, ["dest_dirname"]))
-        safe = copied.selectExpr("file_name", "true AS is_copied").distinct()
-        counts = (
-            lookup(files, safe, ["file_name"])
-            .groupBy("dest_dirname")
-            .agg(
-                F.count("*").alias("registered"),
-                F.expr("count_if(is_copied IS NULL) AS waiting"),
-                F.expr("min(registered_at) FILTER (WHERE is_copied IS NULL) AS oldest_waiting"),
-            )
-        )
-        backlog.upsert(counts.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        concerned = with_match(facts.unmerged(), arrived, ["file_name"])
+        with materialized(concerned.select("dest_dirname").dropna().distinct()) as directories:
+            counts = _count_waiting(facts.unmerged(), directories)
+            backlog.upsert(counts.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
         facts.compact_if_due()
         backlog.compact_if_due()
 
@@ -85,7 +80,21 @@ def follow_ledger(store: Warehouse, feed: Feed) -> None:
         F.expr("IF(src_dirname IS NULL, dest_dirname, NULL) AS dest_dirname"),
         F.expr("IF(src_dirname IS NULL, time_verified, NULL) AS registered_at"),
     )
-    feed.run(store, "copy_backlog", stream, take_batch)
+    feed.run(store, [backlog.name, facts.name], stream, take_batch)
+
+
+def _count_waiting(facts: DataFrame, directories: DataFrame) -> DataFrame:
+    files = _earliest_per_file(lookup(facts, directories, ["dest_dirname"], "left_semi"))
+    copied = facts.where("dest_dirname IS NULL").select("file_name").distinct().withColumn("is_copied", F.lit(True))
+    return (
+        lookup(files, copied, ["file_name"])
+        .groupBy("dest_dirname")
+        .agg(
+            F.count("*").alias("registered"),
+            F.expr("count_if(is_copied IS NULL) AS waiting"),
+            F.expr("min(registered_at) FILTER (WHERE is_copied IS NULL) AS oldest_waiting"),
+        )
+    )
 
 
 def _earliest_per_file(facts: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ WITH ledger AS (SELECT *, {base_name("fname")} AS name FROM log_file WHERE fname
 SELECT dest_dirname, count(DISTINCT name) AS registered, count(DISTINCT name) FILTER (waits) AS waiting,
     min(time_verified) FILTER (waits) AS oldest_waiting
 FROM (
-    SELECT *, name NOT IN (SELECT name FROM ledger WHERE src_dirname IS NOT NULL AND is_finished AND NOT is_deleted) AS waits
+    SELECT *, name NOT IN (
+        SELECT name FROM ledger WHERE src_dirname IS NOT NULL AND is_finished AND NOT is_deleted) AS waits
     FROM ledger WHERE src_dirname IS NULL AND dest_dirname IS NOT NULL
 )
 GROUP BY dest_dirname

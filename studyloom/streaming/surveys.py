@@ -9,11 +9,14 @@ from studyloom.operators.joins import union_all, with_match
 from studyloom.plans.surveys.responses import RESPONSE_KEY, fault, newest, usable_rows, with_answers
 from studyloom.session import run_together
 from studyloom.sources.catalog import SURVEY_EXPORT
-from studyloom.sources.scratch import materialize
+from studyloom.sources.scratch import materialized
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.feed import Feed
 from studyloom.streaming.merging import MergingTable, append_once, has_batch
 
+COMPLETION = "form_completion"
+QUARANTINE = "responses_quarantine"
+
 REPORT = ["project", "report"]
 COMPLETION_COUNTS = {
     "responses": "true",
@@ -40,11 +43,12 @@ def follow_responses(store: Warehouse, feed: Feed) -> None:
         run_together(
             store.spark,
             lambda: responses.upsert(usable, batch_id),
-            lambda: append_once(store, "responses_quarantine", rows.where("fault IS NOT NULL"), batch_id),
+            lambda: append_once(store, QUARANTINE, rows.where("fault IS NOT NULL"), batch_id),
         )
         responses.compact_if_due()
 
-    feed.run(store, "responses", feed.rows(store.spark, SURVEY_EXPORT).withColumn("fault", fault()), take_batch)
+    stream = feed.rows(store.spark, SURVEY_EXPORT).withColumn("fault", fault())
+    feed.run(store, [responses.name, QUARANTINE], stream, take_batch)
     responses.compact()
 
 
@@ -56,19 +60,19 @@ def follow_completion(store: Warehouse, feed: Feed) -> None:
     states = MergingTable(store, "response_states", newest)
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
-        if has_batch(store, "form_completion", batch_id):
+        if has_batch(store, COMPLETION, batch_id):
             return
         arrived = states.upsert(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
-        if store.exists("form_completion"):
-            figures = _advance(store.read("form_completion"), states, arrived, batch_id)
+        if store.exists(COMPLETION):
+            with materialized(_advance(store.read(COMPLETION), states, arrived, batch_id)) as advanced:
+                store.replace(COMPLETION, _recount_if_stale(advanced, states), properties={"batch": batch_id})
         else:
-            figures = _count(states.read())
-        store.replace("form_completion", figures, properties={"batch": batch_id})
+            store.replace(COMPLETION, _count(states.read()), properties={"batch": batch_id})
         states.compact_if_due()
 
     usable = with_answers(usable_rows(feed.rows(store.spark, SURVEY_EXPORT)))
     stream = usable.select(*RESPONSE_KEY, "row_id", "fetched_at", status().alias("status"))
-    feed.run(store, "form_completion", stream, take_batch)
+    feed.run(store, [COMPLETION, states.name], stream, take_batch)
 
 
 def _count(states: DataFrame) -> DataFrame:
@@ -93,16 +97,18 @@ def _advance(figures: DataFrame, states: MergingTable, arrived: DataFrame, batch
             "IF(sign < 0, fetched_at, NULL) AS time_out",
         )
     )
-    advanced = materialize(
+    return (
         union_all([figures, moves])
         .groupBy(*REPORT)
         .agg(
             *(F.sum(name).alias(name) for name in COMPLETION_COUNTS),
             F.expr("greatest(max(last_fetched_at), max(time_in)) AS last_fetched_at"),
-            F.expr("(max(time_out) = max(last_fetched_at) AND max(time_in) < max(time_out)) IS TRUE AS lost_latest"),
+            F.expr("(max(time_out) = max(last_fetched_at) AND max(time_in) < max(time_out)) IS TRUE AS is_stale"),
         )
     )
-    # A maximum cannot be taken back. In the rare report whose latest fetch gave way to an earlier one, count anew.
-    stale = advanced.where("lost_latest")
-    sound = advanced.where("NOT lost_latest").drop("lost_latest")
+
+
+def _recount_if_stale(advanced: DataFrame, states: MergingTable) -> DataFrame:
+    """A maximum cannot be taken back, so the rare report whose latest fetch gave way to an earlier is recounted."""
+    stale, sound = advanced.where("is_stale"), advanced.where("NOT is_stale").drop("is_stale")
     return sound if stale.isEmpty() else sound.unionByName(_count(newest(with_match(states.unmerged(), stale, REPORT))))

@@ -46,4 +46,4 @@ def follow_tasks(store: Warehouse, feed: Feed) -> None:
         "1L AS tasks",
         "IF(task_id IS NULL, 1L, 0L) AS cancelled_tasks",
     )
-    feed.run(store, "recording_runs", stream, take_batch)
+    feed.run(store, [runs.name], stream, take_batch)

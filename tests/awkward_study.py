@@ -75,15 +75,19 @@ ANSWERS = {
     "contact_first_name": (["Zed"], ["none"]),
     "prom_ataxia_54": (["2.5", "0", "1.0", "3.00", "32767"], ["32768", "2.50"]),
     "prom_ataxia_2": (["2.5", "2", "3.0", "-32768"], ["x.0", ".0"]),
-    "end_time_prom": (["2024-03-10 02:30", "2024-03-10 23:59:59"], ["2024-03-10 24:00", "2024-03-10T10:00", "2024-03-10"]),
+    "end_time_prom": (
+        ["2024-03-10 02:30", "2024-03-10 23:59:59"],
+        ["2024-03-10 24:00", "2024-03-10T10:00", "2024-03-10"],
+    ),
     "chart": (["2147483647"], ["2147483648", "2.5"]),
     "days_worn": (["3.0", "4"], ["3.5"]),
     "comfort": (["100", "7.0"], ["many"]),
 }
-BROKEN_PAYLOADS = [None, "", "null", "[]", "3", '{"error":null}', '{"\\u0065rror":"x"}', "{'a':'b'}", '[{"a":"b"}]', "{}{}"]
+BROKEN_PAYLOADS = [None, "", "null", "[]", "3", "{'a':'b'}", '[{"a":"b"}]', "{}{}"]
+ERROR_PAYLOADS = ['{"error":null}', '{"\\u0065rror":"x"}']
 
 FOLDERS = ["1_2024-03-10", "1_2024-03-1", "11_2024-03-10", "2_2024-02-29", "old", "é3_2024-03-01"]
-ENDINGS = ["_cam.bag", "_cam.avi", "_cam.AVI", "_a  b.hdf5", "_größe.hdf5", "_x.csv", "_eye.asc", "_m.json", "_catalog.h5"]
+ENDINGS = ["_c.bag", "_c.avi", "_c.AVI", "_a  b.hdf5", "_größe.hdf5", "_x.csv", "_eye.asc", "_m.json", "_catalog.h5"]
 ARCHIVES = ["/archive/a", "/archive/b", "/archive/c"]
 
 
@@ -157,7 +161,8 @@ class _Maker(random.Random):
                 answers[f"{report}_complete"] = self.choice(["2"] * 6 + ["0", "2.0", "", None])
             payload = json.dumps(answers, ensure_ascii=self.random() < 0.5)
             if self.random() < 0.12:
-                payload = self.choice([*BROKEN_PAYLOADS, payload[:-1], payload + "x", payload + "]", f" {payload}\n", "{}"])
+                altered = [payload[:-1], payload + "x", payload + "]", f" {payload}\n", "{}"]
+                payload = self.choice([*BROKEN_PAYLOADS, *ERROR_PAYLOADS, *altered])
             record, event = self.any_of(records, 0.03), self.any_of(EVENTS[:3], 0.03)
             yield row_id, self.moment(0), project, report, record, event, payload
 
@@ -288,7 +293,8 @@ class _Maker(random.Random):
         for sensor in [*(f"sens_log_{n}" for n in range(300)), " sens_log_1"]:
             start, end = self.any_of([*fault, self.moment()]), self.any_of(fault)
             paths = self.list_of([self.path(), self.path(), self.path(), "", "1_2024", "1_x_y.bag"], 0.05)
-            yield sensor, self.any_of([f"task_log_{self.randrange(260)}"]), self.choice(["eye_tracker", "cam"]), "s", start, end, 1.0, paths
+            task, device = self.any_of([f"task_log_{self.randrange(260)}"]), self.choice(["eye_tracker", "cam"])
+            yield sensor, task, device, "s", start, end, 1.0, paths
 
     def log_file(self):
         times = [NOW - timedelta(days, microseconds=extra) for days in (1, 45, 60, 400, 500) for extra in (0, 120_000)]
@@ -310,7 +316,8 @@ class _Maker(random.Random):
             yield number, sensor, source, target, fname, self.any_of(times, 0.05), source and ">f", deleted, finished
 
     def disk_files(self):
-        runs = [f"_{clock}_{kind}" for clock in ("02h-30m-00s", "23h-59m-59s", "00h-00m-00s") for kind in ("DSC", "MOT")]
+        clocks = ("02h-30m-00s", "23h-59m-59s", "00h-00m-00s")
+        runs = [f"_{clock}_{kind}" for clock in clocks for kind in ("DSC", "MOT")]
         task_files = ["-MOT_1-notes.txt", *(f"{run}_{role}.csv" for run in runs for role in ("results", "outcomes"))]
         for folder in [*FOLDERS, *(f"new_{n}" for n in range(9))]:
             names = {self.file_name(folder) for _ in range(40 if folder in FOLDERS else 2)}
@@ -326,5 +333,6 @@ class _Maker(random.Random):
         for number in range(260):
             folder = self.choice(FOLDERS)
             whole = f">f{self.choice(['+++', '.st'])} {self.path(folder)} 2025/01/13 20:05:15"
-            text = self.any_of([whole] * 20 + ["", ">f", ">f a b", ">f  a b", whole + " ", " " + whole, "cd+ x/ a b"], 0.03)
+            odd = ["", ">f", ">f a b", ">f  a b", whole + " ", " " + whole, "cd+ x/ a b"]
+            text = self.any_of([whole] * 20 + odd, 0.03)
             yield number, f"/nas/{folder}", f"{self.choice(ARCHIVES)}/{folder}", text

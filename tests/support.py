@@ -23,7 +23,8 @@ class Stopped(Exception):
 def arrow_table(schema, rows):
     """Rows, as tuples or as dicts that may omit nulls, under a Spark schema."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
 
 
 def frame(spark, schema, rows):

@@ -17,7 +17,8 @@ def test_a_recording_is_registered_archived_verified_and_released(spark, tmp_pat
     names = [f"{session}_cam.avi", f"{session}_eye.hdf5", f"{session}_mic.hdf5"]
     for name in names:
         (nas / session / name).write_text(name)
-    sensor = {"log_sensor_file_id": "s", "log_task_id": "t", "sensor_file_path": [f"{session}/{name}" for name in names]}
+    paths = [f"{session}/{name}" for name in names]
+    sensor = {"log_sensor_file_id": "s", "log_task_id": "t", "sensor_file_path": paths}
     data = write_tables(tmp_path / "data", log_sensor_file=[sensor], log_task=[{"log_task_id": "t", "task_id": "walk"}])
     store = Warehouse(spark, tmp_path / "warehouse")
 
@@ -54,7 +55,7 @@ def test_a_recording_is_registered_archived_verified_and_released(spark, tmp_pat
         ("correct-task-subjects", "log_task"),
         ("attach-task-files", "log_task"),
         ("train severity", "severity_model"),
-        ("query storage_growth --target growth", "growth"),
+        ("query visit_dates_clean --by-subject --target visits", "visits"),
     ],
 )
 def test_a_command_writes_its_table(study_store, small_study, words, written):

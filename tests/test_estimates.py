@@ -53,7 +53,8 @@ def test_diagnosis_groups(spark, any_study, study):
     assert_matches_sql(result.drop("predicted_group"), sql.LABELLED_RATINGS, any_study)
     rows = result.collect()
     assert {row.predicted_group for row in rows} <= set(diagnosis.GROUPS)
-    assert sum(row.ratings for row in store.read("diagnosis_group_quality").collect()) == sum(row.held_out for row in rows)
+    quality = store.read("diagnosis_group_quality").collect()
+    assert sum(row.ratings for row in quality) == sum(row.held_out for row in rows)
     if any_study == study:
         assert np.mean([row.predicted_group == row.actual_group for row in rows]) >= 0.7
         assert np.mean([row.predicted_group == row.actual_group for row in rows if row.held_out]) >= 0.65
@@ -78,7 +79,8 @@ def test_severity_estimates(spark, any_study, study):
 
 
 @pytest.mark.parametrize(
-    ("train", "model"), [(diagnosis.train_group_model, diagnosis.MODEL), (severity.train_severity_model, severity.MODEL)]
+    ("train", "model"),
+    [(diagnosis.train_group_model, diagnosis.MODEL), (severity.train_severity_model, severity.MODEL)],
 )
 def test_held_out_subjects_do_not_shape_a_model(spark, study, train, model):
     whole, without = Warehouse.trial(spark, study), Warehouse.trial(spark, study)
@@ -117,7 +119,9 @@ def test_every_profile_is_used_even_if_one_point_dominates(spark, distinct):
     assert len(fitted) == min(distinct, 4)
 
 
-@pytest.mark.parametrize("learn", [queries.learn_diagnosis_group, queries.learn_severity_from_survey, queries.learn_motor_profiles])
+@pytest.mark.parametrize(
+    "learn", [queries.learn_diagnosis_group, queries.learn_severity_from_survey, queries.learn_motor_profiles]
+)
 def test_models_do_not_depend_on_the_order_or_split_of_the_input(spark, study, tmp_path, learn):
     for name in ("rating_scales", "study_forms", "disease_categories", "data_dictionary"):
         table = pq.read_table(f"{study}/{name}.parquet")

@@ -49,7 +49,8 @@ def test_elapsed_time_ignores_daylight_saving(spark):
 
 
 def test_visit_numbers(spark):
-    cases = {"v12_arm_2": [12, 2], "enrollment_arm_1": [None, None], "V1_arm_1": [None, None], "xv03_arm_4v5_arm_6": [3, 4]}
+    cases = {"v12_arm_2": [12, 2], "xv03_arm_4v5_arm_6": [3, 4]}
+    cases |= dict.fromkeys(["enrollment_arm_1", "V1_arm_1"], [None, None])
     check(spark, F.array(*visit_numbers("value")), cases)
 
 
@@ -84,7 +85,8 @@ def test_an_error_is_a_key_not_a_word(spark):
 
 def test_ticked_boxes_are_in_numeric_order(spark):
     payloads = ['{"f___10":"1","f___2":"1","f___3":"0","ff___1":"1"}', '{"f___1":""}', '{"f":"1","f___x":"1"}']
-    rows = frame(spark, "payload string", [(text,) for text in payloads]).withColumn("answers", parse_payload("payload"))
+    rows = frame(spark, "payload string", [(text,) for text in payloads])
+    rows = rows.withColumn("answers", parse_payload("payload"))
     assert dict(rows.select("payload", ticked_boxes("f")).collect()) == dict(zip(payloads, [[2, 10], [], None]))
 
 
@@ -96,13 +98,15 @@ def test_ticked_boxes_are_in_numeric_order(spark):
         ("double precision", ["-1.25", "7"], [".5", "NaN", "1e3"]),
         ("boolean", ["0", "1"], ["true", "1.0"]),
         ("date", ["2024-02-29"], ["2023-02-29", "2024-2-9", "2024-02-29 10:00", "0000-01-01"]),
-        ("timestamp", ["2024-03-10 02:30", "2024-03-10 23:59:59"], ["2024-03-10", "2024-03-10 24:00", "2024-02-30 10:00"]),
+        ("timestamp", ["2024-03-10 02:30"], ["2024-03-10", "2024-03-10 24:00", "2024-02-30 10:00"]),
+        ("timestamp", ["2024-03-10 23:59:59"], ["2024-03-10 23:59:60", "2024-03-10 23:59:59.5"]),
         ("varchar(15)", ["😀" * 15], ["x" * 16]),
         ("text", ["anything\n"], []),
     ],
 )
 def test_values_that_fit(spark, database_type, fitting, misfits):
-    check(spark, fits(F.col("value"), F.lit(database_type)), dict.fromkeys(fitting, True) | dict.fromkeys(misfits, False))
+    cases = dict.fromkeys(fitting, True) | dict.fromkeys(misfits, False)
+    check(spark, fits(F.col("value"), F.lit(database_type)), cases)
 
 
 def test_any_text_survives_as_a_sql_literal(spark):

@@ -82,7 +82,8 @@ def test_deletion_is_careful(books):
     marked = free_primary_storage(books, AS_OF, FILL_LEVEL).where("is_deleted")
     assert marked.count() == rehearsed.where("outcome = 'delete'").count() > 0
     assert books.read("log_file").where("is_deleted").count() == deleted + marked.count()
-    assert set(bag(books.read("files_to_delete"))) == {(r.dest_dirname.rstrip("/"), r.base_name) for r in marked.collect()}
+    places = {(row.dest_dirname.removesuffix("/"), row.base_name) for row in marked.collect()}
+    assert bag(books.read("files_to_delete")) == bag(list(places))
     assert free_primary_storage(books, AS_OF, FILL_LEVEL).where("is_deleted").isEmpty()
 
 
@@ -167,7 +168,7 @@ def test_full_volumes_take_no_new_sessions():
 
 
 def test_inventory_finds_every_file_under_its_exact_name(store, tmp_path):
-    names = ["empty", ".hidden", "_meta", "a b", "größe", "100%25 [x]*:?.gz", "sub/old/deep.bin", "line\nfeed", "film.avi"]
+    names = ["empty", ".hidden", "_meta", "a b", "größe", "100%25 [x]*:?.gz", "sub/old/deep", "a\nb", "film.avi"]
     files = {("1_2024-01-01", name): name.encode() * place for place, name in enumerate(names)}
     files["old2", "large"] = bytes(range(256)) * 10_000
     root = tmp_path / "n a s"

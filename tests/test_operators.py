@@ -32,7 +32,8 @@ def test_null_keys_match_nothing(spark):
 def test_salted_join_gives_every_combination_once(spark, rows_per_cell):
     draw = random.Random(1)
     sides = [[(draw.choice(["hot"] * 4 + ["a", "b", name, None]), n % 17) for n in range(25)] for name in "xyz"]
-    joined = salted_join([frame(spark, f"key string, {name} int", rows) for name, rows in zip("xyz", sides)], "key", rows_per_cell)
+    frames = [frame(spark, f"key string, {name} int", rows) for name, rows in zip("xyz", sides)]
+    joined = salted_join(frames, "key", rows_per_cell)
     assert bag(joined) == bag([(*x, y[1], z[1]) for x, y, z in product(*sides) if x[0] and x[0] == y[0] == z[0]])
 
 
@@ -60,23 +61,24 @@ def test_nearest_rows(spark):
         "by_day": Timeline(rows.selectExpr("key", "CAST(taken AS date) AS taken", "event"), "taken", "event"),
     }
     wanted = frame(spark, "key string, day date", [*days, *days, ("a", None), (None, days[0][1])])
-    found = nearest_rows(wanted, "key", "day", timelines).selectExpr("key", "day", "by_time.event AS a", "by_day.event AS b")
-    assert bag(found) == bag(
+    found = nearest_rows(wanted, "key", "day", timelines)
+    assert bag(found.selectExpr("key", "day", "by_time.event AS a", "by_day.event AS b")) == bag(
         [(*day, nearest(*day, lambda time: time), nearest(*day, lambda time: time.replace(hour=0))) for day in days]
     )
 
 
 def test_number_rows_counts_across_partitions(spark):
     names = [f"{random.Random(n).random()}" for n in range(500)]
+    rows = frame(spark, "name string", [(name,) for name in names])
     with settings(spark, MANY_PARTITIONS):
-        numbered = number_rows(frame(spark, "name string", [(name,) for name in names]), ["name"], "number", first=2**40)
+        numbered = number_rows(rows, ["name"], "number", first=2**40)
     assert bag(numbered) == bag([(name, number) for number, name in enumerate(sorted(names), start=2**40)])
 
 
 @pytest.mark.parametrize("strides", [[1], [1, 2**17], [1, 2**20, 2**54]])
 def test_with_previous_for_dense_and_sparse_ids(spark, strides):
     draw = random.Random(3)
-    ids = sorted({sum(stride * draw.randrange(-9, 200) for stride in strides[: draw.randint(1, 3)]) for _ in range(400)})
+    ids = sorted({sum(step * draw.randrange(-9, 200) for step in strides[: draw.randint(1, 3)]) for _ in range(400)})
     rows = [(draw.choice("aaab"), number) for number in ids]
     table = frame(spark, "key string, id bigint", rows)
     found = with_previous(table, ["key"], "id", ["id"], id_span(table, "id")).selectExpr("previous.id AS earlier", "id")
@@ -95,7 +97,8 @@ def test_follow_chains_with_long_chains_and_circles(spark):
             node = links[node]
         return None, None
 
-    assert bag(follow_chains(frame(spark, "node int, target int", links.items()))) == bag([(n, *walk(n)) for n in links])
+    found = follow_chains(frame(spark, "node int, target int", links.items()))
+    assert bag(found) == bag([(node, *walk(node)) for node in links])
 
 
 def test_connected_groups_with_a_long_path_and_a_hub(spark):
@@ -116,7 +119,8 @@ def test_fill_emptiest_always_picks_an_emptiest_bin(spark, monkeypatch, loads):
     draw = random.Random(6)
     items = [(f"item{n}", draw.choice([0, 10, 10, draw.randrange(100), draw.randrange(300)])) for n in range(200)]
     loads = dict(zip("abcd", loads))
-    assigned = balance.fill_emptiest(frame(spark, "name string, size bigint", items), "name", "size", loads, "bin").collect()
+    rows = frame(spark, "name string, size bigint", items)
+    assigned = balance.fill_emptiest(rows, "name", "size", loads, "bin").collect()
     assert sorted((row.name, row.size) for row in assigned) == sorted(items)
     for row in sorted(assigned, key=lambda row: (row.size, row.name)):
         assert loads[row.bin] == min(loads.values())
@@ -126,7 +130,8 @@ def test_fill_emptiest_always_picks_an_emptiest_bin(spark, monkeypatch, loads):
 def test_runs_can_be_merged_in_instalments(spark):
     draw = random.Random(7)
     origin = datetime(1969, 12, 31, 23)
-    times = sorted(origin + timedelta(seconds=20 * draw.randrange(500), microseconds=draw.randrange(2)) for _ in range(200))
+    offsets = (timedelta(seconds=20 * draw.randrange(500), microseconds=draw.randrange(2)) for _ in range(200))
+    times = sorted(origin + offset for offset in offsets)
     runs = []
     for time in times:
         if not runs or time - runs[-1][-1] > timedelta(seconds=60):
@@ -144,10 +149,14 @@ def test_runs_can_be_merged_in_instalments(spark):
 def test_nulls_break_a_primary_key_but_not_a_unique_one(spark):
     rows = frame(spark, "a int, b int", [(1, 1), (1, 1), (1, 2), (1, None), (1, None), (None, 3)])
     assert bag(broken_keys(rows, ["a", "b"], primary=False)) == bag([(1, 1, "duplicate", 2)])
-    assert bag(broken_keys(rows, ["a", "b"])) == bag([(1, 1, "duplicate", 2), (1, None, "null", 2), (None, 3, "null", 1)])
+    assert bag(broken_keys(rows, ["a", "b"])) == bag(
+        [(1, 1, "duplicate", 2), (1, None, "null", 2), (None, 3, "null", 1)]
+    )
 
 
 def test_changed_rows_compares_in_the_old_types(spark):
     old = frame(spark, "id int, b int, a string", [(1, 1, None), (2, 2, "x"), (3, 3, "x")])
     new = frame(spark, "id int, b string, a string", [(1, "01", None), (2, "5", None), (4, "4", "x")])
-    assert bag(changed_rows(old, new, ["id"], ["b", "a"])) == bag([(2, "changed", ["a", "b"]), (3, "removed", []), (4, "added", [])])
+    assert bag(changed_rows(old, new, ["id"], ["b", "a"])) == bag(
+        [(2, "changed", ["a", "b"]), (3, "removed", []), (4, "added", [])]
+    )

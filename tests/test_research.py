@@ -7,14 +7,20 @@ import pytest
 from studyloom.plans.research import sql
 from studyloom.plans.research.cohorts import Cohort, parse_cohorts
 from studyloom.plans.research.wide import build_wide_table, questionnaire
-from studyloom.plans.views.publish import publish_views
+from studyloom.plans.views.demographics import clean_demographics
+from studyloom.plans.views.forms import form_rows, side_by_side
+from studyloom.plans.views.publish import in_reading_order, publish_views, view_labels
 from studyloom.plans.views.queries import visit_context
-from studyloom.sources.catalog import DISEASE_CATEGORIES
-from tests.support import assert_matches_sql, frame, records, stopped_before_commit, write_tables
+from studyloom.sources.catalog import DISEASE_CATEGORIES, read_table, read_tables
+from tests.support import assert_matches_sql, bag, frame, records, stopped_before_commit, write_tables
 
 
 def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
     day = date(2021, 2, 28)
+    two_days_after = {"end_time": datetime(2021, 3, 2), "handedness": 2}
+    two_days_before = {"end_time": datetime(2021, 2, 26, 23), "handedness": 1}
+    diagnosis = {"date_enrolled": date(2020, 12, 29), "primary_diagnosis": [23, 0], "other_ataxia": "Own"}
+    rating = {"end_time": datetime(2020, 12, 30), "bars_finger_nose_left": 15, "bars_finger_nose_right": 99}
 
     def event(name, **forms):
         return {"subject_id": "7", "redcap_event_name": name} | forms
@@ -29,11 +35,11 @@ def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
         log_session=[(5, "7", day), (4, "7", day), (6, "7", date(2021, 3, 1)), (7, "unknown", day)],
         study_forms=[
             event("a", consent={}, baseline={"adult_remote_id": "12.0"}, clinical={"date_enrolled": None}),
-            event("b", consent={}, visit={"visit_date": day}, demographic={"end_time": datetime(2021, 3, 2), "handedness": 2}),
-            event("c", visit={"visit_date": day}, demographic={"end_time": datetime(2021, 2, 26, 23), "handedness": 1}),
-            event("d", clinical={"date_enrolled": date(2020, 12, 29), "primary_diagnosis": [23, 0], "other_ataxia": "Own"}),
+            event("b", consent={}, visit={"visit_date": day}, demographic=two_days_after),
+            event("c", visit={"visit_date": day}, demographic=two_days_before),
+            event("d", clinical=diagnosis),
         ],
-        rating_scales=[event("b", end_time=datetime(2020, 12, 30), bars_finger_nose_left=15, bars_finger_nose_right=99)],
+        rating_scales=[event("b", **rating)],
     )
     (row,) = records(visit_context(spark, source))
     assert {name: value for name, value in row.items() if value is not None} == {
@@ -63,6 +69,23 @@ def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
     }
 
 
+def test_forms_can_be_split_and_put_side_by_side_again(spark, awkward_study):
+    forms = read_table(spark, awkward_study, "study_forms")
+    names = forms.columns[2:]
+    assert bag(side_by_side({name: form_rows(forms, name) for name in names})) == bag(forms.dropna("all", subset=names))
+
+    partial = side_by_side({"visit": form_rows(forms, "visit").drop("complete")})
+    assert partial.dtypes == forms.dtypes and partial.where("visit.complete IS NOT NULL OR prom IS NOT NULL").isEmpty()
+
+
+def test_demographics_without_anonymous_rows_in_reading_order(spark, awkward_study):
+    forms, subjects, dictionary = read_tables(spark, awkward_study, "study_forms", "subjects", "data_dictionary")
+    whole, named = (clean_demographics(forms, subjects, view_labels(dictionary), keep) for keep in (True, False))
+    assert bag(named) == bag(whole.dropna(subset="subject_id")) != bag(whole)
+    numbers = [int(row.subject_id) for row in in_reading_order(named).collect() if row.subject_id.isdigit()]
+    assert numbers == sorted(numbers)
+
+
 def test_views_can_be_published_again_from_any_state(spark, study_store):
     names = publish_views(study_store)
     assert spark.sql("SELECT * FROM scale_sara JOIN longitudinal_summary USING (subject_id)").count() > 0
@@ -97,7 +120,11 @@ def test_wide_table_with_chosen_assessments_replaces_the_old_one_whole(study_sto
     ],
 )
 def test_cohort_rules(spark, wishes, diseases):
-    categories = [("a", "A", ["x", "y"], None), ("b", None, ["x", None, "x"], ["gait"]), ("c", "C", None, [None, "gait"])]
+    categories = [
+        ("a", "A", ["x", "y"], None),
+        ("b", None, ["x", None, "x"], ["gait"]),
+        ("c", "C", None, [None, "gait"]),
+    ]
     chosen = frame(spark, DISEASE_CATEGORIES.schema, categories).where(Cohort("trial", **wishes).includes_disease())
     assert sorted(row.disease for row in chosen.collect()) == list(diseases)
 

@@ -45,7 +45,8 @@ def test_conflicts(spark):
     batch = random_batch(1, 120, 60, 20)
     stored, seen, expected = set().union(*map(keys_of, STORED)), set(), []
     for row in batch:
-        expected += [(row[-1], key[0], "stored" if key in stored else "batch") for key in keys_of(row) & (stored | seen)]
+        for key in keys_of(row) & (stored | seen):
+            expected.append((row[-1], key[0], "stored" if key in stored else "batch"))
         seen |= keys_of(row)
     assert bag(conflicts(frame(spark, TABLE, STORED), frame(spark, BATCH, batch), KEYS, "seq")) == bag(expected)
 

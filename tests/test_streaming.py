@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from studyloom.errors import TableError
 from studyloom.plans.surveys.sql import USABLE_ROWS
 from studyloom.sources.catalog import LOG_TASK, SURVEY_EXPORT
 from studyloom.sources.warehouse import Warehouse
@@ -104,11 +105,26 @@ def test_a_late_task_joins_two_runs(store, drop):
     assert bag(run_table(store).read()) == bag([("1", datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10), 3, 0)])
 
 
+def test_a_new_stream_never_continues_the_tables_of_another(spark, store, drop):
+    feed = Feed(drop.folder, poll_seconds=None)
+    drop(task_at(9, 0))
+    follow_tasks(store, feed)
+    drop(task_at(9, 10))
+    trial = Warehouse.trial(spark, store)
+    follow_tasks(trial, feed)
+    assert (run_table(store).read().first().tasks, run_table(trial).read().first().tasks) == (1, 2)
+
+    without_position = Warehouse.trial(spark)
+    without_position.create("recording_runs", run_table(store).read())
+    with pytest.raises(TableError, match="no stream position"):
+        follow_tasks(without_position, feed)
+
+
 def test_polling_starts_at_once_and_ends_at_the_time_limit(spark, store, drop):
     drop(task_at(9, 0))
     feed, sizes = Feed(drop.folder, time_limit=5), []
     started = time.monotonic()
-    feed.run(store, "counting", feed.rows(spark, LOG_TASK), lambda rows, batch_id: sizes.append(rows.count()))
+    feed.run(store, ["counting"], feed.rows(spark, LOG_TASK), lambda rows, batch_id: sizes.append(rows.count()))
     assert feed.poll_seconds == 60 and sizes == [1]
     assert 5 <= time.monotonic() - started < 30 and not spark.streams.active
 
@@ -116,7 +132,7 @@ def test_polling_starts_at_once_and_ends_at_the_time_limit(spark, store, drop):
 def test_polling_picks_up_files_that_come_later(spark, store, drop):
     feed, sizes = Feed(drop.folder, poll_seconds=0.2, time_limit=6), []
     threading.Timer(1, drop, [task_at(9, 0)]).start()
-    feed.run(store, "counting", feed.rows(spark, LOG_TASK), lambda rows, batch_id: sizes.append(rows.count()))
+    feed.run(store, ["counting"], feed.rows(spark, LOG_TASK), lambda rows, batch_id: sizes.append(rows.count()))
     assert sizes == [1]
 
 
@@ -126,6 +142,6 @@ def test_a_replay_comes_in_several_batches_that_can_split_hot_keys(spark, study_
     def look_at(rows, batch_id):
         batches.append((rows.count(), rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
-    feed.run(study_store, "counting", feed.rows(spark, LOG_TASK), look_at)
+    feed.run(study_store, ["counting"], feed.rows(spark, LOG_TASK), look_at)
     assert [adaptive for _, adaptive in batches] == ["true"] * 3
     assert sum(size for size, _ in batches) == study_store.read("log_task").count()

@@ -7,7 +7,8 @@ import pytest
 
 from studyloom.errors import SchemaError
 from studyloom.plans.dictionary.queries import form_schemas
-from studyloom.plans.dictionary.refresh import refresh_dictionary
+from studyloom.plans.dictionary.refresh import field_problems, refresh_dictionary
+from studyloom.plans.dictionary.sql import DICTIONARY_PROBLEMS
 from studyloom.plans.subjects.load import compare_with_export, load_subjects
 from studyloom.plans.subjects.queries import insert_skip_conflicts
 from studyloom.plans.subjects.sql import SUBJECT_ENTRIES
@@ -16,10 +17,10 @@ from studyloom.plans.surveys.profiles import publish_report_schemas
 from studyloom.plans.surveys.projects import MAIN, WEARABLES
 from studyloom.plans.surveys.refresh import refresh_project
 from studyloom.plans.tables.csv_load import load_csv
-from studyloom.sources.catalog import IDENTITY
+from studyloom.sources.catalog import IDENTITY, read_table
 from studyloom.sources.csv_files import read_csv_text
 from studyloom.sources.warehouse import Warehouse
-from tests.support import bag, records, run_duckdb, stopped_before_commit, write_tables
+from tests.support import assert_matches_sql, bag, records, run_duckdb, stopped_before_commit, write_tables
 
 EARLIER, LATER = datetime(2023, 1, 1), datetime(2024, 1, 1)
 
@@ -79,6 +80,10 @@ def test_dictionary_refresh_keeps_retired_fields_and_reports_faults(spark, surve
     assert bag(refresh_dictionary(surveys)) == bag(stored)
 
 
+def test_the_report_of_faults_matches_its_sql(spark, any_study):
+    assert_matches_sql(field_problems(read_table(spark, any_study, "data_dictionary")), DICTIONARY_PROBLEMS, any_study)
+
+
 def test_unknown_field_types_are_warned_of(spark, surveys, caplog):
     assert form_schemas(spark, surveys).where("column_name = 'site'").isEmpty()
     assert "field site of project main has the unknown type 'sql'" in caplog.text
@@ -119,8 +124,8 @@ def test_a_report_over_all_forms_leaves_the_dictionary_alone(surveys):
 
 
 def test_an_imported_report_becomes_the_newest_responses(surveys, tmp_path):
-    lines = ["record_id,redcap_event_name,fear,hurt,falls_complete", "a,v1_arm_1,1,,2", "007,v1_arm_1,1,0,2", "007,v1_arm_1,3,1,2"]
-    (tmp_path / "falls.csv").write_text("\n".join(lines))
+    header = "record_id,redcap_event_name,fear,hurt,falls_complete"
+    (tmp_path / "falls.csv").write_text(f"{header}\na,v1_arm_1,1,,2\n007,v1_arm_1,1,0,2\n007,v1_arm_1,3,1,2")
     imported = import_report(surveys, "main", "falls", str(tmp_path / "falls.csv"), LATER)
     assert bag(imported.select("row_id", "record_id")) == bag([(9, "a"), (10, "007"), (11, "007")])
     table = refresh_project(surveys, MAIN, ["falls"]).tables["rc_falls"]
@@ -144,12 +149,14 @@ def test_inferred_schemas_can_be_loaded_under(spark, surveys, tmp_path):
 
 def entry(row_id, record, name, project="main", **answers):
     person = {"first_name_birth": name, "last_name_birth": "Ode", "date_of_birth": "2000-02-29"}
-    return fetched(row_id, "subject", record, project, **person | {"subject_complete": "2", "end_time_subject": "x"} | answers)
+    completed = {"subject_complete": "2", "end_time_subject": "2024-01-01 10:00"}
+    return fetched(row_id, "subject", record, project, **person | completed | answers)
 
 
 @pytest.fixture
 def subjects(spark, tmp_path):
-    stored = [(record, "v1_arm_1", name, None, "Ode", date(2000, 2, 29)) for record, name in (("1", "Ana"), ("2", "Bo"))]
+    names = {"1": "Ana", "2": "Bo"}
+    stored = [(record, "v1_arm_1", name, None, "Ode", date(2000, 2, 29)) for record, name in names.items()]
     export = [
         entry(1, "1", "Ana"),
         entry(2, "11", "Ana", old_record_id="1"),
@@ -158,7 +165,8 @@ def subjects(spark, tmp_path):
         entry(5, "5", "nan"),
         entry(6, "6", "Di", date_of_birth="2001-02-29"),
     ]
-    return Warehouse(spark, tmp_path / "warehouse", write_tables(tmp_path / "data", subjects=stored, survey_export=export))
+    source = write_tables(tmp_path / "data", subjects=stored, survey_export=export)
+    return Warehouse(spark, tmp_path / "warehouse", source)
 
 
 def test_subject_load_renames_before_it_upserts(subjects):
@@ -167,8 +175,8 @@ def test_subject_load_renames_before_it_upserts(subjects):
     assert bag(subjects.read("subjects").select("subject_id")) == bag([("1",), ("2",)])
 
     for _ in range(2):
-        tables = load_subjects(subjects)
-        assert bag(tables["subjects"].select("subject_id", "old_subject_id")) == bag([("11", "1"), ("2", None), ("3", None)])
+        loaded = load_subjects(subjects)["subjects"]
+        assert bag(loaded.select("subject_id", "old_subject_id")) == bag([("11", "1"), ("2", None), ("3", None)])
     assert bag(subjects.read("satellite_subjects").select("subject_id")) == bag([("3",)])
     assert bag(subjects.read("subjects_shared_identities").select("subject_id")) == bag([("2",), ("3",)])
     assert bag(subjects.read("subject_quarantine").select("row_id", "reason")) == bag(
@@ -187,7 +195,8 @@ def test_insert_skip_conflicts_against_inserting_one_by_one(spark, any_study):
 
     table = records(run_duckdb("FROM subjects", any_study))
     taken = set().union(*map(keys, table))
-    for row in records(run_duckdb(f"SELECT * EXCLUDE (row_id, completed) FROM ({SUBJECT_ENTRIES}) ORDER BY row_id", any_study)):
+    batch = f"SELECT * EXCLUDE (row_id, completed) FROM ({SUBJECT_ENTRIES}) ORDER BY row_id"
+    for row in records(run_duckdb(batch, any_study)):
         if not taken & keys(row):
             taken |= keys(row)
             table.append(row)

@@ -74,7 +74,8 @@ def test_upsert_under_a_condition(spark, people):
 
 
 def test_update_and_delete(spark, people):
-    people.update(frame(spark, "was string, id string, Age int", [("SUBJ1", "SUBJ2", None), ("SUBJ7", "SUBJ8", 1)]), "was")
+    changes = frame(spark, "was string, id string, Age int", [("SUBJ1", "SUBJ2", None), ("SUBJ7", "SUBJ8", 1)])
+    people.update(changes, match="was")
     assert bag(people.scan()) == bag([("SUBJ2", "Ana", "Ode", None), BO])
     with pytest.raises(ConstraintError):
         people.update(frame(spark, "id string, Age int", [("SUBJ2", 1), ("SUBJ2", 2)]))
@@ -91,8 +92,8 @@ def test_omitted_ids_continue_the_series_and_given_ones_must_fit_it(spark, peopl
 
 
 def test_child_table_with_serial_key_link_text_dates_and_json(spark, store, people):
-    spec = TableSpec("consent", "number bigint, id string, signed date, extras string", ("number",), parents={"id": "people"})
-    consent = StoredTable.create(store, spec)
+    columns = "number bigint, id string, signed date, extras string"
+    consent = StoredTable.create(store, TableSpec("consent", columns, ("number",), parents={"id": "people"}))
     schema = "id string, signed string, extras map<string,int>, seq int"
     consent.insert(frame(spark, schema, [("SUBJ1", "2020-01-02", {"pages": 3}, 1), (None, None, None, 2)]), "seq")
     with pytest.raises(ConstraintError, match="link"):
@@ -124,7 +125,8 @@ def test_a_copy_is_independent_and_never_overwrites(store, people):
 
 
 def test_sql_with_named_columns(store, people):
-    assert run_sql(store, "SELECT count(*), max(Age) FROM People", ["n", "oldest"]).first().asDict() == {"n": 2, "oldest": 25}
+    result = run_sql(store, "SELECT count(*), max(Age) FROM People", ["n", "oldest"])
+    assert result.first().asDict() == {"n": 2, "oldest": 25}
     with pytest.raises(SchemaError):
         run_sql(store, "SELECT * FROM people", ["only_one"])
 
@@ -136,7 +138,8 @@ def test_long_values_are_reported_not_cut(spark, store):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = ["a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", " ", " a ", "\t", "#a", "null", "é😀", "\x00a"]
+    texts = ["a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
+    texts += [" ", " a ", "\t", "#a", "null", "é😀", "\x00a"]
     rows = [(first, second) for first in texts for second in texts] + [("x" * 100_000, "end")]
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"))
     assert bag(read_csv_text(spark, str(tmp_path / "out"))) == bag(rows)
@@ -159,7 +162,9 @@ def load(store, tmp_path):
 def test_csv_columns_go_by_header_and_bad_rows_are_reported(store, load):
     load("create", "id,count,day\r\na,3.0,2024-02-29\r\nb,,\r\n")
     load("append", "day,id\n2024-01-01,c\n2023-02-29,d\n2024-01-01,\n")
-    assert bag(store.read("falls")) == bag([("a", 3, date(2024, 2, 29)), ("b", None, None), ("c", None, date(2024, 1, 1))])
+    assert bag(store.read("falls")) == bag(
+        [("a", 3, date(2024, 2, 29)), ("b", None, None), ("c", None, date(2024, 1, 1))]
+    )
     assert bag(store.read("falls_rejected").select("bad_columns")) == bag([(["day"],), (["id"],)])
     load("delete", "")
     assert not store.exists("falls")

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from studyloom.errors import SchemaError, StudyError, TableError, TooManyRowsError
 from studyloom.session import collect_metadata, run_together
 from studyloom.sources.catalog import TABLES, read_table, table_path
-from studyloom.sources.scratch import materialize, shared_folder
+from studyloom.sources.scratch import materialize, materialized, shared_folder
 from studyloom.sources.warehouse import Warehouse
 from tests.support import bag, stopped_before_commit
 
@@ -79,6 +80,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_result_for_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
