@@ -1,5 +1,7 @@
 """Every standard query whose result SQL can state gives exactly that result."""
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -21,9 +23,28 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(set(standard_queries()) - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, any_study, empty_study, name):
+def compare_with_sql(spark, name, folder):
     query = standard_queries()[name]
     sql = getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper())
-    rows = assert_matches_sql(query(spark, any_study), sql, any_study)
-    assert rows or any_study == empty_study, "two empty results prove nothing"
+    return assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected cases, started at once with one thread per subject area: a small query leaves most cores idle."""
+    lanes, started = defaultdict(lambda: ThreadPoolExecutor(1)), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            lane = lanes[standard_queries()[name].__module__]
+            started[name, tables] = lane.submit(compare_with_sql, spark, name, request.getfixturevalue(tables))
+    yield started
+    for lane in lanes.values():
+        lane.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(set(standard_queries()) - WITHOUT_SQL))
+@pytest.mark.parametrize("tables", ["study", "awkward_study", "empty_study"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    rows = comparisons[name, tables].result()
+    assert rows or tables == "empty_study", "two empty results prove nothing"
