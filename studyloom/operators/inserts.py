@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.text import quoted, sql_text
-from studyloom.operators.joins import lookup, union_all, with_match, without_match
+from studyloom.operators.joins import lookup, union_all, with_match
 from studyloom.operators.ordering import number_rows
 from studyloom.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def rows_without_conflict(
         *map(quoted, key_columns), F.expr(f"IF({any_null}, {quoted(order)}, NULL) AS _apart")
     ).agg(F.min(quoted(order)).alias("_place"))
     for key in keys.values():
-        first_of_repeats = without_match(first_of_repeats, table, key)
+        first_of_repeats = lookup(first_of_repeats, table, key, "left_anti")
 
     places = "CAST(_place AS bigint) AS place"
     waiting = materialize(first_of_repeats.selectExpr(places, f"{_claim_list(keys)} AS claims"))
@@ -83,6 +83,7 @@ def _claims(rows: DataFrame, keys: Keys, order: str | None) -> DataFrame:
 
 
 def _first_in_line(waiting: DataFrame) -> DataFrame:
+    """The places of the rows that no earlier waiting row competes with."""
     claims = waiting.selectExpr("place", "size(claims) AS needed", "explode(claims) AS claim")
     heads = claims.groupBy("claim").agg(F.min("place").alias("place"), F.min_by("needed", "place").alias("needed"))
     leading = heads.groupBy("place", "needed").count().where("count = needed")
@@ -90,6 +91,8 @@ def _first_in_line(waiting: DataFrame) -> DataFrame:
 
 
 def _settle_earliest(waiting: DataFrame, block_rows: int) -> DataFrame:
+    """The places of the rows that go in among the first `block_rows`."""
+
     def settle(batches: Iterator) -> Iterator:
         taken = set()
         for rows in batches:

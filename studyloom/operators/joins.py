@@ -18,7 +18,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key, in a form that Spark can split at a hot key.
+    """Join many rows to a table with one or a few rows per key, in a form that Spark can split at a hot key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle.
     A side that was just grouped or joined on the same key is not shuffled again, so the hot key would stay

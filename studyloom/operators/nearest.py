@@ -20,7 +20,7 @@ class Timeline:
 
 
 def nearest_rows(
-    days: DataFrame, key: str, day: str, timelines: Mapping[str, Timeline], keep: Sequence[str] = ()
+    days: DataFrame, key: Sequence[str], day: str, timelines: Mapping[str, Timeline], keep: Sequence[str] = ()
 ) -> DataFrame:
     """For each distinct key and day, the record of each timeline nearest to the day's opening midnight.
 
@@ -31,23 +31,23 @@ def nearest_rows(
     All timelines are first reduced to the earliest and the latest record of each calendar day. However many
     records a key has, the window that then looks back and ahead sees at most one row per day.
     """
-    wanted = days.where(all_present([key, day])).selectExpr(key, day, *keep, "true AS _wanted")
+    wanted = days.where(all_present([*key, day])).selectExpr(*key, day, *keep, "true AS _wanted")
     matches = [_Match(name, timeline, key, day) for name, timeline in timelines.items()]
     passed_on = [F.max(name).alias(name) for name in (*keep, "_wanted")]
     return (
         union_all([wanted, *(match.records() for match in matches)])
-        .groupBy(key, day)
+        .groupBy(*key, day)
         .agg(*passed_on, *(F.expr(end) for match in matches for end in match.ends_of_day()))
-        .selectExpr(key, day, *keep, "_wanted", *(side for match in matches for side in match.neighbours()))
+        .selectExpr(*key, day, *keep, "_wanted", *(side for match in matches for side in match.neighbours()))
         .where("_wanted")
-        .selectExpr(key, day, *keep, *(match.nearer_neighbour() for match in matches))
+        .selectExpr(*key, day, *keep, *(match.nearer_neighbour() for match in matches))
     )
 
 
 class _Match:
     """The steps of matching one timeline, whose records travel in struct columns named after it."""
 
-    def __init__(self, name: str, timeline: Timeline, key: str, day: str):
+    def __init__(self, name: str, timeline: Timeline, key: Sequence[str], day: str):
         self._name, self._timeline, self._key, self._day = name, timeline, key, day
         has_time_of_day = dict(timeline.rows.dtypes)[timeline.time] != "date"
         self._earliest = f"{name}_earliest"
@@ -56,9 +56,9 @@ class _Match:
     def records(self) -> DataFrame:
         """The dated records, each under its key and calendar day."""
         rows, time = self._timeline.rows, self._timeline.time
-        others = name_list(column for column in rows.columns if column != self._key)
-        return rows.where(all_present([self._key, time])).selectExpr(
-            self._key, f"CAST({time} AS date) AS {self._day}", f"struct({others}) AS {self._name}"
+        others = name_list(column for column in rows.columns if column not in self._key)
+        return rows.where(all_present([*self._key, time])).selectExpr(
+            *self._key, f"CAST({time} AS date) AS {self._day}", f"struct({others}) AS {self._name}"
         )
 
     def ends_of_day(self) -> list[str]:
@@ -71,7 +71,7 @@ class _Match:
 
     def neighbours(self) -> list[str]:
         """Window expressions for the last record before a day's midnight and the first at or after it."""
-        calendar = f"IGNORE NULLS OVER (PARTITION BY {self._key} ORDER BY {self._day})"
+        calendar = f"IGNORE NULLS OVER (PARTITION BY {name_list(self._key)} ORDER BY {self._day})"
         return [
             f"lag({self._latest}) {calendar} AS {self._name}_before",
             f"coalesce({self._earliest}, lead({self._earliest}) {calendar}) AS {self._name}_after",

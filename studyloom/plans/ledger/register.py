@@ -26,23 +26,27 @@ from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Properties, Warehouse
 
 LEDGER_PLACE = ["fname", "dest_dirname"]
-SESSION_PLACE = ["folder", "file_name"]
 
 
-def possible_places(sensors: DataFrame, files: DataFrame, storage: Storage) -> DataFrame:
-    """Each logged path (`fname`) with every `folder` that it might start with, and its place there.
+def logged_paths(sensors: DataFrame) -> DataFrame:
+    """One row per sensor row and path (`fname`), with the `file_name` under which it should lie on disk."""
+    paths = sensors.selectExpr("log_sensor_file_id", "explode(sensor_file_path) AS fname")
+    return paths.withColumn("file_name", base_name("fname"))
 
-    "Starts with a folder's name" is no equi-join. But folder names come in very few lengths, so each path is
-    cut to those lengths, and the pieces can be joined to the folders of `files` by equality.
+
+def with_possible_folders(paths: DataFrame, folders: DataFrame, storage: Storage) -> DataFrame:
+    """Each of the `logged_paths` with every `folder` that it might start with, and that one's `dest_dirname`.
+
+    "Starts with a folder's name" is no equi-join. But the names in `folders` come in very few lengths, so each
+    path is cut to those lengths, and the pieces can be joined to the folders by equality. A path shorter than
+    some of the lengths comes out more than once.
     """
-    found = collect_metadata(files.select(F.length("folder")).distinct(), "lengths of folder names")
-    lengths = f"CAST(array({', '.join(str(row[0]) for row in sorted(found))}) AS array<int>)"
+    found = collect_metadata(folders.select(F.length("folder")).distinct(), "lengths of folder names")
+    lengths = F.lit(sorted(row[0] for row in found)).cast("array<int>")
     return (
-        sensors.selectExpr("log_sensor_file_id", "explode(sensor_file_path) AS fname")
-        .selectExpr("*", f"explode({lengths}) AS folder_length")
-        .where("folder_length <= length(fname)")
-        .selectExpr("log_sensor_file_id", "fname", "left(fname, folder_length) AS folder")
-        .withColumns({"file_name": base_name("fname"), "dest_dirname": storage.ledger_directory()})
+        paths.withColumn("folder_length", F.explode(lengths))
+        .selectExpr(*paths.columns, "left(fname, folder_length) AS folder")
+        .withColumn("dest_dirname", storage.ledger_directory())
     )
 
 
@@ -54,7 +58,7 @@ def unregistered_paths(sensors: DataFrame, ledger: DataFrame, disk: DataFrame, s
     files = disk.where(storage.is_session_file())
     folders = materialize(files.select("folder").distinct())
     logged = (
-        lookup(possible_places(sensors, folders, storage), folders, ["folder"], "left_semi")
+        lookup(with_possible_folders(logged_paths(sensors), folders, storage), folders, ["folder"], "left_semi")
         .groupBy(*LEDGER_PLACE)
         .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
     )

@@ -36,7 +36,7 @@ def parse_listing(listing: DataFrame) -> DataFrame:
 
 def resolve_listing(listing: DataFrame, sensors: DataFrame, tasks: DataFrame) -> DataFrame:
     """Tie each listed file to the least sensor row that logged it in a completed task, and tell the `outcome`."""
-    recorded = with_match(sensors, tasks.where("task_id IS NOT NULL"), ["log_task_id"])
+    recorded = lookup(sensors, tasks.where("task_id IS NOT NULL"), ["log_task_id"], "left_semi")
     lines = parse_listing(listing)
     owners = (
         with_match(recorded.selectExpr("log_sensor_file_id", "explode(sensor_file_path) AS fname"), lines, ["fname"])

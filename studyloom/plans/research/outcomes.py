@@ -51,7 +51,7 @@ def member_recordings(
         "log_task_id", *SUBJECT, "task_id", f"CAST({TASK_START} AS date) AS task_date"
     )
     rated = ratings.where("sara_total IS NOT NULL").select(*FORM_KEY, "visit_date", "sara_total")
-    nearest = nearest_rows(completed, "subject_id", "task_date", {"rating": Timeline(rated, "visit_date", EVENT)})
+    nearest = nearest_rows(completed, SUBJECT, "task_date", {"rating": Timeline(rated, "visit_date", EVENT)})
     recent_total = F.when(is_recent(F.datediff("task_date", "rating.visit_date")), F.col("rating.sara_total"))
     days = with_match(nearest.select(*SUBJECT, "task_date", recent_total.alias("sara_total")), members, SUBJECT)
 

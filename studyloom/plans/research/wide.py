@@ -35,6 +35,22 @@ class Assessment:
     values: Sequence[tuple[str, str, str]]
     times: Sequence[str] = ("end_time",)
 
+    def timelines(self, rows: DataFrame) -> dict[str, Timeline]:
+        """The form's rows by each of its times. A later time needs only the rows that lack the earlier ones."""
+        values = [f"CAST({field} AS {kind}) AS {column}" for field, column, kind in self.values]
+        found = {}
+        for time in self.times:
+            dated = rows.selectExpr(*FORM_KEY, f"CAST({time} AS timestamp_ntz) AS taken", *values)
+            found[f"{self.name}_by_{time}"] = Timeline(dated, "taken", EVENT)
+            rows = rows.where(f"{time} IS NULL")
+        return found
+
+    def columns(self) -> list[Column]:
+        """The gap and the values, from the matches of the `timelines`."""
+        match = f"coalesce({', '.join(f'{self.name}_by_{time}' for time in self.times)})"
+        gap = whole_days_apart(F.col("session_date"), F.expr(f"{match}.taken")).alias(f"{self.name}_gap_days")
+        return [gap, *(F.expr(f"{match}.{column} AS {column}") for _, column, _ in self.values)]
+
 
 def questionnaire(form: str) -> Assessment:
     """The total and the answers of a self-report form."""
@@ -77,18 +93,11 @@ def wide_rows(
         "latest_diagnosis",
     ]
     for assessment in assessments:
-        rows = ratings if assessment.form == RATINGS else form_rows(forms, assessment.form)
-        values = [f"CAST({field} AS {kind}) AS {column}" for field, column, kind in assessment.values]
-        choices = [f"{assessment.name}_by_{time}" for time in assessment.times]
-        for choice, time in zip(choices, assessment.times):
-            dated = rows.selectExpr(*FORM_KEY, f"CAST({time} AS timestamp_ntz) AS taken", *values)
-            timelines[choice] = Timeline(dated, "taken", EVENT)
-        match = f"coalesce({', '.join(choices)})"
-        columns.append(whole_days_apart(session_date, F.expr(f"{match}.taken")).alias(f"{assessment.name}_gap_days"))
-        columns += [F.expr(f"{match}.{column} AS {column}") for _, column, _ in assessment.values]
+        timelines |= assessment.timelines(ratings if assessment.form == RATINGS else form_rows(forms, assessment.form))
+        columns += assessment.columns()
 
     return (
-        nearest_rows(sessions, "subject_id", "session_date", timelines)
+        nearest_rows(sessions, SUBJECT, "session_date", timelines)
         .join(_patients(forms, first_diagnosis), SUBJECT)
         .join(subjects.select(*SUBJECT, "date_of_birth_subject"), SUBJECT, "left")
         .withColumns(

@@ -1,0 +1,44 @@
+"""Survey tables of any shape as one long table, for comparing loads and searching all answers at once."""
+
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from studyloom.functions.text import quoted, sql_text
+from studyloom.operators.joins import union_all
+from studyloom.sources.catalog import FORM_KEY, empty_table
+
+VALUE_COLUMNS = {
+    "number_value": "double",
+    "time_value": "timestamp_ntz",
+    "text_value": "string",
+    "codes": "array<smallint>",
+}
+_VALUE_COLUMN_OF_TYPE = {kind: name for name, kind in VALUE_COLUMNS.items()} | {"date": "time_value"}
+
+
+def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each filled cell outside the key, with its value in the one column that suits its type."""
+    columns = dict.fromkeys(("table_name", *FORM_KEY, "column_name"), "string") | VALUE_COLUMNS
+    no_cells = empty_table(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return union_all([no_cells, *(_cells(name, table) for name, table in tables.items())])
+
+
+def _cells(table_name: str, table: DataFrame) -> DataFrame:
+    by_value_column = defaultdict(list)
+    for name, kind in table.dtypes:
+        if name not in FORM_KEY:
+            by_value_column[_VALUE_COLUMN_OF_TYPE.get(kind, "number_value")].append(name)
+    cells = ", ".join(_filled_cells(names, target) for target, names in by_value_column.items())
+    return table.selectExpr(f"{sql_text(table_name)} AS table_name", *FORM_KEY, f"inline(concat({cells}))")
+
+
+def _filled_cells(names: list[str], target: str) -> str:
+    """SQL for an array of the cells among `names` that are not null, with their values under `target`."""
+    values = ", ".join(f"CAST({quoted(name)} AS {VALUE_COLUMNS[target]})" for name in names)
+    fields = [f"array({', '.join(map(sql_text, names))})[place] AS column_name"]
+    for name, kind in VALUE_COLUMNS.items():
+        fields.append(f"value AS {name}" if name == target else f"CAST(NULL AS {kind}) AS {name}")
+    cells = f"transform(array({values}), (value, place) -> struct({', '.join(fields)}))"
+    return f"filter({cells}, cell -> cell.{target} IS NOT NULL)"

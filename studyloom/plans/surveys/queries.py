@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.functions.value_types import spark_type, typed_sql
+from studyloom.plans.surveys.cells import table_cells
 from studyloom.plans.surveys.falls import contacts_of_fallers
 from studyloom.plans.surveys.profiles import changed_answers, code_counts, publish_report_schemas
 from studyloom.plans.surveys.projects import MAIN, SATELLITE, WEARABLES
-from studyloom.plans.surveys.refresh import refresh_project, table_cells
+from studyloom.plans.surveys.refresh import refresh_project
 from studyloom.plans.surveys.responses import responses
 from studyloom.plans.surveys.validation import ReportSchemas
 from studyloom.sources.catalog import Source, empty_table, read_table, read_tables

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from studyloom.functions.answers import status_key, ticked_boxes, unless_missing_sql
@@ -21,19 +21,12 @@ from studyloom.plans.surveys.projects import Project
 from studyloom.plans.surveys.responses import RESPONSE_KEY, fault, parsed_once, with_answers
 from studyloom.plans.surveys.validation import ALL_FORMS, ReportSchemas
 from studyloom.session import collect_metadata, run_together
-from studyloom.sources.catalog import FORM_KEY, empty_table
+from studyloom.sources.catalog import FORM_KEY
 from studyloom.sources.scratch import materialize
 from studyloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CELL_VALUES = {
-    "number_value": "double",
-    "time_value": "timestamp_ntz",
-    "text_value": "string",
-    "codes": "array<smallint>",
-}
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -124,35 +117,6 @@ def _conversion(project: Project, report: str, column: str, database_type: str)
     return typed_sql(text, database_type)
 
 
-def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Survey tables of any shape as one long table, with a row for each filled cell outside the key."""
-    values = ", ".join(f"{name} {kind}" for name, kind in CELL_VALUES.items())
-    parts = [
-        empty_table(
-            spark, f"table_name string, subject_id string, redcap_event_name string, column_name string, {values}"
-        )
-    ]
-    holders = {kind: name for name, kind in CELL_VALUES.items()} | {"date": "time_value"}
-    for table_name, table in tables.items():
-        by_holder = defaultdict(list)
-        for name, kind in table.dtypes:
-            if name not in FORM_KEY:
-                by_holder[holders.get(kind, "number_value")].append(name)
-        for holder, names in by_holder.items():
-            cells = ", ".join(f"CAST({quoted(name)} AS {CELL_VALUES[holder]})" for name in names)
-            parts.append(
-                table.selectExpr(*FORM_KEY, f"posexplode(array({cells})) AS (place, {holder})")
-                .where(f"{holder} IS NOT NULL")
-                .selectExpr(
-                    f"{sql_text(table_name)} AS table_name",
-                    *FORM_KEY,
-                    f"array({', '.join(map(sql_text, names))})[place] AS column_name",
-                    holder,
-                )
-            )
-    return union_all(parts)
-
-
 def _stage(export: DataFrame) -> DataFrame:
     """The responses and, beside them, every unusable row with its `fault`."""
     rows = export.drop("fetched_at").withColumn("fault", fault())

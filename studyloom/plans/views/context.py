@@ -53,7 +53,7 @@ def visits_in_context(
         "prom": timeline(form_rows(forms, "prom"), "end_time", "answers", "total"),
     }
     matched = (
-        nearest_rows(recorded, "subject_id", "visit_date", timelines, keep=["log_session_id"])
+        nearest_rows(recorded, SUBJECT, "visit_date", timelines, keep=["log_session_id"])
         .join(_enrolment(forms), SUBJECT)
         .join(birth_facts(subjects), SUBJECT)
         .withColumn("demographic", F.expr("IF(consented AND baseline IS NOT NULL, demographic, NULL)"))
@@ -100,25 +100,24 @@ def _enrolment(forms: DataFrame) -> DataFrame:
 
 def nearest_forms(sessions: DataFrame, forms: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per dated session and kind of form: whether the subject has one, the nearest, and if it is recent."""
-    sources = {form: form_rows(forms, form) for form in DATED_FORMS} | {"rating_scales": ratings}
-    timelines = {
-        form: Timeline(rows.selectExpr(*FORM_KEY, "CAST(end_time AS date) AS day"), "day", EVENT)
-        for form, rows in sources.items()
-    }
-    matches = nearest_rows(sessions, "subject_id", "session_date", timelines)
-    each_form = ", ".join(f"'{form}', {form}" for form in timelines)
+    each_form = ", ".join(f"'{form}', {form}.end_time" for form in DATED_FORMS)
+    ended = union_all(
+        [
+            forms.selectExpr(*FORM_KEY, f"stack({len(DATED_FORMS)}, {each_form}) AS (form, end_time)"),
+            ratings.selectExpr(*FORM_KEY, "'rating_scales' AS form", "end_time"),
+        ]
+    )
+    timeline = Timeline(ended.selectExpr(*FORM_KEY, "form", "CAST(end_time AS date) AS day"), "day", EVENT)
+    wanted = sessions.withColumn("form", F.explode(F.lit([*DATED_FORMS, "rating_scales"])))
+    matches = nearest_rows(wanted, [*SUBJECT, "form"], "session_date", {"match": timeline})
     offset = F.expr("datediff(session_date, match.day)")
-    return (
-        lookup(sessions, matches, [*SUBJECT, "session_date"], "inner")
-        .selectExpr("log_session_id", "session_date", f"stack({len(timelines)}, {each_form}) AS (form, match)")
-        .select(
-            "log_session_id",
-            "form",
-            F.expr("IF(match IS NULL, 0, 1) AS present"),
-            F.expr(f"match.{EVENT} AS matched_event"),
-            offset.alias("offset_days"),
-            is_recent(offset).alias("recent"),
-        )
+    return lookup(sessions, matches, [*SUBJECT, "session_date"], "inner").select(
+        "log_session_id",
+        "form",
+        F.expr("IF(match IS NULL, 0, 1) AS present"),
+        F.expr(f"match.{EVENT} AS matched_event"),
+        offset.alias("offset_days"),
+        is_recent(offset).alias("recent"),
     )
 
 
@@ -130,7 +129,7 @@ def unmatched_days(sessions: DataFrame, forms: DataFrame) -> DataFrame:
     }
     timelines = {side: Timeline(rows, "on_date", "on_date") for side, rows in days.items()}
     return (
-        nearest_rows(union_all(days.values()), "subject_id", "on_date", timelines)
+        nearest_rows(union_all(days.values()), SUBJECT, "on_date", timelines)
         .where("NOT session.on_date <=> visit.on_date")
         .selectExpr(
             *SUBJECT,

@@ -22,12 +22,19 @@ ENTRIES_PER_BATCH = 10_000
 BYTES_PER_READ = 1 << 20
 
 
+def arrow_location(root: str) -> str:
+    """A folder as Arrow wants it named: an absolute path if it is mounted, otherwise its URI."""
+    mounted = root.removeprefix("file://").removeprefix("file:")
+    return root if "://" in mounted else os.path.abspath(mounted)
+
+
 def list_files(spark: SparkSession, root: str, skip: Sequence[str] = ()) -> DataFrame:
     """The `path` below `root` of every file in its folders, except the top-level folders named in `skip`.
 
     `root` is a path mounted on every executor, or a URI that Arrow can open. The tree is listed level by
     level, each level spread over all tasks. Links to folders are not followed.
     """
+    root = arrow_location(root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root)
@@ -65,7 +72,7 @@ def scan_folders(spark: SparkSession, root: str, skip: Sequence[str] = (), unhas
     Files are dealt to tasks one by one, not by folder, and are hashed in pieces. `sha1` is null for names
     with an ending in `unhashed` and for unreadable files. A file that vanishes during the scan is left out.
     """
-    unhashed = tuple(unhashed)
+    root, unhashed = arrow_location(root), tuple(unhashed)
     manifest = pa.schema(
         {"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "sha1": pa.string()}
     )

@@ -29,6 +29,9 @@ from studyloom.sources.scratch import scratch_path, write_and_read
 Check = Callable[[DataFrame], None]
 Properties = Mapping[str, Any]
 
+TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
+"""Names can come from the data, so none may lead out of its folder or act as a pattern."""
+
 
 @dataclass(frozen=True)
 class Version:
@@ -72,13 +75,13 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """All tables and exports, sorted."""
-        found = {name for name in self.root.names() if not name.startswith("_")}
+        found = set(self.root.names())
         if isinstance(self._source, Warehouse):
             found.update(self._source.names())
         elif self._source:
             entries = SharedPath(self.spark, self._source).names()
             found.update(entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet"))
-        return sorted(filter(self.exists, found))
+        return sorted(name for name in found if TABLE_NAME.fullmatch(name) and self.exists(name))
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. The result stays valid, and the same, when the table changes later."""
@@ -154,7 +157,7 @@ class Warehouse:
         return sorted(folders - set(self.version(name).folders))
 
     def _home(self, name: str) -> SharedPath:
-        if not re.fullmatch(r"[^\W_][\w .-]*", name):
+        if not TABLE_NAME.fullmatch(name):
             raise TableError(f"{name!r} cannot be the name of a table")
         return self.root / name
 

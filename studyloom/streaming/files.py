@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.paths import base_name
 from studyloom.operators.joins import lookup, union_all, with_match, without_match
 from studyloom.operators.pick import last_per_key
-from studyloom.plans.ledger.register import LEDGER_PLACE, SESSION_PLACE, possible_places
+from studyloom.plans.ledger.register import LEDGER_PLACE, logged_paths, with_possible_folders
 from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, Storage
 from studyloom.sources.catalog import DISK_FILES, LOG_FILE, empty_table
 from studyloom.sources.scratch import materialized
@@ -15,6 +15,7 @@ from studyloom.streaming.feed import Feed
 from studyloom.streaming.merging import MergingTable, append_once
 
 REGISTRATIONS = "file_registrations"
+SESSION_PLACE = ["folder", "file_name"]
 
 
 def follow_disk(store: Warehouse, feed: Feed, storage: Storage = STUDY_STORAGE) -> None:
@@ -35,8 +36,9 @@ def follow_disk(store: Warehouse, feed: Feed, storage: Storage = STUDY_STORAGE)
 def _new_paths(scanned: DataFrame, sensors: DataFrame, known: DataFrame, storage: Storage) -> DataFrame:
     """Both large tables are first narrowed to the scanned files, so a small batch shuffles neither of them."""
     files = last_per_key(scanned, SESSION_PLACE, "modified_at", "size_bytes")
+    paths = with_match(logged_paths(sensors), scanned, ["file_name"])
     logged = (
-        lookup(possible_places(sensors, scanned, storage), files, SESSION_PLACE, "inner")
+        lookup(with_possible_folders(paths, scanned, storage), files, SESSION_PLACE, "inner")
         .groupBy(*LEDGER_PLACE, "size_bytes", "modified_at")
         .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
     )

@@ -61,7 +61,7 @@ def test_nearest_rows(spark):
         "by_day": Timeline(rows.selectExpr("key", "CAST(taken AS date) AS taken", "event"), "taken", "event"),
     }
     wanted = frame(spark, "key string, day date", [*days, *days, ("a", None), (None, days[0][1])])
-    found = nearest_rows(wanted, "key", "day", timelines)
+    found = nearest_rows(wanted, ["key"], "day", timelines)
     assert bag(found.selectExpr("key", "day", "by_time.event AS a", "by_day.event AS b")) == bag(
         [(*day, nearest(*day, lambda time: time), nearest(*day, lambda time: time.replace(hour=0))) for day in days]
     )

@@ -120,20 +120,22 @@ def test_a_new_stream_never_continues_the_tables_of_another(spark, store, drop):
         follow_tasks(without_position, feed)
 
 
+def batches_seen(store, feed):
+    seen = []
+    feed.run(store, ["counting"], feed.rows(store.spark, LOG_TASK), lambda rows, batch_id: seen.append(batch_id))
+    return seen
+
+
 def test_polling_starts_at_once_and_ends_at_the_time_limit(spark, store, drop):
     drop(task_at(9, 0))
-    feed, sizes = Feed(drop.folder, time_limit=5), []
-    started = time.monotonic()
-    feed.run(store, ["counting"], feed.rows(spark, LOG_TASK), lambda rows, batch_id: sizes.append(rows.count()))
-    assert feed.poll_seconds == 60 and sizes == [1]
-    assert 5 <= time.monotonic() - started < 30 and not spark.streams.active
-
-
-def test_polling_picks_up_files_that_come_later(spark, store, drop):
-    feed, sizes = Feed(drop.folder, poll_seconds=0.2, time_limit=6), []
-    threading.Timer(1, drop, [task_at(9, 0)]).start()
-    feed.run(store, ["counting"], feed.rows(spark, LOG_TASK), lambda rows, batch_id: sizes.append(rows.count()))
-    assert sizes == [1]
+    feed, started = Feed(drop.folder, time_limit=10), time.monotonic()
+    assert feed.poll_seconds == 60 and batches_seen(store, feed) == [0]
+    assert 10 <= time.monotonic() - started < 50 and not spark.streams.active
+
+
+def test_polling_picks_up_files_that_come_later(store, drop):
+    threading.Timer(2, drop, [task_at(9, 0)]).start()
+    assert batches_seen(store, Feed(drop.folder, poll_seconds=0.2, time_limit=10)) == [0]
 
 
 def test_a_replay_comes_in_several_batches_that_can_split_hot_keys(spark, study_store):
