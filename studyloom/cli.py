@@ -1,4 +1,4 @@
-"""The command line: one command for each job that changes a warehouse, and two for reading from it."""
+"""The command line: one command for each job that changes a warehouse, and a few for reading from it."""
 
 import argparse
 import inspect
@@ -25,9 +25,11 @@ from studyloom.plans.surveys.intake import import_report
 from studyloom.plans.surveys.projects import PROJECTS
 from studyloom.plans.surveys.refresh import refresh_project
 from studyloom.plans.tables.csv_load import OPERATIONS, load_csv
-from studyloom.plans.tables.exchange import run_sql
+from studyloom.plans.tables.exchange import run_sql, store_as_text
+from studyloom.plans.tables.stored import StoredTable
 from studyloom.plans.views.publish import in_reading_order, publish_views
 from studyloom.session import build_session
+from studyloom.sources.files import SharedPath
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.feed import Feed
 from studyloom.streaming.files import follow_disk, follow_ledger
@@ -68,7 +70,12 @@ def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
     return add
 
 
-NOW = option("--now", type=datetime.fromisoformat, required=True, help="local time of the run, like 2025-01-15T00:00")
+NOW = option(
+    "--now",
+    type=datetime.fromisoformat,
+    default=datetime.now().replace(microsecond=0),
+    help="local time of the run, like 2025-01-15T00:00; by default the present",
+)
 LEDGER_NAME = option("--ledger", default=LEDGER)
 TARGET = option("--target", help="store the result as this table instead of printing its first rows")
 VOLUMES = (
@@ -76,7 +83,7 @@ VOLUMES = (
     option("--archives", nargs="*", default=STUDY_STORAGE.archives),
 )
 RETENTION = (
-    option("--fill-level", type=float, required=True, help="how full primary storage is, from 0 to 1"),
+    option("--fill-level", type=float, help="how full primary storage is, from 0 to 1; by default as measured"),
     option("--threshold", type=float, default=deletion.STUDY_RETENTION.fill_threshold),
     option("--registered-days", type=float, default=deletion.STUDY_RETENTION.registered_for.days),
     option("--archived-days", type=float, default=deletion.STUDY_RETENTION.archived_for.days),
@@ -91,6 +98,10 @@ def _retention(args: Arguments) -> deletion.Retention:
     return deletion.Retention(args.threshold, timedelta(days=args.registered_days), timedelta(days=args.archived_days))
 
 
+def _fill_level(store: Warehouse, args: Arguments) -> float:
+    return SharedPath(store.spark, args.primary).fill_level() if args.fill_level is None else args.fill_level
+
+
 def _deliver(store: Warehouse, result: DataFrame, target: str | None) -> None:
     if target:
         store.replace(target, result)
@@ -159,11 +170,20 @@ def _inventory(store: Warehouse, args: Arguments) -> None:
     inventory.take_inventory(store, args.root, args.target)
 
 
-@command("scan-disks", NOW, *VOLUMES, option("--open-volumes", nargs="+", help="archives that take new sessions"))
+@command(
+    "scan-disks",
+    NOW,
+    *VOLUMES,
+    option("--reserve-bytes", type=int, default=0, help="an archive with no more room than this takes no new session"),
+    option("--keep-spare", type=int, default=0, help="stop unless more archives than this have room"),
+)
 def _scan_disks(store: Warehouse, args: Arguments) -> None:
     """Scan all volumes, choose an archive for each session and list what has to be copied."""
-    inventory.scan_disks(store, _storage(args))
-    volumes.list_transfers(store, args.now, _storage(args), args.open_volumes)
+    storage = _storage(args)
+    inventory.scan_disks(store, storage)
+    free = {volume: SharedPath(store.spark, volume).free_bytes() for volume in storage.archives}
+    with_room = volumes.volumes_with_room(free, args.reserve_bytes, args.keep_spare)
+    volumes.list_transfers(store, args.now, storage, with_room)
 
 
 @command("register-files", NOW, LEDGER_NAME, *VOLUMES)
@@ -188,14 +208,14 @@ def _close_transfers(store: Warehouse, args: Arguments) -> None:
 def _free_storage(store: Warehouse, args: Arguments) -> None:
     """List the old, safely archived files for deletion and mark them in the ledger."""
     deletion.free_primary_storage(
-        store, args.now, args.fill_level, _storage(args), _retention(args), args.dry_run, args.ledger
+        store, args.now, _fill_level(store, args), _storage(args), _retention(args), args.dry_run, args.ledger
     )
 
 
 @command("file-cycle", NOW, LEDGER_NAME, *VOLUMES, *RETENTION)
 def _file_cycle(store: Warehouse, args: Arguments) -> None:
     """Register, prepare the copy and free storage. Repeat with the same --now to resume."""
-    cycle.run_file_cycle(store, args.now, args.fill_level, _storage(args), _retention(args), args.ledger)
+    cycle.run_file_cycle(store, args.now, _fill_level(store, args), _storage(args), _retention(args), args.ledger)
 
 
 @command("repair-ledger-paths", LEDGER_NAME)
@@ -240,6 +260,34 @@ def _load_csv(store: Warehouse, args: Arguments) -> None:
     load_csv(store, args.operation, args.table, args.source, args.schema)
 
 
+@command("list-tables")
+def _list_tables(store: Warehouse, args: Arguments) -> None:
+    """Print the names of all tables and exports."""
+    print(*store.names(), sep="\n")
+
+
+@command("copy-table", option("table"), option("target"), option("--as-text", action="store_true"))
+def _copy_table(store: Warehouse, args: Arguments) -> None:
+    """Copy a table under a new name, as it is or with every column as text."""
+    table = StoredTable(store, args.table)
+    if args.as_text:
+        store_as_text(store, table.scan(), args.target, table.spec.primary_key)
+    else:
+        table.copy_to(args.target)
+
+
+@command("delete-rows", option("table"), option("condition", help="a SQL condition; `true` deletes all rows"))
+def _delete_rows(store: Warehouse, args: Arguments) -> None:
+    """Delete the rows of a table for which a condition is true."""
+    StoredTable(store, args.table).delete(args.condition)
+
+
+@command("drop-table", option("table"))
+def _drop_table(store: Warehouse, args: Arguments) -> None:
+    """Take a table out of the warehouse. Its files stay."""
+    store.drop(args.table)
+
+
 @command("train", option("model", choices=MODELS))
 def _train(store: Warehouse, args: Arguments) -> None:
     """Train a model and store it with its quality figures."""
@@ -300,5 +348,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("studyloom").setLevel(logging.INFO)
     try:
         args.handler(Warehouse(build_session(), args.warehouse, args.data), args)
-    except (StudyError, ValueError) as refusal:
+    except (StudyError, ValueError, FileNotFoundError) as refusal:
         raise SystemExit(f"studyloom: {refusal}") from refusal

@@ -23,6 +23,11 @@ def spark_type(database_type: str) -> str:
     return renamed.get(database_type, database_type)
 
 
+def is_one_digit(text: Column) -> Column:
+    """Whether a text is a single digit, as most answers are. This is far cheaper than a pattern."""
+    return (F.octet_length(text) == 1) & text.between("0", "9")
+
+
 def whole_number(text: Column, integer_type: str) -> Column:
     """`3` or `3.0` as an integer; null for other text and out of range. No digits are lost to a double."""
     return F.when(matches(text, WHOLE_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast(integer_type))
@@ -31,7 +36,7 @@ def whole_number(text: Column, integer_type: str) -> Column:
 def fits(text: Column, database_type: Column) -> Column:
     """Whether a non-null text is a value of the database type named in the same row."""
     longest = F.regexp_extract(database_type, r"^varchar\(([0-9]+)\)", 1).try_cast("int")
-    tests = {name: whole_number(text, name).isNotNull() for name in INTEGER_TYPES} | {
+    tests = {name: is_one_digit(text) | whole_number(text, name).isNotNull() for name in INTEGER_TYPES} | {
         "double precision": matches(text, DECIMAL_TEXT),
         "boolean": text.isin("0", "1"),
         "date": parse_day(text).isNotNull(),

@@ -31,7 +31,7 @@ def as_rows_of(table: DataFrame, batch: DataFrame, order: str | None, defaults:
             return F.lit((defaults or {}).get(column.name)).cast(column.dataType)
         if isinstance(supplied[column.name], MapType | StructType) and column.dataType == StringType():
             return F.to_json(quoted(column.name))
-        return F.expr(f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})")
+        return F.col(quoted(column.name)).cast(column.dataType)
 
     extra = [order] if order and order not in table.columns else []
     return batch.select(*(value(column).alias(column.name) for column in table.schema), *extra)

@@ -43,6 +43,8 @@ def rows_without_conflict(
     that these block. A long chain would shrink by only two rows a pass; after such a slow pass the earliest
     `block_rows` rows, which depend on no others, are settled one by one in a task.
     """
+    if not keys:
+        return batch
     key_columns = sorted({name for key in keys.values() for name in key})
     any_null = " OR ".join(f"{quoted(name)} IS NULL" for name in key_columns)
     first_of_repeats = batch.groupBy(
@@ -74,7 +76,7 @@ def _claim_list(keys: Keys) -> str:
         is_whole = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in key)
         texts = ", ".join(f"CAST({quoted(column)} AS string)" for column in key)
         claims.append(f"IF({is_whole}, struct({sql_text(name)} AS key_name, array({texts}) AS key_value), NULL)")
-    return f"array_compact(array({', '.join(claims)}))"
+    return f"array_compact(CAST(array({', '.join(claims)}) AS array<struct<key_name string, key_value array<string>>>))"
 
 
 def _claims(rows: DataFrame, keys: Keys, order: str | None) -> DataFrame:

@@ -85,9 +85,11 @@ def with_found_files(tasks: DataFrame, disk: DataFrame, storage: Storage = STUDY
     expected = (
         named.selectExpr("log_task_id", "folder", f"stack({len(endings)}, {each_role}) AS (role, ending)")
         .selectExpr("log_task_id", "folder", "role", "folder || '/' || folder || ending AS path")
+        .where("path IS NOT NULL")
         .withColumn("file_name", base_name("path"))
     )
-    on_primary = disk.where(F.col("volume") == storage.primary).select("folder", "file_name")
+    task_files = disk.where("endswith(file_name, '-notes.txt') OR endswith(file_name, '.csv')")
+    on_primary = task_files.where(F.col("volume") == storage.primary).select("folder", "file_name")
     found = (
         lookup(expected, on_primary, ["folder", "file_name"], "inner")
         .groupBy("log_task_id")

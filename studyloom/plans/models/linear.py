@@ -25,7 +25,7 @@ def as_examples(rows: DataFrame) -> DataFrame:
     """Rows that training and scoring will both read. Each is small but costly, so they go by count, not size."""
     rows = materialize(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // EXAMPLES_PER_TASK)
-    return rows.repartition(tasks, *FORM_KEY) if tasks > rows.rdd.getNumPartitions() else rows
+    return materialize(rows.repartition(tasks, *FORM_KEY)) if tasks > rows.rdd.getNumPartitions() else rows
 
 
 def double_array(values: Sequence[float]) -> str:

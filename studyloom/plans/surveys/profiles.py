@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.answers import BOX_SEPARATOR, MISSING_TEXTS, parse_payload, status_key, unless_missing
 from studyloom.functions.forms import COMPLETE
 from studyloom.functions.text import matches, without_suffix
-from studyloom.functions.value_types import DECIMAL_TEXT, INTEGER_TEXT
+from studyloom.functions.value_types import DECIMAL_TEXT, INTEGER_TEXT, is_one_digit
 from studyloom.operators.joins import lookup
 from studyloom.operators.ordering import id_span, with_previous
 from studyloom.plans.dictionary.fields import code_book, current_fields, offers_choices, with_choices
@@ -23,7 +23,7 @@ def infer_columns(export: DataFrame, dictionary: DataFrame) -> DataFrame:
     value = F.col("value")
     narrowest = (
         F.when(value.isNull() | value.isin(*MISSING_TEXTS), None)
-        .when(matches(value, INTEGER_TEXT), 1)
+        .when(is_one_digit(value) | matches(value, INTEGER_TEXT), 1)
         .when(matches(value, DECIMAL_TEXT), 2)
         .otherwise(3)
     )

@@ -32,7 +32,16 @@ def store_as_text(store: Warehouse, rows: DataFrame, name: str, key: Sequence[st
     Nothing is cut off. Values that would not fit a varchar(255) are listed by `key` in `<name>_long_values`.
     """
     written = store.replace(name, rows.selectExpr(*(f"CAST({c} AS string) AS {c}" for c in map(quoted, rows.columns))))
-    lengths = ", ".join(f"{sql_text(column)}, length({quoted(column)})" for column in rows.columns)
-    cells = written.selectExpr(*map(quoted, key), f"stack({len(rows.columns)}, {lengths}) AS (column_name, characters)")
-    store.replace(f"{name}_long_values", cells.where(f"characters > {TEXT_COLUMN_WIDTH}"))
+    store.replace(f"{name}_long_values", _long_values(written, key))
     return written
+
+
+def _long_values(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A text's size in bytes is known at once, so characters are counted only in rows that could be too long."""
+    sizes = ", ".join(f"octet_length({quoted(column)})" for column in texts.columns)
+    lengths = ", ".join(f"{sql_text(column)}, length({quoted(column)})" for column in texts.columns)
+    return (
+        texts.where(f"greatest(0, {sizes}) > {TEXT_COLUMN_WIDTH}")
+        .selectExpr(*map(quoted, key), f"stack({len(texts.columns)}, {lengths}) AS (column_name, characters)")
+        .where(f"characters > {TEXT_COLUMN_WIDTH}")
+    )

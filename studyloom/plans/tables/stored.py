@@ -89,6 +89,9 @@ class StoredTable:
         Returns the new table; under a condition `where`, with each key's `applied` and `refused` counts.
         """
         table, key = self.scan(), list(key or self.spec.primary_key)
+        if not key:
+            raise SchemaError(f"{self.name} has no primary key; name the key to upsert on")
+        require_columns(table, key)
         update = changes.columns_to_update(table, batch, update)
         batch = self._with_ids(batch, order)
         key_may_change = set(key) != set(self.spec.primary_key)

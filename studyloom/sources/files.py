@@ -36,6 +36,17 @@ class SharedPath:
         """The names of this folder's entries, sorted; none if the folder is absent."""
         return sorted(entry.getPath().getName() for entry in self._system.globStatus((self / "*")._path) or ())
 
+    def free_bytes(self) -> int:
+        """The room that is left on the volume that holds this path."""
+        return self._system.getStatus(self._path).getRemaining()
+
+    def fill_level(self) -> float:
+        """How full the volume that holds this path is, from 0 to 1."""
+        volume = self._system.getStatus(self._path)
+        if not volume.getCapacity():
+            raise FileNotFoundError(f"no volume is mounted at {self}")
+        return volume.getUsed() / volume.getCapacity()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

@@ -54,6 +54,10 @@ def test_a_recording_is_registered_archived_verified_and_released(spark, tmp_pat
         ("backfill-sessions", "log_session"),
         ("correct-task-subjects", "log_task"),
         ("attach-task-files", "log_task"),
+        ("copy-table log_file backup", "backup"),
+        ("copy-table log_session texts --as-text", "texts"),
+        ("delete-rows log_file is_deleted", "log_file"),
+        ("drop-table log_task", "log_task"),
         ("train severity", "severity_model"),
         ("query visit_dates_clean --by-subject --target visits", "visits"),
     ],
@@ -74,6 +78,25 @@ def test_sql_over_views(study_store, small_study, capsys):
     assert "|true |" in capsys.readouterr().out
 
 
+def test_the_fill_level_is_measured_unless_it_is_given(study_store, small_study, tmp_path):
+    free_storage = ["--warehouse", str(study_store.root), "--data", small_study, "free-storage", "--primary"]
+    with pytest.raises(SystemExit, match="no volume is mounted"):
+        main([*free_storage, str(tmp_path / "absent")])
+    main([*free_storage, str(tmp_path), "--threshold", "1"])
+    assert not study_store.exists("files_to_delete")
+    main([*free_storage, str(tmp_path), "--threshold", "0"])
+    assert study_store.exists("files_to_delete")
+
+
+def test_cohorts_from_a_configuration_file(study_store, small_study, tmp_path, capsys):
+    (tmp_path / "cohorts.json").write_text('[{"name": "controls", "short_names": ["CTL1"]}]')
+    run = ["--warehouse", str(study_store.root), "--data", small_study]
+    main([*run, "select-cohorts", str(tmp_path / "cohorts.json"), "--target", "members"])
+    assert bag(study_store.read("members").select("cohort", "disease").distinct()) == bag([("controls", "Control")])
+    main([*run, "list-tables"])
+    assert "members" in capsys.readouterr().out.split()
+
+
 def test_a_refusal_ends_with_its_reason(store):
     with pytest.raises(SystemExit, match="there is no table log_file"):
         main(["--warehouse", str(store.root), "repair-ledger-paths"])

@@ -101,6 +101,30 @@ def test_child_table_with_serial_key_link_text_dates_and_json(spark, store, peop
     assert bag(consent.scan()) == bag([(1, "SUBJ1", date(2020, 1, 2), '{"pages":3}'), (2, None, None, None)])
 
 
+def test_a_table_without_keys_takes_every_row(spark, store):
+    store.create("notes", frame(spark, "text string", [("a",)]))
+    notes, batch = StoredTable(store, "notes"), frame(spark, "text string, seq int", [("a", 1), ("a", 2)])
+    notes.insert(batch, "seq")
+    notes.insert_new(batch, "seq")
+    assert bag(notes.scan()) == bag([("a",)] * 5)
+    with pytest.raises(SchemaError):
+        notes.upsert(batch, "seq")
+
+
+def test_a_compound_key_with_awkward_column_names(spark, store):
+    spec = TableSpec("odd", "`first name` string, `a.b` int, key string, `row` int", ("first name", "a.b"))
+    table = StoredTable.create(store, spec)
+    rows = [("x", 1, "a", 1, 1), ("x", 1, "b", 2, 2), ("x", 2, "c", 3, 3)]
+    batch = frame(spark, f"{spec.schema}, `in order` int", rows)
+    table.insert_new(batch, "in order")
+    assert bag(table.scan(["key"])) == bag([("a",), ("c",)])
+    table.upsert(batch, "in order", update=["key"])
+    assert bag(table.scan()) == bag([("x", 1, "b", 1), ("x", 2, "c", 3)])
+    table.upsert(batch, "in order", where=lambda old, new: new["row"] > old["row"])
+    assert bag(table.scan()) == bag([("x", 1, "b", 2), ("x", 2, "c", 3)])
+    assert table.try_insert(batch, "in order").count() == 3
+
+
 def test_a_default_fills_only_omitted_values(spark, people):
     people.drop_column("Age")
     people.add_column("Age", "string")
