@@ -1,352 +1,216 @@
-"""The command line: one command for each job that changes a warehouse, and a few for reading from it."""
+"""The command line: `python -m studyloom JOB DATA_DIR [options]`.
+
+Every job is a command of the same name, and the job's parameters are its options.
+"""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import shutil
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from importlib import import_module
-from pathlib import Path
-from typing import Any
-
-from pyspark.sql import DataFrame
-
-from studyloom.errors import StudyError
-from studyloom.plans.dictionary.refresh import STORED_PROJECTS, refresh_dictionary
-from studyloom.plans.ledger import cycle, deletion, inventory, register, repair, transfers, volumes
-from studyloom.plans.ledger.storage import LEDGER, STUDY_STORAGE, Storage
-from studyloom.plans.logs import sensors, tasks
-from studyloom.plans.models.diagnosis import train_group_model
-from studyloom.plans.models.profiles import cluster_ratings
-from studyloom.plans.models.severity import train_severity_model
-from studyloom.plans.research import cohorts, wide
-from studyloom.plans.subjects.load import TARGETS, Target, load_subjects
-from studyloom.plans.surveys.intake import import_report
-from studyloom.plans.surveys.projects import PROJECTS
-from studyloom.plans.surveys.refresh import refresh_project
-from studyloom.plans.tables.csv_load import OPERATIONS, load_csv
-from studyloom.plans.tables.exchange import run_sql, store_as_text
-from studyloom.plans.tables.stored import StoredTable
-from studyloom.plans.views.publish import in_reading_order, publish_views
-from studyloom.session import build_session
-from studyloom.sources.files import SharedPath
-from studyloom.sources.warehouse import Warehouse
-from studyloom.streaming.feed import Feed
-from studyloom.streaming.files import follow_disk, follow_ledger
-from studyloom.streaming.surveys import follow_completion, follow_responses
-from studyloom.streaming.tasks import follow_tasks
 
-Arguments = argparse.Namespace
-Handler = Callable[[Warehouse, Arguments], None]
-Option = tuple[str, dict[str, Any]]
-
-AREAS = ("dictionary", "surveys", "subjects", "views", "research", "ledger", "logs", "tables", "models")
-PROJECTS_BY_NAME = {project.name: project for project in PROJECTS}
-ASSESSMENTS = {assessment.name: assessment for assessment in wide.ASSESSMENTS}
-MODELS = {"diagnosis": train_group_model, "severity": train_severity_model, "profiles": cluster_ratings}
-STREAMS = {
-    "responses": follow_responses,
-    "completion": follow_completion,
-    "disk": follow_disk,
-    "ledger": follow_ledger,
-    "tasks": follow_tasks,
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from studyloom.plans import archive, dictionary, ledger, logs, models, research, subjects, surveys, tables, views
+from studyloom.sources import csv_files, disk_scan, folders
+from studyloom.streaming import live_tables
+
+# The jobs that need nothing but a study folder.
+STANDARD_JOBS = [
+    dictionary.dictionary_refresh,
+    dictionary.form_schemas,
+    dictionary.choice_labels,
+    dictionary.annotation_errors,
+    dictionary.dictionary_changes,
+    surveys.survey_refresh,
+    surveys.satellite_study_refresh,
+    surveys.wearables_refresh,
+    surveys.unknown_report_columns,
+    surveys.report_column_coverage,
+    surveys.invalid_answers,
+    surveys.infer_report_schema,
+    surveys.answer_frequencies,
+    surveys.answer_change_history,
+    surveys.frequent_faller_contacts,
+    subjects.subject_load,
+    subjects.subject_export_diff,
+    subjects.insert_strict,
+    subjects.insert_skip_conflicts,
+    subjects.upsert_by_key,
+    subjects.upsert_by_identity,
+    subjects.upsert_conditional,
+    subjects.subject_id_lineage,
+    subjects.duplicate_subject_groups,
+    *views.VIEWS.values(),
+    views.views_rebuild,
+    views.visit_span_all_subjects,
+    views.demographic_lookups,
+    views.nearest_assessments,
+    views.session_visit_reconciliation,
+    research.clinical_wide,
+    research.missing_forms_report,
+    research.cohort_pair,
+    research.cohort_by_short_name,
+    research.cohort_progression,
+    research.cohort_recordings,
+    research.approx_score_norms,
+    research.scale_total_audit,
+    research.rater_agreement,
+    models.learn_diagnosis_group,
+    models.learn_severity_from_survey,
+    models.learn_motor_profiles,
+    ledger.register_new_files,
+    ledger.absent_sensor_files,
+    ledger.resolve_listed_files,
+    ledger.copy_sessions,
+    ledger.close_finished_transfers,
+    ledger.delete_copied_files,
+    ledger.nightly_file_cycle,
+    ledger.repair_ledger_paths,
+    archive.copy_verification,
+    archive.session_backup_status,
+    archive.ledger_disk_audit,
+    archive.approx_copy_delay,
+    archive.storage_growth,
+    archive.assign_archive_volumes,
+    archive.pending_transfers,
+    logs.backfill_sessions,
+    logs.update_task_subjects,
+    logs.attach_task_files,
+    logs.repair_sensor_paths,
+    logs.device_recordings,
+    logs.approx_subjects_per_device,
+    tables.table_scan_where,
+    tables.named_sql_report,
+    tables.purge_ledger_rows,
+    tables.ledger_backup_copy,
+    tables.export_as_text,
+    tables.assign_serial_keys,
+    tables.key_violations,
+    tables.foreign_key_orphans,
+    tables.id_format_violations,
+    live_tables.stream_survey_upsert,
+    live_tables.stream_form_completion,
+    live_tables.stream_file_registration,
+    live_tables.stream_copy_backlog,
+    live_tables.stream_recording_runs,
+]
+OTHER_JOBS = [
+    csv_files.import_report,
+    csv_files.load_csv,
+    disk_scan.scan_disks,
+    disk_scan.take_inventory,
+    archive.list_transfers,
+    views.export_view,
+    folders.list_tables,
+    tables.scan_table,
+    tables.delete_rows,
+    tables.drop_table,
+]
+JOBS = {job.__name__: job for job in STANDARD_JOBS + OTHER_JOBS}
+
+# The parameters that are an option of the same name, with their settings for argparse.
+PLAIN_OPTIONS = {
+    "model_dir": {"help": "a new folder for the model; without one, the model is not kept"},
+    "now": {"type": datetime.fromisoformat, "help": "local time of the run; by default the present"},
+    "since": {"type": datetime.fromisoformat},
+    "until": {"type": datetime.fromisoformat},
+    "fill_level": {"type": float, "help": "how full primary storage is, from 0 to 1; by default as measured"},
+    "dry_run": {"action": "store_true"},
+    "condition": {"help": "a condition in Spark SQL"},
+    "view": {"choices": list(views.VIEWS)},
+    "year": {"type": int},
+    **dict.fromkeys(["projects", "reports", "assessments", "short_names", "columns", "names"], {"nargs": "+"}),
+    **dict.fromkeys(["table", "target", "ledger_name", "listing_name", "device", "subgroup", "query"], {}),
+    **dict.fromkeys(["report", "operation", "source", "root", "schema_path", "config_path"], {}),
 }
 
-COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
-
-
-def option(name: str, **settings: Any) -> Option:
-    """An argument of a command, as `argparse` takes it."""
-    return name, settings
-
-
-def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
-    """Register a function as a command; its docstring is the help text."""
-
-    def add(handler: Handler) -> Handler:
-        COMMANDS[name] = handler, options
-        return handler
-
-    return add
-
-
-NOW = option(
-    "--now",
-    type=datetime.fromisoformat,
-    default=datetime.now().replace(microsecond=0),
-    help="local time of the run, like 2025-01-15T00:00; by default the present",
-)
-LEDGER_NAME = option("--ledger", default=LEDGER)
-TARGET = option("--target", help="store the result as this table instead of printing its first rows")
-VOLUMES = (
-    option("--primary", default=STUDY_STORAGE.primary),
-    option("--archives", nargs="*", default=STUDY_STORAGE.archives),
-)
-RETENTION = (
-    option("--fill-level", type=float, help="how full primary storage is, from 0 to 1; by default as measured"),
-    option("--threshold", type=float, default=deletion.STUDY_RETENTION.fill_threshold),
-    option("--registered-days", type=float, default=deletion.STUDY_RETENTION.registered_for.days),
-    option("--archived-days", type=float, default=deletion.STUDY_RETENTION.archived_for.days),
-)
-
-
-def _storage(args: Arguments) -> Storage:
-    return Storage(args.primary.rstrip("/"), tuple(volume.rstrip("/") for volume in args.archives))
-
-
-def _retention(args: Arguments) -> deletion.Retention:
-    return deletion.Retention(args.threshold, timedelta(days=args.registered_days), timedelta(days=args.archived_days))
-
-
-def _fill_level(store: Warehouse, args: Arguments) -> float:
-    return SharedPath(store.spark, args.primary).fill_level() if args.fill_level is None else args.fill_level
-
-
-def _deliver(store: Warehouse, result: DataFrame, target: str | None) -> None:
-    if target:
-        store.replace(target, result)
-    else:
-        result.show(truncate=False)
-
-
-def standard_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of all `queries` modules, by name."""
-    packages = [*(f"studyloom.plans.{area}" for area in AREAS), "studyloom.streaming"]
-    modules = [import_module(f"{package}.queries") for package in packages]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-@command("import-report", option("project"), option("report"), option("source"), NOW)
-def _import_report(store: Warehouse, args: Arguments) -> None:
-    """Append a report's CSV export to the fetched survey rows."""
-    import_report(store, args.project, args.report, args.source, args.now)
-
-
-@command("refresh-dictionary", option("--projects", nargs="+", default=STORED_PROJECTS))
-def _refresh_dictionary(store: Warehouse, args: Arguments) -> None:
-    """Upsert the dictionary exports into the stored dictionary."""
-    refresh_dictionary(store, args.projects)
-
-
-@command("refresh-surveys", option("project", choices=PROJECTS_BY_NAME), option("--reports", nargs="+"))
-def _refresh_surveys(store: Warehouse, args: Arguments) -> None:
-    """Replace a project's typed survey tables."""
-    print("replaced:", *refresh_project(store, PROJECTS_BY_NAME[args.project], args.reports).tables)
-
-
-@command("load-subjects", option("--target"), option("--projects", nargs="+"))
-def _load_subjects(store: Warehouse, args: Arguments) -> None:
-    """Carry over renamed ids and upsert the completed subject records."""
-    chosen = args.target or args.projects
-    load_subjects(store, [Target(args.target or "subjects", args.projects)] if chosen else TARGETS)
-
-
-@command(
-    "wide-table",
-    option("--target", default="clinical_wide"),
-    option("--assessments", nargs="+", choices=ASSESSMENTS, default=list(ASSESSMENTS)),
-)
-def _wide_table(store: Warehouse, args: Arguments) -> None:
-    """Replace the research table with one row per patient and session day."""
-    wide.build_wide_table(store, args.target, [ASSESSMENTS[name] for name in args.assessments])
-
-
-@command("select-cohorts", option("configuration", type=Path, help="a JSON file of cohorts"), TARGET)
-def _select_cohorts(store: Warehouse, args: Arguments) -> None:
-    """List the members of the configured cohorts."""
-    chosen = cohorts.parse_cohorts(args.configuration.read_text())
-    diseases = cohorts.subject_diseases(*map(store.read, ("study_forms", "disease_categories", "data_dictionary")))
-    _deliver(store, cohorts.cohort_members(diseases, chosen), args.target)
-
-
-@command("inventory", option("root"), option("--target", default="session_manifest"))
-def _inventory(store: Warehouse, args: Arguments) -> None:
-    """Hash every file in a tree of session folders."""
-    inventory.take_inventory(store, args.root, args.target)
-
-
-@command(
-    "scan-disks",
-    NOW,
-    *VOLUMES,
-    option("--reserve-bytes", type=int, default=0, help="an archive with no more room than this takes no new session"),
-    option("--keep-spare", type=int, default=0, help="stop unless more archives than this have room"),
-)
-def _scan_disks(store: Warehouse, args: Arguments) -> None:
-    """Scan all volumes, choose an archive for each session and list what has to be copied."""
-    storage = _storage(args)
-    inventory.scan_disks(store, storage)
-    free = {volume: SharedPath(store.spark, volume).free_bytes() for volume in storage.archives}
-    with_room = volumes.volumes_with_room(free, args.reserve_bytes, args.keep_spare)
-    volumes.list_transfers(store, args.now, storage, with_room)
-
-
-@command("register-files", NOW, LEDGER_NAME, *VOLUMES)
-def _register_files(store: Warehouse, args: Arguments) -> None:
-    """Add the sensor files that have arrived on primary storage to the ledger."""
-    register.register_files(store, args.now, _storage(args), args.ledger)
-
-
-@command("prepare-copies", NOW, LEDGER_NAME, option("--listing", default="transfer_listing"))
-def _prepare_copies(store: Warehouse, args: Arguments) -> None:
-    """Settle stopped transfers, log the new ones and write the list of files to copy."""
-    transfers.prepare_copies(store, args.now, args.listing, args.ledger)
-
-
-@command("close-transfers", NOW, LEDGER_NAME)
-def _close_transfers(store: Warehouse, args: Arguments) -> None:
-    """Mark the open transfers whose copies are good as finished."""
-    transfers.close_transfers(store, args.now, args.ledger)
-
-
-@command("free-storage", NOW, LEDGER_NAME, *VOLUMES, *RETENTION, option("--dry-run", action="store_true"))
-def _free_storage(store: Warehouse, args: Arguments) -> None:
-    """List the old, safely archived files for deletion and mark them in the ledger."""
-    deletion.free_primary_storage(
-        store, args.now, _fill_level(store, args), _storage(args), _retention(args), args.dry_run, args.ledger
-    )
-
-
-@command("file-cycle", NOW, LEDGER_NAME, *VOLUMES, *RETENTION)
-def _file_cycle(store: Warehouse, args: Arguments) -> None:
-    """Register, prepare the copy and free storage. Repeat with the same --now to resume."""
-    cycle.run_file_cycle(store, args.now, _fill_level(store, args), _storage(args), _retention(args), args.ledger)
-
-
-@command("repair-ledger-paths", LEDGER_NAME)
-def _repair_ledger_paths(store: Warehouse, args: Arguments) -> None:
-    """Bring old ledger rows to the present path style."""
-    repair.repair_ledger(store, args.ledger)
-
-
-@command("repair-sensor-paths", *(option(name, type=datetime.fromisoformat) for name in ("start", "end")))
-def _repair_sensor_paths(store: Warehouse, args: Arguments) -> None:
-    """Restore the session folder of the paths logged between two times."""
-    sensors.repair_paths(store, args.start, args.end)
-
-
-@command("backfill-sessions")
-def _backfill_sessions(store: Warehouse, args: Arguments) -> None:
-    """Create the sessions that were never logged and attach their tasks."""
-    tasks.backfill(store)
-
-
-@command("correct-task-subjects")
-def _correct_task_subjects(store: Warehouse, args: Arguments) -> None:
-    """Give each task the subject of its session."""
-    tasks.correct_subjects(store)
-
-
-@command("attach-task-files", *VOLUMES)
-def _attach_task_files(store: Warehouse, args: Arguments) -> None:
-    """Record the notes and result files that exist for each task."""
-    tasks.attach_files(store, _storage(args))
-
-
-@command(
-    "load-csv",
-    option("operation", choices=OPERATIONS),
-    option("table"),
-    option("--source"),
-    option("--schema", required=True),
-)
-def _load_csv(store: Warehouse, args: Arguments) -> None:
-    """Create, extend or delete a table that is loaded from CSV under a JSON schema."""
-    load_csv(store, args.operation, args.table, args.source, args.schema)
-
-
-@command("list-tables")
-def _list_tables(store: Warehouse, args: Arguments) -> None:
-    """Print the names of all tables and exports."""
-    print(*store.names(), sep="\n")
-
-
-@command("copy-table", option("table"), option("target"), option("--as-text", action="store_true"))
-def _copy_table(store: Warehouse, args: Arguments) -> None:
-    """Copy a table under a new name, as it is or with every column as text."""
-    table = StoredTable(store, args.table)
-    if args.as_text:
-        store_as_text(store, table.scan(), args.target, table.spec.primary_key)
-    else:
-        table.copy_to(args.target)
-
-
-@command("delete-rows", option("table"), option("condition", help="a SQL condition; `true` deletes all rows"))
-def _delete_rows(store: Warehouse, args: Arguments) -> None:
-    """Delete the rows of a table for which a condition is true."""
-    StoredTable(store, args.table).delete(args.condition)
-
-
-@command("drop-table", option("table"))
-def _drop_table(store: Warehouse, args: Arguments) -> None:
-    """Take a table out of the warehouse. Its files stay."""
-    store.drop(args.table)
-
-
-@command("train", option("model", choices=MODELS))
-def _train(store: Warehouse, args: Arguments) -> None:
-    """Train a model and store it with its quality figures."""
-    MODELS[args.model](store)
-
-
-@command(
-    "follow",
-    option("stream", choices=STREAMS),
-    option("folder"),
-    option("--poll-seconds", type=float, default=Feed.poll_seconds),
-    option("--time-limit", type=float, help="stop after this many seconds"),
-    option("--once", action="store_true", help="work off the files that are there and stop"),
-)
-def _follow(store: Warehouse, args: Arguments) -> None:
-    """Keep a table current as Parquet files are dropped into a folder."""
-    STREAMS[args.stream](store, Feed(args.folder, None if args.once else args.poll_seconds, args.time_limit))
-
-
-@command("sql", option("text"), option("--names", nargs="+"), option("--views", action="store_true"), TARGET)
-def _sql(store: Warehouse, args: Arguments) -> None:
-    """Run a SQL query over the tables and, with --views, the analytic views."""
-    if args.views:
-        publish_views(store)
-    _deliver(store, run_sql(store, args.text, args.names), args.target)
-
-
-@command(
-    "query",
-    option("name", choices=standard_queries(), metavar="name"),
-    option("--by-subject", action="store_true", help="sort by subject number, day and event"),
-    TARGET,
-)
-def _query(store: Warehouse, args: Arguments) -> None:
-    """Run a standard query. One that stands for a job is a trial: the warehouse stays as it is."""
-    result = standard_queries()[args.name](store.spark, store)
-    _deliver(store, in_reading_order(result) if args.by_subject else result, args.target)
-
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="studyloom", description="Spark jobs for a clinical study's data.")
-    parser.add_argument("--warehouse", required=True, help="the folder in which tables are written")
-    parser.add_argument("--data", help="a folder of <table>.parquet, read for tables the warehouse does not have yet")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (handler, options) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        subparser.set_defaults(handler=handler)
-        for flag, settings in options:
-            subparser.add_argument(flag, **settings)
+    """One command per job, with options for the parameters that the job has."""
+    parser = argparse.ArgumentParser(prog="studyloom", description=__doc__)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in JOBS.items():
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.add_argument("data_dir", help="the study folder")
+        command.add_argument("--output-dir", help="write here, as for a trial, instead of into the study folder")
+        command.add_argument("--save-as", metavar="TABLE", help="store the result instead of showing its first rows")
+
+        parameters = inspect.signature(job).parameters
+        for option in filter(PLAIN_OPTIONS.__contains__, parameters):
+            required = parameters[option].default is inspect.Parameter.empty and option != "now"
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **PLAIN_OPTIONS[option])
+        if job is csv_files.import_report:
+            command.add_argument("--project", required=True)
+        if "targets" in parameters:
+            command.add_argument("--target", help="load only this table")
+            command.add_argument("--projects", nargs="+", help="the projects that feed --target; by default all")
+        if "storage" in parameters:
+            command.add_argument("--primary", default=ledger.STUDY_STORAGE.primary)
+            command.add_argument("--archives", nargs="*", default=ledger.STUDY_STORAGE.archives)
+        if "open_volumes" in parameters:
+            command.add_argument("--reserve-bytes", type=int, help="a volume with no more than this free is full")
+            command.add_argument("--spare-volumes", type=int, default=0, help="stop unless more than these have room")
+        if "retention" in parameters:
+            command.add_argument("--threshold", type=float, default=ledger.STUDY_RETENTION.fill_threshold)
+            command.add_argument("--registered-days", type=float, default=ledger.STUDY_RETENTION.registered_for.days)
+            command.add_argument("--archived-days", type=float, default=ledger.STUDY_RETENTION.archived_for.days)
+        if "feed" in parameters:
+            command.add_argument("--drop-dir", help="the folder to follow; by default the stored table is replayed")
+            command.add_argument("--poll-seconds", type=float, default=60)
+            command.add_argument("--time-limit", type=float, help="stop after this many seconds")
     return parser
 
 
+def job_arguments(args: argparse.Namespace) -> dict:
+    """The values that the options give to any job's parameters. Disk space is measured where it is not stated."""
+    values = {"now": datetime.now().replace(microsecond=0), **vars(args)}
+    values["output_dir"] = values["folder"] = args.output_dir or args.data_dir
+    if "primary" in args:
+        values["storage"] = ledger.Storage(args.primary.rstrip("/"), tuple(path.rstrip("/") for path in args.archives))
+    if "threshold" in args:
+        ages = timedelta(days=args.registered_days), timedelta(days=args.archived_days)
+        values["retention"] = ledger.Retention(args.threshold, *ages)
+        if "fill_level" not in args:
+            usage = shutil.disk_usage(args.primary)
+            values["fill_level"] = usage.used / usage.total
+    if values.get("reserve_bytes") is not None:
+        free_bytes = {volume: shutil.disk_usage(volume).free for volume in values["storage"].archives}
+        values["open_volumes"] = archive.volumes_with_room(free_bytes, args.reserve_bytes, args.spare_volumes)
+    if values.get("drop_dir"):
+        values["feed"] = live_tables.Feed(args.drop_dir, args.poll_seconds, args.time_limit)
+    if values.get("target"):
+        values["targets"] = {args.target: values.get("projects")}
+    if "query" in args:
+        values.setdefault("names", None)
+    if "condition" in args:
+        values["condition"] = F.expr(args.condition)
+    return values
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A job that refuses its input ends the program with its reason and status 1."""
+    """Run one job. A job that refuses its input ends the program with the reason."""
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("studyloom").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"studyloom {args.job}").config("spark.ui.enabled", "false").getOrCreate()
+
+    job = JOBS[args.job]
     try:
-        args.handler(Warehouse(build_session(), args.warehouse, args.data), args)
-    except (StudyError, ValueError, FileNotFoundError) as refusal:
-        raise SystemExit(f"studyloom: {refusal}") from refusal
+        values = job_arguments(args)
+        if any(view in values.get("query", "") for view in views.VIEWS):
+            views.views_rebuild(spark, args.data_dir)
+        result = job(spark, **{name: values[name] for name in inspect.signature(job).parameters if name in values})
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        raise SystemExit(f"{args.job}: {refusal}") from refusal
+
+    if isinstance(result, DataFrame) and args.save_as:
+        result.write.parquet(folders.next_version(spark, args.save_as, values["output_dir"]))
+    elif isinstance(result, DataFrame):
+        result.show(truncate=False)
+    elif result:
+        print(*result, sep="\n")

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and ignore the session time zone."""
+"""Column expressions that several jobs share."""

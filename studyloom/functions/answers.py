@@ -1,76 +1,70 @@
-"""Expressions over a survey payload: a JSON object of text answers, parsed into the map column `answers`."""
+"""Reading the survey server's exports, in which a row's answers are a JSON object of texts.
+
+Spark's own parsers are forgiving: `from_json` ignores trailing garbage, and casts trim their input and accept
+`2024-2-9` or `1e3`. Study data has to be taken exactly or refused, and these expressions draw that line.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studyloom.functions.text import ColumnOrName, contains_any, sql_text
-
 # What the export writes for a question that was not answered.
-MISSING_TEXTS = ("", "None", "nan")
+MISSING_TEXTS = ["", "None", "nan"]
 
+# Box k of checkbox field f is exported under the key `f___k`.
 BOX_SEPARATOR = "___"
-"""Box k of checkbox field f is exported under the key `f___k`."""
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+INTEGER_TYPES = ["smallint", "integer", "bigint"]
+
+# These end in \z because $ would let a final line feed through. Exports often write the code 3 as `3.0`.
+WHOLE_NUMBER = r"\A-?[0-9]+(?:\.0+)?\z"
+DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
 
 
-def is_json_object(payload: ColumnOrName) -> Column:
-    """Whether the whole text is one JSON object; never null. Its values are skipped, not built.
+def export_fault() -> Column:
+    """Why a row of `survey_export` cannot be used; null if it can.
 
-    `from_json` ignores whatever follows the first value. So the text is read as the head of an array, and must
-    be followed at once by an end mark that it cannot have supplied itself.
+    To prove that nothing follows the object, the payload is parsed as the head of an array and must be followed
+    at once by an end mark that it cannot have supplied itself. The answers are skipped over, not built.
     """
+    payload = F.col("payload")
     end_mark = F.xxhash64(payload)
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"_end_of_payload":'), end_mark.cast("string"), F.lit("}]"))
-    values = F.from_json(wrapped, "array<struct<_end_of_payload: bigint>>", _STRICT_JSON)
-    expected = (F.struct(mark.alias("_end_of_payload")) for mark in (F.lit(None).cast("bigint"), end_mark))
-    return F.equal_null(values, F.array(*expected))
-
-
-def reports_error(payload: ColumnOrName) -> Column:
-    """Whether a JSON object has the key `error`. Only a text that could spell that key is looked into."""
-    return contains_any(payload, ["error", "\\u00"]) & F.array_contains(F.json_object_keys(payload), "error")
-
-
-def parse_payload(payload: ColumnOrName) -> Column:
-    """A JSON object as a map of texts."""
-    return F.from_json(payload, "map<string,string>")
-
-
-def unless_missing(text: Column) -> Column:
-    """The text, or null if it only says that there is no answer."""
-    return F.when(~text.isin(*MISSING_TEXTS), text)
-
-
-def unless_missing_sql(text: str) -> str:
-    """`unless_missing` as SQL."""
-    return f"CASE WHEN {text} NOT IN ({', '.join(map(sql_text, MISSING_TEXTS))}) THEN {text} END"
-
-
-def answer_sql(key: str) -> str:
-    """SQL for the answer under a key, null if missing."""
-    return unless_missing_sql(f"answers[{sql_text(key)}]")
-
-
-def answer(key: str) -> Column:
-    """The answer under a key, null if missing."""
-    return F.expr(answer_sql(key))
-
-
-def status_key() -> Column:
-    """The key under which the row's report stores its completion status."""
-    return F.concat("report", F.lit("_complete"))
-
-
-def status() -> Column:
-    """The row's completion status as text, null if missing."""
-    return unless_missing(F.try_element_at("answers", status_key()))
-
-
-def ticked_boxes(field: str) -> Column:
-    """The ascending codes of a checkbox field's ticked boxes; null if the row has no box of that field."""
-    prefix = field + BOX_SEPARATOR
-    code = f"substr(box, {len(prefix) + 1})"
-    boxes = rf"filter(map_keys(answers), box -> startswith(box, {sql_text(prefix)}) AND {code} RLIKE r'\A[0-9]+\z')"
-    ticked = f"transform(filter({boxes}, box -> answers[box] = '1'), box -> try_cast({code} AS smallint))"
-    return F.expr(f"CASE WHEN size({boxes}) > 0 THEN sort_array({ticked}) END")
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"_end":'), end_mark.cast("string"), F.lit("}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    expected = F.array(F.struct(F.lit(None).cast("bigint").alias("_end")), F.struct(end_mark.alias("_end")))
+    is_one_object = F.from_json(wrapped, "array<struct<_end: bigint>>", strict).eqNullSafe(expected)
+    could_spell_error = payload.contains("error") | payload.contains("\\u00")
+    return (
+        F.when(F.col("record_id").isNull() | F.col("redcap_event_name").isNull(), "no record or event")
+        .when(~is_one_object, "payload is not a whole JSON object")
+        .when(
+            could_spell_error & F.array_contains(F.json_object_keys(payload), "error"),
+            "the server answered with an error",
+        )
+    )
+
+
+def parse_answer(text: Column, database_type: str = "text") -> Column:
+    """An exported text as a value of a database type; null if it is missing or is not such a value.
+
+    Whole numbers never pass through a double, so a bigint loses no digits.
+    """
+    if database_type in INTEGER_TYPES:
+        # Most answers are a single digit, which is far cheaper to recognize than a pattern.
+        is_whole = (F.octet_length(text) == 1) | text.rlike(WHOLE_NUMBER)
+        return F.when(is_whole, F.substring_index(text, ".", 1).try_cast(database_type))
+    if database_type == "double precision":
+        return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    if database_type == "boolean":
+        return F.when(text.isin("0", "1"), text == "1")
+    if database_type == "date":
+        return F.when(text.rlike(DAY), text.try_cast("date"))
+    if database_type == "timestamp":
+        return F.when(text.rlike(DAY_AND_TIME), text.try_cast("timestamp_ntz"))
+    if database_type.startswith("varchar("):
+        longest = int(database_type.removeprefix("varchar(").removesuffix(")"))
+        return F.when(~text.isin(MISSING_TEXTS) & (F.length(text) <= longest), text)
+    if database_type == "text":
+        return F.when(~text.isin(MISSING_TEXTS), text)
+    raise ValueError(f"no answer can be read as {database_type!r}")

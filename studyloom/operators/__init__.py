@@ -1 +1 @@
-"""General DataFrame operators that know nothing of the study. All stay exact when one key is very common."""
+"""DataFrame algorithms that Spark lacks and several jobs need."""

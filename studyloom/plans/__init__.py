@@ -1,6 +1 @@
-"""The study's jobs and reports, by subject area.
-
-Each area has modules of DataFrame functions and of jobs that write to a `Warehouse`; a module `queries` whose
-functions run them with the study's standard settings on a `Source`, writing only to scratch space;
-and a module `sql` that states the same results independently in DuckDB SQL, for the tests.
-"""
+"""The study's batch jobs, one module per subject area. Each `*_sql` module states their results in DuckDB SQL."""

@@ -1,6 +1,6 @@
 """The results on the recording logs, stated in DuckDB SQL."""
 
-from studyloom.plans.ledger.sql import base_name
+from studyloom.plans.ledger_sql import base_name
 
 BACKFILL_SESSIONS = """
 SELECT log_task_id,

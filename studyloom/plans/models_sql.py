@@ -1,8 +1,8 @@
 """The rows that each model must cover, stated in DuckDB SQL. What is predicted for them is up to the model."""
 
-from studyloom.plans.research.sql import SUBJECT_DISEASES
-from studyloom.plans.views.sql import REAL_SUBJECTS
-from studyloom.scales import ALL_ITEMS, SARA
+from studyloom.plans.research_sql import SUBJECT_DISEASES
+from studyloom.plans.views_sql import REAL_SUBJECTS
+from studyloom.sources.schemas import ALL_ITEMS, SARA
 
 _HELD_OUT = "ends_with(subject_id, '0') OR ends_with(subject_id, '5') AS held_out"
 

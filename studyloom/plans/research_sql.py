@@ -1,7 +1,7 @@
 """The research tables, stated in DuckDB SQL."""
 
-from studyloom.plans.views.sql import CODE_BOOK, REAL_SUBJECTS, diagnosis_names, form, label, with_book
-from studyloom.scales import ALL_ITEMS, BARS, SARA, UPDRS
+from studyloom.plans.views_sql import CODE_BOOK, REAL_SUBJECTS, diagnosis_names, form, label, with_book
+from studyloom.sources.schemas import ALL_ITEMS, BARS, SARA, UPDRS
 
 _QUESTIONNAIRES = ("prom", "speech", "fatigue", "anxiety")
 

@@ -1,6 +1,6 @@
 """The subject results, stated in DuckDB SQL."""
 
-from studyloom.plans.surveys.sql import USABLE_ROWS, answer, real_day
+from studyloom.plans.surveys_sql import USABLE_ROWS, answer, real_day
 
 _DESCRIPTIVE = """redcap_event_name, first_name_birth, middle_name_birth, last_name_birth, date_of_birth_subject,
     country_of_birth, gender_at_birth"""

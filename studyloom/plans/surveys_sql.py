@@ -1,6 +1,6 @@
 """The survey results, stated in DuckDB SQL."""
 
-from studyloom.plans.dictionary.sql import CHOICE_LABELS, CURRENT_FIELDS, TYPED_FIELDS, columns_of_forms
+from studyloom.plans.dictionary_sql import CHOICE_LABELS, CURRENT_FIELDS, TYPED_FIELDS, columns_of_forms
 
 
 def given(text: str) -> str:

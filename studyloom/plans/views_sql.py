@@ -1,7 +1,7 @@
 """The views, stated in DuckDB SQL."""
 
-from studyloom.plans.dictionary.sql import STORED_CODE_LABELS
-from studyloom.scales import BARS, MICARS, SARA, SCALES, UHDRS, UPDRS, Scale
+from studyloom.plans.dictionary_sql import STORED_CODE_LABELS
+from studyloom.sources.schemas import BARS, MICARS, SARA, SCALES, UHDRS, UPDRS, Scale
 
 REAL_SUBJECTS = "SELECT DISTINCT subject_id FROM study_forms WHERE baseline.test_subject_boolean = false"
 

@@ -1 +1 @@
-"""Reading and writing: table declarations, the warehouse, scratch space, CSV files and folder trees."""
+"""Table schemas and locations, and the jobs that take in CSV files and folder trees."""

@@ -1,19 +1,125 @@
-"""CSV files with headers, written and read so that any text comes back as it was."""
+"""Taking in CSV files: reports exported from the survey server, and warehouse tables described by a JSON schema.
+
+Values may span lines, so each file is read by one task; deliver a large load as many files. All files of one load
+must have the same header. One that differs fails the read instead of putting its values in the wrong columns.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from studyloom.functions.answers import parse_answer
+from studyloom.operators.row_changes import conform_batch, quoted
+from studyloom.operators.skew_safe import number_rows
+from studyloom.sources.folders import next_version, table_paths
+from studyloom.sources.schemas import SURVEY_EXPORT
 
+# With these options any text comes back as it was written: commas, quotes, backslashes, line feeds and outer spaces.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "quoteAll": True,
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+}
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows into a new folder of CSV files. Null and the empty text are both written empty."""
-    rows.write.options(**_DIALECT, quoteAll=True).csv(folder)
+# The database type by which a value of each type of the JSON schema is read.
+SCHEMA_TYPES = {
+    "string": "text",
+    "integer": "bigint",
+    "float": "double precision",
+    "boolean": "boolean",
+    "date": "date",
+    "datetime": "timestamp",
+}
 
 
-def read_csv_text(spark: SparkSession, source: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text columns; empty values become null.
+def import_report(
+    spark: SparkSession, data_dir: str, output_dir: str, project: str, report: str, source: str, now: datetime
+) -> DataFrame:
+    """Append the rows of a report's CSV files to `survey_export` as its newest rows, and return them.
 
-    Values may span lines, so each file is read by one task. A file with another header fails the read
-    instead of putting its values in the wrong columns.
+    Answers stay text, exactly as written, until a refresh types them by the dictionary. Rows keep the order of their
+    files' names and lines. An export in which the server reports an error is refused.
     """
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(source)
+    texts = spark.read.options(**CSV_OPTIONS).csv(source, mode="FAILFAST")
+    key = ["record_id", "redcap_event_name"]
+    if "error" in texts.columns or not set(key) <= set(texts.columns):
+        raise ValueError(f"the export of report {report} holds an error message or lacks the columns {key}")
+    stored_paths = table_paths(spark, "survey_export", output_dir, data_dir, missing_ok=True)
+    last_id = spark.read.schema(SURVEY_EXPORT).parquet(*stored_paths).agg(F.max("row_id")).first()[0] or 0
+
+    answers = F.struct(*(quoted(name) for name in texts.columns if name not in key))
+    lines = texts.select(
+        *(F.nullif(name, F.lit("")).alias(name) for name in key),
+        F.to_json(answers, {"ignoreNullFields": "false"}).alias("payload"),
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    rows = number_rows(lines, ["file", "line"], "row_id", last_id + 1).select(
+        "row_id",
+        F.lit(now.isoformat()).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(project).alias("project"),
+        F.lit(report).alias("report"),
+        *key,
+        "payload",
+    )
+    rows.write.parquet(next_version(spark, "survey_export", output_dir, "added"))
+    return rows
+
+
+def load_csv(spark: SparkSession, folder: str, operation: str, table: str, source: str, schema_path: str) -> None:
+    """'create' a table from CSV files or 'append' files to it, matching columns by header name in any order.
+
+    The schema is a file or folder of JSON lines, one per column::
+
+        {"table": "falls", "name": "n_falls", "type": "float", "mode": "NULLABLE", "pattern": "[0-9.]+"}
+
+    `mode` may also be REQUIRED, and the optional `pattern` narrows the texts that are accepted. Empty means null and
+    nothing is trimmed. A row with a value that does not fit is not loaded but listed in `<table>_rejected`, which
+    always describes the latest load.
+    """
+    if operation not in ("create", "append"):
+        raise ValueError(f"the operation must be 'create' or 'append', not {operation!r}")
+    schema_lines = spark.read.schema("table string, name string, type string, mode string, pattern string")
+    described = schema_lines.json(schema_path, mode="FAILFAST").where(F.col("table") == table)
+    columns = {column.name: column for column in described.collect()}
+    if not columns:
+        raise ValueError(f"the schema has no table {table}")
+    if any(column.type not in SCHEMA_TYPES for column in columns.values()):
+        raise ValueError(f"the columns of table {table} must be of the types {list(SCHEMA_TYPES)}")
+    stored_paths = table_paths(spark, table, folder, missing_ok=operation == "create")
+    if stored_paths and operation == "create":
+        raise FileExistsError(f"table {table} already exists")
+
+    texts = spark.read.options(**CSV_OPTIONS).csv(source, mode="FAILFAST")
+    unknown = [name for name in texts.columns if name not in columns]
+    omitted = [name for name, column in columns.items() if column.mode == "REQUIRED" and name not in texts.columns]
+    if unknown or omitted:
+        raise ValueError(f"the header has the unknown columns {unknown} and lacks the required columns {omitted}")
+
+    values, faults = [], []
+    for name in texts.columns:
+        column, text = columns[name], F.nullif(quoted(name), F.lit(""))
+        value = text if column.type == "string" else parse_answer(text, SCHEMA_TYPES[column.type])
+        if column.type == "datetime":
+            value = F.coalesce(value, parse_answer(text, "date").cast("timestamp_ntz"))
+        if column.pattern:
+            value = F.when(text.rlike(rf"\A(?:{column.pattern})\z"), value)
+        values.append(value.alias(name))
+        faults.append(F.when(value.isNull() & (text.isNotNull() | F.lit(column.mode == "REQUIRED")), name))
+    bad_columns = F.array_compact(F.array(*faults))
+
+    raw_row = F.to_json(F.struct(*map(quoted, texts.columns)))
+    rejected = texts.where(F.size(bad_columns) > 0).select(bad_columns.alias("bad_columns"), raw_row.alias("raw_row"))
+    rejected.write.parquet(next_version(spark, f"{table}_rejected", folder))
+
+    accepted = texts.where(F.size(bad_columns) == 0).select(*values)
+    if operation == "create":
+        accepted.write.parquet(next_version(spark, table, folder))
+    else:
+        in_table_order = conform_batch(spark.read.parquet(*stored_paths), accepted)
+        in_table_order.write.parquet(next_version(spark, table, folder, "added"))

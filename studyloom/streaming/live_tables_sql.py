@@ -1,7 +1,7 @@
 """What each stream must arrive at, whatever the order and batching of its input, stated in DuckDB SQL."""
 
-from studyloom.plans.ledger.sql import UNREGISTERED_PATHS, base_name
-from studyloom.plans.surveys.sql import RESPONSES, given
+from studyloom.plans.ledger_sql import UNREGISTERED_PATHS, base_name
+from studyloom.plans.surveys_sql import RESPONSES, given
 
 STREAM_SURVEY_UPSERT = f"""
 SELECT project, report, record_id, redcap_event_name, row_id, fetched_at, payload FROM ({RESPONSES})

@@ -8,7 +8,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from studyloom.scales import ALL_ITEMS
+from studyloom.sources.schemas import ALL_ITEMS
 
 SUBJECTS = ["1", "2", "007", "é3", "4\n", *map(str, range(5, 48))]
 EVENTS = ["enrollment_arm_1", "v1_arm_1", "v1_retest_arm_1", "v2_arm_1", "v12_arm_2", "V3_arm_1", "xv04_arm_7v5_arm_6"]

@@ -4,12 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from studyloom.session import build_session
-from studyloom.sources.catalog import TABLES
-from studyloom.sources.warehouse import Warehouse
 from tests.awkward_study import awkward_tables
-from tests.support import write_tables
+from tests.support import TABLES, Study, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,9 +18,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -58,12 +59,12 @@ def any_study(request):
 
 
 @pytest.fixture
-def store(spark, tmp_path):
-    """An empty warehouse."""
-    return Warehouse(spark, tmp_path / "warehouse")
+def blank(spark, tmp_path):
+    """A study folder without tables, which jobs both read and write."""
+    return Study(spark, str(tmp_path / "study"), str(tmp_path / "study"))
 
 
 @pytest.fixture
-def study_store(spark, tmp_path, small_study):
-    """A warehouse that starts from the smallest study."""
-    return Warehouse(spark, tmp_path / "warehouse", small_study)
+def trial(spark, tmp_path, small_study):
+    """The smallest study, with a folder for what jobs write."""
+    return Study(spark, small_study, str(tmp_path / "output"))

@@ -2,24 +2,65 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studyloom.sources.catalog import TABLES
-from studyloom.sources.warehouse import Warehouse
+from studyloom.sources import schemas
+from studyloom.sources.folders import next_version, table_paths
+
+TABLES = {
+    "data_dictionary": schemas.DATA_DICTIONARY,
+    "disease_categories": schemas.DISEASE_CATEGORIES,
+    "survey_export": schemas.SURVEY_EXPORT,
+    "subjects": schemas.SUBJECTS,
+    "study_forms": schemas.STUDY_FORMS,
+    "rating_scales": schemas.RATING_SCALES,
+    "log_session": schemas.LOG_SESSION,
+    "log_task": schemas.LOG_TASK,
+    "log_sensor_file": schemas.LOG_SENSOR_FILE,
+    "log_file": schemas.LOG_FILE,
+    "disk_files": schemas.DISK_FILES,
+    "transfer_listing": schemas.TRANSFER_LISTING,
+}
 
 
 class Stopped(Exception):
     """Stands for a job being killed."""
 
 
+@dataclass
+class Study:
+    """Delivered tables that stay as they are, and the folder into which jobs write their versions."""
+
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+
+    def run(self, job, *args, **options):
+        return job(self.spark, self.data_dir, self.output_dir, *args, **options)
+
+    def paths(self, table):
+        return table_paths(self.spark, table, self.output_dir, self.data_dir, missing_ok=True)
+
+    def read(self, table):
+        return self.spark.read.parquet(*self.paths(table))
+
+    def write(self, table, rows, kind="whole"):
+        rows.write.parquet(next_version(self.spark, table, self.output_dir, kind))
+
+    def versions(self, table):
+        """The names of the finished versions of a table."""
+        return sorted(marker.parent.name for marker in Path(self.output_dir, table).glob("*/_SUCCESS"))
+
+
 def arrow_table(schema, rows):
     """Rows, as tuples or as dicts that may omit nulls, under a Spark schema."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -36,7 +77,7 @@ def write_tables(folder, **tables):
     """Write rows of the study's tables into a data folder, and return its path."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLES[name].schema, rows), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(TABLES[name], rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -96,18 +137,19 @@ def settings(spark, values):
 
 @contextmanager
 def stopped_before_commit(table, after=0, raises=Stopped):
-    """Expect the block to be stopped when its data for a table is written but not yet published.
+    """Expect the block to be stopped when its files for a table are written but not yet marked as finished.
 
     The first `after` changes of that table go through.
     """
-    commit, seen = Warehouse._commit, []
+    write, seen = DataFrameWriter.parquet, []
 
-    def commit_or_stop(store, name, *rest):
-        seen.append(name)
-        if name == table and seen.count(table) > after:
+    def write_or_stop(writer, path):
+        seen.append(Path(path).parent.name)
+        if seen[-1] == table and seen.count(table) > after:
+            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path)
             raise Stopped(table)
-        commit(store, name, *rest)
+        write(writer, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raises):
-        patch.setattr(Warehouse, "_commit", commit_or_stop)
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
         yield

@@ -4,12 +4,16 @@ import shutil
 
 import pytest
 
-from studyloom.cli import COMMANDS, main
-from studyloom.sources.warehouse import Warehouse
+from studyloom.cli import JOBS, main
 from tests.support import bag, write_tables
 
 
-def test_a_recording_is_registered_archived_verified_and_released(spark, tmp_path):
+def run(study, job, *options):
+    trial = [] if study.output_dir == study.data_dir else ["--output-dir", study.output_dir]
+    main([job, study.data_dir, *trial, *options])
+
+
+def test_a_recording_is_registered_archived_verified_and_released(blank, tmp_path):
     session = "1_2024-01-05"
     nas, archive = tmp_path / "nas", tmp_path / "archive"
     (nas / session).mkdir(parents=True)
@@ -19,91 +23,88 @@ def test_a_recording_is_registered_archived_verified_and_released(spark, tmp_pat
         (nas / session / name).write_text(name)
     paths = [f"{session}/{name}" for name in names]
     sensor = {"log_sensor_file_id": "s", "log_task_id": "t", "sensor_file_path": paths}
-    data = write_tables(tmp_path / "data", log_sensor_file=[sensor], log_task=[{"log_task_id": "t", "task_id": "walk"}])
-    store = Warehouse(spark, tmp_path / "warehouse")
-
-    def run(*words):
-        main(["--warehouse", str(tmp_path / "warehouse"), "--data", data, *words])
+    write_tables(blank.data_dir, log_sensor_file=[sensor], log_task=[{"log_task_id": "t", "task_id": "walk"}])
 
     volumes = ["--primary", str(nas), "--archives", str(archive)]
-    run("scan-disks", "--now", "2024-01-06", *volumes)
-    run("file-cycle", "--now", "2024-01-06", "--fill-level", "0.9", *volumes)
-    assert store.read("files_to_copy").count() == 3 and store.read("files_to_delete").isEmpty()
+    run(blank, "scan_disks", *volumes)
+    run(blank, "list_transfers", "--now", "2024-01-06", "--reserve-bytes", "0", *volumes)
+    run(blank, "nightly_file_cycle", "--now", "2024-01-06", "--fill-level", "0.9", *volumes)
+    assert blank.read("files_to_copy").count() == 3 and blank.read("files_to_delete").isEmpty()
 
     shutil.copytree(nas / session, archive / session)
     (archive / session / names[2]).write_text("damaged on purpose")
-    run("scan-disks", "--now", "2024-01-07", *volumes)
-    run("close-transfers", "--now", "2024-01-07")
-    run("file-cycle", "--now", "2024-06-01", "--fill-level", "0.9", *volumes)
-    assert bag(store.read("files_to_delete")) == bag([(str(nas / session), name) for name in names[:2]])
-    assert bag(store.read("files_to_copy").select("fname")) == bag([(f"{session}/{names[2]}",)])
+    run(blank, "scan_disks", *volumes)
+    run(blank, "close_finished_transfers", "--now", "2024-01-07")
+    run(blank, "list_transfers", "--now", "2024-06-01", *volumes)
+    run(blank, "nightly_file_cycle", "--now", "2024-06-01", "--fill-level", "0.9", *volumes)
+    assert bag(blank.read("files_to_delete")) == bag([(str(nas / session), name) for name in names[:2]])
+    assert bag(blank.read("files_to_copy").select("fname")) == bag([(f"{session}/{names[2]}",)])
 
 
 @pytest.mark.parametrize(
     ("words", "written"),
     [
-        ("refresh-dictionary --projects satellite", "rc_data_dictionary"),
-        ("refresh-surveys satellite --reports falls", "rc_falls"),
-        ("load-subjects --target second --projects satellite", "second"),
-        ("wide-table --target wide --assessments prom", "wide"),
-        ("register-files --now 2025-01-15 --ledger other", "other"),
-        ("prepare-copies --now 2025-01-15", "files_to_copy"),
-        ("free-storage --now 2025-01-15 --fill-level 0.5 --threshold 0.4 --dry-run", "deletion_candidates"),
-        ("repair-ledger-paths", "log_file"),
-        ("repair-sensor-paths 2024-07-01 2024-07-03", "log_sensor_file"),
-        ("backfill-sessions", "log_session"),
-        ("correct-task-subjects", "log_task"),
-        ("attach-task-files", "log_task"),
-        ("copy-table log_file backup", "backup"),
-        ("copy-table log_session texts --as-text", "texts"),
-        ("delete-rows log_file is_deleted", "log_file"),
-        ("drop-table log_task", "log_task"),
-        ("train severity", "severity_model"),
-        ("query visit_dates_clean --by-subject --target visits", "visits"),
+        ("dictionary_refresh --projects satellite", "rc_data_dictionary"),
+        ("satellite_study_refresh --reports falls", "rc_falls"),
+        ("subject_load --target second --projects satellite", "second"),
+        ("clinical_wide --target wide --assessments prom", "wide"),
+        ("register_new_files --now 2025-01-15 --ledger-name other", "other"),
+        ("copy_sessions --now 2025-01-15", "files_to_copy"),
+        ("delete_copied_files --now 2025-01-15 --fill-level 0.5 --threshold 0.4 --dry-run", "deletion_candidates"),
+        ("repair_ledger_paths", "log_file"),
+        ("repair_sensor_paths --since 2024-07-01 --until 2024-07-03", "log_sensor_file"),
+        ("backfill_sessions", "log_session"),
+        ("update_task_subjects", "log_task"),
+        ("attach_task_files", "log_task"),
+        ("ledger_backup_copy --target backup", "backup"),
+        ("export_as_text --table log_session", "log_session_text"),
+        ("delete_rows --table log_file --condition is_deleted", "log_file"),
+        ("export_view --view visit_dates_clean", "visit_dates_clean"),
+        ("storage_growth --save-as growth", "growth"),
     ],
 )
-def test_a_command_writes_its_table(study_store, small_study, words, written):
-    main(["--warehouse", str(study_store.root), "--data", small_study, *words.split()])
-    assert study_store.version(written).number == 1
+def test_a_command_writes_its_table(trial, words, written):
+    run(trial, *words.split())
+    assert len(trial.versions(written)) == 1
 
 
-def test_a_query_that_stands_for_a_job_is_only_a_trial(study_store, small_study, capsys):
-    main(["--warehouse", str(study_store.root), "--data", small_study, "query", "purge_ledger_rows"])
-    assert "operation_id" in capsys.readouterr().out and study_store.version("log_file").number == 0
+def test_a_model_is_kept_where_it_is_asked_for(trial, tmp_path):
+    run(trial, "learn_severity_from_survey", "--model-dir", str(tmp_path / "severity"))
+    assert (tmp_path / "severity" / "model").is_dir()
 
 
-def test_sql_over_views(study_store, small_study, capsys):
+def test_sql_over_views(trial, capsys):
     text = "SELECT count(*) > 0 FROM scale_bars JOIN subjects USING (subject_id)"
-    main(["--warehouse", str(study_store.root), "--data", small_study, "sql", text, "--views", "--names", "rated"])
+    run(trial, "named_sql_report", "--query", text, "--names", "rated")
     assert "|true |" in capsys.readouterr().out
 
 
-def test_the_fill_level_is_measured_unless_it_is_given(study_store, small_study, tmp_path):
-    free_storage = ["--warehouse", str(study_store.root), "--data", small_study, "free-storage", "--primary"]
-    with pytest.raises(SystemExit, match="no volume is mounted"):
-        main([*free_storage, str(tmp_path / "absent")])
-    main([*free_storage, str(tmp_path), "--threshold", "1"])
-    assert not study_store.exists("files_to_delete")
-    main([*free_storage, str(tmp_path), "--threshold", "0"])
-    assert study_store.exists("files_to_delete")
+def test_the_fill_level_is_measured_unless_it_is_given(trial, tmp_path):
+    with pytest.raises(SystemExit, match="absent"):
+        run(trial, "delete_copied_files", "--primary", str(tmp_path / "absent"))
+    run(trial, "delete_copied_files", "--primary", str(tmp_path), "--threshold", "1")
+    assert not trial.paths("files_to_delete")
+    run(trial, "delete_copied_files", "--primary", str(tmp_path), "--threshold", "0")
+    assert trial.paths("files_to_delete")
 
 
-def test_cohorts_from_a_configuration_file(study_store, small_study, tmp_path, capsys):
+def test_cohorts_from_a_configuration_file(trial, tmp_path, capsys):
     (tmp_path / "cohorts.json").write_text('[{"name": "controls", "short_names": ["CTL1"]}]')
-    run = ["--warehouse", str(study_store.root), "--data", small_study]
-    main([*run, "select-cohorts", str(tmp_path / "cohorts.json"), "--target", "members"])
-    assert bag(study_store.read("members").select("cohort", "disease").distinct()) == bag([("controls", "Control")])
-    main([*run, "list-tables"])
-    assert "members" in capsys.readouterr().out.split()
+    run(trial, "cohort_pair", "--config-path", str(tmp_path / "cohorts.json"), "--save-as", "members")
+    assert bag(trial.read("members").select("cohort", "disease").distinct()) == bag([("controls", "Control")])
+    main(["list_tables", trial.output_dir])
+    assert capsys.readouterr().out.split() == ["members"]
+    main(["drop_table", trial.output_dir, "--table", "members"])
+    assert not trial.paths("members")
 
 
-def test_a_refusal_ends_with_its_reason(store):
+def test_a_refusal_ends_with_its_reason(blank):
     with pytest.raises(SystemExit, match="there is no table log_file"):
-        main(["--warehouse", str(store.root), "repair-ledger-paths"])
+        run(blank, "repair_ledger_paths")
 
 
-@pytest.mark.parametrize("name", COMMANDS)
+@pytest.mark.parametrize("name", JOBS)
 def test_every_command_has_help(name, capsys):
     with pytest.raises(SystemExit) as ending:
-        main(["--warehouse", "unused", name, "--help"])
+        main([name, "--help"])
     assert ending.value.code == 0 and name in capsys.readouterr().out

@@ -3,21 +3,22 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-
-from studyloom.plans.ledger.queries import approx_copy_delay
-from studyloom.plans.ledger.sql import COPY_DELAYS
-from studyloom.plans.logs.queries import approx_subjects_per_device
-from studyloom.plans.logs.sql import EXACT_DEVICE_USE
-from studyloom.plans.models import diagnosis, queries, severity, sql
-from studyloom.plans.models.linear import HELD_OUT, load_scores
-from studyloom.plans.models.profiles import cluster_ratings, fit_profiles
-from studyloom.plans.research.queries import approx_score_norms
-from studyloom.plans.research.sql import QUESTIONNAIRE_TOTALS_BY_AGE
-from studyloom.scales import SARA
-from studyloom.sources.catalog import FORM_KEY
-from studyloom.sources.warehouse import Warehouse
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import functions as F
+
+from studyloom.plans import models, models_sql
+from studyloom.plans.archive import approx_copy_delay
+from studyloom.plans.archive_sql import COPY_DELAYS
+from studyloom.plans.logs import approx_subjects_per_device
+from studyloom.plans.logs_sql import EXACT_DEVICE_USE
+from studyloom.plans.research import approx_score_norms
+from studyloom.plans.research_sql import QUESTIONNAIRE_TOTALS_BY_AGE
+from studyloom.sources.schemas import FORM_KEY, SARA
 from tests.support import assert_matches_sql, bag, frame, records, run_duckdb
 
+MODEL_INPUTS = ("rating_scales", "study_forms", "disease_categories", "data_dictionary")
+
 
 def assert_percentiles(result, exact_sql, folder, shares):
     groups = {row[:-1]: np.array(row[-1]) for row in bag(run_duckdb(exact_sql, folder))}
@@ -47,26 +48,25 @@ def test_device_use_estimates(spark, any_study):
         assert estimates == pytest.approx(exact[key][1:], rel=0.05, abs=2)
 
 
-def test_diagnosis_groups(spark, any_study, study):
-    store = Warehouse.trial(spark, any_study)
-    result = diagnosis.train_group_model(store)
-    assert_matches_sql(result.drop("predicted_group"), sql.LABELLED_RATINGS, any_study)
+def test_diagnosis_groups(spark, any_study, study, tmp_path):
+    result = models.learn_diagnosis_group(spark, any_study, str(tmp_path))
+    assert_matches_sql(result.drop("predicted_group"), models_sql.LABELLED_RATINGS, any_study)
     rows = result.collect()
-    assert {row.predicted_group for row in rows} <= set(diagnosis.GROUPS)
-    quality = store.read("diagnosis_group_quality").collect()
+    assert {row.predicted_group for row in rows} <= set(models.GROUPS)
+    quality = spark.read.parquet(f"{tmp_path}/quality").collect()
     assert sum(row.ratings for row in quality) == sum(row.held_out for row in rows)
     if any_study == study:
         assert np.mean([row.predicted_group == row.actual_group for row in rows]) >= 0.7
         assert np.mean([row.predicted_group == row.actual_group for row in rows if row.held_out]) >= 0.65
 
-    scored = diagnosis.predict_groups(store, store.read("rating_scales"))
+    ratings = spark.read.parquet(f"{any_study}/rating_scales.parquet")
+    scored = models.predict_diagnosis_group(LogisticRegressionModel.load(f"{tmp_path}/model"), ratings)
     assert result.join(scored, [*FORM_KEY, "predicted_group"]).count() == len(rows)
 
 
-def test_severity_estimates(spark, any_study, study):
-    store = Warehouse.trial(spark, any_study)
-    result = severity.train_severity_model(store)
-    assert_matches_sql(result.drop("predicted_sara_total"), sql.SELF_REPORTS, any_study)
+def test_severity_estimates(spark, any_study, study, tmp_path):
+    result = models.learn_severity_from_survey(spark, any_study, str(tmp_path))
+    assert_matches_sql(result.drop("predicted_sara_total"), models_sql.SELF_REPORTS, any_study)
     rows = result.toArrow().to_pandas()
     assert np.isfinite(rows.predicted_sara_total).all()
     if any_study == study:
@@ -75,27 +75,32 @@ def test_severity_estimates(spark, any_study, study):
         for part in (rated, rated[rated.held_out]):
             error = np.sqrt(np.mean((part.predicted_sara_total - part.sara_total) ** 2))
             assert error <= 0.7 * np.sqrt(np.mean((guess - part.sara_total) ** 2))
-        assert store.read("severity_quality").where("held_out").first().error == pytest.approx(error)
+        assert spark.read.parquet(f"{tmp_path}/quality").where(F.col("held_out")).first().error == pytest.approx(error)
 
 
 @pytest.mark.parametrize(
-    ("train", "model"),
-    [(diagnosis.train_group_model, diagnosis.MODEL), (severity.train_severity_model, severity.MODEL)],
+    ("learn", "weights"),
+    [
+        (models.learn_diagnosis_group, lambda path: LogisticRegressionModel.load(path).coefficientMatrix),
+        (models.learn_severity_from_survey, lambda path: LinearRegressionModel.load(path).coefficients),
+    ],
+    ids=["diagnosis", "severity"],
 )
-def test_held_out_subjects_do_not_shape_a_model(spark, study, train, model):
-    whole, without = Warehouse.trial(spark, study), Warehouse.trial(spark, study)
-    for name in ("rating_scales", "study_forms"):
-        without.replace(name, without.read(name).where(f"NOT ({HELD_OUT})"))
-    train(whole)
-    train(without)
-    for one, other in zip(load_scores(whole, model), load_scores(without, model), strict=True):
-        assert one.weights == pytest.approx(other.weights, abs=1e-6)
-
-
-def test_motor_profiles(spark, any_study, study):
-    store = Warehouse.trial(spark, any_study)
-    rows = cluster_ratings(store).collect()
-    point_of = {row[:2]: row[2] for row in bag(run_duckdb(sql.SARA_POINTS, any_study))}
+def test_held_out_subjects_do_not_shape_a_model(spark, study, tmp_path, learn, weights):
+    for name in MODEL_INPUTS:
+        rows = spark.read.parquet(f"{study}/{name}.parquet")
+        if "subject_id" in rows.columns:
+            rows = rows.where(~F.col("subject_id").rlike(models.HELD_OUT_SUBJECT))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    learn(spark, study, f"{tmp_path}/whole")
+    learn(spark, str(tmp_path), f"{tmp_path}/without")
+    whole, without = (weights(f"{tmp_path}/{name}/model").toArray() for name in ("whole", "without"))
+    assert whole == pytest.approx(without, abs=1e-6)
+
+
+def test_motor_profiles(spark, any_study, study, tmp_path):
+    rows = models.learn_motor_profiles(spark, any_study, str(tmp_path)).collect()
+    point_of = {row[:2]: row[2] for row in bag(run_duckdb(models_sql.SARA_POINTS, any_study))}
     assert sorted(row[:2] for row in rows) == sorted(point_of)
     if not rows:
         return
@@ -105,7 +110,7 @@ def test_motor_profiles(spark, any_study, study):
     assert len({(*point, profile) for point, profile in zip(points, profiles)}) == len(set(point_of.values()))
     means = np.array([points[profiles == profile].mean(axis=0) for profile in (1, 2, 3, 4)])
     assert (np.diff(means.sum(axis=1)) >= 0).all()
-    assert np.array(sorted(store.read("motor_profiles").collect()))[:, 1:] == pytest.approx(means)
+    assert np.array(sorted(spark.read.parquet(f"{tmp_path}/means").collect()))[:, 1:] == pytest.approx(means)
     distances = ((points - means[profiles - 1]) ** 2).sum(axis=1)
     assert [row.squared_distance for row in rows] == pytest.approx(distances)
     if any_study == study:
@@ -115,15 +120,15 @@ def test_motor_profiles(spark, any_study, study):
 @pytest.mark.parametrize("distinct", [1, 3, 4, 5])
 def test_every_profile_is_used_even_if_one_point_dominates(spark, distinct):
     rows = [(0,) * 12] * 5_000 + [(n,) + (0,) * 11 for n in range(distinct)]
-    fitted = fit_profiles(frame(spark, ", ".join(f"{item} smallint" for item in SARA.items), rows), 4)
+    fitted = models.fit_profiles(frame(spark, ", ".join(f"{item} smallint" for item in SARA.items), rows), 4)
     assert len(fitted) == min(distinct, 4)
 
 
 @pytest.mark.parametrize(
-    "learn", [queries.learn_diagnosis_group, queries.learn_severity_from_survey, queries.learn_motor_profiles]
+    "learn", [models.learn_diagnosis_group, models.learn_severity_from_survey, models.learn_motor_profiles]
 )
 def test_models_do_not_depend_on_the_order_or_split_of_the_input(spark, study, tmp_path, learn):
-    for name in ("rating_scales", "study_forms", "disease_categories", "data_dictionary"):
+    for name in MODEL_INPUTS:
         table = pq.read_table(f"{study}/{name}.parquet")
         (tmp_path / f"{name}.parquet").mkdir()
         for part, places in enumerate(np.array_split(np.random.default_rng(1).permutation(len(table)), 5)):

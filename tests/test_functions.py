@@ -1,19 +1,16 @@
 """Column expressions, against values worked out by hand or by the standard library."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pytest
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import functions as F
 
-from studyloom.functions.answers import is_json_object, parse_payload, reports_error, ticked_boxes
-from studyloom.functions.dates import completed_years, local_time, rounded_years, seconds_between, whole_days_apart
-from studyloom.functions.forms import is_complete, score, visit_numbers
-from studyloom.functions.paths import base_name, with_trailing_slash, without_trailing_slash
-from studyloom.functions.text import sql_text
-from studyloom.functions.value_types import fits
-from studyloom.scales import ALL_ITEMS, UHDRS
-from tests.support import frame, records
+from studyloom.functions.answers import export_fault, parse_answer
+from studyloom.plans.research import rounded_age
+from studyloom.plans.views import visit_context, visit_dates_clean
+from studyloom.sources.schemas import ALL_ITEMS, UHDRS
+from tests.support import bag, frame, records, write_tables
 
 
 def evaluate(spark, schema, rows, expression):
@@ -26,37 +23,39 @@ def check(spark, expression, cases, kind="string"):
     assert evaluate(spark, f"value {kind}", [(value,) for value in cases], expression) == list(cases.values())
 
 
-def test_ages_agree_with_calendar_arithmetic(spark):
-    def birthdays(born, on):
-        return on.year - born.year - ((on.month, on.day) < (born.month, born.day))
+BIRTHS = [date(2000, 2, 29), date(1999, 8, 31), date(2000, 1, 31), date(2001, 12, 1)]
+BIRTHS_AND_DAYS = [(born, date(1998, 1, 1) + timedelta(days)) for born in BIRTHS for days in range(2_700)]
 
-    births = [date(2000, 2, 29), date(1999, 8, 31), date(2000, 1, 31), date(2001, 12, 1)]
-    pairs = [(born, date(1998, 1, 1) + timedelta(days)) for born in births for days in range(2_700)]
-    gaps = [relativedelta(on, born) for born, on in pairs]
-    born, on = F.col("born"), F.col("day")
-    assert evaluate(spark, "born date, day date", pairs, completed_years(born, on)) == [
-        birthdays(born, on) if born <= on else -birthdays(on, born) for born, on in pairs
-    ]
-    assert evaluate(spark, "born date, day date", pairs, rounded_years(born, on)) == [
+
+def test_rounded_ages_agree_with_calendar_arithmetic(spark):
+    gaps = [relativedelta(on, born) for born, on in BIRTHS_AND_DAYS]
+    assert evaluate(spark, "born date, day date", BIRTHS_AND_DAYS, rounded_age(F.col("born"), F.col("day"))) == [
         round(gap.years + gap.months / 12 + gap.days / 365) for gap in gaps
     ]
 
 
-def test_elapsed_time_ignores_daylight_saving(spark):
-    start, end = local_time(datetime(2024, 3, 9, 2, 30)), local_time(datetime(2024, 3, 11, 2, 30))
-    assert evaluate(spark, "n int", [(0,)], seconds_between(start, end)) == [2 * 86_400]
-    assert evaluate(spark, "n int", [(0,)], whole_days_apart(end, start)) == [2]
-
+def test_the_age_at_a_visit_counts_birthdays(spark, tmp_path):
+    def birthdays(born, on):
+        return on.year - born.year - ((on.month, on.day) < (born.month, born.day))
 
-def test_visit_numbers(spark):
-    cases = {"v12_arm_2": [12, 2], "xv03_arm_4v5_arm_6": [3, 4]}
-    cases |= dict.fromkeys(["enrollment_arm_1", "V1_arm_1"], [None, None])
-    check(spark, F.array(*visit_numbers("value")), cases)
+    folder = write_tables(
+        tmp_path,
+        subjects=[{"subject_id": str(born), "date_of_birth_subject": born} for born in BIRTHS],
+        log_session=[(number, str(born), on) for number, (born, on) in enumerate(BIRTHS_AND_DAYS)],
+        study_forms=[(str(born), str(on), {"visit_date": on}) for born, on in BIRTHS_AND_DAYS],
+        rating_scales=[],
+        data_dictionary=[],
+    )
+    ages = [birthdays(born, on) if born <= on else -birthdays(on, born) for born, on in BIRTHS_AND_DAYS]
+    assert bag(visit_context(spark, folder).select("log_session_id", "age")) == bag(list(enumerate(ages)))
 
 
-def test_status_and_scores(spark):
-    check(spark, is_complete("value"), {2: True, 1: False, None: False}, "int")
-    check(spark, score("value", divisor=10), {15: 1.5, 95: 9.5, 96: None, None: None}, "smallint")
+def test_visit_numbers_and_status(spark, tmp_path):
+    statuses = {"v12_arm_2": 2, "xv03_arm_4v5_arm_6": 1, "enrollment_arm_1": None, "V1_arm_1": 2}
+    folder = write_tables(tmp_path, study_forms=[("1", event, {"complete": code}) for event, code in statuses.items()])
+    assert bag(visit_dates_clean(spark, folder).select("sequence_num", "study_arm", "complete")) == bag(
+        [(12, 2, True), (3, 4, False), (None, None, False), (None, None, True)]
+    )
 
 
 def test_item_names():
@@ -64,36 +63,29 @@ def test_item_names():
     assert {"uhdrs_luria", "uhdrs_gait", "uhdrs_finger_taps_right"} <= set(UHDRS.clean_items)
 
 
-def test_paths(spark):
-    check(spark, base_name("value"), {"a/b/c d": "c d", "c": "c", "a/": "", None: None})
-    check(spark, with_trailing_slash("value"), {"/a": "/a/", "/a/": "/a/", None: None})
-    check(spark, without_trailing_slash("value"), {"/a": "/a", "/a/": "/a", "/a//": "/a/", None: None})
+def faults(spark, payloads):
+    rows = [("1", "v1", payload) for payload in payloads]
+    return evaluate(spark, "record_id string, redcap_event_name string, payload string", rows, export_fault())
 
 
 def test_only_a_whole_json_object_is_a_payload(spark):
-    # The payloads are corrupted on purpose.
+    # The payloads are made up for the test and corrupted on purpose.
     good = ["{}", ' {"a": "b"}\n', '{"a": {"b": [1]}, "c": null}']
     bad = [None, "", "null", "3", "[{}]", '{"a":"b"', '{"a":"b"} x', "{}{}", "{},{}", "{}]", "{'a':'b'}", '{"a":"\n"}']
     bad += ['{"a":"\\q"}', '{"a":"b",}', '{"a":NaN}', "{},null", "{},null]"]
-    check(spark, is_json_object("value"), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
+    assert set(faults(spark, good)) == {None}
+    assert set(faults(spark, bad)) == {"payload is not a whole JSON object"}
 
 
 def test_an_error_is_a_key_not_a_word(spark):
-    cases = {'{"error":null}': True, '{"\\u0065rror":""}': True, '{"a":"error"}': False, '{"a":{"error":""}}': False}
-    check(spark, reports_error("value"), cases)
-
-
-def test_ticked_boxes_are_in_numeric_order(spark):
-    payloads = ['{"f___10":"1","f___2":"1","f___3":"0","ff___1":"1"}', '{"f___1":""}', '{"f":"1","f___x":"1"}']
-    rows = frame(spark, "payload string", [(text,) for text in payloads])
-    rows = rows.withColumn("answers", parse_payload("payload"))
-    assert dict(rows.select("payload", ticked_boxes("f")).collect()) == dict(zip(payloads, [[2, 10], [], None]))
+    assert set(faults(spark, ['{"error":null}', '{"\\u0065rror":""}'])) == {"the server answered with an error"}
+    assert set(faults(spark, ['{"a":"error"}', '{"a":{"error":""}}'])) == {None}
 
 
 @pytest.mark.parametrize(
     ("database_type", "fitting", "misfits"),
     [
-        ("smallint", ["3", "3.00", "-32768", "007"], ["32768", "2.5", "3.", "+3", " 3", "3\n", "٣"]),
+        ("smallint", ["3", "3.00", "-32768", "007"], ["32768", "2.5", "3.", "+3", "-", ".", " ", "x", " 3", "3\n", "٣"]),
         ("bigint", ["9223372036854775807.0"], ["9223372036854775808", "1e3"]),
         ("double precision", ["-1.25", "7"], [".5", "NaN", "1e3"]),
         ("boolean", ["0", "1"], ["true", "1.0"]),
@@ -101,14 +93,9 @@ def test_ticked_boxes_are_in_numeric_order(spark):
         ("timestamp", ["2024-03-10 02:30"], ["2024-03-10", "2024-03-10 24:00", "2024-02-30 10:00"]),
         ("timestamp", ["2024-03-10 23:59:59"], ["2024-03-10 23:59:60", "2024-03-10 23:59:59.5"]),
         ("varchar(15)", ["😀" * 15], ["x" * 16]),
-        ("text", ["anything\n"], []),
+        ("text", ["anything\n", "NaN"], ["", "None", "nan", None]),
     ],
 )
 def test_values_that_fit(spark, database_type, fitting, misfits):
     cases = dict.fromkeys(fitting, True) | dict.fromkeys(misfits, False)
-    check(spark, fits(F.col("value"), F.lit(database_type)), cases)
-
-
-def test_any_text_survives_as_a_sql_literal(spark):
-    text = "it's \\ \\n \n \"${spark.app.name}\" \\% `é😀`"
-    assert evaluate(spark, "n int", [(0,)], F.expr(sql_text(text))) == [text]
+    check(spark, parse_answer(F.col("value"), database_type).isNotNull(), cases)

@@ -4,44 +4,45 @@ import hashlib
 from collections import Counter
 
 import pytest
-
-from studyloom.errors import ConstraintError, StudyError
-from studyloom.plans.ledger import sql
-from studyloom.plans.ledger.cycle import run_file_cycle
-from studyloom.plans.ledger.deletion import free_primary_storage
-from studyloom.plans.ledger.inventory import take_inventory
-from studyloom.plans.ledger.queries import AS_OF, FILL_LEVEL, assign_archive_volumes, pending_transfers
-from studyloom.plans.ledger.register import register_files
-from studyloom.plans.ledger.repair import repair_ledger
-from studyloom.plans.ledger.storage import STUDY_STORAGE, Storage
-from studyloom.plans.ledger.transfers import close_transfers, prepare_copies
-from studyloom.plans.ledger.volumes import volumes_with_room
-from studyloom.plans.logs.queries import FOLDER_FAULT
-from studyloom.plans.logs.sensors import repair_paths
-from studyloom.plans.logs.sql import BACKFILL_SESSIONS
-from studyloom.plans.logs.tasks import attach_files, backfill, correct_subjects
-from studyloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, bag, run_duckdb, stopped_before_commit
+from pyspark.sql import functions as F
+
+from studyloom.plans import archive_sql, ledger_sql
+from studyloom.plans.archive import assign_archive_volumes, pending_transfers, volumes_with_room
+from studyloom.plans.ledger import (
+    AS_OF,
+    STUDY_STORAGE,
+    Storage,
+    close_finished_transfers,
+    copy_sessions,
+    delete_copied_files,
+    nightly_file_cycle,
+    register_new_files,
+    repair_ledger_paths,
+)
+from studyloom.plans.logs import attach_task_files, backfill_sessions, repair_sensor_paths, update_task_subjects
+from studyloom.plans.logs_sql import BACKFILL_SESSIONS
+from studyloom.sources.disk_scan import take_inventory
+from tests.support import Study, assert_matches_sql, bag, run_duckdb, stopped_before_commit
 
 
 @pytest.fixture
 def books(spark, tmp_path, awkward_study):
-    return Warehouse(spark, tmp_path / "warehouse", awkward_study)
+    return Study(spark, awkward_study, str(tmp_path))
 
 
 def test_registering_twice_or_after_a_stop_adds_no_row_twice(books, awkward_study):
     before = books.read("log_file")
     with stopped_before_commit("log_file"):
-        register_files(books, AS_OF)
-    added = register_files(books, AS_OF)
-    assert register_files(books, AS_OF).isEmpty()
-    assert_matches_sql(added, sql.REGISTER_NEW_FILES, awkward_study)
-    assert_matches_sql(books.read("absent_sensor_files"), sql.ABSENT_SENSOR_FILES, awkward_study)
+        books.run(register_new_files)
+    added = books.run(register_new_files)
+    assert books.run(register_new_files).isEmpty()
+    assert_matches_sql(added, ledger_sql.REGISTER_NEW_FILES, awkward_study)
+    assert_matches_sql(books.read("absent_sensor_files"), ledger_sql.ABSENT_SENSOR_FILES, awkward_study)
     assert bag(books.read("log_file")) == bag(before) + bag(added)
 
 
 def test_a_new_ledger_starts_at_one(books):
-    register_files(books, AS_OF, ledger_name="new_ledger")
+    books.run(register_new_files, ledger_name="new_ledger")
     ids = sorted(row.operation_id for row in books.read("new_ledger").collect())
     assert ids and ids == list(range(1, len(ids) + 1))
 
@@ -49,68 +50,69 @@ def test_a_new_ledger_starts_at_one(books):
 def test_preparing_copies_writes_its_lists_and_then_the_ledger(books, awkward_study):
     before = books.read("log_file")
     with stopped_before_commit("log_file"):
-        prepare_copies(books, AS_OF)
+        books.run(copy_sessions)
     assert bag(books.read("log_file")) == bag(before)
 
-    done = Counter(row.action for row in prepare_copies(books, AS_OF).collect())
+    done = Counter(row.action for row in books.run(copy_sessions).collect())
     assert set(done) == {"close", "drop", "reopen", "insert"}
     assert books.read("log_file").count() == before.count() + done["insert"] - done["drop"]
     assert books.read("dropped_transfers").count() == done["drop"]
     to_copy = books.read("files_to_copy").select("operation_id", "fname")
-    assert bag(to_copy) == bag(books.read("log_file").where("NOT is_finished").select(to_copy.columns))
-    unresolved = f"SELECT line_id FROM ({sql.RESOLVE_LISTED_FILES}) WHERE outcome IN ('unresolved', 'malformed')"
+    assert bag(to_copy) == bag(books.read("log_file").where(~F.col("is_finished")).select(to_copy.columns))
+    lines = ledger_sql.RESOLVE_LISTED_FILES
+    unresolved = f"SELECT line_id FROM ({lines}) WHERE outcome IN ('unresolved', 'malformed')"
     assert_matches_sql(books.read("unresolved_files").select("line_id"), unresolved, awkward_study)
 
 
 def test_closing_transfers_keeps_every_row_and_settles_in_one_run(books):
     count = books.read("log_file").count()
-    close_transfers(books, AS_OF)
+    books.run(close_finished_transfers)
     once = books.read("log_file")
-    assert close_transfers(books, AS_OF.replace(year=2026)).where("is_finished").isEmpty()
+    assert books.run(close_finished_transfers, AS_OF.replace(year=2026)).where(F.col("is_finished")).isEmpty()
     assert once.count() == count and bag(books.read("log_file")) == bag(once)
 
 
 def test_deletion_is_careful(books):
     with pytest.raises(ValueError):
-        free_primary_storage(books, AS_OF, FILL_LEVEL, Storage(archives=()))
-    assert free_primary_storage(books, AS_OF, fill_level=0.84).isEmpty()
-    rehearsed = free_primary_storage(books, AS_OF, FILL_LEVEL, dry_run=True)
-    assert rehearsed.where("is_deleted").isEmpty()
-    assert books.version("log_file").number == 0 and not books.exists("files_to_delete")
-
-    deleted = books.read("log_file").where("is_deleted").count()
-    marked = free_primary_storage(books, AS_OF, FILL_LEVEL).where("is_deleted")
-    assert marked.count() == rehearsed.where("outcome = 'delete'").count() > 0
-    assert books.read("log_file").where("is_deleted").count() == deleted + marked.count()
+        books.run(delete_copied_files, storage=Storage(archives=()))
+    assert books.run(delete_copied_files, fill_level=0.84).isEmpty()
+    rehearsed = books.run(delete_copied_files, dry_run=True)
+    assert rehearsed.where(F.col("is_deleted")).isEmpty()
+    assert not books.versions("log_file") and not books.paths("files_to_delete")
+
+    deleted = books.read("log_file").where(F.col("is_deleted")).count()
+    marked = books.run(delete_copied_files).where(F.col("is_deleted"))
+    assert marked.count() == rehearsed.where(F.col("outcome") == "delete").count() > 0
+    assert books.read("log_file").where(F.col("is_deleted")).count() == deleted + marked.count()
     places = {(row.dest_dirname.removesuffix("/"), row.base_name) for row in marked.collect()}
     assert bag(books.read("files_to_delete")) == bag(list(places))
-    assert free_primary_storage(books, AS_OF, FILL_LEVEL).where("is_deleted").isEmpty()
+    assert books.run(delete_copied_files).where(F.col("is_deleted")).isEmpty()
 
 
 def test_the_cycle_resumes_after_a_stop_in_every_stage(books, awkward_study):
     for stages_passed in (0, 1, 1):
         with stopped_before_commit("log_file", after=stages_passed):
-            run_file_cycle(books, AS_OF, FILL_LEVEL)
+            books.run(nightly_file_cycle)
     for _ in range(2):
-        assert_matches_sql(run_file_cycle(books, AS_OF, FILL_LEVEL), sql.NIGHTLY_FILE_CYCLE, awkward_study)
-        assert books.version("log_file").number == 3
+        assert_matches_sql(books.run(nightly_file_cycle), ledger_sql.NIGHTLY_FILE_CYCLE, awkward_study)
+        assert len(books.versions("log_file")) == 3
     assert not books.read("files_to_copy").isEmpty() and not books.read("files_to_delete").isEmpty()
 
 
 def test_the_cycle_refuses_a_ledger_with_repeated_ids(books):
-    books.append("log_file", books.read("log_file").where("is_finished IS NULL").limit(1))
-    with pytest.raises(ConstraintError, match="operation_id"):
-        run_file_cycle(books, AS_OF, FILL_LEVEL)
-    assert not books.exists("files_to_delete")
+    books.write("log_file", books.read("log_file").where(F.isnull("is_finished")).limit(1), "added")
+    with pytest.raises(ValueError, match="operation_id"):
+        books.run(nightly_file_cycle)
+    assert not books.paths("files_to_delete")
 
 
 def test_backfill_stopped_between_its_two_writes_creates_no_session_twice(books, awkward_study):
     sessions = books.read("log_session")
     for table in ("log_session", "log_task"):
         with stopped_before_commit(table):
-            backfill(books)
-    plan = backfill(books)
-    assert backfill(books).isEmpty()
+            books.run(backfill_sessions)
+    plan = books.run(backfill_sessions)
+    assert books.run(backfill_sessions).isEmpty()
     assert_matches_sql(plan, BACKFILL_SESSIONS, awkward_study)
     assert bag(books.read("log_session")) == bag(sessions) + bag(plan.drop("log_task_id").distinct())
     assert books.read("log_task").join(plan, ["log_task_id", "log_session_id"]).count() == plan.count()
@@ -119,29 +121,29 @@ def test_backfill_stopped_between_its_two_writes_creates_no_session_twice(books,
 @pytest.mark.parametrize(
     ("repair", "table", "columns", "flag"),
     [
-        (repair_ledger, "log_file", ["src_dirname", "dest_dirname", "fname"], "changed"),
-        (lambda store: repair_paths(store, *FOLDER_FAULT), "log_sensor_file", ["sensor_file_path"], "changed"),
-        (attach_files, "log_task", ["task_notes_file", "task_output_files"], "changed"),
-        (correct_subjects, "log_task", ["subject_id"], "updated"),
+        (repair_ledger_paths, "log_file", ["src_dirname", "dest_dirname", "fname"], "changed"),
+        (repair_sensor_paths, "log_sensor_file", ["sensor_file_path"], "changed"),
+        (attach_task_files, "log_task", ["task_notes_file", "task_output_files"], "changed"),
+        (update_task_subjects, "log_task", ["subject_id"], "updated"),
     ],
     ids=["ledger paths", "sensor paths", "task files", "task subjects"],
 )
 def test_a_repair_touches_only_its_columns_and_only_once(books, repair, table, columns, flag):
     before = books.read(table)
-    assert not repair(books).where(flag).isEmpty()
+    assert not books.run(repair).where(F.col(flag)).isEmpty()
     after = books.read(table)
     assert after.dtypes == before.dtypes
     assert bag(after.drop(*columns)) == bag(before.drop(*columns))
-    assert repair(books).where(flag).isEmpty()
+    assert books.run(repair).where(F.col(flag)).isEmpty()
     assert bag(books.read(table)) == bag(after)
 
 
 def test_archive_volumes_stay_level(spark, any_study):
     assigned = {row.folder: row for row in assign_archive_volumes(spark, any_study).collect()}
     kept = [(row.folder, row.folder_bytes, None if row.is_new else row.archive_volume) for row in assigned.values()]
-    assert bag(kept) == bag(run_duckdb(sql.SESSION_FOLDERS, any_study))
+    assert bag(kept) == bag(run_duckdb(archive_sql.SESSION_FOLDERS, any_study))
 
-    used = dict(list(bag(run_duckdb(sql.ARCHIVE_LOADS, any_study))))
+    used = dict(list(bag(run_duckdb(archive_sql.ARCHIVE_LOADS, any_study))))
     new = {volume: [] for volume in STUDY_STORAGE.archives}
     for row in assigned.values():
         new[row.archive_volume] += [row.folder_bytes] if row.is_new else []
@@ -163,11 +165,11 @@ def test_pending_transfers_against_a_file_by_file_comparison(spark, any_study):
 
 def test_full_volumes_take_no_new_sessions():
     assert volumes_with_room({"a": 10, "b": 11, "c": 50}, reserve_bytes=10, keep_spare=1) == ["b", "c"]
-    with pytest.raises(StudyError):
+    with pytest.raises(ValueError):
         volumes_with_room({"a": 10, "b": 11}, reserve_bytes=10, keep_spare=1)
 
 
-def test_inventory_finds_every_file_under_its_exact_name(store, tmp_path):
+def test_inventory_finds_every_file_under_its_exact_name(spark, blank, tmp_path):
     names = ["empty", ".hidden", "_meta", "a b", "größe", "100%25 [x]*:?.gz", "sub/old/deep", "a\nb", "film.avi"]
     files = {("1_2024-01-01", name): name.encode() * place for place, name in enumerate(names)}
     files["old2", "large"] = bytes(range(256)) * 10_000
@@ -177,7 +179,7 @@ def test_inventory_finds_every_file_under_its_exact_name(store, tmp_path):
         (root / folder / name).write_bytes(content)
     (root / "old2" / "latest").symlink_to(root)
 
-    take_inventory(store, str(root))
-    assert bag(store.read("session_manifest").drop("modified_at")) == bag(
+    take_inventory(spark, str(root), blank.output_dir)
+    assert bag(blank.read("session_manifest").drop("modified_at")) == bag(
         [(*place, len(content), hashlib.sha1(content).hexdigest()) for place, content in files.items()]
     )

@@ -5,45 +5,30 @@ from datetime import date, datetime, timedelta
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from studyloom.operators import balance
-from studyloom.operators.constraints import broken_keys
-from studyloom.operators.diff import changed_rows
-from studyloom.operators.graphs import connected_groups, follow_chains
-from studyloom.operators.joins import lookup, salted_join, with_match, without_match
-from studyloom.operators.nearest import Timeline, nearest_rows
-from studyloom.operators.ordering import id_span, number_rows, with_previous
-from studyloom.operators.pick import first_per_key, last_per_key
-from studyloom.operators.runs import merge_runs
-from tests.support import bag, frame, settings
+from studyloom.operators.skew_safe import combine_per_key, follow_chains, nearest_records, number_rows
+from studyloom.plans import archive, surveys_sql
+from studyloom.plans.ledger import Storage
+from studyloom.plans.subjects import contract_to_stars
+from studyloom.plans.surveys import answer_change_history
+from studyloom.plans.tables import broken_keys
+from studyloom.streaming.live_tables import RECORDING_RUNS, merge_runs
+from tests.support import assert_matches_sql, bag, frame, settings, write_tables
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_null_keys_match_nothing(spark):
-    rows = frame(spark, "value string, key int", [("a", 1), ("b", 2), ("c", None)])
-    table = frame(spark, "key bigint, found string", [(1, "one"), (None, "none")])
-    assert bag(lookup(rows, table, ["key"])) == bag([(1, "a", "one"), (2, "b", None), (None, "c", None)])
-    assert bag(with_match(rows, table.union(table), ["key"])) == bag([("a", 1)])
-    assert bag(without_match(rows, table, ["key"])) == bag([("b", 2), ("c", None)])
-
-
 @pytest.mark.parametrize("rows_per_cell", [8, 10**6])
-def test_salted_join_gives_every_combination_once(spark, rows_per_cell):
+def test_every_combination_of_a_key_comes_once(spark, rows_per_cell):
     draw = random.Random(1)
     sides = [[(draw.choice(["hot"] * 4 + ["a", "b", name, None]), n % 17) for n in range(25)] for name in "xyz"]
     frames = [frame(spark, f"key string, {name} int", rows) for name, rows in zip("xyz", sides)]
-    joined = salted_join(frames, "key", rows_per_cell)
+    joined = combine_per_key(frames, "key", rows_per_cell)
     assert bag(joined) == bag([(*x, y[1], z[1]) for x, y, z in product(*sides) if x[0] and x[0] == y[0] == z[0]])
 
 
-def test_one_row_per_key(spark):
-    rows = frame(spark, "name string, key int, day int", [("a", 1, None), ("b", 1, 5), ("c", 1, 5), ("d", 2, None)])
-    assert bag(last_per_key(rows, ["key"], "day", "name")) == bag([("c", 1, 5), ("d", 2, None)])
-    assert bag(first_per_key(rows, ["key"], "day", "name")) == bag([("a", 1, None), ("d", 2, None)])
-
-
-def test_nearest_rows(spark):
+def test_nearest_records(spark):
     draw = random.Random(2)
     start = datetime(2024, 3, 1)
     times = [None, *(start + timedelta(hours=6 * step) for step in range(120))]
@@ -55,14 +40,11 @@ def test_nearest_rows(spark):
         options = [(abs(cut(time) - midnight), event) for owner, time, event in forms if owner == key and time]
         return min(options)[1] if options else None
 
-    rows = frame(spark, "key string, taken timestamp_ntz, event string", forms)
-    timelines = {
-        "by_time": Timeline(rows, "taken", "event"),
-        "by_day": Timeline(rows.selectExpr("key", "CAST(taken AS date) AS taken", "event"), "taken", "event"),
-    }
-    wanted = frame(spark, "key string, day date", [*days, *days, ("a", None), (None, days[0][1])])
-    found = nearest_rows(wanted, ["key"], "day", timelines)
-    assert bag(found.selectExpr("key", "day", "by_time.event AS a", "by_day.event AS b")) == bag(
+    rows = frame(spark, "subject_id string, taken_at timestamp_ntz, redcap_event_name string", forms)
+    timelines = {"by_time": rows, "by_day": rows.withColumn("taken_at", F.to_date("taken_at"))}
+    found = nearest_records(frame(spark, "subject_id string, day date", days), timelines)
+    events = [F.col(f"{name}.redcap_event_name").alias(name) for name in timelines]
+    assert bag(found.select("subject_id", "day", *events)) == bag(
         [(*day, nearest(*day, lambda time: time), nearest(*day, lambda time: time.replace(hour=0))) for day in days]
     )
 
@@ -75,14 +57,11 @@ def test_number_rows_counts_across_partitions(spark):
     assert bag(numbered) == bag([(name, number) for number, name in enumerate(sorted(names), start=2**40)])
 
 
-@pytest.mark.parametrize("strides", [[1], [1, 2**17], [1, 2**20, 2**54]])
-def test_with_previous_for_dense_and_sparse_ids(spark, strides):
-    draw = random.Random(3)
-    ids = sorted({sum(step * draw.randrange(-9, 200) for step in strides[: draw.randint(1, 3)]) for _ in range(400)})
-    rows = [(draw.choice("aaab"), number) for number in ids]
-    table = frame(spark, "key string, id bigint", rows)
-    found = with_previous(table, ["key"], "id", ["id"], id_span(table, "id")).selectExpr("previous.id AS earlier", "id")
-    assert bag(found) == bag([pair for key in "ab" for pair in pairwise([None, *(n for k, n in rows if k == key)])])
+@pytest.mark.parametrize("window_rows", [0, 2])
+def test_the_edits_of_responses_too_busy_for_a_window(spark, awkward_study, window_rows):
+    with settings(spark, MANY_PARTITIONS):
+        edits = answer_change_history(spark, awkward_study, window_rows)
+    assert assert_matches_sql(edits, surveys_sql.ANSWER_CHANGE_HISTORY, awkward_study)
 
 
 def test_follow_chains_with_long_chains_and_circles(spark):
@@ -110,21 +89,22 @@ def test_connected_groups_with_a_long_path_and_a_hub(spark):
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups |= dict.fromkeys(merged, merged)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert bag(connected_groups(frame(spark, "node int, target int", links))) == bag(expected)
+    assert bag(contract_to_stars(frame(spark, "high int, low int", links))) == bag(expected)
 
 
 @pytest.mark.parametrize("loads", [(0, 0, 0, 0), (900, 10, 2_500, 905), (0, 50, 10**9, 10**9), (7,)])
-def test_fill_emptiest_always_picks_an_emptiest_bin(spark, monkeypatch, loads):
-    monkeypatch.setattr(balance, "SEARCH_BLOCKS", 7)
+def test_a_new_folder_always_goes_to_an_emptiest_volume(spark, tmp_path, monkeypatch, loads):
+    monkeypatch.setattr(archive, "SEARCH_BLOCKS", 7)
     draw = random.Random(6)
-    items = [(f"item{n}", draw.choice([0, 10, 10, draw.randrange(100), draw.randrange(300)])) for n in range(200)]
+    folders = [(f"new{n}", draw.choice([0, 10, 10, draw.randrange(100), draw.randrange(300)])) for n in range(200)]
     loads = dict(zip("abcd", loads))
-    rows = frame(spark, "name string, size bigint", items)
-    assigned = balance.fill_emptiest(rows, "name", "size", loads, "bin").collect()
-    assert sorted((row.name, row.size) for row in assigned) == sorted(items)
-    for row in sorted(assigned, key=lambda row: (row.size, row.name)):
-        assert loads[row.bin] == min(loads.values())
-        loads[row.bin] += row.size
+    files = [(name, "/nas", "x", size) for name, size in folders] + [("old", name, "x", loads[name]) for name in loads]
+    scan = write_tables(tmp_path, disk_files=files)
+    assigned = archive.assign_archive_volumes(spark, scan, Storage(archives=tuple(loads))).collect()
+    assert sorted((row.folder, row.folder_bytes) for row in assigned) == sorted(folders)
+    for row in sorted(assigned, key=lambda row: (row.folder_bytes, row.folder)):
+        assert loads[row.archive_volume] == min(loads.values())
+        loads[row.archive_volume] += row.folder_bytes
 
 
 def test_runs_can_be_merged_in_instalments(spark):
@@ -138,25 +118,14 @@ def test_runs_can_be_merged_in_instalments(spark):
             runs.append([])
         runs[-1].append(time)
 
-    def merge(spans):
-        return merge_runs(spans, "key", "first", "last", ["events"], 60)
-
-    schema = "key string, first timestamp_ntz, last timestamp_ntz, events bigint"
-    even, odd = (merge(frame(spark, schema, [("a", time, time, 1) for time in times[half::2]])) for half in (0, 1))
-    assert bag(merge(even.union(odd))) == bag([("a", run[0], run[-1], len(run)) for run in runs])
+    pause, tasks = timedelta(seconds=60), [("a", time, time, 1, 0) for time in times]
+    even, odd = (merge_runs(frame(spark, RECORDING_RUNS, tasks[half::2]), pause) for half in (0, 1))
+    assert bag(merge_runs(even.union(odd), pause)) == bag([("a", run[0], run[-1], len(run), 0) for run in runs])
 
 
 def test_nulls_break_a_primary_key_but_not_a_unique_one(spark):
     rows = frame(spark, "a int, b int", [(1, 1), (1, 1), (1, 2), (1, None), (1, None), (None, 3)])
     assert bag(broken_keys(rows, ["a", "b"], primary=False)) == bag([(1, 1, "duplicate", 2)])
-    assert bag(broken_keys(rows, ["a", "b"])) == bag(
+    assert bag(broken_keys(rows, ["a", "b"], primary=True)) == bag(
         [(1, 1, "duplicate", 2), (1, None, "null", 2), (None, 3, "null", 1)]
     )
-
-
-def test_changed_rows_compares_in_the_old_types(spark):
-    old = frame(spark, "id int, b int, a string", [(1, 1, None), (2, 2, "x"), (3, 3, "x")])
-    new = frame(spark, "id int, b string, a string", [(1, "01", None), (2, "5", None), (4, "4", "x")])
-    assert bag(changed_rows(old, new, ["id"], ["b", "a"])) == bag(
-        [(2, "changed", ["a", "b"]), (3, "removed", []), (4, "added", [])]
-    )

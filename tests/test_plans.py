@@ -1,15 +1,16 @@
 """Properties of the physical plans that small tables would not reveal through their results."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.cli import standard_queries
-from studyloom.operators.joins import lookup, salted_join, with_match, without_match
-from studyloom.plans.ledger.storage import compare_ends
-from studyloom.sources.catalog import read_tables
-from tests.support import executed_plan, settings
+from studyloom.cli import JOBS
+from studyloom.operators.skew_safe import combine_per_key
+from studyloom.plans.ledger import compare_ends
+from studyloom.sources.schemas import DISK_FILES
+from tests.support import TABLES, executed_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW = NO_BROADCAST | {
@@ -21,17 +22,38 @@ SMALL_SKEW = NO_BROADCAST | {
 }
 
 
-@pytest.mark.parametrize("join", [lookup, with_match, without_match])
-def test_a_hot_key_is_split_even_against_a_grouped_side(spark, join):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value")
+@pytest.fixture(scope="module")
+def lopsided_study(spark, study, tmp_path_factory):
+    """The study after one subject and one file name have been given most rows, in several files per table."""
+    folder = tmp_path_factory.mktemp("lopsided")
+    copy = F.monotonically_increasing_id()
+    hot_columns = {
+        "study_forms": {"subject_id": F.lit("7"), "redcap_event_name": F.sha1(copy.cast("string"))},
+        "log_session": {"subject_id": F.lit("7"), "session_date": F.lit(date(2024, 1, 1)), "log_session_id": -1 - copy},
+        "log_file": {"fname": F.lit("notes.hdf5"), "operation_id": -1 - copy},
+        "transfer_listing": {"line_text": F.lit(">f notes.hdf5 day time"), "line_id": -1 - copy},
+    }
+    for name in TABLES:
+        rows = spark.read.parquet(f"{study}/{name}.parquet")
+        if name in hot_columns:
+            rows = rows.union(rows.union(rows).withColumns(hot_columns[name]))
+        rows.repartition(8).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """clinical_clean demographic_lookups nearest_assessments cohort_by_short_name approx_score_norms approx_copy_delay
+    resolve_listed_files""".split(),
+)
+def test_a_hot_key_is_split_even_against_a_grouped_side(spark, lopsided_study, name):
     with settings(spark, SMALL_SKEW):
-        joined = join(rows, rows.where("key % 2 = 0").groupBy("key").count(), ["key"])
-        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
+        assert "skew=true" in executed_plan(JOBS[name](spark, lopsided_study))
 
 
 def test_the_combinations_of_one_key_are_spread_over_tasks(spark):
-    sides = [spark.range(300, numPartitions=1).selectExpr("1 AS key", f"id AS {name}") for name in "ab"]
-    per_task = salted_join(sides, "key", rows_per_cell=900).groupBy(F.spark_partition_id()).count().collect()
+    sides = [spark.range(300, numPartitions=1).toDF(name).withColumn("key", F.lit(1)) for name in "ab"]
+    per_task = combine_per_key(sides, "key", per_cell=900).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in per_task) == 90_000
     assert max(row["count"] for row in per_task) < 90_000 / 3
 
@@ -43,7 +65,7 @@ def test_the_combinations_of_one_key_are_spread_over_tasks(spark):
 )
 def test_no_nested_loop_python_single_task_or_forced_broadcast(spark, small_study, name):
     with settings(spark, NO_BROADCAST):
-        plan = executed_plan(standard_queries()[name](spark, small_study))
+        plan = executed_plan(JOBS[name](spark, small_study))
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Exchange SinglePartition", plan)
 
 
@@ -62,19 +84,21 @@ def test_no_nested_loop_python_single_task_or_forced_broadcast(spark, small_stud
 )
 def test_scans_leave_out_what_is_not_needed(spark, small_study, name, unread):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        schemas = re.findall("ReadSchema: .*", executed_plan(standard_queries()[name](spark, small_study)))
+        schemas = re.findall("ReadSchema: .*", executed_plan(JOBS[name](spark, small_study)))
     assert schemas and not re.search(unread, " ".join(schemas))
 
 
 def test_a_scan_condition_reaches_the_files(spark, small_study):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        plan = executed_plan(standard_queries()["table_scan_where"](spark, small_study))
+        plan = executed_plan(JOBS["table_scan_where"](spark, small_study))
     assert "EqualTo(device_id,eye_tracker)" in plan and "LessThan(file_start_time," in plan
 
 
 def test_file_contents_are_hashed_before_any_shuffle(spark, small_study):
+    ledger = spark.read.parquet(f"{small_study}/log_file.parquet")
+    disk = spark.read.schema(DISK_FILES).parquet(f"{small_study}/disk_files.parquet")
     with settings(spark, NO_BROADCAST):
-        plan = executed_plan(compare_ends(*read_tables(spark, small_study, "log_file", "disk_files")))
+        plan = executed_plan(compare_ends(ledger, disk))
     steps = plan.splitlines()
     hashing = next(place for place, step in enumerate(steps) if "sha2(" in step)
     scan = next(place for place in range(hashing, len(steps)) if "FileScan" in steps[place])

@@ -6,7 +6,7 @@ from importlib import import_module
 
 import pytest
 
-from studyloom.cli import standard_queries
+from studyloom.cli import JOBS, STANDARD_JOBS
 from tests.support import assert_matches_sql
 
 # These have tests of their own, by brute force or by the bounds they promise.
@@ -24,8 +24,8 @@ WITHOUT_SQL = {
 
 
 def compare_with_sql(spark, name, folder):
-    query = standard_queries()[name]
-    sql = getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper())
+    query = JOBS[name]
+    sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     return assert_matches_sql(query(spark, folder), sql, folder)
 
 
@@ -36,14 +36,14 @@ def comparisons(request, spark):
     for item in request.session.items:
         if item.module is request.module:
             name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-            lane = lanes[standard_queries()[name].__module__]
+            lane = lanes[JOBS[name].__module__]
             started[name, tables] = lane.submit(compare_with_sql, spark, name, request.getfixturevalue(tables))
     yield started
     for lane in lanes.values():
         lane.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(set(standard_queries()) - WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted({job.__name__ for job in STANDARD_JOBS} - WITHOUT_SQL))
 @pytest.mark.parametrize("tables", ["study", "awkward_study", "empty_study"])
 def test_query_matches_its_sql(comparisons, tables, name):
     rows = comparisons[name, tables].result()

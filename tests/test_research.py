@@ -1,17 +1,16 @@
 """Views, the wide table and cohorts. The subjects in these tests are made up."""
 
+import shutil
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from studyloom.plans.research import sql
-from studyloom.plans.research.cohorts import Cohort, parse_cohorts
-from studyloom.plans.research.wide import build_wide_table, questionnaire
-from studyloom.plans.views.demographics import clean_demographics
-from studyloom.plans.views.forms import form_rows, side_by_side
-from studyloom.plans.views.publish import in_reading_order, publish_views, view_labels
-from studyloom.plans.views.queries import visit_context
-from studyloom.sources.catalog import DISEASE_CATEGORIES, read_table, read_tables
+from studyloom.plans import research_sql
+from studyloom.plans.research import clinical_wide, cohort_condition
+from studyloom.plans.views import assemble_study_forms, demographic_clean, export_view, views_rebuild, visit_context
+from studyloom.sources.schemas import DISEASE_CATEGORIES, FORM_KEY
 from tests.support import assert_matches_sql, bag, frame, records, stopped_before_commit, write_tables
 
 
@@ -69,43 +68,56 @@ def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
     }
 
 
-def test_forms_can_be_split_and_put_side_by_side_again(spark, awkward_study):
-    forms = read_table(spark, awkward_study, "study_forms")
+def test_forms_can_be_split_and_put_side_by_side_again(spark, awkward_study, blank):
+    forms = spark.read.parquet(f"{awkward_study}/study_forms.parquet")
     names = forms.columns[2:]
-    assert bag(side_by_side({name: form_rows(forms, name) for name in names})) == bag(forms.dropna("all", subset=names))
+    for name in names:
+        blank.write(f"rc_{name}", forms.where(F.col(name).isNotNull()).select(*FORM_KEY, f"{name}.*"))
+    blank.run(assemble_study_forms, {name: f"rc_{name}" for name in names})
+    assert bag(blank.read("study_forms")) == bag(forms.dropna("all", subset=names))
 
-    partial = side_by_side({"visit": form_rows(forms, "visit").drop("complete")})
-    assert partial.dtypes == forms.dtypes and partial.where("visit.complete IS NOT NULL OR prom IS NOT NULL").isEmpty()
+    blank.write("rc_visit", blank.read("rc_visit").drop("complete"))
+    blank.run(assemble_study_forms, {"visit": "rc_visit"})
+    partial = blank.read("study_forms")
+    assert partial.dtypes == forms.dtypes
+    assert partial.where(F.col("visit.complete").isNotNull() | F.col("prom").isNotNull()).isEmpty()
 
 
-def test_demographics_without_anonymous_rows_in_reading_order(spark, awkward_study):
-    forms, subjects, dictionary = read_tables(spark, awkward_study, "study_forms", "subjects", "data_dictionary")
-    whole, named = (clean_demographics(forms, subjects, view_labels(dictionary), keep) for keep in (True, False))
+def test_demographics_without_anonymous_rows(spark, awkward_study):
+    whole, named = (demographic_clean(spark, awkward_study, keep_anonymous) for keep_anonymous in (True, False))
     assert bag(named) == bag(whole.dropna(subset="subject_id")) != bag(whole)
-    numbers = [int(row.subject_id) for row in in_reading_order(named).collect() if row.subject_id.isdigit()]
-    assert numbers == sorted(numbers)
 
 
-def test_views_can_be_published_again_from_any_state(spark, study_store):
-    names = publish_views(study_store)
+def test_an_exported_view_is_in_the_numeric_order_of_its_subjects(spark, awkward_study, tmp_path):
+    export_view(spark, awkward_study, str(tmp_path), "demographic_clean")
+    ids = pq.read_table(tmp_path / "demographic_clean")["subject_id"].drop_null().to_pylist()
+    numbers = [int(subject) for subject in ids if subject.isdigit()]
+    assert numbers and numbers == sorted(numbers)
+
+
+def test_views_can_be_published_again_from_any_state(spark, awkward_study, blank):
+    shutil.copytree(awkward_study, blank.data_dir)
+    views_rebuild(spark, blank.data_dir)
     assert spark.sql("SELECT * FROM scale_sara JOIN longitudinal_summary USING (subject_id)").count() > 0
 
     spark.catalog.dropTempView("clinical_clean")
-    study_store.replace("rating_scales", study_store.read("rating_scales").limit(0))
-    assert publish_views(study_store) == names
+    blank.write("rating_scales", blank.read("rating_scales").limit(0))
+    views_rebuild(spark, blank.data_dir)
     assert spark.table("scale_sara").isEmpty() and not spark.table("clinical_clean").isEmpty()
 
 
-def test_wide_table_with_chosen_assessments_replaces_the_old_one_whole(study_store, small_study):
-    build_wide_table(study_store, "wide")
-    assert_matches_sql(study_store.read("wide_missing_forms"), sql.MISSING_FORMS_REPORT, small_study)
+def test_wide_table_with_chosen_assessments_replaces_the_old_one_whole(trial, small_study):
+    trial.run(clinical_wide, target="wide")
+    assert_matches_sql(trial.read("wide_missing_forms"), research_sql.MISSING_FORMS_REPORT, small_study)
     with stopped_before_commit("wide"):
-        build_wide_table(study_store, "wide", [])
-    assert_matches_sql(study_store.read("wide"), sql.CLINICAL_WIDE, small_study)
+        trial.run(clinical_wide, [], "wide")
+    assert_matches_sql(trial.read("wide"), research_sql.CLINICAL_WIDE, small_study)
 
-    narrow = build_wide_table(study_store, "wide", [questionnaire("speech")])
+    narrow = trial.run(clinical_wide, ["speech"], "wide")
     assert narrow.columns[-4:] == ["latest_diagnosis", "speech_gap_days", "speech_total", "speech_answers"]
-    assert_matches_sql(narrow, f"SELECT {', '.join(narrow.columns)} FROM ({sql.CLINICAL_WIDE})", small_study)
+    assert_matches_sql(narrow, f"SELECT {', '.join(narrow.columns)} FROM ({research_sql.CLINICAL_WIDE})", small_study)
+    with pytest.raises(ValueError, match="assessments"):
+        trial.run(clinical_wide, ["sleep"])
 
 
 @pytest.mark.parametrize(
@@ -125,10 +137,10 @@ def test_cohort_rules(spark, wishes, diseases):
         ("b", None, ["x", None, "x"], ["gait"]),
         ("c", "C", None, [None, "gait"]),
     ]
-    chosen = frame(spark, DISEASE_CATEGORIES.schema, categories).where(Cohort("trial", **wishes).includes_disease())
+    chosen = frame(spark, DISEASE_CATEGORIES, categories).where(cohort_condition({"name": "trial", **wishes}))
     assert sorted(row.disease for row in chosen.collect()) == list(diseases)
 
 
 def test_a_rule_is_and_or_or():
     with pytest.raises(ValueError, match="xor"):
-        parse_cohorts('[{"name": "trial", "subgroups": ["x"], "phenotype_rule": "xor"}]')
+        cohort_condition({"name": "trial", "subgroups": ["x"], "phenotype_rule": "xor"})

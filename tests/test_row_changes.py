@@ -4,9 +4,7 @@ import random
 
 import pytest
 
-from studyloom.operators.changes import delete_rows, upsert
-from studyloom.operators.conditional import AnyEqual, upsert_where
-from studyloom.operators.inserts import conflicts, rows_without_conflict
+from studyloom.operators.row_changes import insert_conflicts, rows_without_conflict, upsert, upsert_where
 from tests.support import bag, frame
 
 TABLE = "id int, name string, born int, note string"
@@ -48,7 +46,8 @@ def test_conflicts(spark):
         for key in keys_of(row) & (stored | seen):
             expected.append((row[-1], key[0], "stored" if key in stored else "batch"))
         seen |= keys_of(row)
-    assert bag(conflicts(frame(spark, TABLE, STORED), frame(spark, BATCH, batch), KEYS, "seq")) == bag(expected)
+    found = insert_conflicts(frame(spark, TABLE, STORED), frame(spark, BATCH, batch), KEYS, "seq")
+    assert bag(found.select("seq", "key_name", "conflict_with")) == bag(expected)
 
 
 CHAIN = [(10 + n // 2, f"c{(n + 1) // 2}", 0, None, n) for n in range(150)]
@@ -85,9 +84,9 @@ def is_one_older(present, new):
 @pytest.mark.parametrize(
     ("condition", "accept", "update"),
     [
-        (AnyEqual(["name", "born"]), shares_a_value, None),
-        (AnyEqual(["name", "born"]), shares_a_value, ["name", "born"]),
-        (AnyEqual(["name", "born"]), shares_a_value, ["name"]),
+        (["name", "born"], shares_a_value, None),
+        (["name", "born"], shares_a_value, ["name", "born"]),
+        (["name", "born"], shares_a_value, ["name"]),
         (lambda present, new: (present["born"] + 1) % 4 == new["born"], is_one_older, None),
     ],
     ids=["any equal", "some columns", "one compared column stays", "any condition"],
@@ -97,9 +96,3 @@ def test_conditional_upsert_with_short_and_long_histories(spark, condition, acce
     table, rows = frame(spark, TABLE, STORED), frame(spark, BATCH, batch)
     found = upsert_where(table, rows, ["id"], "seq", condition, update, rows_per_fold=rows_per_fold)
     assert bag(found) == bag(upsert_one_by_one(batch, update, accept))
-
-
-def test_delete_keeps_rows_whose_condition_is_unknown(spark):
-    table = frame(spark, TABLE, STORED)
-    assert bag(delete_rows(table, "born < 2 AND name LIKE 'n%'")) == bag(STORED[1:3])
-    assert delete_rows(table).isEmpty()

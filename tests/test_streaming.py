@@ -8,24 +8,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from studyloom.errors import TableError
-from studyloom.plans.surveys.sql import USABLE_ROWS
-from studyloom.sources.catalog import LOG_TASK, SURVEY_EXPORT
-from studyloom.sources.warehouse import Warehouse
-from studyloom.streaming import merging, sql
-from studyloom.streaming.feed import Feed, replay
-from studyloom.streaming.files import REGISTRATIONS, backlog_table, follow_disk, follow_ledger
-from studyloom.streaming.surveys import follow_completion, follow_responses
-from studyloom.streaming.tasks import follow_tasks, run_table
-from tests.support import arrow_table, assert_matches_sql, bag, stopped_before_commit
-
-# Per stream: its job, the table it follows, the table it keeps, how to read that, and the expected result.
+from studyloom.plans.surveys_sql import USABLE_ROWS
+from studyloom.sources.schemas import LOG_TASK, SURVEY_EXPORT
+from studyloom.streaming import live_tables, live_tables_sql
+from studyloom.streaming.live_tables import (
+    Feed,
+    replay,
+    stream_copy_backlog,
+    stream_file_registration,
+    stream_form_completion,
+    stream_recording_runs,
+    stream_survey_upsert,
+)
+from tests.support import Study, arrow_table, assert_matches_sql, bag, stopped_before_commit
+
+# A stream, the table that it follows, and a table that it keeps.
 STREAMS = [
-    (follow_responses, "survey_export", "responses", None, sql.STREAM_SURVEY_UPSERT),
-    (follow_completion, "survey_export", "form_completion", None, sql.STREAM_FORM_COMPLETION),
-    (follow_disk, "disk_files", REGISTRATIONS, None, sql.STREAM_FILE_REGISTRATION),
-    (follow_ledger, "log_file", "copy_backlog", backlog_table, sql.STREAM_COPY_BACKLOG),
-    (follow_tasks, "log_task", "recording_runs", run_table, sql.STREAM_RECORDING_RUNS),
+    (stream_survey_upsert, "survey_export", "responses_quarantine"),
+    (stream_form_completion, "survey_export", "form_completion"),
+    (stream_form_completion, "survey_export", "response_states"),
+    (stream_file_registration, "disk_files", "file_registrations"),
+    (stream_copy_backlog, "log_file", "copy_backlog"),
+    (stream_recording_runs, "log_task", "recording_runs"),
 ]
 
 
@@ -43,12 +47,12 @@ def drop(tmp_path):
     return drop_file
 
 
-@pytest.mark.parametrize(("follow", "table", "kept", "reader", "expected"), STREAMS, ids=[s[2] for s in STREAMS])
+@pytest.mark.parametrize(("stream", "table", "kept"), STREAMS, ids=[case[2] for case in STREAMS])
 def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
-    spark, awkward_study, drop, monkeypatch, follow, table, kept, reader, expected
+    spark, awkward_study, tmp_path, drop, monkeypatch, stream, table, kept
 ):
-    monkeypatch.setattr(merging, "BATCHES_BETWEEN_COMPACTIONS", 2)
-    store = Warehouse.trial(spark, awkward_study)
+    monkeypatch.setattr(live_tables, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    trial = Study(spark, awkward_study, str(tmp_path / "output"))
     rows = pq.read_table(f"{awkward_study}/{table}.parquet")
     parts = [rows.take(list(range(part, len(rows), 4))) for part in range(4)]
     feed = Feed(drop.folder, poll_seconds=None, files_per_batch=1)
@@ -56,33 +60,33 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
     for part in parts[:3]:
         drop(part)
     with stopped_before_commit(kept, after=1, raises=StreamingQueryException):
-        follow(store, feed)
-    assert store.version(kept).properties["batch"] == 0
+        trial.run(stream, feed)
+    assert len(trial.versions(kept)) == 1
     drop(parts[3])
-    follow(store, feed)
-    follow(store, feed)
+    trial.run(stream, feed)
+    result = trial.run(stream, feed)
 
-    assert store.version(kept).properties["batch"] == 3
-    assert_matches_sql((reader(store).read() if reader else store.read(kept)).drop("batch"), expected, awkward_study)
-    if follow is follow_responses:
+    assert [name.rpartition("-")[2] for name in trial.versions(kept)] == ["0", "1", "2", "3"]
+    assert len(trial.paths(kept)) == 1
+    assert_matches_sql(result, getattr(live_tables_sql, stream.__name__.upper()), awkward_study)
+    if stream is stream_survey_upsert:
         unusable = f"SELECT row_id FROM survey_export EXCEPT SELECT row_id FROM ({USABLE_ROWS})"
-        assert_matches_sql(store.read("responses_quarantine").select("row_id"), unusable, awkward_study)
+        assert_matches_sql(trial.read("responses_quarantine").select("row_id"), unusable, awkward_study)
 
 
 def test_a_file_that_is_scanned_again_is_registered_once(spark, awkward_study, drop):
-    store = Warehouse.trial(spark, awkward_study)
     for _ in range(3):
         drop(pq.read_table(f"{awkward_study}/disk_files.parquet"))
-    follow_disk(store, Feed(drop.folder, poll_seconds=None, files_per_batch=2))
-    assert_matches_sql(store.read(REGISTRATIONS), sql.STREAM_FILE_REGISTRATION, awkward_study)
+    feed = Feed(drop.folder, poll_seconds=None, files_per_batch=2)
+    registered = stream_file_registration(spark, awkward_study, feed=feed)
+    assert_matches_sql(registered, live_tables_sql.STREAM_FILE_REGISTRATION, awkward_study)
 
 
-def test_completion_follows_edits_but_not_late_older_rows(store, drop):
+def test_completion_follows_edits_but_not_late_older_rows(blank, drop):
     def figures_after(row_id, day, status):
         payload = f'{{"falls_complete":"{status}"}}'
-        drop(arrow_table(SURVEY_EXPORT.schema, [(row_id, datetime(2024, 1, day), "main", "falls", "1", "v1", payload)]))
-        follow_completion(store, Feed(drop.folder, poll_seconds=None))
-        row = store.read("form_completion").first()
+        drop(arrow_table(SURVEY_EXPORT, [(row_id, datetime(2024, 1, day), "main", "falls", "1", "v1", payload)]))
+        row = blank.run(stream_form_completion, Feed(drop.folder, poll_seconds=None)).first()
         return row.responses, row.completed, row.unfinished, row.no_status, row.last_fetched_at.day
 
     assert figures_after(5, 10, "2") == (1, 1, 0, 0, 10)
@@ -91,59 +95,52 @@ def test_completion_follows_edits_but_not_late_older_rows(store, drop):
 
 
 def task_at(hour, minute):
-    return arrow_table(LOG_TASK.schema, [("task", None, "1", "walk", None, [datetime(2024, 1, 1, hour, minute)])])
+    return arrow_table(LOG_TASK, [("task", None, "1", "walk", None, [datetime(2024, 1, 1, hour, minute)])])
 
 
-def test_a_late_task_joins_two_runs(store, drop):
+def test_a_late_task_joins_two_runs(blank, drop):
     feed = Feed(drop.folder, poll_seconds=None)
     drop(task_at(9, 0))
     drop(task_at(10, 0))
-    follow_tasks(store, feed)
-    assert run_table(store).read().count() == 2
+    assert blank.run(stream_recording_runs, feed).count() == 2
     drop(task_at(9, 30))
-    follow_tasks(store, feed)
-    assert bag(run_table(store).read()) == bag([("1", datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10), 3, 0)])
+    runs = blank.run(stream_recording_runs, feed)
+    assert bag(runs) == bag([("1", datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10), 3, 0)])
 
 
-def test_a_new_stream_never_continues_the_tables_of_another(spark, store, drop):
+def test_a_new_stream_never_continues_the_tables_of_another(spark, blank, trial, drop):
     feed = Feed(drop.folder, poll_seconds=None)
     drop(task_at(9, 0))
-    follow_tasks(store, feed)
+    live = blank.run(stream_recording_runs, feed)
     drop(task_at(9, 10))
-    trial = Warehouse.trial(spark, store)
-    follow_tasks(trial, feed)
-    assert (run_table(store).read().first().tasks, run_table(trial).read().first().tasks) == (1, 2)
+    rebuilt = stream_recording_runs(spark, blank.data_dir, feed=feed)
+    assert (live.first().tasks, rebuilt.first().tasks) == (1, 2)
 
-    without_position = Warehouse.trial(spark)
-    without_position.create("recording_runs", run_table(store).read())
-    with pytest.raises(TableError, match="no stream position"):
-        follow_tasks(without_position, feed)
+    trial.write("recording_runs", live)
+    with pytest.raises(FileExistsError, match="no stream position"):
+        trial.run(stream_recording_runs, feed)
 
 
-def batches_seen(store, feed):
-    seen = []
-    feed.run(store, ["counting"], feed.rows(store.spark, LOG_TASK), lambda rows, batch_id: seen.append(batch_id))
-    return seen
-
-
-def test_polling_starts_at_once_and_ends_at_the_time_limit(spark, store, drop):
+def test_polling_starts_at_once_and_ends_at_the_time_limit(spark, blank, drop):
     drop(task_at(9, 0))
     feed, started = Feed(drop.folder, time_limit=10), time.monotonic()
-    assert feed.poll_seconds == 60 and batches_seen(store, feed) == [0]
+    assert feed.poll_seconds == 60 and blank.run(stream_recording_runs, feed).count() == 1
     assert 10 <= time.monotonic() - started < 50 and not spark.streams.active
 
 
-def test_polling_picks_up_files_that_come_later(store, drop):
+def test_polling_picks_up_files_that_come_later(blank, drop):
     threading.Timer(2, drop, [task_at(9, 0)]).start()
-    assert batches_seen(store, Feed(drop.folder, poll_seconds=0.2, time_limit=10)) == [0]
+    assert blank.run(stream_recording_runs, Feed(drop.folder, poll_seconds=0.2, time_limit=10)).count() == 1
 
 
-def test_a_replay_comes_in_several_batches_that_can_split_hot_keys(spark, study_store):
-    feed, batches = replay(study_store, "log_task"), []
+def test_a_replay_comes_in_several_batches_that_can_split_hot_keys(spark, trial, small_study):
+    feed, batches = replay(spark, small_study, "log_task"), []
 
     def look_at(rows, batch_id):
         batches.append((rows.count(), rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
-    feed.run(study_store, ["counting"], feed.rows(spark, LOG_TASK), look_at)
+    tasks = spark.readStream.schema(LOG_TASK).option("maxFilesPerTrigger", feed.files_per_batch).parquet(feed.folder)
+    writer = tasks.writeStream.foreachBatch(look_at).option("checkpointLocation", trial.output_dir)
+    writer.trigger(**feed.trigger).start().awaitTermination()
     assert [adaptive for _, adaptive in batches] == ["true"] * 3
-    assert sum(size for size, _ in batches) == study_store.read("log_task").count()
+    assert sum(size for size, _ in batches) == trial.read("log_task").count()

@@ -4,23 +4,33 @@ import json
 from datetime import date, datetime
 
 import pytest
-
-from studyloom.errors import SchemaError
-from studyloom.plans.dictionary.queries import form_schemas
-from studyloom.plans.dictionary.refresh import field_problems, refresh_dictionary
-from studyloom.plans.dictionary.sql import DICTIONARY_PROBLEMS
-from studyloom.plans.subjects.load import compare_with_export, load_subjects
-from studyloom.plans.subjects.queries import insert_skip_conflicts
-from studyloom.plans.subjects.sql import SUBJECT_ENTRIES
-from studyloom.plans.surveys.intake import import_report
-from studyloom.plans.surveys.profiles import publish_report_schemas
-from studyloom.plans.surveys.projects import MAIN, WEARABLES
-from studyloom.plans.surveys.refresh import refresh_project
-from studyloom.plans.tables.csv_load import load_csv
-from studyloom.sources.catalog import IDENTITY, read_table
-from studyloom.sources.csv_files import read_csv_text
-from studyloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, bag, records, run_duckdb, stopped_before_commit, write_tables
+from pyspark.sql import functions as F
+
+from studyloom.plans.dictionary import dictionary_refresh, form_schemas
+from studyloom.plans.dictionary_sql import DICTIONARY_PROBLEMS
+from studyloom.plans.subjects import (
+    insert_skip_conflicts,
+    insert_strict,
+    subject_export_diff,
+    subject_load,
+    upsert_by_identity,
+    upsert_by_key,
+    upsert_conditional,
+)
+from studyloom.plans.subjects_sql import SUBJECT_ENTRIES
+from studyloom.plans.surveys import MAIN, WEARABLES, infer_report_schema, refresh_project
+from studyloom.sources.csv_files import CSV_OPTIONS, import_report, load_csv
+from studyloom.sources.schemas import IDENTITY, SURVEY_EXPORT
+from tests.support import (
+    Study,
+    assert_matches_sql,
+    bag,
+    frame,
+    records,
+    run_duckdb,
+    stopped_before_commit,
+    write_tables,
+)
 
 EARLIER, LATER = datetime(2023, 1, 1), datetime(2024, 1, 1)
 
@@ -61,39 +71,40 @@ EXPORT = [
 @pytest.fixture
 def surveys(spark, tmp_path):
     source = write_tables(tmp_path / "data", data_dictionary=DICTIONARY, survey_export=EXPORT)
-    return Warehouse(spark, tmp_path / "warehouse", source)
+    return Study(spark, source, source)
 
 
 def test_dictionary_refresh_keeps_retired_fields_and_reports_faults(spark, surveys):
-    stored = refresh_dictionary(surveys)
-    fields = {row["field_name"]: row for row in records(stored)}
+    stored = surveys.run(dictionary_refresh)
+    fields = {row["field_name"]: row for row in records(surveys.read("rc_data_dictionary"))}
     assert fields["retired"]["last_updated"] == EARLIER
     assert json.loads(fields["fear"]["response_array"]) == {"1": "A little, at times", "2": "Much"}
     assert bag(surveys.read("dictionary_problems").select("field_name", "problem")) == bag(
         [("fear", "malformed_choices"), ("places", "malformed_annotation"), ("site", "unknown_field_type")]
     )
     for name in ("raw_dictionary_csv", "enriched_dictionary_csv"):
-        assert read_csv_text(spark, *surveys.version(name).folders).where("field_name = 'fear'").count() == 2
+        exported = spark.read.options(**CSV_OPTIONS).csv(surveys.paths(name))
+        assert exported.where(F.col("field_name") == "fear").count() == 2
 
-    assert bag(refresh_dictionary(surveys)) == bag(stored)
-    surveys.replace("data_dictionary", surveys.read("data_dictionary").where("year(exported_at) = 2023"))
-    assert bag(refresh_dictionary(surveys)) == bag(stored)
+    assert bag(surveys.run(dictionary_refresh)) == bag(stored)
+    surveys.write("data_dictionary", surveys.read("data_dictionary").where(F.year("exported_at") == 2023))
+    assert bag(surveys.run(dictionary_refresh)) == bag(stored)
 
 
-def test_the_report_of_faults_matches_its_sql(spark, any_study):
-    assert_matches_sql(field_problems(read_table(spark, any_study, "data_dictionary")), DICTIONARY_PROBLEMS, any_study)
+def test_the_report_of_faults_matches_its_sql(spark, any_study, tmp_path):
+    trial = Study(spark, any_study, str(tmp_path))
+    trial.run(dictionary_refresh, ["main", "satellite", "wearables"])
+    assert_matches_sql(trial.read("dictionary_problems"), DICTIONARY_PROBLEMS, any_study)
 
 
 def test_unknown_field_types_are_warned_of(spark, surveys, caplog):
-    assert form_schemas(spark, surveys).where("column_name = 'site'").isEmpty()
+    assert form_schemas(spark, surveys.data_dir).where(F.col("column_name") == "site").isEmpty()
     assert "field site of project main has the unknown type 'sql'" in caplog.text
 
 
 def test_refresh_types_folds_quarantines_and_skips(spark, surveys, caplog):
-    surveys.create("rc_mood", spark.range(4))
-    outcome = refresh_project(surveys, MAIN)
-
-    assert list(outcome.tables) == ["rc_falls"]
+    surveys.write("rc_mood", spark.range(4))
+    assert list(surveys.run(refresh_project, MAIN)) == ["rc_falls"]
     assert surveys.read("rc_falls").schema.simpleString() == (
         "struct<fear:smallint,hurt:boolean,subject_id:string,redcap_repeat_instance:int,redcap_event_name:string,"
         "redcap_repeat_instrument:string,falls_complete:int,places:array<smallint>>"
@@ -102,48 +113,49 @@ def test_refresh_types_folds_quarantines_and_skips(spark, surveys, caplog):
     assert bag(surveys.read("main_quarantine").select("row_id", "reason")) == bag(
         [(3, "the server answered with an error"), (4, "not a smallint")]
     )
-    assert set(outcome.skipped) == {"mood", "feedback"}
+    assert "mood of project main is not loaded: it has unknown columns" in caplog.text
     assert "feedback of project main is not loaded: it has no status column" in caplog.text
-    assert surveys.read("main_report_columns").where("database_type IS NULL").first().column_name == "stray"
+    assert surveys.read("main_report_columns").where(F.isnull("database_type")).first().column_name == "stray"
     assert surveys.read("rc_mood").count() == 4
 
 
-def test_a_stopped_refresh_leaves_the_old_table_and_can_be_repeated(spark, surveys):
-    surveys.create("rc_falls", spark.range(4))
+def test_a_stopped_refresh_leaves_the_old_table_and_can_be_repeated(spark, surveys, caplog):
+    surveys.write("rc_falls", spark.range(4))
     with stopped_before_commit("rc_falls"):
-        refresh_project(surveys, MAIN, ["falls"])
+        surveys.run(refresh_project, MAIN, ["falls"])
     assert surveys.read("rc_falls").count() == 4
-    assert refresh_project(surveys, MAIN, ["falls", "sleep"]).skipped == {"sleep": "it has no responses"}
+    assert list(surveys.run(refresh_project, MAIN, ["falls", "sleep"])) == ["rc_falls"]
+    assert "sleep of project main is not loaded: it has no responses" in caplog.text
     assert surveys.read("rc_falls").count() == 1
 
 
 def test_a_report_over_all_forms_leaves_the_dictionary_alone(surveys):
-    table = refresh_project(surveys, WEARABLES).tables["wear_week"]
+    table = surveys.run(refresh_project, WEARABLES)["wear_week"]
     assert bag(table.select("size", "hours", "week_complete")) == bag([(3, 7.5, 1)])
-    assert not surveys.exists("rc_data_dictionary")
+    assert not surveys.paths("rc_data_dictionary")
 
 
 def test_an_imported_report_becomes_the_newest_responses(surveys, tmp_path):
     header = "record_id,redcap_event_name,fear,hurt,falls_complete"
     (tmp_path / "falls.csv").write_text(f"{header}\na,v1_arm_1,1,,2\n007,v1_arm_1,1,0,2\n007,v1_arm_1,3,1,2")
-    imported = import_report(surveys, "main", "falls", str(tmp_path / "falls.csv"), LATER)
+    imported = surveys.run(import_report, "main", "falls", str(tmp_path / "falls.csv"), LATER)
     assert bag(imported.select("row_id", "record_id")) == bag([(9, "a"), (10, "007"), (11, "007")])
-    table = refresh_project(surveys, MAIN, ["falls"]).tables["rc_falls"]
+    table = surveys.run(refresh_project, MAIN, ["falls"])["rc_falls"]
     assert bag(table.select("subject_id", "fear", "hurt")) == bag([("a", 1, None), ("007", 3, True)])
 
     (tmp_path / "failed.csv").write_text("error\nThe report is being rebuilt\n")
-    with pytest.raises(SchemaError):
-        import_report(surveys, "main", "falls", str(tmp_path / "failed.csv"), LATER)
+    with pytest.raises(ValueError):
+        surveys.run(import_report, "main", "falls", str(tmp_path / "failed.csv"), LATER)
 
 
 def test_inferred_schemas_can_be_loaded_under(spark, surveys, tmp_path):
-    publish_report_schemas(surveys)
-    (schemas,) = surveys.version("report_schemas_json").folders
-    fear = spark.read.json(schemas).where("name = 'fear'").first()
+    surveys.run(infer_report_schema)
+    (schemas,) = surveys.paths("report_schemas_json")
+    fear = spark.read.json(schemas).where(F.col("name") == "fear").first()
     assert (fear.mode, fear.choices["2"]) == ("NULLABLE", "Much")
 
     (tmp_path / "week.csv").write_text("hours,size\n1.5,2\n")
-    load_csv(surveys, "create", "wearables_week", str(tmp_path / "week.csv"), schemas)
+    load_csv(spark, surveys.data_dir, "create", "wearables_week", str(tmp_path / "week.csv"), schemas)
     assert surveys.read("wearables_week").dtypes == [("hours", "double"), ("size", "bigint")]
 
 
@@ -166,16 +178,16 @@ def subjects(spark, tmp_path):
         entry(6, "6", "Di", date_of_birth="2001-02-29"),
     ]
     source = write_tables(tmp_path / "data", subjects=stored, survey_export=export)
-    return Warehouse(spark, tmp_path / "warehouse", source)
+    return Study(spark, source, source)
 
 
 def test_subject_load_renames_before_it_upserts(subjects):
     with stopped_before_commit("subjects"):
-        load_subjects(subjects)
+        subjects.run(subject_load)
     assert bag(subjects.read("subjects").select("subject_id")) == bag([("1",), ("2",)])
 
     for _ in range(2):
-        loaded = load_subjects(subjects)["subjects"]
+        loaded = subjects.run(subject_load)
         assert bag(loaded.select("subject_id", "old_subject_id")) == bag([("11", "1"), ("2", None), ("3", None)])
     assert bag(subjects.read("satellite_subjects").select("subject_id")) == bag([("3",)])
     assert bag(subjects.read("subjects_shared_identities").select("subject_id")) == bag([("2",), ("3",)])
@@ -185,10 +197,42 @@ def test_subject_load_renames_before_it_upserts(subjects):
 
 
 def test_comparison_reports_the_columns_that_the_table_lacks(subjects):
-    assert bag(compare_with_export(subjects)) == bag([(record, "new", []) for record in ("11", "3", "4")])
+    assert bag(subjects.run(subject_export_diff)) == bag([(record, "new", []) for record in ("11", "3", "4")])
     assert bag(subjects.read("subjects_extra_columns")) == bag([("subject_complete",), ("end_time_subject",)])
 
 
+def test_a_strict_insert_changes_the_table_only_without_violations(subjects):
+    assert bag(subjects.run(insert_strict).select("row_id", "key_name")) == bag(
+        [(1, "subject_id"), (1, "identity"), (2, "identity"), (3, "identity")]
+    )
+    assert not subjects.versions("subjects")
+
+    subjects.write("survey_export", subjects.read("survey_export").where(F.col("row_id") > 3))
+    assert subjects.run(insert_strict).isEmpty()
+    assert bag(subjects.read("subjects").select("subject_id")) == bag([("1",), ("2",), ("4",)])
+
+
+def test_an_upsert_by_identity_is_stored_only_if_no_ids_clash(spark, subjects):
+    assert subjects.run(upsert_by_identity).where(F.col("key_clash")).isEmpty()
+    assert bag(subjects.read("subjects").select("subject_id")) == bag([("11",), ("3",), ("4",)])
+
+    subjects.write("survey_export", frame(spark, SURVEY_EXPORT, [entry(7, "3", "Cy")]), "added")
+    assert subjects.run(upsert_by_identity).where(F.col("key_clash")).count() == 2
+    assert len(subjects.versions("subjects")) == 1
+
+
+@pytest.mark.parametrize("job", [insert_skip_conflicts, upsert_by_key, upsert_conditional])
+def test_a_batch_can_be_applied_again_after_a_stop_or_a_success(subjects, job):
+    before = bag(subjects.read("subjects"))
+    with stopped_before_commit("subjects"):
+        subjects.run(job)
+    assert bag(subjects.read("subjects")) == before
+    subjects.run(job)
+    once = bag(subjects.read("subjects"))
+    subjects.run(job)
+    assert bag(subjects.read("subjects")) == once != before
+
+
 def test_insert_skip_conflicts_against_inserting_one_by_one(spark, any_study):
     def keys(row):
         return {row["subject_id"], tuple(row[name] for name in IDENTITY)}

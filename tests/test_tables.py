@@ -4,13 +4,20 @@ import json
 from datetime import date
 
 import pytest
-
-from studyloom.errors import ConstraintError, SchemaError, TableError
-from studyloom.plans.tables.csv_load import load_csv
-from studyloom.plans.tables.exchange import run_sql, store_as_text
-from studyloom.plans.tables.stored import StoredTable
-from studyloom.sources.catalog import TableSpec
-from studyloom.sources.csv_files import read_csv_text, write_csv
+from pyspark.sql import functions as F
+
+from studyloom.plans.tables import (
+    alter_table,
+    create_table,
+    delete_rows,
+    export_as_text,
+    insert_rows,
+    ledger_backup_copy,
+    named_sql_report,
+    scan_table,
+    update_table,
+)
+from studyloom.sources.csv_files import CSV_OPTIONS, load_csv
 from tests.support import bag, frame, stopped_before_commit
 
 PERSON = "id string, first string, last string, Age int"
@@ -19,158 +26,167 @@ ANA, BO = ("SUBJ1", "Ana", "Ode", 21), ("SUBJ9", "Bo", "Ulm", 25)
 
 
 @pytest.fixture
-def people(spark, store):
-    spec = TableSpec("people", PERSON, ("id",), unique_keys={"name": ("first", "last")}, id_prefix="SUBJ")
-    StoredTable.create(store, spec)
-    store.replace("people", frame(spark, PERSON, [ANA, BO]))
-    return StoredTable(store, "people", enforce_all=True)
+def people(spark, blank):
+    """The session, folder and name of a table of two people, as the table jobs take them."""
+    table = spark, blank.data_dir, "people"
+    create_table(*table, PERSON, ["id"], unique_keys={"name": ["first", "last"]}, serial={"id": "SUBJ"})
+    insert_rows(*table, frame(spark, BATCH, [(*ANA, 1), (*BO, 2)]), "seq")
+    return table
 
 
 def test_insert_is_all_or_nothing(spark, people):
     fresh = ("SUBJ2", "Cy", "Ode", 30)
-    with pytest.raises(ConstraintError) as refusal:
-        people.insert(frame(spark, BATCH, [(*fresh, 1), ("SUBJ3", "Ana", "Ode", 9, 2)]), "seq")
-    assert bag(refusal.value.violations) == bag([(2, "name", "stored")])
+    with pytest.raises(ValueError, match="the name key") as refusal:
+        insert_rows(*people, frame(spark, BATCH, [(*fresh, 1), ("SUBJ3", "Ana", "Ode", 9, 2)]), "seq")
     assert "Ana" not in str(refusal.value)
-    assert bag(people.scan()) == bag([ANA, BO])
+    assert bag(scan_table(*people)) == bag([ANA, BO])
 
-    people.insert(frame(spark, BATCH, [(*fresh, 1)]), "seq")
-    assert bag(people.scan(["first"], "Age > 21")) == bag([("Bo",), ("Cy",)])
+    insert_rows(*people, frame(spark, BATCH, [(*fresh, 1)]), "seq")
+    assert bag(scan_table(*people, ["first"], F.col("Age") > 21)) == bag([("Bo",), ("Cy",)])
 
 
-def test_unknown_columns_are_refused(spark, people):
+def test_unknown_columns_and_modes_are_refused(spark, people):
     stray = frame(spark, "id string, age int, seq int", [("SUBJ1", 1, 1)])
-    for change in (people.insert, people.insert_new, people.upsert):
-        with pytest.raises(SchemaError):
-            change(stray, "seq")
-    with pytest.raises(SchemaError):
-        people.update(stray.drop("seq"))
-    with pytest.raises(SchemaError):
-        people.scan(["id", "height"])
-
-
-def test_insert_new_is_idempotent(spark, people):
+    for on_conflict in ("error", "skip", "update"):
+        with pytest.raises(ValueError, match="age"):
+            insert_rows(*people, stray, "seq", on_conflict)
+    with pytest.raises(ValueError, match="merge"):
+        insert_rows(*people, stray.drop("age"), "seq", "merge")
+    with pytest.raises(ValueError, match="age"):
+        update_table(*people, stray.drop("seq"), "id")
+    with pytest.raises(ValueError, match="height"):
+        scan_table(*people, ["id", "height"])
+    with pytest.raises(FileExistsError):
+        create_table(*people, PERSON)
+
+
+def test_skipping_conflicts_is_idempotent(spark, people):
     batch = frame(spark, BATCH, [("SUBJ1", "Other", "Name", 1, 1), ("SUBJ2", "Other", "Name", 2, 2)])
-    assert bag(people.insert_new(batch, "seq")) == bag([("SUBJ2", "Other", "Name", 2)])
-    assert people.insert_new(batch, "seq").isEmpty()
-    assert people.scan().count() == 3
+    for _ in range(2):
+        insert_rows(*people, batch, "seq", "skip")
+        assert bag(scan_table(*people)) == bag([ANA, BO, ("SUBJ2", "Other", "Name", 2)])
 
 
 def test_upsert_on_another_key_may_change_the_primary_key_but_not_break_it(spark, people):
-    by_name = {"key": ["first", "last"], "update": ["id"]}
-    people.upsert(frame(spark, BATCH, [("SUBJ5", "Ana", "Ode", 99, 1)]), "seq", **by_name)
-    with pytest.raises(ConstraintError):
-        people.upsert(frame(spark, BATCH, [("SUBJ9", "Ana", "Ode", 99, 1)]), "seq", **by_name)
+    by_name = {"on_conflict": "update", "key": ["first", "last"], "update": ["id"]}
+    insert_rows(*people, frame(spark, BATCH, [("SUBJ5", "Ana", "Ode", 99, 1)]), "seq", **by_name)
+    with pytest.raises(ValueError, match="the primary key"):
+        insert_rows(*people, frame(spark, BATCH, [("SUBJ9", "Ana", "Ode", 99, 1)]), "seq", **by_name)
     with stopped_before_commit("people"):
-        people.upsert(frame(spark, BATCH, [("SUBJ6", "Ana", "Ode", 99, 1)]), "seq", **by_name)
-    assert bag(people.scan()) == bag([("SUBJ5", "Ana", "Ode", 21), BO])
+        insert_rows(*people, frame(spark, BATCH, [("SUBJ6", "Ana", "Ode", 99, 1)]), "seq", **by_name)
+    assert bag(scan_table(*people)) == bag([("SUBJ5", "Ana", "Ode", 21), BO])
 
 
 def test_upsert_under_a_condition(spark, people):
     batch = frame(spark, BATCH, [("SUBJ5", "Ana", "Ode", 21, 1), ("SUBJ6", "Ana", "Ode", 22, 2)])
-    same_age = {"key": ["first", "last"], "update": ["id"], "where": lambda old, new: old["Age"] == new["Age"]}
-    assert bag(people.upsert(batch, "seq", **same_age)) == bag([("SUBJ5", "Ana", "Ode", 21, 1, 1), (*BO, 0, 0)])
-    assert people.scan().columns == ["id", "first", "last", "Age"]
+    insert_rows(*people, batch, "seq", "update", ["first", "last"], ["id"], lambda old, new: old["Age"] == new["Age"])
+    assert bag(scan_table(*people)) == bag([("SUBJ5", "Ana", "Ode", 21), BO])
+    assert scan_table(*people).columns == ["id", "first", "last", "Age"]
 
 
-def test_update_and_delete(spark, people):
+def test_update_and_delete(spark, blank, people):
     changes = frame(spark, "was string, id string, Age int", [("SUBJ1", "SUBJ2", None), ("SUBJ7", "SUBJ8", 1)])
-    people.update(changes, match="was")
-    assert bag(people.scan()) == bag([("SUBJ2", "Ana", "Ode", None), BO])
-    with pytest.raises(ConstraintError):
-        people.update(frame(spark, "id string, Age int", [("SUBJ2", 1), ("SUBJ2", 2)]))
-    assert bag(people.delete("Age < 30")) == bag([("SUBJ2", "Ana", "Ode", None)])
-    assert people.delete().isEmpty()
+    update_table(*people, changes, "id", match="was")
+    assert bag(scan_table(*people)) == bag([("SUBJ2", "Ana", "Ode", None), BO])
+    with pytest.raises(ValueError, match="twice"):
+        update_table(*people, frame(spark, "id string, Age int", [("SUBJ2", 1), ("SUBJ2", 2)]), "id")
+    assert bag(blank.run(delete_rows, "people", F.col("Age") < 30)) == bag([("SUBJ2", "Ana", "Ode", None)])
+    assert blank.run(delete_rows, "people").isEmpty()
 
 
 def test_omitted_ids_continue_the_series_and_given_ones_must_fit_it(spark, people):
-    people.insert(frame(spark, "first string, seq int", [("Di", 2), ("Cy", 1)]), "seq")
-    assert bag(people.scan(["id", "first"], "last IS NULL")) == bag([("SUBJ10", "Cy"), ("SUBJ11", "Di")])
-    for bad_id in ("x12", None):
-        with pytest.raises(ConstraintError):
-            people.insert(frame(spark, "id string, seq int", [(bad_id, 1)]), "seq")
+    insert_rows(*people, frame(spark, "first string, seq int", [("Di", 2), ("Cy", 1)]), "seq")
+    assert bag(scan_table(*people, ["id", "first"], F.isnull("last"))) == bag([("SUBJ10", "Cy"), ("SUBJ11", "Di")])
+    for bad_id, rule in (("x12", "the format of id"), (None, "the primary key")):
+        with pytest.raises(ValueError, match=rule):
+            insert_rows(*people, frame(spark, "id string, seq int", [(bad_id, 1)]), "seq")
 
 
-def test_child_table_with_serial_key_link_text_dates_and_json(spark, store, people):
+def test_child_table_with_serial_key_reference_text_dates_and_json(spark, blank, people):
+    consent = spark, blank.data_dir, "consent"
     columns = "number bigint, id string, signed date, extras string"
-    consent = StoredTable.create(store, TableSpec("consent", columns, ("number",), parents={"id": "people"}))
+    create_table(*consent, columns, ["number"], references={"id": "people"}, serial={"number": ""})
     schema = "id string, signed string, extras map<string,int>, seq int"
-    consent.insert(frame(spark, schema, [("SUBJ1", "2020-01-02", {"pages": 3}, 1), (None, None, None, 2)]), "seq")
-    with pytest.raises(ConstraintError, match="link"):
-        consent.insert(frame(spark, schema, [("SUBJ404", None, None, 1)]), "seq")
-    assert bag(consent.scan()) == bag([(1, "SUBJ1", date(2020, 1, 2), '{"pages":3}'), (2, None, None, None)])
+    insert_rows(*consent, frame(spark, schema, [("SUBJ1", "2020-01-02", {"pages": 3}, 1), {"seq": 2}]), "seq")
+    with pytest.raises(ValueError, match="the reference of id"):
+        insert_rows(*consent, frame(spark, schema, [("SUBJ404", None, None, 1)]), "seq")
+    assert bag(scan_table(*consent)) == bag([(1, "SUBJ1", date(2020, 1, 2), '{"pages":3}'), (2, None, None, None)])
 
 
-def test_a_table_without_keys_takes_every_row(spark, store):
-    store.create("notes", frame(spark, "text string", [("a",)]))
-    notes, batch = StoredTable(store, "notes"), frame(spark, "text string, seq int", [("a", 1), ("a", 2)])
-    notes.insert(batch, "seq")
-    notes.insert_new(batch, "seq")
-    assert bag(notes.scan()) == bag([("a",)] * 5)
-    with pytest.raises(SchemaError):
-        notes.upsert(batch, "seq")
+def test_a_table_without_keys_takes_every_row(spark, blank):
+    blank.write("notes", frame(spark, "text string", [("a",)]))
+    notes, batch = (spark, blank.data_dir, "notes"), frame(spark, "text string, seq int", [("a", 1), ("a", 2)])
+    insert_rows(*notes, batch, "seq")
+    insert_rows(*notes, batch, "seq", "skip")
+    assert bag(scan_table(*notes)) == bag([("a",)] * 5)
+    with pytest.raises(ValueError, match="no primary key"):
+        insert_rows(*notes, batch, "seq", "update")
 
 
-def test_a_compound_key_with_awkward_column_names(spark, store):
-    spec = TableSpec("odd", "`first name` string, `a.b` int, key string, `row` int", ("first name", "a.b"))
-    table = StoredTable.create(store, spec)
+def test_a_compound_key_with_awkward_column_names(spark, blank):
+    table, columns = (spark, blank.data_dir, "odd"), "`first name` string, `a.b` int, key string, `row` int"
+    create_table(*table, columns, ["first name", "a.b"])
     rows = [("x", 1, "a", 1, 1), ("x", 1, "b", 2, 2), ("x", 2, "c", 3, 3)]
-    batch = frame(spark, f"{spec.schema}, `in order` int", rows)
-    table.insert_new(batch, "in order")
-    assert bag(table.scan(["key"])) == bag([("a",), ("c",)])
-    table.upsert(batch, "in order", update=["key"])
-    assert bag(table.scan()) == bag([("x", 1, "b", 1), ("x", 2, "c", 3)])
-    table.upsert(batch, "in order", where=lambda old, new: new["row"] > old["row"])
-    assert bag(table.scan()) == bag([("x", 1, "b", 2), ("x", 2, "c", 3)])
-    assert table.try_insert(batch, "in order").count() == 3
+    batch = frame(spark, f"{columns}, `in order` int", rows)
+    insert_rows(*table, batch, "in order", "skip")
+    assert bag(scan_table(*table, ["key"])) == bag([("a",), ("c",)])
+    insert_rows(*table, batch, "in order", "update", update=["key"])
+    assert bag(scan_table(*table)) == bag([("x", 1, "b", 1), ("x", 2, "c", 3)])
+    insert_rows(*table, batch, "in order", "update", where=lambda old, new: new["row"] > old["row"])
+    assert bag(scan_table(*table)) == bag([("x", 1, "b", 2), ("x", 2, "c", 3)])
+    with pytest.raises(ValueError, match="the primary key"):
+        insert_rows(*table, batch, "in order")
 
 
 def test_a_default_fills_only_omitted_values(spark, people):
-    people.drop_column("Age")
-    people.add_column("Age", "string")
-    people.set_default("Age", "adult")
-    people.insert(frame(spark, "id string, seq int", [("SUBJ2", 1)]), "seq")
-    people.insert(frame(spark, "id string, Age string, seq int", [("SUBJ3", None, 1)]), "seq")
-    people.upsert(frame(spark, "id string, seq int", [("SUBJ1", 1), ("SUBJ4", 2)]), "seq")
-    assert bag(people.scan(["id"], "Age IS NOT NULL")) == bag([("SUBJ2",), ("SUBJ4",)])
-    with pytest.raises(SchemaError):
-        people.drop_column("last")
-    with pytest.raises(SchemaError):
-        people.add_column("age", "int")
-
-
-def test_a_copy_is_independent_and_never_overwrites(store, people):
-    people.copy_to("backup")
-    people.delete()
-    assert bag(store.read("backup")) == bag([ANA, BO])
-    assert StoredTable(store, "backup").spec.keys == people.spec.keys
-    with pytest.raises(TableError):
-        people.copy_to("backup")
-
-
-def test_sql_with_named_columns(store, people):
-    result = run_sql(store, "SELECT count(*), max(Age) FROM People", ["n", "oldest"])
+    alter_table(*people, drop=["Age"], add={"Age": "string"}, defaults={"Age": "adult"})
+    insert_rows(*people, frame(spark, "id string, seq int", [("SUBJ2", 1)]), "seq")
+    insert_rows(*people, frame(spark, "id string, Age string, seq int", [("SUBJ3", None, 1)]), "seq")
+    insert_rows(*people, frame(spark, "id string, seq int", [("SUBJ1", 1), ("SUBJ4", 2)]), "seq", "update")
+    assert bag(scan_table(*people, ["id"], F.isnotnull("Age"))) == bag([("SUBJ2",), ("SUBJ4",)])
+
+    alter_table(*people, defaults={"Age": "child"})
+    insert_rows(*people, frame(spark, "id string, seq int", [("SUBJ5", 1)]), "seq")
+    assert bag(scan_table(*people, ["id"], F.col("Age") == "child")) == bag([("SUBJ5",)])
+    with pytest.raises(ValueError, match="part of a key"):
+        alter_table(*people, drop=["last"])
+    with pytest.raises(ValueError, match="already has"):
+        alter_table(*people, add={"age": "int"})
+
+
+def test_a_copy_is_independent_keeps_the_rules_and_never_overwrites(spark, blank, people):
+    blank.run(ledger_backup_copy, "people", "backup")
+    blank.run(delete_rows, "people")
+    assert bag(blank.read("backup")) == bag([ANA, BO])
+    with pytest.raises(ValueError, match="the primary key"):
+        insert_rows(spark, blank.data_dir, "backup", frame(spark, BATCH, [(*ANA, 1)]), "seq")
+    with pytest.raises(FileExistsError):
+        blank.run(ledger_backup_copy, "people", "backup")
+
+
+def test_sql_with_named_columns(spark, blank, people):
+    result = named_sql_report(spark, blank.data_dir, "SELECT count(*), max(Age) FROM People", ["n", "oldest"])
     assert result.first().asDict() == {"n": 2, "oldest": 25}
-    with pytest.raises(SchemaError):
-        run_sql(store, "SELECT * FROM people", ["only_one"])
+    with pytest.raises(ValueError, match="1 names"):
+        named_sql_report(spark, blank.data_dir, "SELECT * FROM people", ["only_one"])
 
 
-def test_long_values_are_reported_not_cut(spark, store):
-    rows = frame(spark, "id int, note string", [(1, "x" * 255), (2, "é" * 256), (3, None)])
-    assert bag(store_as_text(store, rows, "notes", ["id"])) == bag([("1", "x" * 255), ("2", "é" * 256), ("3", None)])
-    assert bag(store.read("notes_long_values")) == bag([("2", "note", 256)])
+def test_long_values_are_reported_not_cut(spark, blank):
+    blank.write("notes", frame(spark, "id int, note string", [(1, "x" * 255), (2, "é" * 256), (3, None)]))
+    assert bag(blank.run(export_as_text, "notes")) == bag([("1", "x" * 255), ("2", "é" * 256), ("3", None)])
+    assert bag(blank.read("notes_long_values")) == bag([("2", "note", 256)])
 
 
 def test_any_text_survives_csv(spark, tmp_path):
     texts = ["a,b", '"', '""', 'a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
     texts += [" ", " a ", "\t", "#a", "null", "é😀", "\x00a"]
     rows = [(first, second) for first in texts for second in texts] + [("x" * 100_000, "end")]
-    write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"))
-    assert bag(read_csv_text(spark, str(tmp_path / "out"))) == bag(rows)
+    frame(spark, "a string, b string", rows).write.options(**CSV_OPTIONS).csv(str(tmp_path / "out"))
+    assert bag(spark.read.options(**CSV_OPTIONS).csv(str(tmp_path / "out"))) == bag(rows)
 
 
 @pytest.fixture
-def load(store, tmp_path):
+def load(spark, blank, tmp_path):
     columns = [("id", "string", "REQUIRED"), ("count", "integer", "NULLABLE"), ("day", "date", "NULLABLE")]
     lines = [json.dumps({"table": "falls", "name": name, "type": kind, "mode": mode}) for name, kind, mode in columns]
     (tmp_path / "schema.json").write_text("\n".join(lines))
@@ -178,29 +194,31 @@ def load(store, tmp_path):
     def load_text(operation, text, table="falls"):
         source = tmp_path / f"{len(list(tmp_path.iterdir()))}.csv"
         source.write_bytes(text.encode())
-        load_csv(store, operation, table, str(source), str(tmp_path / "schema.json"))
+        load_csv(spark, blank.data_dir, operation, table, str(source), str(tmp_path / "schema.json"))
 
     return load_text
 
 
-def test_csv_columns_go_by_header_and_bad_rows_are_reported(store, load):
+def test_csv_columns_go_by_header_and_bad_rows_are_reported(blank, load):
     load("create", "id,count,day\r\na,3.0,2024-02-29\r\nb,,\r\n")
     load("append", "day,id\n2024-01-01,c\n2023-02-29,d\n2024-01-01,\n")
-    assert bag(store.read("falls")) == bag(
+    assert bag(blank.read("falls")) == bag(
         [("a", 3, date(2024, 2, 29)), ("b", None, None), ("c", None, date(2024, 1, 1))]
     )
-    assert bag(store.read("falls_rejected").select("bad_columns")) == bag([(["day"],), (["id"],)])
-    load("delete", "")
-    assert not store.exists("falls")
+    assert bag(blank.read("falls_rejected").select("bad_columns")) == bag([(["day"],), (["id"],)])
+    with pytest.raises(FileExistsError):
+        load("create", "id\na\n")
 
 
-def test_csv_loads_that_are_refused(store, load):
-    with pytest.raises(ValueError):
+def test_csv_loads_that_are_refused(blank, load):
+    with pytest.raises(ValueError, match="merge"):
         load("merge", "id\na\n")
-    with pytest.raises(TableError):
+    with pytest.raises(ValueError, match="no table unknown"):
         load("create", "id\na\n", table="unknown")
-    with pytest.raises(TableError):
+    with pytest.raises(FileNotFoundError):
         load("append", "id\na\n")
-    with pytest.raises(SchemaError):
+    with pytest.raises(ValueError, match="height"):
         load("create", "id,height\na,1\n")
-    assert not store.exists("falls")
+    with pytest.raises(ValueError, match="'id'"):
+        load("create", "count\n1\n")
+    assert not blank.paths("falls")
