@@ -106,6 +106,7 @@ OTHER_JOBS = [
     views.export_view,
     folders.list_tables,
     tables.scan_table,
+    tables.compare_tables,
     tables.delete_rows,
     tables.drop_table,
 ]
@@ -122,7 +123,7 @@ PLAIN_OPTIONS = {
     "condition": {"help": "a condition in Spark SQL"},
     "view": {"choices": list(views.VIEWS)},
     "year": {"type": int},
-    **dict.fromkeys(["projects", "reports", "assessments", "short_names", "columns", "names"], {"nargs": "+"}),
+    **dict.fromkeys(["projects", "reports", "assessments", "short_names", "columns", "names", "key"], {"nargs": "+"}),
     **dict.fromkeys(["table", "target", "ledger_name", "listing_name", "device", "subgroup", "query"], {}),
     **dict.fromkeys(["report", "operation", "source", "root", "schema_path", "config_path"], {}),
 }

@@ -7,8 +7,9 @@ them in a single task.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from studyloom.sources.folders import ensure_checkpoint_dir, scratch_dir
 
@@ -26,34 +27,36 @@ def nearest_records(days: DataFrame, timelines: Mapping[str, DataFrame]) -> Data
     Days and records are never paired. All timelines are reduced to the earliest and the latest record of each
     calendar day, so the windows that then look back and ahead see at most one row per day.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    midnight = F.col("day").cast("timestamp_ntz") - epoch
+    midnight = F.col("day").cast("timestamp_ntz")
     earlier_days = Window.partitionBy("subject_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     from_this_day = Window.partitionBy("subject_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
 
+    def rank(record: str, looking_back: bool) -> Column:
+        """Sorts records by how long before or after the row's midnight they were taken, and then by event."""
+        time = F.col(f"{record}.taken_at").cast("timestamp_ntz")
+        distance = midnight - time if looking_back else time - midnight
+        return F.when(F.isnotnull(record), F.struct(distance, f"{record}.redcap_event_name"))
+
     calendar = days.select("subject_id", "day", F.struct(*days.columns).alias("wanted"))
     ends_of_day, neighbours, nearest = [], [], []
     for name, records in timelines.items():
-        dated = records.where(F.col("taken_at").isNotNull()).select(
-            "subject_id",
-            F.col("taken_at").cast("date").alias("day"),
-            F.struct(*(column for column in records.columns if column != "subject_id")).alias(name),
-        )
+        record = F.struct(*(column for column in records.columns if column != "subject_id"))
+        day = F.col("taken_at").cast("date")
+        dated = records.where(F.isnotnull("taken_at")).select("subject_id", day.alias("day"), record.alias(name))
         calendar = calendar.unionByName(dated, allowMissingColumns=True)
 
-        # Candidates are structs that sort by distance and then by event, so the least one is the nearest.
-        record = F.col(name)
-        time = record["taken_at"].cast("timestamp_ntz") - epoch
-        for side, distance, window in (("before", -time, earlier_days), ("after", time, from_this_day)):
-            candidate = F.struct(distance.alias("distance"), record["redcap_event_name"], record.alias("record"))
-            ends_of_day.append(F.min(F.when(record.isNotNull(), candidate)).alias(f"{name}_{side}"))
-            neighbours.append(F.last(f"{name}_{side}", ignorenulls=True).over(window).alias(f"{name}_{side}"))
-        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        nearer = F.least(
-            before.withField("distance", before["distance"] + midnight),
-            after.withField("distance", after["distance"] - midnight),
-        )
-        nearest.append(nearer["record"].alias(name))
+        # Without a time of day, the earliest record of a day is also its latest.
+        earliest = latest = f"{name}_earliest"
+        ends_of_day.append(F.min_by(name, rank(name, looking_back=False)).alias(earliest))
+        if records.schema["taken_at"].dataType != DateType():
+            latest = f"{name}_latest"
+            ends_of_day.append(F.min_by(name, rank(name, looking_back=True)).alias(latest))
+
+        before, after = f"{name}_before", f"{name}_after"
+        neighbours.append(F.last(latest, ignorenulls=True).over(earlier_days).alias(before))
+        neighbours.append(F.last(earliest, ignorenulls=True).over(from_this_day).alias(after))
+        before_wins = rank(before, looking_back=True) < rank(after, looking_back=False)
+        nearest.append(F.coalesce(F.when(before_wins, F.col(before)), after, before).alias(name))
 
     return (
         calendar.groupBy("subject_id", "day")
@@ -100,14 +103,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     arrived = F.col("arrived")
     walks = links.select("node", "target", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("arrived"))
-    underway_before = None
-    while True:
-        progress = Observation()
-        walks = walks.observe(progress, F.count_if(~arrived).alias("underway")).checkpoint()
-        if progress.get["underway"] in (0, underway_before):
-            break
-        underway_before = progress.get["underway"]
-
+    walks = walks.checkpoint()
+    underway, underway_before = walks.count(), None
+    while underway not in (0, underway_before):
         onward = walks.select(F.col("node").alias("target"), F.struct("target", "steps", "arrived").alias("onward"))
         moving = walks.where(~arrived)
         for _ in range(JUMPS_PER_PASS):
@@ -117,7 +115,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
                 F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
             )
-        walks = walks.where(arrived).unionByName(moving)
+        walks = walks.where(arrived).unionByName(moving).hint("rebalance").checkpoint()
+        underway, underway_before = walks.where(~arrived).count(), underway
     return walks.select("node", *(F.when(arrived, F.col(name)).alias(name) for name in ("target", "steps")))
 
 

@@ -18,35 +18,33 @@ def copy_verification(spark: SparkSession, data_dir: str, storage: Storage = STU
     """Every file on primary storage against each of its archive copies: 'match', 'mismatch' or 'absent'.
 
     Videos go by size and time, and other files by the SHA-1 of their content. The scan is read once, and a file's
-    group holds one row per volume.
+    window holds one row per volume.
     """
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", data_dir))
 
     volume, name = F.col("volume"), F.col("file_name")
     is_video = name.endswith(".bag") | name.endswith(".avi")
     sha1 = F.when(~is_video, F.coalesce("sha1", F.sha1("file_bytes")))
-    facts = F.struct("volume", "size_bytes", "modified_at", "sha1")
-    files = (
+    on_primary, same_file = volume == storage.primary, Window.partitionBy("file_name", "folder")
+    original = F.when(on_primary, F.struct("size_bytes", "modified_at", "sha1"))
+
+    # The row of the original itself is kept only if it is alone, to stand for the absent copy.
+    source = F.col("source")
+    copies = (
         disk.where(volume.isin(storage.primary, *storage.archives) & (F.col("folder") != storage.dump_folder))
-        .withColumn("sha1", sha1)
-        .groupBy("folder", "file_name")
-        .agg(
-            F.first(F.when(volume == storage.primary, facts), ignorenulls=True).alias("source"),
-            F.collect_list(F.when(volume != storage.primary, facts)).alias("copies"),
-        )
-        .where(F.col("source").isNotNull())
+        .select("folder", "file_name", "volume", "size_bytes", "modified_at", sha1.alias("sha1"))
+        .withColumns({"source": F.max(original).over(same_file), "places": F.count("*").over(same_file)})
+        .where(source.isNotNull() & (~on_primary | (F.col("places") == 1)))
     )
-
-    source, copy = F.col("source"), F.col("copy")
-    same_size_and_time = (source["size_bytes"] == copy["size_bytes"]) & (source["modified_at"] == copy["modified_at"])
-    is_good = F.when(is_video, same_size_and_time).otherwise(source["sha1"] == copy["sha1"])
-    return files.withColumn("copy", F.explode_outer("copies")).select(
+    same_size_and_time = (source["size_bytes"] == F.col("size_bytes")) & (source["modified_at"] == F.col("modified_at"))
+    is_good = F.when(is_video, same_size_and_time).otherwise(source["sha1"] == F.col("sha1"))
+    return copies.select(
         "folder",
         "file_name",
-        copy["volume"].alias("archive_volume"),
+        F.when(~on_primary, volume).alias("archive_volume"),
         source["sha1"].alias("source_sha1"),
-        copy["sha1"].alias("copy_sha1"),
-        F.when(copy.isNull(), "absent").when(is_good, "match").otherwise("mismatch").alias("verdict"),
+        F.when(~on_primary, F.col("sha1")).alias("copy_sha1"),
+        F.when(on_primary, "absent").when(is_good, "match").otherwise("mismatch").alias("verdict"),
     )
 
 
@@ -54,24 +52,24 @@ def session_backup_status(spark: SparkSession, data_dir: str, storage: Storage =
     """For each session on primary storage, how much of it has no good archive copy yet, and since when."""
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", data_dir))
 
-    volume, seen = F.col("volume"), F.col("seen")
-    on_primary = volume == storage.primary
+    # Grouped by fingerprint as well as by name, a file meets exactly its good copies.
+    on_primary = F.col("volume") == storage.primary
     files = (
-        disk.where(volume.isin(storage.primary, *storage.archives) & (F.col("folder") != storage.dump_folder))
-        .withColumn("seen", fingerprint())
-        .groupBy("folder", "file_name")
+        disk.where(F.col("volume").isin(storage.primary, *storage.archives) & (F.col("folder") != storage.dump_folder))
+        .groupBy("folder", "file_name", fingerprint().alias("seen"))
         .agg(
-            F.first(F.when(on_primary, F.struct("size_bytes", "modified_at", seen)), ignorenulls=True).alias("source"),
-            F.collect_list(F.when(~on_primary, seen)).alias("copies"),
+            F.max(F.when(on_primary, F.col("size_bytes"))).alias("size_bytes"),
+            F.max(F.when(on_primary, F.col("modified_at"))).alias("modified_at"),
+            F.bool_or(~on_primary).alias("has_copy"),
         )
-        .where(F.col("source").isNotNull())
+        .where(F.col("size_bytes").isNotNull())
     )
-    unprotected = ~F.array_contains("copies", F.col("source.seen")).eqNullSafe(True)
+    unprotected = F.col("seen").isNull() | ~F.col("has_copy")
     return files.groupBy("folder").agg(
         F.count("*").alias("files"),
         F.count_if(unprotected).alias("unprotected_files"),
-        F.sum(F.when(unprotected, F.col("source.size_bytes")).otherwise(0)).alias("unprotected_bytes"),
-        F.min(F.when(unprotected, F.col("source.modified_at"))).alias("oldest_unprotected"),
+        F.sum(F.when(unprotected, F.col("size_bytes")).otherwise(0)).alias("unprotected_bytes"),
+        F.min(F.when(unprotected, F.col("modified_at"))).alias("oldest_unprotected"),
     )
 
 

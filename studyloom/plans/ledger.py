@@ -68,40 +68,46 @@ def fingerprint() -> Column:
     return F.when(is_video, size_and_time).otherwise(F.coalesce(F.sha2("file_bytes", 256), "sha1"))
 
 
-def paths_by_folder(paths: DataFrame, folders: DataFrame) -> DataFrame:
-    """Pair each logged path (`fname`) with every `folder` whose name it starts with, under its least sensor row.
+def paths_by_folder(sensors: DataFrame, folders: DataFrame) -> DataFrame:
+    """Each logged path (`fname`) and its sensor row, under every `folder` name that the path might start with.
 
-    "Starts with" is no equi-join. But folder names come in few lengths, at most 255 on any file system, so each path
-    is cut to those lengths and the pieces are joined to the folders by equality.
+    "Starts with" is no equi-join. But the names in `folders` come in few lengths, at most 255 on any file system, so
+    each path is cut to those lengths and the pieces can be joined to the folders by equality.
     """
     lengths = sorted(row[0] for row in folders.select(F.length("folder")).distinct().collect())
     return (
-        paths.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .withColumn("folder", F.left("fname", F.col("length")))
-        .join(folders, "folder", "left_semi")
-        .groupBy("folder", "fname")
-        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+        sensors.select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .select("log_sensor_file_id", "fname", F.left("fname", F.col("length")).alias("folder"))
     )
 
 
 def _unregistered_paths(sensors: DataFrame, ledger: DataFrame, disk: DataFrame, storage: Storage) -> DataFrame:
     """The logged paths of session folders that the ledger does not have there, and whether each is `on_disk`."""
+    spark = disk.sparkSession
     files = disk.where((F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder))
-    paths = sensors.select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
-    known = ledger.where(F.col("dest_dirname").startswith(storage.primary)).select("dest_dirname", "fname").distinct()
+
+    # Once the folder names are written, Spark knows their true size and broadcasts them only if they are few.
+    folders_path = f"{scratch_dir(spark)}/folders"
+    files.select("folder").distinct().write.parquet(folders_path)
+    folders = spark.read.schema("folder string").parquet(folders_path)
+
+    known = ledger.where(F.col("dest_dirname").startswith(storage.primary)).select("fname", "dest_dirname").distinct()
+    directory = F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/")).alias("dest_dirname")
     return (
-        paths_by_folder(paths, files.select("folder").distinct().checkpoint())
-        .withColumn("dest_dirname", F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/")))
-        .join(known, ["dest_dirname", "fname"], "left_anti")
+        paths_by_folder(sensors, folders)
+        .join(folders, "folder", "left_semi")
+        .groupBy("fname", directory)
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+        .join(known, ["fname", "dest_dirname"], "left_anti")
         .withColumn("file_name", F.substring_index("fname", "/", -1))
-        .join(files.select("folder", "file_name", F.lit(True).alias("found")), ["folder", "file_name"], "left")
+        .join(files.select("file_name", directory, F.lit(True).alias("found")), ["file_name", "dest_dirname"], "left")
         .select("dest_dirname", "fname", "log_sensor_file_id", F.col("found").isNotNull().alias("on_disk"))
     )
 
 
 def absent_sensor_files(spark: SparkSession, data_dir: str, storage: Storage = STUDY_STORAGE) -> DataFrame:
     """The sensor files that were logged but are neither on primary storage nor in the ledger."""
-    ensure_checkpoint_dir(spark)
     sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(spark, "log_sensor_file", data_dir))
     ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, "log_file", data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", data_dir))
@@ -189,15 +195,24 @@ def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
 
     Each transfer is split into its two ends, so that one pass over the scan finds both.
     """
+    spark, place = disk.sparkSession, ["file_name", "directory"]
     ends = (
         transfers.withColumn("directory", F.explode(F.array("src_dirname", "dest_dirname")))
         .withColumn("directory", F.regexp_replace("directory", r"/\z", ""))
         .withColumn("file_name", F.substring_index("fname", "/", -1))
     )
+
+    # A night's transfers are few beside the scan. Written out, the hashes of their places have a known size, so Spark
+    # broadcasts them while they are few, and the rest of the scan is neither hashed nor shuffled.
+    wanted_path = f"{scratch_dir(spark)}/places"
+    ends.select(F.xxhash64(*place).alias("wanted")).distinct().write.parquet(wanted_path)
+    wanted = spark.read.schema("wanted bigint").parquet(wanted_path)
     directory = F.concat_ws("/", "volume", "folder")
-    files = disk.select(directory.alias("directory"), "file_name", fingerprint().alias("seen"))
+    files = disk.select("file_name", directory.alias("directory"), fingerprint().alias("seen"))
+    files = files.join(wanted, F.xxhash64(*place) == F.col("wanted"), "left_semi")
+
     return (
-        ends.join(files, ["directory", "file_name"], "left")
+        ends.join(files, place, "left")
         .groupBy(*transfers.columns)
         .agg(((F.count("seen") == 2) & (F.min("seen") == F.max("seen"))).alias("matches"))
     )
@@ -361,7 +376,7 @@ def delete_copied_files(
     candidates = (
         old_files.join(safe_copies.select("base_name").distinct().hint("rebalance"), "base_name", "left_semi")
         .withColumn("dirname", dirname)
-        .join(on_disk, ["dirname", "base_name"], "left")
+        .join(on_disk, ["base_name", "dirname"], "left")
         .select("operation_id", "dest_dirname", "base_name", outcome.alias("outcome"))
         .withColumn("is_deleted", (F.col("outcome") == "delete") & F.lit(not dry_run))
     )

@@ -80,10 +80,13 @@ def learn_diagnosis_group(spark: SparkSession, data_dir: str, model_dir: str | N
         .agg(F.when(F.min("subgroup") == F.max("subgroup"), F.min("subgroup")).alias("actual_group"))
         .where(F.col("actual_group").isNotNull())
     )
+    # A rating is a few bytes in the table but costly to learn from, so the examples are spread over all cores.
+    held_out = F.col("subject_id").rlike(HELD_OUT_SUBJECT)
     examples = (
         ratings.where(F.least(*ALL_ITEMS) <= HIGHEST_SCORE)
         .join(in_one_group.hint("rebalance"), "subject_id")
-        .select(*FORM_KEY, F.col("subject_id").rlike(HELD_OUT_SUBJECT).alias("held_out"), "actual_group", *ALL_ITEMS)
+        .repartition(spark.sparkContext.defaultParallelism, *FORM_KEY)
+        .select(*FORM_KEY, held_out.alias("held_out"), "actual_group", _rating_features().alias("features"))
         .checkpoint()
     )
 
@@ -91,14 +94,13 @@ def learn_diagnosis_group(spark: SparkSession, data_dir: str, model_dir: str | N
     blanks = spark.range(len(GROUPS), numPartitions=1).select(
         F.col("id").alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), 2 * len(ALL_ITEMS))).alias("features")
     )
-    training = examples.where(~F.col("held_out")).select(
-        (F.array_position(F.lit(GROUPS), F.col("actual_group")) - 1).alias("label"),
-        _rating_features().alias("features"),
-    )
+    label = F.array_position(F.lit(GROUPS), F.col("actual_group")) - 1
+    training = examples.where(~F.col("held_out")).select(label.alias("label"), "features")
     model = LogisticRegression(family="multinomial", regParam=0.1, maxIter=25, tol=1e-4).fit(training.union(blanks))
     model.save(f"{model_dir}/model")
 
-    predict_diagnosis_group(model, examples).drop(*ALL_ITEMS).write.parquet(f"{model_dir}/predictions")
+    scored = model.transform(examples).withColumn("predicted_group", F.lit(GROUPS)[F.col("prediction").cast("int")])
+    scored.select(*FORM_KEY, "held_out", "actual_group", "predicted_group").write.parquet(f"{model_dir}/predictions")
     predictions = spark.read.parquet(f"{model_dir}/predictions")
     confusion = predictions.where(F.col("held_out")).groupBy("actual_group", "predicted_group")
     confusion.agg(F.count("*").alias("ratings")).write.parquet(f"{model_dir}/quality")
@@ -147,6 +149,7 @@ def learn_severity_from_survey(spark: SparkSession, data_dir: str, model_dir: st
         .select(*FORM_KEY, F.col("subject_id").rlike(HELD_OUT_SUBJECT).alias("held_out"), "prom.answers")
         .join(real.hint("rebalance"), "subject_id", "left_semi")
         .join(ratings.select(*FORM_KEY, "sara_total"), FORM_KEY, "left")
+        .repartition(spark.sparkContext.defaultParallelism, *FORM_KEY)
         .checkpoint()
     )
 

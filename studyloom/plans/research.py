@@ -7,7 +7,7 @@ side is rebalanced before it is joined to a subject's rows, so that adaptive exe
 import json
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_, or_
+from operator import and_, or_
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -377,24 +377,21 @@ def scale_total_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.0
 
     audits = []
     for scale in (BARS, SARA, UPDRS):
-        items = [F.col(item) for item in scale.items]
-        points = reduce(add, (F.when(item <= HIGHEST_SCORE, item).otherwise(0) for item in items))
-        rated = reduce(add, (F.when(item <= HIGHEST_SCORE, 1).otherwise(0) for item in items))
+        scores = f"{scale.name}_scores"
+        rated = F.filter(F.array(*scale.items), lambda item: item <= HIGHEST_SCORE)
+        ratings = ratings.withColumn(scores, F.when(F.array_contains("assessments_performed", scale.code), rated))
+        points = F.aggregate(scores, F.lit(0), lambda total, score: total + score)
         audits.append(
             F.struct(
-                F.array_contains("assessments_performed", scale.code).alias("performed"),
                 F.lit(scale.name).alias("scale"),
                 F.col(f"{scale.name}_total").alias("entered_total"),
                 (points / scale.divisor).alias("computed_total"),
-                rated.alias("rated_items"),
+                F.size(scores).alias("rated_items"),
             )
         )
-    entered = F.col("entered_total")
-    return (
-        ratings.select(*FORM_KEY, F.inline(F.array(*audits)))
-        .where(F.col("performed") & (entered.isNull() | (F.abs(entered - F.col("computed_total")) > tolerance)))
-        .drop("performed")
-    )
+    entered, computed = F.col("entered_total"), F.col("computed_total")
+    disagrees = entered.isNull() | (F.abs(entered - computed) > tolerance)
+    return ratings.select(*FORM_KEY, F.inline(F.array(*audits))).where(computed.isNotNull() & disagrees)
 
 
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

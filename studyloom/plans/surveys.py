@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from studyloom.functions.answers import BOX_SEPARATOR, DECIMAL_NUMBER, MISSING_TEXTS, export_fault, parse_answer
 from studyloom.operators.row_changes import quoted
@@ -239,8 +239,7 @@ def refresh_project(
         if project.completed_only:
             status = F.from_json("payload", StructType().add(f"{report}_complete", "string"))[f"{report}_complete"]
             rows = rows.where(status == str(COMPLETE))
-        columns = _typed_columns(loadable[report], (project.name, report) == (MAIN.name, HALF_STEP_REPORT))
-        table = rows.withColumn("answers", F.from_json("payload", "map<string,string>")).select(*columns)
+        table = _typed_table(rows, loadable[report], (project.name, report) == (MAIN.name, HALF_STEP_REPORT))
         path = next_version(spark, project.table_prefix + report, output_dir)
         table.write.parquet(path)
         return spark.read.schema(table.schema).parquet(path)
@@ -251,8 +250,12 @@ def refresh_project(
     return {project.table_prefix + report: loads[report].result() for report in sorted(loads)}
 
 
-def _typed_columns(types: Mapping[str, str], has_half_steps: bool) -> list[Column]:
-    """A table's columns from the map `answers`. A column that the report lacks comes out null."""
+def _typed_table(responses: DataFrame, types: Mapping[str, str], has_half_steps: bool) -> DataFrame:
+    """The valid responses of one report in the columns of its table. A column that the report lacks comes out null.
+
+    A form can have hundreds of columns. Those that convert alike are converted as one array, which keeps the
+    generated code small enough to be compiled.
+    """
     answers = F.col("answers")
 
     def ticked_boxes(field: str) -> Column:
@@ -263,19 +266,32 @@ def _typed_columns(types: Mapping[str, str], has_half_steps: bool) -> list[Colum
         ticked = F.filter(boxes, lambda box: answers[F.concat(F.lit(prefix), box)] == "1")
         return F.when(F.size(boxes) > 0, F.sort_array(F.transform(ticked, lambda box: box.try_cast("smallint"))))
 
-    columns = []
+    def converted(names: Sequence[str], database_type: str, is_recoded: bool) -> Column:
+        texts = F.array(*(f"texts.{quoted(name)}" for name in names))
+        if is_recoded:
+            texts = F.transform(texts, lambda text: F.when(text == HALF_STEP, HALF_STEP_CODE).otherwise(text))
+        return F.transform(texts, lambda text: parse_answer(text, database_type))
+
+    values = {"subject_id": F.col("record_id"), "redcap_event_name": F.col("redcap_event_name")}
+    alike = defaultdict(list)
     for name, database_type in types.items():
-        if name in FORM_KEY:
-            value = F.col("record_id" if name == "subject_id" else name)
-        elif database_type == CHECKBOX_TYPE:
-            value = ticked_boxes(name)
-        else:
-            text = answers[name]
-            if has_half_steps and name.startswith(f"{HALF_STEP_REPORT}_"):
-                text = F.when(text == HALF_STEP, HALF_STEP_CODE).otherwise(text)
-            value = parse_answer(text, database_type)
-        columns.append(value.alias(name))
-    return columns
+        if database_type == CHECKBOX_TYPE:
+            values.setdefault(name, ticked_boxes(name))
+        elif name not in values:
+            alike[database_type, has_half_steps and name.startswith(f"{HALF_STEP_REPORT}_")].append(name)
+    arrays = {}
+    for number, (conversion, names) in enumerate(alike.items()):
+        arrays[f"alike_{number}"], array = converted(names, *conversion), F.col(f"alike_{number}")
+        values |= {name: array[place] for place, name in enumerate(names)}
+
+    plain_fields = StructType([StructField(name, StringType()) for names in alike.values() for name in names])
+    return (
+        responses.withColumn("texts", F.from_json("payload", plain_fields))
+        .withColumn("answers", F.from_json("payload", "map<string,string>"))
+        .withColumns(arrays)
+        .select(*(values[name] for name in types))
+        .toDF(*types)
+    )
 
 
 def survey_refresh(
@@ -459,21 +475,18 @@ def answer_change_history(spark: SparkSession, data_dir: str, window_rows: int =
             .unionByName(numbered.join(shifted, [*RESPONSE_KEY, "turn"]).drop("turn"))
         )
 
-    old, new, name = F.col("old"), F.col("new"), F.col("column_name")
+    def edit(_: Column, old: Column, new: Column) -> Column:
+        values = F.struct(parse_answer(old).alias("old_value"), parse_answer(new).alias("new_value"))
+        return F.when(~old.eqNullSafe(new), values)
+
+    edits = F.map_zip_with("earlier", F.from_json("payload", "map<string,string>"), edit)
+    was_complete = F.col("earlier")[F.concat("report", F.lit("_complete"))].eqNullSafe(str(COMPLETE))
     return (
         pairs.where(F.col("payload") != F.col("previous"))
-        .withColumn("old", F.from_json("previous", "map<string,string>"))
-        .withColumn("new", F.from_json("payload", "map<string,string>"))
-        .withColumn("was_complete", old[F.concat("report", F.lit("_complete"))].eqNullSafe(str(COMPLETE)))
-        .withColumn("column_name", F.explode(F.array_union(F.map_keys(old), F.map_keys(new))))
-        .select(
-            "row_id",
-            "column_name",
-            *RESPONSE_KEY,
-            parse_answer(old[name]).alias("old_value"),
-            parse_answer(new[name]).alias("new_value"),
-            "was_complete",
-        )
+        .withColumn("earlier", F.from_json("previous", "map<string,string>"))
+        .withColumns({"was_complete": was_complete, "edits": F.map_filter(edits, lambda _, found: found.isNotNull())})
+        .select("row_id", *RESPONSE_KEY, "was_complete", F.explode("edits").alias("column_name", "edit"))
+        .select("row_id", "column_name", *RESPONSE_KEY, "edit.*", "was_complete")
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
 

@@ -4,10 +4,12 @@ Parquet enforces no rules. A table made by `create_table` carries its own in the
 are stored and copied together with the rows, and the jobs that change it check them before they write.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ from studyloom.operators.skew_safe import number_rows
 from studyloom.sources.folders import ensure_checkpoint_dir, list_tables, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import LOG_FILE, LOG_SESSION, SUBJECTS
 
+log = logging.getLogger(__name__)
+
 TEXT_COLUMN_WIDTH = 255
 
 # The references between the study's tables: child table, column, its type and the parent table.
@@ -167,7 +171,9 @@ def insert_rows(
         rows.write.parquet(next_version(spark, table, folder, "added"))
 
 
-def update_table(spark: SparkSession, folder: str, table: str, changes: DataFrame, key: str, match: str = "") -> None:
+def update_table(
+    spark: SparkSession, folder: str, table: str, changes: DataFrame, key: str, match: str | None = None
+) -> None:
     """Set the columns that `changes` holds in the rows that it names by `key`, or in its own column `match`."""
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(*table_paths(spark, table, folder))
@@ -208,7 +214,7 @@ def _enforce_rules(spark: SparkSession, folder: str, rows: DataFrame) -> None:
 
 def broken_keys(rows: DataFrame, key: Sequence[str], primary: bool) -> DataFrame:
     """The values that break a key, with their `problem` and `row_count`. A null offends only in a primary key."""
-    has_null = F.array_contains(F.array(*(F.isnull(quoted(name)) for name in key)), True)
+    has_null = reduce(or_, (F.isnull(quoted(name)) for name in key))
     return (
         (rows if primary else rows.where(~has_null))
         .groupBy(*map(quoted, key))
@@ -300,6 +306,33 @@ def ledger_backup_copy(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def compare_tables(spark: SparkSession, data_dir: str, table: str, target: str, key: Sequence[str]) -> DataFrame:
+    """The rows that `table` has 'added', 'removed' or 'changed' against `target`, such as its backup.
+
+    Only the columns that both have are compared, in the types of `target`. The others are logged.
+    """
+    rows = spark.read.parquet(*table_paths(spark, table, data_dir))
+    stored = spark.read.parquet(*table_paths(spark, target, data_dir))
+    if unshared := sorted(set(rows.columns) ^ set(stored.columns)):
+        log.warning("only one of %s and %s has the columns %s", table, target, unshared)
+
+    names = sorted((set(rows.columns) & set(stored.columns)) - set(key))
+    values = F.struct(*map(quoted, names))
+    before = stored.select(*map(quoted, key), values.alias("_old"))
+    after = conform_batch(stored, rows.drop(*unshared)).select(*map(quoted, key), values.alias("_new"))
+    old, new = F.col("_old"), F.col("_new")
+    differing = F.array(*(F.when((old != new) & ~old[name].eqNullSafe(new[name]), name) for name in names))
+    return (
+        before.join(after, list(key), "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *map(quoted, key),
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
+            F.array_compact(differing).alias("changed_columns"),
+        )
+    )
+
+
 def export_as_text(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "log_file"
 ) -> DataFrame:

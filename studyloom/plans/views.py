@@ -1,6 +1,6 @@
 """The analytic views: stored forms and ratings, decoded and matched to the visits that they describe.
 
-Each view reads the tables of a study folder and returns a lazy DataFrame. `views_rebuild` publishes them by name.
+Each view reads the tables of a study folder and returns a DataFrame. `views_rebuild` publishes them by name.
 
 A per-subject summary is rebalanced before it is joined back to a subject's rows. Adaptive execution splits a hot
 subject only when both sides of the join come straight from a shuffle, which a grouped side otherwise does not.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.answers import parse_answer
 from studyloom.operators.row_changes import conform_batch, quoted
 from studyloom.operators.skew_safe import number_rows
+from studyloom.plans.tables import drop_table
 from studyloom.sources.folders import next_version, table_paths
 from studyloom.sources.schemas import SURVEY_EXPORT
 
@@ -72,7 +73,7 @@ def import_report(
 
 
 def load_csv(spark: SparkSession, folder: str, operation: str, table: str, source: str, schema_path: str) -> None:
-    """'create' a table from CSV files or 'append' files to it, matching columns by header name in any order.
+    """'create' a table from CSV files, 'append' files to it or 'delete' it. Columns go by header name, in any order.
 
     The schema is a file or folder of JSON lines, one per column::
 
@@ -82,8 +83,8 @@ def load_csv(spark: SparkSession, folder: str, operation: str, table: str, sourc
     nothing is trimmed. A row with a value that does not fit is not loaded but listed in `<table>_rejected`, which
     always describes the latest load.
     """
-    if operation not in ("create", "append"):
-        raise ValueError(f"the operation must be 'create' or 'append', not {operation!r}")
+    if operation not in ("create", "append", "delete"):
+        raise ValueError(f"the operation must be 'create', 'append' or 'delete', not {operation!r}")
     schema_lines = spark.read.schema("table string, name string, type string, mode string, pattern string")
     described = schema_lines.json(schema_path, mode="FAILFAST").where(F.col("table") == table)
     columns = {column.name: column for column in described.collect()}
@@ -91,6 +92,9 @@ def load_csv(spark: SparkSession, folder: str, operation: str, table: str, sourc
         raise ValueError(f"the schema has no table {table}")
     if any(column.type not in SCHEMA_TYPES for column in columns.values()):
         raise ValueError(f"the columns of table {table} must be of the types {list(SCHEMA_TYPES)}")
+    if operation == "delete":
+        drop_table(spark, folder, table)
+        return
     stored_paths = table_paths(spark, table, folder, missing_ok=operation == "create")
     if stored_paths and operation == "create":
         raise FileExistsError(f"table {table} already exists")

@@ -265,7 +265,9 @@ def stream_file_registration(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, "disk_files")
+    directory = F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/"))
     base_name = F.substring_index("fname", "/", -1)
+    last_seen = F.max(F.struct("modified_at", "size_bytes"))
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
         session = scanned.sparkSession
@@ -274,30 +276,26 @@ def stream_file_registration(
         books += table_paths(session, "file_registrations", output_dir, missing_ok=True)
         known = session.read.schema("dest_dirname string, fname string").parquet(*books)
 
-        files = (
-            scanned.groupBy("folder", "file_name")
-            .agg(F.max(F.struct("modified_at", "size_bytes")).alias("latest"))
-            .withColumn("dest_dirname", F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/")))
-            .persist()
-        )
+        # Both large tables are first narrowed by the hashes of the scanned places. Once these are cached, Spark knows
+        # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
+        wanted = scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().persist()
         try:
-            # Both large tables are first narrowed to the scanned files, so a small batch shuffles neither of them.
-            paths = (
-                sensors.select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
-                .withColumn("file_name", base_name)
-                .join(scanned.select("file_name").distinct().hint("rebalance"), "file_name", "left_semi")
-            )
-            known = known.withColumn("file_name", base_name).join(files, ["dest_dirname", "file_name"], "left_semi")
+            wanted.count()
+            known = known.join(wanted, F.xxhash64(base_name, "dest_dirname") == F.col("wanted"), "left_semi")
+            files = scanned.groupBy("file_name", "folder").agg(last_seen.alias("seen"))
             registrations = (
-                paths_by_folder(paths, files.select("folder").distinct().hint("rebalance"))
+                paths_by_folder(sensors, scanned)
                 .withColumn("file_name", base_name)
-                .join(files, ["folder", "file_name"])
-                .join(known.select("dest_dirname", "fname").distinct(), ["dest_dirname", "fname"], "left_anti")
-                .select("dest_dirname", "fname", "log_sensor_file_id", "latest.size_bytes", "latest.modified_at")
+                .join(wanted, F.xxhash64("file_name", directory) == F.col("wanted"), "left_semi")
+                .join(files.hint("rebalance"), ["file_name", "folder"])
+                .groupBy("fname", directory.alias("dest_dirname"))
+                .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.max("seen").alias("seen"))
+                .join(known.select("fname", "dest_dirname").distinct(), ["fname", "dest_dirname"], "left_anti")
+                .select("dest_dirname", "fname", "log_sensor_file_id", "seen.size_bytes", "seen.modified_at")
             )
             _add_batch(registrations, output_dir, "file_registrations", batch_id)
         finally:
-            files.unpersist()
+            wanted.unpersist()
 
     query = (
         spark.readStream.schema(DISK_FILES)

@@ -2,16 +2,15 @@
 
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from studyloom.operators.skew_safe import combine_per_key, follow_chains, nearest_records, number_rows
-from studyloom.plans import archive, surveys_sql
+from studyloom.plans import archive, subjects, subjects_sql, surveys, surveys_sql, views, views_sql
 from studyloom.plans.ledger import Storage
-from studyloom.plans.subjects import contract_to_stars
-from studyloom.plans.surveys import answer_change_history
 from studyloom.plans.tables import broken_keys
 from studyloom.streaming.live_tables import RECORDING_RUNS, merge_runs
 from tests.support import assert_matches_sql, bag, frame, settings, write_tables
@@ -60,10 +59,22 @@ def test_number_rows_counts_across_partitions(spark):
 @pytest.mark.parametrize("window_rows", [0, 2])
 def test_the_edits_of_responses_too_busy_for_a_window(spark, awkward_study, window_rows):
     with settings(spark, MANY_PARTITIONS):
-        edits = answer_change_history(spark, awkward_study, window_rows)
+        edits = surveys.answer_change_history(spark, awkward_study, window_rows)
     assert assert_matches_sql(edits, surveys_sql.ANSWER_CHANGE_HISTORY, awkward_study)
 
 
+def test_jobs_give_the_same_rows_when_ordinary_keys_count_as_hot(spark, awkward_study, monkeypatch):
+    for module in (views, surveys):
+        monkeypatch.setattr(module, "combine_per_key", partial(combine_per_key, per_cell=2))
+    monkeypatch.setattr(subjects, "upsert_where", partial(subjects.upsert_where, rows_per_fold=2))
+    for job, sql in (
+        (views.demographic_clean, views_sql.DEMOGRAPHIC_CLEAN),
+        (surveys.frequent_faller_contacts, surveys_sql.FREQUENT_FALLER_CONTACTS),
+        (subjects.upsert_conditional, subjects_sql.UPSERT_CONDITIONAL),
+    ):
+        assert assert_matches_sql(job(spark, awkward_study), sql, awkward_study)
+
+
 def test_follow_chains_with_long_chains_and_circles(spark):
     draw = random.Random(4)
     links = {n: n + 1 for n in range(300)} | {n: 1000 + (n + 1) % 16 for n in range(1000, 1040)} | {5000: 5000}
@@ -89,7 +100,7 @@ def test_connected_groups_with_a_long_path_and_a_hub(spark):
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups |= dict.fromkeys(merged, merged)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert bag(contract_to_stars(frame(spark, "high int, low int", links))) == bag(expected)
+    assert bag(subjects.contract_to_stars(frame(spark, "high int, low int", links))) == bag(expected)
 
 
 @pytest.mark.parametrize("loads", [(0, 0, 0, 0), (900, 10, 2_500, 905), (0, 50, 10**9, 10**9), (7,)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from studyloom.plans.tables import (
     alter_table,
+    compare_tables,
     create_table,
     delete_rows,
     export_as_text,
@@ -164,6 +165,15 @@ def test_a_copy_is_independent_keeps_the_rules_and_never_overwrites(spark, blank
         blank.run(ledger_backup_copy, "people", "backup")
 
 
+def test_tables_are_compared_in_the_types_of_the_target(spark, blank, caplog):
+    blank.write("old", frame(spark, "id int, b int, a string", [(1, 1, None), (2, 2, "x"), (3, 3, "x")]))
+    blank.write("new", frame(spark, "id int, b string, a string, c int", [(1, "01"), (2, "5"), (4, "4", "x")]))
+    assert bag(compare_tables(spark, blank.data_dir, "new", "old", ["id"])) == bag(
+        [(2, "changed", ["a", "b"]), (3, "removed", []), (4, "added", [])]
+    )
+    assert "the columns ['c']" in caplog.text
+
+
 def test_sql_with_named_columns(spark, blank, people):
     result = named_sql_report(spark, blank.data_dir, "SELECT count(*), max(Age) FROM People", ["n", "oldest"])
     assert result.first().asDict() == {"n": 2, "oldest": 25}
@@ -208,6 +218,8 @@ def test_csv_columns_go_by_header_and_bad_rows_are_reported(blank, load):
     assert bag(blank.read("falls_rejected").select("bad_columns")) == bag([(["day"],), (["id"],)])
     with pytest.raises(FileExistsError):
         load("create", "id\na\n")
+    load("delete", "")
+    assert not blank.paths("falls")
 
 
 def test_csv_loads_that_are_refused(blank, load):
