@@ -4,6 +4,7 @@ One subject, folder or file name may hold a third of a table, so none of these g
 them in a single task.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -45,11 +46,12 @@ def nearest_records(days: DataFrame, timelines: Mapping[str, DataFrame]) -> Data
         dated = records.where(F.isnotnull("taken_at")).select("subject_id", day.alias("day"), record.alias(name))
         calendar = calendar.unionByName(dated, allowMissingColumns=True)
 
-        # Without a time of day, the earliest record of a day is also its latest.
-        earliest = latest = f"{name}_earliest"
-        ends_of_day.append(F.min_by(name, rank(name, looking_back=False)).alias(earliest))
-        if records.schema["taken_at"].dataType != DateType():
-            latest = f"{name}_latest"
+        if records.schema["taken_at"].dataType == DateType():
+            earliest = latest = name
+            ends_of_day.append(F.min_by(name, f"{name}.redcap_event_name").alias(name))
+        else:
+            earliest, latest = f"{name}_earliest", f"{name}_latest"
+            ends_of_day.append(F.min_by(name, rank(name, looking_back=False)).alias(earliest))
             ends_of_day.append(F.min_by(name, rank(name, looking_back=True)).alias(latest))
 
         before, after = f"{name}_before", f"{name}_after"
@@ -88,7 +90,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     for index, start, size in extents:
         shifts[index] = first - start
         first += size
-    number = F.col("_place") + F.lit(shifts).cast("array<bigint>")[F.col("_range")]
+    number = F.col("_place") + F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
     return ranges.withColumn(name, number).drop("_range", "_place")
 
 

@@ -312,6 +312,7 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     Beyond" (2014). Each step is an aggregation and a join, so a node's neighbours are never gathered, the number
     of edges never grows, and a chain takes logarithmically many passes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     high, low = F.col("high"), F.col("low")
     while True:
         downward = edges.where(high != low).select(F.greatest(high, low).alias("high"), F.least(high, low).alias("low"))

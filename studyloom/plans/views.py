@@ -232,6 +232,7 @@ def demographic_clean(spark: SparkSession, data_dir: str, keep_anonymous: bool =
         F.col("date_of_birth_subject").alias("date_of_birth"),
         parse_answer(F.col("gender_at_birth"), "integer").alias("gender_at_birth"),
     )
+    # Each side keeps its event name, so that the forms of a hot subject differ and can be dealt over many tasks.
     demographics = forms.where(F.col("demographic").isNotNull()).select(*FORM_KEY, "demographic.*")
     consents = forms.where(F.col("consent").isNotNull()).select(
         "subject_id",

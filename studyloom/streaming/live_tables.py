@@ -9,6 +9,7 @@ number and skipped if it is already there, so no row is lost or doubled.
 """
 
 import math
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -71,30 +72,34 @@ class Feed:
         return {"processingTime": f"{round(1000 * self.poll_seconds)} milliseconds"}
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> Feed:
+def replay(spark: SparkSession, data_dir: str, output_dir: str, table: str, batches: int = 3) -> Feed:
     """A feed that plays a stored table back in several batches, for building a stream's tables from history.
 
     A table that is one folder of enough files is read where it lies. A batch cannot be less than a file, so any other
-    is first laid out as such a folder in scratch space.
+    is first laid out as such a folder in `output_dir`, where a resumed stream finds it again.
     """
-    folder, *additions = table_paths(spark, table, data_dir)
-    rows = spark.read.parquet(folder, *additions)
-    if additions or len(rows.inputFiles()) < batches:
-        folder = f"{scratch_dir(spark)}/{table}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return Feed(folder, poll_seconds=None, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
-
-
-def _stream_position(spark: SparkSession, output_dir: str, table: str) -> str:
-    """Where the stream that keeps a table notes how far it is.
-
-    A new stream counts its batches from zero, so it is refused if another one has already filled the table.
+    paths = table_paths(spark, table, data_dir)
+    rows = spark.read.parquet(*paths)
+    if len(paths) > 1 or len(rows.inputFiles()) < batches:
+        replays, source = f"{output_dir}/_replays", f"{zlib.crc32(' '.join(paths).encode()):08x}"
+        if not has_version(spark, table, replays, source):
+            in_batches = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            in_batches.parquet(next_version(spark, table, replays, label=source))
+        paths = table_paths(spark, table, replays)
+        rows = spark.read.schema(rows.schema).parquet(*paths)
+    return Feed(paths[0], poll_seconds=None, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
+
+
+def _stream_position(spark: SparkSession, output_dir: str, table: str, feed: Feed) -> str:
+    """Where the stream that keeps a table notes how far it has read its feed.
+
+    A stream on another feed would count the same history again, so it is refused if the table is already there.
     """
-    position = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/_streams/{table}")
+    name = f"{table}-{zlib.crc32(feed.folder.rstrip('/').encode()):08x}"
+    position = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/_streams/{name}")
     is_new = not position.getFileSystem(spark._jsc.hadoopConfiguration()).exists(position)
     if is_new and table_paths(spark, table, output_dir, missing_ok=True):
-        raise FileExistsError(f"table {table} has no stream position; rebuild it from the feed in another folder")
+        raise FileExistsError(f"table {table} has no stream position for this feed; rebuild it in another folder")
     return position.toString()
 
 
@@ -131,7 +136,7 @@ def stream_survey_upsert(
     response and returns them. Without a `feed`, the stored export is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
-    feed = feed or replay(spark, data_dir, "survey_export")
+    feed = feed or replay(spark, data_dir, output_dir, "survey_export")
     columns = [*RESPONSE_KEY, "row_id", "fetched_at", "payload"]
 
     def upsert_batch(rows: DataFrame, batch_id: int) -> None:
@@ -147,7 +152,7 @@ def stream_survey_upsert(
     checked = fetched.parquet(feed.folder).withColumn("fault", export_fault())
     query = (
         checked.writeStream.foreachBatch(upsert_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "responses"))
+        .option("checkpointLocation", _stream_position(spark, output_dir, "responses", feed))
         .trigger(**feed.trigger)
         .start()
     )
@@ -172,7 +177,7 @@ def stream_form_completion(
     The states are kept in `response_states`. Without a `feed`, the stored export is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
-    feed = feed or replay(spark, data_dir, "survey_export")
+    feed = feed or replay(spark, data_dir, output_dir, "survey_export")
     status, sign, fetched_at = F.col("status"), F.col("sign"), F.col("fetched_at")
     counted = {
         "responses": F.lit(True),
@@ -241,7 +246,7 @@ def stream_form_completion(
         .where(export_fault().isNull())
         .select(*RESPONSE_KEY, "row_id", "fetched_at", parse_answer(stated).alias("status"))
         .writeStream.foreachBatch(count_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "form_completion"))
+        .option("checkpointLocation", _stream_position(spark, output_dir, "form_completion", feed))
         .trigger(**feed.trigger)
         .start()
     )
@@ -264,7 +269,7 @@ def stream_file_registration(
     `feed`, the stored scan is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
-    feed = feed or replay(spark, data_dir, "disk_files")
+    feed = feed or replay(spark, data_dir, output_dir, "disk_files")
     directory = F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/"))
     base_name = F.substring_index("fname", "/", -1)
     last_seen = F.max(F.struct("modified_at", "size_bytes"))
@@ -304,7 +309,7 @@ def stream_file_registration(
         .where((F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder))
         .select("folder", "file_name", "size_bytes", "modified_at")
         .writeStream.foreachBatch(register_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "file_registrations"))
+        .option("checkpointLocation", _stream_position(spark, output_dir, "file_registrations", feed))
         .trigger(**feed.trigger)
         .start()
     )
@@ -319,48 +324,63 @@ def stream_copy_backlog(
 ) -> DataFrame:
     """Keep `copy_backlog` current: per session directory, the registered files and those without a verified copy.
 
-    A copy may be logged before or long after the registration, so `copy_backlog_files` keeps what is known of each
-    file: its earliest registration per directory, and a row without directory once it has been copied. A batch
-    recounts only the directories that it bears on. Without a `feed`, the stored ledger is replayed.
+    A copy may be logged before or long after the registration, so `known_files` keeps each file's earliest
+    registration per directory, and a row without directory once it has been copied. A batch looks up only its own
+    names there, and rewrites only `waiting_files` and the figures. Without a `feed`, the stored ledger is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
-    feed = feed or replay(spark, data_dir, "log_file")
+    feed = feed or replay(spark, data_dir, output_dir, "log_file")
     directory = F.col("dest_dirname")
 
-    def earliest_per_file(facts: DataFrame) -> DataFrame:
-        return facts.groupBy("file_name", "dest_dirname").agg(F.min("registered_at").alias("registered_at"))
+    def earliest_per_file(files: DataFrame) -> DataFrame:
+        return files.groupBy("file_name", "dest_dirname").agg(F.min("registered_at").alias("registered_at"))
 
-    def recount_batch(arrived: DataFrame, batch_id: int) -> None:
-        _add_batch(arrived, output_dir, "copy_backlog_files", batch_id, earliest_per_file)
-        session = arrived.sparkSession
-        facts = session.read.schema(BACKLOG_FILES).parquet(*table_paths(session, "copy_backlog_files", output_dir))
+    def write_backlog(touched: DataFrame, label: str) -> None:
+        session = touched.sparkSession
+        waiting_paths = table_paths(session, "waiting_files", output_dir, missing_ok=True)
         backlog_paths = table_paths(session, "copy_backlog", output_dir, missing_ok=True)
+        waiting = session.read.schema(BACKLOG_FILES).parquet(*waiting_paths)
         backlog = session.read.schema(COPY_BACKLOG).parquet(*backlog_paths)
 
-        # Grouped sides are rebalanced, so that adaptive execution can split a hot directory or file name.
-        registered = facts.where(directory.isNotNull())
-        names = arrived.select("file_name").distinct().hint("rebalance")
-        concerned = registered.join(names, "file_name", "left_semi").select(directory).distinct().hint("rebalance")
-        copied = facts.where(directory.isNull()).select("file_name", F.lit(True).alias("is_copied")).distinct()
-        is_waiting = F.col("is_copied").isNull()
-        recounted = (
-            earliest_per_file(registered.join(concerned, "dest_dirname", "left_semi"))
-            .join(copied.hint("rebalance"), "file_name", "left")
+        registrations, copies = touched.where(directory.isNotNull()), touched.where(directory.isNull())
+        uncopied = waiting.unionByName(registrations.drop("is_new")).join(copies, "file_name", "left_anti")
+        path = next_version(session, "waiting_files", output_dir)
+        earliest_per_file(uncopied).write.parquet(path)
+
+        newly_registered = registrations.where(F.col("is_new")).select(directory, F.lit(1).alias("registered"))
+        figures = (
+            backlog.select(directory, "registered")
+            .unionByName(newly_registered)
+            .unionByName(session.read.schema(BACKLOG_FILES).parquet(path), allowMissingColumns=True)
             .groupBy(directory)
             .agg(
-                F.count("*").alias("registered"),
-                F.count_if(is_waiting).alias("waiting"),
-                F.min(F.when(is_waiting, F.col("registered_at"))).alias("oldest_waiting"),
-                F.lit(True).alias("is_recount"),
+                F.sum("registered").alias("registered"),
+                F.count("file_name").alias("waiting"),
+                F.min("registered_at").alias("oldest_waiting"),
             )
         )
-        updated = (
-            recounted.unionByName(backlog.withColumn("is_recount", F.lit(False)))
-            .groupBy(directory)
-            .agg(F.max_by(F.struct(*backlog.columns), "is_recount").alias("current"))
-            .select("current.*")
+        figures.write.parquet(next_version(session, "copy_backlog", output_dir, label=label))
+
+    def count_batch(arrived: DataFrame, batch_id: int) -> None:
+        session = arrived.sparkSession
+        known_paths = table_paths(session, "known_files", output_dir, missing_ok=True)
+        touched = (
+            session.read.schema(BACKLOG_FILES)
+            .parquet(*known_paths)
+            .join(arrived.select("file_name").distinct().hint("rebalance"), "file_name", "left_semi")
+            .withColumn("is_new", F.lit(False))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)))
+            .groupBy("file_name", "dest_dirname")
+            .agg(F.min("registered_at").alias("registered_at"), F.bool_and("is_new").alias("is_new"))
+            .persist()
         )
-        updated.write.parquet(next_version(session, "copy_backlog", output_dir, label=f"batch-{batch_id}"))
+        try:
+            # The figures go first, so that a file is new only if it was unknown before the batch.
+            if not has_version(session, "copy_backlog", output_dir, f"batch-{batch_id}"):
+                write_backlog(touched, f"batch-{batch_id}")
+            _add_batch(touched.drop("is_new"), output_dir, "known_files", batch_id, earliest_per_file)
+        finally:
+            touched.unpersist()
 
     has_source = F.col("src_dirname").isNotNull()
     is_verified_copy = has_source & F.col("is_finished") & ~F.col("is_deleted")
@@ -374,8 +394,8 @@ def stream_copy_backlog(
             F.when(~has_source, directory).alias("dest_dirname"),
             F.when(~has_source, F.col("time_verified")).alias("registered_at"),
         )
-        .writeStream.foreachBatch(recount_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "copy_backlog_files"))
+        .writeStream.foreachBatch(count_batch)
+        .option("checkpointLocation", _stream_position(spark, output_dir, "copy_backlog", feed))
         .trigger(**feed.trigger)
         .start()
     )
@@ -420,7 +440,7 @@ def stream_recording_runs(
     read through `merge_runs`, and that is what the job returns. Without a `feed`, the stored log is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
-    feed = feed or replay(spark, data_dir, "log_task")
+    feed = feed or replay(spark, data_dir, output_dir, "log_task")
 
     def add_runs(tasks: DataFrame, batch_id: int) -> None:
         _add_batch(tasks, output_dir, "recording_runs", batch_id, merge_runs)
@@ -439,7 +459,7 @@ def stream_recording_runs(
             F.col("task_id").isNull().cast("bigint").alias("cancelled_tasks"),
         )
         .writeStream.foreachBatch(add_runs)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "recording_runs"))
+        .option("checkpointLocation", _stream_position(spark, output_dir, "recording_runs", feed))
         .trigger(**feed.trigger)
         .start()
     )

@@ -29,6 +29,7 @@ STREAMS = [
     (stream_form_completion, "survey_export", "response_states"),
     (stream_file_registration, "disk_files", "file_registrations"),
     (stream_copy_backlog, "log_file", "copy_backlog"),
+    (stream_copy_backlog, "log_file", "known_files"),
     (stream_recording_runs, "log_task", "recording_runs"),
 ]
 
@@ -121,6 +122,17 @@ def test_a_new_stream_never_continues_the_tables_of_another(spark, blank, trial,
         trial.run(stream_recording_runs, feed)
 
 
+def test_a_stopped_replay_is_resumed_but_a_changed_table_is_not_counted_twice(trial, small_study):
+    with stopped_before_commit("recording_runs", after=1, raises=StreamingQueryException):
+        trial.run(stream_recording_runs)
+    for _ in range(2):
+        assert_matches_sql(trial.run(stream_recording_runs), live_tables_sql.STREAM_RECORDING_RUNS, small_study)
+
+    trial.write("log_task", trial.read("log_task"))
+    with pytest.raises(FileExistsError, match="no stream position"):
+        stream_recording_runs(trial.spark, trial.output_dir, trial.output_dir)
+
+
 def test_polling_starts_at_once_and_ends_at_the_time_limit(spark, blank, drop):
     drop(task_at(9, 0))
     feed, started = Feed(drop.folder, time_limit=10), time.monotonic()
@@ -133,8 +145,8 @@ def test_polling_picks_up_files_that_come_later(blank, drop):
     assert blank.run(stream_recording_runs, Feed(drop.folder, poll_seconds=0.2, time_limit=10)).count() == 1
 
 
-def test_a_replay_comes_in_several_batches_that_can_split_hot_keys(spark, trial, small_study):
-    feed, batches = replay(spark, small_study, "log_task"), []
+def test_a_replay_comes_in_several_batches_that_can_split_hot_keys(spark, trial):
+    feed, batches = trial.run(replay, "log_task"), []
 
     def look_at(rows, batch_id):
         batches.append((rows.count(), rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
