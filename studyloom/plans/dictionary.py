@@ -2,6 +2,9 @@
 
 The survey server exports a project's whole dictionary now and then. An export has one row per field, so its size
 depends on the questionnaires and not on the number of subjects, and the windows here stay small.
+
+Jobs read the tables of `data_dir` and write new versions into `output_dir`, which is normally the same folder.
+Without `output_dir`, a job is a trial in scratch space.
 """
 
 import logging

@@ -9,6 +9,9 @@ writes its lists first and the ledger last, so a stopped job can simply be run a
 
 Where a join and an aggregation share their key, a rebalance stands between them. Adaptive execution splits a hot
 file name only in a join that has shuffles of its own on all sides.
+
+Jobs read the tables of `data_dir` and write new versions into `output_dir`, which is normally the same folder.
+Without `output_dir`, a job is a trial in scratch space.
 """
 
 import logging

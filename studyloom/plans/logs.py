@@ -2,6 +2,9 @@
 
 A task's *start* is the first of its `date_times`. Every repair changes only the columns that it names, and running
 it again changes nothing.
+
+Jobs read the tables of `data_dir` and write new versions into `output_dir`, which is normally the same folder.
+Without `output_dir`, a job is a trial in scratch space.
 """
 
 from datetime import datetime

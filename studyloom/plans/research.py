@@ -131,9 +131,9 @@ def clinical_wide(
         if name == "scales":
             # Ratings go by their visit date. Their end time counts only for a subject who has no dated rating.
             totals = ["bars_total", "sara_total", "updrs_total"]
-            for time in ("visit_date", "end_time"):
-                taken_at = F.col(time).cast("timestamp_ntz").alias("taken_at")
-                timelines[f"by_{time}"] = ratings.select(*FORM_KEY, taken_at, *totals)
+            undated = ratings.where(F.col("visit_date").isNull())
+            timelines["by_visit_date"] = ratings.select(*FORM_KEY, F.col("visit_date").alias("taken_at"), *totals)
+            timelines["by_end_time"] = undated.select(*FORM_KEY, F.col("end_time").alias("taken_at"), *totals)
             rating = F.coalesce("by_visit_date", "by_end_time")
             columns |= {"scales_gap_days": gap_days(rating), **{total: rating[total] for total in totals}}
             declared.append("scales_gap_days int, bars_total double, sara_total double, updrs_total double")
@@ -336,9 +336,11 @@ def cohort_recordings(spark: SparkSession, data_dir: str, subgroup: str = "ataxi
         .groupBy(F.col("fname").alias("file_path"))
         .agg(F.max_by("dest_dirname", "operation_id").alias("archive_dirname"))
     )
+    # Without the rebalance, `distinct` would reuse the join's partitions, and a hot task could not be split.
     files = (
         completed.join(recent_ratings, ["subject_id", "day"], "left")
-        .join(sensors, "log_task_id")
+        .join(sensors.select("log_task_id", "sensor_file_path"), "log_task_id")
+        .hint("rebalance")
         .select(*completed.columns, "sara_total", F.explode("sensor_file_path").alias("file_path"))
         .where(F.col("file_path").isNotNull())
         .distinct()

@@ -2,6 +2,9 @@
 
 A *subject entry* is any usable row of the subject report, old or new, that has both names and a real day of birth.
 These three values are the subject's *identity*. The insert and upsert jobs apply all entries in the order fetched.
+
+Jobs read the tables of `data_dir` and write new versions into `output_dir`, which is normally the same folder.
+Without `output_dir`, a job is a trial in scratch space.
 """
 
 from collections.abc import Mapping, Sequence

@@ -2,6 +2,9 @@
 
 `survey_export` holds a report row each time that it was fetched, so again after each edit. The *response* of a
 project, report, record and event is its newest usable row.
+
+Jobs read the tables of `data_dir` and write new versions into `output_dir`, which is normally the same folder.
+Without `output_dir`, a job is a trial in scratch space.
 """
 
 import logging

@@ -85,7 +85,12 @@ def _list_versions(spark: SparkSession, table: str, folder: str) -> tuple:
         raise ValueError(f"{table!r} cannot be the name of a table")
     home = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}")
     files = home.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [entry.getPath().getName() for entry in files.listStatus(home)] if files.exists(home) else []
+    names = []
+    if files.exists(home):
+        # A stream leaves thousands of versions, so their paths are fetched from the JVM as one text, not one by one.
+        entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(home))
+        listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries).strip("{}")
+        names = [path.rpartition("/")[2] for path in listing.split(",")]
     versions = [version for name in sorted(names, reverse=True) if (version := VERSION_NAME.fullmatch(name))]
     return files, files.makeQualified(home), versions
 

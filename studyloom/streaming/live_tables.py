@@ -283,9 +283,9 @@ def stream_file_registration(
 
         # Both large tables are first narrowed by the hashes of the scanned places. Once these are cached, Spark knows
         # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
-        wanted = scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().persist()
+        wanted = scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().hint("rebalance")
         try:
-            wanted.count()
+            wanted.persist().count()
             known = known.join(wanted, F.xxhash64(base_name, "dest_dirname") == F.col("wanted"), "left_semi")
             files = scanned.groupBy("file_name", "folder").agg(last_seen.alias("seen"))
             registrations = (
@@ -378,7 +378,7 @@ def stream_copy_backlog(
             # The figures go first, so that a file is new only if it was unknown before the batch.
             if not has_version(session, "copy_backlog", output_dir, f"batch-{batch_id}"):
                 write_backlog(touched, f"batch-{batch_id}")
-            _add_batch(touched.drop("is_new"), output_dir, "known_files", batch_id, earliest_per_file)
+            _add_batch(arrived, output_dir, "known_files", batch_id, earliest_per_file)
         finally:
             touched.unpersist()
 

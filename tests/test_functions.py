@@ -85,7 +85,8 @@ def test_an_error_is_a_key_not_a_word(spark):
 @pytest.mark.parametrize(
     ("database_type", "fitting", "misfits"),
     [
-        ("smallint", ["3", "3.00", "-32768", "007"], ["32768", "2.5", "3.", "+3", "-", ".", " ", "x", " 3", "3\n", "٣"]),
+        ("smallint", ["3", "3.00", "-32768", "007"], ["32768", "2.5", "3.", "+3", " 3", "3\n", "٣"]),
+        ("integer", ["0", "9"], ["-", "+", ".", " ", "x"]),
         ("bigint", ["9223372036854775807.0"], ["9223372036854775808", "1e3"]),
         ("double precision", ["-1.25", "7"], [".5", "NaN", "1e3"]),
         ("boolean", ["0", "1"], ["true", "1.0"]),
