@@ -4,6 +4,8 @@ A batch acts as if its rows were applied one after another along an integer `ord
 As in SQL, a key that holds a null never conflicts. Nothing here writes; the jobs decide what to store.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 from studyloom.operators.skew_safe import follow_chains, number_rows
-from studyloom.sources.folders import ensure_checkpoint_dir
+from studyloom.sources.folders import ensure_checkpoint_dir, scratch_dir
 
 Keys = Mapping[str, Sequence[str]]
 RowFunction = Callable[[Column, Column], Column]
@@ -107,25 +109,29 @@ def rows_without_conflict(
                     taken |= wanted
             yield chunk.filter(goes_in)
 
-    ensure_checkpoint_dir(batch.sparkSession)
+    spark = batch.sparkSession
+    work_dir = scratch_dir(spark)
     rows = batch.select(F.col(quoted(order)).alias("place"), _claims(keys).alias("claims"))
-    accepted = rows.where(F.size("claims") == 0).select("place")
     waiting = rows.where(F.size("claims") > 0).groupBy("claims").agg(F.min("place").alias("place"))
     holders = table.select(_claims(keys).alias("claims"))
-    count, was_slow = float("inf"), False
-    while True:
+
+    # Each pass is written as Parquet, because a checkpoint would keep a size estimate that compounds.
+    accepted_paths, count, was_slow = [], math.inf, False
+    for number in itertools.count():
         held = holders.select(F.explode("claims").alias("claim"))
         blocked = waiting.withColumn("claim", F.explode("claims")).join(held, "claim", "left_semi").select("place")
-        waiting = waiting.join(blocked, "place", "left_anti").checkpoint()
+        waiting.join(blocked, "place", "left_anti").write.parquet(f"{work_dir}/waiting-{number}")
+        waiting = spark.read.schema(rows.schema).parquet(f"{work_dir}/waiting-{number}")
         count_before, count = count, waiting.count()
         if not count:
             break
+
         was_slow = not was_slow and 2 * count > count_before
         if was_slow:
             block = number_rows(waiting, ["place"], "turn").where(F.col("turn") <= block_rows).drop("turn")
-            holders = block.repartition(1).sortWithinPartitions("place").mapInArrow(settle_in_order, block.schema)
+            winners = block.repartition(1).sortWithinPartitions("place").mapInArrow(settle_in_order, block.schema)
         else:
-            holders = (
+            winners = (
                 waiting.withColumn("claim", F.explode("claims"))
                 .groupBy("claim")
                 .agg(F.min("place").alias("place"), F.min_by(F.size("claims"), "place").alias("needed"))
@@ -133,9 +139,14 @@ def rows_without_conflict(
                 .agg(F.collect_list("claim").alias("claims"))
                 .where(F.size("claims") == F.col("needed"))
             )
-        holders = holders.checkpoint()
-        accepted = accepted.union(holders.select("place"))
-    return batch.join(accepted.toDF(order), order, "left_semi").select(*map(quoted, batch.columns))
+        accepted_paths.append(f"{work_dir}/accepted-{number}")
+        winners.write.parquet(accepted_paths[-1])
+        holders = spark.read.schema(rows.schema).parquet(accepted_paths[-1])
+
+    keyless = rows.where(F.size("claims") == 0)
+    accepted = spark.read.schema(rows.schema).parquet(*accepted_paths).unionByName(keyless)
+    going_in = batch.join(accepted.select(F.col("place").alias(order)), order, "left_semi")
+    return going_in.select(*map(quoted, batch.columns))
 
 
 def upsert(
@@ -186,7 +197,8 @@ def upsert_where(
     gathered: with a list of columns it is solved in parallel as a chain, and under any other condition, which has
     to be taken step by step, it is folded block by block.
     """
-    ensure_checkpoint_dir(table.sparkSession)
+    spark = table.sparkSession
+    ensure_checkpoint_dir(spark)
     update = [name for name in batch.columns if name in table.columns] if update is None else update
     if not set(update) <= set(table.columns):
         raise ValueError(f"the table has no columns {sorted(set(update) - set(table.columns))}")
@@ -217,7 +229,9 @@ def upsert_where(
     sizes = incoming.where(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("incoming"))
     long_keys = sizes.where(F.col("incoming") > rows_per_fold)
     if not long_keys.isEmpty():
-        long_keys = long_keys.checkpoint()
+        keys_path = f"{scratch_dir(spark)}/long_keys"
+        long_keys.write.parquet(keys_path)
+        long_keys = spark.read.schema(long_keys.schema).parquet(keys_path)
         history = number_rows(steps.join(long_keys, "key", "left_semi"), ["key", "place"], "step")
         if not callable(condition) and set(condition) <= set(update):
             solved = _follow_accepted_rows(history, condition, overwrite)

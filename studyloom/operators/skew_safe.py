@@ -4,6 +4,7 @@ One subject, folder or file name may hold a third of a table, so none of these g
 them in a single task.
 """
 
+import itertools
 import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from studyloom.sources.folders import ensure_checkpoint_dir, scratch_dir
+from studyloom.sources.folders import scratch_dir
 
 JUMPS_PER_PASS = 3
 COMBINATIONS_PER_CELL = 1_000_000
@@ -101,13 +102,20 @@ def follow_chains(links: DataFrame) -> DataFrame:
     circle. In each pass a node adopts what its target has found so far, which multiplies the distance covered.
     While any chain is unfinished, its node nearest the end arrives in the next pass, so a pass in which none
     arrives leaves only circles.
+
+    Each pass is written as Parquet. A checkpoint would keep the planner's size estimate, which every join multiplies
+    until planning takes longer than the work.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    arrived = F.col("arrived")
+    spark, arrived = links.sparkSession, F.col("arrived")
+    work_dir, underway_before = scratch_dir(spark), None
     walks = links.select("node", "target", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("arrived"))
-    walks = walks.checkpoint()
-    underway, underway_before = walks.count(), None
-    while underway not in (0, underway_before):
+    for number in itertools.count():
+        walks.write.parquet(f"{work_dir}/pass-{number}")
+        walks = spark.read.schema(walks.schema).parquet(f"{work_dir}/pass-{number}")
+        underway = walks.where(~arrived).count()
+        if underway in (0, underway_before):
+            break
+
         onward = walks.select(F.col("node").alias("target"), F.struct("target", "steps", "arrived").alias("onward"))
         moving = walks.where(~arrived)
         for _ in range(JUMPS_PER_PASS):
@@ -117,8 +125,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 (F.col("steps") + F.coalesce("onward.steps", F.lit(0))).alias("steps"),
                 F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
             )
-        walks = walks.where(arrived).unionByName(moving).hint("rebalance").checkpoint()
-        underway, underway_before = walks.where(~arrived).count(), underway
+        walks, underway_before = walks.where(arrived).unionByName(moving), underway
     return walks.select("node", *(F.when(arrived, F.col(name)).alias(name) for name in ("target", "steps")))
 
 
@@ -131,7 +138,6 @@ def combine_per_key(sides: Sequence[DataFrame], key: str, per_cell: int = COMBIN
     other keys are not copied.
     """
     spark = sides[0].sparkSession
-    ensure_checkpoint_dir(spark)
     axes = range(len(sides))
     keys = reduce(DataFrame.union, (side.select(key, F.lit(axis).alias("axis")) for axis, side in enumerate(sides)))
     sizes = keys.groupBy(key).agg(F.array(*(F.count_if(F.col("axis") == axis) for axis in axes)).alias("sizes"))
@@ -142,7 +148,9 @@ def combine_per_key(sides: Sequence[DataFrame], key: str, per_cell: int = COMBIN
     if grids.isEmpty():
         return reduce(lambda combined, side: combined.join(side, key), sides)
 
-    grids = grids.checkpoint()
+    grids_path = f"{scratch_dir(spark)}/grids"
+    grids.write.parquet(grids_path)
+    grids = spark.read.schema(grids.schema).parquet(grids_path)
     salts = [f"_salt_{axis}" for axis in axes]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted = []

@@ -283,9 +283,14 @@ def copy_sessions(
         .withColumnRenamed("operation", "rsync_operation")
     )
 
-    # Open transfers and listed files are compared together, in one pass over the disks.
+    # Open transfers and listed files are compared together, in one pass over the disks. The outcomes are written out
+    # so that Spark knows their size, and a night's few changes reach the ledger without shuffling it.
+    work_dir = scratch_dir(spark)
     left_open = ledger.where(~F.col("is_finished"))
-    compared = compare_ends(left_open.unionByName(listed, allowMissingColumns=True), disk).checkpoint()
+    compared = compare_ends(left_open.unionByName(listed, allowMissingColumns=True), disk)
+    compared.write.parquet(f"{work_dir}/compared")
+    compared = spark.read.schema(compared.schema).parquet(f"{work_dir}/compared")
+
     verified_at = F.when(matches, F.lit(now.isoformat()).cast("timestamp_ntz")).otherwise(F.col("time_verified"))
     settled = (
         compared.where(F.col("line_id").isNull())
@@ -302,7 +307,10 @@ def copy_sessions(
         .groupBy("fname")
         .agg(F.when(F.count("*") == 1, F.first(F.struct(*ledger.columns))).alias("earlier_copy"))
     )
-    listed = listed.join(copied_once, "fname", "left").checkpoint()
+    listed = listed.join(copied_once, "fname", "left")
+    listed.write.parquet(f"{work_dir}/listed")
+    listed = spark.read.schema(listed.schema).parquet(f"{work_dir}/listed")
+
     reopened = (
         listed.where(F.col("earlier_copy").isNotNull() & ~matches)
         .select("earlier_copy.*", F.lit("reopen").alias("action"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from studyloom.operators.row_changes import update_rows
 from studyloom.operators.skew_safe import number_rows
 from studyloom.plans.ledger import STUDY_STORAGE, Storage
-from studyloom.sources.folders import ensure_checkpoint_dir, has_version, next_version, scratch_dir, table_paths
+from studyloom.sources.folders import has_version, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import DISK_FILES, LOG_SENSOR_FILE, LOG_SESSION, LOG_TASK
 
 # The two days on which the recorder logged paths without their session folder.
@@ -68,7 +68,6 @@ def backfill_sessions(
 
 def update_task_subjects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each task the subject of its session, where that is known. Returns all tasks, marking those `updated`."""
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_dir(spark)
     tasks = spark.read.schema(LOG_TASK).parquet(*table_paths(spark, "log_task", output_dir, data_dir))
     sessions = spark.read.schema(LOG_SESSION).parquet(*table_paths(spark, "log_session", output_dir, data_dir))
@@ -78,9 +77,11 @@ def update_task_subjects(spark: SparkSession, data_dir: str, output_dir: str | N
         .join(sessions.where(F.col("subject_id").isNotNull()), "log_session_id")
         .where(~F.col("logged_subject").eqNullSafe(F.col("subject_id")))
         .select("log_task_id", "subject_id")
-        .checkpoint()
     )
-    corrected = update_rows(tasks, changes, "log_task_id")
+    changes_path = f"{scratch_dir(spark)}/changes"
+    changes.write.parquet(changes_path)
+
+    corrected = update_rows(tasks, spark.read.schema(changes.schema).parquet(changes_path), "log_task_id")
     corrected.drop("updated").write.parquet(next_version(spark, "log_task", output_dir))
     return corrected.select("log_task_id", "log_session_id", "subject_id", "task_id", "updated")
 
@@ -93,7 +94,6 @@ def attach_task_files(
     The names follow from the subject, the stimulus and the start. Only DSC and MOT tasks have result files, and these
     count only as a pair. Where nothing is found, the stored value stays.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_dir(spark)
     tasks = spark.read.schema(LOG_TASK).parquet(*table_paths(spark, "log_task", output_dir, data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
@@ -119,8 +119,10 @@ def attach_task_files(
         expected.join(files, ["folder", "file_name"], "left_semi")
         .groupBy("log_task_id")
         .agg(*(F.max(F.when(F.col("role") == role, F.col("path"))).alias(role) for role in endings))
-        .checkpoint()
     )
+    found_path = f"{scratch_dir(spark)}/found"
+    found.write.parquet(found_path)
+    found = spark.read.schema(found.schema).parquet(found_path)
 
     has_pair = F.col("results").isNotNull() & F.col("outcomes").isNotNull()
     attached = {

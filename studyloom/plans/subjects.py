@@ -7,6 +7,7 @@ Jobs read the tables of `data_dir` and write new versions into `output_dir`, whi
 Without `output_dir`, a job is a trial in scratch space.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -314,12 +315,15 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Each step is an aggregation and a join, so a node's neighbours are never gathered, the number
     of edges never grows, and a chain takes logarithmically many passes.
+
+    Each pass is written as Parquet, because a checkpoint would keep a size estimate that every join multiplies.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    high, low = F.col("high"), F.col("low")
-    while True:
+    spark, high, low = edges.sparkSession, F.col("high"), F.col("low")
+    work_dir = scratch_dir(spark)
+    for number in itertools.count():
         downward = edges.where(high != low).select(F.greatest(high, low).alias("high"), F.least(high, low).alias("low"))
-        edges = downward.distinct().checkpoint()
+        downward.distinct().write.parquet(f"{work_dir}/pass-{number}")
+        edges = spark.read.schema(downward.schema).parquet(f"{work_dir}/pass-{number}")
 
         # Only stars are left when no node has a lesser neighbour and any other besides.
         ends = edges.select(F.posexplode(F.array(low, high)).alias("has_lesser", "node"))

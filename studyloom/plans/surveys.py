@@ -468,8 +468,9 @@ def answer_change_history(spark: SparkSession, data_dir: str, window_rows: int =
     if busy.isEmpty():
         pairs = fetches.withColumn("previous", previous)
     else:
-        ensure_checkpoint_dir(spark)
-        busy = busy.checkpoint()
+        busy_path = f"{scratch_dir(spark)}/busy"
+        busy.write.parquet(busy_path)
+        busy = spark.read.schema(busy.schema).parquet(busy_path)
         numbered = number_rows(fetches.join(busy, RESPONSE_KEY, "left_semi"), [*RESPONSE_KEY, "row_id"], "turn")
         shifted = numbered.select(*RESPONSE_KEY, (F.col("turn") + 1).alias("turn"), F.col("payload").alias("previous"))
         pairs = (

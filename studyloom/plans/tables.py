@@ -167,7 +167,7 @@ def insert_rows(
         if on_conflict == "skip" and keys:
             rows = rows_without_conflict(stored, rows, keys, order)
         rows = rows.select(*map(quoted, stored.columns)).checkpoint()
-        _enforce_rules(spark, folder, stored.unionByName(rows))
+        _enforce_rules(spark, folder, rows, added_to=stored)
         rows.write.parquet(next_version(spark, table, folder, "added"))
 
 
@@ -193,11 +193,15 @@ def _unique_keys(schema: StructType) -> dict[str, list[str]]:
     return keys
 
 
-def _enforce_rules(spark: SparkSession, folder: str, rows: DataFrame) -> None:
-    """Raise if a table's rows break a key, a reference or an id format. The message holds no values."""
+def _enforce_rules(spark: SparkSession, folder: str, rows: DataFrame, added_to: DataFrame | None = None) -> None:
+    """Raise if rows break a key, a reference or an id format, alone or when they are `added_to` the stored ones.
+
+    The message holds no values, since keys may be personal data.
+    """
     offenders = {}
     for key_name, key in _unique_keys(rows.schema).items():
-        offenders[f"the {key_name} key"] = broken_keys(rows, key, primary=key_name == "primary")
+        rivals = rows if added_to is None else rows.unionByName(added_to.join(rows, key, "left_semi"))
+        offenders[f"the {key_name} key"] = broken_keys(rivals, key, primary=key_name == "primary")
     for field in rows.schema:
         value = F.col(quoted(field.name))
         if "references" in field.metadata:

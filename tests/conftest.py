@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # The queries are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -103,6 +103,14 @@ def test_connected_groups_with_a_long_path_and_a_hub(spark):
     assert bag(subjects.contract_to_stars(frame(spark, "high int, low int", links))) == bag(expected)
 
 
+def test_a_chain_of_many_passes_stays_cheap_to_plan(spark):
+    links = spark.range(20_000).select((F.col("id") + 1).alias("high"), F.col("id").alias("low"))
+    stars, ends = subjects.contract_to_stars(links), follow_chains(links.toDF("node", "target"))
+    assert bag(stars) == bag(ends.drop("steps")) == bag([(node, 0) for node in range(1, 20_001)])
+    for result in (stars, ends):
+        assert int(str(result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**7
+
+
 @pytest.mark.parametrize("loads", [(0, 0, 0, 0), (900, 10, 2_500, 905), (0, 50, 10**9, 10**9), (7,)])
 def test_a_new_folder_always_goes_to_an_emptiest_volume(spark, tmp_path, monkeypatch, loads):
     monkeypatch.setattr(archive, "SEARCH_BLOCKS", 7)
