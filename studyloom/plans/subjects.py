@@ -7,7 +7,6 @@ Jobs read the tables of `data_dir` and write new versions into `output_dir`, whi
 Without `output_dir`, a job is a trial in scratch space.
 """
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from studyloom.operators.row_changes import (
     upsert,
     upsert_where,
 )
-from studyloom.operators.skew_safe import follow_chains
+from studyloom.operators.skew_safe import contract_to_stars, follow_chains
 from studyloom.plans.dictionary import SUBJECT_FORM
 from studyloom.sources.folders import ensure_checkpoint_dir, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import COMPLETE, IDENTITY, SUBJECTS, SURVEY_EXPORT
@@ -307,33 +306,3 @@ def duplicate_subject_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sizes.hint("rebalance"), "group_id", "left")
         .select("record_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
-
-
-def contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Reshape undirected `high - low` edges until every node has one edge, to the least node of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Each step is an aggregation and a join, so a node's neighbours are never gathered, the number
-    of edges never grows, and a chain takes logarithmically many passes.
-
-    Each pass is written as Parquet, because a checkpoint would keep a size estimate that every join multiplies.
-    """
-    spark, high, low = edges.sparkSession, F.col("high"), F.col("low")
-    work_dir = scratch_dir(spark)
-    for number in itertools.count():
-        downward = edges.where(high != low).select(F.greatest(high, low).alias("high"), F.least(high, low).alias("low"))
-        downward.distinct().write.parquet(f"{work_dir}/pass-{number}")
-        edges = spark.read.schema(downward.schema).parquet(f"{work_dir}/pass-{number}")
-
-        # Only stars are left when no node has a lesser neighbour and any other besides.
-        ends = edges.select(F.posexplode(F.array(low, high)).alias("has_lesser", "node"))
-        degrees = ends.groupBy("node").agg(F.max("has_lesser").alias("has_lesser"), F.count("*").alias("neighbours"))
-        if degrees.where((F.col("has_lesser") == 1) & (F.col("neighbours") > 1)).isEmpty():
-            return edges
-
-        least = edges.groupBy(high.alias("low")).agg(F.min(low).alias("least"))
-        edges = edges.join(least.hint("rebalance"), "low", "left").select(high, F.coalesce("least", low).alias("low"))
-        least = edges.groupBy(high).agg(F.min(low).alias("least"))
-        edges = edges.join(least.hint("rebalance"), "high").select(
-            F.when(low == F.col("least"), high).otherwise(low).alias("high"), F.col("least").alias("low")
-        )

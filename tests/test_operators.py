@@ -8,7 +8,13 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.operators.skew_safe import combine_per_key, follow_chains, nearest_records, number_rows
+from studyloom.operators.skew_safe import (
+    combine_per_key,
+    contract_to_stars,
+    follow_chains,
+    nearest_records,
+    number_rows,
+)
 from studyloom.plans import archive, subjects, subjects_sql, surveys, surveys_sql, views, views_sql
 from studyloom.plans.ledger import Storage
 from studyloom.plans.tables import broken_keys
@@ -100,12 +106,12 @@ def test_connected_groups_with_a_long_path_and_a_hub(spark):
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups |= dict.fromkeys(merged, merged)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert bag(subjects.contract_to_stars(frame(spark, "high int, low int", links))) == bag(expected)
+    assert bag(contract_to_stars(frame(spark, "high int, low int", links))) == bag(expected)
 
 
 def test_a_chain_of_many_passes_stays_cheap_to_plan(spark):
     links = spark.range(20_000).select((F.col("id") + 1).alias("high"), F.col("id").alias("low"))
-    stars, ends = subjects.contract_to_stars(links), follow_chains(links.toDF("node", "target"))
+    stars, ends = contract_to_stars(links), follow_chains(links.toDF("node", "target"))
     assert bag(stars) == bag(ends.drop("steps")) == bag([(node, 0) for node in range(1, 20_001)])
     for result in (stars, ends):
         assert int(str(result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**7
