@@ -4,6 +4,7 @@ Each job writes its model, predictions and quality into a new `model_dir`. The s
 held out of training with all their visits, so that quality is measured on people whom the model has not seen.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -29,13 +30,17 @@ from studyloom.sources.schemas import (
     STUDY_FORMS,
 )
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_SUBJECT = r"[05]\z"
 
 GROUPS = ["ataxia", "control", "parkinsonian"]
 
-PROM_QUESTIONS = 70
 HIGHEST_ANSWER = 4
 
+# Fits end by their tolerance long before this. One that does not is reported.
+ITERATION_LIMIT = 1_000
+
 # The ridge penalty weighs as much as this many rows: it steadies a small study and fades in a large one.
 RIDGE_ROWS = 100
 
@@ -63,7 +68,8 @@ def learn_diagnosis_group(spark: SparkSession, data_dir: str, model_dir: str | N
     """Learn to tell controls, ataxia and parkinsonism apart from the rating items.
 
     Returns each rating with its recorded and its predicted group; where they differ, the diagnosis is worth a second
-    look. `quality` counts the held-out ratings by these two.
+    look. `quality` counts the held-out ratings by these two. Without any rating to learn from, no model is stored and
+    the first group is guessed.
     """
     ensure_checkpoint_dir(spark)
     model_dir = model_dir or scratch_dir(spark)
@@ -90,16 +96,20 @@ def learn_diagnosis_group(spark: SparkSession, data_dir: str, model_dir: str | N
         .checkpoint()
     )
 
-    # One blank rating per group tells the model of all three, even while the study has no subject in one of them.
-    blanks = spark.range(len(GROUPS), numPartitions=1).select(
-        F.col("id").alias("label"), array_to_vector(F.array_repeat(F.lit(0.0), 2 * len(ALL_ITEMS))).alias("features")
-    )
-    label = F.array_position(F.lit(GROUPS), F.col("actual_group")) - 1
-    training = examples.where(~F.col("held_out")).select(label.alias("label"), "features")
-    model = LogisticRegression(family="multinomial", regParam=0.1, maxIter=25, tol=1e-4).fit(training.union(blanks))
-    model.save(f"{model_dir}/model")
+    # The metadata tells the model of all groups, even while the study has no subject in one of them.
+    label = (F.array_position(F.lit(GROUPS), F.col("actual_group")) - 1).cast("double")
+    described = label.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": GROUPS}})
+    training = examples.where(~F.col("held_out")).select(described, "features")
+    if training.isEmpty():
+        log.warning("there is no rating to learn the diagnosis groups from")
+        scored = examples.withColumn("predicted_group", F.lit(GROUPS[0]))
+    else:
+        model = LogisticRegression(family="multinomial", regParam=0.1, maxIter=ITERATION_LIMIT, tol=1e-4).fit(training)
+        if model.summary.totalIterations >= ITERATION_LIMIT:
+            log.warning("the diagnosis model has not converged after %d iterations", ITERATION_LIMIT)
+        model.save(f"{model_dir}/model")
+        scored = model.transform(examples).withColumn("predicted_group", F.lit(GROUPS)[F.col("prediction").cast("int")])
 
-    scored = model.transform(examples).withColumn("predicted_group", F.lit(GROUPS)[F.col("prediction").cast("int")])
     scored.select(*FORM_KEY, "held_out", "actual_group", "predicted_group").write.parquet(f"{model_dir}/predictions")
     predictions = spark.read.parquet(f"{model_dir}/predictions")
     confusion = predictions.where(F.col("held_out")).groupBy("actual_group", "predicted_group")
@@ -107,19 +117,24 @@ def learn_diagnosis_group(spark: SparkSession, data_dir: str, model_dir: str | N
     return predictions
 
 
-def _with_answer_features(reports: DataFrame) -> DataFrame:
-    """An unknown answer is taken to be like the patient's others, as is usual in scoring such a questionnaire."""
+def _with_answer_features(reports: DataFrame, questions: int) -> DataFrame:
+    """Add as features the answer to each question, the mean of all answers and whether there is none.
+
+    An unknown answer is taken to be like the patient's others, as is usual in scoring such a questionnaire. Answers
+    to questions that no training report had still count through the mean.
+    """
 
     def as_points(answer: Column) -> Column:
         return F.when(answer == int(HALF_STEP_CODE), float(HALF_STEP)).when(answer.between(0, HIGHEST_ANSWER), answer)
 
     known, mean = F.array_compact("points"), F.col("mean_answer")
-    places = F.sequence(F.lit(0), F.lit(PROM_QUESTIONS - 1))
+    places = F.sequence(F.lit(0), F.lit(questions - 1))
     filled = F.transform(places, lambda place: F.coalesce(F.get("points", place), mean, F.lit(0.0)))
+    overall = F.array(F.coalesce(mean, F.lit(0.0)), mean.isNull().cast("double"))
     return (
         reports.withColumn("points", F.transform("answers", as_points))
         .withColumn("mean_answer", F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known)))
-        .withColumn("features", array_to_vector(F.array_append(filled, mean.isNull().cast("double"))))
+        .withColumn("features", array_to_vector(F.concat(filled, overall)))
     )
 
 
@@ -128,7 +143,7 @@ def predict_severity(model: LinearRegressionModel, reports: DataFrame) -> DataFr
 
     The estimate is rounded, since its last digits depend on the order in which the training sums were added up.
     """
-    scored = model.transform(_with_answer_features(reports))
+    scored = model.transform(_with_answer_features(reports, model.numFeatures - 2))
     return scored.select(*reports.columns, F.round("prediction", 3).alias("predicted_sara_total"))
 
 
@@ -155,14 +170,15 @@ def learn_severity_from_survey(spark: SparkSession, data_dir: str, model_dir: st
 
     total = F.col("sara_total")
     training = reports.where(~F.col("held_out") & total.isNotNull())
-    count, mean, spread = training.agg(F.count("*"), F.avg(total), F.stddev_pop(total)).first()
+    summary = training.agg(F.count("*"), F.avg(total), F.stddev_pop(total), F.max(F.size("answers")))
+    count, mean, spread, questions = summary.first()
     if not spread:
         # There is nothing to learn from. A single blank report gives a model that always guesses its total.
         blank = F.array().cast("array<smallint>").alias("answers")
         training = spark.range(1).select(blank, F.lit(mean or 0.0).alias("sara_total"))
     penalty = spread * RIDGE_ROWS / count if spread else 0.0
     regression = LinearRegression(labelCol="sara_total", solver="normal", regParam=penalty)
-    model = regression.fit(_with_answer_features(training))
+    model = regression.fit(_with_answer_features(training, questions or 1))
     model.save(f"{model_dir}/model")
 
     predict_severity(model, reports).drop("answers").write.parquet(f"{model_dir}/predictions")
@@ -198,7 +214,7 @@ def fit_profiles(ratings: DataFrame, profiles: int) -> list[tuple[Point, Point]]
         return list(zip(centres, centres))
 
     laid_out = points.repartition(math.ceil(distinct / POINTS_PER_TASK), *SARA.items).sortWithinPartitions(*SARA.items)
-    k_means = KMeans(k=profiles, initSteps=profiles + 1, seed=1, weightCol="weight", tol=0.01)
+    k_means = KMeans(k=profiles, initSteps=profiles + 1, seed=1, weightCol="weight", maxIter=ITERATION_LIMIT)
     centres = k_means.fit(laid_out.withColumn("features", array_to_vector(F.array(*SARA.items)))).clusterCenters()
 
     weight = F.col("weight")

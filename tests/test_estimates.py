@@ -15,7 +15,7 @@ from studyloom.plans.logs_sql import EXACT_DEVICE_USE
 from studyloom.plans.research import approx_score_norms
 from studyloom.plans.research_sql import QUESTIONNAIRE_TOTALS_BY_AGE
 from studyloom.sources.schemas import FORM_KEY, SARA
-from tests.support import assert_matches_sql, bag, frame, records, run_duckdb
+from tests.support import assert_matches_sql, bag, frame, records, run_duckdb, write_tables
 
 MODEL_INPUTS = ("rating_scales", "study_forms", "disease_categories", "data_dictionary")
 
@@ -48,8 +48,9 @@ def test_device_use_estimates(spark, any_study):
         assert estimates == pytest.approx(exact[key][1:], rel=0.05, abs=2)
 
 
-def test_diagnosis_groups(spark, any_study, study, tmp_path):
+def test_diagnosis_groups(spark, any_study, study, tmp_path, caplog):
     result = models.learn_diagnosis_group(spark, any_study, str(tmp_path))
+    assert "has not converged" not in caplog.text
     assert_matches_sql(result.drop("predicted_group"), models_sql.LABELLED_RATINGS, any_study)
     rows = result.collect()
     assert {row.predicted_group for row in rows} <= set(models.GROUPS)
@@ -58,6 +59,9 @@ def test_diagnosis_groups(spark, any_study, study, tmp_path):
     if any_study == study:
         assert np.mean([row.predicted_group == row.actual_group for row in rows]) >= 0.7
         assert np.mean([row.predicted_group == row.actual_group for row in rows if row.held_out]) >= 0.65
+    if not rows:
+        assert "no rating to learn" in caplog.text and not (tmp_path / "model").exists()
+        return
 
     ratings = spark.read.parquet(f"{any_study}/rating_scales.parquet")
     scored = models.predict_diagnosis_group(LogisticRegressionModel.load(f"{tmp_path}/model"), ratings)
@@ -98,6 +102,16 @@ def test_held_out_subjects_do_not_shape_a_model(spark, study, tmp_path, learn, w
     assert whole == pytest.approx(without, abs=1e-6)
 
 
+def test_every_answer_of_a_longer_questionnaire_counts(spark, tmp_path):
+    keys = [{"subject_id": str(number), "redcap_event_name": "v1"} for number in range(600)]
+    answers = np.random.default_rng(1).integers(5, size=(len(keys), 71)).tolist()
+    real = {"baseline": {"test_subject_boolean": False}}
+    forms = [key | real | {"prom": {"answers": given}} for key, given in zip(keys, answers)]
+    ratings = [key | {"sara_total": 10.0 * given[70]} for key, given in zip(keys, answers)]
+    rows = models.learn_severity_from_survey(spark, write_tables(tmp_path, study_forms=forms, rating_scales=ratings))
+    assert rows.corr("sara_total", "predicted_sara_total") > 0.95
+
+
 def test_motor_profiles(spark, any_study, study, tmp_path):
     rows = models.learn_motor_profiles(spark, any_study, str(tmp_path)).collect()
     point_of = {row[:2]: row[2] for row in bag(run_duckdb(models_sql.SARA_POINTS, any_study))}
