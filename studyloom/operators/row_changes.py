@@ -6,11 +6,10 @@ As in SQL, a key that holds a null never conflicts. Nothing here writes; the job
 
 import itertools
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
@@ -21,7 +20,6 @@ from studyloom.sources.folders import ensure_checkpoint_dir, scratch_dir
 Keys = Mapping[str, Sequence[str]]
 RowFunction = Callable[[Column, Column], Column]
 
-ROWS_SETTLED_IN_ORDER = 200_000
 ROWS_PER_FOLD = 5_000
 
 
@@ -87,28 +85,13 @@ def insert_conflicts(table: DataFrame, batch: DataFrame, keys: Keys, order: str)
     )
 
 
-def rows_without_conflict(
-    table: DataFrame, batch: DataFrame, keys: Keys, order: str, block_rows: int = ROWS_SETTLED_IN_ORDER
-) -> DataFrame:
+def rows_without_conflict(table: DataFrame, batch: DataFrame, keys: Keys, order: str) -> DataFrame:
     """The batch rows that go in when each is skipped if the table, at that moment, holds one of its keys.
 
     A skipped row blocks nothing, so whether a row goes in can depend on a chain of earlier ones. Each pass accepts
     all the rows that are first in line for every one of their keys, and discards the rows that these block. A long
-    chain would shrink by only two rows a pass, so after a slow pass the earliest `block_rows` rows, which depend
-    on no others, are settled one by one.
+    chain would shrink by only two rows a pass, so after a slow pass such chains are settled by pointer jumping.
     """
-
-    def settle_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
-        for chunk in chunks:
-            goes_in = []
-            for listed in chunk["claims"].to_pylist():
-                wanted = {(claim["key_name"], *claim["key_value"]) for claim in listed}
-                goes_in.append(taken.isdisjoint(wanted))
-                if goes_in[-1]:
-                    taken |= wanted
-            yield chunk.filter(goes_in)
-
     spark = batch.sparkSession
     work_dir = scratch_dir(spark)
     rows = batch.select(F.col(quoted(order)).alias("place"), _claims(keys).alias("claims"))
@@ -116,7 +99,7 @@ def rows_without_conflict(
     holders = table.select(_claims(keys).alias("claims"))
 
     # Each pass is written as Parquet, because a checkpoint would keep a size estimate that compounds.
-    accepted_paths, count, was_slow = [], math.inf, False
+    accepted_paths, count = [], math.inf
     for number in itertools.count():
         held = holders.select(F.explode("claims").alias("claim"))
         blocked = waiting.withColumn("claim", F.explode("claims")).join(held, "claim", "left_semi").select("place")
@@ -126,19 +109,31 @@ def rows_without_conflict(
         if not count:
             break
 
-        was_slow = not was_slow and 2 * count > count_before
-        if was_slow:
-            block = number_rows(waiting, ["place"], "turn").where(F.col("turn") <= block_rows).drop("turn")
-            winners = block.repartition(1).sortWithinPartitions("place").mapInArrow(settle_in_order, block.schema)
-        else:
-            winners = (
-                waiting.withColumn("claim", F.explode("claims"))
-                .groupBy("claim")
-                .agg(F.min("place").alias("place"), F.min_by(F.size("claims"), "place").alias("needed"))
-                .groupBy("place", "needed")
-                .agg(F.collect_list("claim").alias("claims"))
-                .where(F.size("claims") == F.col("needed"))
+        claims = waiting.withColumn("claim", F.explode("claims"))
+        winners = (
+            claims.groupBy("claim")
+            .agg(F.min("place").alias("place"), F.min_by(F.size("claims"), "place").alias("needed"))
+            .groupBy("place", "needed")
+            .agg(F.collect_list("claim").alias("claims"))
+            .where(F.size("claims") == F.col("needed"))
+            .drop("needed")
+        )
+        if 2 * count > count_before:
+            # A row that waits for exactly one other goes in if that one does not, so fates alternate along a chain.
+            place, first = F.col("place"), F.col("first")
+            firsts = claims.groupBy("claim").agg(F.min(place).alias("first"))
+            behind = claims.join(firsts.hint("rebalance"), "claim").where(place > first).hint("rebalance")
+            seconds = behind.groupBy("claim").agg(F.min(place).alias("second"))
+            waits_for_one = F.bool_and(place == F.col("second")) & (F.min(first) == F.max(first))
+            links = (
+                behind.join(seconds.hint("rebalance"), "claim")
+                .groupBy(place.alias("node"))
+                .agg(F.when(waits_for_one, F.min(first)).alias("target"))
+                .where(F.col("target").isNotNull())
             )
+            even = follow_chains(links).where(F.col("steps") % 2 == 0)
+            following = even.join(winners.select(place.alias("target")), "target", "left_semi")
+            winners = winners.unionByName(waiting.join(following, place == F.col("node"), "left_semi"))
         accepted_paths.append(f"{work_dir}/accepted-{number}")
         winners.write.parquet(accepted_paths[-1])
         holders = spark.read.schema(rows.schema).parquet(accepted_paths[-1])
@@ -161,22 +156,19 @@ def upsert(
     update = [name for name in batch.columns if name in table.columns] if update is None else update
     whole_row, place = F.struct(*map(quoted, table.columns)), F.col(quoted(order))
     lacks_key = reduce(or_, (F.isnull(quoted(name)) for name in key))
+    # A null key matches nothing in the join. The second join column only spreads such rows over the tasks.
     ends = (
         conform_batch(table, batch, order)
-        .groupBy(*map(quoted, key), F.when(lacks_key, place).alias("_apart"))
+        .groupBy(*map(quoted, key), F.when(lacks_key, place).otherwise(0).cast("bigint").alias("_apart"))
         .agg(F.min_by(whole_row, place).alias("_first"), F.max_by(F.struct(*map(quoted, update)), place).alias("_last"))
     )
-    stored = table.where(~lacks_key).select(*map(quoted, key), whole_row.alias("_stored"))
-    merged = stored.join(ends.where(F.col("_apart").isNull()), list(key), "full")
+    apart = F.when(lacks_key, F.xxhash64(whole_row.cast("string"))).otherwise(0)
+    stored = table.select(*map(quoted, key), apart.alias("_apart"), whole_row.alias("_stored"))
 
     present, last = F.coalesce("_stored", "_first"), F.col("_last")
     values = {name: present[name] for name in table.columns}
     values |= {name: F.when(last.isNull(), present[name]).otherwise(last[name]) for name in update}
-    return (
-        merged.select(*(value.alias(name) for name, value in values.items()))
-        .unionByName(ends.where(F.col("_apart").isNotNull()).select("_first.*"))
-        .unionByName(table.where(lacks_key))
-    )
+    return stored.join(ends, [*key, "_apart"], "full").select(*(value.alias(name) for name, value in values.items()))
 
 
 def upsert_where(
@@ -264,10 +256,13 @@ def _fold_in_blocks(history: DataFrame, accepts: RowFunction, overwrite: RowFunc
     """Fold the first block of every key, then the second onto the outcome of the first, and so on."""
     starts = history.groupBy("key").agg(F.min("step").alias("start"))
     block = F.floor((F.col("step") - F.col("start")) / block_rows)
-    blocks = history.join(starts.hint("rebalance"), "key").withColumn("block", block).checkpoint()
-    states = blocks.select("key", "row", "applied").limit(0)
-    for number in range(blocks.agg(F.max("block")).first()[0] + 1):
-        steps = states.unionByName(blocks.where(F.col("block") == number), allowMissingColumns=True)
+    spark, blocks = history.sparkSession, history.join(starts.hint("rebalance"), "key").withColumn("block", block)
+    path = f"{scratch_dir(spark)}/blocks"
+    blocks.write.partitionBy("block").parquet(path)
+    states = history.select("key", "row", "applied").limit(0)
+    for number in range(spark.read.parquet(path).agg(F.max("block")).first()[0] + 1):
+        own_block = spark.read.schema(history.schema).parquet(f"{path}/block={number}")
+        steps = states.unionByName(own_block, allowMissingColumns=True)
         states = _fold(steps, accepts, overwrite).drop("incoming").checkpoint()
     return states
 

@@ -53,15 +53,20 @@ def test_conflicts(spark):
 CHAIN = [(10 + n // 2, f"c{(n + 1) // 2}", 0, None, n) for n in range(150)]
 """Each row shares one key with the row before it and the other with the row after it."""
 
+FORKED = [(*row[:4], 2 * row[4]) for row in CHAIN] + [(*CHAIN[n][:2], 1, None, 2 * n + 1) for n in (40, 41, 90)]
+"""The chain with a few more rows in it, so that some rows wait for two."""
 
-@pytest.mark.parametrize("batch", [random_batch(2, 400, 90, 25), CHAIN, []], ids=["random", "chain", "empty"])
+
+@pytest.mark.parametrize(
+    "batch", [random_batch(2, 400, 90, 25), CHAIN, FORKED, []], ids=["random", "chain", "forked", "empty"]
+)
 def test_skipped_rows_block_nothing(spark, batch):
     taken, expected = set().union(*map(keys_of, STORED)), []
     for row in batch:
         if not taken & keys_of(row):
             taken |= keys_of(row)
             expected.append(row)
-    found = rows_without_conflict(frame(spark, TABLE, STORED), frame(spark, BATCH, batch), KEYS, "seq", block_rows=64)
+    found = rows_without_conflict(frame(spark, TABLE, STORED), frame(spark, BATCH, batch), KEYS, "seq")
     assert bag(found) == bag(expected)
 
 
