@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.operators.skew_safe import number_rows
-from studyloom.plans.ledger import STUDY_STORAGE, UNTRACKED, Storage, fingerprint
+from studyloom.plans.ledger import STUDY_STORAGE, UNTRACKED, Storage, fingerprint, is_video
 from studyloom.sources.folders import ensure_checkpoint_dir, next_version, table_paths
 from studyloom.sources.schemas import DISK_FILES, LOG_FILE
 
@@ -22,29 +22,24 @@ def copy_verification(spark: SparkSession, data_dir: str, storage: Storage = STU
     """
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", data_dir))
 
-    volume, name = F.col("volume"), F.col("file_name")
-    is_video = name.endswith(".bag") | name.endswith(".avi")
-    sha1 = F.when(~is_video, F.coalesce("sha1", F.sha1("file_bytes")))
+    volume, seen, source = F.col("volume"), F.col("seen"), F.col("source")
     on_primary, same_file = volume == storage.primary, Window.partitionBy("file_name", "folder")
-    original = F.when(on_primary, F.struct("size_bytes", "modified_at", "sha1"))
+    original = F.when(on_primary, F.struct(seen))
 
     # The row of the original itself is kept only if it is alone, to stand for the absent copy.
-    source = F.col("source")
     copies = (
         disk.where(volume.isin(storage.primary, *storage.archives) & (F.col("folder") != storage.dump_folder))
-        .select("folder", "file_name", "volume", "size_bytes", "modified_at", sha1.alias("sha1"))
+        .select("folder", "file_name", "volume", fingerprint().alias("seen"))
         .withColumns({"source": F.max(original).over(same_file), "places": F.count("*").over(same_file)})
         .where(source.isNotNull() & (~on_primary | (F.col("places") == 1)))
     )
-    same_size_and_time = (source["size_bytes"] == F.col("size_bytes")) & (source["modified_at"] == F.col("modified_at"))
-    is_good = F.when(is_video, same_size_and_time).otherwise(source["sha1"] == F.col("sha1"))
     return copies.select(
         "folder",
         "file_name",
         F.when(~on_primary, volume).alias("archive_volume"),
-        source["sha1"].alias("source_sha1"),
-        F.when(~on_primary, F.col("sha1")).alias("copy_sha1"),
-        F.when(on_primary, "absent").when(is_good, "match").otherwise("mismatch").alias("verdict"),
+        F.when(~is_video(), source["seen"]).alias("source_sha1"),
+        F.when(~is_video() & ~on_primary, seen).alias("copy_sha1"),
+        F.when(on_primary, "absent").when(source["seen"] == seen, "match").otherwise("mismatch").alias("verdict"),
     )
 
 

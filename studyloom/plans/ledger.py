@@ -11,7 +11,7 @@ Where a join and an aggregation share their key, a rebalance stands between them
 file name only in a join that has shuffles of its own on all sides.
 
 Jobs read the tables of `data_dir` and write new versions into `output_dir`, which is normally the same folder.
-Without `output_dir`, a job is a trial in scratch space.
+Without `output_dir`, a job is a trial in scratch space. Only a trial may leave out the time and the fill level.
 """
 
 import logging
@@ -51,7 +51,7 @@ class Retention:
 STUDY_STORAGE = Storage()
 STUDY_RETENTION = Retention()
 
-# The night after the study closed, and how full primary storage was then. A scheduled run passes its own.
+# The night after the study closed, and how full primary storage was then: what a trial assumes.
 AS_OF = datetime(2025, 1, 15)
 FILL_LEVEL = 0.9
 
@@ -59,16 +59,30 @@ FILL_LEVEL = 0.9
 UNTRACKED_WHEN_LOGGED = "xdf|txt|csv|jittered"
 UNTRACKED = "xdf|txt|csv|jittered|asc|log"
 
+FOLDER_RANGES = 64
+FILES_TO_DELETE = "dirname string, file_name string, modified_at timestamp_ntz, listed_at timestamp_ntz"
+
+
+def stated_or_assumed(name: str, stated: datetime | float | None, output_dir: str | None) -> datetime | float:
+    """The `now` or `fill_level` of a run. A trial may assume them, but a run that writes real tables must not."""
+    if stated is None and output_dir:
+        raise ValueError(f"a run that writes into {output_dir} must be given `{name}`")
+    return {"now": AS_OF, "fill_level": FILL_LEVEL}[name] if stated is None else stated
+
+
+def is_video() -> Column:
+    """Whether a scanned file is a video."""
+    return F.col("file_name").endswith(".bag") | F.col("file_name").endswith(".avi")
+
 
 def fingerprint() -> Column:
     """What two scanned files share if one is a good copy of the other; null for an unreadable file.
 
-    Videos are huge and are never edited, so size and time will do. Other files go by their content, which is hashed
-    where it is read and never shuffled.
+    Videos are huge and are never edited, so size and time will do. Other files go by the SHA-1 of their content,
+    which is hashed where it is read and never shuffled.
     """
-    is_video = F.col("file_name").endswith(".bag") | F.col("file_name").endswith(".avi")
     size_and_time = F.concat_ws(" ", F.col("size_bytes").cast("string"), F.col("modified_at").cast("string"))
-    return F.when(is_video, size_and_time).otherwise(F.coalesce(F.sha2("file_bytes", 256), "sha1"))
+    return F.when(is_video(), size_and_time).otherwise(F.coalesce(F.sha1("file_bytes"), "sha1"))
 
 
 def paths_by_folder(sensors: DataFrame, folders: DataFrame) -> DataFrame:
@@ -122,7 +136,7 @@ def register_new_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     storage: Storage = STUDY_STORAGE,
     ledger_name: str = "log_file",
     label: str | None = None,
@@ -133,6 +147,7 @@ def register_new_files(
     `absent_sensor_files`.
     """
     ensure_checkpoint_dir(spark)
+    now = stated_or_assumed("now", now, output_dir)
     output_dir = output_dir or scratch_dir(spark)
     sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(spark, "log_sensor_file", output_dir, data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
@@ -208,10 +223,16 @@ def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
     # A night's transfers are few beside the scan. Written out, the hashes of their places have a known size, so Spark
     # broadcasts them while they are few, and the rest of the scan is neither hashed nor shuffled.
     wanted_path = f"{scratch_dir(spark)}/places"
-    ends.select(F.xxhash64(*place).alias("wanted")).distinct().write.parquet(wanted_path)
-    wanted = spark.read.schema("wanted bigint").parquet(wanted_path)
+    folder = F.substring_index("directory", "/", -1).alias("folder")
+    ends.select(F.xxhash64(*place).alias("wanted"), folder).distinct().write.parquet(wanted_path)
+    wanted = spark.read.schema("wanted bigint, folder string").parquet(wanted_path)
+
+    # Their folders also reach the Parquet reader, as a bounded number of ranges, so it skips the rest of a sorted scan.
+    folders = wanted.select("folder").distinct().repartitionByRange(FOLDER_RANGES, "folder")
+    ranges = folders.groupBy(F.spark_partition_id()).agg(F.min("folder"), F.max("folder")).collect()
+    nearby = disk.where(reduce(or_, (F.col("folder").between(first, last) for _, first, last in ranges), F.lit(False)))
     directory = F.concat_ws("/", "volume", "folder")
-    files = disk.select("file_name", directory.alias("directory"), fingerprint().alias("seen"))
+    files = nearby.select("file_name", directory.alias("directory"), fingerprint().alias("seen"))
     files = files.join(wanted, F.xxhash64(*place) == F.col("wanted"), "left_semi")
 
     return (
@@ -225,11 +246,12 @@ def close_finished_transfers(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     ledger_name: str = "log_file",
 ) -> DataFrame:
     """After a copy, mark the open transfers whose two ends match as finished. Returns all that were open."""
     ensure_checkpoint_dir(spark)
+    now = stated_or_assumed("now", now, output_dir)
     output_dir = output_dir or scratch_dir(spark)
     ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, ledger_name, output_dir, data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
@@ -250,7 +272,7 @@ def copy_sessions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     listing_name: str = "transfer_listing",
     ledger_name: str = "log_file",
     label: str | None = None,
@@ -263,6 +285,7 @@ def copy_sessions(
     ('insert'). Also writes `files_to_copy`, `dropped_transfers` and `unresolved_files`.
     """
     ensure_checkpoint_dir(spark)
+    now = stated_or_assumed("now", now, output_dir)
     output_dir = output_dir or scratch_dir(spark)
     listing = spark.read.schema(TRANSFER_LISTING).parquet(*table_paths(spark, listing_name, output_dir, data_dir))
     ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, ledger_name, output_dir, data_dir))
@@ -338,8 +361,8 @@ def delete_copied_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    now: datetime = AS_OF,
-    fill_level: float = FILL_LEVEL,
+    now: datetime | None = None,
+    fill_level: float | None = None,
     storage: Storage = STUDY_STORAGE,
     retention: Retention = STUDY_RETENTION,
     dry_run: bool = False,
@@ -350,11 +373,15 @@ def delete_copied_files(
 
     Returns the candidates, also stored as `deletion_candidates`, with the `outcome` of a last check. A file that is
     no longer there is 'not_found', one whose directory merely mentions primary storage, like that of a mirror, is
-    'check_failed', and the others are to 'delete'. Below the fill threshold nothing happens, and a dry run writes
+    'check_failed', and the others are to 'delete'. Below the fill threshold there are none, and a dry run writes
     only the candidates.
+
+    A file stays in the list, with the time at which it was `listed_at`, until a scan shows that it is gone or has been
+    changed. Every run renews the list under its own `run_at`, so an old list cannot pass for the current one.
     """
     if not storage.archives:
         raise ValueError("no file is safe to delete without at least one archive volume")
+    now, fill_level = stated_or_assumed("now", now, output_dir), stated_or_assumed("fill_level", fill_level, output_dir)
     output_dir = output_dir or scratch_dir(spark)
     ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, ledger_name, output_dir, data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
@@ -372,11 +399,9 @@ def delete_copied_files(
         & destination.contains(primary)
         & (verified < F.lit((now - retention.registered_for).isoformat()).cast("timestamp_ntz"))
     )
-    on_disk = disk.select(
-        F.concat_ws("/", "volume", "folder").alias("dirname"),
-        F.col("file_name").alias("base_name"),
-        F.lit(True).alias("found"),
-    ).where(F.concat("dirname", F.lit("/")).contains(primary))
+    on_disk = disk.select(F.concat_ws("/", "volume", "folder").alias("dirname"), "file_name", "modified_at")
+    on_disk = on_disk.where(F.concat("dirname", F.lit("/")).contains(primary))
+    found = on_disk.select("dirname", F.col("file_name").alias("base_name"), F.lit(True).alias("found"))
 
     dirname = F.regexp_replace(destination, r"/\z", "")
     outcome = (
@@ -387,21 +412,35 @@ def delete_copied_files(
     candidates = (
         old_files.join(safe_copies.select("base_name").distinct().hint("rebalance"), "base_name", "left_semi")
         .withColumn("dirname", dirname)
-        .join(on_disk, ["base_name", "dirname"], "left")
+        .join(found, ["base_name", "dirname"], "left")
         .select("operation_id", "dest_dirname", "base_name", outcome.alias("outcome"))
         .withColumn("is_deleted", (F.col("outcome") == "delete") & F.lit(not dry_run))
     )
-    if fill_level < retention.fill_threshold:
+    is_full = fill_level >= retention.fill_threshold
+    if is_full:
+        path = next_version(spark, "deletion_candidates", output_dir)
+        candidates.write.parquet(path)
+        candidates = spark.read.schema(candidates.schema).parquet(path)
+    else:
         log.info("primary storage is %.0f%% full, which is below the threshold", 100 * fill_level)
-        return candidates.limit(0)
-
-    path = next_version(spark, "deletion_candidates", output_dir)
-    candidates.write.parquet(path)
-    candidates = spark.read.schema(candidates.schema).parquet(path)
-    if not dry_run:
-        doomed = candidates.where(F.col("is_deleted"))
-        to_delete = doomed.select(dirname.alias("dirname"), F.col("base_name").alias("file_name")).distinct()
+        candidates = candidates.limit(0)
+    if dry_run:
+        return candidates
+
+    doomed, run_at = candidates.where(F.col("is_deleted")), F.lit(now.isoformat()).cast("timestamp_ntz")
+    listed_paths = table_paths(spark, "files_to_delete", output_dir, data_dir, missing_ok=True)
+    if is_full or listed_paths:
+        pending = spark.read.schema(FILES_TO_DELETE).parquet(*listed_paths)
+        to_delete = (
+            doomed.select(dirname.alias("dirname"), F.col("base_name").alias("file_name"), run_at.alias("listed_at"))
+            .unionByName(pending.withColumnRenamed("modified_at", "listed_as"), allowMissingColumns=True)
+            .join(on_disk, ["dirname", "file_name"])
+            .where(F.col("listed_as").isNull() | (F.col("listed_as") == F.col("modified_at")))
+            .groupBy("dirname", "file_name", "modified_at")
+            .agg(F.min("listed_at").alias("listed_at"), run_at.alias("run_at"))
+        )
         to_delete.write.parquet(next_version(spark, "files_to_delete", output_dir))
+    if is_full:
         marked_ledger = (
             ledger.join(doomed.select("operation_id", F.col("is_deleted").alias("marked")), "operation_id", "left")
             .withColumn("is_deleted", F.coalesce("marked", "is_deleted"))
@@ -415,8 +454,8 @@ def nightly_file_cycle(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    now: datetime = AS_OF,
-    fill_level: float = FILL_LEVEL,
+    now: datetime | None = None,
+    fill_level: float | None = None,
     storage: Storage = STUDY_STORAGE,
     retention: Retention = STUDY_RETENTION,
 ) -> DataFrame:
@@ -425,6 +464,7 @@ def nightly_file_cycle(
     A stage commits its ledger under a label, so a stopped cycle is resumed by running it again with the same `now`.
     `stored_operation_id` is null in the rows that the cycle added.
     """
+    now, fill_level = stated_or_assumed("now", now, output_dir), stated_or_assumed("fill_level", fill_level, output_dir)
     output_dir = output_dir or scratch_dir(spark)
     cycle = f"cycle-{now:%Y%m%dT%H%M%S}"
 

@@ -37,7 +37,8 @@ def test_a_recording_is_registered_archived_verified_and_released(blank, tmp_pat
     run(blank, "close_finished_transfers", "--now", "2024-01-07")
     run(blank, "list_transfers", "--now", "2024-06-01", *volumes)
     run(blank, "nightly_file_cycle", "--now", "2024-06-01", "--fill-level", "0.9", *volumes)
-    assert bag(blank.read("files_to_delete")) == bag([(str(nas / session), name) for name in names[:2]])
+    to_delete = blank.read("files_to_delete").select("dirname", "file_name")
+    assert bag(to_delete) == bag([(str(nas / session), name) for name in names[:2]])
     assert bag(blank.read("files_to_copy").select("fname")) == bag([(f"{session}/{names[2]}",)])
 
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyloom.plans import archive_sql, ledger_sql
-from studyloom.plans.archive import assign_archive_volumes, pending_transfers, volumes_with_room
+from studyloom.plans.archive import (
+    assign_archive_volumes,
+    copy_verification,
+    pending_transfers,
+    session_backup_status,
+    volumes_with_room,
+)
 from studyloom.plans.ledger import (
     AS_OF,
     STUDY_STORAGE,
@@ -22,7 +28,7 @@ from studyloom.plans.ledger import (
 from studyloom.plans.logs import attach_task_files, backfill_sessions, repair_sensor_paths, update_task_subjects
 from studyloom.plans.logs_sql import BACKFILL_SESSIONS
 from studyloom.sources.disk_scan import take_inventory
-from tests.support import Study, assert_matches_sql, bag, run_duckdb, stopped_before_commit
+from tests.support import Study, assert_matches_sql, bag, run_duckdb, stopped_before_commit, write_tables
 
 
 @pytest.fixture
@@ -33,16 +39,16 @@ def books(spark, tmp_path, awkward_study):
 def test_registering_twice_or_after_a_stop_adds_no_row_twice(books, awkward_study):
     before = books.read("log_file")
     with stopped_before_commit("log_file"):
-        books.run(register_new_files)
-    added = books.run(register_new_files)
-    assert books.run(register_new_files).isEmpty()
+        books.run(register_new_files, AS_OF)
+    added = books.run(register_new_files, AS_OF)
+    assert books.run(register_new_files, AS_OF).isEmpty()
     assert_matches_sql(added, ledger_sql.REGISTER_NEW_FILES, awkward_study)
     assert_matches_sql(books.read("absent_sensor_files"), ledger_sql.ABSENT_SENSOR_FILES, awkward_study)
     assert bag(books.read("log_file")) == bag(before) + bag(added)
 
 
 def test_a_new_ledger_starts_at_one(books):
-    books.run(register_new_files, ledger_name="new_ledger")
+    books.run(register_new_files, AS_OF, ledger_name="new_ledger")
     ids = sorted(row.operation_id for row in books.read("new_ledger").collect())
     assert ids and ids == list(range(1, len(ids) + 1))
 
@@ -50,10 +56,10 @@ def test_a_new_ledger_starts_at_one(books):
 def test_preparing_copies_writes_its_lists_and_then_the_ledger(books, awkward_study):
     before = books.read("log_file")
     with stopped_before_commit("log_file"):
-        books.run(copy_sessions)
+        books.run(copy_sessions, AS_OF)
     assert bag(books.read("log_file")) == bag(before)
 
-    done = Counter(row.action for row in books.run(copy_sessions).collect())
+    done = Counter(row.action for row in books.run(copy_sessions, AS_OF).collect())
     assert set(done) == {"close", "drop", "reopen", "insert"}
     assert books.read("log_file").count() == before.count() + done["insert"] - done["drop"]
     assert books.read("dropped_transfers").count() == done["drop"]
@@ -66,7 +72,7 @@ def test_preparing_copies_writes_its_lists_and_then_the_ledger(books, awkward_st
 
 def test_closing_transfers_keeps_every_row_and_settles_in_one_run(books):
     count = books.read("log_file").count()
-    books.run(close_finished_transfers)
+    books.run(close_finished_transfers, AS_OF)
     once = books.read("log_file")
     assert books.run(close_finished_transfers, AS_OF.replace(year=2026)).where(F.col("is_finished")).isEmpty()
     assert once.count() == count and bag(books.read("log_file")) == bag(once)
@@ -74,27 +80,52 @@ def test_closing_transfers_keeps_every_row_and_settles_in_one_run(books):
 
 def test_deletion_is_careful(books):
     with pytest.raises(ValueError):
-        books.run(delete_copied_files, storage=Storage(archives=()))
-    assert books.run(delete_copied_files, fill_level=0.84).isEmpty()
-    rehearsed = books.run(delete_copied_files, dry_run=True)
+        books.run(delete_copied_files, AS_OF, 0.9, storage=Storage(archives=()))
+    assert books.run(delete_copied_files, AS_OF, 0.84).isEmpty()
+    rehearsed = books.run(delete_copied_files, AS_OF, 0.9, dry_run=True)
     assert rehearsed.where(F.col("is_deleted")).isEmpty()
     assert not books.versions("log_file") and not books.paths("files_to_delete")
 
     deleted = books.read("log_file").where(F.col("is_deleted")).count()
-    marked = books.run(delete_copied_files).where(F.col("is_deleted"))
+    marked = books.run(delete_copied_files, AS_OF, 0.9).where(F.col("is_deleted"))
     assert marked.count() == rehearsed.where(F.col("outcome") == "delete").count() > 0
     assert books.read("log_file").where(F.col("is_deleted")).count() == deleted + marked.count()
     places = {(row.dest_dirname.removesuffix("/"), row.base_name) for row in marked.collect()}
-    assert bag(books.read("files_to_delete")) == bag(list(places))
-    assert books.run(delete_copied_files).where(F.col("is_deleted")).isEmpty()
+    assert bag(books.read("files_to_delete").select("dirname", "file_name")) == bag(list(places))
+    assert books.run(delete_copied_files, AS_OF, 0.9).where(F.col("is_deleted")).isEmpty()
+    assert bag(books.read("files_to_delete").select("dirname", "file_name")) == bag(list(places))
+
+    # A later run below the threshold renews the list, less the file that a scan no longer finds.
+    gone, later = min(places)[1], AS_OF.replace(day=20)
+    books.write("disk_files", books.read("disk_files").where(F.col("file_name") != gone))
+    books.run(delete_copied_files, later, 0.5)
+    pending = [(*place, AS_OF, later) for place in places if place[1] != gone]
+    assert bag(books.read("files_to_delete").drop("modified_at")) == bag(pending)
+
+
+@pytest.mark.parametrize("job", [register_new_files, copy_sessions, delete_copied_files, nightly_file_cycle])
+def test_a_real_run_assumes_neither_time_nor_fill_level(books, job):
+    with pytest.raises(ValueError, match="`now`"):
+        books.run(job)
+    if job in (delete_copied_files, nightly_file_cycle):
+        with pytest.raises(ValueError, match="`fill_level`"):
+            books.run(job, AS_OF)
+
+
+def test_content_and_its_stored_hash_are_the_same_to_every_job(spark, tmp_path):
+    original = ("1_2024-01-01", "/nas", "eye.hdf5", 4, AS_OF, b"data", None)
+    copy = ("1_2024-01-01", "/archive/a", "eye.hdf5", 4, AS_OF, None, hashlib.sha1(b"data").hexdigest())
+    source = write_tables(tmp_path, disk_files=[original, copy])
+    assert copy_verification(spark, source).first().verdict == "match"
+    assert session_backup_status(spark, source).first().unprotected_files == 0
 
 
 def test_the_cycle_resumes_after_a_stop_in_every_stage(books, awkward_study):
     for stages_passed in (0, 1, 1):
         with stopped_before_commit("log_file", after=stages_passed):
-            books.run(nightly_file_cycle)
+            books.run(nightly_file_cycle, AS_OF, 0.9)
     for _ in range(2):
-        assert_matches_sql(books.run(nightly_file_cycle), ledger_sql.NIGHTLY_FILE_CYCLE, awkward_study)
+        assert_matches_sql(books.run(nightly_file_cycle, AS_OF, 0.9), ledger_sql.NIGHTLY_FILE_CYCLE, awkward_study)
         assert len(books.versions("log_file")) == 3
     assert not books.read("files_to_copy").isEmpty() and not books.read("files_to_delete").isEmpty()
 
@@ -102,7 +133,7 @@ def test_the_cycle_resumes_after_a_stop_in_every_stage(books, awkward_study):
 def test_the_cycle_refuses_a_ledger_with_repeated_ids(books):
     books.write("log_file", books.read("log_file").where(F.isnull("is_finished")).limit(1), "added")
     with pytest.raises(ValueError, match="operation_id"):
-        books.run(nightly_file_cycle)
+        books.run(nightly_file_cycle, AS_OF, 0.9)
     assert not books.paths("files_to_delete")
 
 
