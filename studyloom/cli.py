@@ -13,7 +13,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.plans import archive, dictionary, ledger, logs, models, research, subjects, surveys, tables, views
+from studyloom.plans import (
+    archive,
+    dictionary,
+    ledger,
+    logs,
+    models,
+    refresh,
+    research,
+    subjects,
+    surveys,
+    tables,
+    views,
+)
 from studyloom.sources import csv_files, disk_scan, folders
 from studyloom.streaming import live_tables
 
@@ -49,6 +61,10 @@ STANDARD_JOBS = [
     views.demographic_lookups,
     views.nearest_assessments,
     views.session_visit_reconciliation,
+    views.export_sorted_views,
+    refresh.refresh_to_views,
+    refresh.refresh_to_wide_table,
+    refresh.feature_answers,
     research.clinical_wide,
     research.missing_forms_report,
     research.cohort_pair,
@@ -96,6 +112,8 @@ STANDARD_JOBS = [
     live_tables.stream_file_registration,
     live_tables.stream_copy_backlog,
     live_tables.stream_recording_runs,
+    live_tables.stream_study_forms,
+    live_tables.stream_file_ledger,
 ]
 OTHER_JOBS = [
     csv_files.import_report,
@@ -104,6 +122,7 @@ OTHER_JOBS = [
     disk_scan.take_inventory,
     archive.list_transfers,
     views.export_view,
+    refresh.assemble_study_forms,
     folders.list_tables,
     tables.scan_table,
     tables.compare_tables,
@@ -147,6 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **PLAIN_OPTIONS[option])
         if job is csv_files.import_report:
             command.add_argument("--project", required=True)
+        if "sources" in parameters:
+            required = parameters["sources"].default is inspect.Parameter.empty
+            command.add_argument("--form", nargs=2, action="append", required=required, metavar=("FORM", "TABLE"))
         if "targets" in parameters:
             command.add_argument("--target", help="load only this table")
             command.add_argument("--projects", nargs="+", help="the projects that feed --target; by default all")
@@ -184,6 +206,10 @@ def job_arguments(args: argparse.Namespace) -> dict:
         values["open_volumes"] = archive.volumes_with_room(free_bytes, args.reserve_bytes, args.spare_volumes)
     if values.get("drop_dir"):
         values["feed"] = live_tables.Feed(args.drop_dir, args.poll_seconds, args.time_limit)
+        if "now" not in args:
+            del values["now"]
+    if values.get("form"):
+        values["sources"] = dict(args.form)
     if values.get("target"):
         values["targets"] = {args.target: values.get("projects")}
     if "query" in args:

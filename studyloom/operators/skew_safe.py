@@ -6,7 +6,7 @@ them in a single task.
 
 import itertools
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +19,13 @@ JUMPS_PER_PASS = 3
 COMBINATIONS_PER_CELL = 1_000_000
 
 
-def nearest_records(days: DataFrame, timelines: Mapping[str, DataFrame]) -> DataFrame:
+def nearest_records(days: DataFrame, *sources: DataFrame) -> DataFrame:
     """Give each row of `days` the record of every timeline that is nearest to that day's opening midnight.
 
-    `days` has one row per `subject_id` and `day`, neither null. A timeline has `subject_id`, the date or time
-    `taken_at`, `redcap_event_name` (the least wins a tie) and any other columns. The result has the columns of
-    `days` and one struct per timeline, null where the subject has no dated record.
+    `days` has one row per `subject_id` and `day`, neither null. A source has `subject_id` and one struct per timeline,
+    so a table with several forms is read once. Each struct has the date or time `taken_at`, `redcap_event_name` (the
+    least wins a tie) and any other fields. The result has the columns of `days` and the struct of every timeline,
+    null where the subject has no dated record.
 
     Days and records are never paired. All timelines are reduced to the earliest and the latest record of each
     calendar day, so the windows that then look back and ahead see at most one row per day.
@@ -40,14 +41,16 @@ def nearest_records(days: DataFrame, timelines: Mapping[str, DataFrame]) -> Data
         return F.when(F.isnotnull(record), F.struct(distance, f"{record}.redcap_event_name"))
 
     calendar = days.select("subject_id", "day", F.struct(*days.columns).alias("wanted"))
-    ends_of_day, neighbours, nearest = [], [], []
-    for name, records in timelines.items():
-        record = F.struct(*(column for column in records.columns if column != "subject_id"))
-        day = F.col("taken_at").cast("date")
-        dated = records.where(F.isnotnull("taken_at")).select("subject_id", day.alias("day"), record.alias(name))
-        calendar = calendar.unionByName(dated, allowMissingColumns=True)
+    for source in sources:
+        names = source.drop("subject_id").columns
+        taken_on = F.array(*(F.col(f"{name}.taken_at").cast("date") for name in names))
+        records = [F.when(F.col("timeline") == place, F.col(name)).alias(name) for place, name in enumerate(names)]
+        dated = source.select("*", F.posexplode_outer(taken_on).alias("timeline", "day")).where(F.isnotnull("day"))
+        calendar = calendar.unionByName(dated.select("subject_id", "day", *records), allowMissingColumns=True)
 
-        if records.schema["taken_at"].dataType == DateType():
+    ends_of_day, neighbours, nearest = [], [], []
+    for name in calendar.columns[3:]:
+        if calendar.schema[name].dataType["taken_at"].dataType == DateType():
             earliest = latest = name
             ends_of_day.append(F.min_by(name, f"{name}.redcap_event_name").alias(name))
         else:

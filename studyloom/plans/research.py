@@ -5,7 +5,7 @@ side is rebalanced before it is joined to a subject's rows, so that adaptive exe
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 from pathlib import Path
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studyloom.operators.row_changes import quoted
 from studyloom.operators.skew_safe import nearest_records
 from studyloom.plans.dictionary import code_labels
 from studyloom.plans.views import OTHER_DIAGNOSES, RECENT_DAYS, diagnosis_names
@@ -62,15 +63,22 @@ def clinical_wide(
     output_dir: str | None = None,
     assessments: Sequence[str] = ASSESSMENTS,
     target: str = "clinical_wide",
+    surveys: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Replace the wide table: per patient and session date, demographics, diagnosis and the nearest assessments.
 
+    An assessment is one of ASSESSMENTS or the name of any refreshed survey table, which is taken from `surveys` or
+    else from the study. Such a table goes by its end time and gives all its answers under their own names.
+
     A patient without demographics gets only the key, and any other without a clinical form is left out. Both are
-    listed in `<target>_missing_forms`. Returns the table as written.
+    listed in `<target>_missing_forms`, as are those who lack an assessment. Returns the table as written.
     """
-    if not set(assessments) <= set(ASSESSMENTS):
-        raise ValueError(f"the assessments must be among {ASSESSMENTS}")
-    output_dir = output_dir or scratch_dir(spark)
+    output_dir, surveys = output_dir or scratch_dir(spark), dict(surveys or {})
+    for name in set(assessments) - {*ASSESSMENTS, *surveys}:
+        if not (paths := table_paths(spark, name, output_dir, data_dir, missing_ok=True)):
+            raise ValueError(f"the assessments must be survey tables or among {ASSESSMENTS}, which {name} is not")
+        surveys[name] = spark.read.parquet(*paths)
+
     # The fields are named, because asking whether a form is there would otherwise read all of it.
     needed = """
         subject_id string, redcap_event_name string, baseline struct<test_subject_boolean boolean>,
@@ -84,7 +92,6 @@ def clinical_wide(
     sessions = spark.read.schema(LOG_SESSION).parquet(*table_paths(spark, "log_session", data_dir))
     subjects = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", data_dir))
     forms = spark.read.schema(needed).parquet(*table_paths(spark, "study_forms", data_dir))
-    ratings = spark.read.schema(RATING_SCALES).parquet(*table_paths(spark, "rating_scales", data_dir))
     dictionary = spark.read.schema(DATA_DICTIONARY).parquet(*table_paths(spark, "data_dictionary", data_dir))
     coded = {"gender": "gender_current", "primary_language": "primary_language", "first_language": "first_language"}
     labels = code_labels(dictionary, ["primary_diagnosis", *coded.values()])
@@ -118,7 +125,7 @@ def clinical_wide(
 
     born = F.col("date_of_birth_subject")
     clinical_time = F.col("clinical.end_time").alias("taken_at")
-    timelines = {"clinical": forms.select(*FORM_KEY, clinical_time, "clinical.year_primary_diagnosis", "diagnosis")}
+    form_records = [F.struct(event, clinical_time, "clinical.year_primary_diagnosis", "diagnosis").alias("clinical")]
     columns = {
         "age_at_session": rounded_age(born, F.col("day")),
         **{name: labels[field][F.col("codes")[field]] for name, field in coded.items()},
@@ -126,29 +133,44 @@ def clinical_wide(
         "diagnosis": F.col("clinical.diagnosis"),
         "latest_diagnosis": F.col("latest"),
     }
-    declared = [PATIENT_COLUMNS]
+    declared, sources = [PATIENT_COLUMNS], []
     for name in assessments:
         if name == "scales":
             # Ratings go by their visit date. Their end time counts only for a subject who has no dated rating.
             totals = ["bars_total", "sara_total", "updrs_total"]
-            undated = ratings.where(F.col("visit_date").isNull())
-            timelines["by_visit_date"] = ratings.select(*FORM_KEY, F.col("visit_date").alias("taken_at"), *totals)
-            timelines["by_end_time"] = undated.select(*FORM_KEY, F.col("end_time").alias("taken_at"), *totals)
+            ratings = spark.read.schema(RATING_SCALES).parquet(*table_paths(spark, "rating_scales", data_dir))
+            dated = F.struct(event, F.col("visit_date").alias("taken_at"), *totals)
+            undated = F.struct(event, F.when(F.isnull("visit_date"), F.col("end_time")).alias("taken_at"), *totals)
+            sources.append(ratings.select("subject_id", dated.alias("by_visit_date"), undated.alias("by_end_time")))
             rating = F.coalesce("by_visit_date", "by_end_time")
             columns |= {"scales_gap_days": gap_days(rating), **{total: rating[total] for total in totals}}
             declared.append("scales_gap_days int, bars_total double, sara_total double, updrs_total double")
-        else:
+        elif name in QUESTIONNAIRES:
             form = F.col(name)
             taken_at = form["end_time"].alias("taken_at")
-            timelines[name] = forms.select(*FORM_KEY, taken_at, f"{name}.total", f"{name}.answers")
+            form_records.append(F.struct(event, taken_at, f"{name}.total", f"{name}.answers").alias(name))
             columns[f"{name}_gap_days"] = gap_days(form)
             columns |= {f"{name}_total": form["total"], f"{name}_answers": form["answers"]}
             declared.append(f"{name}_gap_days int, {name}_total double, {name}_answers array<smallint>")
+        else:
+            table, report, timeline = surveys[name], name.split("_", 1)[-1], f"survey_{len(sources)}"
+            end_time, gap = f"end_time_{report}", f"{report.split('_')[0]}_gap_days"
+            bookkeeping = [f"{report}_complete", f"start_time_{report}", end_time, f"comments_{report}"]
+            answers = table.drop(*FORM_KEY, *bookkeeping, "redcap_repeat_instance", "redcap_repeat_instrument")
+            gap = f"{report}_gap_days" if gap in columns else gap
+            if clashes := sorted(columns.keys() & {gap, *answers.columns}):
+                raise ValueError(f"the columns {clashes} of {name} are in the wide table already")
+            taken_at = (F.col(quoted(end_time)) if end_time in table.columns else F.lit(None)).try_cast("timestamp_ntz")
+            record = F.struct(event, taken_at.alias("taken_at"), *map(quoted, answers.columns))
+            sources.append(table.select("subject_id", record.alias(timeline)))
+            columns[gap] = gap_days(F.col(timeline))
+            columns |= {answer: F.col(timeline)[answer] for answer in answers.columns}
+            declared += [f"{quoted(gap)} int", *(f"{quoted(answer)} {kind}" for answer, kind in answers.dtypes)]
 
     days = sessions.select("subject_id", F.col("session_date").alias("day")).dropna().distinct()
     # The key is checked on the way to the files, so a repeat fails the write and the old table stays.
     wide = (
-        nearest_records(days, timelines)
+        nearest_records(days, forms.select("subject_id", *form_records), *sources)
         .join(patients, "subject_id")
         .withColumn("key_is_unique", F.count("*").over(Window.partitionBy("subject_id", "day")) == 1)
         .where(F.assert_true("key_is_unique", f"{target} would hold a patient and session date twice").isNull())
@@ -160,14 +182,19 @@ def clinical_wide(
         .to(StructType.fromDDL(", ".join(declared)))
     )
 
-    lacking = missing_forms_report(spark, data_dir, assessments)
+    lacking = missing_forms_report(spark, data_dir, assessments, surveys)
     lacking.write.parquet(next_version(spark, f"{target}_missing_forms", output_dir))
     path = next_version(spark, target, output_dir)
     wide.write.parquet(path)
     return spark.read.schema(wide.schema).parquet(path)
 
 
-def missing_forms_report(spark: SparkSession, data_dir: str, assessments: Sequence[str] = ASSESSMENTS) -> DataFrame:
+def missing_forms_report(
+    spark: SparkSession,
+    data_dir: str,
+    assessments: Sequence[str] = ASSESSMENTS,
+    surveys: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """For each patient with sessions, the forms of which the wide table finds no row at all.
 
     Without demographics or a clinical form the patient's assessments are not shown anyway, so only that is listed.
@@ -178,22 +205,25 @@ def missing_forms_report(spark: SparkSession, data_dir: str, assessments: Sequen
     needed += ", ".join(f"{form} struct<complete int>" for form in kinds)
     sessions = spark.read.schema(LOG_SESSION).parquet(*table_paths(spark, "log_session", data_dir))
     forms = spark.read.schema(needed).parquet(*table_paths(spark, "study_forms", data_dir))
-    ratings = spark.read.schema(RATING_SCALES).parquet(*table_paths(spark, "rating_scales", data_dir))
 
-    is_real = ~F.col("baseline.test_subject_boolean")
+    is_real = (~F.col("baseline.test_subject_boolean")).alias("is_real")
+    held = forms.select("subject_id", is_real, *(F.col(form).isNotNull().alias(form) for form in kinds))
+    wanted = ["rating_scales" if name == "scales" else name for name in assessments]
+    for table in sorted(set(wanted) - set(kinds)):
+        rows = (surveys or {}).get(table)
+        if rows is None:
+            rows = spark.read.schema("subject_id string").parquet(*table_paths(spark, table, data_dir))
+        held = held.unionByName(rows.select("subject_id", F.lit(True).alias(table)), allowMissingColumns=True)
     patients = (
-        forms.select("subject_id", is_real.alias("is_real"), *(F.col(form).isNotNull().alias(form) for form in kinds))
-        .unionByName(ratings.select("subject_id", F.lit(True).alias("rating_scales")), allowMissingColumns=True)
-        .unionByName(sessions.select("subject_id", "log_session_id"), allowMissingColumns=True)
+        held.unionByName(sessions.select("subject_id", "log_session_id"), allowMissingColumns=True)
         .groupBy(F.col("subject_id").alias("patient_id"))
         .agg(
             F.bool_or("is_real").alias("is_real"),
             F.count("log_session_id").alias("sessions"),
-            *(F.count_if(form).alias(form) for form in (*kinds, "rating_scales")),
+            *(F.count_if(form).alias(form) for form in held.columns[2:]),
         )
         .where(F.col("is_real") & (F.col("sessions") > 0))
     )
-    wanted = ["rating_scales" if name == "scales" else name for name in assessments]
     lacking = (
         F.when(F.col("demographic") == 0, F.lit(["demographic"]))
         .when(F.col("clinical") == 0, F.lit(["clinical"]))
@@ -323,11 +353,10 @@ def cohort_recordings(spark: SparkSession, data_dir: str, subgroup: str = "ataxi
         .join(members.select("subject_id").hint("rebalance"), "subject_id", "left_semi")
         .checkpoint()
     )
-    totals = ratings.where(F.col("sara_total").isNotNull()).select(
-        *FORM_KEY, F.col("visit_date").alias("taken_at"), "sara_total"
-    )
+    rating = F.struct("redcap_event_name", F.col("visit_date").alias("taken_at"), "sara_total")
+    totals = ratings.where(F.col("sara_total").isNotNull()).select("subject_id", rating.alias("rating"))
     recent_ratings = (
-        nearest_records(completed.select("subject_id", "day").distinct(), {"rating": totals})
+        nearest_records(completed.select("subject_id", "day").distinct(), totals)
         .where(F.abs(F.datediff("day", "rating.taken_at")) <= RECENT_DAYS)
         .select("subject_id", "day", "rating.sara_total")
     )

@@ -165,15 +165,22 @@ def invalid_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_project(
-    spark: SparkSession, data_dir: str, output_dir: str, project: Project, reports: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    project: Project,
+    reports: Sequence[str] | None = None,
+    source: str = "survey_export",
+    never_skipped: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Replace the typed table of each of a project's reports (by default all), and return the tables by name.
 
     A report with a column that the dictionary lacks is refused with a warning and keeps its old table;
     `<project>_report_columns` shows that column without a type. Unusable rows and responses with an ill-typed
-    answer go to `<project>_quarantine` with the reason.
+    answer go to `<project>_quarantine` with the reason. `source` names the export or a polled response table. A
+    report in `never_skipped` that has no status column counts as having no completed response.
     """
-    export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", output_dir, data_dir))
+    export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, source, output_dir, data_dir))
     dictionary = spark.read.schema(DATA_DICTIONARY).parquet(*table_paths(spark, "data_dictionary", data_dir))
     export = export.where((F.col("project") == project.name) & (F.col("report") != SUBJECT_FORM))
     if reports is not None:
@@ -196,8 +203,6 @@ def refresh_project(
     staged.write.partitionBy("report").parquet(staging_path)
     staged = spark.read.schema(staged.schema).parquet(staging_path)
     responses = staged.where(fault.isNull())
-    if not responses.groupBy(*RESPONSE_KEY).count().where(F.col("count") > 1).isEmpty():
-        raise ValueError(f"a table of project {project.name} would hold a subject and event twice")
 
     unusable = staged.where(fault.isNotNull()).select(
         "row_id", "report", fault.alias("reason"), F.col("payload").alias("raw_value")
@@ -205,13 +210,20 @@ def refresh_project(
     ill_typed = _ill_typed_values(responses, allowed).select(
         "row_id", "report", F.concat(F.lit("not a "), "database_type").alias("reason"), "raw_value", "column_name"
     )
+    faulty = unusable.unionByName(ill_typed, allowMissingColumns=True)
+    if reports is not None:
+        earlier_paths = table_paths(spark, f"{project.name}_quarantine", output_dir, data_dir, missing_ok=True)
+        earlier = spark.read.schema(faulty.schema).parquet(*earlier_paths)
+        faulty = faulty.unionByName(earlier.where(~F.col("report").isin(*reports)))
+    held = _held_columns(responses, allowed)
     quarantine_path = next_version(spark, f"{project.name}_quarantine", output_dir)
-    unusable.unionByName(ill_typed, allowMissingColumns=True).write.parquet(quarantine_path)
+    held_path = next_version(spark, f"{project.name}_report_columns", output_dir)
+    with ThreadPoolExecutor(1) as pool:
+        quarantining = pool.submit(inheritable_thread_target(spark)(faulty.write.parquet), quarantine_path)
+        held.write.parquet(held_path)
+    quarantining.result()
     quarantined = spark.read.schema("row_id bigint").parquet(quarantine_path)
 
-    held = _held_columns(responses, allowed)
-    held_path = next_version(spark, f"{project.name}_report_columns", output_dir)
-    held.write.parquet(held_path)
     findings = (
         spark.read.schema(held.schema)
         .parquet(held_path)
@@ -231,7 +243,7 @@ def refresh_project(
         types = form_types.get(ALL_FORMS if project.name in SINGLE_FORM_PROJECTS else report)
         if has_unknown_column or not types:
             log.warning("report %s of project %s is not loaded: it has unknown columns", report, project.name)
-        elif project.completed_only and not has_status:
+        elif project.completed_only and not has_status and report not in never_skipped:
             log.warning("report %s of project %s is not loaded: it has no status column", report, project.name)
         else:
             status_name = {f"{ALL_FORMS}_complete": f"{report}_complete"}
@@ -243,8 +255,12 @@ def refresh_project(
             status = F.from_json("payload", StructType().add(f"{report}_complete", "string"))[f"{report}_complete"]
             rows = rows.where(status == str(COMPLETE))
         table = _typed_table(rows, loadable[report], (project.name, report) == (MAIN.name, HALF_STEP_REPORT))
+
+        # The key is checked on the way to the files, so a repeat fails the write and the old table stays.
+        is_unique = F.assert_true(F.col("_rows") == 1, f"report {report} would hold a subject and event twice").isNull()
+        checked = table.withColumn("_rows", F.count("*").over(Window.partitionBy(*FORM_KEY))).where(is_unique)
         path = next_version(spark, project.table_prefix + report, output_dir)
-        table.write.parquet(path)
+        checked.drop("_rows").write.parquet(path)
         return spark.read.schema(table.schema).parquet(path)
 
     # Reports differ widely in size, so several are loaded at once to keep the cluster busy.
@@ -313,18 +329,20 @@ def survey_refresh(
     layout = StructType.fromDDL(TABLE_CELLS)
     suiting = {"date": "time_value", "timestamp_ntz": "time_value", "string": "text_value", "array<smallint>": "codes"}
     cells = spark.createDataFrame([], layout).limit(0)
+    value_columns, no_cell = layout.names[4:], F.lit(None).cast(StructType(layout.fields[3:]))
+
+    def as_cells(names: list[str], target: str) -> Column:
+        values = F.array(*(F.col(quoted(name)).cast(layout[target].dataType.simpleString()) for name in names))
+        blank = F.struct(*(no_cell[name].alias(name) for name in layout.names[3:]))
+        return F.zip_with(F.lit(names), values, lambda n, v: blank.withField("column_name", n).withField(target, v))
+
     for table_name, table in tables.items():
         alike = defaultdict(list)
         for name, spark_type in table.drop(*FORM_KEY).dtypes:
-            target = suiting.get(spark_type, "number_value")
-            alike[target].append(F.col(quoted(name)).cast(layout[target].dataType.simpleString()))
-        for target, columns in alike.items():
-            filled = (
-                table.select(F.lit(table_name).alias("table_name"), *FORM_KEY, *columns)
-                .unpivot(["table_name", *FORM_KEY], None, "column_name", target)
-                .where(F.col(target).isNotNull())
-            )
-            cells = cells.unionByName(filled, allowMissingColumns=True)
+            alike[suiting.get(spark_type, "number_value")].append(name)
+        row_cells = F.concat(*(as_cells(names, target) for target, names in alike.items()))
+        listed = table.select(F.lit(table_name).alias("table_name"), *FORM_KEY, F.inline(row_cells))
+        cells = cells.unionByName(listed.dropna("all", subset=value_columns))
     return cells
 
 

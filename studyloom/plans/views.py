@@ -6,17 +6,16 @@ A per-subject summary is rebalanced before it is joined back to a subject's rows
 subject only when both sides of the join come straight from a shuffle, which a grouped side otherwise does not.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from studyloom.functions.answers import parse_answer
 from studyloom.operators.skew_safe import combine_per_key, nearest_records
 from studyloom.plans.dictionary import code_labels
-from studyloom.sources.folders import next_version, table_paths
+from studyloom.sources.folders import Folders, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import (
     BARS,
     COMPLETE,
@@ -86,14 +85,14 @@ def _item_scores(scale: Scale) -> list[Column]:
     return columns
 
 
-def visit_dates_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_dates_clean(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Scheduled visits with their visit number, study arm and completion flag."""
     forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", data_dir))
     visits = forms.where(F.col("visit").isNotNull()).select(*FORM_KEY, "visit.*")
     return visits.select(*_form_heading(), "visit_date", "visit_time")
 
 
-def visit_span_all_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_span_all_subjects(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of visits of every subject, test subjects included, and the days from the first to the last."""
     forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", data_dir))
     return (
@@ -108,7 +107,7 @@ def visit_span_all_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_scales_clean(spark: SparkSession, data_dir: str, only: Scale | None = None) -> DataFrame:
+def rating_scales_clean(spark: SparkSession, data_dir: Folders, only: Scale | None = None) -> DataFrame:
     """Clinician ratings with the rater named, and the performed flag, cleaned items and total of every scale.
 
     With `only`, just the ratings in which that scale was performed, and just its items.
@@ -140,32 +139,32 @@ def rating_scales_clean(spark: SparkSession, data_dir: str, only: Scale | None =
     )
 
 
-def scale_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The visits at which the brief ataxia rating scale was performed, with its items in points."""
     return rating_scales_clean(spark, data_dir, only=BARS)
 
 
-def scale_sara(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_sara(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The visits at which the ataxia assessment scale was performed, with its items."""
     return rating_scales_clean(spark, data_dir, only=SARA)
 
 
-def scale_micars(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_micars(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The visits at which the modified cooperative ataxia rating scale was performed, with its items."""
     return rating_scales_clean(spark, data_dir, only=MICARS)
 
 
-def scale_updrs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_updrs(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The visits at which the parkinsonism motor scale was performed, with its items and medication findings."""
     return rating_scales_clean(spark, data_dir, only=UPDRS)
 
 
-def scale_uhdrs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_uhdrs(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The visits at which the chorea motor scale was performed, with its items."""
     return rating_scales_clean(spark, data_dir, only=UHDRS)
 
 
-def clinical_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_clean(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Clinical forms with decoded diagnoses, each beside the diagnosis codes of the subject's latest form.
 
     An undated form counts as the latest. Its "other" codes are spelled out with the free texts of the row at hand.
@@ -200,7 +199,7 @@ def clinical_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def demographic_clean(spark: SparkSession, data_dir: str, keep_anonymous: bool = True) -> DataFrame:
+def demographic_clean(spark: SparkSession, data_dir: Folders, keep_anonymous: bool = True) -> DataFrame:
     """Each baseline form with every pair of its subject's demographic and consent forms, decoded.
 
     Declined answers become null and "other" answers their free text. The baseline of a subject who lacks either
@@ -271,7 +270,7 @@ def demographic_clean(spark: SparkSession, data_dir: str, keep_anonymous: bool =
     ).withColumnRenamed("gender_current", "gender")
 
 
-def demographic_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_lookups(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each demographic form exactly once, with facts from the subject's first baseline and consent in force.
 
     A subject without a baseline is taken for a test subject. A lone consent counts whatever its flag says.
@@ -315,7 +314,7 @@ def demographic_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def longitudinal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def longitudinal_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """One row per real subject with visits: their number and span, and the latest diagnosis and demographics.
 
     All forms of an event share a row, so one aggregation over the table finds everything.
@@ -373,7 +372,7 @@ def longitudinal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def visit_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_context(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each recorded visit with the demographics, diagnosis, rating and self-report that are nearest in time.
 
     A visit is a day on which a known subject has both a session and a scheduled visit, and it gets exactly one row.
@@ -397,19 +396,19 @@ def visit_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     scores = [column for scale in (BARS, UPDRS, SARA) for column in (*_item_scores(scale), f"{scale.name}_total")]
-    timelines = {
-        "demographic": forms.select(
-            *FORM_KEY, F.to_date("demographic.end_time").alias("taken_at"), "demographic.handedness"
-        ),
-        "clinical": forms.select(*FORM_KEY, "clinical.*").select(
-            *FORM_KEY,
-            F.col("date_enrolled").alias("taken_at"),
-            F.col("primary_diagnosis").alias("diagnosis_ids"),
-            diagnosis_names(F.col("primary_diagnosis"), labels["primary_diagnosis"]).alias("diagnoses"),
-        ),
-        "scales": ratings.select(*FORM_KEY, F.to_date("end_time").alias("taken_at"), F.struct(*scores).alias("scores")),
-        "prom": forms.select(*FORM_KEY, F.to_date("prom.end_time").alias("taken_at"), "prom.answers", "prom.total"),
-    }
+    event, diagnosis_ids = F.col("redcap_event_name"), F.col("clinical.primary_diagnosis")
+    demographic = F.struct(event, F.to_date("demographic.end_time").alias("taken_at"), "demographic.handedness")
+    clinical = F.struct(
+        event,
+        F.col("clinical.date_enrolled").alias("taken_at"),
+        diagnosis_ids.alias("diagnosis_ids"),
+        diagnosis_names(diagnosis_ids, labels["primary_diagnosis"]).alias("diagnoses"),
+    )
+    prom = F.struct(event, F.to_date("prom.end_time").alias("taken_at"), "prom.answers", "prom.total")
+    form_timelines = forms.select("*", *(f"clinical.{text}" for text in OTHER_DIAGNOSES.values())).select(
+        "subject_id", demographic.alias("demographic"), clinical.alias("clinical"), prom.alias("prom")
+    )
+    rating = F.struct(event, F.to_date("end_time").alias("taken_at"), F.struct(*scores).alias("scores"))
 
     baseline_facts = F.struct("baseline.test_subject_boolean", "baseline.adult_remote_id")
     enrolment = forms.groupBy("subject_id").agg(
@@ -418,14 +417,14 @@ def visit_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # As in demographic_clean, demographics are shown only for subjects with a baseline and a consent.
     matched = (
-        nearest_records(visits, timelines)
+        nearest_records(visits, form_timelines, ratings.select("subject_id", rating.alias("scales")))
         .join(subjects.select("subject_id", "date_of_birth_subject", "gender_at_birth"), "subject_id")
         .join(enrolment, "subject_id")
         .withColumn("demographic", F.when(F.col("consented") & F.col("baseline").isNotNull(), F.col("demographic")))
     )
 
     closeness = []
-    for name in timelines:
+    for name in ("demographic", "clinical", "scales", "prom"):
         offset = F.datediff("day", f"{name}.taken_at")
         closeness += [
             F.col(f"{name}.taken_at").alias(f"{name}_date"),
@@ -449,7 +448,7 @@ def visit_context(spark: SparkSession, data_dir: str) -> DataFrame:
         "clinical.diagnosis_ids",
         "clinical.diagnoses",
         F.array_contains("clinical.diagnosis_ids", CONTROL_CODE).eqNullSafe(True).alias("is_control"),
-        F.left(remote_id, F.length(remote_id) - len(".0")).alias("remote_id"),
+        F.regexp_replace(remote_id, r"\.0\z", "").alias("remote_id"),
         F.when(handedness == "Left", rated["bars_finger_nose_left"])
         .otherwise(rated["bars_finger_nose_right"])
         .alias("bars_dominant_arm"),
@@ -459,7 +458,7 @@ def visit_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_assessments(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """For every dated session and kind of form: whether the subject has one, which is nearest, and if it is recent."""
     sessions = spark.read.schema(LOG_SESSION).parquet(*table_paths(spark, "log_session", data_dir))
     forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", data_dir))
@@ -468,17 +467,18 @@ def nearest_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = sessions.where(F.col("subject_id").isNotNull() & F.col("session_date").isNotNull()).select(
         "log_session_id", "subject_id", F.col("session_date").alias("day")
     )
-    timelines = {
-        form: forms.select(*FORM_KEY, F.to_date(f"{form}.end_time").alias("taken_at"))
-        for form in ("demographic", "clinical", *QUESTIONNAIRES)
-    }
-    timelines["rating_scales"] = ratings.select(*FORM_KEY, F.to_date("end_time").alias("taken_at"))
-    matches = nearest_records(dated.select("subject_id", "day").distinct(), timelines)
+    end_times = {form: f"{form}.end_time" for form in ("demographic", "clinical", *QUESTIONNAIRES)}
+    end_times["rating_scales"] = "end_time"
+    *form_records, rating = (
+        F.struct("redcap_event_name", F.to_date(time).alias("taken_at")).alias(form) for form, time in end_times.items()
+    )
+    days = dated.select("subject_id", "day").distinct()
+    matches = nearest_records(days, forms.select("subject_id", *form_records), ratings.select("subject_id", rating))
 
     offset = F.datediff("day", "match.taken_at")
     return (
         dated.join(matches, ["subject_id", "day"])
-        .unpivot(["log_session_id", "day"], list(timelines), "form", "match")
+        .unpivot(["log_session_id", "day"], list(end_times), "form", "match")
         .select(
             "log_session_id",
             "form",
@@ -490,7 +490,7 @@ def nearest_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_visit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_visit_reconciliation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The days that `visit_context` loses: sessions without a scheduled visit and visits without a session.
 
     Each comes with the subject's nearest day on the other side, since most are a mistyped date.
@@ -542,8 +542,19 @@ VIEWS = {
     "visit_context": visit_context,
 }
 
+# The views that have a row order, and their sort columns. Those by visit date go by the subject's number first.
+SORT_COLUMNS = {
+    "visit_dates_clean": FORM_KEY,
+    "rating_scales_clean": FORM_KEY,
+    "clinical_clean": FORM_KEY,
+    "demographic_clean": FORM_KEY,
+    "longitudinal_summary": ["subject_id"],
+    "visit_context": ["subject_id", "visit_date"],
+}
+EXPORT_INDEX = "view_name string, position bigint, subject_id string, redcap_event_name string, visit_date date"
+
 
-def views_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_rebuild(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Drop the session's views and publish them again over the tables as they are now.
 
     This works from any state, so a stopped rebuild can be rerun. Returns the rows and subjects of each view.
@@ -565,7 +576,7 @@ def views_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def export_view(spark: SparkSession, data_dir: str, output_dir: str, view: str) -> None:
+def export_view(spark: SparkSession, data_dir: Folders, output_dir: str, view: str) -> None:
     """Store a view for people to read: by subject in numeric order, then by visit. The views themselves never sort."""
     rows = VIEWS[view](spark, data_dir)
     within_subject = [name for name in ("visit_date", "sequence_num", "redcap_event_name") if name in rows.columns]
@@ -573,20 +584,34 @@ def export_view(spark: SparkSession, data_dir: str, output_dir: str, view: str)
     rows.orderBy(*(column.asc_nulls_last() for column in order)).write.parquet(next_version(spark, view, output_dir))
 
 
-def assemble_study_forms(spark: SparkSession, data_dir: str, output_dir: str, sources: Mapping[str, str]) -> None:
-    """Replace `study_forms`, which the views read, with typed survey tables put side by side.
+def export_sorted_views(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, names: Sequence[str] = tuple(SORT_COLUMNS)
+) -> DataFrame:
+    """Write each view as `<view>_export`, in files that give its rows ascending when read in name order.
 
-    `sources` names the table of each form, like `{"visit": "rc_visit_dates"}`. What the tables lack stays null.
+    Text sorts by code point and nulls come last. Returns the sort columns of every exported row with its `position`,
+    as read back from the files.
     """
-    layout = StructType.fromDDL(STUDY_FORMS)
-    parts = []
-    for form, table in sources.items():
-        rows = spark.read.parquet(*table_paths(spark, table, output_dir, data_dir))
-        fields = [
-            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in layout[form].dataType
-        ]
-        parts.append(rows.select(*FORM_KEY, F.struct(*fields).alias(form)).to(layout))
-    forms = [F.first(form, ignorenulls=True).alias(form) for form in layout.names if form not in FORM_KEY]
-    assembled = reduce(DataFrame.unionByName, parts).groupBy(*FORM_KEY).agg(*forms)
-    assembled.write.parquet(next_version(spark, "study_forms", output_dir))
+    if unknown := sorted(set(names) - set(SORT_COLUMNS)):
+        raise ValueError(f"the views {unknown} have no row order")
+    output_dir = output_dir or scratch_dir(spark)
+    subject_number = F.when(F.col("subject_id").rlike(r"\A[0-9]{1,18}\z"), F.col("subject_id").try_cast("bigint"))
+    files_so_far = Window.partitionBy("view_name").orderBy("file_name")
+
+    index = spark.createDataFrame([], EXPORT_INDEX).limit(0)
+    for name in names:
+        rows, columns = VIEWS[name](spark, data_dir), SORT_COLUMNS[name]
+        order = [subject_number] * ("visit_date" in columns) + [F.col(column) for column in columns]
+        path = next_version(spark, f"{name}_export", output_dir)
+        rows.orderBy(*(column.asc_nulls_last() for column in order)).write.parquet(path)
+
+        written = spark.read.schema(rows.schema).parquet(path)
+        written = written.select(F.lit(name).alias("view_name"), "_metadata.file_name", "_metadata.row_index", *columns)
+        starts = (
+            written.groupBy("view_name", "file_name")
+            .agg(F.count("*").alias("rows"))
+            .select("file_name", (F.sum("rows").over(files_so_far) - F.col("rows") + 1).alias("start"))
+        )
+        placed = written.join(starts, "file_name").withColumn("position", F.col("start") + F.col("row_index"))
+        index = index.unionByName(placed.select("view_name", "position", *columns), allowMissingColumns=True)
+    return index

@@ -236,7 +236,7 @@ SELECT subject_id, log_session_id, visit_date, coalesce(test_subject_boolean, tr
     CAST(date_part('year', age(visit_date::TIMESTAMP, date_of_birth_subject::TIMESTAMP)) AS INT) AS age,
     CASE {_GENDER_CODE} WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE '?' END AS gender_at_birth,
     handedness, diagnosis_ids, diagnoses, coalesce(list_contains(diagnosis_ids, 0), false) AS is_control,
-    left(adult_remote_id, -2) AS remote_id,
+    regexp_replace(adult_remote_id, '[.]0$', '') AS remote_id,
     CASE WHEN handedness = 'Left' THEN bars_finger_nose_left ELSE bars_finger_nose_right END AS bars_dominant_arm,
     scales.* EXCLUDE (log_session_id, scales_date), prom_answers, prom_total
 FROM recorded JOIN subjects USING (subject_id)
@@ -266,3 +266,20 @@ VIEWS_REBUILD = " UNION ALL ".join(
         count(DISTINCT subject_id) AS subject_count FROM ({view})"""
     for position, (name, view) in enumerate(_PUBLISHED.items(), start=1)
 )
+
+
+def _exported(name: str, event: str = "NULL::VARCHAR", day: str = "NULL::DATE", number: str = "NULL::BIGINT") -> str:
+    return f"""SELECT '{name}' AS view_name,
+        row_number() OVER (ORDER BY {number}, subject_id, {event}, {day}) AS position,
+        subject_id, {event} AS redcap_event_name, {day} AS visit_date FROM ({_PUBLISHED[name]})"""
+
+
+_SUBJECT_NUMBER = "CASE WHEN regexp_full_match(subject_id, '[0-9]{1,18}') THEN try_cast(subject_id AS BIGINT) END"
+
+EXPORT_SORTED_VIEWS = " UNION ALL ".join(
+    [
+        *(_exported(name, event="redcap_event_name") for name in _PUBLISHED if name.endswith("_clean")),
+        _exported("longitudinal_summary"),
+        _exported("visit_context", day="visit_date", number=_SUBJECT_NUMBER),
+    ]
+)

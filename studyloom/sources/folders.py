@@ -8,6 +8,11 @@ new ones are complete, so a job that changes a table writes a numbered version b
     log_file/00000002-whole/    the table in full, superseding everything before it
     log_file/00000003-dropped/  the table no longer exists
 
+A stream keeps a keyed table in `bucket=<number>` subfolders, so that a batch rewrites only what it touches::
+
+    responses/00000001-split/   the table in full, by bucket
+    responses/00000002-patch/   some buckets in full, each superseding its earlier folder
+
 A version counts once Spark has put its `_SUCCESS` marker there. A stopped job therefore leaves the table as it was,
 and nothing is ever overwritten. A table should have one writer at a time.
 """
@@ -17,21 +22,25 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
-VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>whole|added|dropped)(?:-(?P<label>.+))?")
+VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>whole|added|dropped|split|patch)(?:-(?P<label>.+))?")
 
 # Table names can come from the data, so none may lead out of its folder or act as a pattern.
 TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
 
+# A study folder, or several of which each is laid over the next.
+Folders = str | Sequence[str]
+
 
-def table_paths(spark: SparkSession, table: str, *folders: str, missing_ok: bool = False) -> list[str]:
+def table_paths(spark: SparkSession, table: str, *layers: Folders, missing_ok: bool = False) -> list[str]:
     """The Parquet paths that make up a table now: its last whole version and the rows added since.
 
     Folders are searched in the order given, so a trial folder can be laid over the study's own.
     """
+    folders = [folder for layer in layers for folder in (layer if isinstance(layer, list | tuple) else [layer])]
 
     def finished_versions() -> Iterator[tuple[str, str]]:
         for folder in folders:
@@ -42,19 +51,22 @@ def table_paths(spark: SparkSession, table: str, *folders: str, missing_ok: bool
             if files.exists(home.suffix(".parquet")):
                 yield "whole", f"{home}.parquet"
 
-    paths = []
+    paths, buckets = [], {}
     for kind, path in finished_versions():
-        if kind != "dropped" and path not in paths:
+        if kind in ("split", "patch"):
+            buckets = {name: f"{path}/{name}" for name in _list_folder(spark, path)[2] if "=" in name} | buckets
+        elif kind != "dropped" and path not in paths:
             paths.append(path)
-        if kind != "added":
+        if kind not in ("added", "patch"):
             break
+    paths += buckets.values()
     if not paths and not missing_ok:
         raise FileNotFoundError(f"there is no table {table} in {folders[-1]}")
     return paths
 
 
 def next_version(spark: SparkSession, table: str, folder: str, kind: str = "whole", label: str | None = None) -> str:
-    """The path to write a table's next version to; `kind` is 'whole', 'added' or 'dropped'.
+    """The path to write a table's next version to; `kind` is 'whole', 'added', 'dropped', 'split' or 'patch'.
 
     A `label` becomes visible together with the rows, so a job can tell from `has_version` how far it got.
     """
@@ -83,7 +95,13 @@ def _list_versions(spark: SparkSession, table: str, folder: str) -> tuple:
     """The Hadoop file system and path of a table's versions, and their parsed names from newest to oldest."""
     if not TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table!r} cannot be the name of a table")
-    home = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}")
+    files, home, names = _list_folder(spark, f"{folder}/{table}")
+    return files, home, [version for name in sorted(names, reverse=True) if (version := VERSION_NAME.fullmatch(name))]
+
+
+def _list_folder(spark: SparkSession, folder: str) -> tuple:
+    """The Hadoop file system and path of a folder, and the names in it; none if it does not exist."""
+    home = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = home.getFileSystem(spark._jsc.hadoopConfiguration())
     names = []
     if files.exists(home):
@@ -91,8 +109,7 @@ def _list_versions(spark: SparkSession, table: str, folder: str) -> tuple:
         entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(home))
         listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries).strip("{}")
         names = [path.rpartition("/")[2] for path in listing.split(",")]
-    versions = [version for name in sorted(names, reverse=True) if (version := VERSION_NAME.fullmatch(name))]
-    return files, files.makeQualified(home), versions
+    return files, files.makeQualified(home), names
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -2,7 +2,8 @@
 
 No row may be dropped for lateness: a response can be edited after a year, and a copy be verified months after its
 file was registered. Without a watermark, Spark's state store would only grow. So each job keeps its state in tables
-that analysts can read as well, and works on them batch by batch with `foreachBatch`.
+that analysts can read as well, and works on them batch by batch with `foreachBatch`. A keyed table lies in buckets,
+of which a batch reads and rewrites only those that it touches, so it has one row per key after every batch.
 
 After a stop, Spark hands over the unfinished batch again under the same number. Each write is labelled with that
 number and skipped if it is already there, so no row is lost or doubled.
@@ -10,26 +11,35 @@ number and skipped if it is already there, so no row is lost or doubled.
 
 import math
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.answers import export_fault, parse_answer
-from studyloom.plans.ledger import STUDY_STORAGE, Storage, paths_by_folder
+from studyloom.operators.skew_safe import number_rows
+from studyloom.plans.dictionary import SUBJECT_FORM
+from studyloom.plans.ledger import AS_OF, STUDY_STORAGE, Storage, paths_by_folder
+from studyloom.plans.refresh import FORM_SOURCES, assemble_study_forms
+from studyloom.plans.surveys import MAIN, refresh_project
 from studyloom.sources.folders import has_version, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import (
     COMPLETE,
+    DATA_DICTIONARY,
     DISK_FILES,
+    FORM_KEY,
     LOG_FILE,
     LOG_SENSOR_FILE,
     LOG_TASK,
     RESPONSE_KEY,
+    STUDY_FORMS,
     SURVEY_EXPORT,
 )
 
+BUCKETS = 32
+# Compacting changes no row. It only bounds the number of folders that a reader has to look into.
 BATCHES_BETWEEN_COMPACTIONS = 50
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -103,13 +113,8 @@ def _stream_position(spark: SparkSession, output_dir: str, table: str, feed: Fee
     return position.toString()
 
 
-def _add_batch(
-    rows: DataFrame, output_dir: str, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    """Add a batch's rows to a table exactly once, without rewriting the table.
-
-    Every so many batches, the table is written whole instead, after `merge` has folded the rows of each key together.
-    """
+def _add_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int) -> None:
+    """Append a batch's rows to a table exactly once. Every so many batches, the table is written whole instead."""
     spark, label = rows.sparkSession, f"batch-{batch_id}"
     if has_version(spark, table, output_dir, label):
         return
@@ -117,11 +122,45 @@ def _add_batch(
     kind = "added" if 0 < len(paths) <= BATCHES_BETWEEN_COMPACTIONS else "whole"
     if paths and kind == "whole":
         rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*paths))
-    (merge(rows) if merge else rows).write.parquet(next_version(spark, table, output_dir, kind, label))
+    rows.write.parquet(next_version(spark, table, output_dir, kind, label))
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    """The bucket in which a keyed table holds a row."""
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS))
+
+
+def _touched_paths(paths: Sequence[str], rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """The paths of a keyed table without the buckets that hold no key of `rows`."""
+    touched = {f"bucket={row[0]}" for row in rows.select(_bucket(key)).distinct().collect()}
+    return [path for path in paths if (name := path.rpartition("/")[2]) in touched or "=" not in name]
+
+
+def _merge_batch(
+    rows: DataFrame,
+    output_dir: str,
+    table: str,
+    batch_id: int,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge a batch into a keyed table exactly once, replacing the buckets that it touches all in one version.
+
+    Every so many batches, and after another job has written the table, all buckets are written anew.
+    """
+    spark, label = rows.sparkSession, f"batch-{batch_id}"
+    if has_version(spark, table, output_dir, label):
+        return
+    paths, kind = table_paths(spark, table, output_dir, missing_ok=True), "split"
+    if paths and batch_id % (BATCHES_BETWEEN_COMPACTIONS + 1) and all("/bucket=" in path for path in paths):
+        paths, kind = _touched_paths(paths, rows, key), "patch"
+    merged = merge(rows.unionByName(spark.read.schema(rows.schema).parquet(*paths))).withColumn("bucket", _bucket(key))
+    path = next_version(spark, table, output_dir, kind, label)
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
 
 def newest_per_response(rows: DataFrame) -> DataFrame:
-    """The row with the greatest `row_id` of each response. While their streams run, read the tables through this."""
+    """The row with the greatest `row_id` of each response."""
     values = [name for name in rows.columns if name not in RESPONSE_KEY]
     newest = rows.groupBy(*RESPONSE_KEY).agg(F.max_by(F.struct(*values), "row_id").alias("newest"))
     return newest.select(*RESPONSE_KEY, "newest.*")
@@ -132,8 +171,8 @@ def stream_survey_upsert(
 ) -> DataFrame:
     """Upsert fetched report rows into `responses`, where a late older row never replaces a newer one.
 
-    Unusable rows are appended to `responses_quarantine` with their fault. When the job ends, it leaves one row per
-    response and returns them. Without a `feed`, the stored export is replayed.
+    Unusable rows are appended to `responses_quarantine` with their fault. When the job ends, it returns the
+    responses. Without a `feed`, the stored export is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
@@ -143,7 +182,7 @@ def stream_survey_upsert(
         rows.persist()
         try:
             usable = rows.where(F.col("fault").isNull()).select(*columns)
-            _add_batch(usable, output_dir, "responses", batch_id, newest_per_response)
+            _merge_batch(usable, output_dir, "responses", batch_id, RESPONSE_KEY, newest_per_response)
             _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "responses_quarantine", batch_id)
         finally:
             rows.unpersist()
@@ -160,12 +199,78 @@ def stream_survey_upsert(
     query.stop()
 
     paths = table_paths(spark, "responses", output_dir, missing_ok=True)
-    responses = spark.read.schema(checked.select(*columns).schema).parquet(*paths)
-    if len(paths) > 1:
-        path = next_version(spark, "responses", output_dir)
-        newest_per_response(responses).write.parquet(path)
-        responses = spark.read.schema(responses.schema).parquet(path)
-    return responses
+    return spark.read.schema(checked.select(*columns).schema).parquet(*paths)
+
+
+def stream_study_forms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    sources: Mapping[str, str] = FORM_SOURCES,
+) -> DataFrame:
+    """Carry the main study's fetched rows into its typed tables and `study_forms`, so the views see every edit.
+
+    A batch is upserted into `main_responses`, and the reports that it touches are refreshed from there. `sources` names
+    the typed table of each form that is kept current; while its report is refused, the form is as it was before the
+    stream. Unusable rows go to `main_responses_quarantine` and ill-typed ones to `main_quarantine`.
+
+    Returns each subject and event with its self-report and the names of its other forms. Without a `feed`, the stored
+    export is replayed.
+    """
+    output_dir = output_dir or scratch_dir(spark)
+    feed = feed or replay(spark, data_dir, output_dir, "survey_export")
+    position = _stream_position(spark, output_dir, "main_responses", feed)
+    forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", output_dir, data_dir))
+    for form in sources:
+        if not table_paths(spark, f"{form}_before_stream", output_dir, missing_ok=True):
+            stored = forms.where(F.col(form).isNotNull()).select(*FORM_KEY, f"{form}.*")
+            stored.write.parquet(next_version(spark, f"{form}_before_stream", output_dir))
+    report_of = {form: table.removeprefix(MAIN.table_prefix) for form, table in sources.items()}
+
+    def carry_batch(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
+        dictionary = session.read.schema(DATA_DICTIONARY).parquet(*table_paths(session, "data_dictionary", data_dir))
+        rows.persist()
+        try:
+            usable = rows.where(F.col("fault").isNull()).drop("fault")
+            _merge_batch(usable, output_dir, "main_responses", batch_id, RESPONSE_KEY, newest_per_response)
+            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "main_responses_quarantine", batch_id)
+            known_reports = usable.select("report").intersect(dictionary.select("form_name"))
+            reports = [row.report for row in known_reports.collect()]
+        finally:
+            rows.unpersist()
+        if not reports:
+            return
+
+        # The rest follows from the responses alone, so it can simply be done again after a stop.
+        loaded = refresh_project(spark, data_dir, output_dir, MAIN, reports, "main_responses", [*report_of.values()])
+        changed = {
+            form: table if table in loaded else f"{form}_before_stream"
+            for form, table in sources.items()
+            if report_of[form] in reports
+        }
+        assemble_study_forms(spark, data_dir, output_dir, changed)
+
+    query = (
+        spark.readStream.schema(SURVEY_EXPORT)
+        .option("maxFilesPerTrigger", feed.files_per_batch)
+        .parquet(feed.folder)
+        .where((F.col("project") == MAIN.name) & (F.col("report") != SUBJECT_FORM))
+        .withColumn("fault", export_fault())
+        .writeStream.foreachBatch(carry_batch)
+        .option("checkpointLocation", position)
+        .trigger(**feed.trigger)
+        .start()
+    )
+    query.awaitTermination(feed.time_limit)
+    query.stop()
+
+    forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", output_dir, data_dir))
+    names = sorted(forms.drop(*FORM_KEY).columns)
+    held = F.array(*(F.when(F.col(name).isNotNull(), name) for name in names if name != "prom"))
+    self_report = [F.col(f"prom.{field}").alias(f"prom_{field}") for field in forms.schema["prom"].dataType.names]
+    return forms.dropna("all", subset=names).select(*FORM_KEY, *self_report, F.array_compact(held).alias("other_forms"))
 
 
 def stream_form_completion(
@@ -193,7 +298,8 @@ def stream_form_completion(
         states = session.read.schema(RESPONSE_STATES).parquet(*state_paths)
         figures = session.read.schema(FORM_COMPLETION).parquet(*figure_paths)
 
-        touched = states.join(rows.select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_semi")
+        nearby = session.read.schema(RESPONSE_STATES).parquet(*_touched_paths(state_paths, rows, RESPONSE_KEY))
+        touched = nearby.join(rows.select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_semi")
         moves = (
             rows.unionByName(touched.withColumn("stored_row", F.col("row_id")), allowMissingColumns=True)
             .groupBy(*RESPONSE_KEY)
@@ -234,7 +340,7 @@ def stream_form_completion(
         try:
             if not has_version(spark, "form_completion", output_dir, f"batch-{batch_id}"):
                 write_figures(rows, f"batch-{batch_id}")
-            _add_batch(rows, output_dir, "response_states", batch_id, newest_per_response)
+            _merge_batch(rows, output_dir, "response_states", batch_id, RESPONSE_KEY, newest_per_response)
         finally:
             rows.unpersist()
 
@@ -256,6 +362,31 @@ def stream_form_completion(
     return spark.read.schema(FORM_COMPLETION).parquet(*paths)
 
 
+def _new_registrations(scanned: DataFrame, sensors: DataFrame, known: DataFrame, storage: Storage) -> DataFrame:
+    """The logged paths of the scanned files that `known` does not have for their directory, as FILE_REGISTRATIONS."""
+    spark = scanned.sparkSession
+    directory = F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/"))
+    base_name = F.substring_index("fname", "/", -1)
+
+    # Both large tables are first narrowed by the hashes of the scanned places. Once these are written, Spark knows
+    # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
+    wanted_path = f"{scratch_dir(spark)}/places"
+    scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().write.parquet(wanted_path)
+    wanted = spark.read.schema("wanted bigint").parquet(wanted_path)
+    known = known.join(wanted, F.xxhash64(base_name, "dest_dirname") == F.col("wanted"), "left_semi")
+    files = scanned.groupBy("file_name", "folder").agg(F.max(F.struct("modified_at", "size_bytes")).alias("seen"))
+    return (
+        paths_by_folder(sensors, scanned)
+        .withColumn("file_name", base_name)
+        .join(wanted, F.xxhash64("file_name", directory) == F.col("wanted"), "left_semi")
+        .join(files.hint("rebalance"), ["file_name", "folder"])
+        .groupBy("fname", directory.alias("dest_dirname"))
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.max("seen").alias("seen"))
+        .join(known.select("fname", "dest_dirname").distinct(), ["fname", "dest_dirname"], "left_anti")
+        .select("dest_dirname", "fname", "log_sensor_file_id", "seen.size_bytes", "seen.modified_at")
+    )
+
+
 def stream_file_registration(
     spark: SparkSession,
     data_dir: str,
@@ -270,9 +401,6 @@ def stream_file_registration(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "disk_files")
-    directory = F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/"))
-    base_name = F.substring_index("fname", "/", -1)
-    last_seen = F.max(F.struct("modified_at", "size_bytes"))
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
         session = scanned.sparkSession
@@ -280,27 +408,7 @@ def stream_file_registration(
         books = table_paths(session, "log_file", data_dir, missing_ok=True)
         books += table_paths(session, "file_registrations", output_dir, missing_ok=True)
         known = session.read.schema("dest_dirname string, fname string").parquet(*books)
-
-        # Both large tables are first narrowed by the hashes of the scanned places. Once these are cached, Spark knows
-        # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
-        wanted = scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().hint("rebalance")
-        try:
-            wanted.persist().count()
-            known = known.join(wanted, F.xxhash64(base_name, "dest_dirname") == F.col("wanted"), "left_semi")
-            files = scanned.groupBy("file_name", "folder").agg(last_seen.alias("seen"))
-            registrations = (
-                paths_by_folder(sensors, scanned)
-                .withColumn("file_name", base_name)
-                .join(wanted, F.xxhash64("file_name", directory) == F.col("wanted"), "left_semi")
-                .join(files.hint("rebalance"), ["file_name", "folder"])
-                .groupBy("fname", directory.alias("dest_dirname"))
-                .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.max("seen").alias("seen"))
-                .join(known.select("fname", "dest_dirname").distinct(), ["fname", "dest_dirname"], "left_anti")
-                .select("dest_dirname", "fname", "log_sensor_file_id", "seen.size_bytes", "seen.modified_at")
-            )
-            _add_batch(registrations, output_dir, "file_registrations", batch_id)
-        finally:
-            wanted.unpersist()
+        _add_batch(_new_registrations(scanned, sensors, known, storage), output_dir, "file_registrations", batch_id)
 
     query = (
         spark.readStream.schema(DISK_FILES)
@@ -319,6 +427,71 @@ def stream_file_registration(
     return spark.read.schema(FILE_REGISTRATIONS).parquet(*paths)
 
 
+def stream_file_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    now: datetime | None = None,
+    storage: Storage = STUDY_STORAGE,
+    ledger_name: str = "log_file",
+) -> DataFrame:
+    """Append a registration to the ledger itself whenever a logged file shows up in a scan of primary storage.
+
+    Every batch reads the ledger afresh, so it keeps what the copy and delete jobs have done meanwhile, and one that
+    is repeated after a stop adds nothing twice. Rows get the time `now`, or else that of their batch.
+
+    Returns the whole ledger, with `stored_operation_id` null in the rows added since the stream first started. Without
+    a `feed`, the stored scan is replayed.
+    """
+    now = now if output_dir else now or AS_OF
+    output_dir = output_dir or scratch_dir(spark)
+    feed = feed or replay(spark, data_dir, output_dir, "disk_files")
+    operation_id, start_table = F.col("operation_id"), f"{ledger_name}_before_stream"
+    if not table_paths(spark, start_table, output_dir, missing_ok=True):
+        paths = table_paths(spark, ledger_name, output_dir, data_dir, missing_ok=True)
+        start = spark.read.schema(LOG_FILE).parquet(*paths).agg(F.max(operation_id).alias("last_stored_id"))
+        start.write.parquet(next_version(spark, start_table, output_dir))
+    last_stored_id = spark.read.parquet(*table_paths(spark, start_table, output_dir)).first().last_stored_id or 0
+
+    def register_batch(scanned: DataFrame, batch_id: int) -> None:
+        session = scanned.sparkSession
+        sensors = session.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(session, "log_sensor_file", data_dir))
+        ledger_paths = table_paths(session, ledger_name, output_dir, data_dir, missing_ok=True)
+        current = session.read.schema(LOG_FILE).parquet(*ledger_paths)
+
+        new_files = _new_registrations(scanned, sensors, current, storage)
+        last_id = max(current.agg(F.max(operation_id)).first()[0] or 0, last_stored_id)
+        seen_at = F.lit((now or datetime.now()).isoformat()).cast("timestamp_ntz")
+        registrations = (
+            number_rows(new_files, ["fname", "dest_dirname"], "operation_id", last_id + 1)
+            .withColumns({"time_verified": seen_at, "is_deleted": F.lit(False)})
+            .to(current.schema)
+        )
+        if not registrations.isEmpty():
+            registrations.write.parquet(next_version(session, ledger_name, output_dir, "added", f"batch-{batch_id}"))
+
+    query = (
+        spark.readStream.schema(DISK_FILES)
+        .option("maxFilesPerTrigger", feed.files_per_batch)
+        .parquet(feed.folder)
+        .where((F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder))
+        .select("folder", "file_name", "size_bytes", "modified_at")
+        .writeStream.foreachBatch(register_batch)
+        .option("checkpointLocation", _stream_position(spark, output_dir, f"{ledger_name}_feed", feed))
+        .trigger(**feed.trigger)
+        .start()
+    )
+    query.awaitTermination(feed.time_limit)
+    query.stop()
+
+    paths = table_paths(spark, ledger_name, output_dir, data_dir, missing_ok=True)
+    ledger = spark.read.schema(LOG_FILE).parquet(*paths)
+    if not ledger.groupBy(operation_id).count().where(F.col("count") > 1).isEmpty():
+        raise ValueError("the ledger holds an operation_id twice")
+    return ledger.withColumn("stored_operation_id", F.when(operation_id <= last_stored_id, operation_id))
+
+
 def stream_copy_backlog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
@@ -366,7 +539,7 @@ def stream_copy_backlog(
         known_paths = table_paths(session, "known_files", output_dir, missing_ok=True)
         touched = (
             session.read.schema(BACKLOG_FILES)
-            .parquet(*known_paths)
+            .parquet(*_touched_paths(known_paths, arrived, ["file_name"]))
             .join(arrived.select("file_name").distinct().hint("rebalance"), "file_name", "left_semi")
             .withColumn("is_new", F.lit(False))
             .unionByName(arrived.withColumn("is_new", F.lit(True)))
@@ -378,7 +551,7 @@ def stream_copy_backlog(
             # The figures go first, so that a file is new only if it was unknown before the batch.
             if not has_version(session, "copy_backlog", output_dir, f"batch-{batch_id}"):
                 write_backlog(touched, f"batch-{batch_id}")
-            _add_batch(arrived, output_dir, "known_files", batch_id, earliest_per_file)
+            _merge_batch(arrived, output_dir, "known_files", batch_id, ["file_name"], earliest_per_file)
         finally:
             touched.unpersist()
 
@@ -436,14 +609,14 @@ def stream_recording_runs(
 ) -> DataFrame:
     """Rebuild sessions from the task log, as runs of a subject's tasks without a pause of over half an hour.
 
-    Each batch adds its own runs to `recording_runs`. A late task may join two stored runs into one, so the table is
-    read through `merge_runs`, and that is what the job returns. Without a `feed`, the stored log is replayed.
+    Each batch is merged with the stored runs of its subjects in `recording_runs`, since a late task may join two runs
+    into one. Without a `feed`, the stored log is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "log_task")
 
     def add_runs(tasks: DataFrame, batch_id: int) -> None:
-        _add_batch(tasks, output_dir, "recording_runs", batch_id, merge_runs)
+        _merge_batch(tasks, output_dir, "recording_runs", batch_id, ["subject_id"], merge_runs)
 
     start = F.get("date_times", 0)
     query = (
@@ -466,4 +639,4 @@ def stream_recording_runs(
     query.awaitTermination(feed.time_limit)
     query.stop()
     paths = table_paths(spark, "recording_runs", output_dir, missing_ok=True)
-    return merge_runs(spark.read.schema(RECORDING_RUNS).parquet(*paths))
+    return spark.read.schema(RECORDING_RUNS).parquet(*paths)

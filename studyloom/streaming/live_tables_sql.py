@@ -1,6 +1,7 @@
 """What each stream must arrive at, whatever the order and batching of its input, stated in DuckDB SQL."""
 
-from studyloom.plans.ledger_sql import UNREGISTERED_PATHS, base_name
+from studyloom.plans.ledger_sql import REGISTER_NEW_FILES, UNREGISTERED_PATHS, base_name
+from studyloom.plans.refresh_sql import REFRESHED_FORMS
 from studyloom.plans.surveys_sql import RESPONSES, given
 
 STREAM_SURVEY_UPSERT = f"""
@@ -17,6 +18,26 @@ GROUP BY project, report
 
 STREAM_FILE_REGISTRATION = f"SELECT * FROM ({UNREGISTERED_PATHS}) WHERE size_bytes IS NOT NULL"
 
+_OTHER_FORMS = ", ".join(
+    f"CASE WHEN {form} IS NOT NULL THEN '{form}' END"
+    for form in "anxiety baseline clinical consent demographic fatigue speech visit".split()
+)
+
+STREAM_STUDY_FORMS = f"""
+SELECT * FROM (
+    SELECT subject_id, redcap_event_name, prom.complete AS prom_complete, prom.end_time AS prom_end_time,
+        prom.answers AS prom_answers, prom.total AS prom_total,
+        list_filter([{_OTHER_FORMS}], lambda form: form IS NOT NULL) AS other_forms
+    FROM ({REFRESHED_FORMS}) WHERE prom IS NOT NULL OR coalesce({_OTHER_FORMS}) IS NOT NULL
+)
+"""
+
+# The ids of added rows depend on the batching, so they are left out.
+STREAMED_LEDGER_WITHOUT_IDS = f"""
+SELECT * EXCLUDE (operation_id), operation_id AS stored_operation_id FROM log_file
+UNION ALL SELECT * EXCLUDE (operation_id), NULL FROM ({REGISTER_NEW_FILES})
+"""
+
 STREAM_COPY_BACKLOG = f"""
 WITH ledger AS (SELECT *, {base_name("fname")} AS name FROM log_file WHERE fname IS NOT NULL)
 SELECT dest_dirname, count(DISTINCT name) AS registered, count(DISTINCT name) FILTER (waits) AS waiting,

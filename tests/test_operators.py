@@ -46,8 +46,9 @@ def test_nearest_records(spark):
         return min(options)[1] if options else None
 
     rows = frame(spark, "subject_id string, taken_at timestamp_ntz, redcap_event_name string", forms)
-    timelines = {"by_time": rows, "by_day": rows.withColumn("taken_at", F.to_date("taken_at"))}
-    found = nearest_records(frame(spark, "subject_id string, day date", days), timelines)
+    timelines = {"by_time": F.col("taken_at"), "by_day": F.to_date("taken_at")}
+    both = [F.struct("redcap_event_name", time.alias("taken_at")).alias(name) for name, time in timelines.items()]
+    found = nearest_records(frame(spark, "subject_id string, day date", days), rows.select("subject_id", *both))
     events = [F.col(f"{name}.redcap_event_name").alias(name) for name in timelines]
     assert bag(found.select("subject_id", "day", *events)) == bag(
         [(*day, nearest(*day, lambda time: time), nearest(*day, lambda time: time.replace(hour=0))) for day in days]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyloom.cli import JOBS
+from studyloom.operators.row_changes import upsert
 from studyloom.operators.skew_safe import combine_per_key
 from studyloom.plans.ledger import compare_ends
 from studyloom.sources.schemas import DISK_FILES
@@ -100,6 +101,23 @@ def test_file_contents_are_hashed_before_any_shuffle(spark, small_study):
     with settings(spark, NO_BROADCAST):
         plan = executed_plan(compare_ends(ledger, disk))
     steps = plan.splitlines()
-    hashing = next(place for place, step in enumerate(steps) if "sha2(" in step)
+    hashing = next(place for place, step in enumerate(steps) if "sha1(" in step)
     scan = next(place for place in range(hashing, len(steps)) if "FileScan" in steps[place])
     assert "Exchange" not in " ".join(steps[hashing:scan])
+
+
+def test_the_folders_of_the_transfers_reach_the_scan_of_the_disks(spark, small_study):
+    ledger = spark.read.parquet(f"{small_study}/log_file.parquet").where(~F.col("is_finished"))
+    disk = spark.read.schema(DISK_FILES).parquet(f"{small_study}/disk_files.parquet")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(folder,", executed_plan(compare_ends(ledger, disk)))
+
+
+def test_all_forms_of_a_nearest_match_come_from_one_scan(spark, small_study):
+    plan = JOBS["nearest_assessments"](spark, small_study)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*(?:demographic|anxiety)", plan)) == 1
+
+
+def test_an_upsert_reads_each_input_once(spark):
+    table, batch = (spark.range(size).withColumn("key", F.nullif("id", F.lit(1))) for size in (5, 9))
+    assert upsert(table, batch, ["key"], "id")._jdf.queryExecution().sparkPlan().toString().count("Range (") == 2

@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "learn_motor_profiles",
     "learn_severity_from_survey",
     "pending_transfers",
+    "stream_file_ledger",
 }
 
 
@@ -36,7 +37,8 @@ def comparisons(request, spark):
     for item in request.session.items:
         if item.module is request.module:
             name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-            lane = lanes[JOBS[name].__module__]
+            # The jobs that publish the views share their names, so they must not run side by side.
+            lane = lanes["publishing" if name in ("views_rebuild", "refresh_to_views") else JOBS[name].__module__]
             started[name, tables] = lane.submit(compare_with_sql, spark, name, request.getfixturevalue(tables))
     yield started
     for lane in lanes.values():

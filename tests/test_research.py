@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.plans import research_sql
+from studyloom.plans import research_sql, views_sql
+from studyloom.plans.refresh import assemble_study_forms
 from studyloom.plans.research import clinical_wide, cohort_condition
-from studyloom.plans.views import assemble_study_forms, demographic_clean, export_view, views_rebuild, visit_context
+from studyloom.plans.views import demographic_clean, export_sorted_views, export_view, views_rebuild, visit_context
 from studyloom.sources.schemas import DISEASE_CATEGORIES, FORM_KEY
-from tests.support import assert_matches_sql, bag, frame, records, stopped_before_commit, write_tables
+from tests.support import assert_matches_sql, bag, frame, records, settings, stopped_before_commit, write_tables
 
 
-def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
+@pytest.mark.parametrize(("stored_id", "remote_id"), [("12.0", "12"), ("389", "389"), ("7", "7")])
+def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path, stored_id, remote_id):
     day = date(2021, 2, 28)
     two_days_after = {"end_time": datetime(2021, 3, 2), "handedness": 2}
     two_days_before = {"end_time": datetime(2021, 2, 26, 23), "handedness": 1}
@@ -33,7 +35,7 @@ def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
         subjects=[{"subject_id": "7", "date_of_birth_subject": date(2000, 2, 29), "gender_at_birth": "2.0"}],
         log_session=[(5, "7", day), (4, "7", day), (6, "7", date(2021, 3, 1)), (7, "unknown", day)],
         study_forms=[
-            event("a", consent={}, baseline={"adult_remote_id": "12.0"}, clinical={"date_enrolled": None}),
+            event("a", consent={}, baseline={"adult_remote_id": stored_id}, clinical={"date_enrolled": None}),
             event("b", consent={}, visit={"visit_date": day}, demographic=two_days_after),
             event("c", visit={"visit_date": day}, demographic=two_days_before),
             event("d", clinical=diagnosis),
@@ -62,7 +64,7 @@ def test_a_visit_gets_one_row_with_its_nearest_forms(spark, tmp_path):
         "diagnosis_ids": [23, 0],
         "diagnoses": ["Own", "Control"],
         "is_control": True,
-        "remote_id": "12",
+        "remote_id": remote_id,
         "bars_dominant_arm": 1.5,
         "bars_finger_nose_left": 1.5,
     }
@@ -80,7 +82,18 @@ def test_forms_can_be_split_and_put_side_by_side_again(spark, awkward_study, bla
     blank.run(assemble_study_forms, {"visit": "rc_visit"})
     partial = blank.read("study_forms")
     assert partial.dtypes == forms.dtypes
-    assert partial.where(F.col("visit.complete").isNotNull() | F.col("prom").isNotNull()).isEmpty()
+    assert partial.where(F.col("visit.complete").isNotNull()).isEmpty()
+    assert bag(partial.drop("visit")) == bag(forms.dropna("all", subset=names).drop("visit"))
+    with pytest.raises(ValueError, match="none of the columns"):
+        blank.run(assemble_study_forms, {"prom": "rc_visit"})
+
+
+def test_positions_run_on_from_one_exported_file_to_the_next(spark, awkward_study, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = export_sorted_views(spark, awkward_study, str(tmp_path), ["visit_dates_clean"])
+    assert len(list(tmp_path.glob("visit_dates_clean_export/*/*.parquet"))) > 1
+    expected = f"FROM ({views_sql.EXPORT_SORTED_VIEWS}) WHERE view_name = 'visit_dates_clean'"
+    assert_matches_sql(index, expected, awkward_study)
 
 
 def test_demographics_without_anonymous_rows(spark, awkward_study):

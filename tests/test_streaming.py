@@ -1,26 +1,34 @@
 """The streams reach the batch result whatever the batching, and survive being stopped."""
 
+import json
 import threading
 import time
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from studyloom.plans.ledger import AS_OF, register_new_files
+from studyloom.plans.refresh import refresh_to_views
 from studyloom.plans.surveys_sql import USABLE_ROWS
+from studyloom.plans.tables import scan_table
+from studyloom.plans.views import visit_context
 from studyloom.sources.schemas import LOG_TASK, SURVEY_EXPORT
 from studyloom.streaming import live_tables, live_tables_sql
 from studyloom.streaming.live_tables import (
     Feed,
     replay,
     stream_copy_backlog,
+    stream_file_ledger,
     stream_file_registration,
     stream_form_completion,
     stream_recording_runs,
+    stream_study_forms,
     stream_survey_upsert,
 )
-from tests.support import Study, arrow_table, assert_matches_sql, bag, stopped_before_commit
+from tests.support import Study, arrow_table, assert_matches_sql, bag, stopped_before_commit, write_tables
 
 # A stream, the table that it follows, and a table that it keeps.
 STREAMS = [
@@ -68,7 +76,7 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
     result = trial.run(stream, feed)
 
     assert [name.rpartition("-")[2] for name in trial.versions(kept)] == ["0", "1", "2", "3"]
-    assert len(trial.paths(kept)) == 1
+    assert len({path.partition("/bucket=")[0] for path in trial.paths(kept)}) == 1
     assert_matches_sql(result, getattr(live_tables_sql, stream.__name__.upper()), awkward_study)
     if stream is stream_survey_upsert:
         unusable = f"SELECT row_id FROM survey_export EXCEPT SELECT row_id FROM ({USABLE_ROWS})"
@@ -95,6 +103,68 @@ def test_completion_follows_edits_but_not_late_older_rows(blank, drop):
     assert figures_after(6, 3, "0") == (1, 0, 1, 0, 3)
 
 
+def test_readers_see_one_row_per_response_and_a_small_batch_rewrites_one_bucket(spark, blank, drop):
+    def row_ids_after(*fetches):
+        rows = [(row_id, AS_OF, "main", "falls", str(record), "v1", "{}") for row_id, record in fetches]
+        drop(arrow_table(SURVEY_EXPORT, rows))
+        blank.run(stream_survey_upsert, Feed(drop.folder, poll_seconds=None))
+        return sorted(row.row_id for row in scan_table(spark, blank.data_dir, "responses").collect())
+
+    assert row_ids_after(*enumerate(range(40))) == [*range(40)]
+    assert row_ids_after((99, 0)) == row_ids_after((98, 0)) == [*range(1, 40), 99]
+    assert sum("-patch-" in path for path in blank.paths("responses")) == 1 < len(blank.paths("responses"))
+
+
+def test_an_edit_reaches_the_views_and_the_other_forms_stay(spark, blank, drop):
+    """The subject and the answers are made up."""
+    day, ended = date(2024, 1, 1), datetime(2024, 1, 2)
+    kinds = {"prom_ataxia_10": "radio", "prom_ataxia_2": "radio", "end_time_prom_ataxia": "text"}
+    stored = {"visit": {"visit_date": day}, "prom": {"end_time": ended, "answers": [4]}}
+    write_tables(
+        blank.data_dir,
+        data_dictionary=[
+            (name, "main", AS_OF, 1, "prom_ataxia", None, kind, None, None, "datetime_mdy")
+            for name, kind in kinds.items()
+        ],
+        study_forms=[{"subject_id": "7", "redcap_event_name": "v1"} | stored],
+        subjects=[{"subject_id": "7"}],
+        log_session=[(1, "7", day)],
+        rating_scales=[],
+    )
+    feed = Feed(drop.folder, poll_seconds=None)
+
+    def answers_after(row_id, **edits):
+        payload = {"prom_ataxia_10": "1", "end_time_prom_ataxia": str(ended), "prom_ataxia_complete": "2"} | edits
+        drop(arrow_table(SURVEY_EXPORT, [(row_id, AS_OF, "main", "prom_ataxia", "7", "v2", json.dumps(payload))]))
+        blank.run(stream_study_forms, feed)
+        return visit_context(spark, blank.data_dir).first().prom_answers
+
+    assert answers_after(5, prom_ataxia_2="2.5") == [23, 1]
+    assert answers_after(6, stray_column="1") == [4]
+    assert answers_after(8, prom_ataxia_2="often") is None
+    assert answers_after(7, prom_ataxia_2="0") is None
+    assert blank.read("main_quarantine").first().reason == "not a smallint"
+
+    blank.run(stream_survey_upsert, feed)
+    mended = F.replace("payload", F.lit("often"), F.lit("3"))
+    blank.write("responses", blank.read("responses").withColumn("payload", mended))
+    assert blank.run(refresh_to_views, source="responses").first().prom_answers == [3, 1]
+
+
+def test_the_streamed_ledger_survives_a_stop_and_keeps_what_other_jobs_did(spark, awkward_study, tmp_path):
+    books = Study(spark, awkward_study, str(tmp_path))
+    with stopped_before_commit("log_file", raises=StreamingQueryException):
+        books.run(stream_file_ledger, now=AS_OF)
+    books.write("log_file", books.read("log_file").withColumn("rsync_operation", F.lit("changed")))
+    ledger = books.run(stream_file_ledger, now=AS_OF)
+
+    changed = "CASE WHEN stored_operation_id IS NOT NULL THEN 'changed' END AS rsync_operation"
+    expected = f"SELECT * REPLACE ({changed}) FROM ({live_tables_sql.STREAMED_LEDGER_WITHOUT_IDS})"
+    rows = assert_matches_sql(ledger.drop("operation_id"), expected, awkward_study)
+    assert ledger.select("operation_id").distinct().count() == rows
+    assert books.run(register_new_files, AS_OF).isEmpty()
+
+
 def task_at(hour, minute):
     return arrow_table(LOG_TASK, [("task", None, "1", "walk", None, [datetime(2024, 1, 1, hour, minute)])])
 
@@ -107,6 +177,7 @@ def test_a_late_task_joins_two_runs(blank, drop):
     drop(task_at(9, 30))
     runs = blank.run(stream_recording_runs, feed)
     assert bag(runs) == bag([("1", datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 10), 3, 0)])
+    assert bag(blank.read("recording_runs")) == bag(runs)
 
 
 def test_a_new_stream_never_continues_the_tables_of_another(spark, blank, trial, drop):
