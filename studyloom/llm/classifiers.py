@@ -36,6 +36,7 @@ WORD_LETTERS = 20
 SENTENCE_WORDS = 16
 SENTENCES_PER_EXAMPLE = 8
 LEAST_LANDMARK_VOTES = 0.1
+LEAST_VOTE_PER_DOCUMENT = 0.04
 DISGUISE_COST = 0.3
 POOLING_SHARPNESS = 4.0
 
@@ -357,7 +358,7 @@ def fit_toxicity(
                 done += len(texts)
 
     # Each toxic document shares one vote among its words, by how clearly they belong to toxic documents. The many
-    # incidental words of a document that has copies therefore get little each.
+    # incidental words of a document that has copies therefore get too little each to become landmarks.
     words = sample.mapInArrow(distinct_words, sample.select("doc_id", "toxic", F.col("text").alias("word")).schema)
     by_word, toxic, clean = Window.partitionBy("word"), F.col("toxic_docs"), F.col("clean_docs")
     votes = (
@@ -368,8 +369,9 @@ def fit_toxicity(
         .withColumn("evidence", (toxic / (1 + clean)) ** 2)
         .withColumn("vote", F.col("evidence") / F.sum("evidence").over(Window.partitionBy("doc_id")))
         .groupBy("word")
-        .agg(F.round(F.sum("vote"), 9).alias("votes"))
-        .where(F.col("votes") >= LEAST_LANDMARK_VOTES)
+        .agg(F.round(F.sum("vote"), 9).alias("votes"), F.count("*").alias("voters"))
+        .where(F.col("votes") >= F.greatest(F.lit(LEAST_LANDMARK_VOTES), LEAST_VOTE_PER_DOCUMENT * F.col("voters")))
+        .drop("voters")
     )
     elected = dict(votes.orderBy(F.desc("votes"), "word").limit(max_landmarks).collect())
     landmarks = list(elected)
