@@ -41,8 +41,8 @@ SHAPES = {
     "output": (HIDDEN, CLASSES),
 }
 WINDOWS_PER_STEP = 192
-# The share of the training documents that each round of training takes, and its learning rate.
-ROUNDS = ((0.05, 0.03), (0.25, 0.015), (0.7, 0.006))
+# The share of the training documents that each phase of training takes, and its learning rate.
+PHASES = ((0.05, 0.03), (0.25, 0.015), (0.7, 0.006))
 BACKOFF_COUNT = 8.0
 
 DISTANCES = np.subtract.outer(np.arange(CONTEXT), np.arange(CONTEXT))
@@ -310,7 +310,7 @@ def token_stream(subwords: pa.Array, embedding_of: np.ndarray) -> Iterator[tuple
 def fit_language_model(encoded: DataFrame, epochs: int = 1) -> LanguageModel:
     """Learn from every token of the documents that are not held out.
 
-    The documents are dealt by hash into ROUNDS. In a round, every task runs Adam over its own documents from the
+    The documents are dealt by hash into PHASES. In a phase, every task runs Adam over its own documents from the
     common weights, and the results are averaged by their numbers of tokens. Only tables of fixed size are fetched.
     """
     training = encoded.where(~F.col("held_out"))
@@ -370,7 +370,7 @@ def fit_language_model(encoded: DataFrame, epochs: int = 1) -> LanguageModel:
 
     for epoch in range(epochs):
         lot, done = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(1000)), 0
-        for share, learning_rate in ROUNDS:
+        for share, learning_rate in PHASES:
             documents = training.where((lot >= done) & (lot < done + round(1000 * share))).select("subwords")
             update = sum_vectors(documents, local_update, len(weights) + 1)
             weights = weights + (update[:-1] / max(update[-1], 1)).astype(np.float32)
