@@ -119,6 +119,10 @@ def clinical_wide(
         .where(F.col("is_real") & (F.col("has_clinical") | ~F.col("has_demographic")))
         .join(subjects.select("subject_id", "date_of_birth_subject"), "subject_id", "left")
     )
+    # Written out, the patients have a known size, and narrow every table before its rows are matched.
+    patients_path = f"{scratch_dir(spark)}/patients"
+    patients.write.parquet(patients_path)
+    patients = spark.read.schema(patients.schema).parquet(patients_path)
 
     def gap_days(record: Column) -> Column:
         return F.extract(F.lit("DAY"), F.abs(record["taken_at"] - F.col("day").cast("timestamp_ntz")))
@@ -168,9 +172,10 @@ def clinical_wide(
             declared += [f"{quoted(gap)} int", *(f"{quoted(answer)} {kind}" for answer, kind in answers.dtypes)]
 
     days = sessions.select("subject_id", F.col("session_date").alias("day")).dropna().distinct()
+    inputs = [days, forms.select("subject_id", *form_records), *sources]
     # The key is checked on the way to the files, so a repeat fails the write and the old table stays.
     wide = (
-        nearest_records(days, forms.select("subject_id", *form_records), *sources)
+        nearest_records(*(rows.join(patients, "subject_id", "left_semi") for rows in inputs))
         .join(patients, "subject_id")
         .withColumn("key_is_unique", F.count("*").over(Window.partitionBy("subject_id", "day")) == 1)
         .where(F.assert_true("key_is_unique", f"{target} would hold a patient and session date twice").isNull())
