@@ -15,6 +15,7 @@ Without `output_dir`, a job is a trial in scratch space. Only a trial may leave
 """
 
 import logging
+import sys
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -85,6 +86,16 @@ def fingerprint() -> Column:
     return F.when(is_video(), size_and_time).otherwise(F.coalesce(F.sha1("file_bytes"), "sha1"))
 
 
+def folder_ranges(rows: DataFrame) -> list[tuple[str, str]]:
+    """At most FOLDER_RANGES ranges of text that hold everything that starts with a `folder` of the rows.
+
+    Unlike a join, a filter made of them reaches the Parquet reader, which then skips the rest of a sorted table.
+    """
+    folders = rows.select("folder").dropna().distinct().repartitionByRange(FOLDER_RANGES, "folder")
+    beyond = F.concat("folder", F.lit(chr(sys.maxunicode)))
+    return [row[1:] for row in folders.groupBy(F.spark_partition_id()).agg(F.min("folder"), F.max(beyond)).collect()]
+
+
 def paths_by_folder(sensors: DataFrame, folders: DataFrame) -> DataFrame:
     """Each logged path (`fname`) and its sensor row, under every `folder` name that the path might start with.
 
@@ -226,11 +237,7 @@ def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
     folder = F.substring_index("directory", "/", -1).alias("folder")
     ends.select(F.xxhash64(*place).alias("wanted"), folder).distinct().write.parquet(wanted_path)
     wanted = spark.read.schema("wanted bigint, folder string").parquet(wanted_path)
-
-    # Their folders also reach the Parquet reader, as a bounded number of ranges, so it skips the rest of a sorted scan.
-    folders = wanted.select("folder").distinct().repartitionByRange(FOLDER_RANGES, "folder")
-    ranges = folders.groupBy(F.spark_partition_id()).agg(F.min("folder"), F.max("folder")).collect()
-    nearby = disk.where(reduce(or_, (F.col("folder").between(first, last) for _, first, last in ranges), F.lit(False)))
+    nearby = disk.where(reduce(or_, (F.col("folder").between(*span) for span in folder_ranges(wanted)), F.lit(False)))
     directory = F.concat_ws("/", "volume", "folder")
     files = nearby.select("file_name", directory.alias("directory"), fingerprint().alias("seen"))
     files = files.join(wanted, F.xxhash64(*place) == F.col("wanted"), "left_semi")

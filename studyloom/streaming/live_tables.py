@@ -14,6 +14,8 @@ import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.answers import export_fault, parse_answer
 from studyloom.operators.skew_safe import number_rows
 from studyloom.plans.dictionary import SUBJECT_FORM
-from studyloom.plans.ledger import AS_OF, STUDY_STORAGE, Storage, paths_by_folder
+from studyloom.plans.ledger import AS_OF, STUDY_STORAGE, Storage, folder_ranges, paths_by_folder
 from studyloom.plans.refresh import FORM_SOURCES, assemble_study_forms
 from studyloom.plans.surveys import MAIN, refresh_project
 from studyloom.sources.folders import has_version, next_version, scratch_dir, table_paths
@@ -362,13 +364,39 @@ def stream_form_completion(
     return spark.read.schema(FORM_COMPLETION).parquet(*paths)
 
 
-def _new_registrations(scanned: DataFrame, sensors: DataFrame, known: DataFrame, storage: Storage) -> DataFrame:
+def _index_logged_paths(spark: SparkSession, *sensor_paths: str) -> str:
+    """Write each path of the sensor log with its least sensor row, sorted so that a batch can skip to its folders."""
+    path = f"{scratch_dir(spark)}/logged_paths"
+    (
+        spark.read.schema(LOG_SENSOR_FILE)
+        .parquet(*sensor_paths)
+        .select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
+        .groupBy("fname")
+        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+        .orderBy("fname")
+        .write.parquet(path)
+    )
+    return path
+
+
+def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, storage: Storage) -> DataFrame:
     """The logged paths of the scanned files that `known` does not have for their directory, as FILE_REGISTRATIONS."""
     spark = scanned.sparkSession
     directory = F.concat(F.lit(f"{storage.primary}/"), "folder", F.lit("/"))
     base_name = F.substring_index("fname", "/", -1)
 
-    # Both large tables are first narrowed by the hashes of the scanned places. Once these are written, Spark knows
+    ranges, root = folder_ranges(scanned), f"{storage.primary}/"
+    in_folders = [F.col("fname").between(first, last) for first, last in ranges]
+    in_directories = [F.col("dest_dirname").between(root + first, root + last) for first, last in ranges]
+    known = known.where(reduce(or_, in_directories, F.lit(False)))
+    sensors = (
+        spark.read.schema("fname string, log_sensor_file_id string")
+        .parquet(index_path)
+        .where(reduce(or_, in_folders, F.lit(False)))
+        .select("log_sensor_file_id", F.array("fname").alias("sensor_file_path"))
+    )
+
+    # What is read of both is narrowed by the hashes of the scanned places. Once these are written, Spark knows
     # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
     wanted_path = f"{scratch_dir(spark)}/places"
     scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().write.parquet(wanted_path)
@@ -401,14 +429,15 @@ def stream_file_registration(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "disk_files")
+    index_per_version = cache(_index_logged_paths)
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
         session = scanned.sparkSession
-        sensors = session.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(session, "log_sensor_file", data_dir))
+        index = index_per_version(spark, *table_paths(session, "log_sensor_file", data_dir))
         books = table_paths(session, "log_file", data_dir, missing_ok=True)
         books += table_paths(session, "file_registrations", output_dir, missing_ok=True)
         known = session.read.schema("dest_dirname string, fname string").parquet(*books)
-        _add_batch(_new_registrations(scanned, sensors, known, storage), output_dir, "file_registrations", batch_id)
+        _add_batch(_new_registrations(scanned, index, known, storage), output_dir, "file_registrations", batch_id)
 
     query = (
         spark.readStream.schema(DISK_FILES)
@@ -453,14 +482,15 @@ def stream_file_ledger(
         start = spark.read.schema(LOG_FILE).parquet(*paths).agg(F.max(operation_id).alias("last_stored_id"))
         start.write.parquet(next_version(spark, start_table, output_dir))
     last_stored_id = spark.read.parquet(*table_paths(spark, start_table, output_dir)).first().last_stored_id or 0
+    index_per_version = cache(_index_logged_paths)
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
         session = scanned.sparkSession
-        sensors = session.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(session, "log_sensor_file", data_dir))
+        index = index_per_version(spark, *table_paths(session, "log_sensor_file", data_dir))
         ledger_paths = table_paths(session, ledger_name, output_dir, data_dir, missing_ok=True)
         current = session.read.schema(LOG_FILE).parquet(*ledger_paths)
 
-        new_files = _new_registrations(scanned, sensors, current, storage)
+        new_files = _new_registrations(scanned, index, current, storage)
         last_id = max(current.agg(F.max(operation_id)).first()[0] or 0, last_stored_id)
         seen_at = F.lit((now or datetime.now()).isoformat()).cast("timestamp_ntz")
         registrations = (
