@@ -409,7 +409,8 @@ def language_model_scores(
     * `train_tokens`, the words and ends of all training documents;
     * `base_score` and `score`, the text's log10 probability under the baseline and under the model.
 
-    Without training documents the scores are those of the untrained model.
+    Without training documents the scores are those of the untrained model. The baseline is exact, while `score` varies
+    a little with how the input is split into tasks, as it does in any training by averaging.
     """
     encoded = encode_corpus(docs, held_out, tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(fit_language_model(encoded, epochs)))

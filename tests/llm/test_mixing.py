@@ -33,10 +33,12 @@ def expected_tokens(plan, domain=None, source=None):
 
 def test_expected_totals_match_the_targets(corpus):
     docs, model = corpus
-    plan = mixing.fit_mixture(docs, model, {"big": 1, "small": 1}, {"hot": 1, "cold": 1}, 0.8, max_rate=2.1).collect()
+    weights = {"big": 1, "small": 1}, {"hot": 1, "cold": 1}
+    plan, uncapped = (mixing.fit_mixture(docs, model, *weights, 0.8, max_rate=cap).collect() for cap in (2.1, 100))
     total = 0.8 * sum(row.n_tokens for row in plan)
 
-    assert len(plan) == docs.count() and max(row.rate for row in plan) == 2.1 and min(row.rate for row in plan) >= 0
+    assert len(plan) == docs.count() and min(row.rate for row in plan) >= 0
+    assert max(row.rate for row in plan) <= 2.1 < max(row.rate for row in uncapped)
     for group in ({"domain": "big"}, {"domain": "small"}, {"source": "hot"}, {"source": "cold"}):
         assert expected_tokens(plan, **group) == pytest.approx(total / 2, rel=0.005)
     assert all(abs(row.copies - row.rate) < 1 for row in plan)
