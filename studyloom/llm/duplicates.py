@@ -204,11 +204,21 @@ def minhash_components(
     banded = (
         docs.where(F.col("doc_id").isNotNull())
         .withColumn("signature", minhash("text", bands * band_rows, shingle_words))
-        .select("doc_id", (F.octet_length("text") + 256).alias("weight"), F.array(*keys).alias("buckets"))
+        .select(
+            "doc_id",
+            F.sha2("text", 256).alias("digest"),
+            (F.octet_length("text") + 256).alias("weight"),
+            F.array(*keys).alias("buckets"),
+        )
     )
     banded.write.parquet(f"{work_dir}/bands")
     banded = spark.read.schema(banded.schema).parquet(f"{work_dir}/bands")
-    members = banded.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
+
+    # Exact copies link to the first of them, which alone goes into the buckets.
+    firsts = banded.groupBy("digest").agg(F.min(F.struct("doc_id", "weight", "buckets")).alias("first"))
+    members = firsts.select("first.doc_id", "first.weight", F.explode("first.buckets").alias("bucket"))
+    originals = banded.groupBy("digest").agg(F.min("doc_id").alias("low")).hint("rebalance")
+    copy_links = banded.join(originals, "digest").select(F.col("doc_id").alias("high"), "low")
 
     def verified_links(tile: pa.Table) -> pa.Table:
         """Compare each probe of a tile with all its members."""
@@ -229,14 +239,16 @@ def minhash_components(
             roots = merge_roots(roots, alike, np.full_like(alike, probe))
         return pa.table({"high": ids, "low": ids[roots]}).filter(ids != ids[roots])
 
-    # First every document meets the least document of each of its buckets, which settles groups of copies of any size
-    # with linear work.
+    # First every document meets the least document of each of its buckets, which settles a crowd of near copies of
+    # any size with linear work.
     chunks, own = F.col("chunks"), F.pmod(F.xxhash64("doc_id"), "chunks")
     chunk_count = F.ceil(F.sum("weight") / tile_bytes).alias("chunks")
     pivots = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     shared = members.join(pivots.where(F.col("size") > 1).hint("rebalance"), "bucket").drop("size")
     shared.write.parquet(f"{work_dir}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{work_dir}/shared")
+    docs.join(shared.select("doc_id"), "doc_id", "left_semi").write.parquet(f"{work_dir}/candidates")
+    candidates = spark.read.schema(docs.schema).parquet(f"{work_dir}/candidates")
 
     partners = shared.where(F.col("doc_id") != F.col("pivot")).select("pivot", "doc_id", "weight").distinct()
     hosts = partners.groupBy("pivot").agg(chunk_count).hint("rebalance")
@@ -245,17 +257,21 @@ def minhash_components(
     stars = contract_to_stars(
         guests.union(seats)
         .withColumn("probe", F.col("doc_id") == F.col("pivot"))
-        .join(docs, "doc_id")
+        .join(candidates, "doc_id")
         .groupBy("pivot", "chunk")
         .applyInArrow(verified_links, "high bigint, low bigint")
     )
 
-    # Then the strays, which did not end up in their pivot's component, meet everything in their bucket.
-    placed = (
-        shared.join(stars.toDF("doc_id", "root"), "doc_id", "left")
-        .join(stars.toDF("pivot", "pivot_root"), "pivot", "left")
-        .withColumn("stray", F.coalesce("root", "doc_id") != F.coalesce("pivot_root", "pivot"))
+    # Then the strays, which are not in the largest component of a bucket, meet everything in that bucket.
+    rooted = shared.join(stars.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+    largest = (
+        rooted.groupBy("bucket", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bucket")
+        .agg(F.max_by("root", F.struct("weight", "root")).alias("largest"))
     )
+    placed = rooted.join(largest.hint("rebalance"), "bucket").withColumn("stray", F.col("root") != F.col("largest"))
     stray_chunks = F.ceil(F.sum(F.when(F.col("stray"), F.col("weight"))) / tile_bytes).alias("stray_chunks")
     unsettled = placed.groupBy("bucket").agg(chunk_count, stray_chunks).where(F.col("stray_chunks") > 0)
     own_row = F.pmod(F.xxhash64("doc_id"), "stray_chunks")
@@ -266,11 +282,11 @@ def minhash_components(
         .withColumn("tile", F.explode(F.array_union(as_member, F.coalesce(as_probe, as_member))))
         .withColumn("probe", F.col("stray") & (F.floor(F.col("tile") / chunks) == own_row))
         .select("bucket", "tile", "doc_id", "probe")
-        .join(docs, "doc_id")
+        .join(candidates, "doc_id")
         .groupBy("bucket", "tile")
         .applyInArrow(verified_links, "high bigint, low bigint")
     )
-    stars = contract_to_stars(stars.unionByName(further_links)).toDF("doc_id", "root")
+    stars = contract_to_stars(stars.unionByName(further_links).unionByName(copy_links)).toDF("doc_id", "root")
     return docs.join(stars, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("component_id"))
 
 
