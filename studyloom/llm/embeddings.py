@@ -62,7 +62,6 @@ def overlapping_cells(points: DataFrame, threshold: float, shard_rows: int) -> D
     spark, work_dir = points.sparkSession, scratch_dir(points.sparkSession)
     members = points.select("vec_id", "copies", "embedding", F.col("space").alias("cell"))
     members = members.withColumn("parent_size", F.lit(None).cast("bigint"))
-    member_schema = "vec_id bigint, copies bigint, embedding array<double>, cell string, parent_size bigint"
 
     def fit_centroids(sample: pd.DataFrame) -> pd.DataFrame:
         vectors = unit_vectors(sample.sort_values(["lot", "vec_id"])["embedding"]).astype(np.float32)
@@ -115,7 +114,7 @@ def overlapping_cells(points: DataFrame, threshold: float, shard_rows: int) -> D
             .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "centroids")
         )
         parts = crowded.withColumn("part", F.col("lot") % F.col("parts")).groupBy("cell", "part")
-        members = parts.cogroup(fitted.groupBy("cell", "part")).applyInPandas(assign, member_schema)
+        members = parts.cogroup(fitted.groupBy("cell", "part")).applyInPandas(assign, members.schema)
 
 
 def robust_prune(distances: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
@@ -270,7 +269,7 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, shard_r
     )
     vectors = (
         embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(F.struct("label", embedding.cast("array<double>").alias("embedding"))).alias("row"))
+        .agg(F.max(F.struct("label", embedding)).alias("row"))
         .select("vec_id", "row.*")
         .withColumn("space", F.when(is_usable, F.to_json(F.struct("label", F.size(embedding).alias("size")))))
     )
