@@ -6,11 +6,14 @@ that analysts can read as well, and works on them batch by batch with `foreachBa
 of which a batch reads and rewrites only those that it touches, so it has one row per key after every batch.
 
 After a stop, Spark hands over the unfinished batch again under the same number. Each write is labelled with that
-number and skipped if it is already there, so no row is lost or doubled.
+number and skipped if it is already there, so no row is lost or doubled. A running stream removes the versions that it
+has written itself once they have been superseded for a while, so its tables do not grow with the number of batches.
 """
 
 import math
+import time
 import zlib
+from collections import defaultdict, deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -68,13 +71,15 @@ RECORDING_RUNS = """
 class Feed:
     """A drop folder, polled at once and then every `poll_seconds`, for `time_limit` seconds or for good.
 
-    With `poll_seconds=None`, the files that are there are worked off and the job ends.
+    With `poll_seconds=None`, the files that are there are worked off and the job ends. A superseded table version
+    stays for `grace_seconds`, which should outlast the longest query on the stream's tables.
     """
 
     folder: str
     poll_seconds: float | None = 60
     time_limit: float | None = None
     files_per_batch: int = 1_000
+    grace_seconds: float = 3_600
 
     @property
     def trigger(self) -> dict:
@@ -84,6 +89,28 @@ class Feed:
         return {"processingTime": f"{round(1000 * self.poll_seconds)} milliseconds"}
 
 
+class OwnVersions:
+    """The table versions that one run of a stream has written. Those of earlier runs and other jobs are left alone."""
+
+    def __init__(self, spark: SparkSession, grace_seconds: float):
+        self.spark, self.grace_seconds = spark, grace_seconds
+        self.in_use: dict[str, list[str]] = defaultdict(list)
+        self.expiring: deque[tuple[float, str]] = deque()
+
+    def record(self, table: str, path: str, kind: str = "whole") -> None:
+        """Note a version that this run has just finished, and remove those whose grace has run out.
+
+        Only a version that holds the table in full supersedes others, and no reader looks further back than that one.
+        """
+        now = time.monotonic()
+        if kind in ("whole", "split"):
+            self.expiring.extend((now + self.grace_seconds, earlier) for earlier in self.in_use.pop(table, []))
+        self.in_use[table].append(path)
+        while self.expiring and self.expiring[0][0] <= now:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.expiring.popleft()[1])
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replay(spark: SparkSession, data_dir: str, output_dir: str, table: str, batches: int = 3) -> Feed:
     """A feed that plays a stored table back in several batches, for building a stream's tables from history.
 
@@ -115,7 +142,7 @@ def _stream_position(spark: SparkSession, output_dir: str, table: str, feed: Fee
     return position.toString()
 
 
-def _add_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int) -> None:
+def _add_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int, own: OwnVersions) -> None:
     """Append a batch's rows to a table exactly once. Every so many batches, the table is written whole instead."""
     spark, label = rows.sparkSession, f"batch-{batch_id}"
     if has_version(spark, table, output_dir, label):
@@ -124,7 +151,9 @@ def _add_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int) -> N
     kind = "added" if 0 < len(paths) <= BATCHES_BETWEEN_COMPACTIONS else "whole"
     if paths and kind == "whole":
         rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*paths))
-    rows.write.parquet(next_version(spark, table, output_dir, kind, label))
+    path = next_version(spark, table, output_dir, kind, label)
+    rows.write.parquet(path)
+    own.record(table, path, kind)
 
 
 def _bucket(key: Sequence[str]) -> Column:
@@ -143,6 +172,7 @@ def _merge_batch(
     output_dir: str,
     table: str,
     batch_id: int,
+    own: OwnVersions,
     key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
 ) -> None:
@@ -159,6 +189,7 @@ def _merge_batch(
     merged = merge(rows.unionByName(spark.read.schema(rows.schema).parquet(*paths))).withColumn("bucket", _bucket(key))
     path = next_version(spark, table, output_dir, kind, label)
     merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    own.record(table, path, kind)
 
 
 def newest_per_response(rows: DataFrame) -> DataFrame:
@@ -178,14 +209,15 @@ def stream_survey_upsert(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
+    own = OwnVersions(spark, feed.grace_seconds)
     columns = [*RESPONSE_KEY, "row_id", "fetched_at", "payload"]
 
     def upsert_batch(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
             usable = rows.where(F.col("fault").isNull()).select(*columns)
-            _merge_batch(usable, output_dir, "responses", batch_id, RESPONSE_KEY, newest_per_response)
-            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "responses_quarantine", batch_id)
+            _merge_batch(usable, output_dir, "responses", batch_id, own, RESPONSE_KEY, newest_per_response)
+            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "responses_quarantine", batch_id, own)
         finally:
             rows.unpersist()
 
@@ -223,6 +255,7 @@ def stream_study_forms(
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
     position = _stream_position(spark, output_dir, "main_responses", feed)
+    own = OwnVersions(spark, feed.grace_seconds)
     forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", output_dir, data_dir))
     for form in sources:
         if not table_paths(spark, f"{form}_before_stream", output_dir, missing_ok=True):
@@ -236,8 +269,8 @@ def stream_study_forms(
         rows.persist()
         try:
             usable = rows.where(F.col("fault").isNull()).drop("fault")
-            _merge_batch(usable, output_dir, "main_responses", batch_id, RESPONSE_KEY, newest_per_response)
-            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "main_responses_quarantine", batch_id)
+            _merge_batch(usable, output_dir, "main_responses", batch_id, own, RESPONSE_KEY, newest_per_response)
+            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "main_responses_quarantine", batch_id, own)
             known_reports = usable.select("report").intersect(dictionary.select("form_name"))
             reports = [row.report for row in known_reports.collect()]
         finally:
@@ -285,6 +318,7 @@ def stream_form_completion(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
+    own = OwnVersions(spark, feed.grace_seconds)
     status, sign, fetched_at = F.col("status"), F.col("sign"), F.col("fetched_at")
     counted = {
         "responses": F.lit(True),
@@ -333,6 +367,7 @@ def stream_form_completion(
                 exact = exact.withColumn("last_fetched_at", F.coalesce("reread", "last_fetched_at"))
             path = next_version(session, "form_completion", output_dir, label=label)
             exact.select(*figures.columns).hint("rebalance").write.parquet(path)
+            own.record("form_completion", path)
         finally:
             advanced.unpersist()
 
@@ -342,7 +377,7 @@ def stream_form_completion(
         try:
             if not has_version(spark, "form_completion", output_dir, f"batch-{batch_id}"):
                 write_figures(rows, f"batch-{batch_id}")
-            _merge_batch(rows, output_dir, "response_states", batch_id, RESPONSE_KEY, newest_per_response)
+            _merge_batch(rows, output_dir, "response_states", batch_id, own, RESPONSE_KEY, newest_per_response)
         finally:
             rows.unpersist()
 
@@ -429,6 +464,7 @@ def stream_file_registration(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "disk_files")
+    own = OwnVersions(spark, feed.grace_seconds)
     index_per_version = cache(_index_logged_paths)
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
@@ -437,7 +473,7 @@ def stream_file_registration(
         books = table_paths(session, "log_file", data_dir, missing_ok=True)
         books += table_paths(session, "file_registrations", output_dir, missing_ok=True)
         known = session.read.schema("dest_dirname string, fname string").parquet(*books)
-        _add_batch(_new_registrations(scanned, index, known, storage), output_dir, "file_registrations", batch_id)
+        _add_batch(_new_registrations(scanned, index, known, storage), output_dir, "file_registrations", batch_id, own)
 
     query = (
         spark.readStream.schema(DISK_FILES)
@@ -533,6 +569,7 @@ def stream_copy_backlog(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "log_file")
+    own = OwnVersions(spark, feed.grace_seconds)
     directory = F.col("dest_dirname")
 
     def earliest_per_file(files: DataFrame) -> DataFrame:
@@ -562,7 +599,10 @@ def stream_copy_backlog(
                 F.min("registered_at").alias("oldest_waiting"),
             )
         )
-        figures.write.parquet(next_version(session, "copy_backlog", output_dir, label=label))
+        figures_path = next_version(session, "copy_backlog", output_dir, label=label)
+        figures.write.parquet(figures_path)
+        own.record("waiting_files", path)
+        own.record("copy_backlog", figures_path)
 
     def count_batch(arrived: DataFrame, batch_id: int) -> None:
         session = arrived.sparkSession
@@ -581,7 +621,7 @@ def stream_copy_backlog(
             # The figures go first, so that a file is new only if it was unknown before the batch.
             if not has_version(session, "copy_backlog", output_dir, f"batch-{batch_id}"):
                 write_backlog(touched, f"batch-{batch_id}")
-            _merge_batch(arrived, output_dir, "known_files", batch_id, ["file_name"], earliest_per_file)
+            _merge_batch(arrived, output_dir, "known_files", batch_id, own, ["file_name"], earliest_per_file)
         finally:
             touched.unpersist()
 
@@ -644,9 +684,10 @@ def stream_recording_runs(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "log_task")
+    own = OwnVersions(spark, feed.grace_seconds)
 
     def add_runs(tasks: DataFrame, batch_id: int) -> None:
-        _merge_batch(tasks, output_dir, "recording_runs", batch_id, ["subject_id"], merge_runs)
+        _merge_batch(tasks, output_dir, "recording_runs", batch_id, own, ["subject_id"], merge_runs)
 
     start = F.get("date_times", 0)
     query = (

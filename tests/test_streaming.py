@@ -83,6 +83,28 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
         assert_matches_sql(trial.read("responses_quarantine").select("row_id"), unusable, awkward_study)
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "kept"),
+    [
+        (stream_survey_upsert, "survey_export", ["responses", "responses_quarantine"]),
+        (stream_form_completion, "survey_export", ["form_completion", "response_states"]),
+        (stream_copy_backlog, "log_file", ["copy_backlog", "waiting_files", "known_files"]),
+    ],
+)
+def test_a_running_stream_removes_what_it_has_superseded(
+    spark, awkward_study, tmp_path, drop, monkeypatch, stream, table, kept
+):
+    monkeypatch.setattr(live_tables, "BATCHES_BETWEEN_COMPACTIONS", 1)
+    trial = Study(spark, awkward_study, str(tmp_path / "output"))
+    rows = pq.read_table(f"{awkward_study}/{table}.parquet")
+    for part in range(4):
+        drop(rows.take(list(range(part, len(rows), 4))))
+    result = trial.run(stream, Feed(drop.folder, poll_seconds=None, files_per_batch=1, grace_seconds=0))
+
+    assert_matches_sql(result, getattr(live_tables_sql, stream.__name__.upper()), awkward_study)
+    assert all(1 <= len(trial.versions(name)) <= 2 for name in kept)
+
+
 def test_a_file_that_is_scanned_again_is_registered_once(spark, awkward_study, drop):
     for _ in range(3):
         drop(pq.read_table(f"{awkward_study}/disk_files.parquet"))
@@ -180,6 +202,21 @@ def test_a_late_task_joins_two_runs(blank, drop):
     assert bag(blank.read("recording_runs")) == bag(runs)
 
 
+def test_versions_of_earlier_runs_and_those_in_their_grace_stay(blank, drop, monkeypatch):
+    monkeypatch.setattr(live_tables, "BATCHES_BETWEEN_COMPACTIONS", 0)
+
+    def batches_kept_after(minutes, grace_seconds):
+        for minute in minutes:
+            drop(task_at(9, minute))
+        feed = Feed(drop.folder, poll_seconds=None, files_per_batch=1, grace_seconds=grace_seconds)
+        blank.run(stream_recording_runs, feed)
+        return [int(name.rpartition("-")[2]) for name in blank.versions("recording_runs")]
+
+    assert batches_kept_after([0, 1], grace_seconds=3_600) == [0, 1]
+    assert batches_kept_after([2, 3, 4], grace_seconds=0) == [0, 1, 4]
+    assert blank.read("recording_runs").first().tasks == 5
+
+
 def test_a_new_stream_never_continues_the_tables_of_another(spark, blank, trial, drop):
     feed = Feed(drop.folder, poll_seconds=None)
     drop(task_at(9, 0))
