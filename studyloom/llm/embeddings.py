@@ -133,7 +133,7 @@ def robust_prune(distances: np.ndarray, candidates: np.ndarray, degree: int) ->
 
 
 def build_graph(shard: pd.DataFrame) -> pd.DataFrame:
-    """Add each vector's `neighbours`: its nearest vectors, pruned, and for long hops some random ones, pruned too."""
+    """Replace each vector by its `neighbours`: the nearest, pruned, and for long hops some random ones, pruned too."""
     shard = shard.sort_values("vec_id")
     vectors, ids = unit_vectors(shard["embedding"]).astype(np.float32), shard["vec_id"].to_numpy()
     # The floor keeps vectors of one direction from pruning each other away.
@@ -142,7 +142,7 @@ def build_graph(shard: pd.DataFrame) -> pd.DataFrame:
     nearest = distances.argpartition(min(CANDIDATES, len(ids) - 1), axis=1)[:, : CANDIDATES + 1]
     random = np.random.default_rng(0).integers(len(ids), size=(len(ids), CANDIDATES))
     graph = np.hstack([robust_prune(distances, nearest, NEAR_EDGES), robust_prune(distances, random, FAR_EDGES)])
-    return shard.assign(neighbours=list(ids[graph]))
+    return shard.drop(columns=["chunk", "copies", "embedding"]).assign(neighbours=list(ids[graph]))
 
 
 def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, medoid: int) -> np.ndarray:
@@ -288,14 +288,17 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, shard_r
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumns({"first_chunk": F.least("chunk", "other"), "second_chunk": F.greatest("chunk", "other")})
         .select(*shard_key, "chunk", "vec_id", "copies", "embedding")
+        .repartition(tasks, *shard_key)
     )
-    graph_schema = f"{shards.schema.toDDL()}, neighbours array<bigint>"
-    graphs = shards.repartition(tasks, *shard_key).groupBy(*shard_key).applyInPandas(build_graph, graph_schema)
+
+    # The adjacency lists are staged and united without the vectors, which meet them again only for the search.
+    graph_schema = f"{shards.select(*shard_key, 'vec_id').schema.toDDL()}, neighbours array<bigint>"
+    graphs = shards.groupBy(*shard_key).applyInPandas(build_graph, graph_schema)
     graphs.write.parquet(f"{work_dir}/graphs")
     graphs = spark.read.schema(graphs.schema).parquet(f"{work_dir}/graphs")
 
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        return link_shard(shard, threshold)
+    def search(shard: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
+        return link_shard(shard.merge(lists.drop(columns=shard_key), on="vec_id"), threshold)
 
     united = (
         graphs.where(F.col("first_chunk") == F.col("second_chunk"))
@@ -305,10 +308,10 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, shard_r
             F.collect_list("cell").alias("cells"),
         )
     )
+    adjacency = graphs.join(united, "vec_id").repartition(tasks, *shard_key)
     links = (
-        graphs.join(united, "vec_id")
-        .repartition(tasks, *shard_key)
-        .groupBy(*shard_key)
+        shards.groupBy(*shard_key)
+        .cogroup(adjacency.groupBy(*shard_key))
         .applyInPandas(search, "vec_id bigint, links bigint, root bigint")
     )
     links.write.parquet(f"{work_dir}/links")
