@@ -11,6 +11,8 @@ import itertools
 import json
 import operator
 from collections.abc import Mapping
+from decimal import Decimal
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,20 +38,30 @@ BOUNDS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-ASSERTIONS = {"type", "enum", "pattern", "required", "properties", "additionalProperties", "items"}
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+ASSERTIONS = {"type", "enum", "const", "multipleOf", "pattern", "uniqueItems", "required"}
+APPLICATORS = {"properties", "additionalProperties", "prefixItems", "items", "allOf", "anyOf", "oneOf", "not", "$ref"}
+DEFINITIONS = {"$defs", "definitions"}
+ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 
 
-def schema_violation(value: Column, schema: Mapping[str, Any] | bool, path: str = "$") -> Column:
+def schema_violation(
+    value: Column, schema: Mapping[str, Any] | bool, path: str = "$", definitions: Mapping[str, Any] | None = None
+) -> Column:
     """The first rule of a JSON Schema that a variant breaks, as text. Null if it breaks none, or is absent.
 
-    The schema is compiled into one expression. A keyword that cannot be checked raises ValueError.
+    The schema is compiled into one expression. A `$ref` is looked up in `definitions`, by default the schema's own.
+    One that is not there or that leads back to itself raises ValueError, as does a keyword that cannot be checked.
     """
     if isinstance(schema, bool):
         return F.when(value.isNotNull() & F.lit(not schema), f"{path} is not allowed")
-    if unknown := schema.keys() - BOUNDS.keys() - ASSERTIONS - ANNOTATIONS:
+    if unknown := schema.keys() - BOUNDS.keys() - ASSERTIONS - APPLICATORS - DEFINITIONS - ANNOTATIONS:
         raise ValueError(f"the schema of {path} has keywords that cannot be checked: {sorted(unknown)}")
+    if definitions is None:
+        definitions = {f"#/{part}/{name}": schema[part][name] for part in DEFINITIONS for name in schema.get(part, ())}
+    violation = partial(schema_violation, definitions=definitions)
 
     text = F.to_json(value)
     number, string = F.try_variant_get(value, "$", "double"), F.try_variant_get(value, "$", "string")
@@ -64,7 +76,7 @@ def schema_violation(value: Column, schema: Mapping[str, Any] | bool, path: str
         "number": text.rlike("^-?[0-9]"),
         "integer": text.rlike("^-?[0-9]") & (number == F.rint(number)),
     }
-    measures = {"number": number, "string": F.length(string), "array": F.size(items)}
+    measures = {"number": number, "string": F.length(string), "array": F.size(items), "object": F.size(fields)}
 
     faults = []
     if "type" in schema:
@@ -74,6 +86,16 @@ def schema_violation(value: Column, schema: Mapping[str, Any] | bool, path: str
     if "enum" in schema:
         choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
         faults.append(F.when(~text.isin(*choices), f"{path} is none of its choices"))
+    if "const" in schema:
+        faults.append(violation(value, {"enum": [schema["const"]]}, path))
+    if "multipleOf" in schema:
+        # In decimals, so that 0.3 is a multiple of 0.1. Only a number too large for them is divided as a double.
+        exact_rest = F.try_variant_get(value, "$", "decimal(38,18)") % Decimal(str(schema["multipleOf"]))
+        rest = F.coalesce(exact_rest, number % schema["multipleOf"])
+        faults.append(F.when(is_a["number"] & (rest != 0), f"{path} breaks its multipleOf"))
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        faults.append(F.when(F.size(distinct) < F.size(items), f"{path} repeats an item"))
     for keyword, (kind, holds) in BOUNDS.items():
         if keyword in schema:
             faults.append(F.when(is_a[kind] & ~holds(measures[kind], schema[keyword]), f"{path} breaks its {keyword}"))
@@ -81,13 +103,29 @@ def schema_violation(value: Column, schema: Mapping[str, Any] | bool, path: str
         faults.append(F.when(is_a["string"] & ~string.rlike(schema["pattern"]), f"{path} breaks its pattern"))
     for name in schema.get("required", ()):
         faults.append(F.when(~F.map_contains_key(fields, name), f"{path}.{name} is missing"))
-    properties = schema.get("properties", {})
-    faults += [schema_violation(fields[name], rules, f"{path}.{name}") for name, rules in properties.items()]
+    properties, leading = schema.get("properties", {}), schema.get("prefixItems", [])
+    faults += [violation(fields[name], rules, f"{path}.{name}") for name, rules in properties.items()]
+    faults += [violation(F.get(items, index), rules, f"{path}[{index}]") for index, rules in enumerate(leading)]
 
     extras = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*properties)))
-    for keyword, values, place in (("additionalProperties", extras, f"{path}.*"), ("items", items, f"{path}[]")):
+    later = F.filter(items, lambda _, index: index >= len(leading)) if leading else items
+    for keyword, values, place in (("additionalProperties", extras, f"{path}.*"), ("items", later, f"{path}[]")):
         if keyword in schema:
-            faults.append(F.array_min(F.transform(values, lambda item: schema_violation(item, schema[keyword], place))))
+            faults.append(F.array_min(F.transform(values, lambda item: violation(item, schema[keyword], place))))
+
+    if "$ref" in schema:
+        others = dict(definitions)
+        if (rules := others.pop(schema["$ref"], None)) is None:
+            raise ValueError(f"the schema of {path} refers to {schema['$ref']}, which is undefined or recursive")
+        faults.append(schema_violation(value, rules, path, others))
+    faults += [violation(value, rules, path) for rules in schema.get("allOf", ())]
+    for keyword in ("anyOf", "oneOf"):
+        if keyword in schema:
+            matches = sum((violation(value, rules, path).isNull().cast("int") for rules in schema[keyword]), F.lit(0))
+            fault = F.when(matches == 0, f"{path} matches none of its alternatives")
+            faults.append(fault if keyword == "anyOf" else fault.when(matches > 1, f"{path} is ambiguous"))
+    if "not" in schema:
+        faults.append(F.when(violation(value, schema["not"], path).isNull(), f"{path} is not allowed"))
     return F.when(value.isNotNull(), F.coalesce(*faults, F.lit(None).cast("string")))
 
 

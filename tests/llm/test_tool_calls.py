@@ -116,8 +116,52 @@ def test_schema_rules(spark):
     }
     arguments = spark.createDataFrame([(text,) for text in cases], "text string")
     assert dict(arguments.select("text", tool_calls.schema_violation(F.parse_json("text"), schema)).collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        tool_calls.schema_violation(F.parse_json("text"), {"oneOf": []})
+
+
+def test_alternatives_references_and_tuples(spark):
+    schema = {
+        "$defs": {
+            "step": {"type": "number", "multipleOf": 0.1},
+            "point": {"prefixItems": [{"const": "xy"}, {"$ref": "#/$defs/step"}], "items": {"type": "null"}},
+        },
+        "properties": {
+            "start": {"$ref": "#/$defs/point"},
+            "end": {"anyOf": [{"$ref": "#/$defs/step"}, {"type": "null"}]},
+            "size": {"oneOf": [{"type": "integer"}, {"type": "number", "minimum": 2}]},
+            "name": {"allOf": [{"minLength": 2}, {"not": {"const": "root"}}]},
+            "seen": {"uniqueItems": True},
+        },
+        "minProperties": 1,
+    }
+    cases = {
+        '{"start": ["xy", 0.3, null], "end": null, "size": 1, "name": "ab", "seen": [1, "1", null]}': None,
+        '{"start": [], "end": 0.7, "size": 2.5, "seen": "aa"}': None,
+        "{}": "$ breaks its minProperties",
+        '{"start": ["yx"]}': "$.start[0] is none of its choices",
+        '{"start": ["xy", 0.35]}': "$.start[1] breaks its multipleOf",
+        '{"start": ["xy", 1, 2]}': "$.start[] is not of type null",
+        '{"end": "0.1"}': "$.end matches none of its alternatives",
+        '{"size": 1.5}': "$.size matches none of its alternatives",
+        '{"size": 3}': "$.size is ambiguous",
+        '{"name": "a"}': "$.name breaks its minLength",
+        '{"name": "root"}': "$.name is not allowed",
+        '{"seen": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}]}': "$.seen repeats an item",
+    }
+    arguments = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert dict(arguments.select("text", tool_calls.schema_violation(F.parse_json("text"), schema)).collect()) == cases
+
+
+@pytest.mark.parametrize(
+    ("schema", "message"),
+    [
+        ({"anyOf": [{"unevaluatedItems": False}]}, "unevaluatedItems"),
+        ({"$ref": "other.json"}, "undefined"),
+        ({"$ref": "#/$defs/tree", "$defs": {"tree": {"items": {"$ref": "#/$defs/tree"}}}}, "recursive"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, message):
+    with pytest.raises(ValueError, match=message):
+        tool_calls.schema_violation(F.parse_json("text"), schema)
 
 
 def test_an_empty_log_without_tools(spark):
