@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from studyloom.plans.tables import drop_table
+from studyloom.sources.disk_scan import folder_entries
 from studyloom.sources.folders import has_version, list_tables, next_version, scratch_dir, table_paths
 from tests.support import TABLES, bag, stopped_before_commit
 
@@ -89,3 +91,16 @@ def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch, master):
     monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_dir(spark)
+
+
+@pytest.mark.parametrize(
+    ("folder", "expected"),
+    [("", {"visit": True}), ("visit/", {"visit/.hidden": False, "visit/é b.csv": False, "visit/raw": True})],
+)
+def test_any_file_system_is_listed_like_a_mounted_one(tmp_path, folder, expected):
+    (tmp_path / "nas" / "visit" / "raw").mkdir(parents=True)
+    for name in (".hidden", "é b.csv", "raw/deeper.csv"):
+        (tmp_path / "nas" / "visit" / name).touch()
+    mounted = fs.LocalFileSystem()
+    for system, base in ((mounted, f"{tmp_path}/nas"), (fs.SubTreeFileSystem(str(tmp_path), mounted), "nas")):
+        assert {entry["path"]: entry["is_folder"] for entry in folder_entries(system, base, folder)} == expected
