@@ -22,6 +22,9 @@ from studyloom.llm.batches import hash_strings, spans, split_words, text_slices,
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
+# How much text a task works on at a time. The arrays of its words take many times as much memory.
+WORKING_BYTES = 2 << 20
+
 # Word shapes tell these kinds of ASCII character apart; other ASCII symbols and non-ASCII bytes are two more kinds.
 CHARACTER_KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:")
 WORD_LENGTH_STEPS = (2, 4, 8, 16)
@@ -89,7 +92,7 @@ def term_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
         kinds[list(characters)] = kind
 
     for start in range(0, len(texts), ROWS_PER_BLOCK):
-        for block in text_slices(texts[start : start + ROWS_PER_BLOCK]):
+        for block in text_slices(texts[start : start + ROWS_PER_BLOCK], WORKING_BYTES):
             words, rows = split_words(block)
             data, offsets = utf8_bytes(words)
             first, last = offsets[:-1], offsets[1:] - 1
@@ -349,7 +352,7 @@ def fit_toxicity(
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], WORKING_BYTES):
                 sentences = read_sentences(texts)
                 rows = np.repeat(done + sentences.rows, np.diff(sentences.starts, append=len(sentences.words)))
                 pairs = pc.unique(rows << 32 | sentences.words).to_numpy()
@@ -448,7 +451,7 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margins = np.concatenate([worst_margins(model, part) for part in text_slices(texts)])
+        margins = np.concatenate([worst_margins(model, part) for part in text_slices(texts, WORKING_BYTES)])
         return pa.array(((1 + np.tanh(1.5 * margins)) / 2).round(5))
 
     return score(F.make_valid_utf8(text))
