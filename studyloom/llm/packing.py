@@ -26,6 +26,9 @@ BM25_K1, BM25_B = 1.2, 0.75
 ROW_BITS = 24
 FREQUENCY_BITS = 18
 
+# How much text is hashed at a time. Hashing takes about fifteen times as much memory.
+HASHING_BYTES = 1 << 19
+
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "bm25 double"
@@ -36,14 +39,18 @@ FEISTEL_ROUNDS = 8
 
 def postings_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (word, row) pairs of some texts, sorted by word, and how often each occurs."""
-    words, rows = split_words(pc.ascii_lower(texts))
-    return np.unique(hash_strings(words) >> ROW_BITS << ROW_BITS | rows.view(np.uint64), return_counts=True)
+    occurrences, done = [], 0
+    for part in text_slices(texts, HASHING_BYTES):
+        words, rows = split_words(pc.ascii_lower(part))
+        occurrences.append(hash_strings(words) >> ROW_BITS << ROW_BITS | (done + rows).view(np.uint64))
+        done += len(part)
+    return np.unique(np.concatenate(occurrences), return_counts=True)
 
 
 class Bm25Index:
     """An inverted index of one shard, weighted by the statistics of the whole corpus, that takes its rows as queries.
 
-    No word is left out, but the long posting lists of common words are added up for all queries in one matrix product.
+    No word is left out. The long posting lists of common words are kept as dense rows, which add up faster.
     """
 
     def __init__(self, texts: pa.LargeStringArray, rarity: np.ndarray, mean_words: float):
@@ -51,21 +58,23 @@ class Bm25Index:
         postings, counts = postings_of(texts)
         self.rows = (postings & (1 << ROW_BITS) - 1).astype(np.int32)
         damping = BM25_K1 * (1 - BM25_B + BM25_B * np.bincount(self.rows, counts, self.size) / mean_words)
-        weights = rarity[postings >> 64 - FREQUENCY_BITS] * counts * (BM25_K1 + 1) / (counts + damping[self.rows])
-        self.weights = weights.astype(np.float32)
+        counts = counts.astype(np.float32)
+        self.weights = rarity[postings >> 64 - FREQUENCY_BITS].astype(np.float32, copy=False)
+        self.weights *= counts * (BM25_K1 + 1) / (counts + damping.astype(np.float32)[self.rows])
 
         starts = np.flatnonzero(np.diff((postings >> ROW_BITS).view(np.int64), prepend=-1))
         lengths = np.diff(starts, append=len(postings))
-        terms = np.repeat(np.arange(len(starts)), lengths)
+        terms = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
         common = lengths > max(self.size // 25, 1)
         is_common = common[terms]
-        dense = np.zeros((common.sum(), self.size), np.float32)
-        dense[(np.cumsum(common) - 1)[terms[is_common]], self.rows[is_common]] = self.weights[is_common]
-        self.common_scores = np.sign(dense).T @ dense
+        self.dense = np.zeros((common.sum(), self.size), np.float32)
+        self.dense[(np.cumsum(common) - 1)[terms[is_common]], self.rows[is_common]] = self.weights[is_common]
+        self.common_words = np.ascontiguousarray(self.dense.T > 0)
 
         # A word of a single document finds no other.
-        queries = np.sort((self.rows.astype(np.int64) << 32 | terms)[~is_common & (lengths > 1)[terms]])
-        terms = queries & 0xFFFFFFFF
+        is_rare = ~is_common & (lengths > 1)[terms]
+        queries = np.sort(self.rows[is_rare].astype(np.int64) << 32 | terms[is_rare])
+        terms = queries.astype(np.int32)
         self.query_starts, self.query_lengths = starts[terms], lengths[terms]
         self.query_bounds = np.searchsorted(queries, np.arange(self.size + 1) << 32)
 
@@ -73,7 +82,8 @@ class Bm25Index:
         """The BM25 score of every other document for the query made of all distinct words of document `row`."""
         query = slice(*self.query_bounds[row : row + 2])
         found = spans(self.query_starts[query], self.query_lengths[query])
-        return np.bincount(self.rows.take(found), self.weights.take(found), self.size) + self.common_scores[row]
+        rare_scores = np.bincount(self.rows.take(found), self.weights.take(found), self.size)
+        return rare_scores + self.dense[self.common_words[row]].sum(axis=0)
 
 
 def retrieval_order(index: Bm25Index, tokens: list[int], window: int) -> tuple[list[int], list[float]]:
@@ -137,6 +147,8 @@ def pack_by_retrieval(
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = shard["text"].cast(pa.large_string()).combine_chunks()
         ids, bounds = encode_texts(encoder, texts)
+        # Arrow holds on to the memory that encoding has freed, where the index cannot use it.
+        pa.default_memory_pool().release_unused()
         index = Bm25Index(texts, term_rarity, max(words, 1) / documents)
         order, scores = retrieval_order(index, (np.diff(bounds) + 1).tolist(), window)
 
