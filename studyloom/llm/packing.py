@@ -19,6 +19,7 @@ from studyloom.llm.batches import (
 )
 from studyloom.llm.subwords import encode_texts, load_encoder
 from studyloom.operators.skew_safe import number_rows
+from studyloom.sources.folders import scratch_dir
 
 BM25_K1, BM25_B = 1.2, 0.75
 
@@ -122,7 +123,8 @@ def pack_by_retrieval(
 
     Returns one row per piece: `doc_id`, `start` and `length` within the document's `doc_tokens` ids, those `ids` as
     little-endian unsigned 32-bit numbers, `sequence_id`, `offset` and the `bm25` score that retrieved the document.
-    A document is its ids and then `end_id`, so a null or empty text is one token. A repeated row is packed again.
+    A document is its ids and then `end_id`, so a null or empty text is one token. A repeated row is packed again,
+    and its copies are spread evenly over the shards.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
@@ -144,7 +146,8 @@ def pack_by_retrieval(
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         encoder, term_rarity = shared.value
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+        shard = shard.take(np.repeat(by_id, shard["copies"].to_numpy()[by_id]))
         texts = shard["text"].cast(pa.large_string()).combine_chunks()
         ids, bounds = encode_texts(encoder, texts)
         # Arrow holds on to the memory that encoding has freed, where the index cannot use it.
@@ -171,8 +174,25 @@ def pack_by_retrieval(
             }
         )
 
-    dealt = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
+    # Equal rows hash alike and would flood one shard, so they are counted and dealt out in turn. Only the rows of
+    # repeated ids need counting. Written out, these ids have a known size, and Spark broadcasts them if they are few.
+    path = f"{scratch_dir(spark)}/repeated"
+    docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where(F.col("count") > 1).write.parquet(path)
+    repeated = spark.read.schema("repeated_id bigint").parquet(path)
+    is_repeated, copies, turn = F.col("doc_id").eqNullSafe(F.col("repeated_id")), F.col("copies"), F.col("turn")
+    dealt = (
+        docs.join(repeated, is_repeated, "left_semi")
+        .groupBy("doc_id", "text")
+        .agg(F.count("*").alias("copies"))
+        .unionByName(docs.join(repeated, is_repeated, "left_anti").withColumn("copies", F.lit(1)))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(shards)) - 1)))
+        .select(
+            "doc_id",
+            F.make_valid_utf8("text").alias("text"),
+            F.ceil((copies - turn) / shards).alias("copies"),
+            ((F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)) + turn) % shards).cast("int").alias("shard"),
+        )
+    )
     return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, PIECES)
 
 
