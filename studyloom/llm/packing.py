@@ -1,6 +1,8 @@
 """The last steps before training: packing documents into sequences, and dealing rows into shuffled shards."""
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,18 @@ PIECES = (
     "bm25 double"
 )
 
+# A staged shard is one row: its documents with their token counts and ids, and its posting lists, as packed arrays.
+SHARD_ARRAYS = {"tokens": "<i8", "ids": "<u4", "words": "<u8", "lengths": "<i4", "rows": "<i4", "weights": "<f4"}
+SHARDS = "shard int, doc_ids array<bigint>, " + ", ".join(f"{name} binary" for name in SHARD_ARRAYS)
+
+# A lane is a run of windows. Lanes are filled side by side, so that one pass over the index serves many seeds.
+WINDOWS_PER_LANE, MAX_LANES = 32, 2048
+NEIGHBOURS_PER_PASS = 1024
+SEEDS_PER_BLOCK = 128
+
+# A hit is one number that sorts by score and then by earliest document: the score's bits, then this less the document.
+LAST_DOCUMENT = (1 << 32) - 1
+
 FEISTEL_ROUNDS = 8
 
 
@@ -65,6 +79,7 @@ class Bm25Index:
 
         starts = np.flatnonzero(np.diff((postings >> ROW_BITS).view(np.int64), prepend=-1))
         lengths = np.diff(starts, append=len(postings))
+        self.words, self.lengths = postings[starts] >> ROW_BITS, lengths
         terms = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
         common = lengths > max(self.size // 25, 1)
         is_common = common[terms]
@@ -107,6 +122,177 @@ def retrieval_order(index: Bm25Index, tokens: list[int], window: int) -> tuple[l
     return order, retrieved_with
 
 
+class Queries(NamedTuple):
+    """The distinct words of some seeds: seed i has the words `vocabulary[terms[bounds[i]:bounds[i + 1]]]`."""
+
+    vocabulary: np.ndarray
+    terms: np.ndarray
+    bounds: np.ndarray
+
+
+def unpack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
+    """The number and the columns of each staged shard, with its packed arrays as NumPy views."""
+    for batch in batches:
+        for row in range(len(batch)):
+            shard = {name: batch[name][row] for name in batch.column_names}
+            for name in shard.keys() & SHARD_ARRAYS.keys():
+                shard[name] = np.frombuffer(shard[name].as_buffer(), SHARD_ARRAYS[name])
+            yield shard["shard"].as_py(), shard
+
+
+def score_shard(shard: dict, unused: np.ndarray, queries: Queries) -> Iterator[np.ndarray]:
+    """The BM25 scores of all unused documents of a shard, in blocks of SEEDS_PER_BLOCK rows, one for each seed.
+
+    No word is left out. Words that many seeds and documents share go through a matrix product, which is faster.
+    """
+    size, seeds = int(unused.sum()), len(queries.bounds) - 1
+    live = np.flatnonzero(unused[shard["rows"]])
+    rows, weights = (np.cumsum(unused) - 1)[shard["rows"][live]], shard["weights"][live]
+    list_bounds = np.searchsorted(live, np.append(0, np.cumsum(shard["lengths"])))
+    starts = list_bounds[np.searchsorted(shard["words"], queries.vocabulary)]
+    lengths = list_bounds[np.searchsorted(shard["words"], queries.vocabulary, side="right")] - starts
+
+    common = np.flatnonzero(lengths * np.bincount(queries.terms, minlength=len(lengths)) > size * seeds / 500)
+    dense_row = np.zeros(len(lengths), np.int64)
+    dense_row[common] = np.arange(1, len(common) + 1)
+    dense, found = np.zeros((len(common) + 1, size), np.float32), spans(starts[common], lengths[common])
+    dense[np.repeat(dense_row[common], lengths[common]), rows[found]] = weights[found]
+    lengths[common] = 0
+
+    for first in range(0, seeds, SEEDS_PER_BLOCK):
+        bounds = queries.bounds[first : first + SEEDS_PER_BLOCK + 1]
+        terms, owners = queries.terms[bounds[0] : bounds[-1]], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        asks = np.zeros((len(bounds) - 1, len(dense)), np.float32)
+        asks[owners, dense_row[terms]] = 1
+        matches = lengths[terms]
+        found = spans(starts[terms], matches)
+        rare_scores = np.bincount(np.repeat(owners * size, matches) + rows[found], weights[found], len(asks) * size)
+        yield asks @ dense + rare_scores.astype(np.float32).reshape(-1, size)
+
+
+def search_shards(staged: DataFrame, firsts: np.ndarray, seeds: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Each seed's best hits among the unused documents of all shards, best first and without gaps.
+
+    Documents are numbered through the shards, and those of shard i begin at `firsts[i]`. Every task returns its part
+    of NEIGHBOURS_PER_PASS. A hit that one held back by another task could beat is replaced by a repeat of the best.
+    """
+
+    def seed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in unpack_shards(batches):
+            own = np.flatnonzero((seeds >= firsts[number]) & (seeds < firsts[number + 1]))
+            seed_of_row = np.full(firsts[number + 1] - firsts[number], -1, np.int32)
+            seed_of_row[seeds[own] - firsts[number]] = own
+            owners, words = seed_of_row[shard["rows"]], np.repeat(shard["words"].view(np.int64), shard["lengths"])
+            yield pa.record_batch({"seed": owners[owners >= 0], "word": words[owners >= 0]})
+
+    asked = staged.select("shard", "words", "lengths", "rows").mapInArrow(seed_words, "seed int, word bigint").toArrow()
+    vocabulary, terms = np.unique(asked.sort_by("seed")["word"].to_numpy().view(np.uint64), return_inverse=True)
+    bounds = np.append(0, np.cumsum(np.bincount(asked["seed"].to_numpy(), minlength=len(seeds))))
+    shared = staged.sparkSession.sparkContext.broadcast((np.packbits(~used), vocabulary, terms.astype("i4"), bounds))
+    tasks = min(staged.sparkSession.sparkContext.defaultParallelism, len(firsts) - 1)
+    depth = -(-NEIGHBOURS_PER_PASS // tasks)
+
+    def task_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_unused, queries, best = np.unpackbits(shared.value[0]).view(bool), Queries(*shared.value[1:]), {}
+        for number, shard in unpack_shards(batches):
+            unused = all_unused[firsts[number] : firsts[number + 1]]
+            if not unused.any():
+                continue
+            documents = LAST_DOCUMENT - (firsts[number] + np.flatnonzero(unused))
+            for block, scores in enumerate(score_shard(shard, unused, queries)):
+                hits = scores.view(np.int32).astype(np.int64) << 32 | documents
+                hits = np.hstack([best[block], hits]) if block in best else hits
+                best[block] = np.partition(hits, max(hits.shape[1] - depth, 0))[:, -depth:].copy()
+        if best:
+            yield pa.record_batch({"hits": [np.vstack(list(best.values())).tobytes()]})
+
+    index = staged.select("shard", "words", "lengths", "rows", "weights").coalesce(tasks)
+    replies = index.mapInArrow(task_hits, "hits binary").toArrow()
+    shared.destroy()
+    parts = [np.frombuffer(hits.as_buffer(), np.int64).reshape(len(seeds), -1) for hits in replies["hits"]]
+    least = np.max([np.where(part.shape[1] == depth, part.min(axis=1), 0) for part in parts], axis=0)
+    merged = np.sort(np.hstack(parts))[:, ::-1]
+    return np.where(merged >= least[:, None], merged, merged[:, :1])
+
+
+def fill_lanes(
+    staged: DataFrame, firsts: np.ndarray, tokens: np.ndarray, lanes: int, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's lane, the tokens before it in that lane, and the score with which it was retrieved.
+
+    Every lane follows the rule of `retrieval_order`, and the lanes take one document each in turn. A lane that gets a
+    new seed, or whose hits are all taken, waits for the next search. So what a seed takes is always its best unused
+    document in the whole corpus, however few hits one search returns.
+    """
+    lane_of, positions = np.zeros(len(tokens), np.int32), np.zeros(len(tokens), np.int64)
+    retrieved_with, used = np.zeros(len(tokens), np.float32), np.zeros(len(tokens), bool)
+    seeds, ends = np.arange(lanes), tokens[:lanes].copy()
+    lane_of[seeds], used[seeds] = seeds, True
+    while not used.all():
+        hits = search_shards(staged, firsts, seeds, used)
+        neighbours, scores = LAST_DOCUMENT - (hits & LAST_DOCUMENT), (hits >> 32).astype(np.int32).view(np.float32)
+        turns = deque(range(lanes))
+        while turns:
+            lane = turns.popleft()
+            rank = used[neighbours[lane]].argmin()
+            best, filled = neighbours[lane, rank], ends[lane] % window
+            if used[best]:
+                continue
+            used[best], lane_of[best], positions[best] = True, lane, ends[lane]
+            retrieved_with[best] = scores[lane, rank]
+            ends[lane] += tokens[best]
+            if filled == 0 or filled + tokens[best] > window:
+                seeds[lane] = best
+            else:
+                turns.append(lane)
+    return lane_of, positions, retrieved_with
+
+
+def pack_across_shards(staged: DataFrame, shards: int, window: int) -> DataFrame:
+    """Fill lanes with the documents of all staged shards, and cut each document where its windows end."""
+    counts = {row.shard: np.frombuffer(row.tokens, "<i8") for row in staged.select("shard", "tokens").collect()}
+    firsts = np.cumsum([0, *(len(counts.get(number, ())) for number in range(shards))])
+    tokens = np.concatenate([counts.pop(number) for number in sorted(counts)])
+    lanes = min(max(int(tokens.sum()) // (window * WINDOWS_PER_LANE), shards), MAX_LANES, len(tokens))
+    lane_of, positions, scores = fill_lanes(staged, firsts, tokens, lanes, window)
+    shared = staged.sparkSession.sparkContext.broadcast((lane_of, positions, scores))
+
+    # The full windows of all lanes come first. Their unfinished last windows are joined into at most one run a shard.
+    ends = np.bincount(lane_of, tokens).astype(np.int64)
+    full = ends - ends % window
+    lane_starts, tail_starts, cursor = np.cumsum(full) - full, np.zeros(lanes, np.int64), full.sum()
+    for run in range(shards):
+        for lane in range(run, lanes, shards):
+            tail_starts[lane] = cursor
+            cursor += ends[lane] % window
+        cursor += -cursor % window
+
+    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in unpack_shards(batches):
+            lane, position, score = (values[firsts[number] : firsts[number + 1]] for values in shared.value)
+            sizes = shard["tokens"]
+            bounds, head = np.append(0, np.cumsum(sizes)), np.clip(full[lane] - position, 0, sizes)
+            starts = [lane_starts[lane] + position, tail_starts[lane] + position + head - full[lane]]
+            places = spans(np.column_stack(starts).ravel(), np.column_stack([head, sizes - head]).ravel())
+            cuts = np.unique(np.concatenate([bounds, bounds[:-1] + head, np.flatnonzero(places % window == 0)]))
+            rows = np.searchsorted(bounds, cuts[:-1], side="right") - 1
+            buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(shard["ids"])]
+            yield pa.record_batch(
+                {
+                    "doc_id": shard["doc_ids"].values.take(rows),
+                    "start": cuts[:-1] - bounds[rows],
+                    "length": np.diff(cuts),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+                    "doc_tokens": sizes[rows],
+                    "sequence_id": places[cuts[:-1]] // window,
+                    "offset": places[cuts[:-1]] % window,
+                    "bm25": score[rows].astype(float),
+                }
+            )
+
+    return staged.select("shard", "doc_ids", "tokens", "ids").mapInArrow(cut_pieces, PIECES)
+
+
 def pack_by_retrieval(
     docs: DataFrame,
     window: int = 1024,
@@ -117,8 +303,9 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut documents into pieces that fill sequences of `window` tokens with lexically related text.
 
-    Documents are dealt by hash into shards of about `shard_bytes` of text and `shard_rows` rows at most. Each shard
-    has its own index and packs its own documents, so none is used twice and only its last sequence can be short.
+    The index is split by hash into shards of about `shard_bytes` of text and `shard_rows` rows at most. Every seed
+    searches all shards and takes the best unused documents of the whole corpus, so the work grows with the number of
+    seeds times the number of documents. None is used twice, and there are no more short sequences than shards.
     Document frequencies and the mean length come from all documents; words are hashed to bound their table.
 
     Returns one row per piece: `doc_id`, `start` and `length` within the document's `doc_tokens` ids, those `ids` as
@@ -144,7 +331,7 @@ def pack_by_retrieval(
     shared = spark.sparkContext.broadcast((load_encoder(tokenizer_file), rarity))
     shards = 1 + int(max(size // shard_bytes, documents // shard_rows))
 
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def read_shard(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, Bm25Index]:
         encoder, term_rarity = shared.value
         by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
         shard = shard.take(np.repeat(by_id, shard["copies"].to_numpy()[by_id]))
@@ -152,7 +339,18 @@ def pack_by_retrieval(
         ids, bounds = encode_texts(encoder, texts)
         # Arrow holds on to the memory that encoding has freed, where the index cannot use it.
         pa.default_memory_pool().release_unused()
-        index = Bm25Index(texts, term_rarity, max(words, 1) / documents)
+        return shard["doc_id"].combine_chunks(), ids, bounds, Bm25Index(texts, term_rarity, max(words, 1) / documents)
+
+    def stage_shard(shard: pa.Table) -> pa.Table:
+        doc_ids, ids, bounds, index = read_shard(shard)
+        ended = np.insert(ids, bounds[1:], end_id)
+        arrays = (np.diff(bounds) + 1, ended, index.words, index.lengths, index.rows, index.weights)
+        packed = {name: [array.astype(dtype).tobytes()] for (name, dtype), array in zip(SHARD_ARRAYS.items(), arrays)}
+        listed = pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids)
+        return pa.table({"shard": shard["shard"][:1], "doc_ids": listed, **packed})
+
+    def pack_only_shard(shard: pa.Table) -> pa.Table:
+        doc_ids, ids, bounds, index = read_shard(shard)
         order, scores = retrieval_order(index, (np.diff(bounds) + 1).tolist(), window)
 
         end = np.array([end_id], ids.dtype)
@@ -163,12 +361,12 @@ def pack_by_retrieval(
         buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(stream.astype("<u4", copy=False))]
         return pa.table(
             {
-                "doc_id": shard["doc_id"].take(np.take(order, place)),
+                "doc_id": doc_ids.take(np.take(order, place)),
                 "start": cuts[:-1] - doc_bounds[place],
                 "length": np.diff(cuts),
                 "ids": pa.Array.from_buffers(pa.binary(), len(place), buffers),
                 "doc_tokens": np.diff(doc_bounds)[place],
-                "sequence_id": cuts[:-1] // window * shards + key[0].as_py(),
+                "sequence_id": cuts[:-1] // window,
                 "offset": cuts[:-1] % window,
                 "bm25": np.take(scores, place),
             }
@@ -193,7 +391,13 @@ def pack_by_retrieval(
             ((F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)) + turn) % shards).cast("int").alias("shard"),
         )
     )
-    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, PIECES)
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    if shards == 1:
+        return by_shard.applyInArrow(pack_only_shard, PIECES)
+
+    index_path = f"{scratch_dir(spark)}/index"
+    by_shard.applyInArrow(stage_shard, SHARDS).write.parquet(index_path, compression="zstd")
+    return pack_across_shards(spark.read.schema(SHARDS).parquet(index_path), shards, window)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
