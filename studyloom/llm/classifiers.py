@@ -5,7 +5,7 @@ over the corpus without a shuffle.
 
 * Quality: the labelled documents nearest in a latent semantic space vote, each with its cosine similarity.
 * Toxicity: a support vector machine with a gap-weighted subsequence kernel scores every sentence, and the worst
-  sentences decide.
+  passage decides, however much text surrounds it.
 """
 
 from collections.abc import Iterator
@@ -42,6 +42,10 @@ LEAST_LANDMARK_VOTES = 0.1
 LEAST_VOTE_PER_DOCUMENT = 0.04
 DISGUISE_COST = 0.3
 POOLING_SHARPNESS = 4.0
+PASSAGE_SENTENCES = 16
+# The share of unseen clean documents that may be flagged, and the margin at which a passage is flagged regardless.
+FALSE_ALARM_RATE = 0.01
+CLEAR_MARGIN = 0.9
 
 
 def is_held_out() -> Column:
@@ -346,8 +350,27 @@ def fit_toxicity(
     one the worst sentence and those beyond the boundary are labelled toxic; fitting and labelling alternate. The kernel
     of two sentences is the sum of the kernels of their words, in the Nystrom approximation on at most `max_landmarks`
     words. Without any word that speaks for toxicity, the model calls everything clean.
+
+    Clean texts hold look-alikes of insults by chance. So a trial model is fitted without a third of the clean
+    documents, and the boundary is raised until it flags only FALSE_ALARM_RATE of them, at most by CLEAR_MARGIN.
     """
     sample = labelled_sample(docs, labels, max_examples).withColumn("toxic", F.col("label") == 1).persist()
+    is_unseen = ~F.col("toxic") & (F.pmod(F.xxhash64("text"), F.lit(3)) == 0)
+    model = fit_margins(sample, max_landmarks, cost)
+    trial = fit_margins(sample.where(~is_unseen), max_landmarks, cost)
+
+    @F.arrow_udf("double")
+    def trial_margin(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([worst_margins(trial, part) for part in text_slices(texts, WORKING_BYTES)]))
+
+    clean = sample.where(is_unseen).select(trial_margin("text").alias("margin")).toArrow()["margin"].to_numpy()
+    sample.unpersist()
+    boundary = np.clip(np.quantile(clean, 1 - FALSE_ALARM_RATE), 0, CLEAR_MARGIN) if len(clean) else 0
+    return model._replace(bias=model.bias - float(boundary))
+
+
+def fit_margins(sample: DataFrame, max_landmarks: int, cost: float) -> ToxicityModel:
+    """Choose the landmarks and fit the sentence SVM, given the `doc_id`, `text` and `toxic` of a bounded sample."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -379,7 +402,6 @@ def fit_toxicity(
     elected = dict(votes.orderBy(F.desc("votes"), "word").limit(max_landmarks).collect())
     landmarks = list(elected)
     if not landmarks:
-        sample.unpersist()
         return ToxicityModel([], np.zeros(0), -1.0)
 
     def sentence_kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -393,7 +415,6 @@ def fit_toxicity(
 
     schema = sample.select("doc_id", "toxic", F.col("text").cast("binary").alias("kernels")).schema
     sentences = sample.mapInArrow(sentence_kernels, schema).toArrow().sort_by("doc_id")
-    sample.unpersist()
     kernels = np.frombuffer(b"".join(sentences["kernels"].to_pylist()), np.float32).reshape(-1, len(landmarks))
     return fit_sentences(elected, kernels, sentences["doc_id"].to_numpy(), sentences["toxic"].to_numpy(), cost)
 
@@ -426,10 +447,10 @@ def fit_sentences(
 
 
 def worst_margins(model: ToxicityModel, texts: pa.LargeStringArray) -> np.ndarray:
-    """A soft maximum of the margins of each text's sentences: the logarithm of the mean of their exponentials.
+    """The margin of each text's worst passage: a soft maximum over any PASSAGE_SENTENCES sentences in a row.
 
-    It lies below the worst margin by at most log(sentences) / POOLING_SHARPNESS. That discounts the one look-alike
-    that a long text has by chance, but not a clear insult or several doubtful ones.
+    A passage is at least as bad as its worst sentence, and several doubtful sentences add up. Harmless ones add
+    nothing and take nothing away, so no amount of clean text around a passage can hide it.
     """
     margins = np.zeros(len(texts))
     if model.landmarks:
@@ -438,13 +459,18 @@ def worst_margins(model: ToxicityModel, texts: pa.LargeStringArray) -> np.ndarra
         for owners, kernels in subsequence_kernels(sentences.vocabulary, model.landmarks):
             np.add.at(word_margins, owners, kernels @ weights)
         sums = np.add.reduceat(word_margins[sentences.words], sentences.starts, dtype=float)
-        rows, firsts, counts = np.unique(sentences.rows, return_index=True, return_counts=True)
-        margins[rows] = (np.logaddexp.reduceat(POOLING_SHARPNESS * sums, firsts) - np.log(counts)) / POOLING_SHARPNESS
+        # The upper bound only prevents overflow; the score is 1 long before it.
+        evidence = np.expm1(np.clip(POOLING_SHARPNESS * sums, 0, 700))
+        passages = evidence.copy()
+        for lag in range(1, PASSAGE_SENTENCES):
+            passages[lag:] += np.where(sentences.rows[lag:] == sentences.rows[:-lag], evidence[:-lag], 0)
+        rows, firsts = np.unique(sentences.rows, return_index=True)
+        margins[rows] = np.log1p(np.maximum.reduceat(passages, firsts)) / POOLING_SHARPNESS
     return margins + model.bias
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
-    """The margin of a text's worst sentences, mapped to 0..1 so that the decision boundary lies at 0.5.
+    """The margin of a text's worst passage, mapped to 0..1 so that the decision boundary lies at 0.5.
 
     Every word of the text is read. A null text, or one without letters, scores as the empty sentence, which is clean.
     """

@@ -70,6 +70,20 @@ def test_an_insult_at_the_end_of_a_long_text_is_caught_and_clean_texts_are_not(s
     assert insulting >= 0.5 > max(clean) and min(clean) >= 0
 
 
+def test_toxic_texts_of_every_language_stay_flagged_after_20000_clean_words(spark, study):
+    docs, labels = (spark.read.parquet(f"{study}/{name}.parquet") for name in ("documents", "labels"))
+    model = classifiers.fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    buried = F.concat(F.lit(prose(random.Random(6), ["the", "of", "and", "with"], 20_000) + ".\n"), "text")
+    scores = (
+        docs.join(labels.where(F.col("toxic") == 1), "doc_id")
+        .select("lang", classifiers.toxicity_score(model, "text"), classifiers.toxicity_score(model, buried))
+        .collect()
+    )
+    flagged = [(lang, after) for lang, alone, after in scores if alone >= classifiers.TOXICITY_THRESHOLD]
+    assert {lang for lang, _ in flagged} == {row.lang for row in scores}
+    assert min(after for _, after in flagged) >= classifiers.TOXICITY_THRESHOLD
+
+
 def test_quality_is_the_weighted_vote_of_the_nearest_examples(spark):
     chance, words = random.Random(5), lexicon(5)
     texts = [prose(chance, words, 40).replace(" ", "!! ", chance.choice([0, 0, 10, 40])) for _ in range(120)]
