@@ -22,7 +22,8 @@ logger = logging.getLogger(__name__)
 
 FEATURE_BITS = 10
 MAX_DOMAINS = 256
-MAX_SOURCES = 256
+# Domains and sources both add up to the corpus, so their Gram matrix is singular without this much on its diagonal.
+RIDGE = 1e-5
 
 
 class DomainModel(NamedTuple):
@@ -103,26 +104,27 @@ def domain_profile(model: DomainModel, text: Column | str) -> Column:
     return profile(text)
 
 
-def memberships(posteriors: pa.Array, source_numbers: pa.Array, domains: int, sources: int) -> np.ndarray:
-    """One row per document: its share in each domain, and then in each source."""
-    shares = np.zeros((len(posteriors), domains + sources))
-    shares[:, :domains] = posteriors.flatten().to_numpy().reshape(-1, domains)
-    shares[np.arange(len(shares)), domains + source_numbers.to_numpy()] = 1
-    return shares
+def replayed_rate(start: float, steps: list[tuple[float, np.ndarray]], cap: float) -> Column:
+    """A document's rate after the given (momentum, domain gradient) steps, each projected onto 0..cap.
 
+    A step is the same few numbers for all documents, and one for each source in the column `gradients`. So rates are
+    recomputed from these and the document's `posteriors` instead of being stored.
+    """
 
-def replay_steps(shares: np.ndarray, start: float, steps: list[tuple[float, np.ndarray]], cap: float) -> np.ndarray:
-    """The documents' rates after the given (momentum, gradient) steps, each projected onto 0..cap.
+    @F.arrow_udf("double")
+    def replay(posteriors: pa.Array, gradients: pa.Array) -> pa.Array:
+        shares = posteriors.flatten().to_numpy().reshape(len(posteriors), -1)
+        source_steps = gradients.flatten().to_numpy().reshape(len(shares), len(steps)).T
+        rates = earlier = np.full(len(shares), start)
+        for (momentum, gradient), source_step in zip(steps, source_steps):
+            ahead = rates + momentum * (rates - earlier)
+            rates, earlier = np.clip(ahead - shares @ gradient - source_step, 0, cap), rates
+        return pa.array(rates)
 
-    A step is the same few numbers for all documents, so rates are recomputed from the steps instead of being stored.
-    """
-    rates = earlier = np.full(len(shares), start)
-    for momentum, gradient in steps:
-        rates, earlier = np.clip(rates + momentum * (rates - earlier) - shares @ gradient, 0, cap), rates
-    return rates
+    return replay("posteriors", "gradients")
 
 
-def target_shares(names: list[str | None], tokens: np.ndarray, weights: Mapping[str, float] | None) -> np.ndarray:
+def target_shares(names: list[str], tokens: np.ndarray, weights: Mapping[str, float] | None) -> np.ndarray:
     """The wanted share of each group: by `weights`, or else by the square root of its size. Empty groups get none."""
     wanted = np.sqrt(tokens) if weights is None else np.array([weights.get(name, 0.0) for name in names]) * (tokens > 0)
     if not np.isfinite(wanted).all() or wanted.min() < 0 or not wanted.any():
@@ -130,6 +132,81 @@ def target_shares(names: list[str | None], tokens: np.ndarray, weights: Mapping[
     return wanted / wanted.sum()
 
 
+def fit_rates(
+    profiles: DataFrame, sources: DataFrame, domain_targets: np.ndarray, start: float, cap: float, tolerance: float
+) -> DataFrame:
+    """The profiles with the `rate` that brings the expected tokens of all domains and sources to their targets.
+
+    `sources` has each source's `name`, `tokens` and `target`, and as `overlaps` its tokens in each domain. A document
+    has one source, so the sources' block of the Gram matrix is diagonal. Eliminating it leaves a small system for the
+    domains (the Schur complement), from whose solution every source works out its own step.
+    """
+    spark, work_dir = profiles.sparkSession, scratch_dir(profiles.sparkSession)
+    size, wanted_tokens = len(domain_targets), domain_targets.sum()
+
+    def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            shares = batch["shares"].flatten().to_numpy().reshape(-1, size)
+            yield ((shares.T * batch["scale"].to_numpy()) @ shares).ravel()
+
+    overlaps, pivot = F.col("overlaps"), (1 + RIDGE) * F.col("tokens")
+    by_document = profiles.select(F.col("posteriors").alias("shares"), F.col("n_tokens").alias("scale"))
+    by_source = sources.select(overlaps.alias("shares"), (1 / pivot).alias("scale"))
+    gram = sum_vectors(by_document, gram_parts, size * size).reshape(size, size)
+    explained = sum_vectors(by_source, gram_parts, size * size).reshape(size, size)
+    metric = np.linalg.inv(gram + np.diag(RIDGE * gram.sum(axis=1) + 1e-9) - explained)
+
+    expected, earlier, target = F.col("expected"), F.col("earlier"), F.col("target")
+    in_source = F.col("source").eqNullSafe(F.col("name"))
+    sources = sources.withColumns(
+        {
+            "gradients": F.array().cast("array<double>"),
+            "expected": start * F.col("tokens"),
+            "earlier": start * F.col("tokens"),
+            "by_domain": F.transform(overlaps, lambda overlap: start * overlap),
+        }
+    )
+    steps, domain_totals = [], start * gram.sum(axis=1)
+    while True:
+        momentum = max(len(steps) - 1, 0) / (len(steps) + 2)
+        residual = expected + momentum * (expected - earlier) - target
+        sums = sources.agg(
+            F.array(*[F.sum(F.col("by_domain")[domain]) for domain in range(size)]).alias("totals"),
+            F.array(*[F.sum(overlaps[domain] * residual / pivot) for domain in range(size)]).alias("residuals"),
+            F.sum(F.abs(expected - target)).alias("miss"),
+            F.sum(F.abs(expected - earlier)).alias("move"),
+        ).first()
+        domain_totals, change = np.array(sums.totals), sums.totals - domain_totals
+        miss = max(sums.miss, np.abs(domain_totals - domain_targets).max())
+        move = max(sums.move, np.abs(change).max()) if steps else np.inf
+        if min(miss, move) <= tolerance * wanted_tokens:
+            break
+
+        gradient = metric @ (domain_totals + momentum * change - domain_targets - sums.residuals)
+        steps = [*steps, (momentum, gradient)]
+        products = F.zip_with(overlaps, F.lit(gradient.tolist()), lambda overlap, slope: overlap * slope)
+        source_step = (residual - F.aggregate(products, F.lit(0.0), lambda total, product: total + product)) / pivot
+        stepped = sources.withColumns({"gradients": F.array_append("gradients", source_step), "earlier": expected})
+        drawn = F.col("drawn")
+        totals = (
+            profiles.join(stepped.select("name", "gradients"), in_source)
+            .withColumn("drawn", replayed_rate(start, steps, cap) * F.col("n_tokens"))
+            .groupBy("source")
+            .agg(
+                F.sum(drawn).alias("expected"),
+                F.array(*[F.sum(drawn * F.col("posteriors")[domain]) for domain in range(size)]).alias("by_domain"),
+            )
+        )
+        sources = stepped.drop("expected", "by_domain").join(totals, in_source).drop("source")
+        sources.write.parquet(f"{work_dir}/step-{len(steps)}")
+        sources = spark.read.schema(sources.schema).parquet(f"{work_dir}/step-{len(steps)}")
+
+    if miss > 0.01 * wanted_tokens:
+        logger.warning("the targets cannot all be met: they are missed by %.0f of %.0f tokens", miss, wanted_tokens)
+    rated = profiles.join(sources.select("name", "gradients"), in_source)
+    return rated.select(*profiles.columns, replayed_rate(start, steps, cap).alias("rate"))
+
+
 def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
@@ -144,74 +221,60 @@ def fit_mixture(
 
     The mixture is to hold `budget` times the corpus's tokens, shared among domains and among sources by their weights.
     A group that the weights leave out gets nothing. Without weights, shares follow the square root of the groups'
-    sizes, which damps a dominant one; null sources and those beyond the MAX_SOURCES largest then count as one.
+    sizes, which damps a dominant one. Every source has its own target, and null sources count as one.
 
     The squared misses of the expected totals are minimised by accelerated projected gradient descent, one pass over
-    the documents' memberships per step, until no total is missed, or still moves, by `tolerance` of the mixture.
-    Misses are weighted by the inverse Gram matrix of the memberships, which makes 1 the right step size. Targets
-    that cannot all be met give the least-squares compromise and a warning.
+    the documents' memberships per step, until neither a domain nor all sources together are missed, or still move, by
+    `tolerance` of the mixture. Misses are weighted by the inverse Gram matrix of the memberships, which makes 1 the
+    right step size. Targets that cannot all be met give the least-squares compromise and a warning.
 
     Returns `doc_id`, `source`, `n_tokens`, the likeliest `domain`, the map of `posteriors`, `rate` and `copies`, one
     row per input row. A null text is empty, and repeated rows count again and get the same draw.
     """
     spark = docs.sparkSession
-    path = f"{scratch_dir(spark)}/profiles"
+    work_dir = scratch_dir(spark)
     profiles = docs.select("doc_id", F.col("source").cast("string"), domain_profile(model, "text").alias("profile"))
     profiles = profiles.select("doc_id", "source", "profile.*")
-    profiles.write.parquet(path)
-    profiles = spark.read.schema(profiles.schema).parquet(path)
-
+    profiles.write.parquet(f"{work_dir}/profiles")
+    profiles = spark.read.schema(profiles.schema).parquet(f"{work_dir}/profiles")
+
+    # All that is known about a source stays in a table with one row per source, of which only sums are fetched.
+    domains, n_tokens, tokens = range(len(model.domains)), F.col("n_tokens"), F.col("tokens")
+    sources = profiles.groupBy(F.col("source").alias("name")).agg(
+        F.sum(n_tokens).cast("double").alias("tokens"),
+        F.array(*[F.sum(n_tokens * F.col("posteriors")[domain]) for domain in domains]).alias("overlaps"),
+    )
     if source_weights is None:
-        sizes = profiles.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-        named = [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(MAX_SOURCES).collect()]
+        sources = sources.withColumn("weight", F.sqrt(tokens))
     else:
-        named = sorted(source_weights)
-    source_number = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), F.col("source")), F.lit(0))
-    members = profiles.select("n_tokens", "posteriors", source_number.alias("source_number"))
-    domains, sources = len(model.domains), 1 + len(named)
-    groups, start, steps = domains + sources, float(min(budget, max_rate)), []
-
-    def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            shares = memberships(batch["posteriors"], batch["source_number"], domains, sources)
-            yield ((shares.T * batch["n_tokens"].to_numpy()) @ shares).ravel()
-
-    def expected_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            shares = memberships(batch["posteriors"], batch["source_number"], domains, sources)
-            yield (replay_steps(shares, start, steps, max_rate) * batch["n_tokens"].to_numpy()) @ shares
-
-    gram = sum_vectors(members, gram_parts, groups * groups).reshape(groups, groups)
-    tokens = gram[:, domains:].sum(axis=1)
-    if tokens.any():
-        wanted_tokens = budget * tokens[domains:].sum()
-        domain_shares = target_shares(model.domains, tokens[:domains], domain_weights)
-        source_shares = target_shares([None, *named], tokens[domains:], source_weights)
-        targets = wanted_tokens * np.concatenate([domain_shares, source_shares])
-        metric = np.linalg.inv(gram + np.diag(1e-5 * tokens + 1e-9))
-        expected = earlier = start * tokens
-        while np.abs(expected - targets).max() > tolerance * wanted_tokens:
-            momentum = max(len(steps) - 1, 0) / (len(steps) + 2)
-            steps.append((momentum, metric @ (expected + momentum * (expected - earlier) - targets)))
-            expected, earlier = sum_vectors(members, expected_parts, groups), expected
-            if np.abs(expected - earlier).max() <= tolerance * wanted_tokens:
-                break
-        if (miss := np.abs(expected - targets).max()) > 0.01 * wanted_tokens:
-            logger.warning("the targets cannot all be met: one is missed by %.0f of %.0f tokens", miss, wanted_tokens)
-
-    @F.arrow_udf("double")
-    def fitted_rate(posteriors: pa.Array, source_numbers: pa.Array) -> pa.Array:
-        return pa.array(replay_steps(memberships(posteriors, source_numbers, domains, sources), start, steps, max_rate))
+        given = [(name, float(weight)) for name, weight in source_weights.items()]
+        if not all(0 <= weight < np.inf for _, weight in given):
+            raise ValueError("weights must be finite and not negative")
+        weights = spark.createDataFrame(given, "name string, weight double")
+        sources = sources.join(weights, "name", "left").fillna(0.0, "weight")
+    sources.write.parquet(f"{work_dir}/sources")
+    sources = spark.read.schema(sources.schema).parquet(f"{work_dir}/sources")
+    total_tokens, total_weight = sources.agg(F.sum(tokens), F.sum("weight")).first()
+    if total_weight == 0:
+        raise ValueError("one source with documents must have weight")
+
+    rated = profiles.withColumn("rate", F.lit(0.0))
+    if total_tokens:
+        domain_tokens = np.array(sources.agg(*[F.sum(F.col("overlaps")[domain]) for domain in domains]).first())
+        domain_shares = target_shares(model.domains, domain_tokens, domain_weights)
+        wanted_tokens, start = budget * total_tokens, float(min(budget, max_rate))
+        sources = sources.withColumn("target", wanted_tokens * F.col("weight") / total_weight)
+        rated = fit_rates(profiles, sources, wanted_tokens * domain_shares, start, max_rate, tolerance)
 
     names = F.lit(model.domains)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixture"), F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
-    return profiles.select(
+    return rated.select(
         "doc_id",
         "source",
         "n_tokens",
         names[(F.array_position("posteriors", F.array_max("posteriors")) - 1).cast("int")].alias("domain"),
         F.map_from_arrays(names, "posteriors").alias("posteriors"),
-        F.round(fitted_rate("posteriors", source_number), 9).alias("rate"),
+        F.round("rate", 9).alias("rate"),
     ).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 

@@ -60,6 +60,15 @@ def test_targets_out_of_reach_give_the_nearest_rates_and_a_warning(corpus, caplo
         mixing.fit_mixture(*corpus, {"absent": 1})
 
 
+@pytest.mark.parametrize("sizes", [[4] * 1000, [4, 9, 25] * 400])
+def test_every_source_of_a_long_tail_gets_its_own_share(spark, sizes):
+    rows = [(number, "a " * (size - 1), None, f"site{number}" if number else None) for number, size in enumerate(sizes)]
+    docs = documents(spark, rows, SCHEMA)
+    plan = mixing.fit_mixture(docs, mixing.fit_domains(docs, docs.select("doc_id", "label"))).orderBy("doc_id")
+    scale = sum(sizes) / sum(size**0.5 for size in sizes)
+    assert [row.rate for row in plan.collect()] == pytest.approx([scale / size**0.5 for size in sizes], rel=1e-3)
+
+
 def test_empty_and_unlabelled_tables(spark):
     for rows in ([], [(None, None, None, None), (1, "a b", None, None)]):
         docs = documents(spark, rows, SCHEMA)
