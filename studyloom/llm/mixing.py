@@ -212,7 +212,7 @@ def fit_mixture(
     model: DomainModel,
     domain_weights: Mapping[str, float] | None = None,
     source_weights: Mapping[str, float] | None = None,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     seed: int = 0,
@@ -222,6 +222,7 @@ def fit_mixture(
     The mixture is to hold `budget` times the corpus's tokens, shared among domains and among sources by their weights.
     A group that the weights leave out gets nothing. Without weights, shares follow the square root of the groups'
     sizes, which damps a dominant one. Every source has its own target, and null sources count as one.
+    With a `budget` of None, the mixture is the largest whose targets ask no group for over `max_rate` times its tokens.
 
     The squared misses of the expected totals are minimised by accelerated projected gradient descent, one pass over
     the documents' memberships per step, until neither a domain nor all sources together are missed, or still move, by
@@ -254,7 +255,8 @@ def fit_mixture(
         sources = sources.join(weights, "name", "left").fillna(0.0, "weight")
     sources.write.parquet(f"{work_dir}/sources")
     sources = spark.read.schema(sources.schema).parquet(f"{work_dir}/sources")
-    total_tokens, total_weight = sources.agg(F.sum(tokens), F.sum("weight")).first()
+    demand = F.max(F.col("weight") / tokens)
+    total_tokens, total_weight, source_demand = sources.agg(F.sum(tokens), F.sum("weight"), demand).first()
     if total_weight == 0:
         raise ValueError("one source with documents must have weight")
 
@@ -262,6 +264,9 @@ def fit_mixture(
     if total_tokens:
         domain_tokens = np.array(sources.agg(*[F.sum(F.col("overlaps")[domain]) for domain in domains]).first())
         domain_shares = target_shares(model.domains, domain_tokens, domain_weights)
+        if budget is None:
+            domain_demand = (domain_shares[domain_tokens > 0] / domain_tokens[domain_tokens > 0]).max()
+            budget = max_rate / (total_tokens * max(float(domain_demand), source_demand / total_weight))
         wanted_tokens, start = budget * total_tokens, float(min(budget, max_rate))
         sources = sources.withColumn("target", wanted_tokens * F.col("weight") / total_weight)
         rated = fit_rates(profiles, sources, wanted_tokens * domain_shares, start, max_rate, tolerance)
