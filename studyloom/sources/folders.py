@@ -24,7 +24,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>whole|added|dropped|split|patch)(?:-(?P<label>.+))?")
 
@@ -137,3 +137,10 @@ def scratch_dir(spark: SparkSession) -> str:
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return folder.toString()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """The rows, written to scratch space and read back: computed once, safe from lost executors, and of known size."""
+    path = f"{scratch_dir(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
