@@ -51,4 +51,5 @@ def documents(spark, rows, schema: str = DOCUMENTS):
     """The rows in a few partitions, with extra columns named like those that the jobs use themselves."""
     frame = spark.createDataFrame(list(rows), schema).coalesce(3)
     clashing = ("score", "fingerprint", "bucket", "size", "shard", "slot", "rate", "block", "held_out", "key", "cell")
+    clashing += ("group", "kept", "words", "n", "row", "is_anchor", "meta.url")
     return frame.withColumns(dict.fromkeys(clashing, frame[0].cast("string")))
