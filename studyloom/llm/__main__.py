@@ -5,14 +5,28 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from studyloom.llm import classifiers, duplicates, embeddings, language_model, mixing, packing, tool_calls
+from studyloom.llm import (
+    classifiers,
+    duplicates,
+    embeddings,
+    hard_negatives,
+    language_model,
+    mixing,
+    packing,
+    quality_rules,
+    spelling,
+    tool_calls,
+)
 
 JOBS = [
     classifiers.score_toxicity,
     classifiers.score_quality,
+    quality_rules.apply_quality_rules,
     duplicates.group_by_simhash,
     duplicates.group_by_minhash,
     embeddings.group_embeddings,
+    hard_negatives.mine_negatives,
+    spelling.group_spellings,
     language_model.score_likelihood,
     mixing.mix_documents,
     packing.pack_documents,
