@@ -4,23 +4,24 @@ A batch acts as if its rows were applied one after another along an integer `ord
 As in SQL, a key that holds a null never conflicts. Nothing here writes; the jobs decide what to store.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
-from studyloom.operators.skew_safe import follow_chains, number_rows
-from studyloom.sources.folders import ensure_checkpoint_dir, scratch_dir
+from studyloom.operators.skew_safe import contract_to_stars, follow_chains, number_rows
+from studyloom.sources.folders import ensure_checkpoint_dir, scratch_dir, staged
 
 Keys = Mapping[str, Sequence[str]]
 RowFunction = Callable[[Column, Column], Column]
 
 ROWS_PER_FOLD = 5_000
+ROWS_PER_COMPONENT = 200_000
 
 
 def quoted(name: str) -> str:
@@ -85,65 +86,112 @@ def insert_conflicts(table: DataFrame, batch: DataFrame, keys: Keys, order: str)
     )
 
 
-def rows_without_conflict(table: DataFrame, batch: DataFrame, keys: Keys, order: str) -> DataFrame:
+def rows_without_conflict(
+    table: DataFrame, batch: DataFrame, keys: Keys, order: str, component_rows: int = ROWS_PER_COMPONENT
+) -> DataFrame:
     """The batch rows that go in when each is skipped if the table, at that moment, holds one of its keys.
 
-    A skipped row blocks nothing, so whether a row goes in can depend on a chain of earlier ones. Each pass accepts
-    all the rows that are first in line for every one of their keys, and discards the rows that these block. A long
-    chain would shrink by only two rows a pass, so after a slow pass such chains are settled by pointer jumping.
+    A skipped row blocks nothing, so whether a row goes in can depend on a chain of earlier ones. A pass accepts all
+    rows that are first in line for every one of their keys, and discards the rows that these block, which settles
+    most rows and every hot key. Once a pass fails to halve the rest, rows are grouped into the components that shared
+    keys connect, and every component of up to `component_rows` rows is settled whole in the next one. Of a larger
+    component, each pass settles that many rows and any plain chain, however long.
     """
-    spark = batch.sparkSession
-    work_dir = scratch_dir(spark)
     rows = batch.select(F.col(quoted(order)).alias("place"), _claims(keys).alias("claims"))
     waiting = rows.where(F.size("claims") > 0).groupBy("claims").agg(F.min("place").alias("place"))
     holders = table.select(_claims(keys).alias("claims"))
 
     # Each pass is written as Parquet, because a checkpoint would keep a size estimate that compounds.
-    accepted_paths, count = [], math.inf
-    for number in itertools.count():
+    accepted, count = rows.where(F.size("claims") == 0), math.inf
+    while True:
         held = holders.select(F.explode("claims").alias("claim"))
         blocked = waiting.withColumn("claim", F.explode("claims")).join(held, "claim", "left_semi").select("place")
-        waiting.join(blocked, "place", "left_anti").write.parquet(f"{work_dir}/waiting-{number}")
-        waiting = spark.read.schema(rows.schema).parquet(f"{work_dir}/waiting-{number}")
+        waiting = staged(waiting.join(blocked, "place", "left_anti"))
         count_before, count = count, waiting.count()
         if not count:
             break
+        is_slow = 2 * count > count_before
+        holders = staged(_settle_components(waiting, component_rows) if is_slow else _first_in_line(waiting))
+        accepted = accepted.unionByName(holders)
 
-        claims = waiting.withColumn("claim", F.explode("claims"))
-        winners = (
-            claims.groupBy("claim")
-            .agg(F.min("place").alias("place"), F.min_by(F.size("claims"), "place").alias("needed"))
-            .groupBy("place", "needed")
-            .agg(F.collect_list("claim").alias("claims"))
-            .where(F.size("claims") == F.col("needed"))
-            .drop("needed")
-        )
-        if 2 * count > count_before:
-            # A row that waits for exactly one other goes in if that one does not, so fates alternate along a chain.
-            place, first = F.col("place"), F.col("first")
-            firsts = claims.groupBy("claim").agg(F.min(place).alias("first"))
-            behind = claims.join(firsts.hint("rebalance"), "claim").where(place > first).hint("rebalance")
-            seconds = behind.groupBy("claim").agg(F.min(place).alias("second"))
-            waits_for_one = F.bool_and(place == F.col("second")) & (F.min(first) == F.max(first))
-            links = (
-                behind.join(seconds.hint("rebalance"), "claim")
-                .groupBy(place.alias("node"))
-                .agg(F.when(waits_for_one, F.min(first)).alias("target"))
-                .where(F.col("target").isNotNull())
-            )
-            even = follow_chains(links).where(F.col("steps") % 2 == 0)
-            following = even.join(winners.select(place.alias("target")), "target", "left_semi")
-            winners = winners.unionByName(waiting.join(following, place == F.col("node"), "left_semi"))
-        accepted_paths.append(f"{work_dir}/accepted-{number}")
-        winners.write.parquet(accepted_paths[-1])
-        holders = spark.read.schema(rows.schema).parquet(accepted_paths[-1])
-
-    keyless = rows.where(F.size("claims") == 0)
-    accepted = spark.read.schema(rows.schema).parquet(*accepted_paths).unionByName(keyless)
     going_in = batch.join(accepted.select(F.col("place").alias(order)), order, "left_semi")
     return going_in.select(*map(quoted, batch.columns))
 
 
+def _first_in_line(waiting: DataFrame) -> DataFrame:
+    """The waiting rows that no earlier one shares a claim with."""
+    return (
+        waiting.withColumn("claim", F.explode("claims"))
+        .groupBy("claim")
+        .agg(F.min("place").alias("place"), F.min_by(F.size("claims"), "place").alias("needed"))
+        .groupBy("place", "needed")
+        .agg(F.collect_list("claim").alias("claims"))
+        .where(F.size("claims") == F.col("needed"))
+        .drop("needed")
+    )
+
+
+def _settle_components(waiting: DataFrame, component_rows: int) -> DataFrame:
+    """The rows that go in among the first `component_rows` of each component, and along the chains of larger ones.
+
+    A row's fate depends only on earlier rows of its own component, so these can be taken one by one in a task.
+    """
+    place, first = F.col("place"), F.col("first")
+    claims = waiting.select(place, F.explode("claims").alias("claim"))
+    firsts = claims.groupBy("claim").agg(F.min(place).alias("first"))
+
+    # Within one key, a value is known by the first row that claims it, so the values themselves need not travel.
+    queues = staged(claims.join(firsts.hint("rebalance"), "claim").select(place, "claim.key_name", first))
+    stars = contract_to_stars(queues.select(place.alias("high"), first.alias("low"))).toDF("place", "component")
+    members = (
+        queues.groupBy(place)
+        .agg(F.collect_list(F.concat_ws(":", first.cast("string"), "key_name")).alias("queues"))
+        .join(stars, "place", "left")
+        .withColumn("component", F.coalesce("component", place))
+    )
+    numbered = number_rows(members, ["component", "place"], "turn", first=0)
+    openings = numbered.groupBy("component").agg(F.min("turn").alias("opening"), F.count("*").alias("size"))
+
+    def take_in_turn(rows: pa.Table) -> pa.Table:
+        rows, taken, goes_in = rows.sort_by("turn"), set(), []
+        for wanted in rows["queues"].to_pylist():
+            goes_in.append(taken.isdisjoint(wanted))
+            taken.update(wanted if goes_in[-1] else ())
+        return rows.select(["place"]).filter(goes_in)
+
+    # Small components share a group, which thus holds less than twice `component_rows` rows.
+    winners = (
+        numbered.join(openings.hint("rebalance"), "component")
+        .where(F.col("turn") - F.col("opening") < component_rows)
+        .select(place, "turn", "queues", F.floor(F.col("opening") / component_rows).alias("group"))
+        .groupBy("group")
+        .applyInArrow(take_in_turn, waiting.select(place).schema)
+    )
+    if not openings.where(F.col("size") > component_rows).isEmpty():
+        winners = winners.unionByName(_along_chains(queues, _first_in_line(waiting).select(place)))
+    return waiting.join(winners, "place", "left_semi")
+
+
+def _along_chains(queues: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The `place` of the leaders, which go in, and of every second row of the chains that hang on them.
+
+    A row that waits for exactly one other goes in if that one does not, so pointer jumping settles such a chain.
+    """
+    place, first, queue = F.col("place"), F.col("first"), ["key_name", "first"]
+    behind = queues.where(place > first)
+    seconds = behind.groupBy(*queue).agg(F.min(place).alias("second"))
+    waits_for_one = F.bool_and(place == F.col("second")) & (F.min(first) == F.max(first))
+    links = (
+        behind.join(seconds.hint("rebalance"), queue)
+        .groupBy(place.alias("node"))
+        .agg(F.when(waits_for_one, F.min(first)).alias("target"))
+        .where(F.col("target").isNotNull())
+    )
+    even = follow_chains(links).where(F.col("steps") % 2 == 0)
+    following = even.join(leaders.toDF("target"), "target", "left_semi")
+    return leaders.unionByName(following.select(F.col("node").alias("place")))
+
+
 def upsert(
     table: DataFrame, batch: DataFrame, key: Sequence[str], order: str, update: Sequence[str] | None = None
 ) -> DataFrame:

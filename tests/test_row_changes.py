@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from studyloom.operators import row_changes
 from studyloom.operators.row_changes import insert_conflicts, rows_without_conflict, upsert, upsert_where
 from tests.support import bag, frame
 
@@ -57,17 +58,40 @@ FORKED = [(*row[:4], 2 * row[4]) for row in CHAIN] + [(*CHAIN[n][:2], 1, None, 2
 """The chain with a few more rows in it, so that some rows wait for two."""
 
 
+def insert_one_by_one(batch, claims, taken):
+    for row in batch:
+        if not taken & claims(row):
+            taken |= claims(row)
+            yield row
+
+
 @pytest.mark.parametrize(
-    "batch", [random_batch(2, 400, 90, 25), CHAIN, FORKED, []], ids=["random", "chain", "forked", "empty"]
+    ("batch", "component_rows"),
+    [(random_batch(2, 400, 90, 25), 1_000), (CHAIN, 5), (FORKED, 1_000), (FORKED, 50), ([], 1_000)],
+    ids=["random", "chain beyond the bound", "forked", "forked beyond the bound", "empty"],
 )
-def test_skipped_rows_block_nothing(spark, batch):
-    taken, expected = set().union(*map(keys_of, STORED)), []
-    for row in batch:
-        if not taken & keys_of(row):
-            taken |= keys_of(row)
-            expected.append(row)
-    found = rows_without_conflict(frame(spark, TABLE, STORED), frame(spark, BATCH, batch), KEYS, "seq")
-    assert bag(found) == bag(expected)
+def test_skipped_rows_block_nothing(spark, batch, component_rows):
+    table, rows = frame(spark, TABLE, STORED), frame(spark, BATCH, batch)
+    expected = list(insert_one_by_one(batch, keys_of, set().union(*map(keys_of, STORED))))
+    assert bag(rows_without_conflict(table, rows, KEYS, "seq", component_rows)) == bag(expected)
+
+
+def test_many_ladders_are_settled_in_two_passes(spark, monkeypatch):
+    """Under three keys, every row shares a value with each of the two rows before it."""
+    passes, schema = [], "a int, b int, c int, seq int"
+
+    def counted(step):
+        return lambda *arguments: passes.append(step) or step(*arguments)
+
+    for name in ("_first_in_line", "_settle_components"):
+        monkeypatch.setattr(row_changes, name, counted(getattr(row_changes, name)))
+    rungs = [(ladder, rung) for rung in range(120) for ladder in range(100)]
+    batch = [(*(1_000 * ladder + (rung + n) // 3 for n in range(3)), seq) for seq, (ladder, rung) in enumerate(rungs)]
+
+    rows = frame(spark, schema, batch)
+    found = rows_without_conflict(rows.limit(0), rows, {name: [name] for name in "abc"}, "seq")
+    assert bag(found) == bag(list(insert_one_by_one(batch, lambda row: set(zip("abc", row)), set())))
+    assert len(passes) == 2
 
 
 @pytest.mark.parametrize("update", [None, ["name"]])
