@@ -5,7 +5,8 @@ transfer, and is unfinished until the copy has been verified. A logged path *lie
 scan of the disks, has a file of its base name there.
 
 These jobs keep the books and write lists of what to copy or delete; they never move or remove a recording. Each
-writes its lists first and the ledger last, so a stopped job can simply be run again.
+writes its lists first and the ledger last, so a stopped job can simply be run again. The jobs may run beside
+each other: one that finds the ledger changed when it comes to commit starts over or fails, and loses nothing.
 
 Where a join and an aggregation share their key, a rebalance stands between them. Adaptive execution splits a hot
 file name only in a join that has shuffles of its own on all sides.
@@ -25,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.operators.skew_safe import number_rows
-from studyloom.sources.folders import ensure_checkpoint_dir, has_version, next_version, scratch_dir, table_paths
+from studyloom.sources.folders import ensure_checkpoint_dir, has_version, next_version, scratch_dir, staged, table_paths
 from studyloom.sources.schemas import DISK_FILES, LOG_FILE, LOG_SENSOR_FILE, LOG_TASK, TRANSFER_LISTING
+from studyloom.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +98,37 @@ def folder_ranges(rows: DataFrame) -> list[tuple[str, str]]:
     return [row[1:] for row in folders.groupBy(F.spark_partition_id()).agg(F.min("folder"), F.max(beyond)).collect()]
 
 
+def folder_key() -> Column:
+    """The partition of a scanned file: a hash of its folder's name, which any file system can hold as a name."""
+    return F.xxhash64("folder").alias("folder_key")
+
+
+def in_folders(disk: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the scanned files in any `folder` of `wanted`, and as few others as the scan's layout allows.
+
+    A scan that is partitioned by folder is joined to the wanted ones, so that dynamic partition pruning opens exactly
+    their files, however they are scattered. Spark does so while their list is small enough to broadcast and comes
+    through a filter. Of any other scan, the reader can skip only what lies outside a few ranges of names.
+    """
+    if "folder_key" in disk.columns:
+        folders = staged(wanted.groupBy(folder_key()).count()).where(F.col("count") > 0)
+        return disk.join(folders, "folder_key", "left_semi")
+    return disk.where(reduce(or_, (F.col("folder").between(*span) for span in folder_ranges(wanted)), F.lit(False)))
+
+
+def greatest_id(ledger: DataFrame) -> int:
+    """The greatest `operation_id`, or 0 without rows."""
+    return ledger.agg(F.max("operation_id")).first()[0] or 0
+
+
+def verified_ledger(ledger: DataFrame, last_stored_id: int) -> DataFrame:
+    """The ledger with `stored_operation_id`, which is null in rows added after that id. Raises if an id repeats."""
+    operation_id = F.col("operation_id")
+    if not ledger.groupBy(operation_id).count().where(F.col("count") > 1).isEmpty():
+        raise ValueError("the ledger holds an operation_id twice")
+    return ledger.withColumn("stored_operation_id", F.when(operation_id <= last_stored_id, operation_id))
+
+
 def paths_by_folder(sensors: DataFrame, folders: DataFrame) -> DataFrame:
     """Each logged path (`fname`) and its sensor row, under every `folder` name that the path might start with.
 
@@ -110,7 +143,9 @@ def paths_by_folder(sensors: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def _unregistered_paths(sensors: DataFrame, ledger: DataFrame, disk: DataFrame, storage: Storage) -> DataFrame:
+def unregistered_paths(
+    sensors: DataFrame, ledger: DataFrame, disk: DataFrame, storage: Storage = STUDY_STORAGE
+) -> DataFrame:
     """The logged paths of session folders that the ledger does not have there, and whether each is `on_disk`."""
     spark = disk.sparkSession
     files = disk.where((F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder))
@@ -139,10 +174,26 @@ def absent_sensor_files(spark: SparkSession, data_dir: str, storage: Storage = S
     sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(spark, "log_sensor_file", data_dir))
     ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, "log_file", data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", data_dir))
-    unregistered = _unregistered_paths(sensors, ledger, disk, storage)
+    unregistered = unregistered_paths(sensors, ledger, disk, storage)
     return unregistered.where(~F.col("on_disk") & ~F.col("fname").rlike(UNTRACKED_WHEN_LOGGED)).drop("on_disk")
 
 
+def register(
+    ledger: StoredTable, files: DataFrame, now: datetime, last_id: int | None = None, label: str | None = None
+) -> DataFrame:
+    """Append and return a registration for each `fname`, `dest_dirname` and `log_sensor_file_id` of the files.
+
+    Their ids count on from `last_id`, by default the greatest in the ledger.
+    """
+    first_id = 1 + (greatest_id(ledger.rows) if last_id is None else last_id)
+    registrations = (
+        number_rows(files, ["fname", "dest_dirname"], "operation_id", first_id)
+        .withColumns({"time_verified": F.lit(now.isoformat()).cast("timestamp_ntz"), "is_deleted": F.lit(False)})
+        .to(ledger.rows.schema)
+    )
+    return ledger.append(registrations, label)
+
+
 def register_new_files(
     spark: SparkSession,
     data_dir: str,
@@ -162,22 +213,15 @@ def register_new_files(
     output_dir = output_dir or scratch_dir(spark)
     sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(spark, "log_sensor_file", output_dir, data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
-    ledger_paths = table_paths(spark, ledger_name, output_dir, data_dir, missing_ok=True)
-    ledger = spark.read.schema(LOG_FILE).parquet(*ledger_paths)
 
-    unregistered = _unregistered_paths(sensors, ledger, disk, storage).checkpoint()
-    absent = unregistered.where(~F.col("on_disk") & ~F.col("fname").rlike(UNTRACKED_WHEN_LOGGED)).drop("on_disk")
-    absent.write.parquet(next_version(spark, "absent_sensor_files", output_dir))
+    def register_in(ledger: StoredTable) -> DataFrame:
+        unregistered = unregistered_paths(sensors, ledger.rows, disk, storage).checkpoint()
+        absent = unregistered.where(~F.col("on_disk") & ~F.col("fname").rlike(UNTRACKED_WHEN_LOGGED)).drop("on_disk")
+        absent.write.parquet(next_version(spark, "absent_sensor_files", output_dir))
+        return register(ledger, unregistered.where(F.col("on_disk")), now, label=label)
 
-    last_id = ledger.agg(F.max("operation_id")).first()[0] or 0
-    registrations = (
-        number_rows(unregistered.where(F.col("on_disk")), ["fname", "dest_dirname"], "operation_id", last_id + 1)
-        .withColumns({"time_verified": F.lit(now.isoformat()).cast("timestamp_ntz"), "is_deleted": F.lit(False)})
-        .to(ledger.schema)
-    )
-    path = next_version(spark, ledger_name, output_dir, "added", label)
-    registrations.write.parquet(path)
-    return spark.read.schema(LOG_FILE).parquet(path)
+    stored = StoredTable(spark, ledger_name, output_dir, data_dir, schema=LOG_FILE, missing_ok=True)
+    return stored.until_committed(register_in)
 
 
 def _resolve_listing(listing: DataFrame, sensors: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -224,7 +268,7 @@ def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
 
     Each transfer is split into its two ends, so that one pass over the scan finds both.
     """
-    spark, place = disk.sparkSession, ["file_name", "directory"]
+    place = ["file_name", "directory"]
     ends = (
         transfers.withColumn("directory", F.explode(F.array("src_dirname", "dest_dirname")))
         .withColumn("directory", F.regexp_replace("directory", r"/\z", ""))
@@ -233,13 +277,10 @@ def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
 
     # A night's transfers are few beside the scan. Written out, the hashes of their places have a known size, so Spark
     # broadcasts them while they are few, and the rest of the scan is neither hashed nor shuffled.
-    wanted_path = f"{scratch_dir(spark)}/places"
     folder = F.substring_index("directory", "/", -1).alias("folder")
-    ends.select(F.xxhash64(*place).alias("wanted"), folder).distinct().write.parquet(wanted_path)
-    wanted = spark.read.schema("wanted bigint, folder string").parquet(wanted_path)
-    nearby = disk.where(reduce(or_, (F.col("folder").between(*span) for span in folder_ranges(wanted)), F.lit(False)))
+    wanted = staged(ends.select(F.xxhash64(*place).alias("wanted"), folder).distinct())
     directory = F.concat_ws("/", "volume", "folder")
-    files = nearby.select("file_name", directory.alias("directory"), fingerprint().alias("seen"))
+    files = in_folders(disk, wanted).select("file_name", directory.alias("directory"), fingerprint().alias("seen"))
     files = files.join(wanted, F.xxhash64(*place) == F.col("wanted"), "left_semi")
 
     return (
@@ -249,6 +290,19 @@ def compare_ends(transfers: DataFrame, disk: DataFrame) -> DataFrame:
     )
 
 
+def close_transfers(ledger: StoredTable, disk: DataFrame, now: datetime) -> DataFrame:
+    """Commit the ledger with those of its open transfers finished whose two ends match. Returns all that were open."""
+    is_open, matches = F.col("is_finished").eqNullSafe(False), F.col("matches")
+    verified_at = F.when(matches, F.lit(now.isoformat()).cast("timestamp_ntz")).otherwise(F.col("time_verified"))
+    settled = staged(
+        compare_ends(ledger.rows.where(is_open), disk)
+        .withColumns({"time_verified": verified_at, "is_finished": matches})
+        .drop("matches")
+    )
+    ledger.replace(ledger.rows.where(~is_open).unionByName(settled))
+    return settled.select("operation_id", "fname", "time_verified", "is_finished")
+
+
 def close_finished_transfers(
     spark: SparkSession,
     data_dir: str,
@@ -257,22 +311,11 @@ def close_finished_transfers(
     ledger_name: str = "log_file",
 ) -> DataFrame:
     """After a copy, mark the open transfers whose two ends match as finished. Returns all that were open."""
-    ensure_checkpoint_dir(spark)
     now = stated_or_assumed("now", now, output_dir)
     output_dir = output_dir or scratch_dir(spark)
-    ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, ledger_name, output_dir, data_dir))
+    stored = StoredTable(spark, ledger_name, output_dir, data_dir, schema=LOG_FILE)
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
-
-    is_open, matches = F.col("is_finished").eqNullSafe(False), F.col("matches")
-    verified_at = F.when(matches, F.lit(now.isoformat()).cast("timestamp_ntz")).otherwise(F.col("time_verified"))
-    settled = (
-        compare_ends(ledger.where(is_open), disk)
-        .withColumns({"time_verified": verified_at, "is_finished": matches})
-        .drop("matches")
-        .checkpoint()
-    )
-    ledger.where(~is_open).unionByName(settled).write.parquet(next_version(spark, ledger_name, output_dir))
-    return settled.select("operation_id", "fname", "time_verified", "is_finished")
+    return stored.until_committed(lambda ledger: close_transfers(ledger, disk, now))
 
 
 def copy_sessions(
@@ -295,7 +338,8 @@ def copy_sessions(
     now = stated_or_assumed("now", now, output_dir)
     output_dir = output_dir or scratch_dir(spark)
     listing = spark.read.schema(TRANSFER_LISTING).parquet(*table_paths(spark, listing_name, output_dir, data_dir))
-    ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, ledger_name, output_dir, data_dir))
+    stored = StoredTable(spark, ledger_name, output_dir, data_dir, schema=LOG_FILE)
+    ledger = stored.rows
     sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(spark, "log_sensor_file", output_dir, data_dir))
     tasks = spark.read.schema(LOG_TASK).parquet(*table_paths(spark, "log_task", output_dir, data_dir))
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
@@ -346,7 +390,7 @@ def copy_sessions(
         .select("earlier_copy.*", F.lit("reopen").alias("action"))
         .withColumn("is_finished", F.lit(False))
     )
-    last_id = ledger.agg(F.max("operation_id")).first()[0] or 0
+    last_id = greatest_id(ledger)
     inserted = (
         number_rows(listed.where(F.col("earlier_copy").isNull()), ["line_id"], "operation_id", last_id + 1)
         .withColumns({name: F.regexp_replace(name, r"(?<!/)\z", "/") for name in ("src_dirname", "dest_dirname")})
@@ -360,7 +404,7 @@ def copy_sessions(
     settled.where(action == "drop").drop("action").write.parquet(next_version(spark, "dropped_transfers", output_dir))
     untouched = ledger.where(~F.col("is_finished").eqNullSafe(False)).join(reopened, "operation_id", "left_anti")
     changed_ledger = untouched.unionByName(actions.where(action != "drop").drop("action"))
-    changed_ledger.write.parquet(next_version(spark, ledger_name, output_dir, label=label))
+    stored.replace(changed_ledger, label)
     return actions
 
 
@@ -390,7 +434,8 @@ def delete_copied_files(
         raise ValueError("no file is safe to delete without at least one archive volume")
     now, fill_level = stated_or_assumed("now", now, output_dir), stated_or_assumed("fill_level", fill_level, output_dir)
     output_dir = output_dir or scratch_dir(spark)
-    ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, ledger_name, output_dir, data_dir))
+    stored = StoredTable(spark, ledger_name, output_dir, data_dir, schema=LOG_FILE)
+    ledger = stored.rows
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
 
     primary, destination, verified = f"{storage.primary}/", F.col("dest_dirname"), F.col("time_verified")
@@ -453,7 +498,7 @@ def delete_copied_files(
             .withColumn("is_deleted", F.coalesce("marked", "is_deleted"))
             .drop("marked")
         )
-        marked_ledger.write.parquet(next_version(spark, ledger_name, output_dir, label=label))
+        stored.replace(marked_ledger, label)
     return candidates
 
 
@@ -503,7 +548,7 @@ def repair_ledger_paths(spark: SparkSession, data_dir: str, output_dir: str | No
     folder `<subject>_<day>/` in front, except for the kinds of file that never had one.
     """
     output_dir = output_dir or scratch_dir(spark)
-    ledger = spark.read.schema(LOG_FILE).parquet(*table_paths(spark, "log_file", output_dir, data_dir))
+    ledger = StoredTable(spark, "log_file", output_dir, data_dir, schema=LOG_FILE)
 
     is_copy, name = F.col("src_dirname").isNotNull(), F.col("fname")
     lacks_folder = ~name.contains("/") & name.contains("_") & ~name.endswith(".json") & ~name.endswith(".asc")
@@ -514,6 +559,6 @@ def repair_ledger_paths(spark: SparkSession, data_dir: str, output_dir: str | No
         paths[column] = F.when(is_copy & ~directory.endswith("/"), F.concat(directory, F.lit("/"))).otherwise(directory)
     paths["fname"] = F.when(~is_copy & lacks_folder, in_folder).otherwise(name)
 
-    repaired = ledger.withColumn("before", F.array(*paths)).withColumns(paths)
-    repaired.select(*ledger.columns).write.parquet(next_version(spark, "log_file", output_dir))
+    repaired = ledger.rows.withColumn("before", F.array(*paths)).withColumns(paths)
+    ledger.replace(repaired.select(*ledger.rows.columns))
     return repaired.select("operation_id", *paths, (F.array(*paths) != F.col("before")).alias("changed"))

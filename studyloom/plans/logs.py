@@ -17,6 +17,7 @@ from studyloom.operators.skew_safe import number_rows
 from studyloom.plans.ledger import STUDY_STORAGE, Storage
 from studyloom.sources.folders import has_version, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import DISK_FILES, LOG_SENSOR_FILE, LOG_SESSION, LOG_TASK
+from studyloom.sources.stored_table import StoredTable
 
 # The two days on which the recorder logged paths without their session folder.
 FAULT_START = datetime(2024, 7, 1)
@@ -34,8 +35,9 @@ def backfill_sessions(
     it. A run that finds a plan which has not reached the task table finishes that plan instead of making a new one.
     """
     output_dir = output_dir or scratch_dir(spark)
-    tasks = spark.read.schema(LOG_TASK).parquet(*table_paths(spark, "log_task", output_dir, data_dir))
-    sessions = spark.read.schema(LOG_SESSION).parquet(*table_paths(spark, "log_session", output_dir, data_dir))
+    task_log = StoredTable(spark, "log_task", output_dir, data_dir, schema=LOG_TASK)
+    session_log = StoredTable(spark, "log_session", output_dir, data_dir, schema=LOG_SESSION)
+    tasks, sessions = task_log.rows, session_log.rows
 
     def label_of(plan_path: str) -> str:
         return "backfill-" + plan_path.rpartition("/")[2]
@@ -55,21 +57,21 @@ def backfill_sessions(
 
     plan, label = spark.read.schema(BACKFILL_PLAN).parquet(path), label_of(path)
     if not has_version(spark, "log_session", output_dir, label):
-        created = plan.select(*sessions.columns).distinct()
-        created.write.parquet(next_version(spark, "log_session", output_dir, "added", label))
+        session_log.append(plan.select(*sessions.columns).distinct(), label)
     attached = (
         tasks.join(plan.select("log_task_id", F.col("log_session_id").alias("new_id")), "log_task_id", "left")
         .withColumn("log_session_id", F.coalesce("log_session_id", "new_id"))
         .drop("new_id")
     )
-    attached.write.parquet(next_version(spark, "log_task", output_dir, label=label))
+    task_log.replace(attached, label)
     return plan
 
 
 def update_task_subjects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each task the subject of its session, where that is known. Returns all tasks, marking those `updated`."""
     output_dir = output_dir or scratch_dir(spark)
-    tasks = spark.read.schema(LOG_TASK).parquet(*table_paths(spark, "log_task", output_dir, data_dir))
+    task_log = StoredTable(spark, "log_task", output_dir, data_dir, schema=LOG_TASK)
+    tasks = task_log.rows
     sessions = spark.read.schema(LOG_SESSION).parquet(*table_paths(spark, "log_session", output_dir, data_dir))
 
     changes = (
@@ -82,7 +84,7 @@ def update_task_subjects(spark: SparkSession, data_dir: str, output_dir: str | N
     changes.write.parquet(changes_path)
 
     corrected = update_rows(tasks, spark.read.schema(changes.schema).parquet(changes_path), "log_task_id")
-    corrected.drop("updated").write.parquet(next_version(spark, "log_task", output_dir))
+    task_log.replace(corrected.drop("updated"))
     return corrected.select("log_task_id", "log_session_id", "subject_id", "task_id", "updated")
 
 
@@ -95,7 +97,8 @@ def attach_task_files(
     count only as a pair. Where nothing is found, the stored value stays.
     """
     output_dir = output_dir or scratch_dir(spark)
-    tasks = spark.read.schema(LOG_TASK).parquet(*table_paths(spark, "log_task", output_dir, data_dir))
+    task_log = StoredTable(spark, "log_task", output_dir, data_dir, schema=LOG_TASK)
+    tasks = task_log.rows
     disk = spark.read.schema(DISK_FILES).parquet(*table_paths(spark, "disk_files", output_dir, data_dir))
 
     # The start is taken apart rather than formatted, which would pass it through the session's time zone.
@@ -130,7 +133,7 @@ def attach_task_files(
         "task_output_files": F.when(has_pair, F.array("results", "outcomes")).otherwise(F.col("task_output_files")),
     }
     completed = tasks.join(found, "log_task_id", "left").withColumn("before", F.struct(*attached)).withColumns(attached)
-    completed.select(*tasks.columns).write.parquet(next_version(spark, "log_task", output_dir))
+    task_log.replace(completed.select(*tasks.columns))
     return completed.select("log_task_id", *attached, (F.struct(*attached) != F.col("before")).alias("changed"))
 
 
@@ -146,16 +149,16 @@ def repair_sensor_paths(
     Returns the paths of all sensor rows, and whether they `changed`.
     """
     output_dir = output_dir or scratch_dir(spark)
-    sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*table_paths(spark, "log_sensor_file", output_dir, data_dir))
+    sensors = StoredTable(spark, "log_sensor_file", output_dir, data_dir, schema=LOG_SENSOR_FILE)
 
     started_within = F.col("file_start_time") >= F.lit(since.isoformat()).cast("timestamp_ntz")
     ended_within = F.col("file_end_time") < F.lit(until.isoformat()).cast("timestamp_ntz")
     paths = F.col("sensor_file_path")
     in_folders = F.transform(paths, lambda path: F.regexp_replace(path, r"\A([0-9]+_[0-9-]+)_[^/]*\z", "$1/$0"))
-    repaired = sensors.withColumn("before", paths).withColumn(
+    repaired = sensors.rows.withColumn("before", paths).withColumn(
         "sensor_file_path", F.when(started_within & ended_within, in_folders).otherwise(paths)
     )
-    repaired.select(*sensors.columns).write.parquet(next_version(spark, "log_sensor_file", output_dir))
+    sensors.replace(repaired.select(*sensors.rows.columns))
     return repaired.select("log_sensor_file_id", paths, (~paths.eqNullSafe(F.col("before"))).alias("changed"))
 
 

@@ -19,6 +19,7 @@ from studyloom.plans.surveys import HALF_STEP, HALF_STEP_CODE, HALF_STEP_REPORT,
 from studyloom.plans.views import views_rebuild
 from studyloom.sources.folders import next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import DATA_DICTIONARY, FORM_KEY, RATING_SCALES, STUDY_FORMS
+from studyloom.sources.stored_table import StoredTable
 
 # The stored forms that the survey server delivers, with the refreshed table of each.
 FORM_SOURCES = MappingProxyType({"prom": "rc_prom_ataxia"})
@@ -51,31 +52,39 @@ def _form_fields(table: str, columns: Sequence[str], fields: Sequence[StructFiel
     return [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields]
 
 
+def with_form(forms: DataFrame, form: str, table: str, rows: DataFrame) -> DataFrame:
+    """Study forms in which one form is replaced by the rows of a typed table. Events left without any form go."""
+    names = forms.drop(*FORM_KEY).columns
+    if form not in names:
+        raise ValueError(f"the study has no form {form}")
+    filled = F.struct(*_form_fields(table, rows.columns, forms.schema[form].dataType.fields))
+    joined = forms.drop(form).join(rows.select(*FORM_KEY, filled.alias(form)), FORM_KEY, "full")
+    return joined.select(*forms.columns).dropna("all", subset=names)
+
+
+def as_ratings(table: str, rows: DataFrame) -> DataFrame:
+    """The rows of a typed table in the columns of `rating_scales`."""
+    fields = [field for field in StructType.fromDDL(RATING_SCALES) if field.name not in FORM_KEY]
+    return rows.select(*FORM_KEY, *_form_fields(table, rows.columns, fields))
+
+
 def assemble_study_forms(spark: SparkSession, data_dir: str, output_dir: str, sources: Mapping[str, str]) -> None:
     """Replace forms of `study_forms`, or the table `rating_scales`, by the rows of typed survey tables.
 
     `sources` names the table of each, like `{"prom": "rc_prom_ataxia"}`. The other forms stay, and the study forms are
     written in one version. If a table has none of its form's columns, nothing is written.
     """
-    paths = table_paths(spark, "study_forms", output_dir, data_dir, missing_ok=True)
-    stored = spark.read.schema(STUDY_FORMS).parquet(*paths)
-    names = stored.drop(*FORM_KEY).columns
-    if unknown := sorted(set(sources) - {*names, "rating_scales"}):
-        raise ValueError(f"the study has no forms {unknown}")
-
-    forms, ratings = stored, None
+    stored = StoredTable(spark, "study_forms", output_dir, data_dir, schema=STUDY_FORMS, missing_ok=True)
+    forms, ratings = stored.rows, None
     for form, table in sources.items():
         rows = spark.read.parquet(*table_paths(spark, table, output_dir, data_dir))
         if form == "rating_scales":
-            fields = [field for field in StructType.fromDDL(RATING_SCALES) if field.name not in FORM_KEY]
-            ratings = rows.select(*FORM_KEY, *_form_fields(table, rows.columns, fields))
+            ratings = as_ratings(table, rows)
         else:
-            filled = F.struct(*_form_fields(table, rows.columns, stored.schema[form].dataType.fields))
-            forms = forms.drop(form).join(rows.select(*FORM_KEY, filled.alias(form)), FORM_KEY, "full")
+            forms = with_form(forms, form, table, rows)
 
-    if forms is not stored:
-        assembled = forms.select(*stored.columns).dropna("all", subset=names)
-        assembled.write.parquet(next_version(spark, "study_forms", output_dir))
+    if forms is not stored.rows:
+        stored.replace(forms)
     if ratings is not None:
         ratings.write.parquet(next_version(spark, "rating_scales", output_dir))
 

@@ -25,6 +25,7 @@ from studyloom.operators.skew_safe import contract_to_stars, follow_chains
 from studyloom.plans.dictionary import SUBJECT_FORM
 from studyloom.sources.folders import ensure_checkpoint_dir, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import COMPLETE, IDENTITY, SUBJECTS, SURVEY_EXPORT
+from studyloom.sources.stored_table import StoredTable
 
 UNIQUE_KEYS = {"subject_id": ["subject_id"], "identity": IDENTITY}
 
@@ -95,8 +96,8 @@ def subject_load(
 
     loaded = []
     for target, projects in targets.items():
-        stored = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, target, output_dir, data_dir, missing_ok=True))
-        entries = rows.dropna(subset=IDENTITY)
+        table = StoredTable(spark, target, output_dir, data_dir, schema=SUBJECTS, missing_ok=True)
+        stored, entries = table.rows, rows.dropna(subset=IDENTITY)
         if projects is not None:
             entries = entries.where(F.col("project").isin(*projects))
 
@@ -127,9 +128,7 @@ def subject_load(
         )
         renamed = update_rows(stored, renames, "subject_id", match="stored_id").drop("updated")
 
-        path = next_version(spark, target, output_dir)
-        upsert(renamed, incoming.drop("old_subject_id"), ["subject_id"], "row_id").write.parquet(path)
-        subjects = spark.read.schema(SUBJECTS).parquet(path)
+        subjects = table.replace(upsert(renamed, incoming.drop("old_subject_id"), ["subject_id"], "row_id"))
         loaded.append(subjects)
 
         repeated = subjects.groupBy(*IDENTITY).count().where(F.col("count") > 1)
@@ -174,14 +173,15 @@ def insert_strict(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_dir(spark)
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", output_dir, data_dir))
-    stored = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", output_dir, data_dir))
+    table = StoredTable(spark, "subjects", output_dir, data_dir, schema=SUBJECTS)
+    stored = table.rows
     entries = subject_rows(export).dropna(subset=IDENTITY).drop("project", "answers", "completed")
     batch = conform_batch(stored, entries, "row_id").checkpoint()
 
     conflicts = insert_conflicts(stored, batch, UNIQUE_KEYS, "row_id")
     violations = conflicts.select("row_id", "key_name", "subject_id", "conflict_with").checkpoint()
     if violations.isEmpty():
-        batch.drop("row_id").write.parquet(next_version(spark, "subjects", output_dir, "added"))
+        table.append(batch.drop("row_id"))
     return violations
 
 
@@ -190,12 +190,12 @@ def insert_skip_conflicts(spark: SparkSession, data_dir: str, output_dir: str |
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_dir(spark)
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", output_dir, data_dir))
-    stored = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", output_dir, data_dir))
+    table = StoredTable(spark, "subjects", output_dir, data_dir, schema=SUBJECTS)
+    stored = table.rows
     batch = subject_rows(export).dropna(subset=IDENTITY).select(*stored.columns, "row_id").checkpoint()
 
-    inserted = rows_without_conflict(stored, batch, UNIQUE_KEYS, "row_id").drop("row_id")
-    inserted.write.parquet(next_version(spark, "subjects", output_dir, "added"))
-    return spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", output_dir, data_dir))
+    table.append(rows_without_conflict(stored, batch, UNIQUE_KEYS, "row_id").drop("row_id"))
+    return table.reopened().rows
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -205,13 +205,11 @@ def upsert_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output_dir = output_dir or scratch_dir(spark)
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", output_dir, data_dir))
-    stored = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", output_dir, data_dir))
+    table = StoredTable(spark, "subjects", output_dir, data_dir, schema=SUBJECTS)
+    stored = table.rows
     supplied = [name for name in stored.columns if name not in ("birthplace", "old_subject_id")]
     batch = subject_rows(export).dropna(subset=IDENTITY).select(*supplied, "row_id")
-
-    path = next_version(spark, "subjects", output_dir)
-    upsert(stored, batch, ["subject_id"], "row_id").write.parquet(path)
-    return spark.read.schema(SUBJECTS).parquet(path)
+    return table.replace(upsert(stored, batch, ["subject_id"], "row_id"))
 
 
 def upsert_by_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -223,13 +221,14 @@ def upsert_by_identity(spark: SparkSession, data_dir: str, output_dir: str | Non
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_dir(spark)
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", output_dir, data_dir))
-    stored = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", output_dir, data_dir))
+    table = StoredTable(spark, "subjects", output_dir, data_dir, schema=SUBJECTS)
+    stored = table.rows
     batch = subject_rows(export).dropna(subset=IDENTITY).select(*stored.columns, "row_id")
 
     merged = upsert(stored, batch, IDENTITY, "row_id", update=["subject_id", "old_subject_id"]).checkpoint()
     clashes = merged.groupBy("subject_id").count().where(F.col("count") > 1).checkpoint()
     if clashes.isEmpty():
-        merged.write.parquet(next_version(spark, "subjects", output_dir))
+        table.replace(merged)
     key_clash = F.col("count").isNotNull().alias("key_clash")
     return merged.join(clashes, "subject_id", "left").select(*stored.columns, key_clash)
 
@@ -243,12 +242,13 @@ def upsert_conditional(spark: SparkSession, data_dir: str, output_dir: str | Non
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_dir(spark)
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", output_dir, data_dir))
-    stored = spark.read.schema(SUBJECTS).parquet(*table_paths(spark, "subjects", output_dir, data_dir))
+    table = StoredTable(spark, "subjects", output_dir, data_dir, schema=SUBJECTS)
+    stored = table.rows
     batch = subject_rows(export).dropna(subset=IDENTITY).select(*stored.columns, "row_id")
 
     any_equal = ["last_name_birth", "date_of_birth_subject"]
     merged = upsert_where(stored, batch, ["subject_id"], "row_id", any_equal).checkpoint()
-    merged.select(*stored.columns).write.parquet(next_version(spark, "subjects", output_dir))
+    table.replace(merged.select(*stored.columns))
     return merged
 
 

@@ -1,15 +1,13 @@
 """Upkeep of any stored table: creating, changing, reading and copying it, and checking its keys and references.
 
-Parquet enforces no rules. A table made by `create_table` carries its own in the metadata of its columns, where they
-are stored and copied together with the rows, and the jobs that change it check them before they write.
+Parquet enforces no rules, so every change here goes through `StoredTable`, which does. A change that overlaps with that
+of another job is worked out again on the table as that job left it.
 """
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +19,13 @@ from studyloom.operators.row_changes import (
     conform_batch,
     quoted,
     rows_without_conflict,
-    update_rows,
     upsert,
     upsert_where,
 )
 from studyloom.operators.skew_safe import number_rows
 from studyloom.sources.folders import ensure_checkpoint_dir, list_tables, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import LOG_FILE, LOG_SESSION, SUBJECTS
+from studyloom.sources.stored_table import REFERENCE_COLUMNS, REFERENCES_TABLE, RuleBroken, StoredTable, broken_keys
 
 log = logging.getLogger(__name__)
 
@@ -74,25 +72,57 @@ def create_table(
     """Create an empty table from a list of columns like `id string, age int`.
 
     `references` names the parent table of a column. A `serial` column is a prefix, possibly empty, followed by a
-    number, and is filled in for rows that omit it.
+    number, and is filled in for rows that omit it. No number is given out twice, even after its row has been deleted.
     """
-    if table_paths(spark, table, folder, missing_ok=True):
+    absent = StoredTable(spark, table, folder, schema=columns, missing_ok=True)
+    if absent.paths:
         raise FileExistsError(f"table {table} already exists")
     schema = StructType.fromDDL(columns)
     for key_name, key in {"primary": primary_key, **(unique_keys or {})}.items():
         for name in key:
             schema[name].metadata.setdefault("keys", []).append(key_name)
-    for name, parent in (references or {}).items():
-        schema[name].metadata["references"] = parent
     for name, prefix in (serial or {}).items():
-        schema[name].metadata["serial"] = prefix
-    spark.createDataFrame([], schema).write.parquet(next_version(spark, table, folder))
+        schema[name].metadata.update(serial=prefix, reached=0)
+    for name, parent in (references or {}).items():
+        if name not in schema.names or (parent != table and name not in scan_table(spark, folder, parent).columns):
+            raise ValueError(f"tables {table} and {parent} must both have the column {name}")
+    absent.replace(spark.createDataFrame([], schema).limit(0))
+    if references:
+        declare_references(spark, folder, folder, [(table, name, parent) for name, parent in references.items()])
+
+
+def declare_references(
+    spark: SparkSession, data_dir: str, output_dir: str, references: Sequence[tuple[str, str, str]] | None = None
+) -> None:
+    """Bind every later change to references of (child table, column, parent table), by default those of the study.
+
+    No change may then add a child without its parent, or delete or re-key a parent that has children. Orphans that are
+    already there stay, and no table is rewritten.
+    """
+    if references is None:
+        references = [(child, column, parent) for child, column, _, parent in REFERENCES]
+    for table in {name for child, _, parent in references for name in (child, parent)}:
+        needed = [column for child, column, parent in references if table in (child, parent)]
+        scan_table(spark, [output_dir, data_dir], table, needed)
+    added = spark.createDataFrame(references, REFERENCE_COLUMNS).coalesce(1)
+    declared = StoredTable(spark, REFERENCES_TABLE, output_dir, data_dir, schema=REFERENCE_COLUMNS, missing_ok=True)
+    declared.until_committed(lambda stored: stored.replace(stored.rows.unionByName(added).distinct()))
 
 
-def drop_table(spark: SparkSession, folder: str, table: str) -> None:
-    """Make a table absent, if it is not already. Its files stay where they are."""
-    if table_paths(spark, table, folder, missing_ok=True):
-        spark.range(0).write.parquet(next_version(spark, table, folder, "dropped"))
+def drop_table(spark: SparkSession, folder: str, table: str, cascade: bool = False) -> None:
+    """Make a table absent, if it is not already. Its files stay where they are.
+
+    A table that others refer to is dropped only with `cascade`, which lifts those references and deletes no child.
+    """
+    if not table_paths(spark, table, folder, missing_ok=True):
+        return
+    declared = StoredTable(spark, REFERENCES_TABLE, folder, schema=REFERENCE_COLUMNS, missing_ok=True)
+    is_involved = (F.col("child") == table) | (F.col("parent") == table)
+    if involved := {reference.child for reference in declared.rows.where(is_involved).collect()}:
+        if involved != {table} and not cascade:
+            raise RuleBroken(f"table {table} is referred to by {', '.join(sorted(involved - {table}))}")
+        declared.delete(is_involved)
+    spark.range(0).write.parquet(next_version(spark, table, folder, "dropped"))
 
 
 def alter_table(
@@ -102,22 +132,39 @@ def alter_table(
     drop: Sequence[str] = (),
     add: Mapping[str, str] | None = None,
     defaults: Mapping[str, Any] | None = None,
+    serial: Mapping[str, str] | None = None,
 ) -> None:
-    """Drop columns, add columns (name to type) that are null in the stored rows, and set defaults for later inserts."""
-    rows = spark.read.parquet(*table_paths(spark, table, folder))
-    for name in drop:
-        if name not in rows.columns or rows.schema[name].metadata.get("keys"):
-            raise ValueError(f"column {name} of table {table} does not exist or is part of a key")
-        rows = rows.drop(name)
-    for name, spark_type in (add or {}).items():
-        if name.lower() in map(str.lower, rows.columns):
-            raise ValueError(f"table {table} already has a column {name}")
-        rows = rows.withColumn(name, F.lit(None).cast(spark_type))
-    for name, value in (defaults or {}).items():
-        metadata = {**rows.schema[name].metadata, "default": value}
-        with_default = F.col(quoted(name)).alias(name, metadata=metadata)
-        rows = rows.select(*(with_default if column == name else quoted(column) for column in rows.columns))
-    rows.write.parquet(next_version(spark, table, folder))
+    """Drop columns, add columns (name to type) that are null in the stored rows, and set defaults for later inserts.
+
+    `serial` makes a column's default a prefix and a running number, which goes on from the highest that it has held.
+    """
+
+    def alter(stored: StoredTable) -> None:
+        rows = stored.rows
+        for name in drop:
+            is_bound = stored.rules[name].get("keys") or any(link.column_name == name for link in stored.references)
+            if name not in rows.columns or is_bound:
+                raise ValueError(f"column {name} of table {table} does not exist or is part of a key or reference")
+            rows = rows.drop(name)
+            del stored.rules[name]
+        for name, spark_type in (add or {}).items():
+            if name.lower() in map(str.lower, rows.columns):
+                raise ValueError(f"table {table} already has a column {name}")
+            rows = rows.withColumn(name, F.lit(None).cast(spark_type))
+        for rule, values in (("default", defaults), ("serial", serial)):
+            for name, value in (values or {}).items():
+                if name not in rows.columns:
+                    raise ValueError(f"table {table} has no column {name}")
+                stored.rules[name][rule] = value
+        stored.replace(rows)
+
+    StoredTable(spark, table, folder).until_committed(alter)
+
+
+def compact_table(spark: SparkSession, data_dir: str, output_dir: str, table: str) -> None:
+    """Rewrite a table that many small appends have built as one version of well-sized files. No row changes."""
+    scattered = StoredTable(spark, table, output_dir, data_dir)
+    scattered.until_committed(lambda stored: stored.replace(stored.rows.hint("rebalance")))
 
 
 def insert_rows(
@@ -131,7 +178,7 @@ def insert_rows(
     update: Sequence[str] | None = None,
     where: RowFunction | Sequence[str] | None = None,
 ) -> None:
-    """Insert a batch all or nothing, as if row by row along its integer column `order`.
+    """Insert a batch all or nothing, as if row by row along its column `order`, whose values must differ.
 
     A row whose key is taken raises an 'error', is passed over ('skip') or makes an 'update' of the stored row. An
     update goes by `key` (by default the primary key), sets the `update` columns (by default all that are supplied)
@@ -140,112 +187,51 @@ def insert_rows(
     if on_conflict not in ("error", "skip", "update"):
         raise ValueError(f"on_conflict must be 'error', 'skip' or 'update', not {on_conflict!r}")
     ensure_checkpoint_dir(spark)
-    stored = spark.read.parquet(*table_paths(spark, table, folder))
-    keys = _unique_keys(stored.schema)
-
-    for field in stored.schema:
-        prefix = field.metadata.get("serial")
-        if prefix is not None and field.name not in batch.columns:
-            number = F.substr(F.col(quoted(field.name)).cast("string"), F.lit(len(prefix) + 1)).try_cast("bigint")
-            last_number = stored.agg(F.max(number)).first()[0] or 0
-            batch = number_rows(batch, [quoted(order)], field.name, last_number + 1)
-            batch = batch.withColumn(field.name, F.concat(F.lit(prefix), F.col(quoted(field.name)).cast("string")))
-
-    if on_conflict == "update":
-        key = key or keys.get("primary")
-        if not key:
-            raise ValueError(f"table {table} has no primary key to update by")
-        if where is None:
-            merged = upsert(stored, batch, key, order, update)
+
+    def insert(stored: StoredTable) -> None:
+        rows, keys = stored.with_serial_keys(batch, order), stored.unique_keys()
+        if on_conflict == "update":
+            conflict_key = key or keys.get("primary")
+            if not conflict_key:
+                raise ValueError(f"table {table} has no primary key to update by")
+            if where is None:
+                merged = upsert(stored.rows, rows, conflict_key, order, update)
+            else:
+                merged = upsert_where(stored.rows, rows, conflict_key, order, where, update).drop("applied", "refused")
+            stored.replace(conform_batch(stored.rows, merged).checkpoint())
         else:
-            merged = upsert_where(stored, batch, key, order, where, update).drop("applied", "refused")
-        merged = conform_batch(stored, merged).checkpoint()
-        _enforce_rules(spark, folder, merged)
-        merged.write.parquet(next_version(spark, table, folder))
-    else:
-        rows = conform_batch(stored, batch, order)
-        if on_conflict == "skip" and keys:
-            rows = rows_without_conflict(stored, rows, keys, order)
-        rows = rows.select(*map(quoted, stored.columns)).checkpoint()
-        _enforce_rules(spark, folder, rows, added_to=stored)
-        rows.write.parquet(next_version(spark, table, folder, "added"))
+            rows = conform_batch(stored.rows, rows, order)
+            if on_conflict == "skip" and keys:
+                rows = rows_without_conflict(stored.rows, rows, keys, order)
+            stored.append(rows.select(*map(quoted, stored.rows.columns)).checkpoint())
+
+    StoredTable(spark, table, folder).until_committed(insert)
 
 
 def update_table(
     spark: SparkSession, folder: str, table: str, changes: DataFrame, key: str, match: str | None = None
 ) -> None:
     """Set the columns that `changes` holds in the rows that it names by `key`, or in its own column `match`."""
-    ensure_checkpoint_dir(spark)
-    stored = spark.read.parquet(*table_paths(spark, table, folder))
-    if not changes.groupBy(quoted(match or key)).count().where(F.col("count") > 1).isEmpty():
-        raise ValueError("the changes name a row twice")
-    updated = conform_batch(stored, update_rows(stored, changes, key, match).drop("updated")).checkpoint()
-    _enforce_rules(spark, folder, updated)
-    updated.write.parquet(next_version(spark, table, folder))
-
-
-def _unique_keys(schema: StructType) -> dict[str, list[str]]:
-    """The columns of each key that `create_table` noted in a schema."""
-    keys = defaultdict(list)
-    for field in schema:
-        for key_name in field.metadata.get("keys", ()):
-            keys[key_name].append(field.name)
-    return keys
-
-
-def _enforce_rules(spark: SparkSession, folder: str, rows: DataFrame, added_to: DataFrame | None = None) -> None:
-    """Raise if rows break a key, a reference or an id format, alone or when they are `added_to` the stored ones.
-
-    The message holds no values, since keys may be personal data.
-    """
-    offenders = {}
-    for key_name, key in _unique_keys(rows.schema).items():
-        rivals = rows if added_to is None else rows.unionByName(added_to.join(rows, key, "left_semi"))
-        offenders[f"the {key_name} key"] = broken_keys(rivals, key, primary=key_name == "primary")
-    for field in rows.schema:
-        value = F.col(quoted(field.name))
-        if "references" in field.metadata:
-            parent = spark.read.parquet(*table_paths(spark, field.metadata["references"], folder))
-            used = rows.where(value.isNotNull()).select(value).distinct()
-            offenders[f"the reference of {field.name}"] = used.join(parent, field.name, "left_anti")
-        if "serial" in field.metadata:
-            pattern = rf"\A{re.escape(field.metadata['serial'])}[0-9]+\z"
-            offenders[f"the format of {field.name}"] = rows.where(~value.cast("string").rlike(pattern))
-    for rule, offending in offenders.items():
-        if not offending.isEmpty():
-            raise ValueError(f"the change would break {rule}")
-
-
-def broken_keys(rows: DataFrame, key: Sequence[str], primary: bool) -> DataFrame:
-    """The values that break a key, with their `problem` and `row_count`. A null offends only in a primary key."""
-    has_null = reduce(or_, (F.isnull(quoted(name)) for name in key))
-    return (
-        (rows if primary else rows.where(~has_null))
-        .groupBy(*map(quoted, key))
-        .agg(F.when(has_null, "null").otherwise("duplicate").alias("problem"), F.count("*").alias("row_count"))
-        .where((F.col("problem") == "null") | (F.col("row_count") > 1))
-    )
+    StoredTable(spark, table, folder).until_committed(lambda stored: stored.update(changes, key, match))
 
 
 def delete_rows(
     spark: SparkSession, data_dir: str, output_dir: str, table: str, condition: Column | None = None
 ) -> DataFrame:
     """Delete the rows for which the condition is true, or all without one, and return the rest. Unknown is not true."""
-    rows = spark.read.parquet(*table_paths(spark, table, output_dir, data_dir))
-    kept = rows.limit(0) if condition is None else rows.where(~condition.eqNullSafe(True))
-    path = next_version(spark, table, output_dir)
-    kept.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    condition = F.lit(True) if condition is None else condition
+    return StoredTable(spark, table, output_dir, data_dir).until_committed(lambda stored: stored.delete(condition))
+
+
+def is_long_gone() -> Column:
+    """Whether a ledger row is from before 2024 and about a file that was removed from primary storage."""
+    is_old = F.col("time_verified") < F.lit("2024-01-01").cast("timestamp_ntz")
+    return F.col("is_deleted") & F.col("dest_dirname").startswith("/nas/") & is_old
 
 
 def purge_ledger_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the ledger rows from before 2024 of files that were removed from primary storage; returns the rest."""
-    long_gone = (
-        F.col("is_deleted")
-        & F.col("dest_dirname").startswith("/nas/")
-        & (F.col("time_verified") < F.lit("2024-01-01").cast("timestamp_ntz"))
-    )
-    return delete_rows(spark, data_dir, output_dir or scratch_dir(spark), "log_file", long_gone)
+    return delete_rows(spark, data_dir, output_dir or scratch_dir(spark), "log_file", is_long_gone())
 
 
 def scan_table(
@@ -304,7 +290,7 @@ def ledger_backup_copy(
     output_dir = output_dir or scratch_dir(spark)
     if table_paths(spark, target, output_dir, data_dir, missing_ok=True):
         raise FileExistsError(f"table {target} already exists")
-    rows = spark.read.parquet(*table_paths(spark, table, output_dir, data_dir))
+    rows = StoredTable(spark, table, output_dir, data_dir).rows
     path = next_version(spark, target, output_dir)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -8,13 +8,8 @@ new ones are complete, so a job that changes a table writes a numbered version b
     log_file/00000002-whole/    the table in full, superseding everything before it
     log_file/00000003-dropped/  the table no longer exists
 
-A stream keeps a keyed table in `bucket=<number>` subfolders, so that a batch rewrites only what it touches::
-
-    responses/00000001-split/   the table in full, by bucket
-    responses/00000002-patch/   some buckets in full, each superseding its earlier folder
-
-A version counts once Spark has put its `_SUCCESS` marker there. A stopped job therefore leaves the table as it was,
-and nothing is ever overwritten. A table should have one writer at a time.
+A version counts once its `_SUCCESS` marker is there, so a stopped job leaves the table as it was. Jobs that work out a
+table's next rows from its present ones go through `StoredTable`, which notices another writer.
 """
 
 import atexit
@@ -22,11 +17,14 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>whole|added|dropped|split|patch)(?:-(?P<label>.+))?")
+VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>whole|added|dropped)(?:-(?P<label>.+))?")
+
+# The label of a version that a stream keeps current, in folders `part=<number>` that mean nothing to its readers.
+LIVE = "live"
 
 # Table names can come from the data, so none may lead out of its folder or act as a pattern.
 TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
@@ -35,81 +33,111 @@ TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
 Folders = str | Sequence[str]
 
 
-def table_paths(spark: SparkSession, table: str, *layers: Folders, missing_ok: bool = False) -> list[str]:
-    """The Parquet paths that make up a table now: its last whole version and the rows added since.
+def table_paths(
+    spark: SparkSession, table: str, *layers: Folders, missing_ok: bool = False, without_live: bool = False
+) -> list[str]:
+    """The Parquet paths that make up a table now, newest first: its last whole version and the rows added since.
 
-    Folders are searched in the order given, so a trial folder can be laid over the study's own.
+    Folders are searched in the order given, so a trial folder can be laid over the study's own. `without_live` gives
+    the table as it would be if no stream had kept it.
     """
     folders = [folder for layer in layers for folder in (layer if isinstance(layer, list | tuple) else [layer])]
 
-    def finished_versions() -> Iterator[tuple[str, str]]:
+    def versions() -> Iterator[tuple[str, str]]:
         for folder in folders:
-            files, home, versions = _list_versions(spark, table, folder)
-            for version in versions:
-                if files.exists(home.suffix(f"/{version[0]}/_SUCCESS")):
-                    yield version["kind"], f"{home}/{version[0]}"
+            for path in finished_versions(spark, table, folder):
+                kind, label = _parsed(path).group("kind", "label")
+                if label != LIVE:
+                    yield kind, path
+                elif not without_live:
+                    yield kind, f"{path}/part=*"
+            files, home = _home(spark, table, folder)
             if files.exists(home.suffix(".parquet")):
                 yield "whole", f"{home}.parquet"
 
-    paths, buckets = [], {}
-    for kind, path in finished_versions():
-        if kind in ("split", "patch"):
-            buckets = {name: f"{path}/{name}" for name in _list_folder(spark, path)[2] if "=" in name} | buckets
-        elif kind != "dropped" and path not in paths:
+    paths = []
+    for kind, path in versions():
+        if kind != "dropped" and path not in paths:
             paths.append(path)
-        if kind not in ("added", "patch"):
+        if kind != "added":
             break
-    paths += buckets.values()
     if not paths and not missing_ok:
         raise FileNotFoundError(f"there is no table {table} in {folders[-1]}")
     return paths
 
 
+def finished_versions(spark: SparkSession, table: str, folder: str) -> list[str]:
+    """The paths of all finished versions of a table in one folder, newest first."""
+    return _find_versions(spark, table, folder, "/_SUCCESS")
+
+
 def next_version(spark: SparkSession, table: str, folder: str, kind: str = "whole", label: str | None = None) -> str:
-    """The path to write a table's next version to; `kind` is 'whole', 'added', 'dropped', 'split' or 'patch'.
+    """The path to write a table's next version to; `kind` is 'whole', 'added' or 'dropped'.
 
     A `label` becomes visible together with the rows, so a job can tell from `has_version` how far it got.
     """
-    _, home, versions = _list_versions(spark, table, folder)
-    number = int(versions[0]["number"]) + 1 if versions else 1
-    path = f"{home}/{number:08d}-{kind}"
+    versions = _find_versions(spark, table, folder)
+    number = int(_parsed(versions[0])["number"]) + 1 if versions else 1
+    path = f"{_home(spark, table, folder)[1]}/{number:08d}-{kind}"
     return f"{path}-{label}" if label else path
 
 
 def has_version(spark: SparkSession, table: str, folder: str, label: str) -> bool:
     """Whether a version with this label was written to its end."""
-    files, home, versions = _list_versions(spark, table, folder)
-    return any(files.exists(home.suffix(f"/{found[0]}/_SUCCESS")) for found in versions if found["label"] == label)
+    return any(_parsed(path)["label"] == label for path in finished_versions(spark, table, folder))
+
+
+def mark_finished(spark: SparkSession, path: str, confirm: Callable[[], None] = lambda: None) -> None:
+    """Let a version that was written without a marker count. If `confirm` then raises, the new marker is taken back."""
+    files, marker = file_system(spark, f"{path}/_SUCCESS")
+    files.create(marker, False).close()
+    try:
+        confirm()
+    except Exception:
+        files.delete(marker, False)
+        raise
 
 
 def list_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the tables in a folder, sorted."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    entries = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
-    names = {entry.getPath().getName().removesuffix(".parquet") for entry in entries}
+    files, root = file_system(spark, str(folder))
+    names = {entry.getPath().getName().removesuffix(".parquet") for entry in files.listStatus(root)}
     candidates = sorted(filter(TABLE_NAME.fullmatch, names))
     return [name for name in candidates if table_paths(spark, name, folder, missing_ok=True)]
 
 
-def _list_versions(spark: SparkSession, table: str, folder: str) -> tuple:
-    """The Hadoop file system and path of a table's versions, and their parsed names from newest to oldest."""
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in full."""
+    named = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = named.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(named)
+
+
+def _home(spark: SparkSession, table: str, folder: str) -> tuple:
+    """The `file_system` of the folder that holds a table's versions."""
     if not TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table!r} cannot be the name of a table")
-    files, home, names = _list_folder(spark, f"{folder}/{table}")
-    return files, home, [version for name in sorted(names, reverse=True) if (version := VERSION_NAME.fullmatch(name))]
+    return file_system(spark, f"{folder}/{table}")
+
+
+def _parsed(path: str) -> re.Match | None:
+    """The `number`, `kind` and `label` in the path of a version."""
+    return VERSION_NAME.fullmatch(path.rpartition("/")[2])
 
 
-def _list_folder(spark: SparkSession, folder: str) -> tuple:
-    """The Hadoop file system and path of a folder, and the names in it; none if it does not exist."""
-    home = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = home.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = []
-    if files.exists(home):
-        # A stream leaves thousands of versions, so their paths are fetched from the JVM as one text, not one by one.
-        entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(home))
-        listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries).strip("{}")
-        names = [path.rpartition("/")[2] for path in listing.split(",")]
-    return files, files.makeQualified(home), names
+def _find_versions(spark: SparkSession, table: str, folder: str, holding: str = "") -> list[str]:
+    """The paths of a table's versions, newest first; only those in which the path `holding` exists."""
+    files, home = _home(spark, table, folder)
+    if not files.exists(home):
+        return []
+    # A stream may add thousands of versions, so they are found by one pattern and fetched from the JVM as one text.
+    home = str(home)
+    literal_home = re.sub(r"[][*?{}\\]", r"\\\g<0>", home)
+    matches = files.globStatus(file_system(spark, f"{literal_home}/*{holding}")[1])
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths).strip("{}")
+    names = filter(None, (_parsed(path.removesuffix(holding)) for path in listing.split(",")))
+    return sorted((f"{home}/{name[0]}" for name in names), reverse=True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -132,8 +160,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession) -> str:
     """Make an empty folder that every executor can reach and that lasts until the application ends."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, folder = file_system(spark, f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}")
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return folder.toString()

@@ -122,6 +122,37 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result, column):
+    """How many rows running a DataFrame takes from the files of the table that has a given column."""
+    result.collect()
+    counts, steps = {}, [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind, children = step.getClass().getSimpleName(), step.children()
+        steps += [children.apply(place) for place in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            steps.append(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        elif kind == "FileSourceScanExec" and column in step.schema().fieldNames():
+            counts[step.id()] = step.metrics().apply("numOutputRows").value()
+    return sum(counts.values())
+
+
+@contextmanager
+def overlapped(table, other_job):
+    """Let another job run from start to end between the block's first write to a table and its commit."""
+    write, pending = DataFrameWriter.parquet, [other_job]
+
+    def write_later(writer, path):
+        write(writer, path)
+        if pending and Path(path).parent.name == table:
+            pending.pop()()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_later)
+        yield
+    assert not pending
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a block."""
