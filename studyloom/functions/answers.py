@@ -4,7 +4,7 @@ Spark's own parsers are forgiving: `from_json` ignores trailing garbage, and cas
 `2024-2-9` or `1e3`. Study data has to be taken exactly or refused, and these expressions draw that line.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What the export writes for a question that was not answered.
@@ -22,6 +22,14 @@ DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
 
 
+def _first_fault(is_one_object: Column, has_error: Column) -> Column:
+    return (
+        F.when(F.col("record_id").isNull() | F.col("redcap_event_name").isNull(), "no record or event")
+        .when(~is_one_object, "payload is not a whole JSON object")
+        .when(has_error, "the server answered with an error")
+    )
+
+
 def export_fault() -> Column:
     """Why a row of `survey_export` cannot be used; null if it can.
 
@@ -35,16 +43,37 @@ def export_fault() -> Column:
     expected = F.array(F.struct(F.lit(None).cast("bigint").alias("_end")), F.struct(end_mark.alias("_end")))
     is_one_object = F.from_json(wrapped, "array<struct<_end: bigint>>", strict).eqNullSafe(expected)
     could_spell_error = payload.contains("error") | payload.contains("\\u00")
-    return (
-        F.when(F.col("record_id").isNull() | F.col("redcap_event_name").isNull(), "no record or event")
-        .when(~is_one_object, "payload is not a whole JSON object")
-        .when(
-            could_spell_error & F.array_contains(F.json_object_keys(payload), "error"),
-            "the server answered with an error",
-        )
+    return _first_fault(is_one_object, could_spell_error & F.array_contains(F.json_object_keys(payload), "error"))
+
+
+def with_answers(export: DataFrame) -> DataFrame:
+    """Rows of `survey_export` with their `answers` as a variant and their `fault`, both from one parse of the payload.
+
+    The faults are those of `export_fault`, and the same end mark proves that the object is whole. A variant cannot hold
+    a key twice, so such a payload, whose answer is in doubt anyway, does not count as an object here.
+    """
+    payload, parsed = F.col("payload"), F.col("_parsed")
+    end_mark = F.xxhash64(payload)
+    is_whole = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(end_mark)
+    has_error = F.try_variant_get(parsed, "$[0].error", "variant").isNotNull()
+    wrapped = F.concat(F.lit("["), payload, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    return export.withColumn("_parsed", F.try_parse_json(wrapped)).select(
+        *export.columns,
+        F.try_variant_get(parsed, "$[0]", "variant").alias("answers"),
+        _first_fault(is_whole & payload.rlike(r"\A\s*\{"), has_error).alias("fault"),
     )
 
 
+def answer_map() -> Column:
+    """The variant `answers` as a map of texts."""
+    return F.col("answers").cast("map<string,string>")
+
+
+def answer_text(key: str) -> Column:
+    """One text of the variant `answers`, found by binary search unless its key cannot be written as a path."""
+    return answer_map()[key] if '"' in key or not key else F.variant_get("answers", f'$["{key}"]', "string")
+
+
 def parse_answer(text: Column, database_type: str = "text") -> Column:
     """An exported text as a value of a database type; null if it is missing or is not such a value.
 

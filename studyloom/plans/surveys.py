@@ -9,16 +9,25 @@ Without `output_dir`, a job is a trial in scratch space.
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from studyloom.functions.answers import BOX_SEPARATOR, DECIMAL_NUMBER, MISSING_TEXTS, export_fault, parse_answer
+from pyspark.sql.types import StructType
+
+from studyloom.functions.answers import (
+    BOX_SEPARATOR,
+    DECIMAL_NUMBER,
+    MISSING_TEXTS,
+    answer_map,
+    answer_text,
+    export_fault,
+    parse_answer,
+    with_answers,
+)
 from studyloom.operators.row_changes import quoted
 from studyloom.operators.skew_safe import combine_per_key, number_rows
 from studyloom.plans.dictionary import (
@@ -33,6 +42,7 @@ from studyloom.plans.dictionary import (
 )
 from studyloom.sources.folders import ensure_checkpoint_dir, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import COMPLETE, DATA_DICTIONARY, FORM_KEY, RESPONSE_KEY, SURVEY_EXPORT
+from studyloom.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +59,7 @@ class Project:
 MAIN = Project("main", completed_only=True)
 SATELLITE = Project("satellite")
 WEARABLES = Project("wearables", table_prefix="wear_")
+PROJECTS = {project.name: project for project in (MAIN, SATELLITE, WEARABLES)}
 
 # A report of these projects holds the fields of all their forms, which then count as the one form `ALL_FORMS`.
 SINGLE_FORM_PROJECTS = [WEARABLES.name]
@@ -103,20 +114,23 @@ def _with_database_type(rows: DataFrame, allowed: DataFrame) -> DataFrame:
     )
 
 
-def _held_columns(responses: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Per report and column, the number of `responses` that hold it and its type. A checkbox's boxes are one column."""
-    names = F.transform(F.json_object_keys("payload"), lambda key: F.substring_index(key, BOX_SEPARATOR, 1))
+def _held_columns(responses: DataFrame, allowed: DataFrame, keys: Column) -> DataFrame:
+    """Per report and column, the number of `responses` that hold it and its type. A checkbox's boxes are one column.
+
+    The responses without any of the `keys` are counted under a null `column_name`.
+    """
+    names = F.transform(keys, lambda key: F.substring_index(key, BOX_SEPARATOR, 1))
     counts = (
         responses.where(F.col("report") != SUBJECT_FORM)
-        .select("project", "report", F.explode(F.array_distinct(names)).alias("column_name"))
+        .select("project", "report", F.explode_outer(F.array_distinct(names)).alias("column_name"))
         .groupBy("project", "report", "column_name")
         .agg(F.count("*").alias("responses"))
     )
     return _with_database_type(counts, allowed)
 
 
-def _ill_typed_values(responses: DataFrame, allowed: DataFrame) -> DataFrame:
-    """The answers that are not a value of their column's type, with the row they stand in."""
+def _ill_typed_values(responses: DataFrame, allowed: DataFrame, texts: Column) -> DataFrame:
+    """The answers in the map `texts` that are not a value of their column's type, with the row they stand in."""
     value, database_type = F.col("raw_value"), F.col("database_type")
     is_half_step = (
         (value == HALF_STEP)
@@ -128,7 +142,7 @@ def _ill_typed_values(responses: DataFrame, allowed: DataFrame) -> DataFrame:
     for checked in sorted({*TYPE_OF_FIELD.values(), *TYPE_OF_VALIDATION.values()} - {CHECKBOX_TYPE, "text"}):
         misfits |= (database_type == checked) & parse_answer(value, checked).isNull()
 
-    entries = F.explode(F.from_json("payload", "map<string,string>")).alias("column_name", "raw_value")
+    entries = F.explode(texts).alias("column_name", "raw_value")
     answers = (
         responses.where(F.col("report") != SUBJECT_FORM)
         .select("row_id", "project", "report", entries)
@@ -145,15 +159,15 @@ def unknown_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report columns that the dictionary does not know. Loading such a report would lose answers."""
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", data_dir))
     dictionary = spark.read.schema(DATA_DICTIONARY).parquet(*table_paths(spark, "data_dictionary", data_dir))
-    held = _held_columns(current_responses(export), _allowed_columns(dictionary))
-    return held.where(F.col("database_type").isNull()).drop("database_type")
+    held = _held_columns(current_responses(export), _allowed_columns(dictionary), F.json_object_keys("payload"))
+    return held.where(F.col("column_name").isNotNull() & F.col("database_type").isNull()).drop("database_type")
 
 
 def report_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each form's schema that its report delivers, with the type and response count of each column."""
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", data_dir))
     dictionary = spark.read.schema(DATA_DICTIONARY).parquet(*table_paths(spark, "data_dictionary", data_dir))
-    held = _held_columns(current_responses(export), _allowed_columns(dictionary))
+    held = _held_columns(current_responses(export), _allowed_columns(dictionary), F.json_object_keys("payload"))
     return held.where(F.col("database_type").isNotNull())
 
 
@@ -161,7 +175,63 @@ def invalid_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that do not fit the type which the dictionary gives their field."""
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, "survey_export", data_dir))
     dictionary = spark.read.schema(DATA_DICTIONARY).parquet(*table_paths(spark, "data_dictionary", data_dir))
-    return _ill_typed_values(current_responses(export), _allowed_columns(dictionary))
+    texts = F.from_json("payload", "map<string,string>")
+    return _ill_typed_values(current_responses(export), _allowed_columns(dictionary), texts)
+
+
+class ProjectForms:
+    """A project's current dictionary, applied to responses whose `answers` have been parsed by `with_answers`."""
+
+    def __init__(self, dictionary: DataFrame, project: Project):
+        ensure_checkpoint_dir(dictionary.sparkSession)
+        self.project = project
+        self.allowed = _allowed_columns(dictionary.where(F.col("project") == project.name)).checkpoint()
+        self.types = defaultdict(dict)
+        for column in sorted(self.allowed.collect(), key=lambda row: row.position):
+            self.types[column.form_name][column.column_name] = column.database_type
+
+    def column_types(self, report: str) -> dict[str, str]:
+        """The columns of a report's table in order, with their database types; none if it has no form."""
+        types = self.types.get(ALL_FORMS if self.project.name in SINGLE_FORM_PROJECTS else report, {})
+        return {f"{report}_complete" if name == f"{ALL_FORMS}_complete" else name: kind for name, kind in types.items()}
+
+    def held_columns(self, responses: DataFrame) -> DataFrame:
+        """Per report and column, the number of `responses` that hold it, and its type if the dictionary knows it."""
+        return _held_columns(responses, self.allowed, F.map_keys(answer_map()))
+
+    @staticmethod
+    def findings() -> list[Column]:
+        """Aggregates of the held columns: the reports that are `answered`, have an `unknown` column or a `status`."""
+        report, name = F.col("report"), F.col("column_name")
+        return [
+            F.collect_set(report).alias("answered"),
+            F.collect_set(F.when(name.isNotNull() & F.col("database_type").isNull(), report)).alias("unknown"),
+            F.collect_set(F.when(name == F.concat(report, F.lit("_complete")), report)).alias("status"),
+        ]
+
+    def refusals(self, findings: Mapping[str, Collection[str]], never_skipped: Collection[str]) -> dict[str, str]:
+        """Why each answered report that must not be loaded is refused."""
+        reasons = {}
+        for report in findings["answered"]:
+            if report in findings["unknown"] or not self.column_types(report):
+                reasons[report] = "it has unknown columns"
+            elif self.project.completed_only and report not in (*findings["status"], *never_skipped):
+                reasons[report] = "it has no status column"
+        return reasons
+
+    def ill_typed(self, responses: DataFrame) -> DataFrame:
+        """The answers that keep their response out of its table, as rows of the quarantine."""
+        reason = F.concat(F.lit("not a "), "database_type").alias("reason")
+        misfits = _ill_typed_values(responses, self.allowed, answer_map())
+        return misfits.select("row_id", "report", reason, "raw_value", "column_name")
+
+    def typed_table(self, responses: DataFrame, report: str, quarantined: DataFrame) -> DataFrame:
+        """The rows that the responses give the table of one report."""
+        rows = responses.where(F.col("report") == report).join(quarantined.select("row_id"), "row_id", "left_anti")
+        if self.project.completed_only:
+            rows = rows.where(answer_text(f"{report}_complete") == str(COMPLETE))
+        has_half_steps = (self.project.name, report) == (MAIN.name, HALF_STEP_REPORT)
+        return _typed_table(rows, self.column_types(report), has_half_steps)
 
 
 def refresh_project(
@@ -178,7 +248,8 @@ def refresh_project(
     A report with a column that the dictionary lacks is refused with a warning and keeps its old table;
     `<project>_report_columns` shows that column without a type. Unusable rows and responses with an ill-typed
     answer go to `<project>_quarantine` with the reason. `source` names the export or a polled response table. A
-    report in `never_skipped` that has no status column counts as having no completed response.
+    report in `never_skipped` that has no status column counts as having no completed response. What earlier runs found
+    about the reports that are not refreshed stays in both tables.
     """
     export = spark.read.schema(SURVEY_EXPORT).parquet(*table_paths(spark, source, output_dir, data_dir))
     dictionary = spark.read.schema(DATA_DICTIONARY).parquet(*table_paths(spark, "data_dictionary", data_dir))
@@ -186,75 +257,49 @@ def refresh_project(
     if reports is not None:
         export = export.where(F.col("report").isin(*reports))
 
-    ensure_checkpoint_dir(spark)
-    allowed = _allowed_columns(dictionary.where(F.col("project") == project.name)).checkpoint()
-    form_types = defaultdict(dict)
-    for column in sorted(allowed.collect(), key=lambda row: row.position):
-        form_types[column.form_name][column.column_name] = column.database_type
+    forms = ProjectForms(dictionary, project)
 
-    # The export is read and shuffled once for all reports. An unusable row stays a group of its own.
+    # The export is read, parsed and shuffled once for all reports. An unusable row stays a group of its own.
     fault = F.col("fault")
+    content = F.struct("answers", F.when(fault.isNotNull(), F.col("payload")).alias("raw_value"))
     staged = (
-        export.withColumn("fault", export_fault())
+        with_answers(export)
         .groupBy(*RESPONSE_KEY, fault, F.when(fault.isNotNull(), F.col("row_id")).alias("unusable_row"))
-        .agg(F.max("row_id").alias("row_id"), F.max_by("payload", "row_id").alias("payload"))
+        .agg(F.max("row_id").alias("row_id"), F.max_by(content, "row_id").alias("content"))
+        .select(*RESPONSE_KEY, fault, "row_id", "content.*")
     )
     staging_path = f"{scratch_dir(spark)}/responses"
     staged.write.partitionBy("report").parquet(staging_path)
     staged = spark.read.schema(staged.schema).parquet(staging_path)
     responses = staged.where(fault.isNull())
 
-    unusable = staged.where(fault.isNotNull()).select(
-        "row_id", "report", fault.alias("reason"), F.col("payload").alias("raw_value")
-    )
-    ill_typed = _ill_typed_values(responses, allowed).select(
-        "row_id", "report", F.concat(F.lit("not a "), "database_type").alias("reason"), "raw_value", "column_name"
-    )
-    faulty = unusable.unionByName(ill_typed, allowMissingColumns=True)
-    if reports is not None:
-        earlier_paths = table_paths(spark, f"{project.name}_quarantine", output_dir, data_dir, missing_ok=True)
-        earlier = spark.read.schema(faulty.schema).parquet(*earlier_paths)
-        faulty = faulty.unionByName(earlier.where(~F.col("report").isin(*reports)))
-    held = _held_columns(responses, allowed)
-    quarantine_path = next_version(spark, f"{project.name}_quarantine", output_dir)
-    held_path = next_version(spark, f"{project.name}_report_columns", output_dir)
+    def renew_findings(table: str, rows: DataFrame) -> DataFrame:
+        name = f"{project.name}_{table}"
+        if reports is None:
+            path = next_version(spark, name, output_dir)
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+        earlier = StoredTable(spark, name, output_dir, data_dir, schema=rows.schema, missing_ok=True)
+        is_refreshed = F.col("report").isin(*reports)
+        return earlier.replace(rows.unionByName(earlier.rows.where(~is_refreshed))).where(is_refreshed)
+
+    unusable = staged.where(fault.isNotNull()).select("row_id", "report", fault.alias("reason"), "raw_value")
+    faulty = unusable.unionByName(forms.ill_typed(responses), allowMissingColumns=True)
+    observation = Observation()
+    held = forms.held_columns(responses).observe(observation, *forms.findings())
     with ThreadPoolExecutor(1) as pool:
-        quarantining = pool.submit(inheritable_thread_target(spark)(faulty.write.parquet), quarantine_path)
-        held.write.parquet(held_path)
-    quarantining.result()
-    quarantined = spark.read.schema("row_id bigint").parquet(quarantine_path)
-
-    findings = (
-        spark.read.schema(held.schema)
-        .parquet(held_path)
-        .unionByName(responses.select("report"), allowMissingColumns=True)
-        .groupBy("report")
-        .agg(
-            (F.count("column_name") > F.count("database_type")).alias("has_unknown_column"),
-            F.bool_or(F.col("column_name") == F.concat("report", F.lit("_complete"))).alias("has_status"),
-        )
-        .collect()
-    )
+        quarantining = pool.submit(inheritable_thread_target(spark)(renew_findings), "quarantine", faulty)
+        renew_findings("report_columns", held.where(F.col("column_name").isNotNull()))
+    quarantined, findings = quarantining.result(), observation.get
 
-    loadable = {}
-    for report in sorted(set(reports or ()) - {row.report for row in findings}):
-        log.warning("report %s of project %s is not loaded: it has no responses", report, project.name)
-    for report, has_unknown_column, has_status in findings:
-        types = form_types.get(ALL_FORMS if project.name in SINGLE_FORM_PROJECTS else report)
-        if has_unknown_column or not types:
-            log.warning("report %s of project %s is not loaded: it has unknown columns", report, project.name)
-        elif project.completed_only and not has_status and report not in never_skipped:
-            log.warning("report %s of project %s is not loaded: it has no status column", report, project.name)
-        else:
-            status_name = {f"{ALL_FORMS}_complete": f"{report}_complete"}
-            loadable[report] = {status_name.get(name, name): kind for name, kind in types.items()}
+    refusals = forms.refusals(findings, never_skipped)
+    unanswered = dict.fromkeys(set(reports or ()) - set(findings["answered"]), "it has no responses")
+    for report, reason in sorted((refusals | unanswered).items()):
+        log.warning("report %s of project %s is not loaded: %s", report, project.name, reason)
+    loadable = [report for report in findings["answered"] if report not in refusals]
 
     def load_report(report: str) -> DataFrame:
-        rows = responses.where(F.col("report") == report).join(quarantined, "row_id", "left_anti")
-        if project.completed_only:
-            status = F.from_json("payload", StructType().add(f"{report}_complete", "string"))[f"{report}_complete"]
-            rows = rows.where(status == str(COMPLETE))
-        table = _typed_table(rows, loadable[report], (project.name, report) == (MAIN.name, HALF_STEP_REPORT))
+        table = forms.typed_table(responses, report, quarantined)
 
         # The key is checked on the way to the files, so a repeat fails the write and the old table stays.
         is_unique = F.assert_true(F.col("_rows") == 1, f"report {report} would hold a subject and event twice").isNull()
@@ -275,7 +320,7 @@ def _typed_table(responses: DataFrame, types: Mapping[str, str], has_half_steps:
     A form can have hundreds of columns. Those that convert alike are converted as one array, which keeps the
     generated code small enough to be compiled.
     """
-    answers = F.col("answers")
+    answers = F.col("texts")
 
     def ticked_boxes(field: str) -> Column:
         prefix = field + BOX_SEPARATOR
@@ -286,7 +331,7 @@ def _typed_table(responses: DataFrame, types: Mapping[str, str], has_half_steps:
         return F.when(F.size(boxes) > 0, F.sort_array(F.transform(ticked, lambda box: box.try_cast("smallint"))))
 
     def converted(names: Sequence[str], database_type: str, is_recoded: bool) -> Column:
-        texts = F.array(*(f"texts.{quoted(name)}" for name in names))
+        texts = F.array(*map(answer_text, names))
         if is_recoded:
             texts = F.transform(texts, lambda text: F.when(text == HALF_STEP, HALF_STEP_CODE).otherwise(text))
         return F.transform(texts, lambda text: parse_answer(text, database_type))
@@ -303,14 +348,8 @@ def _typed_table(responses: DataFrame, types: Mapping[str, str], has_half_steps:
         arrays[f"alike_{number}"], array = converted(names, *conversion), F.col(f"alike_{number}")
         values |= {name: array[place] for place, name in enumerate(names)}
 
-    plain_fields = StructType([StructField(name, StringType()) for names in alike.values() for name in names])
-    return (
-        responses.withColumn("texts", F.from_json("payload", plain_fields))
-        .withColumn("answers", F.from_json("payload", "map<string,string>"))
-        .withColumns(arrays)
-        .select(*(values[name] for name in types))
-        .toDF(*types)
-    )
+    converted_rows = responses.withColumn("texts", answer_map()).withColumns(arrays)
+    return converted_rows.select(*(values[name] for name in types)).toDF(*types)
 
 
 def survey_refresh(

@@ -80,7 +80,8 @@ INVALID_ANSWERS = f"{_WITH_CELLS} SELECT * FROM invalid"
 REPORT_COLUMN_COVERAGE = f"{_WITH_CELLS} SELECT * FROM held JOIN known USING (project, report, column_name)"
 
 
-def _loaded_cells(condition: str) -> str:
+def loaded_cells(condition: str) -> str:
+    """SQL that names the responses which meet a condition and are `loaded`, and their `loaded_cells`."""
     return f"""{_WITH_CELLS},
     loaded AS (
         SELECT * FROM responses ANTI JOIN unknown_columns USING (project, report) ANTI JOIN invalid USING (row_id)
@@ -112,11 +113,11 @@ def _loaded_cells(condition: str) -> str:
 
 _COMPLETED_IN_MAIN = "project = 'main' AND answers[report || '_complete'] = '2'"
 
-SURVEY_REFRESH = f"{_loaded_cells(_COMPLETED_IN_MAIN)} SELECT * FROM loaded_cells"
+SURVEY_REFRESH = f"{loaded_cells(_COMPLETED_IN_MAIN)} SELECT * FROM loaded_cells"
 
-SATELLITE_STUDY_REFRESH = _loaded_cells("project = 'satellite'") + "SELECT * FROM loaded_cells"
+SATELLITE_STUDY_REFRESH = loaded_cells("project = 'satellite'") + "SELECT * FROM loaded_cells"
 
-WEARABLES_REFRESH = f"""{_loaded_cells("project = 'wearables' AND report = 'remote_behavior'")}
+WEARABLES_REFRESH = f"""{loaded_cells("project = 'wearables' AND report = 'remote_behavior'")}
 SELECT record_id AS subject_id, redcap_event_name,
     try_cast({answer("redcap_repeat_instance")} AS INT) AS redcap_repeat_instance,
     {answer("redcap_repeat_instrument")} AS redcap_repeat_instrument,

@@ -1,7 +1,6 @@
 """Taking in CSV files: reports exported from the survey server, and warehouse tables described by a JSON schema.
 
-Values may span lines, so each file is read by one task; deliver a large load as many files. All files of one load
-must have the same header. One that differs fails the read instead of putting its values in the wrong columns.
+Columns go by their header names, values may span lines, and a file of any size is read by many tasks.
 """
 
 from datetime import datetime
@@ -12,20 +11,14 @@ from pyspark.sql import functions as F
 from studyloom.functions.answers import parse_answer
 from studyloom.operators.row_changes import conform_batch, quoted
 from studyloom.operators.skew_safe import number_rows
+from studyloom.plans.surveys import PROJECTS, Project, refresh_project
 from studyloom.plans.tables import drop_table
-from studyloom.sources.folders import next_version, table_paths
+from studyloom.sources.csv_records import PLACE, read_csv
+from studyloom.sources.folders import next_version, staged, table_paths
 from studyloom.sources.schemas import SURVEY_EXPORT
+from studyloom.sources.stored_table import StoredTable, broken_keys
 
-# With these options any text comes back as it was written: commas, quotes, backslashes, line feeds and outer spaces.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "quoteAll": True,
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
-}
+REPORT_KEY = ["record_id", "redcap_event_name"]
 
 # The database type by which a value of each type of the JSON schema is read.
 SCHEMA_TYPES = {
@@ -38,38 +31,66 @@ SCHEMA_TYPES = {
 }
 
 
+class ReportRefused(ValueError):
+    """The files of a report were not loaded, and its table is as it was."""
+
+
 def import_report(
-    spark: SparkSession, data_dir: str, output_dir: str, project: str, report: str, source: str, now: datetime
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    project: str,
+    report: str,
+    source: str,
+    now: datetime,
+    table: str = "survey_export",
 ) -> DataFrame:
-    """Append the rows of a report's CSV files to `survey_export` as its newest rows, and return them.
+    """Append the rows of a report's CSV files to the export as its newest rows, and return them.
 
     Answers stay text, exactly as written, until a refresh types them by the dictionary. Rows keep the order of their
     files' names and lines. An export in which the server reports an error is refused.
     """
-    texts = spark.read.options(**CSV_OPTIONS).csv(source, mode="FAILFAST")
-    key = ["record_id", "redcap_event_name"]
-    if "error" in texts.columns or not set(key) <= set(texts.columns):
-        raise ValueError(f"the export of report {report} holds an error message or lacks the columns {key}")
-    stored_paths = table_paths(spark, "survey_export", output_dir, data_dir, missing_ok=True)
-    last_id = spark.read.schema(SURVEY_EXPORT).parquet(*stored_paths).agg(F.max("row_id")).first()[0] or 0
-
-    answers = F.struct(*(quoted(name) for name in texts.columns if name not in key))
-    lines = texts.select(
-        *(F.nullif(name, F.lit("")).alias(name) for name in key),
-        F.to_json(answers, {"ignoreNullFields": "false"}).alias("payload"),
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    rows = number_rows(lines, ["file", "line"], "row_id", last_id + 1).select(
-        "row_id",
-        F.lit(now.isoformat()).cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(project).alias("project"),
-        F.lit(report).alias("report"),
-        *key,
-        "payload",
-    )
-    rows.write.parquet(next_version(spark, "survey_export", output_dir, "added"))
-    return rows
+    try:
+        texts = read_csv(spark, source, required=REPORT_KEY)
+    except ValueError as fault:
+        raise ReportRefused(f"the export of report {report} may be an error message, because {fault}") from fault
+    if "error" in texts.columns:
+        raise ReportRefused(f"the export of report {report} holds an error message")
+
+    answers = F.struct(*(quoted(name) for name in texts.columns if name not in (*REPORT_KEY, PLACE)))
+    payload = F.to_json(answers, {"ignoreNullFields": "false"}).alias("payload")
+    rows = number_rows(staged(texts.select(*REPORT_KEY, payload, F.col(PLACE).alias("place"))), ["place"], "row_id")
+    fetched_at = F.lit(now.isoformat()).cast("timestamp_ntz")
+
+    def append(export: StoredTable) -> DataFrame:
+        row_id = F.col("row_id") + (export.rows.agg(F.max("row_id")).first()[0] or 0)
+        constants = {"row_id": row_id, "fetched_at": fetched_at, "project": F.lit(project), "report": F.lit(report)}
+        return export.append(rows.withColumns(constants).select(*export.rows.columns))
+
+    stored = StoredTable(spark, table, output_dir, data_dir, schema=SURVEY_EXPORT, missing_ok=True)
+    return stored.until_committed(append)
+
+
+def load_report(
+    spark: SparkSession, data_dir: str, output_dir: str, project: str, report: str, source: str, now: datetime
+) -> DataFrame:
+    """Replace a report's typed table in `output_dir` by what its CSV files and the dictionary give, and return it.
+
+    The files must hold the whole report, with each subject and event once. Otherwise, or if they hold an error message,
+    an unknown column or no record, ReportRefused is raised. Ill-typed records go to `<project>_quarantine`, under their
+    `row_id` in `<project>_<report>_delivery`. The tables and findings of the other reports stay as they are.
+    """
+    delivery = f"{project}_{report}_delivery"
+    spark.createDataFrame([], SURVEY_EXPORT).limit(0).write.parquet(next_version(spark, delivery, output_dir))
+    rows = import_report(spark, data_dir, output_dir, project, report, source, now, delivery)
+    if not broken_keys(rows, REPORT_KEY, primary=False).isEmpty():
+        raise ReportRefused(f"the export of report {report} holds a subject and event twice")
+
+    rules = PROJECTS.get(project, Project(project))
+    loaded = refresh_project(spark, data_dir, output_dir, rules, [report], delivery, never_skipped=[report])
+    if not loaded:
+        raise ReportRefused(f"report {report} has no records, or unknown columns: see {project}_report_columns")
+    return loaded[rules.table_prefix + report]
 
 
 def load_csv(spark: SparkSession, folder: str, operation: str, table: str, source: str, schema_path: str) -> None:
@@ -95,15 +116,13 @@ def load_csv(spark: SparkSession, folder: str, operation: str, table: str, sourc
     if operation == "delete":
         drop_table(spark, folder, table)
         return
-    stored_paths = table_paths(spark, table, folder, missing_ok=operation == "create")
-    if stored_paths and operation == "create":
+    if table_paths(spark, table, folder, missing_ok=operation == "create") and operation == "create":
         raise FileExistsError(f"table {table} already exists")
 
-    texts = spark.read.options(**CSV_OPTIONS).csv(source, mode="FAILFAST")
-    unknown = [name for name in texts.columns if name not in columns]
-    omitted = [name for name, column in columns.items() if column.mode == "REQUIRED" and name not in texts.columns]
-    if unknown or omitted:
-        raise ValueError(f"the header has the unknown columns {unknown} and lacks the required columns {omitted}")
+    texts = read_csv(spark, source, [name for name, column in columns.items() if column.mode == "REQUIRED"]).drop(PLACE)
+    if unknown := [name for name in texts.columns if name not in columns]:
+        raise ValueError(f"the header has the unknown columns {unknown}")
+    texts = staged(texts)
 
     values, faults = [], []
     for name in texts.columns:
@@ -125,5 +144,4 @@ def load_csv(spark: SparkSession, folder: str, operation: str, table: str, sourc
     if operation == "create":
         accepted.write.parquet(next_version(spark, table, folder))
     else:
-        in_table_order = conform_batch(spark.read.parquet(*stored_paths), accepted)
-        in_table_order.write.parquet(next_version(spark, table, folder, "added"))
+        StoredTable(spark, table, folder).until_committed(lambda old: old.append(conform_batch(old.rows, accepted)))

@@ -1,9 +1,11 @@
 """The dictionary, survey and subject jobs. All answers and people in these tests are made up."""
 
 import json
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from studyloom.plans.dictionary import dictionary_refresh, form_schemas
@@ -19,7 +21,8 @@ from studyloom.plans.subjects import (
 )
 from studyloom.plans.subjects_sql import SUBJECT_ENTRIES
 from studyloom.plans.surveys import MAIN, WEARABLES, infer_report_schema, refresh_project
-from studyloom.sources.csv_files import CSV_OPTIONS, import_report, load_csv
+from studyloom.sources.csv_files import ReportRefused, import_report, load_csv, load_report
+from studyloom.sources.csv_records import CSV_OPTIONS
 from studyloom.sources.schemas import IDENTITY, SURVEY_EXPORT
 from tests.support import (
     Study,
@@ -129,6 +132,49 @@ def test_a_stopped_refresh_leaves_the_old_table_and_can_be_repeated(spark, surve
     assert surveys.read("rc_falls").count() == 1
 
 
+def test_a_partial_refresh_keeps_the_findings_of_the_other_reports(surveys):
+    surveys.run(refresh_project, MAIN)
+    findings = {name: bag(surveys.read(name)) for name in ("main_report_columns", "main_quarantine")}
+    for report in ("falls", "mood"):
+        surveys.run(refresh_project, MAIN, [report])
+        assert {name: bag(surveys.read(name)) for name in findings} == findings
+
+
+def test_a_refresh_parses_each_payload_once(surveys, monkeypatch):
+    def note_plan_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toJSON())
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    surveys.run(refresh_project, MAIN)
+    parses = re.findall("parseJson|JsonToStructs|JsonObjectKeys|GetJsonObject|JsonTuple", " ".join(plans), re.I)
+    assert len(plans) == 4 and parses == ["parseJson"]
+
+
+def test_the_files_of_a_report_replace_its_table_and_nothing_else(surveys, tmp_path):
+    def load(*texts):
+        source = tmp_path / f"delivery-{len(list(tmp_path.iterdir()))}"
+        source.mkdir()
+        for number, text in enumerate(texts):
+            (source / f"{number}.csv").write_text(text)
+        return surveys.run(load_report, "main", "falls", str(source), LATER)
+
+    surveys.run(refresh_project, MAIN)
+    header = "record_id,redcap_event_name,fear,places___2,falls_complete"
+    reordered = "falls_complete,redcap_event_name,record_id,fear,places___2"
+    table = load(f"{header}\n007,v1,3.0,1,2\nx,v1,often,0,2\n", f"{reordered}\n2,v1, y,,0\n0,v1,z,1,1\n")
+    assert bag(table.select("subject_id", "fear", "places")) == bag([("007", 3, [2]), (" y", None, [])])
+    assert surveys.read("main_quarantine").join(surveys.read("main_falls_delivery"), "row_id").first().record_id == "x"
+    assert surveys.read("main_report_columns").where(F.isnull("database_type")).first().report == "mood"
+
+    faulty = {"error message": '{"error":"busy"}', "twice": f"{header}\na,v1,1,1,2\na,v1,2,1,2"}
+    for fault, text in (faulty | {"unknown columns": f"{header},stray\na,v1,1,1,2,"}).items():
+        with pytest.raises(ReportRefused, match=fault):
+            load(text)
+    assert bag(surveys.read("rc_falls")) == bag(table) and not surveys.versions("survey_export")
+
+
 def test_a_report_over_all_forms_leaves_the_dictionary_alone(surveys):
     table = surveys.run(refresh_project, WEARABLES)["wear_week"]
     assert bag(table.select("size", "hours", "week_complete")) == bag([(3, 7.5, 1)])

@@ -18,7 +18,8 @@ from studyloom.plans.tables import (
     scan_table,
     update_table,
 )
-from studyloom.sources.csv_files import CSV_OPTIONS, load_csv
+from studyloom.sources.csv_files import load_csv
+from studyloom.sources.csv_records import CSV_OPTIONS
 from tests.support import bag, frame, stopped_before_commit
 
 PERSON = "id string, first string, last string, Age int"
