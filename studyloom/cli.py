@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from studyloom.plans import (
     archive,
     dictionary,
+    integrity,
     ledger,
     logs,
     models,
@@ -27,7 +28,7 @@ from studyloom.plans import (
     views,
 )
 from studyloom.sources import csv_files, disk_scan, folders
-from studyloom.streaming import live_tables
+from studyloom.streaming import feeds, live_tables
 
 # The jobs that need nothing but a study folder.
 STANDARD_JOBS = [
@@ -107,6 +108,8 @@ STANDARD_JOBS = [
     tables.key_violations,
     tables.foreign_key_orphans,
     tables.id_format_violations,
+    integrity.protect_referenced_rows,
+    integrity.research_snapshot,
     live_tables.stream_survey_upsert,
     live_tables.stream_form_completion,
     live_tables.stream_file_registration,
@@ -117,16 +120,21 @@ STANDARD_JOBS = [
 ]
 OTHER_JOBS = [
     csv_files.import_report,
+    csv_files.load_report,
     csv_files.load_csv,
     disk_scan.scan_disks,
+    disk_scan.partition_scan,
     disk_scan.take_inventory,
+    disk_scan.rescan_files,
     archive.list_transfers,
     views.export_view,
     refresh.assemble_study_forms,
     folders.list_tables,
     tables.scan_table,
     tables.compare_tables,
+    tables.declare_references,
     tables.delete_rows,
+    tables.compact_table,
     tables.drop_table,
 ]
 JOBS = {job.__name__: job for job in STANDARD_JOBS + OTHER_JOBS}
@@ -138,7 +146,8 @@ PLAIN_OPTIONS = {
     "since": {"type": datetime.fromisoformat},
     "until": {"type": datetime.fromisoformat},
     "fill_level": {"type": float, "help": "how full primary storage is, from 0 to 1; by default as measured"},
-    "dry_run": {"action": "store_true"},
+    **dict.fromkeys(["dry_run", "rehash", "cascade"], {"action": "store_true"}),
+    "leave_out": {"nargs": "+", "metavar": "SUBJECT_ID", "help": "by default the test subjects"},
     "condition": {"help": "a condition in Spark SQL"},
     "view": {"choices": list(views.VIEWS)},
     "year": {"type": int},
@@ -164,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
             required = parameters[option].default is inspect.Parameter.empty and option != "now"
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **PLAIN_OPTIONS[option])
-        if job is csv_files.import_report:
+        if job in (csv_files.import_report, csv_files.load_report):
             command.add_argument("--project", required=True)
         if "sources" in parameters:
             required = parameters["sources"].default is inspect.Parameter.empty
@@ -205,7 +214,7 @@ def job_arguments(args: argparse.Namespace) -> dict:
         free_bytes = {volume: shutil.disk_usage(volume).free for volume in values["storage"].archives}
         values["open_volumes"] = archive.volumes_with_room(free_bytes, args.reserve_bytes, args.spare_volumes)
     if values.get("drop_dir"):
-        values["feed"] = live_tables.Feed(args.drop_dir, args.poll_seconds, args.time_limit)
+        values["feed"] = feeds.Feed(args.drop_dir, args.poll_seconds, args.time_limit)
         if "now" not in args:
             del values["now"]
     if values.get("form"):

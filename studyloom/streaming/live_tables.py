@@ -1,21 +1,15 @@
 """Tables that are kept current from folders into which Parquet files are dropped.
 
 No row may be dropped for lateness: a response can be edited after a year, and a copy be verified months after its
-file was registered. Without a watermark, Spark's state store would only grow. So each job keeps its state in tables
-that analysts can read as well, and works on them batch by batch with `foreachBatch`. A keyed table lies in buckets,
-of which a batch reads and rewrites only those that it touches, so it has one row per key after every batch.
+file was registered. So the keyed streams are aggregates without a watermark. Rows are reduced before the shuffle, which
+also settles a hot key, Spark's state store keeps one row per key, and the keys that a batch has changed are published
+as described in `partitions`. What follows from them is worked out again only for the partitions that they lie in.
 
-After a stop, Spark hands over the unfinished batch again under the same number. Each write is labelled with that
-number and skipped if it is already there, so no row is lost or doubled. A running stream removes the versions that it
-has written itself once they have been superseded for a while, so its tables do not grow with the number of batches.
+The other streams only append. Each write is labelled with its batch's number, or is found to be there already, so a
+batch that is repeated after a stop doubles no row.
 """
 
-import math
-import time
-import zlib
-from collections import defaultdict, deque
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 from functools import cache, reduce
 from operator import or_
@@ -24,15 +18,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.answers import export_fault, parse_answer
-from studyloom.operators.skew_safe import number_rows
 from studyloom.plans.dictionary import SUBJECT_FORM
-from studyloom.plans.ledger import AS_OF, STUDY_STORAGE, Storage, folder_ranges, paths_by_folder
-from studyloom.plans.refresh import FORM_SOURCES, assemble_study_forms
-from studyloom.plans.surveys import MAIN, refresh_project
+from studyloom.plans.ledger import (
+    AS_OF,
+    STUDY_STORAGE,
+    Storage,
+    folder_ranges,
+    greatest_id,
+    paths_by_folder,
+    register,
+    verified_ledger,
+)
+from studyloom.plans.refresh import FORM_SOURCES
+from studyloom.plans.surveys import MAIN
 from studyloom.sources.folders import has_version, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import (
     COMPLETE,
-    DATA_DICTIONARY,
     DISK_FILES,
     FORM_KEY,
     LOG_FILE,
@@ -42,17 +43,13 @@ from studyloom.sources.schemas import (
     STUDY_FORMS,
     SURVEY_EXPORT,
 )
+from studyloom.sources.stored_table import StoredTable
+from studyloom.streaming.feeds import Feed, replay
+from studyloom.streaming.live_forms import LiveForms
+from studyloom.streaming.partitions import Change, KeyedTable, by_arrival, by_hash, matching, parts_of
 
-BUCKETS = 32
-# Compacting changes no row. It only bounds the number of folders that a reader has to look into.
-BATCHES_BETWEEN_COMPACTIONS = 50
 LONGEST_PAUSE = timedelta(minutes=30)
 
-REPORT = ["project", "report"]
-RESPONSE_STATES = """
-    project string, report string, record_id string, redcap_event_name string,
-    row_id bigint, fetched_at timestamp_ntz, status string
-"""
 FORM_COMPLETION = """
     project string, report string, responses bigint, completed bigint, unfinished bigint, no_status bigint,
     last_fetched_at timestamp_ntz
@@ -60,143 +57,62 @@ FORM_COMPLETION = """
 FILE_REGISTRATIONS = """
     dest_dirname string, fname string, log_sensor_file_id string, size_bytes bigint, modified_at timestamp_ntz
 """
-BACKLOG_FILES = "file_name string, dest_dirname string, registered_at timestamp_ntz"
 COPY_BACKLOG = "dest_dirname string, registered bigint, waiting bigint, oldest_waiting timestamp_ntz"
 RECORDING_RUNS = """
     subject_id string, first_start timestamp_ntz, last_start timestamp_ntz, tasks bigint, cancelled_tasks bigint
 """
 
+Earlier = Callable[[], DataFrame]
 
-@dataclass(frozen=True)
-class Feed:
-    """A drop folder, polled at once and then every `poll_seconds`, for `time_limit` seconds or for good.
-
-    With `poll_seconds=None`, the files that are there are worked off and the job ends. A superseded table version
-    stays for `grace_seconds`, which should outlast the longest query on the stream's tables.
-    """
-
-    folder: str
-    poll_seconds: float | None = 60
-    time_limit: float | None = None
-    files_per_batch: int = 1_000
-    grace_seconds: float = 3_600
-
-    @property
-    def trigger(self) -> dict:
-        """The arguments of `DataStreamWriter.trigger`."""
-        if self.poll_seconds is None:
-            return {"availableNow": True}
-        return {"processingTime": f"{round(1000 * self.poll_seconds)} milliseconds"}
 
+def _stored(spark: SparkSession, output_dir: str, table: str, schema: str) -> DataFrame:
+    """A stream's table as it is now, without rows if no batch has come yet."""
+    return spark.read.schema(schema).parquet(*table_paths(spark, table, output_dir, missing_ok=True))
 
-class OwnVersions:
-    """The table versions that one run of a stream has written. Those of earlier runs and other jobs are left alone."""
 
-    def __init__(self, spark: SparkSession, grace_seconds: float):
-        self.spark, self.grace_seconds = spark, grace_seconds
-        self.in_use: dict[str, list[str]] = defaultdict(list)
-        self.expiring: deque[tuple[float, str]] = deque()
+def _add_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int) -> None:
+    """Append a batch's rows to a table exactly once. Only the first batch leaves a version even without rows."""
+    spark, label = rows.sparkSession, f"batch-{batch_id}"
+    if not has_version(spark, table, output_dir, label) and (batch_id == 0 or not rows.isEmpty()):
+        stored = StoredTable(spark, table, output_dir, schema=rows.schema, missing_ok=True)
+        stored.until_committed(lambda current: current.append(rows, label))
 
-    def record(self, table: str, path: str, kind: str = "whole") -> None:
-        """Note a version that this run has just finished, and remove those whose grace has run out.
 
-        Only a version that holds the table in full supersedes others, and no reader looks further back than that one.
-        """
-        now = time.monotonic()
-        if kind in ("whole", "split"):
-            self.expiring.extend((now + self.grace_seconds, earlier) for earlier in self.in_use.pop(table, []))
-        self.in_use[table].append(path)
-        while self.expiring and self.expiring[0][0] <= now:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.expiring.popleft()[1])
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+def _newest_fetches(fetched: DataFrame, *content: Column | str, apart: tuple[Column, ...] = ()) -> DataFrame:
+    """The streaming aggregate of each response's `newest` row, and of the `first` one that arrived.
 
+    Unlike the least `row_id`, that of the first arrival cannot be changed by a late row, so it fixes the partition.
+    """
+    by_response = fetched.withColumn("batch_time", F.current_timestamp()).groupBy(*RESPONSE_KEY, *apart)
+    return by_response.agg(
+        F.max(F.struct("row_id", "fetched_at", *content)).alias("newest"),
+        F.min(F.struct("batch_time", "row_id")).alias("first"),
+    )
 
-def replay(spark: SparkSession, data_dir: str, output_dir: str, table: str, batches: int = 3) -> Feed:
-    """A feed that plays a stored table back in several batches, for building a stream's tables from history.
 
-    A table that is one folder of enough files is read where it lies. A batch cannot be less than a file, so any other
-    is first laid out as such a folder in `output_dir`, where a resumed stream finds it again.
-    """
-    paths = table_paths(spark, table, data_dir)
-    rows = spark.read.parquet(*paths)
-    if len(paths) > 1 or len(rows.inputFiles()) < batches:
-        replays, source = f"{output_dir}/_replays", f"{zlib.crc32(' '.join(paths).encode()):08x}"
-        if not has_version(spark, table, replays, source):
-            in_batches = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            in_batches.parquet(next_version(spark, table, replays, label=source))
-        paths = table_paths(spark, table, replays)
-        rows = spark.read.schema(rows.schema).parquet(*paths)
-    return Feed(paths[0], poll_seconds=None, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
-
-
-def _stream_position(spark: SparkSession, output_dir: str, table: str, feed: Feed) -> str:
-    """Where the stream that keeps a table notes how far it has read its feed.
-
-    A stream on another feed would count the same history again, so it is refused if the table is already there.
-    """
-    name = f"{table}-{zlib.crc32(feed.folder.rstrip('/').encode()):08x}"
-    position = spark._jvm.org.apache.hadoop.fs.Path(f"{output_dir}/_streams/{name}")
-    is_new = not position.getFileSystem(spark._jsc.hadoopConfiguration()).exists(position)
-    if is_new and table_paths(spark, table, output_dir, missing_ok=True):
-        raise FileExistsError(f"table {table} has no stream position for this feed; rebuild it in another folder")
-    return position.toString()
+def _as_responses(fetches: DataFrame) -> DataFrame:
+    """The rows of `_newest_fetches` as they are stored."""
+    return fetches.select(*RESPONSE_KEY, "newest.*", F.col("first.row_id").alias("first_row_id"))
 
 
-def _add_batch(rows: DataFrame, output_dir: str, table: str, batch_id: int, own: OwnVersions) -> None:
-    """Append a batch's rows to a table exactly once. Every so many batches, the table is written whole instead."""
-    spark, label = rows.sparkSession, f"batch-{batch_id}"
-    if has_version(spark, table, output_dir, label):
-        return
-    paths = table_paths(spark, table, output_dir, missing_ok=True)
-    kind = "added" if 0 < len(paths) <= BATCHES_BETWEEN_COMPACTIONS else "whole"
-    if paths and kind == "whole":
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*paths))
-    path = next_version(spark, table, output_dir, kind, label)
-    rows.write.parquet(path)
-    own.record(table, path, kind)
-
-
-def _bucket(key: Sequence[str]) -> Column:
-    """The bucket in which a keyed table holds a row."""
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS))
-
-
-def _touched_paths(paths: Sequence[str], rows: DataFrame, key: Sequence[str]) -> list[str]:
-    """The paths of a keyed table without the buckets that hold no key of `rows`."""
-    touched = {f"bucket={row[0]}" for row in rows.select(_bucket(key)).distinct().collect()}
-    return [path for path in paths if (name := path.rpartition("/")[2]) in touched or "=" not in name]
-
-
-def _merge_batch(
-    rows: DataFrame,
-    output_dir: str,
-    table: str,
-    batch_id: int,
-    own: OwnVersions,
-    key: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
+def _keep_responses(
+    fetched: DataFrame, feed: Feed, responses: KeyedTable, then: Callable[[Change], None] = lambda change: None
 ) -> None:
-    """Merge a batch into a keyed table exactly once, replacing the buckets that it touches all in one version.
+    """Upsert the usable rows of a stream into a table, and append the others with their `fault` to its quarantine."""
+    fault = F.col("fault")
 
-    Every so many batches, and after another job has written the table, all buckets are written anew.
-    """
-    spark, label = rows.sparkSession, f"batch-{batch_id}"
-    if has_version(spark, table, output_dir, label):
-        return
-    paths, kind = table_paths(spark, table, output_dir, missing_ok=True), "split"
-    if paths and batch_id % (BATCHES_BETWEEN_COMPACTIONS + 1) and all("/bucket=" in path for path in paths):
-        paths, kind = _touched_paths(paths, rows, key), "patch"
-    merged = merge(rows.unionByName(spark.read.schema(rows.schema).parquet(*paths))).withColumn("bucket", _bucket(key))
-    path = next_version(spark, table, output_dir, kind, label)
-    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-    own.record(table, path, kind)
+    def usable(fetches: DataFrame) -> DataFrame:
+        return _as_responses(fetches.where(fault.isNull()))
 
+    def publish(updated: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        unusable = updated.where(fault.isNotNull()).select(*RESPONSE_KEY, "newest.*", fault)
+        _add_batch(unusable, responses.folder, f"{responses.name}_quarantine", batch_id)
+        then(responses.upsert(usable(updated), lambda: usable(earlier())))
 
-def newest_per_response(rows: DataFrame) -> DataFrame:
-    """The row with the greatest `row_id` of each response."""
-    values = [name for name in rows.columns if name not in RESPONSE_KEY]
-    newest = rows.groupBy(*RESPONSE_KEY).agg(F.max_by(F.struct(*values), "row_id").alias("newest"))
-    return newest.select(*RESPONSE_KEY, "newest.*")
+    # An unusable row passes through the aggregate as a group of its own.
+    apart = fault, F.when(fault.isNotNull(), F.col("row_id")).alias("unusable_row")
+    fetches = _newest_fetches(fetched.withColumn("fault", export_fault()), "payload", apart=apart)
+    feed.follow_aggregate(fetches, feed.position(responses.spark, responses.folder, responses.name), publish)
 
 
 def stream_survey_upsert(
@@ -209,31 +125,10 @@ def stream_survey_upsert(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
-    own = OwnVersions(spark, feed.grace_seconds)
-    columns = [*RESPONSE_KEY, "row_id", "fetched_at", "payload"]
-
-    def upsert_batch(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            usable = rows.where(F.col("fault").isNull()).select(*columns)
-            _merge_batch(usable, output_dir, "responses", batch_id, own, RESPONSE_KEY, newest_per_response)
-            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "responses_quarantine", batch_id, own)
-        finally:
-            rows.unpersist()
-
-    fetched = spark.readStream.schema(SURVEY_EXPORT).option("maxFilesPerTrigger", feed.files_per_batch)
-    checked = fetched.parquet(feed.folder).withColumn("fault", export_fault())
-    query = (
-        checked.writeStream.foreachBatch(upsert_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "responses", feed))
-        .trigger(**feed.trigger)
-        .start()
-    )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
-
-    paths = table_paths(spark, "responses", output_dir, missing_ok=True)
-    return spark.read.schema(checked.select(*columns).schema).parquet(*paths)
+    responses = KeyedTable(spark, output_dir, "responses", RESPONSE_KEY, by_arrival("first_row_id"))
+    _keep_responses(feed.rows(spark, SURVEY_EXPORT), feed, responses)
+    stored = _stored(spark, output_dir, "responses", SURVEY_EXPORT)
+    return stored.select(*RESPONSE_KEY, "row_id", "fetched_at", "payload")
 
 
 def stream_study_forms(
@@ -245,7 +140,7 @@ def stream_study_forms(
 ) -> DataFrame:
     """Carry the main study's fetched rows into its typed tables and `study_forms`, so the views see every edit.
 
-    A batch is upserted into `main_responses`, and the reports that it touches are refreshed from there. `sources` names
+    A batch is upserted into `main_responses`, and only the partitions that it changes are carried on. `sources` names
     the typed table of each form that is kept current; while its report is refused, the form is as it was before the
     stream. Unusable rows go to `main_responses_quarantine` and ill-typed ones to `main_quarantine`.
 
@@ -254,52 +149,9 @@ def stream_study_forms(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
-    position = _stream_position(spark, output_dir, "main_responses", feed)
-    own = OwnVersions(spark, feed.grace_seconds)
-    forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", output_dir, data_dir))
-    for form in sources:
-        if not table_paths(spark, f"{form}_before_stream", output_dir, missing_ok=True):
-            stored = forms.where(F.col(form).isNotNull()).select(*FORM_KEY, f"{form}.*")
-            stored.write.parquet(next_version(spark, f"{form}_before_stream", output_dir))
-    report_of = {form: table.removeprefix(MAIN.table_prefix) for form, table in sources.items()}
-
-    def carry_batch(rows: DataFrame, batch_id: int) -> None:
-        session = rows.sparkSession
-        dictionary = session.read.schema(DATA_DICTIONARY).parquet(*table_paths(session, "data_dictionary", data_dir))
-        rows.persist()
-        try:
-            usable = rows.where(F.col("fault").isNull()).drop("fault")
-            _merge_batch(usable, output_dir, "main_responses", batch_id, own, RESPONSE_KEY, newest_per_response)
-            _add_batch(rows.where(F.col("fault").isNotNull()), output_dir, "main_responses_quarantine", batch_id, own)
-            known_reports = usable.select("report").intersect(dictionary.select("form_name"))
-            reports = [row.report for row in known_reports.collect()]
-        finally:
-            rows.unpersist()
-        if not reports:
-            return
-
-        # The rest follows from the responses alone, so it can simply be done again after a stop.
-        loaded = refresh_project(spark, data_dir, output_dir, MAIN, reports, "main_responses", [*report_of.values()])
-        changed = {
-            form: table if table in loaded else f"{form}_before_stream"
-            for form, table in sources.items()
-            if report_of[form] in reports
-        }
-        assemble_study_forms(spark, data_dir, output_dir, changed)
-
-    query = (
-        spark.readStream.schema(SURVEY_EXPORT)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
-        .where((F.col("project") == MAIN.name) & (F.col("report") != SUBJECT_FORM))
-        .withColumn("fault", export_fault())
-        .writeStream.foreachBatch(carry_batch)
-        .option("checkpointLocation", position)
-        .trigger(**feed.trigger)
-        .start()
-    )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
+    live = LiveForms(spark, data_dir, output_dir, sources)
+    fetched = feed.rows(spark, SURVEY_EXPORT).where((F.col("project") == MAIN.name) & (F.col("report") != SUBJECT_FORM))
+    _keep_responses(fetched, feed, live.responses, then=live.carry_on)
 
     forms = spark.read.schema(STUDY_FORMS).parquet(*table_paths(spark, "study_forms", output_dir, data_dir))
     names = sorted(forms.drop(*FORM_KEY).columns)
@@ -313,13 +165,13 @@ def stream_form_completion(
 ) -> DataFrame:
     """Keep `form_completion` current: per report, how many responses are completed, unfinished or without status.
 
-    Each batch takes the earlier state of the responses that it touches out of the figures and puts the new one in.
-    The states are kept in `response_states`. Without a `feed`, the stored export is replayed.
+    The status of each response is kept in `response_states`. A batch recounts the partitions that it changes there and
+    adds up the subtotals of all, so nothing has to be taken back. Without a `feed`, the stored export is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "survey_export")
-    own = OwnVersions(spark, feed.grace_seconds)
-    status, sign, fetched_at = F.col("status"), F.col("sign"), F.col("fetched_at")
+    states = KeyedTable(spark, output_dir, "response_states", RESPONSE_KEY, by_arrival("first_row_id"))
+    figures, subtotals, status = states.derive("form_completion"), None, F.col("status")
     counted = {
         "responses": F.lit(True),
         "completed": status == str(COMPLETE),
@@ -327,76 +179,23 @@ def stream_form_completion(
         "no_status": status.isNull(),
     }
 
-    def write_figures(rows: DataFrame, label: str) -> None:
-        session = rows.sparkSession
-        state_paths = table_paths(session, "response_states", output_dir, missing_ok=True)
-        figure_paths = table_paths(session, "form_completion", output_dir, missing_ok=True)
-        states = session.read.schema(RESPONSE_STATES).parquet(*state_paths)
-        figures = session.read.schema(FORM_COMPLETION).parquet(*figure_paths)
-
-        nearby = session.read.schema(RESPONSE_STATES).parquet(*_touched_paths(state_paths, rows, RESPONSE_KEY))
-        touched = nearby.join(rows.select(*RESPONSE_KEY).distinct(), RESPONSE_KEY, "left_semi")
-        moves = (
-            rows.unionByName(touched.withColumn("stored_row", F.col("row_id")), allowMissingColumns=True)
-            .groupBy(*RESPONSE_KEY)
-            .agg(
-                F.max_by(F.struct(F.lit(-1).alias("sign"), status, fetched_at), "stored_row").alias("old"),
-                F.max_by(F.struct(F.lit(1).alias("sign"), status, fetched_at), "row_id").alias("new"),
-            )
-            .select(*REPORT, F.inline(F.array_compact(F.array("old", "new"))))
-            .withColumns({name: F.when(counts, sign).otherwise(0) for name, counts in counted.items()})
-        )
-        time_in, time_out = F.max(F.when(sign > 0, fetched_at)), F.max(F.when(sign < 0, fetched_at))
-        advanced = (
-            figures.unionByName(moves, allowMissingColumns=True)
-            .groupBy(*REPORT)
-            .agg(
-                *(F.sum(name).alias(name) for name in counted),
-                F.greatest(F.max("last_fetched_at"), time_in).alias("last_fetched_at"),
-                ((time_out == F.max("last_fetched_at")) & (time_in < time_out)).alias("lost_latest"),
-            )
-            .persist()
-        )
-        try:
-            # A maximum cannot be taken back. The rare report whose latest fetch gave way to an earlier time is reread.
-            exact, stale = advanced, advanced.where(F.col("lost_latest"))
-            if not stale.isEmpty():
-                current = newest_per_response(states.unionByName(rows).join(stale, REPORT, "left_semi"))
-                times = current.groupBy(*REPORT).agg(F.max(fetched_at).alias("reread"))
-                exact = advanced.join(times, REPORT, "left")
-                exact = exact.withColumn("last_fetched_at", F.coalesce("reread", "last_fetched_at"))
-            path = next_version(session, "form_completion", output_dir, label=label)
-            exact.select(*figures.columns).hint("rebalance").write.parquet(path)
-            own.record("form_completion", path)
-        finally:
-            advanced.unpersist()
-
-    def count_batch(rows: DataFrame, batch_id: int) -> None:
-        # The figures go first, so that they are always advanced from the states as they were before the batch.
-        rows.persist()
-        try:
-            if not has_version(spark, "form_completion", output_dir, f"batch-{batch_id}"):
-                write_figures(rows, f"batch-{batch_id}")
-            _merge_batch(rows, output_dir, "response_states", batch_id, own, RESPONSE_KEY, newest_per_response)
-        finally:
-            rows.unpersist()
+    def publish(updated: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        nonlocal subtotals
+        parts = states.upsert(_as_responses(updated), lambda: _as_responses(earlier())).parts
+        counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+        fresh = states.read(parts).groupBy("part", "project", "report").agg(*counts, F.max("fetched_at").alias("last"))
+        if parts is not None:
+            fresh = fresh.unionByName(subtotals.where(~F.col("part").isin(parts)))
+        subtotals = fresh.hint("rebalance").checkpoint()
+
+        sums = (F.sum(name).alias(name) for name in counted)
+        totals = subtotals.groupBy("project", "report").agg(*sums, F.max("last").alias("last_fetched_at"))
+        figures.write(totals.withColumn("part", F.lit(0)), parts and {0})
 
     stated = F.from_json("payload", "map<string,string>")[F.concat("report", F.lit("_complete"))]
-    query = (
-        spark.readStream.schema(SURVEY_EXPORT)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
-        .where(export_fault().isNull())
-        .select(*RESPONSE_KEY, "row_id", "fetched_at", parse_answer(stated).alias("status"))
-        .writeStream.foreachBatch(count_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "form_completion", feed))
-        .trigger(**feed.trigger)
-        .start()
-    )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
-    paths = table_paths(spark, "form_completion", output_dir, missing_ok=True)
-    return spark.read.schema(FORM_COMPLETION).parquet(*paths)
+    usable = feed.rows(spark, SURVEY_EXPORT).where(export_fault().isNull()).withColumn("status", parse_answer(stated))
+    feed.follow_aggregate(_newest_fetches(usable, status), feed.position(spark, output_dir, figures.name), publish)
+    return _stored(spark, output_dir, figures.name, FORM_COMPLETION)
 
 
 def _index_logged_paths(spark: SparkSession, *sensor_paths: str) -> str:
@@ -450,6 +249,12 @@ def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, st
     )
 
 
+def _scanned_files(spark: SparkSession, feed: Feed, storage: Storage) -> DataFrame:
+    """The stream of the files that scans find in the session folders of primary storage."""
+    in_sessions = (F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder)
+    return feed.rows(spark, DISK_FILES).where(in_sessions).select("folder", "file_name", "size_bytes", "modified_at")
+
+
 def stream_file_registration(
     spark: SparkSession,
     data_dir: str,
@@ -464,7 +269,6 @@ def stream_file_registration(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "disk_files")
-    own = OwnVersions(spark, feed.grace_seconds)
     index_per_version = cache(_index_logged_paths)
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
@@ -473,23 +277,12 @@ def stream_file_registration(
         books = table_paths(session, "log_file", data_dir, missing_ok=True)
         books += table_paths(session, "file_registrations", output_dir, missing_ok=True)
         known = session.read.schema("dest_dirname string, fname string").parquet(*books)
-        _add_batch(_new_registrations(scanned, index, known, storage), output_dir, "file_registrations", batch_id, own)
-
-    query = (
-        spark.readStream.schema(DISK_FILES)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
-        .where((F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder))
-        .select("folder", "file_name", "size_bytes", "modified_at")
-        .writeStream.foreachBatch(register_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "file_registrations", feed))
-        .trigger(**feed.trigger)
-        .start()
-    )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
-    paths = table_paths(spark, "file_registrations", output_dir, missing_ok=True)
-    return spark.read.schema(FILE_REGISTRATIONS).parquet(*paths)
+        new_files = _new_registrations(scanned, index, known, storage).checkpoint()
+        _add_batch(new_files, output_dir, "file_registrations", batch_id)
+
+    position = feed.position(spark, output_dir, "file_registrations")
+    feed.follow(_scanned_files(spark, feed, storage), position, register_batch)
+    return _stored(spark, output_dir, "file_registrations", FILE_REGISTRATIONS)
 
 
 def stream_file_ledger(
@@ -519,43 +312,28 @@ def stream_file_ledger(
         start.write.parquet(next_version(spark, start_table, output_dir))
     last_stored_id = spark.read.parquet(*table_paths(spark, start_table, output_dir)).first().last_stored_id or 0
     index_per_version = cache(_index_logged_paths)
+    last_id, versions_seen = last_stored_id, set()
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
         session = scanned.sparkSession
         index = index_per_version(spark, *table_paths(session, "log_sensor_file", data_dir))
-        ledger_paths = table_paths(session, ledger_name, output_dir, data_dir, missing_ok=True)
-        current = session.read.schema(LOG_FILE).parquet(*ledger_paths)
-
-        new_files = _new_registrations(scanned, index, current, storage)
-        last_id = max(current.agg(F.max(operation_id)).first()[0] or 0, last_stored_id)
-        seen_at = F.lit((now or datetime.now()).isoformat()).cast("timestamp_ntz")
-        registrations = (
-            number_rows(new_files, ["fname", "dest_dirname"], "operation_id", last_id + 1)
-            .withColumns({"time_verified": seen_at, "is_deleted": F.lit(False)})
-            .to(current.schema)
-        )
-        if not registrations.isEmpty():
-            registrations.write.parquet(next_version(session, ledger_name, output_dir, "added", f"batch-{batch_id}"))
-
-    query = (
-        spark.readStream.schema(DISK_FILES)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
-        .where((F.col("volume") == storage.primary) & (F.col("folder") != storage.dump_folder))
-        .select("folder", "file_name", "size_bytes", "modified_at")
-        .writeStream.foreachBatch(register_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, f"{ledger_name}_feed", feed))
-        .trigger(**feed.trigger)
-        .start()
-    )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
 
+        def register_in(ledger: StoredTable) -> None:
+            # A version never changes, so only those that are new since the last batch can hold a greater id.
+            nonlocal last_id, versions_seen
+            unseen = session.read.schema(LOG_FILE).parquet(*set(ledger.paths) - versions_seen)
+            last_id, versions_seen = max(last_id, greatest_id(unseen)), set(ledger.paths)
+            new_files = _new_registrations(scanned, index, ledger.rows, storage).checkpoint()
+            if not new_files.isEmpty():
+                register(ledger, new_files, now or datetime.now(), last_id, f"batch-{batch_id}")
+
+        stored = StoredTable(session, ledger_name, output_dir, data_dir, schema=LOG_FILE, missing_ok=True)
+        stored.until_committed(register_in)
+
+    position = feed.position(spark, output_dir, f"{ledger_name}_feed")
+    feed.follow(_scanned_files(spark, feed, storage), position, register_batch)
     paths = table_paths(spark, ledger_name, output_dir, data_dir, missing_ok=True)
-    ledger = spark.read.schema(LOG_FILE).parquet(*paths)
-    if not ledger.groupBy(operation_id).count().where(F.col("count") > 1).isEmpty():
-        raise ValueError("the ledger holds an operation_id twice")
-    return ledger.withColumn("stored_operation_id", F.when(operation_id <= last_stored_id, operation_id))
+    return verified_ledger(spark.read.schema(LOG_FILE).parquet(*paths), last_stored_id)
 
 
 def stream_copy_backlog(
@@ -564,34 +342,23 @@ def stream_copy_backlog(
     """Keep `copy_backlog` current: per session directory, the registered files and those without a verified copy.
 
     A copy may be logged before or long after the registration, so `known_files` keeps each file's earliest
-    registration per directory, and a row without directory once it has been copied. A batch looks up only its own
-    names there, and rewrites only `waiting_files` and the figures. Without a `feed`, the stored ledger is replayed.
+    registration per directory, and a row without directory once it has been copied. Both lie in the partition of their
+    name, from which that of `waiting_files` follows. Only the directories of a batch's names get new figures. Without a
+    `feed`, the stored ledger is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "log_file")
-    own = OwnVersions(spark, feed.grace_seconds)
-    directory = F.col("dest_dirname")
-
-    def earliest_per_file(files: DataFrame) -> DataFrame:
-        return files.groupBy("file_name", "dest_dirname").agg(F.min("registered_at").alias("registered_at"))
-
-    def write_backlog(touched: DataFrame, label: str) -> None:
-        session = touched.sparkSession
-        waiting_paths = table_paths(session, "waiting_files", output_dir, missing_ok=True)
-        backlog_paths = table_paths(session, "copy_backlog", output_dir, missing_ok=True)
-        waiting = session.read.schema(BACKLOG_FILES).parquet(*waiting_paths)
-        backlog = session.read.schema(COPY_BACKLOG).parquet(*backlog_paths)
-
-        registrations, copies = touched.where(directory.isNotNull()), touched.where(directory.isNull())
-        uncopied = waiting.unionByName(registrations.drop("is_new")).join(copies, "file_name", "left_anti")
-        path = next_version(session, "waiting_files", output_dir)
-        earliest_per_file(uncopied).write.parquet(path)
-
-        newly_registered = registrations.where(F.col("is_new")).select(directory, F.lit(1).alias("registered"))
-        figures = (
-            backlog.select(directory, "registered")
-            .unionByName(newly_registered)
-            .unionByName(session.read.schema(BACKLOG_FILES).parquet(path), allowMissingColumns=True)
+    key, directory = ["file_name", "dest_dirname"], F.col("dest_dirname")
+    known = KeyedTable(spark, output_dir, "known_files", key, by_hash("file_name"))
+    backlog = KeyedTable(spark, output_dir, "copy_backlog", ["dest_dirname"], by_hash("dest_dirname"))
+    waiting = known.derive("waiting_files")
+    known.derived.append(backlog)
+
+    def figures(tallies: DataFrame) -> DataFrame:
+        """The figures of some directories, given rows that add up to their numbers of `registered` files."""
+        waiting_there = waiting.read().join(tallies.select(directory).distinct(), "dest_dirname", "left_semi")
+        return (
+            tallies.unionByName(waiting_there, allowMissingColumns=True)
             .groupBy(directory)
             .agg(
                 F.sum("registered").alias("registered"),
@@ -599,77 +366,49 @@ def stream_copy_backlog(
                 F.min("registered_at").alias("oldest_waiting"),
             )
         )
-        figures_path = next_version(session, "copy_backlog", output_dir, label=label)
-        figures.write.parquet(figures_path)
-        own.record("waiting_files", path)
-        own.record("copy_backlog", figures_path)
-
-    def count_batch(arrived: DataFrame, batch_id: int) -> None:
-        session = arrived.sparkSession
-        known_paths = table_paths(session, "known_files", output_dir, missing_ok=True)
-        touched = (
-            session.read.schema(BACKLOG_FILES)
-            .parquet(*_touched_paths(known_paths, arrived, ["file_name"]))
-            .join(arrived.select("file_name").distinct().hint("rebalance"), "file_name", "left_semi")
-            .withColumn("is_new", F.lit(False))
-            .unionByName(arrived.withColumn("is_new", F.lit(True)))
-            .groupBy("file_name", "dest_dirname")
-            .agg(F.min("registered_at").alias("registered_at"), F.bool_and("is_new").alias("is_new"))
-            .persist()
-        )
-        try:
-            # The figures go first, so that a file is new only if it was unknown before the batch.
-            if not has_version(session, "copy_backlog", output_dir, f"batch-{batch_id}"):
-                write_backlog(touched, f"batch-{batch_id}")
-            _merge_batch(arrived, output_dir, "known_files", batch_id, own, ["file_name"], earliest_per_file)
-        finally:
-            touched.unpersist()
+
+    def tally(files: DataFrame, each: int) -> DataFrame:
+        return files.where(directory.isNotNull()).select(directory, F.lit(each).alias("registered"))
+
+    def publish(updated: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        parts, before, after = known.upsert(updated, earlier)
+        files = known.read(parts)
+        copied = files.where(directory.isNull()).select("file_name")
+        waiting.write(files.where(directory.isNotNull()).join(copied, "file_name", "left_anti"), parts)
+        if parts is None:
+            backlog.lay_out(figures(tally(files, 1)))
+        elif parts:
+            moves = tally(matching(files, after, ["file_name"]), 0).union(tally(after, 1)).union(tally(before, -1))
+            nearby = backlog.read(parts_of(moves.withColumn("part", backlog.part)))
+            so_far = matching(nearby, moves, ["dest_dirname"]).select(directory, "registered")
+            backlog.upsert(figures(so_far.union(moves)).checkpoint(), lambda: backlog.read().drop("part"))
 
     has_source = F.col("src_dirname").isNotNull()
     is_verified_copy = has_source & F.col("is_finished") & ~F.col("is_deleted")
-    query = (
-        spark.readStream.schema(LOG_FILE)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
+    earliest = (
+        feed.rows(spark, LOG_FILE)
         .where(F.col("fname").isNotNull() & (is_verified_copy | (~has_source & directory.isNotNull())))
-        .select(
-            F.substring_index("fname", "/", -1).alias("file_name"),
-            F.when(~has_source, directory).alias("dest_dirname"),
-            F.when(~has_source, F.col("time_verified")).alias("registered_at"),
-        )
-        .writeStream.foreachBatch(count_batch)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "copy_backlog", feed))
-        .trigger(**feed.trigger)
-        .start()
+        .withColumns({"file_name": F.substring_index("fname", "/", -1), "dest_dirname": F.when(~has_source, directory)})
+        .groupBy(*key)
+        .agg(F.min(F.when(~has_source, F.col("time_verified"))).alias("registered_at"))
     )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
-    return spark.read.schema(COPY_BACKLOG).parquet(*table_paths(spark, "copy_backlog", output_dir, missing_ok=True))
-
+    feed.follow_aggregate(earliest, feed.position(spark, output_dir, backlog.name), publish)
+    return _stored(spark, output_dir, backlog.name, COPY_BACKLOG)
 
-def merge_runs(runs: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Join each subject's runs that overlap or are at most `pause` apart. A lone task is a run too.
 
-    Runs that start in the same slot of the length of the pause surely belong together, so they are aggregated first.
-    However many tasks a subject has, the window then sees at most one row per slot.
-    """
-    since_epoch = F.col("first_start") - F.lit("1970-01-01").cast("timestamp_ntz")
-    slot = F.floor(since_epoch.cast("decimal(20, 6)") / int(pause.total_seconds()))
-    totals = [
-        F.min("first_start").alias("first_start"),
-        F.max("last_start").alias("last_start"),
-        F.sum("tasks").alias("tasks"),
-        F.sum("cancelled_tasks").alias("cancelled_tasks"),
-    ]
+def merge_runs(slots: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Join each subject's stretches of tasks that are at most `pause` apart into runs. No two stretches overlap."""
     in_time = Window.partitionBy("subject_id").orderBy("first_start")
-    reached = F.max("last_start").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.groupBy("subject_id", slot.alias("slot"))
-        .agg(*totals)
-        .withColumn("after_pause", F.col("first_start") - reached > F.lit(pause))
+        slots.withColumn("after_pause", F.col("first_start") - F.lag("last_start").over(in_time) > F.lit(pause))
         .withColumn("run", F.count_if("after_pause").over(in_time))
         .groupBy("subject_id", "run")
-        .agg(*totals)
+        .agg(
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            F.sum("tasks").alias("tasks"),
+            F.sum("cancelled_tasks").alias("cancelled_tasks"),
+        )
         .drop("run")
     )
 
@@ -679,35 +418,31 @@ def stream_recording_runs(
 ) -> DataFrame:
     """Rebuild sessions from the task log, as runs of a subject's tasks without a pause of over half an hour.
 
-    Each batch is merged with the stored runs of its subjects in `recording_runs`, since a late task may join two runs
-    into one. Without a `feed`, the stored log is replayed.
+    Tasks that start in the same half hour of the clock surely belong together, so they are aggregated first, into
+    `recording_slots`. However many tasks a subject has, its `recording_runs` are then merged from at most one row per
+    half hour, and merged again when a late task comes. Without a `feed`, the stored log is replayed.
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "log_task")
-    own = OwnVersions(spark, feed.grace_seconds)
+    slots = KeyedTable(spark, output_dir, "recording_slots", ["subject_id", "slot"], by_hash("subject_id"))
+    runs = slots.derive("recording_runs")
 
-    def add_runs(tasks: DataFrame, batch_id: int) -> None:
-        _merge_batch(tasks, output_dir, "recording_runs", batch_id, own, ["subject_id"], merge_runs)
+    def publish(updated: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        parts = slots.upsert(updated, earlier).parts
+        runs.write(merge_runs(slots.read(parts)).withColumn("part", slots.part), parts)
 
     start = F.get("date_times", 0)
-    query = (
-        spark.readStream.schema(LOG_TASK)
-        .option("maxFilesPerTrigger", feed.files_per_batch)
-        .parquet(feed.folder)
+    seconds = (start - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20, 6)")
+    per_slot = (
+        feed.rows(spark, LOG_TASK)
         .where(F.col("subject_id").isNotNull() & start.isNotNull())
-        .select(
-            "subject_id",
-            start.alias("first_start"),
-            start.alias("last_start"),
-            F.lit(1).cast("bigint").alias("tasks"),
-            F.col("task_id").isNull().cast("bigint").alias("cancelled_tasks"),
+        .groupBy("subject_id", F.floor(seconds / int(LONGEST_PAUSE.total_seconds())).cast("bigint").alias("slot"))
+        .agg(
+            F.min(start).alias("first_start"),
+            F.max(start).alias("last_start"),
+            F.count("*").alias("tasks"),
+            F.sum(F.col("task_id").isNull().cast("bigint")).alias("cancelled_tasks"),
         )
-        .writeStream.foreachBatch(add_runs)
-        .option("checkpointLocation", _stream_position(spark, output_dir, "recording_runs", feed))
-        .trigger(**feed.trigger)
-        .start()
     )
-    query.awaitTermination(feed.time_limit)
-    query.stop()
-    paths = table_paths(spark, "recording_runs", output_dir, missing_ok=True)
-    return spark.read.schema(RECORDING_RUNS).parquet(*paths)
+    feed.follow_aggregate(per_slot, feed.position(spark, output_dir, runs.name), publish)
+    return _stored(spark, output_dir, runs.name, RECORDING_RUNS)

@@ -1,9 +1,11 @@
 """The streams reach the batch result whatever the batching, and survive being stopped."""
 
 import json
+import random
 import threading
 import time
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,14 +14,14 @@ from pyspark.sql import functions as F
 
 from studyloom.plans.ledger import AS_OF, register_new_files
 from studyloom.plans.refresh import refresh_to_views
+from studyloom.plans.surveys import MAIN, refresh_project
 from studyloom.plans.surveys_sql import USABLE_ROWS
 from studyloom.plans.tables import scan_table
 from studyloom.plans.views import visit_context
 from studyloom.sources.schemas import LOG_TASK, SURVEY_EXPORT
-from studyloom.streaming import live_tables, live_tables_sql
+from studyloom.streaming import live_tables_sql, partitions
+from studyloom.streaming.feeds import Feed, replay
 from studyloom.streaming.live_tables import (
-    Feed,
-    replay,
     stream_copy_backlog,
     stream_file_ledger,
     stream_file_registration,
@@ -32,6 +34,7 @@ from tests.support import Study, arrow_table, assert_matches_sql, bag, stopped_b
 
 # A stream, the table that it follows, and a table that it keeps.
 STREAMS = [
+    (stream_survey_upsert, "survey_export", "responses"),
     (stream_survey_upsert, "survey_export", "responses_quarantine"),
     (stream_form_completion, "survey_export", "form_completion"),
     (stream_form_completion, "survey_export", "response_states"),
@@ -56,14 +59,42 @@ def drop(tmp_path):
     return drop_file
 
 
+def shrinking_batches(rows):
+    """Most of a table and then three small batches, which therefore replace single partitions."""
+    cuts = [0, len(rows) - 90, len(rows) - 40, len(rows) - 6, len(rows)]
+    return [rows[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
+
+def data_files(study, table):
+    """The files of a table's newest version, each with its number of rows."""
+    version = Path(study.output_dir, table, study.versions(table)[-1])
+    return {file: pq.read_metadata(file).num_rows for file in version.glob("part=*/*.parquet")}
+
+
+@pytest.fixture
+def after_each_upsert(monkeypatch):
+    """Has a function called whenever a keyed table has taken in a batch."""
+
+    def watch(look):
+        def upsert_and_look(table, *arguments):
+            change = upsert(table, *arguments)
+            look()
+            return change
+
+        upsert = partitions.KeyedTable.upsert
+        monkeypatch.setattr(partitions.KeyedTable, "upsert", upsert_and_look)
+
+    return watch
+
+
 @pytest.mark.parametrize(("stream", "table", "kept"), STREAMS, ids=[case[2] for case in STREAMS])
 def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
     spark, awkward_study, tmp_path, drop, monkeypatch, stream, table, kept
 ):
-    monkeypatch.setattr(live_tables, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(partitions, "LEAST_ROWS_BY_HASH", 20)
     trial = Study(spark, awkward_study, str(tmp_path / "output"))
     rows = pq.read_table(f"{awkward_study}/{table}.parquet")
-    parts = [rows.take(list(range(part, len(rows), 4))) for part in range(4)]
+    parts = shrinking_batches(rows)
     feed = Feed(drop.folder, poll_seconds=None, files_per_batch=1)
 
     for part in parts[:3]:
@@ -75,34 +106,64 @@ def test_a_stream_stopped_in_mid_batch_loses_and_doubles_nothing(
     trial.run(stream, feed)
     result = trial.run(stream, feed)
 
-    assert [name.rpartition("-")[2] for name in trial.versions(kept)] == ["0", "1", "2", "3"]
-    assert len({path.partition("/bucket=")[0] for path in trial.paths(kept)}) == 1
     assert_matches_sql(result, getattr(live_tables_sql, stream.__name__.upper()), awkward_study)
     if stream is stream_survey_upsert:
         unusable = f"SELECT row_id FROM survey_export EXCEPT SELECT row_id FROM ({USABLE_ROWS})"
         assert_matches_sql(trial.read("responses_quarantine").select("row_id"), unusable, awkward_study)
 
 
-@pytest.mark.parametrize(
-    ("stream", "table", "kept"),
-    [
-        (stream_survey_upsert, "survey_export", ["responses", "responses_quarantine"]),
-        (stream_form_completion, "survey_export", ["form_completion", "response_states"]),
-        (stream_copy_backlog, "log_file", ["copy_backlog", "waiting_files", "known_files"]),
-    ],
-)
-def test_a_running_stream_removes_what_it_has_superseded(
-    spark, awkward_study, tmp_path, drop, monkeypatch, stream, table, kept
-):
-    monkeypatch.setattr(live_tables, "BATCHES_BETWEEN_COMPACTIONS", 1)
-    trial = Study(spark, awkward_study, str(tmp_path / "output"))
-    rows = pq.read_table(f"{awkward_study}/{table}.parquet")
-    for part in range(4):
-        drop(rows.take(list(range(part, len(rows), 4))))
-    result = trial.run(stream, Feed(drop.folder, poll_seconds=None, files_per_batch=1, grace_seconds=0))
+def fetches(*rows):
+    """Export rows of the given (row id, record) pairs."""
+    listed = [(row_id, AS_OF, "main", "falls", str(record), "v1", "{}") for row_id, record in rows]
+    return arrow_table(SURVEY_EXPORT, listed)
+
+
+def test_the_files_hold_one_row_per_key_and_200_edits_rewrite_a_small_share(blank, drop, after_each_upsert):
+    """Nine in ten edits are of the newest responses, and the others of any. Then come late and repeated rows only."""
+    size, chance, states = 40_000, random.Random(1), []
+    edited = chance.sample(range(size - 1_000, size), 180) + chance.sample(range(size - 1_000), 20)
+    drop(fetches(*enumerate(range(size))))
+    drop(fetches(*enumerate(edited, size)))
+    drop(fetches(*enumerate(edited, -200), *enumerate(edited, size)))
+    after_each_upsert(lambda: states.append(data_files(blank, "responses")))
+    responses = blank.run(stream_survey_upsert, Feed(drop.folder, poll_seconds=None, files_per_batch=1))
+
+    loaded, after_edits, after_late_rows = states
+    assert sum(loaded.values()) == sum(after_edits.values()) == size
+    assert 200 <= sum(after_edits[file] for file in after_edits.keys() - loaded.keys()) < 0.13 * size
+    assert after_late_rows == after_edits
+    newest = {record: row_id for row_id, record in enumerate([*range(size), *edited])}
+    assert bag(responses.select(F.col("record_id").cast("int"), "row_id")) == bag(list(newest.items()))
 
-    assert_matches_sql(result, getattr(live_tables_sql, stream.__name__.upper()), awkward_study)
-    assert all(1 <= len(trial.versions(name)) <= 2 for name in kept)
+
+def test_a_restart_mends_a_half_done_overwrite_and_leaves_earlier_files_alone(blank, drop):
+    feed = Feed(drop.folder, poll_seconds=None, files_per_batch=1)
+    drop(fetches(*enumerate(range(300))))
+    drop(fetches((900, 7)))
+    with stopped_before_commit("responses", after=1, raises=StreamingQueryException):
+        blank.run(stream_survey_upsert, feed)
+    # Damaged on purpose, as by a stop between the removal of a partition and the arrival of its new file.
+    min(data_files(blank, "responses")).unlink()
+    left_behind = data_files(blank, "responses")
+
+    responses = blank.run(stream_survey_upsert, feed)
+    assert sorted(row.row_id for row in responses.collect()) == [*range(7), *range(8, 300), 900]
+    assert sum(left_behind.values()) < 300 and all(file.exists() for file in left_behind)
+
+
+def test_small_batches_give_the_tables_and_findings_of_a_full_refresh(spark, small_study, tmp_path, drop, monkeypatch):
+    monkeypatch.setattr(partitions, "LEAST_ROWS_BY_HASH", 20)
+    live, full = (Study(spark, small_study, str(tmp_path / name)) for name in ("live", "full"))
+    rows = pq.read_table(f"{small_study}/survey_export.parquet").sort_by("row_id")
+    for batch in (rows[: len(rows) - 30], rows[len(rows) - 30 :]):
+        drop(batch)
+    forms = live.run(stream_study_forms, Feed(drop.folder, poll_seconds=None, files_per_batch=1))
+
+    assert_matches_sql(forms, live_tables_sql.STREAM_STUDY_FORMS, small_study)
+    for name in [*full.run(refresh_project, MAIN), "main_report_columns"]:
+        assert live.read(name).dtypes == full.read(name).dtypes and bag(live.read(name)) == bag(full.read(name))
+        assert len(live.versions(name)) == 1
+    assert bag(live.read("main_quarantine")) == bag(full.read("main_quarantine").dropna(subset="column_name"))
 
 
 def test_a_file_that_is_scanned_again_is_registered_once(spark, awkward_study, drop):
@@ -125,16 +186,14 @@ def test_completion_follows_edits_but_not_late_older_rows(blank, drop):
     assert figures_after(6, 3, "0") == (1, 0, 1, 0, 3)
 
 
-def test_readers_see_one_row_per_response_and_a_small_batch_rewrites_one_bucket(spark, blank, drop):
-    def row_ids_after(*fetches):
-        rows = [(row_id, AS_OF, "main", "falls", str(record), "v1", "{}") for row_id, record in fetches]
-        drop(arrow_table(SURVEY_EXPORT, rows))
+def test_readers_see_one_row_per_response_after_every_restart(spark, blank, drop):
+    def row_ids_after(*rows):
+        drop(fetches(*rows))
         blank.run(stream_survey_upsert, Feed(drop.folder, poll_seconds=None))
         return sorted(row.row_id for row in scan_table(spark, blank.data_dir, "responses").collect())
 
     assert row_ids_after(*enumerate(range(40))) == [*range(40)]
     assert row_ids_after((99, 0)) == row_ids_after((98, 0)) == [*range(1, 40), 99]
-    assert sum("-patch-" in path for path in blank.paths("responses")) == 1 < len(blank.paths("responses"))
 
 
 def test_an_edit_reaches_the_views_and_the_other_forms_stay(spark, blank, drop):
@@ -202,21 +261,6 @@ def test_a_late_task_joins_two_runs(blank, drop):
     assert bag(blank.read("recording_runs")) == bag(runs)
 
 
-def test_versions_of_earlier_runs_and_those_in_their_grace_stay(blank, drop, monkeypatch):
-    monkeypatch.setattr(live_tables, "BATCHES_BETWEEN_COMPACTIONS", 0)
-
-    def batches_kept_after(minutes, grace_seconds):
-        for minute in minutes:
-            drop(task_at(9, minute))
-        feed = Feed(drop.folder, poll_seconds=None, files_per_batch=1, grace_seconds=grace_seconds)
-        blank.run(stream_recording_runs, feed)
-        return [int(name.rpartition("-")[2]) for name in blank.versions("recording_runs")]
-
-    assert batches_kept_after([0, 1], grace_seconds=3_600) == [0, 1]
-    assert batches_kept_after([2, 3, 4], grace_seconds=0) == [0, 1, 4]
-    assert blank.read("recording_runs").first().tasks == 5
-
-
 def test_a_new_stream_never_continues_the_tables_of_another(spark, blank, trial, drop):
     feed = Feed(drop.folder, poll_seconds=None)
     drop(task_at(9, 0))
