@@ -18,6 +18,8 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,8 @@ TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
 # A study folder, or several of which each is laid over the next.
 Folders = str | Sequence[str]
 
+_short_lived: ContextVar[list | None] = ContextVar("scratch folders of the enclosing block", default=None)
+
 
 def table_paths(
     spark: SparkSession, table: str, *layers: Folders, missing_ok: bool = False, without_live: bool = False
@@ -162,10 +166,26 @@ def scratch_dir(spark: SparkSession) -> str:
     """Make an empty folder that every executor can reach and that lasts until the application ends."""
     files, folder = file_system(spark, f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}")
     files.mkdirs(folder)
-    files.deleteOnExit(folder)
+    if (of_this_block := _short_lived.get()) is None:
+        files.deleteOnExit(folder)
+    else:
+        of_this_block.append((files, folder))
     return folder.toString()
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Let the scratch folders that this thread makes within a block last only until the block ends."""
+    made = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for files, folder in made:
+            files.delete(folder, True)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """The rows, written to scratch space and read back: computed once, safe from lost executors, and of known size."""
     path = f"{scratch_dir(rows.sparkSession)}/rows"

@@ -13,8 +13,10 @@ from studyloom.sources.folders import (
     has_version,
     next_version,
     scratch_dir,
+    short_lived_scratch,
     table_paths,
 )
+from studyloom.sources.settings import preferred_settings
 
 # No key ever expires, so the state belongs on disk, and a batch should upload only its changes to it.
 STATE_SETTINGS = {
@@ -62,21 +64,16 @@ class Feed:
     def follow(self, rows: DataFrame, position: str, process: Callable[[DataFrame, int], None]) -> None:
         """Hand the new or updated rows of every batch to `process`, with the batch's number, until the feed ends.
 
-        After a stop, Spark hands over the unfinished batch again under the same number.
+        After a stop, Spark hands over the unfinished batch again under the same number. Scratch folders that
+        `process` makes last only for their batch, so a stream can run for good.
         """
         spark = rows.sparkSession
         ensure_checkpoint_dir(spark)
-        writer = rows.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", position)
+        writer = rows.writeStream.outputMode("update").foreachBatch(short_lived_scratch()(process))
 
-        # A query copies the session's settings as it starts. Those that the user has chosen are left alone.
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, STATE_SETTINGS[name])
-            query = writer.trigger(**self.trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        # A query copies the session's settings as it starts.
+        with preferred_settings(spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", position).trigger(**self.trigger).start()
         try:
             query.awaitTermination(self.time_limit)
         finally:

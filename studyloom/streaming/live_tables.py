@@ -11,7 +11,7 @@ batch that is repeated after a stop doubles no row.
 
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +31,7 @@ from studyloom.plans.ledger import (
 )
 from studyloom.plans.refresh import FORM_SOURCES
 from studyloom.plans.surveys import MAIN
-from studyloom.sources.folders import has_version, next_version, scratch_dir, table_paths
+from studyloom.sources.folders import has_version, next_version, scratch_dir, staged, table_paths
 from studyloom.sources.schemas import (
     COMPLETE,
     DISK_FILES,
@@ -198,19 +198,22 @@ def stream_form_completion(
     return _stored(spark, output_dir, figures.name, FORM_COMPLETION)
 
 
-def _index_logged_paths(spark: SparkSession, *sensor_paths: str) -> str:
-    """Write each path of the sensor log with its least sensor row, sorted so that a batch can skip to its folders."""
-    path = f"{scratch_dir(spark)}/logged_paths"
-    (
-        spark.read.schema(LOG_SENSOR_FILE)
-        .parquet(*sensor_paths)
-        .select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
-        .groupBy("fname")
-        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
-        .orderBy("fname")
-        .write.parquet(path)
-    )
-    return path
+def _path_index(spark: SparkSession, data_dir: str) -> Callable[[], str]:
+    """A function that tells where each path of the sensor log lies with its least sensor row, sorted by path.
+
+    A batch can thus skip to its own folders. The table is written anew whenever the log has changed.
+    """
+    own_path = f"{scratch_dir(spark)}/logged_paths"
+
+    @lru_cache(maxsize=1)
+    def index_of(*sensor_paths: str) -> str:
+        sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*sensor_paths)
+        paths = sensors.select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
+        owners = paths.groupBy("fname").agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+        owners.orderBy("fname").write.mode("overwrite").parquet(own_path)
+        return own_path
+
+    return lambda: index_of(*table_paths(spark, "log_sensor_file", data_dir))
 
 
 def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, storage: Storage) -> DataFrame:
@@ -232,9 +235,7 @@ def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, st
 
     # What is read of both is narrowed by the hashes of the scanned places. Once these are written, Spark knows
     # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
-    wanted_path = f"{scratch_dir(spark)}/places"
-    scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct().write.parquet(wanted_path)
-    wanted = spark.read.schema("wanted bigint").parquet(wanted_path)
+    wanted = staged(scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct())
     known = known.join(wanted, F.xxhash64(base_name, "dest_dirname") == F.col("wanted"), "left_semi")
     files = scanned.groupBy("file_name", "folder").agg(F.max(F.struct("modified_at", "size_bytes")).alias("seen"))
     return (
@@ -269,11 +270,10 @@ def stream_file_registration(
     """
     output_dir = output_dir or scratch_dir(spark)
     feed = feed or replay(spark, data_dir, output_dir, "disk_files")
-    index_per_version = cache(_index_logged_paths)
+    current_index = _path_index(spark, data_dir)
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
-        session = scanned.sparkSession
-        index = index_per_version(spark, *table_paths(session, "log_sensor_file", data_dir))
+        session, index = scanned.sparkSession, current_index()
         books = table_paths(session, "log_file", data_dir, missing_ok=True)
         books += table_paths(session, "file_registrations", output_dir, missing_ok=True)
         known = session.read.schema("dest_dirname string, fname string").parquet(*books)
@@ -311,12 +311,11 @@ def stream_file_ledger(
         start = spark.read.schema(LOG_FILE).parquet(*paths).agg(F.max(operation_id).alias("last_stored_id"))
         start.write.parquet(next_version(spark, start_table, output_dir))
     last_stored_id = spark.read.parquet(*table_paths(spark, start_table, output_dir)).first().last_stored_id or 0
-    index_per_version = cache(_index_logged_paths)
+    current_index = _path_index(spark, data_dir)
     last_id, versions_seen = last_stored_id, set()
 
     def register_batch(scanned: DataFrame, batch_id: int) -> None:
-        session = scanned.sparkSession
-        index = index_per_version(spark, *table_paths(session, "log_sensor_file", data_dir))
+        session, index = scanned.sparkSession, current_index()
 
         def register_in(ledger: StoredTable) -> None:
             # A version never changes, so only those that are new since the last batch can hold a greater id.

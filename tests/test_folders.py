@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from studyloom.plans.tables import drop_table
 from studyloom.sources.disk_scan import folder_entries
-from studyloom.sources.folders import has_version, list_tables, next_version, scratch_dir, table_paths
+from studyloom.sources.folders import (
+    has_version,
+    list_tables,
+    next_version,
+    scratch_dir,
+    short_lived_scratch,
+    table_paths,
+)
 from tests.support import TABLES, bag, stopped_before_commit
 
 
@@ -84,6 +91,14 @@ def test_scratch_space_is_new_and_lies_in_the_shared_checkpoint_folder(spark):
     assert one != other and one.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and not any(one.iterdir())
 
 
+def test_short_lived_scratch_goes_with_its_block_and_takes_nothing_else(spark):
+    earlier = scratch_dir(spark)
+    with short_lived_scratch():
+        within = scratch_dir(spark)
+    folders = earlier, within, scratch_dir(spark)
+    assert [Path(folder.removeprefix("file:")).exists() for folder in folders] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch, master):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default: default)
