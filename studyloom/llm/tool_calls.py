@@ -28,6 +28,11 @@ MESSAGES = (
 REFERENCE = r"\$\{([^{}.]++)[^{}]*+\}"
 CIRCULAR = 1 << 62
 
+# A JSON number with its sign, whole digits, fraction and exponent, and the pieces of a JSON text that may be one.
+NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+JSON_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.0-9eE]++|[^-+.0-9eE"]++'
+EXACT_DIGITS = 38
+
 # Keywords of JSON Schema: those that bound a measure of one type of value, the others checked, and mere annotations.
 BOUNDS = {
     "minimum": ("number", operator.ge),
@@ -47,6 +52,55 @@ DEFINITIONS = {"$defs", "definitions"}
 ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 
 
+def plain_decimal(number: Column) -> Column:
+    """A JSON number written out without exponent or needless zeros; null if that takes over EXACT_DIGITS digits."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, NUMBER, group) for group in range(1, 5))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    from_first_digit = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits, point = F.rtrim(from_first_digit, F.lit("0")), F.length(from_first_digit) - F.length(fraction) + shift
+
+    def written_out(parts: Column) -> Column:
+        digits, point = parts["digits"], parts["point"].try_cast("int")
+        length = F.length(digits)
+        unsigned = (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= length, F.concat(digits, F.repeat(F.lit("0"), point - length)))
+            .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1)))
+        )
+        fits = (length <= EXACT_DIGITS) & point.between(length - EXACT_DIGITS, EXACT_DIGITS)
+        return F.when(digits == "", "0").when(fits, F.concat(sign, unsigned))
+
+    return F.transform(F.array(F.struct(digits.alias("digits"), point.alias("point"))), written_out)[0]
+
+
+def parse_canonically(text: Column) -> Column:
+    """A JSON text as a variant in which equal numbers are stored alike; null unless all of it is one JSON value.
+
+    A number is kept exactly if EXACT_DIGITS digits hold it, and otherwise becomes the nearest double. One beyond all
+    doubles has no JSON form, and makes the text invalid.
+    """
+
+    def rewritten(piece: Column) -> Column:
+        nearest = piece.try_cast("double").cast("string")
+        number = F.coalesce(plain_decimal(piece), F.when(nearest.rlike(NUMBER), plain_decimal(nearest)), nearest)
+        return F.when(piece.rlike(NUMBER), number).otherwise(piece)
+
+    # Spark keeps a short number without exponent exactly by itself, so most texts need not be taken apart.
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(JSON_PIECE), 0), rewritten)
+    is_doubtful = text.rlike(f"[0-9][eE]|[0-9.]{{{EXACT_DIGITS + 1}}}")
+    uniform = F.when(is_doubtful, F.array_join(pieces, "")).otherwise(text)
+
+    # The parser ignores whatever follows a value, so the text must be followed at once by a mark that it cannot know.
+    end_mark = F.xxhash64(text)
+
+    def if_whole(listed: Column) -> Column:
+        is_whole = F.try_variant_get(listed, "$[1]", "bigint") == end_mark
+        return F.when(is_whole, F.try_variant_get(listed, "$[0]", "variant"))
+
+    wrapped = F.concat(F.lit("["), uniform, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    return F.transform(F.array(F.try_parse_json(wrapped)), if_whole)[0]
+
+
 def schema_violation(
     value: Column, schema: Mapping[str, Any] | bool, path: str = "$", definitions: Mapping[str, Any] | None = None
 ) -> Column:
@@ -84,7 +138,7 @@ def schema_violation(
         has_type = F.array_contains(F.array(*(is_a[name] for name in types)), True)
         faults.append(F.when(~has_type, f"{path} is not of type {' or '.join(types)}"))
     if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
+        choices = [F.to_json(parse_canonically(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
         faults.append(F.when(~text.isin(*choices), f"{path} is none of its choices"))
     if "const" in schema:
         faults.append(violation(value, {"enum": [schema["const"]]}, path))
@@ -161,15 +215,16 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
 
     `position` counts from 0 in each conversation. Messages keep the order of their turns. A message's calls follow its
     text, each after all calls that it uses (by `level`, then as listed), and a result directly follows its call.
-    `json` has sorted keys at every depth and no white space, and leaves out null fields. `status` is 'ok' or the first
-    of these that applies, with `detail` for invalid arguments:
+    `json` has sorted keys at every depth, one form for each number and no white space, and leaves out null fields.
+    `status` is 'ok' or the first of these that applies, with `detail` for invalid arguments:
 
     * calls: missing_id, duplicate_id, unknown_tool, malformed_arguments, invalid_arguments, unknown_reference (to no
       call of this or an earlier message), circular_reference (such calls come last), unanswered;
-    * results: orphan_result, duplicate_result; these stay at their own turn.
+    * results: orphan_result (without a call, or of an earlier turn), duplicate_result; these stay at their own turn.
 
     Nothing is dropped, repeated rows included; only a message with calls and a null text has no text row. Null turns
-    come last, equal turns are ordered by content, and null `conv_id`s form one conversation.
+    come last, equal turns are ordered by content, and null `conv_id`s form one conversation. Empty and very long texts
+    are kept whole, an empty table gives no rows, and other columns are ignored whatever their names.
     """
     spark = messages.sparkSession
     work_dir = scratch_dir(spark)
@@ -207,7 +262,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     named = items.where(F.col("call_id").isNotNull())
     calls = named.where(is_call).groupBy(*key).agg(F.min(F.struct("place", "tool")).alias("first_call"))
-    results = named.where(is_result).groupBy(*key).agg(F.min("place").alias("first_result"))
+
+    def when_sent(item: str) -> Column:
+        return F.struct(f"{item}.message.undated", f"{item}.message.turn")
+
+    is_in_time = when_sent("place") >= when_sent("first_call.place")
+    timely = named.where(is_result).join(calls.hint("rebalance").hint("shuffle_hash"), key).where(is_in_time)
+    results = timely.groupBy(*key).agg(F.min("place").alias("first_result"))
     links = calls.join(results.hint("shuffle_hash"), key, "left")
     links.write.parquet(f"{work_dir}/links")
     links = spark.read.schema(links.schema).parquet(f"{work_dir}/links")
@@ -245,7 +306,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
         .when(level == CIRCULAR, "circular_reference")
         .when(F.col("first_result").isNull(), "unanswered")
     )
-    result_status = F.when(F.col("first_call").isNull(), "orphan_result").when(~answers, "duplicate_result")
+    is_orphan = F.col("first_call").isNull() | ~is_in_time
+    result_status = F.when(is_orphan, "orphan_result").when(~answers, "duplicate_result")
 
     # A variant keeps the keys of its objects sorted. What is not JSON is kept as a string.
     payload = F.coalesce(parsed, F.col("body").cast("variant"))
@@ -264,7 +326,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
         .unionByName(items.where(F.col("call_id").isNull()), allowMissingColumns=True)
         .withColumn("anchor", F.when(answers, F.col("first_call.place")).otherwise(place))
         .join(findings, "anchor", "left")
-        .withColumn("parsed", F.when(is_call | is_result, F.try_parse_json("body")))
+        .withColumn("parsed", F.when(is_call | is_result, parse_canonically(F.col("body"))))
         .withColumn("detail", F.coalesce(*violations, F.lit(None).cast("string")))
         .select(
             "conversation",

@@ -76,6 +76,45 @@ def test_calls_are_ordered_checked_and_followed_by_their_results(spark, tmp_path
         assert line.json == json.dumps(json.loads(line.json), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def test_equal_numbers_get_one_form_and_overflow_is_refused(spark):
+    forms = {
+        "100": ["1e2", "100", "100.0", "1.00E+2", "10000e-2", "100." + "0" * 50, "100." + "0" * 50 + "1"],
+        "-0.00000015": ["-1.5e-7", "-0.000000150"],
+        "0": ["-0.0", "0e99999999999", "1e-400"],
+        "9007199254740993": ["9007199254740993", "9.007199254740993e15"],
+        "1.0E40": ["1e40", "1" + "0" * 40],
+        '["1e2 \\" 1e2",true,12.5]': ['["1e2 \\" 1e2", true, 125e-1]'],
+        None: ["1e400", "[-1e400]", "[01e2]", "[1e]", "1" + "0" * 400, "42 results", "{} {}", "1,2", "", None],
+    }
+    texts = spark.createDataFrame([(text,) for group in forms.values() for text in group], "text string")
+    found = texts.select("text", F.to_json(tool_calls.parse_canonically(F.col("text")))).collect()
+    assert dict(found) == {text: form for form, group in forms.items() for text in group}
+
+
+def test_links_are_those_of_reading_each_conversation_in_turn(spark):
+    """Calls and results of a few ids come in any order. One result is very long."""
+    chance, messages, expected = random.Random(2), [], []
+    for conversation in range(30):
+        blocks, block_of = [], {}
+        for turn in range(8):
+            call_id = chance.choice("abc")
+            if chance.random() < 0.4:
+                messages.append((conversation, turn, "assistant", None, [call(call_id)], None))
+                blocks.append([(conversation, turn, "duplicate_id" if call_id in block_of else "unanswered")])
+                block_of.setdefault(call_id, blocks[-1])
+                continue
+            messages.append((conversation, turn, "tool", "1e2 " * (1 if expected else 50_000), None, call_id))
+            if len(block := block_of.get(call_id, [])) == 1:
+                block[:] = [(*block[0][:2], "ok"), (conversation, turn, "ok")]
+            else:
+                blocks.append([(conversation, turn, "duplicate_result" if block else "orphan_result")])
+        expected += [line for block in blocks for line in block]
+
+    lines = sorted(tool_calls.link_tool_calls(documents(spark, messages, tool_calls.MESSAGES), TOOLS).collect())
+    assert [(line.conv_id, line.turn, line.status) for line in lines] == expected
+    assert {json.loads(line.json)["output"] for line in lines if line.kind == "result"} == {100, "1e2 " * 50_000}
+
+
 def test_levels_are_the_longest_chains(spark):
     chance = random.Random(1)
     nodes = chance.sample(range(150), 150)
