@@ -21,7 +21,6 @@ from studyloom.sources.folders import scratch_dir
 logger = logging.getLogger(__name__)
 
 FEATURE_BITS = 10
-MAX_DOMAINS = 256
 # Domains and sources both add up to the corpus, so their Gram matrix is singular without this much on its diagonal.
 RIDGE = 1e-5
 
@@ -53,7 +52,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def fit_domains(docs: DataFrame, labels: DataFrame, max_examples: int = 4096, penalty: float = 1e-4) -> DomainModel:
     """Fit the domain classifier on at most `max_examples` documents whose `label` names their domain.
 
-    Accelerated gradient descent runs until the gradient vanishes. Without labels there is one domain, 'unknown'.
+    Accelerated gradient descent runs until the gradient vanishes. Every label among the examples is a domain, however
+    many there are, and without labels there is one, 'unknown'.
     """
 
     @F.arrow_udf("binary")
@@ -65,8 +65,6 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_examples: int = 4096, pe
     if not len(sample):
         return DomainModel(["unknown"], np.zeros((1 << FEATURE_BITS, 1)))
     domains, numbers = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    if len(domains) > MAX_DOMAINS:
-        raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
 
     profiles = np.frombuffer(b"".join(sample["profile"].to_pylist()), np.float32).reshape(len(sample), -1)
     truth = np.eye(len(domains), dtype=np.float32)[numbers]
@@ -104,6 +102,25 @@ def domain_profile(model: DomainModel, text: Column | str) -> Column:
     return profile(text)
 
 
+def weighted_memberships(rows: DataFrame, weight: Column, total: str, by_domain: str) -> DataFrame:
+    """Per `source`, the `total` of a weight and its part in each domain. The plan does not grow with their number."""
+    in_order = F.sort_array(F.collect_list(F.struct("domain", "part")))
+    return (
+        rows.select("source", weight.cast("double").alias("weight"), "posteriors")
+        .select("source", "weight", F.posexplode("posteriors").alias("domain", "share"))
+        .groupBy("source", "domain")
+        .agg(F.sum("weight").alias("whole"), F.sum(F.col("weight") * F.col("share")).alias("part"))
+        .groupBy("source")
+        .agg(F.max("whole").alias(total), in_order["part"].alias(by_domain))
+    )
+
+
+def domain_sums(sources: DataFrame, *values: Column) -> np.ndarray:
+    """One row per value with its sum over the sources for each `domain`, in which a source has the tokens `overlap`."""
+    by_domain = sources.select("*", F.posexplode("overlaps").alias("domain", "overlap")).groupBy("domain")
+    return np.array(sorted(by_domain.agg(*map(F.sum, values)).collect()))[:, 1:].T
+
+
 def replayed_rate(start: float, steps: list[tuple[float, np.ndarray]], cap: float) -> Column:
     """A document's rate after the given (momentum, domain gradient) steps, each projected onto 0..cap.
 
@@ -170,33 +187,27 @@ def fit_rates(
     while True:
         momentum = max(len(steps) - 1, 0) / (len(steps) + 2)
         residual = expected + momentum * (expected - earlier) - target
-        sums = sources.agg(
-            F.array(*[F.sum(F.col("by_domain")[domain]) for domain in range(size)]).alias("totals"),
-            F.array(*[F.sum(overlaps[domain] * residual / pivot) for domain in range(size)]).alias("residuals"),
-            F.sum(F.abs(expected - target)).alias("miss"),
-            F.sum(F.abs(expected - earlier)).alias("move"),
-        ).first()
-        domain_totals, change = np.array(sums.totals), sums.totals - domain_totals
-        miss = max(sums.miss, np.abs(domain_totals - domain_targets).max())
-        move = max(sums.move, np.abs(change).max()) if steps else np.inf
+        reached, residuals, source_misses, source_moves = domain_sums(
+            sources,
+            F.col("by_domain")[F.col("domain")],
+            F.col("overlap") * residual / pivot,
+            F.abs(expected - target),
+            F.abs(expected - earlier),
+        )
+        domain_totals, change = reached, reached - domain_totals
+        miss = max(source_misses[0], np.abs(domain_totals - domain_targets).max())
+        move = max(source_moves[0], np.abs(change).max()) if steps else np.inf
         if min(miss, move) <= tolerance * wanted_tokens:
             break
 
-        gradient = metric @ (domain_totals + momentum * change - domain_targets - sums.residuals)
+        gradient = metric @ (domain_totals + momentum * change - domain_targets - residuals)
         steps = [*steps, (momentum, gradient)]
         products = F.zip_with(overlaps, F.lit(gradient.tolist()), lambda overlap, slope: overlap * slope)
         source_step = (residual - F.aggregate(products, F.lit(0.0), lambda total, product: total + product)) / pivot
         stepped = sources.withColumns({"gradients": F.array_append("gradients", source_step), "earlier": expected})
-        drawn = F.col("drawn")
-        totals = (
-            profiles.join(stepped.select("name", "gradients"), in_source)
-            .withColumn("drawn", replayed_rate(start, steps, cap) * F.col("n_tokens"))
-            .groupBy("source")
-            .agg(
-                F.sum(drawn).alias("expected"),
-                F.array(*[F.sum(drawn * F.col("posteriors")[domain]) for domain in range(size)]).alias("by_domain"),
-            )
-        )
+        members = profiles.join(stepped.select("name", "gradients"), in_source)
+        drawn = replayed_rate(start, steps, cap) * F.col("n_tokens")
+        totals = weighted_memberships(members, drawn, "expected", "by_domain")
         sources = stepped.drop("expected", "by_domain").join(totals, in_source).drop("source")
         sources.write.parquet(f"{work_dir}/step-{len(steps)}")
         sources = spark.read.schema(sources.schema).parquet(f"{work_dir}/step-{len(steps)}")
@@ -230,7 +241,9 @@ def fit_mixture(
     right step size. Targets that cannot all be met give the least-squares compromise and a warning.
 
     Returns `doc_id`, `source`, `n_tokens`, the likeliest `domain`, the map of `posteriors`, `rate` and `copies`, one
-    row per input row. A null text is empty, and repeated rows count again and get the same draw.
+    row per input row. A null text is empty, a text of any length is read whole, and of equally likely domains the first
+    is named. Repeated rows count again and get the same draw. An empty table gives no rows, and other columns are
+    ignored whatever their names.
     """
     spark = docs.sparkSession
     work_dir = scratch_dir(spark)
@@ -240,11 +253,8 @@ def fit_mixture(
     profiles = spark.read.schema(profiles.schema).parquet(f"{work_dir}/profiles")
 
     # All that is known about a source stays in a table with one row per source, of which only sums are fetched.
-    domains, n_tokens, tokens = range(len(model.domains)), F.col("n_tokens"), F.col("tokens")
-    sources = profiles.groupBy(F.col("source").alias("name")).agg(
-        F.sum(n_tokens).cast("double").alias("tokens"),
-        F.array(*[F.sum(n_tokens * F.col("posteriors")[domain]) for domain in domains]).alias("overlaps"),
-    )
+    n_tokens, tokens = F.col("n_tokens"), F.col("tokens")
+    sources = weighted_memberships(profiles, n_tokens, "tokens", "overlaps").withColumnRenamed("source", "name")
     if source_weights is None:
         sources = sources.withColumn("weight", F.sqrt(tokens))
     else:
@@ -262,7 +272,7 @@ def fit_mixture(
 
     rated = profiles.withColumn("rate", F.lit(0.0))
     if total_tokens:
-        domain_tokens = np.array(sources.agg(*[F.sum(F.col("overlaps")[domain]) for domain in domains]).first())
+        domain_tokens = domain_sums(sources, F.col("overlap"))[0]
         domain_shares = target_shares(model.domains, domain_tokens, domain_weights)
         if budget is None:
             domain_demand = (domain_shares[domain_tokens > 0] / domain_tokens[domain_tokens > 0]).max()
@@ -287,12 +297,15 @@ def mix_documents(spark: SparkSession, data_dir: str, output_path: str | None =
     """Plan a mixture as large as the corpus in which languages and sources weigh by the square root of their size.
 
     Languages are predicted from the text; `lang` only labels the classifier's examples. With `output_path`, the
-    documents are written there as often as drawn, each with the number of its `copy`.
+    documents are written there as often as drawn, each with the number of its `copy`. If they have a column of that
+    name, it stays, and the number's gets underscores in front.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     plan = fit_mixture(docs, fit_domains(docs, docs.select("doc_id", F.col("lang").alias("label"))))
     if output_path is not None:
-        drawn = plan.groupBy("doc_id").agg(F.max("copies").alias("copy")).where(F.col("copy") > 0)
-        mixture = docs.drop("copy").join(drawn, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
-        mixture.write.parquet(output_path)
+        copy = "copy"
+        while copy in map(str.lower, docs.columns):
+            copy = f"_{copy}"
+        drawn = plan.groupBy("doc_id").agg(F.max("copies").alias(copy)).where(F.col(copy) > 0)
+        docs.join(drawn, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1), copy))).write.parquet(output_path)
     return plan

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,30 @@ def test_expected_totals_match_the_targets(corpus):
     assert sum(row.copies * row.n_tokens for row in plan) == pytest.approx(total, rel=0.1)
 
 
+def test_rates_are_the_least_squares_solution_nearest_to_the_budget(corpus):
+    """While no bound binds, the pseudo-inverse of the memberships gives the same rates in one step."""
+    weights = {"big": 2, "small": 1}, {"hot": 1, "cold": 1}
+    plan = mixing.fit_mixture(corpus[0].dropna(subset="source"), corpus[1], *weights, tolerance=1e-6).collect()
+    tokens = np.array([row.n_tokens for row in plan])
+    shares = np.array([[*map(row.posteriors.get, weights[0]), *map(row.source.__eq__, weights[1])] for row in plan])
+    misses = tokens.sum() * np.array([2 / 3, 1 / 3, 1 / 2, 1 / 2]) - tokens @ shares
+    rates = 1 + np.linalg.pinv(shares.T * np.sqrt(tokens), 1e-9) @ misses / np.sqrt(tokens)
+    assert [row.rate for row in plan] == pytest.approx(rates, abs=1e-3)
+
+
+def test_hundreds_of_domains(spark):
+    docs = documents(spark, [(number, " ".join(lexicon(number, 20)), number, "web") for number in range(300)], SCHEMA)
+    plan = mixing.fit_mixture(docs, mixing.fit_domains(docs, docs.select("doc_id", "label")), tolerance=0.01).collect()
+    assert all(len(row.posteriors) == 300 and row.domain == str(row.doc_id) for row in plan) and len(plan) == 300
+
+
+def test_a_very_long_text_and_a_column_named_copy(spark, tmp_path):
+    schema = "doc_id bigint, text string, lang string, source string, copy string"
+    documents(spark, [(1, ODD_TEXTS[-1], "en", "web", "own")], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    assert mixing.mix_documents(spark, str(tmp_path), str(tmp_path / "mixture")).first().n_tokens == 40_001
+    assert spark.read.parquet(str(tmp_path / "mixture")).select("copy", "_copy").collect() == [("own", 1)]
+
+
 def test_memberships_are_soft(corpus):
     plan = {row.doc_id: row for row in mixing.fit_mixture(*corpus).collect()}
     assert all(plan[number].domain == ("big" if number % 5 else "small") for number in range(500))
