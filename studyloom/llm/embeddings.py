@@ -6,7 +6,8 @@ The graph is the flat one of Subramanya et al., "DiskANN" (2019), and is built a
 2. Every cell builds a robust-pruned graph, and each vector's adjacency lists are united.
 3. Every cell searches that graph for each of its vectors: greedily from the medoid, and then outwards for as long
    as it finds vectors in range. What it finds is verified in double precision.
-4. Some vectors are compared with all others, to audit the recall.
+4. Every fiftieth id is compared with all vectors, to audit the recall. While that is too low, the cells are made to
+   overlap more and the search is made wider, which in the end compares every pair that could be in range.
 
 A crowd of near copies cannot be clustered apart without losing links. It is cut into shards of two chunks each that
 together cover all its pairs. Shards pass on only counts and a spanning forest, never the pairs.
@@ -14,18 +15,16 @@ together cover all its pairs. Shards pass on only counts and a spanning forest,
 
 import itertools
 import logging
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.llm.batches import merge_roots, sum_vectors
+from studyloom.llm.batches import merge_roots
 from studyloom.operators.skew_safe import contract_to_stars
-from studyloom.sources.folders import scratch_dir
+from studyloom.sources.folders import scratch_dir, staged
 
 logger = logging.getLogger(__name__)
 
@@ -40,9 +39,11 @@ BEAM_WIDTH = 8
 QUERIES_PER_BLOCK = 256
 # The range search also walks through vectors this much below the threshold.
 RANGE_SLACK = 0.03
+# At the last width, a vector joins every cell that could hold a partner and the search walks through everything.
+SEARCH_WIDTHS = (1, 2, 4, 16, 64, 512)
 
-AUDIT_QUERIES = 2048
-LEAST_RECALL = 0.9
+AUDITED_EVERY = 50
+ROWS_PER_AUDIT_BLOCK = 16_384
 
 
 def unit_vectors(embeddings: pd.Series) -> np.ndarray:
@@ -52,12 +53,12 @@ def unit_vectors(embeddings: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def overlapping_cells(points: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
+def overlapping_cells(points: DataFrame, threshold: float, shard_rows: int, overlap: int) -> DataFrame:
     """One row per point and `cell` that it belongs to, with the cell's `size`.
 
     A crowded cell is split by spherical k-means, fitted on SAMPLE_PER_CENTROID vectors per centroid. A point joins its
-    nearest centroids, but not those so far away that none of its near copies can be theirs. A cell that splitting has
-    hardly made smaller is left as it is.
+    `overlap` nearest centroids, but not those so far away that none of its near copies can be theirs. A cell that
+    splitting has hardly made smaller is left as it is.
     """
     spark, work_dir = points.sparkSession, scratch_dir(points.sparkSession)
     members = points.select("vec_id", "copies", "embedding", F.col("space").alias("cell"))
@@ -84,7 +85,7 @@ def overlapping_cells(points: DataFrame, threshold: float, shard_rows: int) -> D
         widest_angle = np.arccos(cosines.max(axis=1).clip(-1, 1)) + 2 * np.arccos(threshold)
         least_cosine = np.cos(np.minimum(widest_angle, np.pi)) - 1e-5
         children = []
-        for _ in range(CELLS_PER_VECTOR):
+        for _ in range(min(overlap, len(centroids))):
             nearest = cosines.argmax(axis=1)
             child = part.assign(cell=part["cell"] + "/" + nearest.astype(str), parent_size=part["size"])
             children.append(child[cosines[rows, nearest] >= least_cosine])
@@ -192,7 +193,7 @@ def range_search(vectors: np.ndarray, edges: np.ndarray, least_cosine: float) ->
     return in_range
 
 
-def link_shard(shard: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def link_shard(shard: pd.DataFrame, threshold: float, slack: float) -> pd.DataFrame:
     """For each linked vector of a shard, its number of `links` and the least vector that they connect it with.
 
     A pair can meet in several shards. It counts only in the first cell that holds both, in the shard of their chunks.
@@ -206,7 +207,7 @@ def link_shard(shard: pd.DataFrame, threshold: float) -> pd.DataFrame:
         edges[sources[targets >= 0], targets[targets >= 0]] = True
     np.fill_diagonal(edges, False)
 
-    found = range_search(vectors.astype(np.float32), edges, threshold - RANGE_SLACK)
+    found = range_search(vectors.astype(np.float32), edges, threshold - slack)
     found = np.triu(found | found.T, 1)
     active = np.flatnonzero(found.any(axis=0) | found.any(axis=1))
     cell, is_diagonal = shard["cell"].iat[0], shard["first_chunk"].iat[0] == shard["second_chunk"].iat[0]
@@ -226,64 +227,13 @@ def link_shard(shard: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "links": counts.astype(np.int64), "root": roots})[counts > 0]
 
 
-def audit_recall(points: DataFrame, threshold: float) -> float:
-    """The share of their true links that the search found, for AUDIT_QUERIES points compared with all by brute force.
-
-    `points` holds the found `links`. As every found link is verified, counts suffice. Without true links it is 1.
-    """
-    queries = points.orderBy(F.xxhash64("vec_id")).limit(AUDIT_QUERIES).toArrow().to_pandas()
-    by_space = {
-        space: (unit_vectors(rows["embedding"]), rows["vec_id"].to_numpy()) for space, rows in queries.groupby("space")
-    }
-
-    def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block in (batch[start : start + 2048] for batch in batches for start in range(0, len(batch), 2048)):
-            for space, rows in block.to_pandas().groupby("space"):
-                if space in by_space:
-                    vectors, ids = by_space[space]
-                    close = vectors @ unit_vectors(rows["embedding"]).T >= threshold
-                    close &= ids[:, None] != rows["vec_id"].to_numpy()
-                    yield np.array([close.sum(axis=0) @ rows["copies"].to_numpy()])
-
-    total = sum_vectors(points.select("space", "vec_id", "copies", "embedding"), true_links, 1)[0]
-    return float(queries["links"].sum() / total) if total else 1.0
-
-
-def embedding_components(embeddings: DataFrame, threshold: float = 0.93, shard_rows: int = 2048) -> DataFrame:
-    """Link the vectors of one `label` whose cosine is `threshold` or more, and return one row per `vec_id`.
-
-    `n_links` counts the vectors linked directly, `component_id` is the least id reachable and `kept` marks that one.
-    `audited_recall` is the same in every row; below LEAST_RECALL it is also logged as a warning.
-
-    A vector links with nothing if its label is null, or if it is null, zero, or has a null or non-finite component.
-    Vectors of different lengths never link. Of rows with one id the greatest counts, and a null id links with nothing.
-    """
-    spark = embeddings.sparkSession
-    work_dir = scratch_dir(spark)
-    embedding = F.col("embedding")
-    is_usable = (
-        F.col("vec_id").isNotNull()
-        & F.col("label").isNotNull()
-        & F.forall(embedding, lambda value: F.abs(value) < float("inf"))
-        & F.exists(embedding, lambda value: value != 0)
-    )
-    vectors = (
-        embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(F.struct("label", embedding)).alias("row"))
-        .select("vec_id", "row.*")
-        .withColumn("space", F.when(is_usable, F.to_json(F.struct("label", F.size(embedding).alias("size")))))
-    )
-
-    # Exact copies become one point, so a vector that fills a third of the table costs no more than any other.
-    usable = vectors.where(F.col("space").isNotNull())
-    points = usable.groupBy("space", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    points.write.parquet(f"{work_dir}/points")
-    points = spark.read.schema(points.schema).parquet(f"{work_dir}/points")
-
+def search_links(points: DataFrame, threshold: float, shard_rows: int, width: int) -> DataFrame:
+    """What `link_shard` finds in all shards. `width` multiplies the overlap of the cells and the search's slack."""
+    spark, slack = points.sparkSession, width * RANGE_SLACK
     chunks = F.when(F.col("size") > shard_rows, F.ceil(2 * F.col("size") / shard_rows)).otherwise(1)
     shard_key, tasks = ["cell", "first_chunk", "second_chunk"], int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = (
-        overlapping_cells(points, threshold, shard_rows)
+        overlapping_cells(points, threshold, shard_rows, width * CELLS_PER_VECTOR)
         .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .withColumns({"first_chunk": F.least("chunk", "other"), "second_chunk": F.greatest("chunk", "other")})
@@ -293,12 +243,10 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, shard_r
 
     # The adjacency lists are staged and united without the vectors, which meet them again only for the search.
     graph_schema = f"{shards.select(*shard_key, 'vec_id').schema.toDDL()}, neighbours array<bigint>"
-    graphs = shards.groupBy(*shard_key).applyInPandas(build_graph, graph_schema)
-    graphs.write.parquet(f"{work_dir}/graphs")
-    graphs = spark.read.schema(graphs.schema).parquet(f"{work_dir}/graphs")
+    graphs = staged(shards.groupBy(*shard_key).applyInPandas(build_graph, graph_schema))
 
     def search(shard: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
-        return link_shard(shard.merge(lists.drop(columns=shard_key), on="vec_id"), threshold)
+        return link_shard(shard.merge(lists.drop(columns=shard_key), on="vec_id"), threshold, slack)
 
     united = (
         graphs.where(F.col("first_chunk") == F.col("second_chunk"))
@@ -309,18 +257,80 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, shard_r
         )
     )
     adjacency = graphs.join(united, "vec_id").repartition(tasks, *shard_key)
-    links = (
+    return staged(
         shards.groupBy(*shard_key)
         .cogroup(adjacency.groupBy(*shard_key))
         .applyInPandas(search, "vec_id bigint, links bigint, root bigint")
     )
-    links.write.parquet(f"{work_dir}/links")
-    links = spark.read.schema(links.schema).parquet(f"{work_dir}/links")
 
-    counted = points.join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
-    recall = audit_recall(counted, threshold)
-    if recall < LEAST_RECALL:
-        logger.warning("the search found only %.1f%% of the audited links; try larger shards", 100 * recall)
+
+def true_link_counts(points: DataFrame, threshold: float) -> DataFrame:
+    """The `true_links` of every `audited` point that has any, from comparing blocks of them with blocks of all."""
+    rows, queries = points.agg(F.count("*"), F.count_if(F.col("audited") > 0)).first()
+    parts = {"row_block": 1 + rows // ROWS_PER_AUDIT_BLOCK, "query_block": 1 + queries // ROWS_PER_AUDIT_BLOCK}
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts[own])))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+
+    def count_links(asking: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(len(asking), np.int64)
+        if len(asking) and len(others):
+            own, vectors = unit_vectors(asking["embedding"]), unit_vectors(others["embedding"])
+            for block in np.array_split(np.arange(len(own)), 1 + len(own) // QUERIES_PER_BLOCK):
+                is_other = asking["vec_id"].to_numpy()[block, None] != others["vec_id"].to_numpy()
+                counts[block] = ((own[block] @ vectors.T >= threshold) & is_other) @ others["copies"].to_numpy()
+        return asking[["vec_id"]].assign(true_links=counts)[counts > 0]
+
+    asking = placed(staged(points.where(F.col("audited") > 0)), "query_block", "row_block").groupBy("space", *parts)
+    cells = asking.cogroup(placed(points, "row_block", "query_block").groupBy("space", *parts))
+    counts = cells.applyInPandas(count_links, "vec_id bigint, true_links bigint")
+    return staged(counts.groupBy("vec_id").agg(F.sum("true_links").alias("true_links")))
+
+
+def embedding_components(
+    embeddings: DataFrame, threshold: float = 0.93, shard_rows: int = 2048, least_recall: float = 0.9
+) -> DataFrame:
+    """Link the vectors of one `label` whose cosine is `threshold` or more, and return one row per `vec_id`.
+
+    `n_links` counts the vectors linked directly, `component_id` is the least id reachable and `kept` marks that one.
+    `audited_recall`, the same in every row, is the mean share of their links that was found for the ids divisible by
+    AUDITED_EVERY, and null if they have none. Links between exact copies cannot be missed and do not count for it. The
+    search is widened until it reaches `least_recall`.
+
+    A vector links with nothing if its label is null, or if it is null, zero, or has a null or non-finite component.
+    Vectors of different lengths never link. Of rows with one id the greatest counts, and a null id links with nothing.
+    A cosine equal to the threshold links, an empty table gives no rows, and other columns are ignored.
+    """
+    embedding = F.col("embedding")
+    is_usable = (
+        F.col("vec_id").isNotNull()
+        & F.col("label").isNotNull()
+        & F.forall(embedding, lambda value: F.abs(value) < float("inf"))
+        & F.exists(embedding, lambda value: value != 0)
+    )
+    vectors = (
+        embeddings.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+        .agg(F.max(F.struct("label", embedding)).alias("row"))
+        .select("vec_id", "row.*")
+        .withColumn("space", F.when(is_usable, F.to_json(F.struct("label", F.size(embedding).alias("size")))))
+    )
+
+    # Exact copies become one point, so a vector that fills a third of the table costs no more than any other.
+    usable = vectors.where(F.col("space").isNotNull())
+    audited = F.count_if(F.col("vec_id") % AUDITED_EVERY == 0).alias("audited")
+    by_vector = usable.groupBy("space", "embedding")
+    points = staged(by_vector.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), audited))
+
+    truth = true_link_counts(points, threshold)
+    for width in SEARCH_WIDTHS:
+        links = search_links(points, threshold, shard_rows, width)
+        counted = points.join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+        found_share = F.least(F.coalesce("links", F.lit(0)) / F.col("true_links"), F.lit(1))
+        recall = counted.join(truth, "vec_id").agg(F.sum(found_share * F.col("audited")) / F.sum("audited")).first()[0]
+        if recall is None or recall >= least_recall:
+            break
+        logger.warning("a search of width %d found only %.1f%% of the audited links", width, 100 * recall)
 
     stars = contract_to_stars(links.select("vec_id", "root").toDF("high", "low")).toDF("vec_id", "root")
     results = counted.join(stars, "vec_id", "left").select(

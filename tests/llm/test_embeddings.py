@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from studyloom.llm import embeddings
 from studyloom.llm.embeddings import embedding_components, robust_prune
 from tests.llm.corpus import documents, least_reachable
 
@@ -41,6 +42,23 @@ def test_links_are_true_and_nearly_all_are_found(spark, shard_rows, least_recall
     assert least_recall <= found["audited_recall"][0] <= 1
 
 
+def test_a_search_that_misses_audited_links_is_widened(spark, monkeypatch, caplog):
+    """Cells without overlap cut many pairs apart. The many links of one crowd must not hide that."""
+    monkeypatch.setattr(embeddings, "CELLS_PER_VECTOR", 1)
+    chance = np.random.default_rng(2)
+    scattered = chance.normal(size=(400, 32))
+    crowd = scattered[0] + chance.normal(0, 0.02, (80, 32))
+    vectors = np.vstack([scattered, scattered + chance.normal(0, 0.3, scattered.shape), crowd])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true_links = (units @ units.T >= 0.93).sum(axis=1) - 1
+
+    table = documents(spark, [(50 * number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = embedding_components(table, shard_rows=400, least_recall=0.95).orderBy("vec_id").toPandas()
+    recall = (found["n_links"] / true_links)[true_links > 0].mean()
+    assert "width 1 found only" in caplog.text
+    assert found["audited_recall"][0] == pytest.approx(recall) and recall >= 0.95
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
@@ -48,6 +66,7 @@ def test_odd_vectors_link_with_nothing(spark):
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (None, [1.0, 1.0], 1)]
 
-    found = embedding_components(documents(spark, rows, SCHEMA)).drop("audited_recall").orderBy("vec_id").collect()
-    assert found == [(None, 0, None, True), *alone, (30, 1, 30, True), (31, 1, 30, False)]
+    found = embedding_components(documents(spark, rows, SCHEMA)).orderBy("vec_id").collect()
+    assert {row.audited_recall for row in found} == {None}
+    assert [row[:4] for row in found] == [(None, 0, None, True), *alone, (30, 1, 30, True), (31, 1, 30, False)]
     assert embedding_components(documents(spark, [], SCHEMA)).count() == 0
