@@ -8,7 +8,7 @@ A word is a run of anything but ASCII white space, with A-Z in lower case. A shi
 text with too few words has one shingle of all of them, and a null or blank text has none.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -20,11 +20,18 @@ from xxhash import xxh64_intdigest
 
 from studyloom.llm.batches import GOLDEN_GAMMA, hash_strings, merge_roots, scramble, spans, split_words, text_slices
 from studyloom.operators.skew_safe import contract_to_stars
-from studyloom.sources.folders import scratch_dir
+from studyloom.sources.folders import scratch_dir, short_lived_scratch, staged
+from studyloom.sources.settings import preferred_settings
 
 SHINGLE_SEED = 42
 SHINGLES_PER_BLOCK = 1 << 15
 
+VERIFIED_LINKS = "high bigint, low bigint, jaccard double"
+
+# Up to this many linked documents, at three numbers each, their groups are broadcast.
+BROADCAST_DOCUMENTS = 2_000_000
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
     """A 64-bit fingerprint whose bits are those set in over half of the XXH64 hashes of the text's shingles.
@@ -68,7 +75,8 @@ def simhash_components(
 
     Fingerprints are close if they differ in at most `max_distance` bits, and no close pair is missed. Null and blank
     texts have the fingerprint 0 and link like any other. There is one row per input row; a row without `doc_id` links
-    nothing, and has a component only if a named row has the same fingerprint.
+    nothing, and has a component only if a named row has the same fingerprint. Texts of any length are read whole, a
+    bit that is set in exactly half of the hashes is 0, an empty table gives no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     path = f"{scratch_dir(spark)}/fingerprints"
@@ -196,6 +204,7 @@ def minhash_components(
     Documents that agree in a band of their signatures are candidates, and every link is verified on the whole sets
     of shingles. With the default bands, a pair at 0.8 is missed once in 20,000 and a closer one far less often. Null
     and blank texts equal each other. There is one row per input row, and a row without `doc_id` links nothing.
+    `jaccard` is the greatest similarity among the links that were verified for a document, and null without any.
     """
     spark = docs.sparkSession
     work_dir = scratch_dir(spark)
@@ -217,8 +226,9 @@ def minhash_components(
     # Exact copies link to the first of them, which alone goes into the buckets.
     firsts = banded.groupBy("digest").agg(F.min(F.struct("doc_id", "weight", "buckets")).alias("first"))
     members = firsts.select("first.doc_id", "first.weight", F.explode("first.buckets").alias("bucket"))
-    originals = banded.groupBy("digest").agg(F.min("doc_id").alias("low")).hint("rebalance")
-    copy_links = banded.join(originals, "digest").select(F.col("doc_id").alias("high"), "low")
+    originals = banded.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("last"))
+    copies = banded.join(originals.where(F.col("low") < F.col("last")).hint("rebalance"), "digest")
+    copy_links = copies.select(F.col("doc_id").alias("high"), "low", F.lit(1.0).alias("jaccard"))
 
     def verified_links(tile: pa.Table) -> pa.Table:
         """Compare each probe of a tile with all its members."""
@@ -229,15 +239,18 @@ def minhash_components(
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         rows, shingles = pairs >> 32, pairs.astype(np.int32)
         bounds = np.searchsorted(rows, np.arange(len(tile) + 1))
-        sizes = np.diff(bounds)
+        sizes, best = np.diff(bounds), np.full(len(tile), -1.0)
         for probe in np.flatnonzero(tile["probe"].to_numpy()):
             held = np.zeros(len(hashes), bool)
             held[shingles[bounds[probe] : bounds[probe + 1]]] = True
             common = np.bincount(rows[held[shingles]], minlength=len(tile))
             either = sizes + sizes[probe] - common
-            alike = np.flatnonzero((either == 0) | (common / np.maximum(either, 1) >= threshold))
+            similarities = np.where(either == 0, 1, common / np.maximum(either, 1))
+            alike = np.flatnonzero((similarities >= threshold) & (ids != ids[probe]))
             roots = merge_roots(roots, alike, np.full_like(alike, probe))
-        return pa.table({"high": ids, "low": ids[roots]}).filter(ids != ids[roots])
+            best[alike] = np.maximum(best[alike], similarities[alike])
+            best[probe] = similarities[alike].max(initial=best[probe])
+        return pa.table({"high": ids, "low": ids[roots], "jaccard": best}).filter(best >= 0)
 
     # First every document meets the least document of each of its buckets, which settles a crowd of near copies of
     # any size with linear work.
@@ -254,13 +267,14 @@ def minhash_components(
     hosts = partners.groupBy("pivot").agg(chunk_count).hint("rebalance")
     guests = partners.join(hosts, "pivot").select("pivot", own.alias("chunk"), "doc_id")
     seats = hosts.select("pivot", F.explode(F.sequence(F.lit(0), chunks - 1)), F.col("pivot"))
-    stars = contract_to_stars(
+    first_links = staged(
         guests.union(seats)
         .withColumn("probe", F.col("doc_id") == F.col("pivot"))
         .join(candidates, "doc_id")
         .groupBy("pivot", "chunk")
-        .applyInArrow(verified_links, "high bigint, low bigint")
+        .applyInArrow(verified_links, VERIFIED_LINKS)
     )
+    stars = contract_to_stars(first_links)
 
     # Then the strays, which are not in the largest component of a bucket, meet everything in that bucket.
     rooted = shared.join(stars.toDF("doc_id", "root"), "doc_id", "left")
@@ -277,17 +291,57 @@ def minhash_components(
     own_row = F.pmod(F.xxhash64("doc_id"), "stray_chunks")
     as_member = F.transform(F.sequence(F.lit(0), F.col("stray_chunks") - 1), lambda row: row * chunks + own)
     as_probe = F.when(F.col("stray"), F.sequence(own_row * chunks, own_row * chunks + chunks - 1))
-    further_links = (
+    further_links = staged(
         placed.join(unsettled.hint("rebalance"), "bucket")
         .withColumn("tile", F.explode(F.array_union(as_member, F.coalesce(as_probe, as_member))))
         .withColumn("probe", F.col("stray") & (F.floor(F.col("tile") / chunks) == own_row))
         .select("bucket", "tile", "doc_id", "probe")
         .join(candidates, "doc_id")
         .groupBy("bucket", "tile")
-        .applyInArrow(verified_links, "high bigint, low bigint")
+        .applyInArrow(verified_links, VERIFIED_LINKS)
+    )
+    later_links = further_links.unionByName(copy_links)
+    stars = contract_to_stars(stars.unionByName(later_links.drop("jaccard"))).toDF("doc_id", "root")
+    closest = first_links.unionByName(later_links).groupBy("high").agg(F.max("jaccard")).toDF("doc_id", "jaccard")
+    linked = docs.join(stars, "doc_id", "left").join(closest, "doc_id", "left")
+    return linked.select("doc_id", F.coalesce("root", "doc_id").alias("component_id"), "jaccard")
+
+
+def signature_text(signature: Column | str) -> Column:
+    """A signature as text, with eight hex digits for each of its values."""
+    digits = F.transform(signature, lambda value: F.substring(F.lpad(F.hex(value), 16, "0"), 9, 8))
+    return F.lower(F.array_join(digits, ""))
+
+
+def fingerprint_versions(corpus: DataFrame, versions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Compare documents with other versions of them, and with the rest of their corpus.
+
+    A row of `versions` has the `doc_id` and `text` of a document, and another text in `<name>_text` for each of the
+    `names`. The texts give way to their MinHash `fingerprint` and `<name>_fingerprint` and the likeness `near_<name>`.
+    `component_id` and `jaccard` are those that `minhash_components` finds by joining the bands of the whole `corpus`.
+
+    A null text is empty, texts of any length are read whole, and equal texts have equal fingerprints. There is one row
+    per row of `versions`, repeated ones too, so none for an empty table. Columns of the added names are replaced.
+    """
+    # What the band join has staged is given back before the texts are touched again.
+    spark = corpus.sparkSession
+    path = f"{scratch_dir(spark)}/groups"
+    with short_lived_scratch(), preferred_settings(spark, SHORT_LIVED_SHUFFLES):
+        minhash_components(corpus).where(F.col("jaccard").isNotNull()).distinct().write.parquet(path)
+    groups = spark.read.parquet(path)
+
+    texts = ["text", *(f"{name}_text" for name in names)]
+    signed = versions.drop("component_id", "jaccard").withColumns({text: minhash(text) for text in texts})
+    described = {"fingerprint": signature_text("text")}
+    for name in names:
+        described[f"{name}_fingerprint"] = signature_text(f"{name}_text")
+        described[f"near_{name}"] = signature_likeness("text", f"{name}_text")
+    return (
+        signed.withColumns(described)
+        .drop(*texts)
+        .join(F.broadcast(groups) if groups.count() <= BROADCAST_DOCUMENTS else groups, "doc_id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
-    stars = contract_to_stars(stars.unionByName(further_links).unionByName(copy_links)).toDF("doc_id", "root")
-    return docs.join(stars, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def group_by_minhash(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from studyloom.llm.duplicates import covering_masks, minhash, minhash_components, simhash_components
+from studyloom.llm.duplicates import (
+    covering_masks,
+    fingerprint_versions,
+    minhash,
+    minhash_components,
+    simhash_components,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, lexicon, prose, shingles_of
 
 
@@ -55,7 +61,24 @@ def test_minhash_components_are_those_of_all_pairs(spark, texts, tile_bytes):
     sets = {doc_id: set(shingles_of(text, 5)) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     rows = minhash_components(documents(spark, texts.items()), tile_bytes=tile_bytes).collect()
-    assert sorted(map(tuple, rows)) == sorted(least_reachable(texts, links).items())
+    assert sorted(row[:2] for row in rows) == sorted(least_reachable(texts, links).items())
+    for row in rows:
+        own_links = [(sets[a], sets[b]) for a, b in links if row.doc_id in (a, b)]
+        assert row.jaccard in ({len(a & b) / len(a | b) if a else 1 for a, b in own_links} or {None})
+
+
+def test_versions_get_fingerprints_likeness_and_their_verified_group(spark):
+    words, schema = lexicon(2, 104), "doc_id bigint, text string, old_text string"
+    whole, shortened = " ".join(words), " ".join(words[:94])
+    rows = [(1, whole, shortened), (2, shortened, whole), (2, shortened, whole), (None, whole, whole)]
+    docs = documents(spark, rows + [(10 + number, text, None) for number, text in enumerate(ODD_TEXTS)], schema)
+    nameless, first, second, repeat, *odd = fingerprint_versions(docs, docs, ["old"]).orderBy("doc_id").collect()
+
+    assert second == repeat and first.fingerprint == second.old_fingerprint == nameless.fingerprint
+    assert (second.component_id, second.jaccard, second.near_old) == (1, 0.9, pytest.approx(0.9, abs=0.1))
+    assert (nameless.component_id, nameless.jaccard, nameless.near_old) == (None, None, 1)
+    assert [(row.component_id, row.near_old) for row in odd] == [(10, 1)] * 3 + [(row.doc_id, 0) for row in odd[3:]]
+    assert fingerprint_versions(docs.limit(0), docs.limit(0), ["old"]).isEmpty()
 
 
 def test_signatures_estimate_the_jaccard_similarity(spark, texts):
