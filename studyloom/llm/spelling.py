@@ -142,8 +142,8 @@ def spelling_variants(
     A word takes part with `min_length` code points or more, however many, and `min_count` occurrences, which are
     its `n`. `n_near` counts those one edit away. The most frequent of them, on a tie the least by code points, is its
     `form` if its count `form_n` is at least `dominance` times `n`; otherwise both are null. `root` is the end of the
-    chain of forms, or the word itself. Null words are passed over, an empty table gives no rows, and other columns are
-    ignored whatever their names.
+    chain of forms, or the word itself. Words that are null or not valid UTF-8 are passed over, an empty table gives no
+    rows, and other columns are ignored whatever their names.
     """
     if dominance <= 1:
         raise ValueError("a form must be more frequent than its variants, or forms could run in a circle")
