@@ -4,6 +4,8 @@ Spark's own parsers are forgiving: `from_json` ignores trailing garbage, and cas
 `2024-2-9` or `1e3`. Study data has to be taken exactly or refused, and these expressions draw that line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,15 @@ def answer_map() -> Column:
     return F.col("answers").cast("map<string,string>")
 
 
-def answer_text(key: str) -> Column:
-    """One text of the variant `answers`, found by binary search unless its key cannot be written as a path."""
-    return answer_map()[key] if '"' in key or not key else F.variant_get("answers", f'$["{key}"]', "string")
+def answer_texts(keys: Sequence[str]) -> Column:
+    """An array of some texts of the variant `answers`. Keys that are plain names are found by binary search.
+
+    A form can have hundreds of keys, and one expression in SQL is far quicker to build than as many columns.
+    """
+    if not all(key.isidentifier() for key in keys):
+        return F.array(*(answer_map()[key] for key in keys))
+    lookups = ", ".join(f"variant_get(answers, '$.{key}', 'string')" for key in keys)
+    return F.expr(f"array({lookups})")
 
 
 def parse_answer(text: Column, database_type: str = "text") -> Column:

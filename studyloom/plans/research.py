@@ -6,10 +6,12 @@ side is rebalanced before it is joined to a subject's rows, so that adaptive exe
 
 import json
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_, or_
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -187,10 +189,12 @@ def clinical_wide(
         .to(StructType.fromDDL(", ".join(declared)))
     )
 
-    lacking = missing_forms_report(spark, data_dir, assessments, surveys)
-    lacking.write.parquet(next_version(spark, f"{target}_missing_forms", output_dir))
     path = next_version(spark, target, output_dir)
-    wide.write.parquet(path)
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(inheritable_thread_target(spark)(wide.write.parquet), path)
+        lacking = missing_forms_report(spark, data_dir, assessments, surveys)
+        lacking.write.parquet(next_version(spark, f"{target}_missing_forms", output_dir))
+    writing.result()
     return spark.read.schema(wide.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ Jobs read the tables of `data_dir` and write new versions into `output_dir`, whi
 Without `output_dir`, a job is a trial in scratch space.
 """
 
+import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -23,7 +24,7 @@ from studyloom.functions.answers import (
     DECIMAL_NUMBER,
     MISSING_TEXTS,
     answer_map,
-    answer_text,
+    answer_texts,
     export_fault,
     parse_answer,
     with_answers,
@@ -42,6 +43,7 @@ from studyloom.plans.dictionary import (
 )
 from studyloom.sources.folders import ensure_checkpoint_dir, next_version, scratch_dir, table_paths
 from studyloom.sources.schemas import COMPLETE, DATA_DICTIONARY, FORM_KEY, RESPONSE_KEY, SURVEY_EXPORT
+from studyloom.sources.settings import preferred_settings
 from studyloom.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -69,6 +71,9 @@ ALL_FORMS = "*"
 HALF_STEP_REPORT = "prom_ataxia"
 HALF_STEP, HALF_STEP_CODE = "2.5", "23"
 
+# Every step looks at all answers of a response, so splitting them into Parquet columns and back would only cost time.
+WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false", "spark.sql.variant.pushVariantIntoScan": "false"}
+
 TABLES_LOADED_AT_ONCE = 8
 FETCHES_PER_WINDOW = 100_000
 
@@ -229,7 +234,7 @@ class ProjectForms:
         """The rows that the responses give the table of one report."""
         rows = responses.where(F.col("report") == report).join(quarantined.select("row_id"), "row_id", "left_anti")
         if self.project.completed_only:
-            rows = rows.where(answer_text(f"{report}_complete") == str(COMPLETE))
+            rows = rows.where(answer_texts([f"{report}_complete"])[0] == str(COMPLETE))
         has_half_steps = (self.project.name, report) == (MAIN.name, HALF_STEP_REPORT)
         return _typed_table(rows, self.column_types(report), has_half_steps)
 
@@ -256,10 +261,17 @@ def refresh_project(
     export = export.where((F.col("project") == project.name) & (F.col("report") != SUBJECT_FORM))
     if reports is not None:
         export = export.where(F.col("report").isin(*reports))
+    with preferred_settings(spark, WHOLE_VARIANTS), ThreadPoolExecutor(1) as pool:
+        staging = pool.submit(inheritable_thread_target(spark)(_stage_responses), export, scratch_dir(spark))
+        forms = ProjectForms(dictionary, project)
+        return _load_tables(staging.result(), forms, data_dir, output_dir, reports, never_skipped)
+
 
-    forms = ProjectForms(dictionary, project)
+def _stage_responses(export: DataFrame, work_dir: str) -> DataFrame:
+    """The responses with their parsed `answers`, and every unusable row with its `fault`, stored by report.
 
-    # The export is read, parsed and shuffled once for all reports. An unusable row stays a group of its own.
+    The export is thus read, parsed and shuffled once for all reports.
+    """
     fault = F.col("fault")
     content = F.struct("answers", F.when(fault.isNotNull(), F.col("payload")).alias("raw_value"))
     staged = (
@@ -268,9 +280,20 @@ def refresh_project(
         .agg(F.max("row_id").alias("row_id"), F.max_by(content, "row_id").alias("content"))
         .select(*RESPONSE_KEY, fault, "row_id", "content.*")
     )
-    staging_path = f"{scratch_dir(spark)}/responses"
-    staged.write.partitionBy("report").parquet(staging_path)
-    staged = spark.read.schema(staged.schema).parquet(staging_path)
+    staged.write.partitionBy("report").parquet(f"{work_dir}/responses")
+    return export.sparkSession.read.schema(staged.schema).parquet(f"{work_dir}/responses")
+
+
+def _load_tables(
+    staged: DataFrame,
+    forms: ProjectForms,
+    data_dir: str,
+    output_dir: str,
+    reports: Sequence[str] | None,
+    never_skipped: Sequence[str],
+) -> dict[str, DataFrame]:
+    """Write the findings and the typed tables of `refresh_project`, given the staged rows of its reports."""
+    spark, project, fault = staged.sparkSession, forms.project, F.col("fault")
     responses = staged.where(fault.isNull())
 
     def renew_findings(table: str, rows: DataFrame) -> DataFrame:
@@ -331,25 +354,25 @@ def _typed_table(responses: DataFrame, types: Mapping[str, str], has_half_steps:
         return F.when(F.size(boxes) > 0, F.sort_array(F.transform(ticked, lambda box: box.try_cast("smallint"))))
 
     def converted(names: Sequence[str], database_type: str, is_recoded: bool) -> Column:
-        texts = F.array(*map(answer_text, names))
+        texts = answer_texts(names)
         if is_recoded:
             texts = F.transform(texts, lambda text: F.when(text == HALF_STEP, HALF_STEP_CODE).otherwise(text))
         return F.transform(texts, lambda text: parse_answer(text, database_type))
 
-    values = {"subject_id": F.col("record_id"), "redcap_event_name": F.col("redcap_event_name")}
-    alike = defaultdict(list)
+    # Each column is picked from a converted array by a line of SQL.
+    arrays, picks, alike = {}, {"subject_id": "record_id", "redcap_event_name": "redcap_event_name"}, defaultdict(list)
     for name, database_type in types.items():
-        if database_type == CHECKBOX_TYPE:
-            values.setdefault(name, ticked_boxes(name))
-        elif name not in values:
+        if database_type == CHECKBOX_TYPE and name not in picks:
+            picks[name] = f"boxes_{len(arrays)}"
+            arrays[picks[name]] = ticked_boxes(name)
+        elif name not in picks:
             alike[database_type, has_half_steps and name.startswith(f"{HALF_STEP_REPORT}_")].append(name)
-    arrays = {}
     for number, (conversion, names) in enumerate(alike.items()):
-        arrays[f"alike_{number}"], array = converted(names, *conversion), F.col(f"alike_{number}")
-        values |= {name: array[place] for place, name in enumerate(names)}
+        arrays[f"alike_{number}"] = converted(names, *conversion)
+        picks |= {name: f"alike_{number}[{place}]" for place, name in enumerate(names)}
 
     converted_rows = responses.withColumn("texts", answer_map()).withColumns(arrays)
-    return converted_rows.select(*(values[name] for name in types)).toDF(*types)
+    return converted_rows.selectExpr(*(picks[name] for name in types)).toDF(*types)
 
 
 def survey_refresh(
@@ -369,11 +392,15 @@ def survey_refresh(
     suiting = {"date": "time_value", "timestamp_ntz": "time_value", "string": "text_value", "array<smallint>": "codes"}
     cells = spark.createDataFrame([], layout).limit(0)
     value_columns, no_cell = layout.names[4:], F.lit(None).cast(StructType(layout.fields[3:]))
+    blank = F.struct(*(no_cell[name].alias(name) for name in layout.names[3:]))
 
     def as_cells(names: list[str], target: str) -> Column:
-        values = F.array(*(F.col(quoted(name)).cast(layout[target].dataType.simpleString()) for name in names))
-        blank = F.struct(*(no_cell[name].alias(name) for name in layout.names[3:]))
-        return F.zip_with(F.lit(names), values, lambda n, v: blank.withField("column_name", n).withField(target, v))
+        values = ", ".join(f"cast({quoted(name)} AS {layout[target].dataType.simpleString()})" for name in names)
+        return F.zip_with(
+            F.from_json(F.lit(json.dumps(names)), "array<string>"),
+            F.expr(f"array({values})"),
+            lambda name, value: blank.withField("column_name", name).withField(target, value),
+        )
 
     for table_name, table in tables.items():
         alike = defaultdict(list)
