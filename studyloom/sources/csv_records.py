@@ -25,8 +25,8 @@ CSV_OPTIONS = {**EXACT_TEXT, "header": True, "quoteAll": True, "multiLine": True
 
 # Unless null is given some other spelling, Spark reads a quoted empty text as null too. Its parser also loses a NUL
 # after an opening quote, so one travels under another name. Unicode sets these code points aside for such use.
-RECORD_OPTIONS = {**EXACT_TEXT, "mode": "FAILFAST", "nullValue": "￾￿"}
-NUL, NUL_STAND_IN = "\x00", "￿﷐"
+RECORD_OPTIONS = {**EXACT_TEXT, "mode": "FAILFAST", "nullValue": "\ufffe\uffff"}
+NUL, NUL_STAND_IN = "\x00", "\uffff\ufdd0"
 
 # A record as RFC 4180 has it. The quantifiers never give back, so a value of any length is matched without recursion.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
