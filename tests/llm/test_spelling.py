@@ -54,7 +54,8 @@ def test_a_shared_stem_is_split_into_small_cells(spark):
 
 def test_empty_tiny_astral_and_very_long_words(spark):
     long = "x" * 3000
-    words = ["", "a", "b", "b", "ab", "ba", "🙂", "\uffff", "a🙂", "a🙂", "a\x00", long, long + "x", long + "x", "y" + long]
+    words = ["", "a", "b", "b", "ab", "ba", "🙂", "\uffff", "a🙂", "a🙂", "a\x00"]
+    words += [long, long + "x", long + "x", "y" + long]
     assert variants(spark, [*words, None], min_length=0, min_count=1) == plain_variants(words, 0, 1)
 
 
