@@ -76,7 +76,8 @@ class StoredTable:
     """A table's `rows` as they are at one moment, to which one change can be committed.
 
     The table is looked for in `folder` and then in the folders `below`, and its new version is written to `folder`.
-    Without a `schema`, it has the columns of its newest version.
+    Without a `schema`, it has the columns of its newest version. `rules` holds each column's `keys`, `default` and
+    `serial` prefix, and whatever is changed in it is committed with the rows.
     """
 
     def __init__(
