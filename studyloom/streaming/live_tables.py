@@ -396,10 +396,11 @@ def stream_copy_backlog(
 
 
 def merge_runs(slots: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Join each subject's stretches of tasks that are at most `pause` apart into runs. No two stretches overlap."""
+    """Join each subject's stretches of tasks that overlap or are at most `pause` apart into runs."""
     in_time = Window.partitionBy("subject_id").orderBy("first_start")
+    reached = F.max("last_start").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", F.col("first_start") - F.lag("last_start").over(in_time) > F.lit(pause))
+        slots.withColumn("after_pause", F.col("first_start") - reached > F.lit(pause))
         .withColumn("run", F.count_if("after_pause").over(in_time))
         .groupBy("subject_id", "run")
         .agg(
