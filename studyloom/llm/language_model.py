@@ -5,10 +5,12 @@ another pass scores all documents. A text is its words, with A-Z in lower case,
 blank text is the end token alone.
 
 The model is one attention head and a feed-forward layer over subword ids, with a class-factored output: the network
-gives the probability of the next token's class, and counts give that of the token within its class. It is this small
-so that it can learn from every token of the corpus on ordinary processors.
+gives the probability of the next token's class, and the counts of all pairs of ids give that of the token within its
+class. Every id has an embedding of its own. The network is this small so that it can learn from every token of the
+corpus on ordinary processors.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -30,20 +32,21 @@ END = 0xFFFF
 
 CONTEXT, OVERLAP = 16, 4
 WIDTH, HIDDEN, CLASSES = 16, 32, 32
-# The most frequent tokens have an embedding of their own, and the rest share the last ones.
-EMBEDDINGS, SHARED_EMBEDDINGS = 1024, 128
 SHAPES = {
-    "embedding": (EMBEDDINGS, WIDTH),
     "query": (WIDTH, WIDTH),
     "distance": (CONTEXT,),
     "own": (WIDTH, HIDDEN),
     "attended": (WIDTH, HIDDEN),
     "output": (HIDDEN, CLASSES),
+    "embedding": (-1, WIDTH),
 }
+# The weights are kept as rows of WIDTH numbers: these many for the layers, and then one for each id.
+LAYER_ROWS = sum(math.prod(shape) for name, shape in SHAPES.items() if name != "embedding") // WIDTH
 WINDOWS_PER_STEP = 192
 # The share of the training documents that each phase of training takes, and its learning rate.
 PHASES = ((0.05, 0.03), (0.25, 0.015), (0.7, 0.006))
 BACKOFF_COUNT = 8.0
+PAIRS_PER_PASS = 1 << 22
 
 DISTANCES = np.subtract.outer(np.arange(CONTEXT), np.arange(CONTEXT))
 
@@ -63,13 +66,16 @@ ENCODED = pa.schema(
 
 
 class LanguageModel(NamedTuple):
-    """The network's flat `weights`, and the tables that take a token to its embedding and class and back."""
+    """The part of the model whose size is fixed by the vocabulary; the counts of pairs stay in a table.
+
+    It has the network's flat `weights`, each id's class and its share of that class, and for each previous id and
+    class the logarithm of the weight that is left to those shares beside the counts.
+    """
 
     weights: np.ndarray
-    embedding_of: np.ndarray
     class_of: np.ndarray
-    log_embedding_in_class: np.ndarray
-    log_token_in_embedding: np.ndarray
+    share_of_class: np.ndarray
+    log_backoff: np.ndarray
 
 
 def pack_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -284,7 +290,7 @@ def backward(weights: dict[str, np.ndarray], inputs: np.ndarray, classes: np.nda
 
     rows = inputs.ravel().astype(np.intp)
     gradients = {
-        "embedding": np.transpose([np.bincount(rows, column, EMBEDDINGS) for column in d_flat.T]),
+        "embedding": np.transpose([np.bincount(rows, column, len(weights["embedding"])) for column in d_flat.T]),
         "query": flat.T @ d_queries,
         "distance": np.bincount(np.abs(DISTANCES).ravel(), d_scores.sum(axis=0).ravel()),
         "own": flat.T @ d_hidden,
@@ -294,80 +300,109 @@ def backward(weights: dict[str, np.ndarray], inputs: np.ndarray, classes: np.nda
     return np.concatenate([gradients[name].ravel() for name in SHAPES], dtype=odds.dtype)
 
 
-def token_stream(subwords: pa.Array, embedding_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For runs of whole documents: their ids end to end, the bounds between them, and the embeddings of the ids.
+def token_stream(subwords: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of whole documents: their ids end to end, and the bounds between them.
 
-    The embeddings start one place early, with that of END, and are padded for the last window.
+    The ids start one place early, with END, and are padded for the last window.
     """
     ids, bounds = unpack_rows(subwords, np.uint16)
     firsts = np.flatnonzero(np.diff(bounds[:-1] >> 20, prepend=-1))
     for first, last in pairwise([*firsts, len(subwords)]):
         run = ids[bounds[first] : bounds[last]]
-        embeddings = embedding_of.take(np.pad(run, (1, CONTEXT), constant_values=END))
-        yield run, bounds[first : last + 1] - bounds[first], embeddings
+        yield np.pad(run, (1, CONTEXT), constant_values=END), bounds[first : last + 1] - bounds[first]
 
 
-def fit_language_model(encoded: DataFrame, epochs: int = 1) -> LanguageModel:
-    """Learn from every token of the documents that are not held out.
+def pairs_of(stream: np.ndarray) -> np.ndarray:
+    """Each id of a token stream with the one before it, as one number."""
+    return stream[: -CONTEXT - 1].astype(np.uint32) << 16 | stream[1:-CONTEXT]
 
-    The documents are dealt by hash into PHASES. In a phase, every task runs Adam over its own documents from the
-    common weights, and the results are averaged by their numbers of tokens. Only tables of fixed size are fetched.
-    """
-    training = encoded.where(~F.col("held_out"))
 
-    def token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def count_pairs(encoded: DataFrame) -> DataFrame:
+    """Stage the `count` of every `previous` id and `token` that follow each other in a training document."""
+
+    def run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = unpack_rows(batch["subwords"], np.uint16)[0]
-            yield from (np.bincount(run, minlength=END + 1) for run in np.array_split(ids, 1 + (len(ids) >> 20)))
-
-    frequency = sum_vectors(training.select("subwords"), token_counts, END + 1) + 0.01
-    rank = np.argsort(np.argsort(-frequency, kind="stable"))
-    own = EMBEDDINGS - SHARED_EMBEDDINGS
-    embedding_of = np.where(rank < own, rank, own + rank % SHARED_EMBEDDINGS).astype(np.int32)
-    mass = np.bincount(embedding_of, frequency)
-
-    # From the most frequent on, each class takes an equal part of the mass that is left.
-    class_of, current, held, left = np.zeros(EMBEDDINGS, np.int32), 0, 0.0, mass.sum()
-    for embedding in np.argsort(-mass, kind="stable"):
-        class_of[embedding], held = current, held + mass[embedding]
+            for stream, _ in token_stream(batch["subwords"]):
+                pairs, counts = np.unique(pairs_of(stream), return_counts=True)
+                yield pa.record_batch({"pair": pairs.astype(np.int64), "count": counts})
+
+    counts = (
+        encoded.where(~F.col("held_out"))
+        .select("subwords")
+        .mapInArrow(run_counts, "pair bigint, count bigint")
+        .groupBy("pair")
+        .agg(F.sum("count").alias("count"))
+        .select(F.shiftright("pair", 16).alias("previous"), F.col("pair").bitwiseAND(END).alias("token"), "count")
+    )
+    path = f"{scratch_dir(encoded.sparkSession)}/pairs"
+    counts.write.parquet(path)
+    return encoded.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def totals_by(pairs: DataFrame, cell: Column, amount: Column, size: int) -> np.ndarray:
+    """The sum of `amount` over the pairs in each of the cells 0 .. size - 1."""
+    sums = pairs.groupBy(cell.alias("cell")).agg(F.sum(amount).alias("total")).toArrow()
+    return np.bincount(sums["cell"].to_numpy(), sums["total"].to_numpy(), size)
+
+
+def frequency_classes(frequency: np.ndarray) -> np.ndarray:
+    """The class of each id. From the most frequent on, each class takes an equal part of the mass that is left."""
+    class_of, current, held, left = np.zeros(len(frequency), np.int32), 0, 0.0, frequency.sum()
+    for token in np.argsort(-frequency, kind="stable"):
+        class_of[token], held = current, held + frequency[token]
         if current < CLASSES - 1 and held >= left / (CLASSES - current):
             current, held, left = current + 1, 0.0, left - held
+    return class_of
 
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for ids, _, embeddings in token_stream(batch["subwords"], embedding_of):
-                pairs = embeddings[: len(ids)] * EMBEDDINGS + embeddings[1 : len(ids) + 1]
-                yield np.bincount(pairs, minlength=EMBEDDINGS**2)
 
-    following = sum_vectors(training.select("subwords"), pair_counts, EMBEDDINGS**2).reshape(EMBEDDINGS, EMBEDDINGS)
-    following += BACKOFF_COUNT * mass / np.bincount(class_of, mass)[class_of]
-    following /= (following @ np.eye(CLASSES)[class_of])[:, class_of]
+def fit_language_model(encoded: DataFrame, pairs: DataFrame, epochs: int = 1) -> LanguageModel:
+    """Learn from every token of the documents that are not held out, given their `count_pairs`.
 
-    random = np.random.default_rng(0)
-    weights = np.concatenate([random.normal(0, 0.2, np.prod(shape)) for shape in SHAPES.values()], dtype=np.float32)
+    The documents are dealt by hash into PHASES. In a phase, every task runs Adam over its own documents from the
+    common weights, and the results are averaged by their numbers of tokens. A step touches only the embeddings of its
+    own ids, so its cost does not depend on the vocabulary. Only tables of fixed size are fetched.
+    """
+    frequency = totals_by(pairs, F.col("token"), F.col("count"), END + 1) + 0.01
+    class_of = frequency_classes(frequency)
+
+    @F.arrow_udf("int")
+    def token_class(tokens: pa.Array) -> pa.Array:
+        return pa.array(class_of[tokens.to_numpy()])
+
+    classed = pairs.withColumn("class", token_class("token"))
+    following = totals_by(classed, F.col("previous") * CLASSES + F.col("class"), F.col("count"), (END + 1) * CLASSES)
+
+    weights = np.random.default_rng(0).normal(0, 0.2, (LAYER_ROWS + END + 1) * WIDTH).astype(np.float32)
     named_weights(weights)["distance"][:] = -0.5 * np.abs(np.arange(CONTEXT) - 1)
 
     def local_update(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The task's change to the weights times its number of tokens, and then that number."""
-        local, steps, tokens = weights.copy(), 0, 0
-        network, mean, variance = named_weights(local), np.zeros_like(local), np.zeros_like(local)
+        state, steps, tokens = np.zeros((3, len(weights) // WIDTH, WIDTH), np.float32), 0, 0
+        state[0], place_of = weights.reshape(-1, WIDTH), np.zeros(END + 1, np.intp)
         for batch in batches:
-            for ids, bounds, embeddings in token_stream(batch["subwords"], embedding_of):
+            for stream, bounds in token_stream(batch["subwords"]):
                 starts, masks = context_windows(bounds, overlap=0)
-                shuffled = np.random.default_rng(len(ids)).permutation(len(starts))
+                shuffled = np.random.default_rng(bounds[-1]).permutation(len(starts))
                 for chosen in np.array_split(shuffled, -(-len(starts) // WINDOWS_PER_STEP)):
-                    windows = embeddings[starts[chosen, None] + np.arange(CONTEXT + 1)]
-                    # The offset keeps the moments of unused embeddings from decaying into slow denormal numbers.
-                    gradient = backward(network, windows[:, :-1], class_of[windows[:, 1:]], masks[chosen]) + 1e-12
+                    windows = stream[starts[chosen, None] + np.arange(CONTEXT + 1)].astype(np.intp)
+                    ids = pc.unique(windows.ravel()).to_numpy()
+                    place_of[ids], rows = np.arange(len(ids)), np.append(np.arange(LAYER_ROWS), LAYER_ROWS + ids)
+                    local, mean, variance = touched = state.take(rows, axis=1)
+                    network, inputs = named_weights(local.ravel()), place_of[windows[:, :-1]]
+                    gradient = backward(network, inputs, class_of[windows[:, 1:]], masks[chosen]).reshape(-1, WIDTH)
+                    # The offset keeps the moments of idle weights from decaying into slow denormal numbers.
+                    gradient += 1e-12
                     steps += 1
                     mean += 0.1 * (gradient - mean)
                     variance += 0.01 * (gradient * gradient - variance)
                     step_size = learning_rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps)
                     local -= step_size * mean / (np.sqrt(variance) + 1e-3)
                     np.clip(local, -2.5, 2.5, out=local)
-                tokens += len(ids)
-        yield tokens * np.append(local - weights, 1)
+                    state[:, rows] = touched
+                tokens += bounds[-1]
+        yield tokens * np.append(state[0].ravel() - weights, 1)
 
+    training = encoded.where(~F.col("held_out"))
     for epoch in range(epochs):
         lot, done = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(1000)), 0
         for share, learning_rate in PHASES:
@@ -376,52 +411,104 @@ def fit_language_model(encoded: DataFrame, epochs: int = 1) -> LanguageModel:
             weights = weights + (update[:-1] / max(update[-1], 1)).astype(np.float32)
             done += round(1000 * share)
 
-    log_following, log_token = np.log(following), np.log(frequency / mass[embedding_of])
-    return LanguageModel(weights, embedding_of, class_of, log_following.astype("f4"), log_token.astype("f4"))
+    shares = frequency / np.bincount(class_of, frequency)[class_of]
+    log_backoff = -np.log1p(following / BACKOFF_COUNT).reshape(END + 1, CLASSES)
+    return LanguageModel(weights, class_of, shares.astype(np.float32), log_backoff.astype(np.float32))
 
 
-def log10_probabilities(model: LanguageModel, subwords: pa.Array) -> np.ndarray:
-    """The log10 probability of each document of a column of packed subword ids."""
+def backoff_scores(model: LanguageModel, subwords: pa.Array) -> np.ndarray:
+    """The log10 probability of each document of a column of packed subword ids, before its `pair_gains`."""
     network, scores = named_weights(model.weights), [np.zeros(0)]
-    for ids, bounds, embeddings in token_stream(subwords, model.embedding_of):
-        starts, masks = context_windows(bounds, OVERLAP)
+    for stream, bounds in token_stream(subwords):
+        (starts, masks), classes = context_windows(bounds, OVERLAP), model.class_of.take(stream)
         class_shares = []
         for first in range(0, len(starts), WINDOWS_PER_STEP):
-            windows = embeddings[starts[first : first + WINDOWS_PER_STEP, None] + np.arange(CONTEXT + 1)]
-            odds = forward(network, windows[:, :-1])[0]
-            true_odds = odds.ravel()[np.arange(0, odds.size, CLASSES) + model.class_of[windows[:, 1:]].ravel()]
+            places = starts[first : first + WINDOWS_PER_STEP, None] + np.arange(CONTEXT)
+            odds = forward(network, stream[places])[0]
+            true_odds = odds.ravel()[np.arange(0, odds.size, CLASSES) + classes[1:][places].ravel()]
             shares = true_odds / (odds @ np.ones(CLASSES, odds.dtype))
             class_shares.append(shares[masks[first : first + WINDOWS_PER_STEP].ravel()])
-        logs = np.log(np.maximum(np.concatenate(class_shares), 1e-30)) + model.log_token_in_embedding.take(ids)
-        logs += model.log_embedding_in_class.take(embeddings[: len(ids)] * EMBEDDINGS + embeddings[1 : len(ids) + 1])
+        logs = np.log(np.maximum(np.concatenate(class_shares), 1e-30))
+        logs += np.log(model.share_of_class).take(stream[1:-CONTEXT])
+        logs += model.log_backoff.take(stream[: -CONTEXT - 1].astype(np.int32) * CLASSES + classes[1:-CONTEXT])
         scores.append(np.add.reduceat(logs, bounds[:-1], dtype=float) / np.log(10))
     return np.concatenate(scores)
 
 
+def pair_gains(spark: SparkSession, model: LanguageModel, pairs: DataFrame, subwords: str) -> Column:
+    """What the counts of a bounded table of `pairs` add to the log10 probability of each document."""
+    table = pairs.toArrow().sort_by([("previous", "ascending"), ("token", "ascending")])
+    previous, tokens, counts = (table[name].to_numpy() for name in ("previous", "token", "count"))
+    gains = np.log10(1 + counts / (BACKOFF_COUNT * model.share_of_class[tokens]))
+    shared = spark.sparkContext.broadcast((np.append(previous << 16 | tokens, 1 << 32), np.append(gains, 0)))
+
+    @F.arrow_udf("double")
+    def gain(documents: pa.Array) -> pa.Array:
+        (known, known_gains), sums = shared.value, [np.zeros(0)]
+        for stream, bounds in token_stream(documents):
+            found = pa.array(pairs_of(stream)).dictionary_encode()
+            distinct = found.dictionary.to_numpy().astype(np.int64)
+            places = np.searchsorted(known, distinct)
+            distinct_gains = np.where(known[places] == distinct, known_gains[places], 0)
+            sums.append(np.add.reduceat(distinct_gains.take(found.indices.to_numpy()), bounds[:-1]))
+        return pa.array(np.concatenate(sums))
+
+    return gain(subwords)
+
+
+def model_scores(encoded: DataFrame, model: LanguageModel, pairs: DataFrame, pairs_per_pass: int) -> DataFrame:
+    """The documents of an ENCODED table with `score`, their log10 probability under the model.
+
+    The pairs are cut by previous id into parts of about `pairs_per_pass`, and one part at a time is broadcast. Their
+    gains add up, so the number of passes does not change a score.
+    """
+    spark = encoded.sparkSession
+    shared = spark.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("double")
+    def backoff(subwords: pa.Array) -> pa.Array:
+        return pa.array(backoff_scores(LanguageModel(*shared.value), subwords))
+
+    part_of = np.cumsum(totals_by(pairs, F.col("previous"), F.lit(1), END + 1)) // pairs_per_pass
+    cuts = [*np.flatnonzero(np.diff(part_of, prepend=-1)).tolist(), END + 1]
+    first, *others = (pairs.where(F.col("previous").between(start, stop - 1)) for start, stop in pairwise(cuts))
+
+    documents = encoded.where(F.col("place").isNotNull())
+    score = backoff("subwords") + pair_gains(spark, model, first, "subwords")
+    scores = documents.select("block", "place", "doc_id", "held_out", score.alias("score"))
+    if not others:
+        return scores
+    path = f"{scratch_dir(spark)}/gains"
+    for part in others:
+        gains = documents.select("block", "place", pair_gains(spark, model, part, "subwords").alias("gain"))
+        gains.write.parquet(path, mode="append")
+    gains = spark.read.schema(gains.schema).parquet(path).groupBy("block", "place").agg(F.sum("gain").alias("gain"))
+    return scores.join(gains, ["block", "place"]).withColumn("score", F.col("score") + F.col("gain")).drop("gain")
+
+
 def language_model_scores(
-    docs: DataFrame, held_out: Column, tokenizer_file: str | None = None, epochs: int = 1
+    docs: DataFrame,
+    held_out: Column,
+    tokenizer_file: str | None = None,
+    epochs: int = 1,
+    pairs_per_pass: int = PAIRS_PER_PASS,
 ) -> DataFrame:
-    """Learn from the documents for which `held_out` is not true, and score all of them.
+    """Learn from the documents for which `held_out` is not true, and score all of them, whole however long.
 
-    Returns one row per input row, so repeated rows are learnt and scored again:
+    Returns one row per input row, so repeated rows are learnt and scored again, and an empty table gives none:
 
     * `n_tokens`, the text's words and its end, and `n_known`, how many of them occur in training;
     * `train_tokens`, the words and ends of all training documents;
     * `base_score` and `score`, the text's log10 probability under the baseline and under the model.
 
-    Without training documents the scores are those of the untrained model. The baseline is exact, while `score` varies
-    a little with how the input is split into tasks, as it does in any training by averaging.
+    A null text is empty, a null id is kept, equal texts score alike, and other columns are ignored. Without training
+    documents the scores are those of the untrained model. The baseline is exact, while `score` varies a little with
+    how the input is split into tasks, as it does in any training by averaging.
     """
     encoded = encode_corpus(docs, held_out, tokenizer_file)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(fit_language_model(encoded, epochs)))
-
-    @F.arrow_udf("double")
-    def score(subwords: pa.Array) -> pa.Array:
-        return pa.array(log10_probabilities(LanguageModel(*shared.value), subwords))
-
+    pairs = count_pairs(encoded)
     return (
-        encoded.where(F.col("place").isNotNull())
-        .select("block", "place", "doc_id", "held_out", score("subwords").alias("score"))
+        model_scores(encoded, fit_language_model(encoded, pairs, epochs), pairs, pairs_per_pass)
         .join(unigram_baseline(encoded), ["block", "place"])
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )

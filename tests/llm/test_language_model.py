@@ -2,16 +2,19 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from studyloom.llm import language_model as lm
+from studyloom.llm.subwords import load_encoder
 from tests.llm.corpus import ODD_TEXTS, documents, lexicon, prose, words_of
 
-SIZE = sum(math.prod(shape) for shape in lm.SHAPES.values())
+SIZE = (lm.LAYER_ROWS + 1024) * lm.WIDTH
 
 
 def test_the_gradient_is_that_of_finite_differences():
@@ -24,9 +27,9 @@ def test_the_gradient_is_that_of_finite_differences():
         return -np.log(odds[np.arange(len(odds)), classes.ravel()] / odds.sum(axis=1))[mask.ravel()].sum()
 
     gradient = lm.backward(lm.named_weights(flat), inputs, classes, mask)
-    for name, shape in lm.SHAPES.items():
+    for name, matrix in lm.named_weights(flat).items():
         step = np.zeros(SIZE)
-        lm.named_weights(step)[name][:] = chance.normal(0, 1e-6, shape)
+        lm.named_weights(step)[name][:] = chance.normal(0, 1e-6, matrix.shape)
         assert gradient @ step == pytest.approx((loss(flat + step) - loss(flat - step)) / 2, rel=1e-4), name
 
 
@@ -68,14 +71,57 @@ def test_attention_learns_what_the_previous_token_cannot_tell(spark):
     texts = [" ".join(f"{name} and {name} so" for name in chance.choices(names, k=400)) for _ in range(400)]
     broken = " ".join(f"{chance.choice(names)} and {chance.choice(names)} so" for _ in range(400))
     encoded = lm.encode_corpus(documents(spark, enumerate([broken, *texts])).coalesce(1), F.col("doc_id") < 2)
-    model = lm.fit_language_model(encoded, epochs=2)
+    pairs = lm.count_pairs(encoded)
+    model = lm.fit_language_model(encoded, pairs, epochs=2)
 
-    held_out = encoded.where(F.col("held_out")).orderBy("doc_id").toArrow()["subwords"]
-    of_broken, of_regular = lm.log10_probabilities(model, held_out)
+    scores = lm.model_scores(encoded.where(F.col("held_out")), model, pairs, lm.PAIRS_PER_PASS)
+    of_broken, of_regular = (row.score for row in scores.orderBy("doc_id").collect())
     assert of_broken < -2 * 400 * math.log10(len(names)) < of_regular - 100
 
-    in_class = np.exp(model.log_embedding_in_class[7][model.embedding_of] + model.log_token_in_embedding)
-    assert np.bincount(model.class_of[model.embedding_of], in_class) == pytest.approx(np.ones(lm.CLASSES), rel=1e-4)
+    in_class = model.share_of_class.astype(float)
+    for pair in pairs.where(F.col("previous") == lm.END).collect():
+        in_class[pair.token] += pair["count"] / lm.BACKOFF_COUNT
+    sums = np.bincount(model.class_of, in_class) * np.exp(model.log_backoff[lm.END])
+    assert sums == pytest.approx(np.ones(lm.CLASSES), rel=1e-4)
+
+
+def class_probabilities(network, context):
+    """The network's answer after the last of the ids of `context`, one place at a time."""
+    vectors = network["embedding"][context].astype(float)
+    attention = np.exp(vectors @ (vectors[-1] @ network["query"]) + network["distance"][: len(context)][::-1])
+    hidden = np.tanh(vectors[-1] @ network["own"] + attention @ vectors / attention.sum() @ network["attended"])
+    odds = np.exp(hidden @ network["output"])
+    return odds / odds.sum()
+
+
+def test_scores_over_thousands_of_ids_are_those_of_one_token_at_a_time(spark):
+    """Every word is one id and is always followed by its own partner, which only a model of all ids can know."""
+    chance, vocabulary = random.Random(5), load_encoder()[0].get_vocab()
+    words = sorted(token[1:] for token in vocabulary if re.fullmatch("\u0120[a-z]{4,}", token))[:6000]
+    couples = [f"{one} {other}" for one, other in zip(words[:3000], words[3000:])]
+    strangers = [f"{one} {other}" for one, other in zip(words[:3000], words[3001:])]
+    texts = [" ".join(couples[-40:]), " ".join(strangers[-40:]), None]
+    texts += [" ".join(chance.sample(couples, len(couples))) for _ in range(20)]
+    encoded = lm.encode_corpus(documents(spark, enumerate(texts)), F.col("doc_id") < 3)
+    pairs = lm.count_pairs(encoded)
+    model = lm.fit_language_model(encoded, pairs)
+
+    rows = encoded.where(F.col("place").isNotNull()).orderBy("doc_id").collect()
+    streams = [[lm.END, *np.frombuffer(row.subwords, np.uint16).tolist()] for row in rows]
+    counts = Counter(pair for stream in streams[3:] for pair in pairwise(stream))
+    class_counts = Counter((previous, model.class_of[token]) for previous, token in counts.elements())
+    network, expected, stride = lm.named_weights(model.weights), [0, 0, 0], lm.CONTEXT - lm.OVERLAP
+    for number, stream in enumerate(streams[:3]):
+        for place, (previous, token) in enumerate(pairwise(stream)):
+            start, group = max(place - lm.OVERLAP, 0) // stride * stride, model.class_of[token]
+            in_class = counts[previous, token] + lm.BACKOFF_COUNT * model.share_of_class[token]
+            in_class /= class_counts[previous, group] + lm.BACKOFF_COUNT
+            expected[number] += math.log10(class_probabilities(network, stream[start : place + 1])[group] * in_class)
+    assert expected[0] > expected[1] + 40
+
+    for pairs_per_pass in (lm.PAIRS_PER_PASS, len(counts) // 2):
+        scores = lm.model_scores(encoded.where(F.col("held_out")), model, pairs, pairs_per_pass)
+        assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-4)
 
 
 def test_empty_tables_and_nothing_to_learn_from(spark):
