@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyloom.llm.batches import hash_strings, spans, split_words, text_slices, utf8_bytes
+from studyloom.llm.batches import hash_strings, split_words, text_slices, utf8_bytes
+from studyloom.llm.subsequences import LETTER_DECAY, SubsequenceKernel, read_sentences
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -33,11 +34,6 @@ WORD_TERMS = 512
 REPEAT_TERM = WORD_TERMS + int(np.prod(SHAPE_AXES))
 ROWS_PER_BLOCK = 512
 
-GAP_DECAY = 0.6
-KERNEL_SQUARINGS = 3
-WORD_LETTERS = 20
-SENTENCE_WORDS = 16
-SENTENCES_PER_EXAMPLE = 8
 LEAST_LANDMARK_VOTES = 0.1
 LEAST_VOTE_PER_DOCUMENT = 0.04
 DISGUISE_COST = 0.3
@@ -164,7 +160,8 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str,
 def score_quality(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Score every document for quality, learning from the `quality` labels of those that are not held out.
 
-    Returns `doc_id`, `held_out`, `score` and `predicted`, one row per input row, so repeated rows stay repeated.
+    Returns `doc_id`, `held_out`, `score` and `predicted`, one row per input row, so repeated rows stay repeated and an
+    empty table gives none. Texts are read whole, and other columns are ignored, whatever their names.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
@@ -179,148 +176,13 @@ def score_quality(spark: SparkSession, data_dir: str, output_path: str | None =
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is `bias` plus, for each of its distinct words, the weighted kernels with the landmarks."""
+    """A sentence's margin is `bias` plus its weighted subsequence kernels with the landmarks."""
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
 
 
-class Sentences(NamedTuple):
-    """The sentences of some texts: sentence i has the words `vocabulary[words[starts[i]:starts[i + 1]]]`."""
-
-    vocabulary: pa.LargeStringArray
-    words: np.ndarray
-    starts: np.ndarray
-    rows: np.ndarray
-
-
-def read_sentences(texts: pa.LargeStringArray) -> Sentences:
-    """Split texts into sentences, each a set of lower-case words of letters only.
-
-    So 'W.o-rd' reads as 'word', and three or more single letters in a row are also read as one word. A sentence ends
-    at a line end, after '.', '!' or '?', and after SENTENCE_WORDS words.
-    """
-    tokens, rows = split_words(pc.replace_substring(texts, "\n", ". "))
-    tokens = tokens.dictionary_encode()
-    numbers = tokens.indices.to_numpy()
-    spellings = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"\PL+", "")
-    opens_text = np.diff(rows, prepend=-1) > 0
-
-    single = (pc.utf8_length(spellings).to_numpy() == 1)[numbers]
-    continues = single & np.roll(single, 1) & ~opens_text
-    run_starts = np.flatnonzero(single & ~continues)
-    run_lengths = np.flatnonzero(single & ~np.roll(continues, -1)) - run_starts + 1
-    run_starts, run_lengths = run_starts[run_lengths >= 3], run_lengths[run_lengths >= 3]
-    letters = spellings.take(numbers[spans(run_starts, run_lengths)])
-    runs = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(run_lengths)), letters)
-    spelled_out = pc.binary_join(runs, pa.scalar("", pa.large_string()))
-
-    vocabulary = pa.concat_arrays([spellings, spelled_out]).dictionary_encode()
-    words = vocabulary.indices.to_numpy()[numbers]
-    words[run_starts] = vocabulary.indices.to_numpy()[len(spellings) :]
-
-    data, offsets = utf8_bytes(tokens.dictionary)
-    closes = np.isin(data[offsets[1:] - 1], list(b".!?"))[numbers]
-    natural_lengths = np.diff(np.flatnonzero(opens_text | np.roll(closes, 1)), append=len(words))
-    opens = spans(0, natural_lengths) % SENTENCE_WORDS == 0
-    pairs = np.sort(np.cumsum(opens) << 32 | words)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=0))
-    return Sentences(vocabulary.dictionary, pairs.astype(np.int32), starts, rows[opens])
-
-
-def letter_windows(words: pa.LargeStringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of equally long words as (word numbers, code points), with a space before and after each word.
-
-    A word of more than WORD_LETTERS letters comes as half-overlapping windows that cover all of it.
-    """
-    letters = np.frombuffer(utf8_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.int32)
-    lengths = pc.utf8_length(words).to_numpy()
-    step = WORD_LETTERS // 2
-    counts = 1 + -(-np.maximum(lengths - WORD_LETTERS, 0) // step)
-    owners = np.repeat(np.arange(len(words)), counts)
-    widths = np.minimum(lengths, WORD_LETTERS)[owners]
-    starts = (np.cumsum(lengths) - lengths)[owners] + np.minimum(step * spans(0, counts), lengths[owners] - widths)
-    for width in range(1, WORD_LETTERS + 1):
-        alike = np.flatnonzero(widths == width)
-        for first in range(0, len(alike), ROWS_PER_BLOCK):
-            block = alike[first : first + ROWS_PER_BLOCK]
-            windows = np.full((len(block), width + 2), ord(" "), np.int32)
-            windows[:, 1:-1] = letters[starts[block, None] + np.arange(width)]
-            yield owners[block], windows
-
-
-def subsequence_kernels(words: pa.LargeStringArray, landmarks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of (word numbers, kernel of each word with each landmark). A long word has one row per window.
-
-    The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002), for subsequences of two
-    characters: each occurrence weighs GAP_DECAY to the power of the characters skipped, so an inserted character only
-    dampens the pairs around it. It is normalised to a cosine and squared repeatedly, which is a kernel again and
-    leaves next to nothing of the chance likeness of unrelated words.
-    """
-    alphabet = sorted({ord(letter) for word in landmarks for letter in f" {word}"})
-    symbols = np.zeros(0x110000, np.int32)
-    symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-
-    def letter_pairs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every ordered pair of characters of each window, with weights that give the window length one."""
-        width = windows.shape[1]
-        first, second = np.triu_indices(width, 1)
-        decay = np.zeros((width, width), np.float32)
-        decay[first, second] = GAP_DECAY ** (second - first - 1)
-        equal = (windows[:, :, None] == windows[:, None, :]).astype(np.float32)
-        own_kernel = np.einsum("nij,nij->n", equal @ decay, decay @ equal)
-        coded = symbols[windows]
-        pairs = coded[:, first] * (len(alphabet) + 1) + coded[:, second]
-        return pairs, decay[first, second] / np.sqrt(own_kernel)[:, None]
-
-    # Only pairs that some landmark has can add to a kernel. All others share feature 0, which stays empty.
-    marks = [(own, *letter_pairs(windows)) for own, windows in letter_windows(pa.array(landmarks, pa.large_string()))]
-    known = np.unique(np.concatenate([pairs.ravel() for _, pairs, _ in marks]))
-    feature_of = np.zeros((len(alphabet) + 1) ** 2, np.int32)
-    feature_of[known] = np.arange(1, len(known) + 1)
-    landmark_features = np.zeros((len(known) + 1, len(landmarks)), np.float32)
-    for owners, pairs, weights in marks:
-        np.add.at(landmark_features, (feature_of[pairs], owners[:, None]), weights)
-
-    for owners, windows in letter_windows(words):
-        pairs, weights = letter_pairs(windows)
-        features = np.zeros((len(windows), len(known) + 1), np.float32)
-        cells = np.arange(len(windows))[:, None] * features.shape[1] + feature_of[pairs]
-        np.add.at(features.ravel(), cells.ravel(), weights.ravel())
-        kernels = features @ landmark_features
-        # Powers of smaller cosines would be denormal numbers, which are very slow.
-        np.maximum(kernels, 1e-3, out=kernels)
-        for _ in range(KERNEL_SQUARINGS):
-            kernels *= kernels
-        yield owners, kernels
-
-
-def kernel_matrix(words: pa.LargeStringArray, landmarks: list[str]) -> np.ndarray:
-    """The kernel of every word with every landmark; that of a long word is the sum over its windows."""
-    matrix = np.zeros((len(words), len(landmarks)), np.float32)
-    for owners, kernels in subsequence_kernels(words, landmarks):
-        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-        matrix[owners[firsts]] += kernels if len(firsts) == len(owners) else np.add.reduceat(kernels, firsts)
-    return matrix
-
-
-def closest_sentences(texts: pa.LargeStringArray, landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and landmark kernels of each text's SENTENCES_PER_EXAMPLE sentences that come closest to a landmark.
-
-    The other sentences lie nearer to the origin of the feature space, where they do not constrain the margin.
-    """
-    sentences = read_sentences(texts)
-    word_kernels = kernel_matrix(sentences.vocabulary, landmarks)
-    closeness = np.maximum.reduceat(word_kernels.max(axis=1)[sentences.words], sentences.starts)
-    ranked = np.lexsort((-closeness, sentences.rows))
-    chosen = ranked[spans(0, np.bincount(sentences.rows)) < SENTENCES_PER_EXAMPLE]
-    sizes = np.diff(sentences.starts, append=len(sentences.words))[chosen]
-    words = sentences.words[spans(sentences.starts[chosen], sizes)]
-    return sentences.rows[chosen], np.add.reduceat(word_kernels[words], np.cumsum(sizes) - sizes)
-
-
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise |w|^2 + sum(cost * max(0, 1 - sign * w.x)^2) by Newton steps with a halving line search."""
 
@@ -342,14 +204,15 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.nd
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 3000, max_landmarks: int = 192, cost: float = 10.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 3000, max_landmarks: int = 192, cost: float = 1000.0
 ) -> ToxicityModel:
     """Fit the sentence SVM on at most `max_examples` documents whose `label` is 1 for toxic and 0 for clean.
 
     A document may be a single sentence. Otherwise all sentences of a clean document are labelled clean, and of a toxic
-    one the worst sentence and those beyond the boundary are labelled toxic; fitting and labelling alternate. The kernel
-    of two sentences is the sum of the kernels of their words, in the Nystrom approximation on at most `max_landmarks`
-    words. Without any word that speaks for toxicity, the model calls everything clean.
+    one the worst sentence and those beyond the boundary are labelled toxic; fitting and labelling alternate. Every
+    sentence of the sample takes part. The subsequence kernel is approximated on at most `max_landmarks` words of toxic
+    sentences, of any length; ties go to the first in the alphabet. Without any word that speaks for toxicity, as with
+    empty tables, the model calls everything clean.
 
     Clean texts hold look-alikes of insults by chance. So a trial model is fitted without a third of the clean
     documents, and the boundary is raised until it flags only FALSE_ALARM_RATE of them, at most by CLEAR_MARGIN.
@@ -361,7 +224,7 @@ def fit_toxicity(
 
     @F.arrow_udf("double")
     def trial_margin(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([worst_margins(trial, part) for part in text_slices(texts, WORKING_BYTES)]))
+        return pa.array(worst_margins(trial, texts))
 
     clean = sample.where(is_unseen).select(trial_margin("text").alias("margin")).toArrow()["margin"].to_numpy()
     sample.unpersist()
@@ -377,7 +240,7 @@ def fit_margins(sample: DataFrame, max_landmarks: int, cost: float) -> ToxicityM
             done = 0
             for texts in text_slices(batch["text"], WORKING_BYTES):
                 sentences = read_sentences(texts)
-                rows = np.repeat(done + sentences.rows, np.diff(sentences.starts, append=len(sentences.words)))
+                rows = done + sentences.rows[sentences.sentence_of]
                 pairs = pc.unique(rows << 32 | sentences.words).to_numpy()
                 owners = batch.select(["doc_id", "toxic"]).take(pairs >> 32)
                 yield owners.append_column("word", sentences.vocabulary.take(pairs.astype(np.int32)).cast(pa.string()))
@@ -391,7 +254,7 @@ def fit_margins(sample: DataFrame, max_landmarks: int, cost: float) -> ToxicityM
         words.where(F.col("word") != "")
         .withColumn("toxic_docs", F.count_if("toxic").over(by_word))
         .withColumn("clean_docs", F.count_if(~F.col("toxic")).over(by_word))
-        .where(F.col("toxic") & (toxic > clean) & (F.length("word") <= WORD_LETTERS))
+        .where(F.col("toxic") & (toxic > clean))
         .withColumn("evidence", (toxic / (1 + clean)) ** 2)
         .withColumn("vote", F.col("evidence") / F.sum("evidence").over(Window.partitionBy("doc_id")))
         .groupBy("word")
@@ -405,16 +268,22 @@ def fit_margins(sample: DataFrame, max_landmarks: int, cost: float) -> ToxicityM
         return ToxicityModel([], np.zeros(0), -1.0)
 
     def sentence_kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kernel = SubsequenceKernel(landmarks)
         for batch in batches:
             done = 0
-            for texts in text_slices(batch["text"], 1 << 20):
-                rows, kernels = closest_sentences(texts, landmarks)
-                packed = pa.array([row.tobytes() for row in kernels], pa.binary())
-                yield batch.select(["doc_id", "toxic"]).take(done + rows).append_column("kernels", packed)
+            for texts in text_slices(batch["text"], WORKING_BYTES):
+                sentences = read_sentences(texts)
+                numbers, marks, values = kernel.features(sentences)
+                numbers, places = np.unique(numbers, return_inverse=True)
+                kernels = np.zeros((len(numbers), len(landmarks)), np.float32)
+                kernels[places, marks] = values
+                owners = batch.select(["doc_id", "toxic"]).take(done + sentences.rows[numbers])
+                yield owners.append_column("kernels", pa.array([row.tobytes() for row in kernels], pa.binary()))
                 done += len(texts)
 
     schema = sample.select("doc_id", "toxic", F.col("text").cast("binary").alias("kernels")).schema
-    sentences = sample.mapInArrow(sentence_kernels, schema).toArrow().sort_by("doc_id")
+    sentences = sample.mapInArrow(sentence_kernels, schema).distinct().toArrow()
+    sentences = sentences.sort_by([("doc_id", "ascending"), ("kernels", "ascending")])
     kernels = np.frombuffer(b"".join(sentences["kernels"].to_pylist()), np.float32).reshape(-1, len(landmarks))
     return fit_sentences(elected, kernels, sentences["doc_id"].to_numpy(), sentences["toxic"].to_numpy(), cost)
 
@@ -422,17 +291,15 @@ def fit_margins(sample: DataFrame, max_landmarks: int, cost: float) -> ToxicityM
 def fit_sentences(
     votes: dict[str, float], kernels: np.ndarray, documents: np.ndarray, toxic: np.ndarray, cost: float
 ) -> ToxicityModel:
-    """Fit the SVM, given the landmarks with their votes and each sentence's kernels, document and document label."""
-    landmarks = list(votes)
-    values, vectors = np.linalg.eigh(kernel_matrix(pa.array(landmarks, pa.large_string()), landmarks).astype(float))
-    nystrom_map = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-
-    # Virtual examples: the sentence without words is clean, and a landmark with a foreign letter inserted is toxic.
-    disguises = {f"{word[:cut]}*{word[cut:]}": votes[word] / len(word) for word in votes for cut in range(1, len(word))}
-    virtual = kernel_matrix(pa.array(["", *disguises], pa.large_string()), landmarks)
-    features = np.pad(np.concatenate([kernels, virtual]) @ nystrom_map, ((0, 0), (0, 1)), constant_values=1)
-    signs = np.concatenate([np.where(toxic, 1, -1), [-1], np.ones(len(disguises))])
-    virtual_costs = [len(kernels), *(DISGUISE_COST * share for share in disguises.values())]
+    """Fit the SVM, given the landmarks with their votes and each sentence's kernels, document and document label.
+
+    Equal sentences of a document are given once. Those whose kernels are all zero are not given: they are one heavy
+    clean example. Each landmark with a letter inserted is a further, virtual example of toxicity.
+    """
+    virtual = LETTER_DECAY * np.eye(len(votes) + 1, len(votes), -1)
+    features = np.pad(np.concatenate([kernels, virtual]), ((0, 0), (0, 1)), constant_values=1)
+    signs = np.concatenate([np.where(toxic, 1, -1), [-1], np.ones(len(votes))])
+    virtual_costs = [len(kernels), *(DISGUISE_COST * share for share in votes.values())]
 
     suspects = np.flatnonzero(toxic)
     margins = kernels[suspects].max(axis=1) - 0.99
@@ -443,42 +310,41 @@ def fit_sentences(
         labelled[ranked[np.unique(documents[ranked], return_index=True)[1]]] = 1
         weights = fit_svm(features, signs, cost * np.concatenate([labelled, virtual_costs]))
         margins = features[suspects] @ weights
-    return ToxicityModel(landmarks, nystrom_map @ weights[:-1], float(weights[-1]))
+    return ToxicityModel(list(votes), weights[:-1], float(weights[-1]))
 
 
-def worst_margins(model: ToxicityModel, texts: pa.LargeStringArray) -> np.ndarray:
+def worst_margins(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """The margin of each text's worst passage: a soft maximum over any PASSAGE_SENTENCES sentences in a row.
 
     A passage is at least as bad as its worst sentence, and several doubtful sentences add up. Harmless ones add
     nothing and take nothing away, so no amount of clean text around a passage can hide it.
     """
-    margins = np.zeros(len(texts))
-    if model.landmarks:
-        sentences, weights = read_sentences(texts), model.weights.astype(np.float32)
-        word_margins = np.zeros(len(sentences.vocabulary), np.float32)
-        for owners, kernels in subsequence_kernels(sentences.vocabulary, model.landmarks):
-            np.add.at(word_margins, owners, kernels @ weights)
-        sums = np.add.reduceat(word_margins[sentences.words], sentences.starts, dtype=float)
+    kernel, margins, done = SubsequenceKernel(model.landmarks), np.zeros(len(texts)), 0
+    for part in text_slices(texts, WORKING_BYTES):
+        sentences = read_sentences(part)
+        numbers, marks, values = kernel.features(sentences)
+        sums = np.bincount(numbers, values * model.weights[marks], len(sentences.rows))
         # The upper bound only prevents overflow; the score is 1 long before it.
         evidence = np.expm1(np.clip(POOLING_SHARPNESS * sums, 0, 700))
         passages = evidence.copy()
         for lag in range(1, PASSAGE_SENTENCES):
             passages[lag:] += np.where(sentences.rows[lag:] == sentences.rows[:-lag], evidence[:-lag], 0)
         rows, firsts = np.unique(sentences.rows, return_index=True)
-        margins[rows] = np.log1p(np.maximum.reduceat(passages, firsts)) / POOLING_SHARPNESS
+        margins[done + rows] = np.log1p(np.maximum.reduceat(passages, firsts)) / POOLING_SHARPNESS
+        done += len(part)
     return margins + model.bias
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
     """The margin of a text's worst passage, mapped to 0..1 so that the decision boundary lies at 0.5.
 
-    Every word of the text is read. A null text, or one without letters, scores as the empty sentence, which is clean.
+    Every word of the text is read, however long it is, and no other column. Equal texts score alike. A null text, or
+    one without letters, scores as the empty sentence, which is clean.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margins = np.concatenate([worst_margins(model, part) for part in text_slices(texts, WORKING_BYTES)])
-        return pa.array(((1 + np.tanh(1.5 * margins)) / 2).round(5))
+        return pa.array(((1 + np.tanh(1.5 * worst_margins(model, texts))) / 2).round(5))
 
     return score(F.make_valid_utf8(text))
 
@@ -486,7 +352,8 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
 def score_toxicity(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Score every document for toxicity, learning from the `toxic` labels of those that are not held out.
 
-    Returns `doc_id`, `held_out`, `score` and `predicted`, one row per input row, so repeated rows stay repeated.
+    Returns `doc_id`, `held_out`, `score` and `predicted`, one row per input row, so repeated rows stay repeated and an
+    empty table gives none. Texts are read whole, and other columns are ignored, whatever their names.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())

@@ -1,15 +1,17 @@
 """The classifiers against their definitions and on held-out documents. The insults are made up for the test."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from studyloom.llm import classifiers
+from studyloom.llm import classifiers, subsequences
 from tests.llm.corpus import ODD_TEXTS, documents, lexicon, prose
 
 LABELS = "doc_id bigint, label int"
@@ -20,6 +22,10 @@ def scores_of(spark, texts, score):
     return [row[0] for row in documents(spark, enumerate(texts)).orderBy("doc_id").select(score).collect()]
 
 
+def halves(word):
+    return word[: len(word) // 2], word[len(word) // 2 :]
+
+
 def test_the_sample_is_bounded_and_balanced(spark):
     docs = documents(spark, [(number, "text") for number in [*range(600), 5, 5]])
     labels = [(number, int(number < 100)) for number in range(2000)] + [(300, None), (None, 1), (5, 1)]
@@ -29,20 +35,58 @@ def test_the_sample_is_bounded_and_balanced(spark):
 
 
 def test_the_kernel_is_the_gap_weighted_count_of_common_subsequences():
-    def features(word):
-        found = Counter()
-        for (first, one), (second, other) in combinations(enumerate(f" {word} "), 2):
-            found[one, other] += classifiers.GAP_DECAY ** (second - first - 1)
-        return {pair: weight / np.linalg.norm(list(found.values())) for pair, weight in found.items()}
-
-    def kernel(word, landmark):
-        cosine = sum(weight * features(landmark).get(pair, 0) for pair, weight in features(word).items())
-        return cosine**2**classifiers.KERNEL_SQUARINGS
-
-    words = [*lexicon(1, 30, "abé漢"), "a", "abxyzab"]
-    expected = [[kernel(word, landmark) for landmark in words[:8]] for word in words]
-    found = classifiers.kernel_matrix(pa.array(words, pa.large_string()), words[:8])
-    np.testing.assert_allclose(found, expected, atol=1e-5)
+    chance, landmarks = random.Random(1), ["a", "ab", "aab", "abé漢", "bab", "a" * 11]
+    texts = ["".join(chance.choices("aaabbBé漢  *.", k=chance.randint(0, 14))) for _ in range(300)] + ["a" * 13]
+    sentences = subsequences.read_sentences(pa.array(texts, pa.large_string()))
+    words = sentences.vocabulary.take(sentences.words).to_pylist()
+
+    expected = Counter()
+    for row, text in enumerate(texts):
+        own = np.flatnonzero(sentences.rows[sentences.sentence_of] == row)
+        assert [words[word] for word in own] == re.sub("[*.]", "", text.lower()).split()
+        for mark, landmark in enumerate(landmarks):
+            for picked in combinations([(letter, word) for word in own for letter in words[word]], len(landmark)):
+                first, last = picked[0][1], picked[-1][1]
+                skipped = len("".join(words[first : last + 1])) - len(landmark)
+                if "".join(letter for letter, _ in picked) == landmark and skipped <= subsequences.MAX_SKIPPED:
+                    weight = subsequences.LETTER_DECAY**skipped * subsequences.SPACE_DECAY ** (last - first)
+                    expected[sentences.sentence_of[first], mark] += weight
+    numbers, marks, values = subsequences.SubsequenceKernel(landmarks).features(sentences)
+    assert dict(zip(zip(numbers, marks), values)) == pytest.approx(dict(expected))
+
+
+def test_every_sentence_and_words_of_any_length_are_learnt_from(spark):
+    chance, words = random.Random(7), lexicon(7)
+    insults = [f"{word}zw" for word in lexicon(8, 12, "qrstuvwxyz")] + ["".join(INSULTS)]
+    texts = [prose(chance, words, 30) + f". {'. '.join(insults)}" * (number % 2) for number in range(60)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(60)], LABELS)
+    model = classifiers.fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert sorted(model.landmarks) == sorted(insults)
+    assert classifiers.worst_margins(model, pa.array(insults)).min() > 0
+
+
+def test_held_out_toxic_documents_stay_flagged_in_disguise(spark, study):
+    corpus = Path(study).with_name("sf0.1")
+    docs, labels = (spark.read.parquet(f"{corpus}/{name}.parquet") for name in ("documents", "labels"))
+    learnt = labels.where(~classifiers.is_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    model = classifiers.fit_toxicity(docs, learnt)
+    rows = docs.join(labels.where(classifiers.is_held_out()), "doc_id").select("text", "toxic").collect()
+    toxic = np.array([row.toxic == 1 for row in rows])
+    flagged = classifiers.worst_margins(model, pa.array([row.text for row in rows])) >= 0
+    assert flagged[toxic].mean() >= 0.9 and flagged[~toxic].mean() < 0.02
+
+    insult = re.compile(rf"\b(?:{'|'.join(model.landmarks)})\b", re.IGNORECASE)
+    caught = [row.text for row, is_caught in zip(rows, flagged & toxic) if is_caught]
+    disguises = {
+        "a symbol": lambda head, tail: f"{head}*{tail}",
+        "a letter": lambda head, tail: f"{head}x{tail}",
+        "a doubled letter": lambda head, tail: f"{head}{tail[0]}{tail}",
+        "a space": lambda head, tail: f"{head} {tail}",
+        "spelled out": lambda head, tail: " ".join(head + tail),
+    }
+    for name, disguise in disguises.items():
+        texts = [insult.sub(lambda word: disguise(*halves(word[0])), text) for text in caught]
+        assert np.mean(classifiers.worst_margins(model, pa.array(texts)) >= 0) >= 0.9, name
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +104,7 @@ def toxicity(spark):
 def test_disguised_insults_are_caught(spark, toxicity):
     chance, words = random.Random(3), lexicon(2)
     disguises = ["zwurstig", "QUOXVART!", "z w u r s t i g", "q.u.o.x.v.a.r.t", "yurz*trow", "zwurastig", "quoxxvart"]
+    disguises += ["zwur stig", "qu ox vart", "yur. ztrow"]
     texts = [f"{prose(chance, words, 12)} {word} {prose(chance, words, 5)}" for word in disguises]
     assert min(scores_of(spark, texts, toxicity)) >= 0.5
 
