@@ -2,295 +2,209 @@
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.llm.batches import (
-    GOLDEN_GAMMA,
-    hash_strings,
-    scramble,
-    spans,
-    split_words,
-    sum_vectors,
-    text_slices,
-)
+from studyloom.llm import bm25
+from studyloom.llm.batches import GOLDEN_GAMMA, scramble, spans
 from studyloom.llm.subwords import encode_texts, load_encoder
 from studyloom.operators.skew_safe import number_rows
 from studyloom.sources.folders import scratch_dir
 
-BM25_K1, BM25_B = 1.2, 0.75
-
-# A posting is one number: the leading bits of a word's hash, then the row of its document.
-ROW_BITS = 24
-FREQUENCY_BITS = 18
-
-# How much text is hashed at a time. Hashing takes about fifteen times as much memory.
-HASHING_BYTES = 1 << 19
-
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "bm25 double"
 )
 
-# A staged shard is one row: its documents with their token counts and ids, and its posting lists, as packed arrays.
-SHARD_ARRAYS = {"tokens": "<i8", "ids": "<u4", "words": "<u8", "lengths": "<i4", "rows": "<i4", "weights": "<f4"}
-SHARDS = "shard int, doc_ids array<bigint>, " + ", ".join(f"{name} binary" for name in SHARD_ARRAYS)
+# A shard of the index with its totals, and with its documents' ids and token ids.
+CORPUS_SHARDS = (
+    f"shard bigint, n_docs bigint, n_words bigint, n_tokens bigint, doc_ids array<bigint>, ids binary, {bm25.SHARDS}"
+)
+SHARDS_PER_TASK = 1 << 22
 
 # A lane is a run of windows. Lanes are filled side by side, so that one pass over the index serves many seeds.
-WINDOWS_PER_LANE, MAX_LANES = 32, 2048
-NEIGHBOURS_PER_PASS = 1024
-SEEDS_PER_BLOCK = 128
+WINDOWS_PER_LANE = 32
+
+# A document's place: its lane, the tokens before it there, how many documents were placed earlier, and its score.
+CLAIM = np.dtype([("number", "<i8"), ("lane", "<i4"), ("position", "<i8"), ("turn", "<i8"), ("score", "<f4")])
 
-# A hit is one number that sorts by score and then by earliest document: the score's bits, then this less the document.
-LAST_DOCUMENT = (1 << 32) - 1
+# Bounds on what one process holds: query words in a pass, claims not yet written out, and claims to broadcast.
+WORDS_PER_PASS, HELD_CLAIMS, BROADCAST_CLAIMS = 1 << 21, 1 << 20, 1 << 20
 
 FEISTEL_ROUNDS = 8
 
 
-def postings_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (word, row) pairs of some texts, sorted by word, and how often each occurs."""
-    occurrences, done = [], 0
-    for part in text_slices(texts, HASHING_BYTES):
-        words, rows = split_words(pc.ascii_lower(part))
-        occurrences.append(hash_strings(words) >> ROW_BITS << ROW_BITS | (done + rows).view(np.uint64))
-        done += len(part)
-    return np.unique(np.concatenate(occurrences), return_counts=True)
+def bounded_tables(batches: Iterator[pa.RecordBatch], max_bytes: int, max_rows: int) -> Iterator[pa.Table]:
+    """The rows in order, in tables of at most `max_rows` that exceed `max_bytes` of text by one text at most."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            ends = size + np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+            count = min(np.searchsorted(ends, max_bytes) + 1, max_rows - rows, len(batch))
+            held.append(batch[:count])
+            size, rows, batch = ends[count - 1], rows + count, batch[count:]
+            if size >= max_bytes or rows == max_rows:
+                yield pa.Table.from_batches(held)
+                held, size, rows = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def index_corpus(
+    docs: DataFrame, end_id: int, tokenizer_file: str | None, shard_bytes: int, shard_rows: int
+) -> DataFrame:
+    """Tokenise and index all documents where they lie, without a shuffle, and stage them as CORPUS_SHARDS."""
+    if not 0 < shard_rows <= bm25.MAX_SHARD_ROWS:
+        raise ValueError(f"a shard can have 1 to {bm25.MAX_SHARD_ROWS} rows")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shared = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_file))
+
+    def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() * SHARDS_PER_TASK
+        for shard, table in enumerate(bounded_tables(batches, shard_bytes, shard_rows), first):
+            texts = table["text"].cast(pa.large_string()).combine_chunks()
+            ids, bounds = encode_texts(shared.value, texts)
+            # Arrow holds on to the memory that encoding has freed, where the index cannot use it.
+            pa.default_memory_pool().release_unused()
+            lists, numbers = bm25.posting_lists(texts), shard << bm25.ROW_BITS | np.arange(len(table))
+            yield pa.record_batch(
+                {
+                    "shard": [shard],
+                    "n_docs": [len(table)],
+                    "n_words": [int(lists["counts"].sum())],
+                    "n_tokens": [len(ids) + len(table)],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(table)], table["doc_id"].combine_chunks()),
+                    "ids": [np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False).tobytes()],
+                    **bm25.pack_shard({"numbers": numbers, "tokens": np.diff(bounds) + 1, **lists}),
+                }
+            )
 
+    # Tiny input partitions are joined, since every shard costs each search a little.
+    docs = docs.coalesce(1 + max((size or 0) // shard_bytes, rows // shard_rows))
+    shards = docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(build_shards, CORPUS_SHARDS)
+    return bm25.ShardStage(docs.sparkSession).store(shards)
 
-class Bm25Index:
-    """An inverted index of one shard, weighted by the statistics of the whole corpus, that takes its rows as queries.
 
-    No word is left out. The long posting lists of common words are kept as dense rows, which add up faster.
-    """
+class Lanes:
+    """The seed and the length of each lane, and how many documents they hold together."""
 
-    def __init__(self, texts: pa.LargeStringArray, rarity: np.ndarray, mean_words: float):
-        self.size = len(texts)
-        postings, counts = postings_of(texts)
-        self.rows = (postings & (1 << ROW_BITS) - 1).astype(np.int32)
-        damping = BM25_K1 * (1 - BM25_B + BM25_B * np.bincount(self.rows, counts, self.size) / mean_words)
-        counts = counts.astype(np.float32)
-        self.weights = rarity[postings >> 64 - FREQUENCY_BITS].astype(np.float32, copy=False)
-        self.weights *= counts * (BM25_K1 + 1) / (counts + damping.astype(np.float32)[self.rows])
-
-        starts = np.flatnonzero(np.diff((postings >> ROW_BITS).view(np.int64), prepend=-1))
-        lengths = np.diff(starts, append=len(postings))
-        self.words, self.lengths = postings[starts] >> ROW_BITS, lengths
-        terms = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
-        common = lengths > max(self.size // 25, 1)
-        is_common = common[terms]
-        self.dense = np.zeros((common.sum(), self.size), np.float32)
-        self.dense[(np.cumsum(common) - 1)[terms[is_common]], self.rows[is_common]] = self.weights[is_common]
-        self.common_words = np.ascontiguousarray(self.dense.T > 0)
-
-        # A word of a single document finds no other.
-        is_rare = ~is_common & (lengths > 1)[terms]
-        queries = np.sort(self.rows[is_rare].astype(np.int64) << 32 | terms[is_rare])
-        terms = queries.astype(np.int32)
-        self.query_starts, self.query_lengths = starts[terms], lengths[terms]
-        self.query_bounds = np.searchsorted(queries, np.arange(self.size + 1) << 32)
-
-    def scores(self, row: int) -> np.ndarray:
-        """The BM25 score of every other document for the query made of all distinct words of document `row`."""
-        query = slice(*self.query_bounds[row : row + 2])
-        found = spans(self.query_starts[query], self.query_lengths[query])
-        rare_scores = np.bincount(self.rows.take(found), self.weights.take(found), self.size)
-        return rare_scores + self.dense[self.common_words[row]].sum(axis=0)
-
-
-def retrieval_order(index: Bm25Index, tokens: list[int], window: int) -> tuple[list[int], list[float]]:
-    """The order in which documents fill the windows, and the score with which each was retrieved.
-
-    The document that opens a window is its seed. Its best unused neighbours follow until the window is full, and the
-    one that runs over opens the next. Ties go to the first row.
-    """
-    used = np.zeros(len(tokens), bool)
-    order, retrieved_with, scores, filled = [], [], np.zeros(len(tokens)), 0
-    for _ in tokens:
-        best = int(scores.argmax())
-        order.append(best)
-        retrieved_with.append(scores[best])
-        used[best], scores[best] = True, -1
-        opens_window = filled == 0 or filled + tokens[best] > window
-        filled = (filled + tokens[best]) % window
-        if opens_window:
-            scores = np.where(used, -1, index.scores(best))
-    return order, retrieved_with
-
-
-class Queries(NamedTuple):
-    """The distinct words of some seeds: seed i has the words `vocabulary[terms[bounds[i]:bounds[i + 1]]]`."""
-
-    vocabulary: np.ndarray
-    terms: np.ndarray
-    bounds: np.ndarray
-
-
-def unpack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
-    """The number and the columns of each staged shard, with its packed arrays as NumPy views."""
-    for batch in batches:
-        for row in range(len(batch)):
-            shard = {name: batch[name][row] for name in batch.column_names}
-            for name in shard.keys() & SHARD_ARRAYS.keys():
-                shard[name] = np.frombuffer(shard[name].as_buffer(), SHARD_ARRAYS[name])
-            yield shard["shard"].as_py(), shard
+    def __init__(self, seeds: np.ndarray, window: int):
+        self.seeds, self.ends, self.placed, self.window = seeds, seeds["tokens"].copy(), len(seeds), window
+        self.queue = np.arange(len(seeds))
 
+    def next_in_turn(self) -> np.ndarray:
+        """The lanes that have waited longest: as many as have WORDS_PER_PASS words in their seeds, and at least one."""
+        count = max(np.searchsorted(np.cumsum(self.seeds["words"][self.queue]), WORDS_PER_PASS, side="right"), 1)
+        lanes, self.queue = self.queue[:count], np.roll(self.queue, -count)
+        return lanes
 
-def score_shard(shard: dict, unused: np.ndarray, queries: Queries) -> Iterator[np.ndarray]:
-    """The BM25 scores of all unused documents of a shard, in blocks of SEEDS_PER_BLOCK rows, one for each seed.
+    def claim(self, lanes: np.ndarray, hits: bm25.Hits) -> np.ndarray:
+        """Let the lanes take their best free hit, one each in turn, and return the CLAIM records.
 
-    No word is left out. Words that many seeds and documents share go through a matrix product, which is faster.
-    """
-    size, seeds = int(unused.sum()), len(queries.bounds) - 1
-    live = np.flatnonzero(unused[shard["rows"]])
-    rows, weights = (np.cumsum(unused) - 1)[shard["rows"][live]], shard["weights"][live]
-    list_bounds = np.searchsorted(live, np.append(0, np.cumsum(shard["lengths"])))
-    starts = list_bounds[np.searchsorted(shard["words"], queries.vocabulary)]
-    lengths = list_bounds[np.searchsorted(shard["words"], queries.vocabulary, side="right")] - starts
-
-    common = np.flatnonzero(lengths * np.bincount(queries.terms, minlength=len(lengths)) > size * seeds / 500)
-    dense_row = np.zeros(len(lengths), np.int64)
-    dense_row[common] = np.arange(1, len(common) + 1)
-    dense, found = np.zeros((len(common) + 1, size), np.float32), spans(starts[common], lengths[common])
-    dense[np.repeat(dense_row[common], lengths[common]), rows[found]] = weights[found]
-    lengths[common] = 0
-
-    for first in range(0, seeds, SEEDS_PER_BLOCK):
-        bounds = queries.bounds[first : first + SEEDS_PER_BLOCK + 1]
-        terms, owners = queries.terms[bounds[0] : bounds[-1]], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        asks = np.zeros((len(bounds) - 1, len(dense)), np.float32)
-        asks[owners, dense_row[terms]] = 1
-        matches = lengths[terms]
-        found = spans(starts[terms], matches)
-        rare_scores = np.bincount(np.repeat(owners * size, matches) + rows[found], weights[found], len(asks) * size)
-        yield asks @ dense + rare_scores.astype(np.float32).reshape(-1, size)
-
-
-def search_shards(staged: DataFrame, firsts: np.ndarray, seeds: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Each seed's best hits among the unused documents of all shards, best first and without gaps.
-
-    Documents are numbered through the shards, and those of shard i begin at `firsts[i]`. Every task returns its part
-    of NEIGHBOURS_PER_PASS. A hit that one held back by another task could beat is replaced by a repeat of the best.
-    """
-
-    def seed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, shard in unpack_shards(batches):
-            own = np.flatnonzero((seeds >= firsts[number]) & (seeds < firsts[number + 1]))
-            seed_of_row = np.full(firsts[number + 1] - firsts[number], -1, np.int32)
-            seed_of_row[seeds[own] - firsts[number]] = own
-            owners, words = seed_of_row[shard["rows"]], np.repeat(shard["words"].view(np.int64), shard["lengths"])
-            yield pa.record_batch({"seed": owners[owners >= 0], "word": words[owners >= 0]})
-
-    asked = staged.select("shard", "words", "lengths", "rows").mapInArrow(seed_words, "seed int, word bigint").toArrow()
-    vocabulary, terms = np.unique(asked.sort_by("seed")["word"].to_numpy().view(np.uint64), return_inverse=True)
-    bounds = np.append(0, np.cumsum(np.bincount(asked["seed"].to_numpy(), minlength=len(seeds))))
-    shared = staged.sparkSession.sparkContext.broadcast((np.packbits(~used), vocabulary, terms.astype("i4"), bounds))
-    tasks = min(staged.sparkSession.sparkContext.defaultParallelism, len(firsts) - 1)
-    depth = -(-NEIGHBOURS_PER_PASS // tasks)
-
-    def task_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_unused, queries, best = np.unpackbits(shared.value[0]).view(bool), Queries(*shared.value[1:]), {}
-        for number, shard in unpack_shards(batches):
-            unused = all_unused[firsts[number] : firsts[number + 1]]
-            if not unused.any():
-                continue
-            documents = LAST_DOCUMENT - (firsts[number] + np.flatnonzero(unused))
-            for block, scores in enumerate(score_shard(shard, unused, queries)):
-                hits = scores.view(np.int32).astype(np.int64) << 32 | documents
-                hits = np.hstack([best[block], hits]) if block in best else hits
-                best[block] = np.partition(hits, max(hits.shape[1] - depth, 0))[:, -depth:].copy()
-        if best:
-            yield pa.record_batch({"hits": [np.vstack(list(best.values())).tobytes()]})
-
-    index = staged.select("shard", "words", "lengths", "rows", "weights").coalesce(tasks)
-    replies = index.mapInArrow(task_hits, "hits binary").toArrow()
-    shared.destroy()
-    parts = [np.frombuffer(hits.as_buffer(), np.int64).reshape(len(seeds), -1) for hits in replies["hits"]]
-    least = np.max([np.where(part.shape[1] == depth, part.min(axis=1), 0) for part in parts], axis=0)
-    merged = np.sort(np.hstack(parts))[:, ::-1]
-    return np.where(merged >= least[:, None], merged, merged[:, :1])
-
-
-def fill_lanes(
-    staged: DataFrame, firsts: np.ndarray, tokens: np.ndarray, lanes: int, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each document's lane, the tokens before it in that lane, and the score with which it was retrieved.
-
-    Every lane follows the rule of `retrieval_order`, and the lanes take one document each in turn. A lane that gets a
-    new seed, or whose hits are all taken, waits for the next search. So what a seed takes is always its best unused
-    document in the whole corpus, however few hits one search returns.
-    """
-    lane_of, positions = np.zeros(len(tokens), np.int32), np.zeros(len(tokens), np.int64)
-    retrieved_with, used = np.zeros(len(tokens), np.float32), np.zeros(len(tokens), bool)
-    seeds, ends = np.arange(lanes), tokens[:lanes].copy()
-    lane_of[seeds], used[seeds] = seeds, True
-    while not used.all():
-        hits = search_shards(staged, firsts, seeds, used)
-        neighbours, scores = LAST_DOCUMENT - (hits & LAST_DOCUMENT), (hits >> 32).astype(np.int32).view(np.float32)
-        turns = deque(range(lanes))
+        The document that opens a window, or runs over into it, is its seed. A lane that gets a new seed, or whose hits
+        are all taken, waits for the next search. So what a seed takes is always a best unused document of the whole
+        corpus, however few hits one search returns.
+        """
+        claims, is_taken, turns = [], np.zeros(len(hits.documents), bool), deque(enumerate(lanes))
         while turns:
-            lane = turns.popleft()
-            rank = used[neighbours[lane]].argmin()
-            best, filled = neighbours[lane, rank], ends[lane] % window
-            if used[best]:
+            row, lane = turns.popleft()
+            rank = is_taken[hits.places[row]].argmin()
+            place, filled = hits.places[row, rank], self.ends[lane] % self.window
+            if is_taken[place]:
                 continue
-            used[best], lane_of[best], positions[best] = True, lane, ends[lane]
-            retrieved_with[best] = scores[lane, rank]
-            ends[lane] += tokens[best]
-            if filled == 0 or filled + tokens[best] > window:
-                seeds[lane] = best
+            is_taken[place], best = True, hits.documents[place]
+            claims.append((best["number"], lane, self.ends[lane], self.placed, hits.scores[row, rank]))
+            self.ends[lane] += best["tokens"]
+            self.placed += 1
+            if filled == 0 or filled + best["tokens"] > self.window:
+                self.seeds[lane] = best
             else:
-                turns.append(lane)
-    return lane_of, positions, retrieved_with
+                turns.append((row, lane))
+        return np.array(claims, CLAIM)
 
 
-def pack_across_shards(staged: DataFrame, shards: int, window: int) -> DataFrame:
-    """Fill lanes with the documents of all staged shards, and cut each document where its windows end."""
-    counts = {row.shard: np.frombuffer(row.tokens, "<i8") for row in staged.select("shard", "tokens").collect()}
-    firsts = np.cumsum([0, *(len(counts.get(number, ())) for number in range(shards))])
-    tokens = np.concatenate([counts.pop(number) for number in sorted(counts)])
-    lanes = min(max(int(tokens.sum()) // (window * WINDOWS_PER_LANE), shards), MAX_LANES, len(tokens))
-    lane_of, positions, scores = fill_lanes(staged, firsts, tokens, lanes, window)
-    shared = staged.sparkSession.sparkContext.broadcast((lane_of, positions, scores))
+def fill_lanes(index: bm25.Index, count: int, window: int, least_removal: int) -> tuple[DataFrame, np.ndarray]:
+    """Place all documents in `count` lanes, and return the table of their CLAIM records and the lanes' lengths.
 
-    # The full windows of all lanes come first. Their unfinished last windows are joined into at most one run a shard.
-    ends = np.bincount(lane_of, tokens).astype(np.int64)
+    The executors search, and one process settles which lane gets a hit that several want. It holds only the hits of
+    one pass and the latest claims. When those come to half of the index (and to `least_removal`) or to HELD_CLAIMS,
+    they are written out and their documents leave the index, so that later passes read less.
+    """
+    spark, lanes = index.shards.sparkSession, Lanes(bm25.first_documents(index, count), window)
+    path, indexed, used = f"{scratch_dir(spark)}/claims", index.documents, lanes.seeds["number"].copy()
+    held = np.array([(number, lane, 0, lane, 0) for lane, number in enumerate(used)], CLAIM)
+    stage = bm25.ShardStage(spark)
+
+    def write_out(claims: np.ndarray) -> None:
+        table = pa.table({name: claims[name].copy() for name in CLAIM.names})
+        spark.createDataFrame(table).write.parquet(path, mode="append")
+
+    while lanes.placed < index.documents:
+        if len(held) >= min(max(indexed // 2, least_removal), HELD_CLAIMS):
+            write_out(held)
+            # The seeds stay, since their words are read from the index.
+            done = np.setdiff1d(used, lanes.seeds["number"])
+            index, indexed = bm25.remove_documents(index, done, stage), indexed - len(done)
+            held, used = held[:0], lanes.seeds["number"].copy()
+        served = lanes.next_in_turn()
+        claims = lanes.claim(served, bm25.search(index, lanes.seeds["number"][served], used))
+        held, used = np.append(held, claims), np.append(used, claims["number"])
+    write_out(held)
+    return spark.read.parquet(path), lanes.ends
+
+
+def cut_pieces(corpus: DataFrame, claims: DataFrame, ends: np.ndarray, runs: int, window: int) -> DataFrame:
+    """Cut each document where the windows of its lane end.
+
+    The full windows of all lanes come first. Their unfinished last windows are joined into `runs` runs.
+    """
     full = ends - ends % window
-    lane_starts, tail_starts, cursor = np.cumsum(full) - full, np.zeros(lanes, np.int64), full.sum()
-    for run in range(shards):
-        for lane in range(run, lanes, shards):
+    lane_starts, tail_starts, cursor = np.cumsum(full) - full, np.zeros(len(ends), np.int64), full.sum()
+    for run in range(runs):
+        for lane in range(run, len(ends), runs):
             tail_starts[lane] = cursor
             cursor += ends[lane] % window
         cursor += -cursor % window
 
-    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, shard in unpack_shards(batches):
-            lane, position, score = (values[firsts[number] : firsts[number + 1]] for values in shared.value)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in bm25.unpack_shards(batches):
+            lane, position, score = (shard[name].values.to_numpy() for name in ("lane", "position", "score"))
             sizes = shard["tokens"]
-            bounds, head = np.append(0, np.cumsum(sizes)), np.clip(full[lane] - position, 0, sizes)
-            starts = [lane_starts[lane] + position, tail_starts[lane] + position + head - full[lane]]
-            places = spans(np.column_stack(starts).ravel(), np.column_stack([head, sizes - head]).ravel())
-            cuts = np.unique(np.concatenate([bounds, bounds[:-1] + head, np.flatnonzero(places % window == 0)]))
-            rows = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-            buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(shard["ids"])]
+            # A document has a stretch in its lane's full windows and one in the tail. Either may be empty.
+            head = np.clip(full[lane] - position, 0, sizes)
+            starts = np.column_stack([lane_starts[lane] + position, tail_starts[lane] + position + head - full[lane]])
+            starts, lengths = starts.ravel(), np.column_stack([head, sizes - head]).ravel()
+            counts = np.where(lengths > 0, (starts + lengths - 1) // window - starts // window + 1, 0)
+            stretches, sequences = np.repeat(np.arange(len(starts)), counts), spans(starts // window, counts)
+            places, rows = np.maximum(sequences * window, starts[stretches]), stretches // 2
+            cuts = np.append(places + (np.cumsum(lengths) - lengths - starts)[stretches], sizes.sum())
+            buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), shard["ids"].as_buffer()]
             yield pa.record_batch(
                 {
                     "doc_id": shard["doc_ids"].values.take(rows),
-                    "start": cuts[:-1] - bounds[rows],
+                    "start": cuts[:-1] - (np.cumsum(sizes) - sizes)[rows],
                     "length": np.diff(cuts),
                     "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
                     "doc_tokens": sizes[rows],
-                    "sequence_id": places[cuts[:-1]] // window,
-                    "offset": places[cuts[:-1]] % window,
+                    "sequence_id": sequences,
+                    "offset": places % window,
                     "bm25": score[rows].astype(float),
                 }
             )
 
-    return staged.select("shard", "doc_ids", "tokens", "ids").mapInArrow(cut_pieces, PIECES)
+    by_shard = (
+        claims.groupBy(F.shiftright("number", bm25.ROW_BITS).alias("shard"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "lane", "position", "score"))).alias("claims"))
+        .select("shard", "claims.lane", "claims.position", "claims.score")
+    )
+    by_shard = by_shard.hint("broadcast" if claims.count() <= BROADCAST_CLAIMS else "merge")
+    return corpus.select("shard", "doc_ids", "tokens", "ids").join(by_shard, "shard").mapInArrow(cut, PIECES)
 
 
 def pack_by_retrieval(
@@ -300,104 +214,30 @@ def pack_by_retrieval(
     tokenizer_file: str | None = None,
     shard_bytes: int = 8 << 20,
     shard_rows: int = 4096,
+    max_lanes: int = 2048,
 ) -> DataFrame:
     """Cut documents into pieces that fill sequences of `window` tokens with lexically related text.
 
-    The index is split by hash into shards of about `shard_bytes` of text and `shard_rows` rows at most. Every seed
-    searches all shards and takes the best unused documents of the whole corpus, so the work grows with the number of
-    seeds times the number of documents. None is used twice, and there are no more short sequences than shards.
-    Document frequencies and the mean length come from all documents; words are hashed to bound their table.
+    The index has shards of about `shard_bytes` of text and `shard_rows` rows at most. Every seed searches all shards
+    with all its words and takes the best unused documents of the whole corpus, so the work grows with the number of
+    seeds times the number of documents. Up to `max_lanes` seeds share a pass over the index; more lanes take fewer
+    passes and more memory. No document is used twice, and there are no more short sequences than shards.
 
     Returns one row per piece: `doc_id`, `start` and `length` within the document's `doc_tokens` ids, those `ids` as
     little-endian unsigned 32-bit numbers, `sequence_id`, `offset` and the `bm25` score that retrieved the document.
-    A document is its ids and then `end_id`, so a null or empty text is one token. A repeated row is packed again,
-    and its copies are spread evenly over the shards.
+    A document is its ids and then `end_id`, so a null or empty text is one token, and a long one runs through as many
+    sequences as it needs. Null ids are kept, a repeated row is packed again, other columns are ignored, and an empty
+    table gives no pieces. The first seeds, and the choice among equal scores, follow the layout of the input.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    buckets = 1 << FREQUENCY_BITS
-
-    def corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for texts in text_slices(batch["text"], 2 << 20):
-                postings, counts = postings_of(texts)
-                frequencies = np.bincount((postings >> 64 - FREQUENCY_BITS).view(np.int64), minlength=buckets)
-                yield np.append(frequencies, [len(texts), counts.sum(), pc.binary_length(texts).to_numpy().sum()])
-
-    totals = sum_vectors(docs.select("text"), corpus_counts, buckets + 3)
-    frequencies, (documents, words, size) = totals[:buckets], totals[buckets:]
-    frequencies = np.minimum(frequencies, documents)
-    rarity = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    shared = spark.sparkContext.broadcast((load_encoder(tokenizer_file), rarity))
-    shards = 1 + int(max(size // shard_bytes, documents // shard_rows))
-
-    def read_shard(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, Bm25Index]:
-        encoder, term_rarity = shared.value
-        by_id = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
-        shard = shard.take(np.repeat(by_id, shard["copies"].to_numpy()[by_id]))
-        texts = shard["text"].cast(pa.large_string()).combine_chunks()
-        ids, bounds = encode_texts(encoder, texts)
-        # Arrow holds on to the memory that encoding has freed, where the index cannot use it.
-        pa.default_memory_pool().release_unused()
-        return shard["doc_id"].combine_chunks(), ids, bounds, Bm25Index(texts, term_rarity, max(words, 1) / documents)
-
-    def stage_shard(shard: pa.Table) -> pa.Table:
-        doc_ids, ids, bounds, index = read_shard(shard)
-        ended = np.insert(ids, bounds[1:], end_id)
-        arrays = (np.diff(bounds) + 1, ended, index.words, index.lengths, index.rows, index.weights)
-        packed = {name: [array.astype(dtype).tobytes()] for (name, dtype), array in zip(SHARD_ARRAYS.items(), arrays)}
-        listed = pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids)
-        return pa.table({"shard": shard["shard"][:1], "doc_ids": listed, **packed})
-
-    def pack_only_shard(shard: pa.Table) -> pa.Table:
-        doc_ids, ids, bounds, index = read_shard(shard)
-        order, scores = retrieval_order(index, (np.diff(bounds) + 1).tolist(), window)
-
-        end = np.array([end_id], ids.dtype)
-        stream = np.concatenate([part for row in order for part in (ids[bounds[row] : bounds[row + 1]], end)])
-        doc_bounds = np.append(0, np.cumsum(np.diff(bounds)[order] + 1))
-        cuts = np.union1d(doc_bounds, np.arange(0, len(stream), window))
-        place = np.searchsorted(doc_bounds, cuts[:-1], side="right") - 1
-        buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(stream.astype("<u4", copy=False))]
-        return pa.table(
-            {
-                "doc_id": doc_ids.take(np.take(order, place)),
-                "start": cuts[:-1] - doc_bounds[place],
-                "length": np.diff(cuts),
-                "ids": pa.Array.from_buffers(pa.binary(), len(place), buffers),
-                "doc_tokens": np.diff(doc_bounds)[place],
-                "sequence_id": cuts[:-1] // window,
-                "offset": cuts[:-1] % window,
-                "bm25": np.take(scores, place),
-            }
-        )
-
-    # Equal rows hash alike and would flood one shard, so they are counted and dealt out in turn. Only the rows of
-    # repeated ids need counting. Written out, these ids have a known size, and Spark broadcasts them if they are few.
-    path = f"{scratch_dir(spark)}/repeated"
-    docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where(F.col("count") > 1).write.parquet(path)
-    repeated = spark.read.schema("repeated_id bigint").parquet(path)
-    is_repeated, copies, turn = F.col("doc_id").eqNullSafe(F.col("repeated_id")), F.col("copies"), F.col("turn")
-    dealt = (
-        docs.join(repeated, is_repeated, "left_semi")
-        .groupBy("doc_id", "text")
-        .agg(F.count("*").alias("copies"))
-        .unionByName(docs.join(repeated, is_repeated, "left_anti").withColumn("copies", F.lit(1)))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(shards)) - 1)))
-        .select(
-            "doc_id",
-            F.make_valid_utf8("text").alias("text"),
-            F.ceil((copies - turn) / shards).alias("copies"),
-            ((F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)) + turn) % shards).cast("int").alias("shard"),
-        )
-    )
-    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
-    if shards == 1:
-        return by_shard.applyInArrow(pack_only_shard, PIECES)
-
-    index_path = f"{scratch_dir(spark)}/index"
-    by_shard.applyInArrow(stage_shard, SHARDS).write.parquet(index_path, compression="zstd")
-    return pack_across_shards(spark.read.schema(SHARDS).parquet(index_path), shards, window)
+    corpus = index_corpus(docs, end_id, tokenizer_file, shard_bytes, shard_rows)
+    shards, documents, words, tokens = corpus.agg(F.count("*"), *map(F.sum, ("n_docs", "n_words", "n_tokens"))).first()
+    if not shards:
+        return spark.createDataFrame([], PIECES)
+    index = bm25.open_index(corpus, min(spark.sparkContext.defaultParallelism, shards), documents, words)
+    lanes = min(max(tokens // (window * WINDOWS_PER_LANE), shards), max_lanes, documents)
+    claims, ends = fill_lanes(index, lanes, window, least_removal=shard_rows)
+    return cut_pieces(corpus, claims, ends, min(-(-documents // shard_rows), lanes), window)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
