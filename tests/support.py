@@ -137,6 +137,36 @@ def rows_scanned(result, column):
     return sum(counts.values())
 
 
+def exchanged_rows(result, exchange):
+    """How many rows go through each 'Broadcast' or 'Shuffle' exchange when a DataFrame is run."""
+    result.collect()
+    counts, steps = {}, [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind, children = step.getClass().getSimpleName(), step.children()
+        steps += [children.apply(place) for place in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            steps.append(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+        elif kind == f"{exchange}ExchangeExec":
+            metric = "numOutputRows" if exchange == "Broadcast" else "shuffleRecordsWritten"
+            counts[step.id()] = step.metrics().apply(metric).value()
+    return list(counts.values())
+
+
+@contextmanager
+def first_arguments(module, function):
+    """Note the first argument of every call that a module makes to a function within the block."""
+    original, noted = getattr(module, function), []
+
+    def noting(first, *others):
+        noted.append(first)
+        return original(first, *others)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, function, noting)
+        yield noted
+
+
 @contextmanager
 def overlapped(table, other_job):
     """Let another job run from start to end between the block's first write to a table and its commit."""
