@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from studyloom.llm import duplicates
 from studyloom.llm.duplicates import (
     covering_masks,
     fingerprint_versions,
+    group_by_simhash,
     minhash,
     minhash_components,
     simhash_components,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, lexicon, prose, shingles_of
+from tests.support import exchanged_rows, first_arguments
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,13 @@ def test_simhash_components_are_those_of_all_pairs(spark, texts, tile_rows):
     assert {row.doc_id: row.component_id for row in rows} == least_reachable(texts, links)
 
 
+def test_the_buckets_of_simhash_are_never_broadcast(spark, texts, tmp_path):
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    with first_arguments(duplicates, "contract_to_stars") as links:
+        assert group_by_simhash(spark, str(tmp_path)).count() == len(texts)
+    assert exchanged_rows(links[0], "Broadcast") == []
+
+
 @pytest.mark.parametrize("tile_bytes", [2 << 20, 12_000])
 def test_minhash_components_are_those_of_all_pairs(spark, texts, tile_bytes):
     sets = {doc_id: set(shingles_of(text, 5)) for doc_id, text in texts.items()}
