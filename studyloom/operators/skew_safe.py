@@ -17,6 +17,7 @@ from studyloom.sources.folders import scratch_dir
 
 JUMPS_PER_PASS = 3
 COMBINATIONS_PER_CELL = 1_000_000
+FILTER_WORDS = 1 << 19
 
 
 def nearest_records(days: DataFrame, *sources: DataFrame) -> DataFrame:
@@ -98,6 +99,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     return ranges.withColumn(name, number).drop("_range", "_place")
 
 
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose `key` occurs in `wanted`, and a few others, for which an exact join must follow.
+
+    The rows are never shuffled, however many keys are wanted. Each key sets two bits in one word of a Bloom filter,
+    and only the words in use are broadcast, FILTER_WORDS at most. Of the other rows, under 1% get through when a
+    million keys are wanted, and about a fifth when ten million are.
+    """
+    digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    word = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, skip).bitwiseAND(63).cast("int") for skip in (0, 6))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow `node -> target` links, one per node, to a target that has no link of its own.
 

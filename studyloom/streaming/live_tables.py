@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.answers import export_fault, parse_answer
+from studyloom.operators.skew_safe import narrow_to_keys
 from studyloom.plans.dictionary import SUBJECT_FORM
 from studyloom.plans.ledger import (
     AS_OF,
@@ -233,19 +234,26 @@ def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, st
         .select("log_sensor_file_id", F.array("fname").alias("sensor_file_path"))
     )
 
-    # What is read of both is narrowed by the hashes of the scanned places. Once these are written, Spark knows
-    # their size and broadcasts them while they are few, so an ordinary batch shuffles neither table.
-    wanted = staged(scanned.select(F.xxhash64("file_name", directory).alias("wanted")).distinct())
-    known = known.join(wanted, F.xxhash64(base_name, "dest_dirname") == F.col("wanted"), "left_semi")
-    files = scanned.groupBy("file_name", "folder").agg(F.max(F.struct("modified_at", "size_bytes")).alias("seen"))
+    place = ["file_name", "dest_dirname"]
+    scanned = scanned.withColumn("dest_dirname", directory)
+
+    def at_scanned_places(paths: DataFrame) -> DataFrame:
+        """Directories are far fewer than files, so their filter stays sharp in the largest batches."""
+        nearby = narrow_to_keys(paths, scanned, ["dest_dirname"])
+        return narrow_to_keys(nearby.withColumn("file_name", base_name), scanned, place)
+
+    # Each table is narrowed before it is shuffled: the log and the ledger to the scanned files, and the scan to the
+    # paths that are still unknown.
+    logged = at_scanned_places(paths_by_folder(sensors, scanned).withColumn("dest_dirname", directory))
+    known = at_scanned_places(known).select("fname", "dest_dirname").distinct()
+    unknown = logged.join(known, ["fname", "dest_dirname"], "left_anti").drop("folder", "file_name")
+    unknown = staged(unknown).withColumn("file_name", base_name)
+    seen = F.max(F.struct("modified_at", "size_bytes")).alias("seen")
+    files = narrow_to_keys(scanned, unknown, place).groupBy(*place).agg(seen)
     return (
-        paths_by_folder(sensors, scanned)
-        .withColumn("file_name", base_name)
-        .join(wanted, F.xxhash64("file_name", directory) == F.col("wanted"), "left_semi")
-        .join(files.hint("rebalance"), ["file_name", "folder"])
-        .groupBy("fname", directory.alias("dest_dirname"))
+        unknown.join(files.hint("rebalance").hint("merge"), place)
+        .groupBy("fname", "dest_dirname")
         .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.max("seen").alias("seen"))
-        .join(known.select("fname", "dest_dirname").distinct(), ["fname", "dest_dirname"], "left_anti")
         .select("dest_dirname", "fname", "log_sensor_file_id", "seen.size_bytes", "seen.modified_at")
     )
 

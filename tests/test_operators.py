@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from studyloom.operators import skew_safe
 from studyloom.operators.skew_safe import (
     combine_per_key,
     contract_to_stars,
@@ -19,7 +20,7 @@ from studyloom.plans import archive, subjects, subjects_sql, surveys, surveys_sq
 from studyloom.plans.ledger import Storage
 from studyloom.plans.tables import broken_keys
 from studyloom.streaming.live_tables import RECORDING_RUNS, merge_runs
-from tests.support import assert_matches_sql, bag, frame, settings, write_tables
+from tests.support import assert_matches_sql, bag, exchanged_rows, frame, settings, write_tables
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -155,3 +156,13 @@ def test_nulls_break_a_primary_key_but_not_a_unique_one(spark):
     assert bag(broken_keys(rows, ["a", "b"], primary=True)) == bag(
         [(1, 1, "duplicate", 2), (1, None, "null", 2), (None, 3, "null", 1)]
     )
+
+
+@pytest.mark.parametrize(("words", "strays"), [(1 << 19, 0), (128, 200), (1, 4500)])
+def test_narrowing_loses_no_wanted_row_and_broadcasts_a_bounded_filter(spark, monkeypatch, words, strays):
+    monkeypatch.setattr(skew_safe, "FILTER_WORDS", words)
+    rows = spark.range(5000).withColumn("name", F.col("id").cast("string"))
+    narrowed = skew_safe.narrow_to_keys(rows, rows.where(F.col("id") % 10 == 0).select("name"), ["name"])
+    assert 0 < max(exchanged_rows(narrowed, "Broadcast")) <= words
+    found = [row.id for row in narrowed.collect()]
+    assert set(found) >= set(range(0, 5000, 10)) and len(set(found)) == len(found) <= 500 + strays

@@ -18,8 +18,8 @@ from studyloom.plans.surveys import MAIN, refresh_project
 from studyloom.plans.surveys_sql import USABLE_ROWS
 from studyloom.plans.tables import scan_table
 from studyloom.plans.views import visit_context
-from studyloom.sources.schemas import LOG_TASK, SURVEY_EXPORT
-from studyloom.streaming import live_tables_sql, partitions
+from studyloom.sources.schemas import DISK_FILES, LOG_TASK, SURVEY_EXPORT
+from studyloom.streaming import live_tables, live_tables_sql, partitions
 from studyloom.streaming.feeds import Feed, replay
 from studyloom.streaming.live_tables import (
     stream_copy_backlog,
@@ -30,7 +30,17 @@ from studyloom.streaming.live_tables import (
     stream_study_forms,
     stream_survey_upsert,
 )
-from tests.support import Study, arrow_table, assert_matches_sql, bag, stopped_before_commit, write_tables
+from tests.support import (
+    Study,
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    exchanged_rows,
+    first_arguments,
+    settings,
+    stopped_before_commit,
+    write_tables,
+)
 
 # A stream, the table that it follows, and a table that it keeps.
 STREAMS = [
@@ -174,6 +184,36 @@ def test_a_file_that_is_scanned_again_is_registered_once(spark, awkward_study, d
     assert_matches_sql(registered, live_tables_sql.STREAM_FILE_REGISTRATION, awkward_study)
 
 
+def register_thirty_files(stream, study, drop):
+    """A stream's result and its largest shuffle, for one file of each of 30 folders, when no join can broadcast."""
+    folders = [f"{number**2}_2024" for number in range(30)]
+    paths = [(folder, f"{folder}/{name}.csv") for folder in folders for name in range(20)]
+    sensors = [{"log_sensor_file_id": str(row), "sensor_file_path": [path]} for row, (_, path) in enumerate(paths)]
+    ledger = [
+        {"operation_id": row, "dest_dirname": f"/nas/{folder}/", "fname": path}
+        for row, (folder, path) in enumerate(paths[:400])
+    ]
+    write_tables(study.data_dir, log_sensor_file=sensors, log_file=ledger)
+    drop(arrow_table(DISK_FILES, [(folder, "/nas", "7.csv", 1, AS_OF) for folder in folders]))
+    find_new, shuffled = live_tables._new_registrations, []
+
+    def measured(*arguments):
+        with first_arguments(live_tables, "staged") as steps:
+            new_files = find_new(*arguments)
+        shuffled.extend(count for rows in (*steps, new_files) for count in exchanged_rows(rows, "Shuffle"))
+        return new_files
+
+    with pytest.MonkeyPatch.context() as patch, settings(study.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(live_tables, "_new_registrations", measured)
+        return study.run(stream, Feed(drop.folder, poll_seconds=None)), max(shuffled)
+
+
+def test_registering_shuffles_only_the_paths_of_the_scanned_files(blank, drop):
+    registered, shuffled = register_thirty_files(stream_file_registration, blank, drop)
+    assert sorted(row.fname for row in registered.collect()) == [f"{number**2}_2024/7.csv" for number in range(20, 30)]
+    assert shuffled <= 30
+
+
 def test_completion_follows_edits_but_not_late_older_rows(blank, drop):
     def figures_after(row_id, day, status):
         payload = f'{{"falls_complete":"{status}"}}'
