@@ -286,6 +286,13 @@ def test_the_streamed_ledger_survives_a_stop_and_keeps_what_other_jobs_did(spark
     assert books.run(register_new_files, AS_OF).isEmpty()
 
 
+def test_the_streamed_ledger_shuffles_only_the_paths_of_the_scanned_files(blank, drop):
+    ledger, shuffled = register_thirty_files(stream_file_ledger, blank, drop)
+    added = ledger.where(F.col("stored_operation_id").isNull()).orderBy("operation_id").select("operation_id", "fname")
+    assert added.collect() == [(380 + number, f"{number**2}_2024/7.csv") for number in range(20, 30)]
+    assert ledger.count() == 410 and shuffled <= 30
+
+
 def task_at(hour, minute):
     return arrow_table(LOG_TASK, [("task", None, "1", "walk", None, [datetime(2024, 1, 1, hour, minute)])])
 
