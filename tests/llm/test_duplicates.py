@@ -66,6 +66,10 @@ def test_the_buckets_of_simhash_are_never_broadcast(spark, texts, tmp_path):
     assert exchanged_rows(links[0], "Broadcast") == []
 
 
+def test_the_components_of_simhash_reach_the_documents_without_a_broadcast(spark, texts):
+    assert exchanged_rows(simhash_components(documents(spark, texts.items())), "Broadcast") == []
+
+
 @pytest.mark.parametrize("tile_bytes", [2 << 20, 12_000])
 def test_minhash_components_are_those_of_all_pairs(spark, texts, tile_bytes):
     sets = {doc_id: set(shingles_of(text, 5)) for doc_id, text in texts.items()}
