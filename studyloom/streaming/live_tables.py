@@ -200,9 +200,10 @@ def stream_form_completion(
 
 
 def _path_index(spark: SparkSession, data_dir: str) -> Callable[[], str]:
-    """A function that tells where each path of the sensor log lies with its least sensor row, sorted by path.
+    """A function that tells where the paths of the sensor log lie with their sensor rows, each file sorted by path.
 
-    A batch can thus skip to its own folders. The table is written anew whenever the log has changed.
+    A batch can thus skip to its own folders, and the log as a whole is never shuffled. The table is written anew
+    whenever the log has changed.
     """
     own_path = f"{scratch_dir(spark)}/logged_paths"
 
@@ -210,8 +211,7 @@ def _path_index(spark: SparkSession, data_dir: str) -> Callable[[], str]:
     def index_of(*sensor_paths: str) -> str:
         sensors = spark.read.schema(LOG_SENSOR_FILE).parquet(*sensor_paths)
         paths = sensors.select("log_sensor_file_id", F.explode("sensor_file_path").alias("fname"))
-        owners = paths.groupBy("fname").agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
-        owners.orderBy("fname").write.mode("overwrite").parquet(own_path)
+        paths.sortWithinPartitions("fname").write.mode("overwrite").parquet(own_path)
         return own_path
 
     return lambda: index_of(*table_paths(spark, "log_sensor_file", data_dir))
@@ -234,7 +234,7 @@ def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, st
         .select("log_sensor_file_id", F.array("fname").alias("sensor_file_path"))
     )
 
-    place = ["file_name", "dest_dirname"]
+    place, entry = ["file_name", "dest_dirname"], ["fname", "dest_dirname"]
     scanned = scanned.withColumn("dest_dirname", directory)
 
     def at_scanned_places(paths: DataFrame) -> DataFrame:
@@ -245,16 +245,15 @@ def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, st
     # Each table is narrowed before it is shuffled: the log and the ledger to the scanned files, and the scan to the
     # paths that are still unknown.
     logged = at_scanned_places(paths_by_folder(sensors, scanned).withColumn("dest_dirname", directory))
-    known = at_scanned_places(known).select("fname", "dest_dirname").distinct()
-    unknown = logged.join(known, ["fname", "dest_dirname"], "left_anti").drop("folder", "file_name")
-    unknown = staged(unknown).withColumn("file_name", base_name)
+    logged = logged.groupBy(*entry).agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"))
+    known = at_scanned_places(known).select(*entry).distinct()
+
+    # Paths take many times their stored size once they are broadcast, and both sides are partitioned alike already.
+    unknown = staged(logged.join(known.hint("merge"), entry, "left_anti")).withColumn("file_name", base_name)
     seen = F.max(F.struct("modified_at", "size_bytes")).alias("seen")
     files = narrow_to_keys(scanned, unknown, place).groupBy(*place).agg(seen)
-    return (
-        unknown.join(files.hint("rebalance").hint("merge"), place)
-        .groupBy("fname", "dest_dirname")
-        .agg(F.min("log_sensor_file_id").alias("log_sensor_file_id"), F.max("seen").alias("seen"))
-        .select("dest_dirname", "fname", "log_sensor_file_id", "seen.size_bytes", "seen.modified_at")
+    return unknown.join(files.hint("rebalance").hint("merge"), place).select(
+        "dest_dirname", "fname", "log_sensor_file_id", "seen.size_bytes", "seen.modified_at"
     )
 
 

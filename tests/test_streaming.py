@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from studyloom.plans.ledger import AS_OF, register_new_files
@@ -293,6 +294,30 @@ def test_the_streamed_ledger_shuffles_only_the_paths_of_the_scanned_files(blank,
     assert ledger.count() == 410 and shuffled <= 30
 
 
+def test_the_sensor_log_is_indexed_without_a_shuffle(spark, blank):
+    sensors = [{"log_sensor_file_id": str(row), "sensor_file_path": [f"day/{row}.csv"]} for row in range(50)]
+    write_tables(blank.data_dir, log_sensor_file=sensors)
+    with first_arguments(DataFrameWriter, "parquet") as writers:
+        index = live_tables._path_index(spark, blank.data_dir)()
+    assert [exchanged_rows(writer._df, "Shuffle") for writer in writers] == [[]]
+    assert [row.fname for row in spark.read.parquet(index).collect()] == sorted(f"day/{row}.csv" for row in range(50))
+
+
+def test_a_new_path_gets_its_least_sensor_row_without_a_broadcast_of_the_ledger(spark, blank):
+    """All paths end in the one scanned name, so the filters have one word each and let the whole ledger through."""
+    paths = [f"day/{number}/a.csv" for number in range(50)]
+    sensors = [{"log_sensor_file_id": row, "sensor_file_path": paths} for row in ("8", None, "3", "3")]
+    ledger = [{"operation_id": row, "dest_dirname": "/nas/day/", "fname": path} for row, path in enumerate(paths[1:])]
+    scans = [("day", "/nas", "a.csv", size, AS_OF) for size in (1, 2)]
+    write_tables(blank.data_dir, log_sensor_file=sensors, log_file=ledger, disk_files=scans)
+    index = live_tables._path_index(spark, blank.data_dir)()
+    scanned, known = blank.read("disk_files"), blank.read("log_file")
+    with first_arguments(live_tables, "staged") as steps:
+        new_files = live_tables._new_registrations(scanned, index, known, live_tables.STUDY_STORAGE)
+    assert new_files.collect() == [("/nas/day/", paths[0], "3", 2, AS_OF)]
+    assert max(exchanged_rows(steps[0], "Broadcast")) == 1
+
+
 def task_at(hour, minute):
     return arrow_table(LOG_TASK, [("task", None, "1", "walk", None, [datetime(2024, 1, 1, hour, minute)])])
 
