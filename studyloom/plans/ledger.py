@@ -98,6 +98,20 @@ def folder_ranges(rows: DataFrame) -> list[tuple[str, str]]:
     return [row[1:] for row in folders.groupBy(F.spark_partition_id()).agg(F.min("folder"), F.max(beyond)).collect()]
 
 
+def in_ranges(text: Column, ranges: list[tuple[str, str]]) -> Column:
+    """Whether a text lies in any of the ranges, which include their ends and may overlap.
+
+    The ranges are searched by halving, so a row is compared with few of them. The condition is still made of plain
+    comparisons, which the Parquet reader understands.
+    """
+    if len(ranges) < 2:
+        return text.between(*ranges[0]) if ranges else F.lit(False)
+    ranges, middle = sorted(ranges), len(ranges) // 2
+    lower, upper = ranges[:middle], ranges[middle:]
+    in_lower = (text <= max(last for _, last in lower)) & in_ranges(text, lower)
+    return in_lower | ((text >= upper[0][0]) & in_ranges(text, upper))
+
+
 def folder_key() -> Column:
     """The partition of a scanned file: a hash of its folder's name, which any file system can hold as a name."""
     return F.xxhash64("folder").alias("folder_key")

@@ -11,8 +11,7 @@ batch that is repeated after a stop doubles no row.
 
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
-from functools import lru_cache, reduce
-from operator import or_
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from studyloom.plans.ledger import (
     Storage,
     folder_ranges,
     greatest_id,
+    in_ranges,
     paths_by_folder,
     register,
     verified_ledger,
@@ -224,13 +224,11 @@ def _new_registrations(scanned: DataFrame, index_path: str, known: DataFrame, st
     base_name = F.substring_index("fname", "/", -1)
 
     ranges, root = folder_ranges(scanned), f"{storage.primary}/"
-    in_folders = [F.col("fname").between(first, last) for first, last in ranges]
-    in_directories = [F.col("dest_dirname").between(root + first, root + last) for first, last in ranges]
-    known = known.where(reduce(or_, in_directories, F.lit(False)))
+    known = known.where(in_ranges(F.col("dest_dirname"), [(root + first, root + last) for first, last in ranges]))
     sensors = (
         spark.read.schema("fname string, log_sensor_file_id string")
         .parquet(index_path)
-        .where(reduce(or_, in_folders, F.lit(False)))
+        .where(in_ranges(F.col("fname"), ranges))
         .select("log_sensor_file_id", F.array("fname").alias("sensor_file_path"))
     )
 

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from studyloom.plans.ledger import AS_OF, register_new_files
+from studyloom.plans.ledger import AS_OF, in_ranges, register_new_files
 from studyloom.plans.refresh import refresh_to_views
 from studyloom.plans.surveys import MAIN, refresh_project
 from studyloom.plans.surveys_sql import USABLE_ROWS
@@ -318,6 +318,40 @@ def test_a_new_path_gets_its_least_sensor_row_without_a_broadcast_of_the_ledger(
     assert max(exchanged_rows(steps[0], "Broadcast")) == 1
 
 
+@pytest.mark.parametrize("ranges", [[], [("b", "d")], [("m", "n"), ("a", "k"), ("b", "c"), ("é", "😀"), ("d", "d")]])
+def test_a_text_is_found_in_ranges_that_overlap(spark, ranges):
+    texts = ["", *"abcdejklmnoé\uffff😀😁"]
+    rows = spark.createDataFrame([(text,) for text in [None, *texts]], "text string")
+    found = [row.text for row in rows.where(in_ranges(F.col("text"), ranges)).collect()]
+    assert found == [text for text in texts if any(first <= text <= last for first, last in ranges)]
+
+
+def test_the_ranges_reach_the_parquet_reader(spark, tmp_path):
+    ranges = [(f"{number:03d}", f"{number:03d}~") for number in range(0, 128, 2)]
+    paths = spark.range(500, numPartitions=1).select(F.format_string("%03d/a.csv", "id").alias("fname"))
+    paths.write.option("maxRecordsPerFile", 128).parquet(str(tmp_path / "paths"))
+    found = spark.read.parquet(str(tmp_path / "paths")).where(in_ranges(F.col("fname"), ranges))
+    assert sorted(row.fname for row in found.collect()) == [f"{first}/a.csv" for first, _ in ranges]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 128
+
+
+def test_the_folders_of_a_batch_are_searched_by_halving(spark, blank):
+    """A chain of alternatives, which a row passes one by one, would be as deep as there are ranges."""
+    folders = [f"{number:03d}" for number in range(64)]
+    sensors = [{"log_sensor_file_id": folder, "sensor_file_path": [f"{folder}/a.csv"]} for folder in folders]
+    scans = [(folder, "/nas", "a.csv", 1, AS_OF) for folder in folders]
+    write_tables(blank.data_dir, log_sensor_file=sensors, log_file=[], disk_files=scans)
+    index = live_tables._path_index(spark, blank.data_dir)()
+    scanned, known = blank.read("disk_files"), blank.read("log_file")
+    with first_arguments(live_tables, "staged") as steps:
+        new_files = live_tables._new_registrations(scanned, index, known, live_tables.STUDY_STORAGE)
+    assert sorted(row.log_sensor_file_id for row in new_files.collect()) == folders
+    readers = steps[0]._jdf.queryExecution().sparkPlan().collectLeaves()
+    filters = [readers.apply(place).dataFilters() for place in range(readers.size())]
+    assert max(own.apply(place).height() for own in filters for place in range(own.size())) < 20
+
+
 def task_at(hour, minute):
     return arrow_table(LOG_TASK, [("task", None, "1", "walk", None, [datetime(2024, 1, 1, hour, minute)])])
 
